@@ -1,0 +1,41 @@
+"""Fitting a binary classifier, saving it, and scoring with the saved copy."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the ``features`` column that Spark ML models read."""
+    values = F.array(*(F.col(name).cast("double") for name in features))
+    return rows.withColumn("features", array_to_vector(values))
+
+
+def has_both_outcomes(rows: DataFrame, outcome: str) -> bool:
+    """Whether a boolean column is true somewhere and false somewhere."""
+    return bool(rows.agg(F.bool_or(outcome) & ~F.bool_and(outcome)).first()[0])
+
+
+def fit_and_save(
+    estimator: Estimator, examples: DataFrame, features: Sequence[str], outcome: str, path: str
+) -> bool:
+    """Fit a classifier and save it. False, with nothing saved, if an outcome has no example."""
+    if not has_both_outcomes(examples, outcome):
+        return False
+    training = with_feature_vector(examples, features).select(
+        "features", F.col(outcome).cast("double").alias("label")
+    )
+    estimator.fit(training).write().overwrite().save(path)
+    return True
+
+
+def with_probability(model, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+    """Add a classifier's probability of the true outcome as column ``name``."""
+    only_probability = {model.predictionCol: "", model.rawPredictionCol: ""}
+    scored = model.transform(with_feature_vector(rows, features), only_probability)
+    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))

@@ -1,0 +1,236 @@
+"""Jobs that keep a stored table current, run after run. Each run is one all-or-nothing commit."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from echofall.columns import CATEGORY, DBZ, RATE, VOLUME_KEY
+from echofall.operators import export_requests
+from echofall.operators.deliveries import (
+    FILE_KEY,
+    inspect_deliveries,
+    newest_usable,
+    number_sweeps,
+    rejected,
+)
+from echofall.operators.gauges import READING_KEY, is_valid_reading, standing_readings
+from echofall.operators.geolocation import BEAM_SITE_COLUMNS, decode_gates
+from echofall.operators.partitioning import task_count
+from echofall.operators.sites import with_site
+from echofall.plans.inputs import Archive
+from echofall.plans.rainfall import settings_columns
+from echofall.sources.tables import SCHEMAS, read_table
+from echofall.storage.scratch import materialize, output_folder
+from echofall.storage.store import DerivedTable, StoredTable, TableStore
+
+_BY_VOLUME_DATE = "to_date(volume_time)"
+_BY_ARRIVAL_MONTH = "trunc(to_date(received_at), 'month')"
+_BY_PERIOD_DATE = "to_date(period_start)"
+
+# Sweeps are stored under their file name: their numbers change when another file of the scan comes.
+GATES = StoredTable(
+    "gates",
+    """site_id string, file_name string, file_id bigint, volume_time timestamp_ntz, moment string,
+    sweep_time timestamp_ntz, elevation double, ray_idx int, gate_idx int, azimuth double,
+    range_km double, height_km double, reflectivity_dbz double, latitude double, longitude double""",
+    _BY_VOLUME_DATE,
+)
+DONE_DELIVERIES = StoredTable(
+    "deliveries",
+    """file_id bigint, site_id string, file_name string, received_at timestamp_ntz,
+    volume_time timestamp_ntz, reason string""",
+    _BY_ARRIVAL_MONTH,
+)
+BAD_FILES = StoredTable("quarantine", f"{SCHEMAS['volume_files']}, reason string", _BY_ARRIVAL_MONTH)
+
+RAINFALL = StoredTable(
+    "rainfall",
+    """site_id string, volume_time timestamp_ntz, ray_idx int, gate_idx int, latitude double,
+    longitude double, altitude double, reflectivity_dbz double, sweep_number int,
+    elevation_angle double, rainfall_rate_mm_hr double, rainfall_intensity_category string,
+    timestamp timestamp_ntz""",
+    _BY_VOLUME_DATE,
+)
+VOLUME_SETTINGS = StoredTable(
+    "volume_settings",
+    """site_id string, volume_time timestamp_ntz, zr_relation string, min_reflectivity double,
+    max_reflectivity double, request_id bigint, requested_at timestamp_ntz""",
+    _BY_VOLUME_DATE,
+)
+
+MESSAGES = StoredTable("messages", SCHEMAS["gauge_readings"], _BY_PERIOD_DATE)
+READINGS = StoredTable(
+    "readings",
+    "gauge_id bigint, period_start timestamp_ntz, reading_id bigint, rain_mm double, versions bigint",
+    _BY_PERIOD_DATE,
+)
+BAD_MESSAGES = StoredTable(
+    "quarantine", f"{SCHEMAS['gauge_readings']}, reason string", _BY_ARRIVAL_MONTH
+)
+
+
+def split_by_arrival(rows: DataFrame, runs: int) -> list[DataFrame]:
+    """Cut a backlog by ``received_at`` into runs of about equal size, oldest first."""
+    arrival = F.col("received_at")
+    fractions = [run / runs for run in range(1, runs + 1)]
+    ends = rows.agg(F.percentile_approx(arrival, fractions).cast("array<string>")).first()[0] or []
+    cuts = [F.lit(end).cast("timestamp_ntz") for end in ends[:-1]]
+    after = [F.lit(True), *(arrival > cut for cut in cuts)]
+    until = [*(arrival <= cut for cut in cuts), F.lit(True)]
+    return [rows.where(lower & upper) for lower, upper in zip(after, until)]
+
+
+def upsert_deliveries(deliveries: DataFrame, sites: DataFrame | None, folder: str) -> None:
+    """Convert the deliveries that the gate store has not seen, replacing whole sweeps.
+
+    New sweeps are appended. A day is rewritten only if one of its sweeps has been superseded.
+    """
+    store = TableStore(deliveries.sparkSession, folder)
+    done = store.read(DONE_DELIVERIES)
+    fresh = materialize(inspect_deliveries(deliveries.join(done, "file_id", "anti")), "inspected")
+    if not store.append(DONE_DELIVERIES, fresh).partitions:
+        return
+    store.append(BAD_FILES, rejected(fresh))
+
+    rivals = done.where(F.col("reason").isNull()).join(fresh, FILE_KEY, "semi")
+    newest = newest_usable(rivals.unionByName(fresh.select(*done.columns)))
+    winners = fresh.join(newest, "file_id", "semi")
+    outdated_days = GATES.partitions_of(winners.join(rivals, FILE_KEY, "semi"))
+    if outdated_days:
+        remaining = store.read(GATES, outdated_days).join(winners, FILE_KEY, "anti")
+        store.replace(GATES, remaining, outdated_days)
+
+    order = ["volume_time", *FILE_KEY]
+    sweep_files = (
+        with_site(winners, sites, BEAM_SITE_COLUMNS)
+        .repartitionByRange(task_count(winners), *order)
+        .sortWithinPartitions(*order)
+    )
+    store.append(GATES, decode_gates(sweep_files), arranged=True)
+    store.commit()
+
+
+def read_current_gates(spark: SparkSession, folder: str) -> DataFrame:
+    """The gate store's gates with the ``sweep_number`` that their files have by now."""
+    store = TableStore(spark, folder)
+    numbers = number_sweeps(newest_usable(store.read(DONE_DELIVERIES)))
+    return store.read(GATES).join(numbers.select("file_id", "sweep_number"), "file_id")
+
+
+def gate_table_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 3
+) -> DataFrame:
+    """Work the deliveries into the stored gate table in several runs; one row per stored sweep."""
+    folder = f"{output_folder(spark, output_dir)}/gate_store"
+    sites = read_table(spark, data_dir, "radar_sites")
+    for run in split_by_arrival(read_table(spark, data_dir, "volume_files"), runs):
+        upsert_deliveries(run, sites, folder)
+    return (
+        TableStore(spark, folder)
+        .read(GATES)
+        .groupBy(*FILE_KEY, "file_id")
+        .agg(
+            F.count("*").alias("gates"),
+            F.count(DBZ).alias("valid_gates"),
+            F.avg(DBZ).alias("mean_dbz"),
+            F.max("latitude").alias("max_latitude"),
+        )
+    )
+
+
+def create_rainfall_store(archive: Archive, folder: str) -> None:
+    """Store the archive's rainfall table and each volume's settings, unless that has been done."""
+    store = TableStore(archive.spark, folder)
+    if store.version:
+        return
+    no_request = {
+        "request_id": F.lit(None).cast("bigint"),
+        "requested_at": F.lit(None).cast("timestamp_ntz"),
+    }
+    volumes = archive.chosen.withColumns({**settings_columns(archive.settings), **no_request})
+    store.append(RAINFALL, archive.rainfall())
+    store.append(VOLUME_SETTINGS, volumes)
+    store.commit()
+
+
+def apply_reruns(requests: DataFrame, archive: Archive, folder: str) -> None:
+    """Replace all stored points of each volume whose latest request is newer than its settings."""
+    store = TableStore(archive.spark, folder)
+    recency = F.struct("requested_at", "request_id")
+    requests = export_requests.effective_requests(requests)
+    latest = (
+        requests.groupBy(*VOLUME_KEY)
+        .agg(F.max_by(F.struct(*requests.drop(*VOLUME_KEY).columns), recency).alias("latest"))
+        .select(*VOLUME_KEY, "latest.*")
+    )
+    applied = store.read(VOLUME_SETTINGS).select(*VOLUME_KEY, recency.alias("applied"))
+    reruns = materialize(
+        latest.join(applied, VOLUME_KEY).where(recency > F.col("applied")).drop("applied"), "reruns"
+    )
+    days = RAINFALL.partitions_of(reruns)
+    if not days:
+        return
+    echoes = export_requests.located_echoes(archive.gates, archive.sited.join(reruns, VOLUME_KEY))
+    volumes = reruns.select(*VOLUME_KEY)
+    store.upsert(RAINFALL, volumes, export_requests.apply_own_settings(echoes), days)
+    store.upsert(VOLUME_SETTINGS, volumes, reruns, days)
+    store.commit()
+
+
+def rainfall_reprocess(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rerun requested volumes with new settings in the stored rainfall table, leaving the others.
+
+    Returns the final table's points by volume and class, with the request that decided them.
+    """
+    folder = f"{output_folder(spark, output_dir)}/rainfall_store"
+    archive = Archive(spark, data_dir)
+    create_rainfall_store(archive, folder)
+    apply_reruns(archive.table("rain_requests"), archive, folder)
+
+    store = TableStore(spark, folder)
+    classes = (
+        store.read(RAINFALL)
+        .groupBy(*VOLUME_KEY, CATEGORY)
+        .agg(F.count("*").alias("points"), F.avg(RATE).alias("mean_rate"), F.min(DBZ).alias("min_dbz"))
+    )
+    return classes.join(store.read(VOLUME_SETTINGS), VOLUME_KEY).select(
+        *VOLUME_KEY,
+        CATEGORY,
+        "request_id",
+        F.col("zr_relation").alias("relation_used"),
+        "points",
+        "mean_rate",
+        "min_dbz",
+    )
+
+
+def merge_gauge_messages(messages: DataFrame, gauges: DataFrame, folder: str) -> None:
+    """Insert, correct and withdraw stored readings by the messages that have not been seen yet."""
+    store = TableStore(messages.sparkSession, folder)
+    seen = store.read(MESSAGES, MESSAGES.partitions_of(messages))
+    fresh = messages.distinct().join(seen, "reading_id", "anti")
+    current = DerivedTable(MESSAGES, READINGS, READING_KEY, partial(standing_readings, gauges=gauges))
+    added = current.add(store, fresh)
+    if not added.partitions:
+        return
+    reason = F.when(F.col("is_listed").isNull(), "unknown_gauge").when(~is_valid_reading(), "bad_value")
+    listed = gauges.select("gauge_id", F.lit(True).alias("is_listed"))
+    checked = added.rows.join(listed, "gauge_id", "left").withColumn("reason", reason)
+    store.append(BAD_MESSAGES, checked.where(F.col("reason").isNotNull()))
+    store.commit()
+
+
+def gauge_readings_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 3
+) -> DataFrame:
+    """Merge repeated, late and corrected gauge messages into one reading per gauge and period."""
+    folder = f"{output_folder(spark, output_dir)}/gauge_store"
+    gauges = read_table(spark, data_dir, "gauges")
+    for run in split_by_arrival(read_table(spark, data_dir, "gauge_readings"), runs):
+        merge_gauge_messages(run, gauges, folder)
+    return TableStore(spark, folder).read(READINGS)

@@ -1,0 +1,166 @@
+"""Partitioned Parquet tables that a job changes together, all at once or not at all.
+
+Overwriting a partition in place loses it if the job stops halfway. So each write goes to a new
+folder, and a small numbered file lists the folders that make up the tables. Until that file
+appears, readers and restarts see the tables as they were. A store has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import copy
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from echofall.storage import files
+
+# A partition that has been appended to this often is rewritten as one, to keep its files few.
+MAX_FOLDERS_PER_PARTITION = 64
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A table's name, its declared schema, and the SQL expression that gives a row's partition."""
+
+    name: str
+    schema: str
+    partition_by: str
+
+    def partition(self) -> Column:
+        return F.expr(self.partition_by).cast("string").alias("part")
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that rows fall into. These are days or months, so the list is short."""
+        return [row["part"] for row in rows.select(self.partition()).distinct().collect()]
+
+
+class Written(NamedTuple):
+    """Rows as read from the files just written, and the partitions they went to."""
+
+    rows: DataFrame
+    partitions: list[str]
+
+
+class TableStore:
+    """The tables in a folder as last committed, plus the changes made through this object."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        names = [name for name in files.list_names(spark, self._commits) if name.endswith(".json")]
+        state = {"version": 0, "batch_id": -1, "tables": {}}
+        if names:
+            state = files.read_json(spark, f"{self._commits}/{names[-1]}")
+        self.version: int = state["version"]
+        self.batch_id: int = state["batch_id"]
+        self._tables: dict[str, dict[str, list[str]]] = state["tables"]
+
+    @property
+    def _commits(self) -> str:
+        return f"{self._folder}/_commits"
+
+    def read(self, table: StoredTable, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The whole table, or only some partitions. Later changes do not affect the result."""
+        stored = self._tables.get(table.name, {})
+        wanted = stored if partitions is None else partitions
+        return self._scan(table, [folder for part in wanted for folder in stored.get(part, [])])
+
+    def as_of_now(self) -> TableStore:
+        """A view for reading that later changes through this object do not reach."""
+        view = copy.copy(self)
+        view._tables = copy.deepcopy(self._tables)
+        return view
+
+    def append(self, table: StoredTable, rows: DataFrame, arranged: bool = False) -> Written:
+        """Add rows. ``arranged`` says they are already spread as their files should be."""
+        written = self._write(table, rows, replacing=(), arranged=arranged)
+        stored = self._tables[table.name]
+        crowded = [part for part in stored if len(stored[part]) > MAX_FOLDERS_PER_PARTITION]
+        if crowded:
+            self.replace(table, self.read(table, crowded), crowded)
+        return written
+
+    def replace(self, table: StoredTable, rows: DataFrame, partitions: Sequence[str]) -> None:
+        """Put rows in the place of whole partitions; one that gets no rows is left empty."""
+        self._write(table, rows, replacing=partitions, arranged=False)
+
+    def upsert(
+        self, table: StoredTable, keys: DataFrame, rows: DataFrame, partitions: Sequence[str]
+    ) -> None:
+        """Within ``partitions``, put rows in the place of all stored rows that match ``keys``."""
+        untouched = self.read(table, partitions).join(keys, keys.columns, "anti")
+        self.replace(table, untouched.unionByName(rows.select(*untouched.columns)), partitions)
+
+    def commit(self, batch_id: int | None = None) -> None:
+        """Make all changes so far visible in one step, noting the stream batch that made them."""
+        self.version += 1
+        self.batch_id = self.batch_id if batch_id is None else batch_id
+        state = {"version": self.version, "batch_id": self.batch_id, "tables": self._tables}
+        files.publish_json(self._spark, self._commits, f"{self.version:012d}.json", state)
+
+    def unused_folders(self, table: StoredTable) -> list[str]:
+        """Folders of replaced or abandoned rows, for a retention job to clear while no one writes."""
+        in_use = {folder for part in self._tables.get(table.name, {}).values() for folder in part}
+        return [
+            f"{self._folder}/{folder}"
+            for write in files.list_names(self._spark, f"{self._folder}/{table.name}")
+            for folder in self._partition_folders(f"{table.name}/{write}").values()
+            if folder not in in_use
+        ]
+
+    def _scan(self, table: StoredTable, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self._folder}/{folder}" for folder in folders]
+        if paths:
+            return self._spark.read.schema(table.schema).parquet(*paths)
+        # Unlike an empty RDD, this is known to be empty, so joins and unions with it are planned away.
+        return self._spark.createDataFrame([], table.schema).limit(0)
+
+    def _partition_folders(self, write: str) -> dict[str, str]:
+        names = files.list_names(self._spark, f"{self._folder}/{write}")
+        return {
+            name.removeprefix("part="): f"{write}/{name}" for name in names if name.startswith("part=")
+        }
+
+    def _write(
+        self, table: StoredTable, rows: DataFrame, replacing: Sequence[str], arranged: bool
+    ) -> Written:
+        write = f"{table.name}/{self.version + 1}-{uuid.uuid4().hex}"
+        rows = rows.select(*StructType.fromDDL(table.schema).names, table.partition())
+        rows = rows if arranged else rows.hint("rebalance", "part")
+        rows.write.partitionBy("part").parquet(f"{self._folder}/{write}")
+
+        stored = self._tables.setdefault(table.name, {})
+        for part in replacing:
+            stored.pop(part, None)
+        added = self._partition_folders(write)
+        for part, folder in added.items():
+            stored.setdefault(part, []).append(folder)
+        return Written(self._scan(table, added.values()), list(added))
+
+
+@dataclass(frozen=True)
+class DerivedTable:
+    """A table that summarises a ledger of facts, and is kept current as more facts come.
+
+    Only the keys with new facts are summarised again, from their own partitions of the ledger. So a
+    fact may come twice or a year late without costing more than a timely one. Both tables must put
+    a key into the same partition.
+    """
+
+    ledger: StoredTable
+    result: StoredTable
+    key: Sequence[str]
+    summarise: Callable[[DataFrame], DataFrame]
+
+    def add(self, store: TableStore, facts: DataFrame) -> Written:
+        """Append facts to the ledger and bring the result up to date; the caller commits."""
+        added = store.append(self.ledger, facts)
+        if added.partitions:
+            changed = added.rows.select(*self.key).distinct()
+            history = store.read(self.ledger, added.partitions).join(changed, changed.columns, "semi")
+            store.upsert(self.result, changed, self.summarise(history.distinct()), added.partitions)
+        return added
