@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -28,3 +30,24 @@ def map_values(convert: Callable[[Any], Any], column: Column | str, result_type:
 def list_bounds(lists: pa.Array) -> np.ndarray:
     """Where each list begins in ``lists.flatten()``, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lists.value_lengths())]).astype(np.int32)
+
+
+def split_into_runs(
+    batches: Iterable[pa.RecordBatch], marker: str
+) -> Iterator[tuple[Any, Iterator[pa.RecordBatch]]]:
+    """Cut a task's rows into runs, each of which begins where column ``marker`` is not null.
+
+    Yields each run's marker with its rows, which are streamed and must be used before the next run.
+    """
+
+    def numbered_slices() -> Iterator[tuple[int, Any, pa.RecordBatch]]:
+        number, value = 0, None
+        for batch in batches:
+            cuts = np.union1d([0, batch.num_rows], np.flatnonzero(batch[marker].is_valid()))
+            for start, end in zip(cuts, cuts[1:]):
+                if (mark := batch[marker][start]).is_valid:
+                    number, value = number + 1, mark.as_py()
+                yield number, value, batch.slice(start, end - start)
+
+    for (_, value), slices in groupby(numbered_slices(), key=itemgetter(0, 1)):
+        yield value, map(itemgetter(2), slices)

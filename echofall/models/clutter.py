@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echofall.columns import DBZ, GATE_KEY, POINT_KEY, SWEEP_KEY
 from echofall.functions.numeric import finite_or
-from echofall.models.scoring import fit_and_save, has_both_outcomes, with_probability
+from echofall.models.training import fit_and_save, has_both_outcomes, with_feature_vector
 from echofall.operators.echoes import SITE_GATE_KEY, STRONG_DBZ, over_neighbourhoods
 from echofall.operators.surface import lowest_sweeps, rain_points, reflectivity_only
 from echofall.settings import RainSettings
@@ -97,7 +98,9 @@ def train(labelled: DataFrame, model_path: str) -> bool:
 def score(described: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's ``clutter_score``, from 0 for weather to 1 for clutter."""
     model = RandomForestClassificationModel.load(model_path)
-    return with_probability(model, described, FEATURES, "clutter_score")
+    scored = model.transform(with_feature_vector(described, FEATURES))
+    chance = vector_to_array(F.col("probability"))[1]
+    return scored.select(*described.columns, chance.alias("clutter_score"))
 
 
 def held_out_auc(scored: DataFrame) -> float | None:

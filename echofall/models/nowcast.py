@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from echofall.columns import VOLUME_KEY
 from echofall.functions.reflectivity import MODERATE_RATE
-from echofall.models.scoring import fit_and_save, with_probability
+from echofall.models.training import fit_and_save, with_feature_vector
 from echofall.operators.motion import GRID_KEY, rates_at_offset
 from echofall.operators.ordering import number_rows
 
@@ -30,7 +31,8 @@ def describe_cells(grid: DataFrame) -> DataFrame:
     is_own = (F.col("dy") == 0) & (F.col("dx") == 0)
     is_wet = F.col("mean_rate") >= MODERATE_RATE
     return (
-        grid.withColumns({"level": _level("mean_rate"), "peak_level": _level("max_rate")})
+        grid.repartition(*VOLUME_KEY)
+        .withColumns({"level": _level("mean_rate"), "peak_level": _level("max_rate")})
         .withColumn("dy", F.explode(steps))
         .withColumn("dx", F.explode(steps))
         .withColumns({f"cell_{axis}": F.col(f"cell_{axis}") + F.col(f"d{axis}") for axis in "yx"})
@@ -59,22 +61,27 @@ def forecast_cases(grid: DataFrame) -> DataFrame:
 
 def split_in_time(cases: DataFrame) -> DataFrame:
     """Add ``is_test``, true for the latest scan times, so that the model never learns the future."""
-    times = number_rows(cases.select("volume_time").distinct(), ["volume_time"], "number")
-    total = times.select(F.count("*")).scalar()
-    is_test = 10 * F.col("number") > TRAINING_TENTHS * total
-    return cases.join(times.select("volume_time", is_test.alias("is_test")), "volume_time")
+    times, total = number_rows(cases.select("volume_time").distinct(), ["volume_time"], "number")
+    test_times = times.where(10 * F.col("number") > TRAINING_TENTHS * total)
+    first_test_time = test_times.agg(F.min("volume_time").cast("string")).first()[0]
+    is_test = F.col("volume_time") >= F.lit(first_test_time).cast("timestamp_ntz")
+    return cases.withColumn("is_test", is_test)
 
 
 def train(cases: DataFrame, model_path: str) -> bool:
-    """Fit and save the model on the cases outside the test set, if both outcomes occur."""
-    regression = LogisticRegression(maxIter=30, regParam=0.001, tol=1e-4)
+    """Fit and save the model on the cases outside the test set, if both outcomes occur.
+
+    It is a logistic regression. With so few features, Newton steps need the fewest passes.
+    """
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=0.01)
     return fit_and_save(regression, cases.where(~F.col("is_test")), FEATURES, "wet_later", model_path)
 
 
 def score(described: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's ``probability`` of rain."""
-    model = LogisticRegressionModel.load(model_path)
-    return with_probability(model, described, FEATURES, "probability")
+    model = GeneralizedLinearRegressionModel.load(model_path)
+    scored = model.transform(with_feature_vector(described, FEATURES))
+    return scored.select(*described.columns, F.col("prediction").alias("probability"))
 
 
 def held_out_errors(scored: DataFrame) -> dict[str, float | None]:

@@ -1,11 +1,11 @@
-"""Fitting a binary classifier, saving it, and scoring with the saved copy."""
+"""What the binary classifiers share: their feature vector, and being fitted and saved."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +32,3 @@ def fit_and_save(
     )
     estimator.fit(training).write().overwrite().save(path)
     return True
-
-
-def with_probability(model, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
-    """Add a classifier's probability of the true outcome as column ``name``."""
-    only_probability = {model.predictionCol: "", model.rawPredictionCol: ""}
-    scored = model.transform(with_feature_vector(rows, features), only_probability)
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))

@@ -18,6 +18,7 @@ from echofall.operators.ordering import successive_volumes
 from echofall.operators.resampling import SLOT_MINUTES, SLOTS_PER_HOUR
 from echofall.operators.surface import rain_points
 from echofall.settings import RainSettings
+from echofall.storage.scratch import materialize
 
 # A scan stands for the time until the next one, but not for longer than this.
 MAX_HOLD_MINUTES = 15
@@ -54,7 +55,7 @@ def held_time(chosen: DataFrame) -> DataFrame:
 
 def hourly_depths(gates: DataFrame, chosen: DataFrame, settings: RainSettings) -> DataFrame:
     """Rain depth per radar gate and clock hour. Gaps between scans are not filled or scaled up."""
-    spans = chosen.select(*SWEEP_KEY).join(held_time(chosen), VOLUME_KEY)
+    spans = materialize(chosen.select(*SWEEP_KEY).join(held_time(chosen), VOLUME_KEY), "held-time")
     return (
         rain_points(gates, spans, settings)
         .groupBy("site_id", "hour_start", "ray_idx", "gate_idx")

@@ -36,19 +36,26 @@ def edge_index(catchments: DataFrame) -> DataFrame:
     """Per catchment, ``strip`` and ``block`` of longitude that it may cover, the strip's edges."""
     corners = F.filter("outline", lambda at: is_finite(at["lon"]) & is_finite(at["lat"]))
     following = F.get("corners", (F.col("corner") + 1) % F.size("corners"))
-    lats, lons = (F.col("start.lat"), F.col("end.lat")), (F.col("start.lon"), F.col("end.lon"))
+    ends = [F.struct(end["lat"].alias("lat"), end["lon"].alias("lon")) for end in (F.col("at"), following)]
+    south, north = F.col("south"), F.col("north")
+    edge = F.struct(
+        south["lat"].alias("from_lat"),
+        north["lat"].alias("to_lat"),
+        south["lon"].alias("from_lon"),
+        ((north["lon"] - south["lon"]) / (north["lat"] - south["lat"])).alias("slope"),
+    )
     return (
         catchments.select("catchment_id", corners.alias("corners"))
         .where(F.size("corners") >= 3)
-        .select("*", F.posexplode("corners").alias("corner", "start"))
-        .select("catchment_id", "start", following.alias("end"))
-        .where(lats[0] != lats[1])
-        .withColumn("strip", F.explode(F.sequence(_strip(F.least(*lats)), _strip(F.greatest(*lats)))))
+        .select("*", F.posexplode("corners").alias("corner", "at"))
+        .select("catchment_id", F.least(*ends).alias("south"), F.greatest(*ends).alias("north"))
+        .where(south["lat"] < north["lat"])
+        .withColumn("strip", F.explode(F.sequence(_strip(south["lat"]), _strip(north["lat"]))))
         .groupBy("catchment_id", "strip")
         .agg(
-            F.collect_list(F.struct("start", "end")).alias("edges"),
-            F.min(F.least(*lons)).alias("west"),
-            F.max(F.greatest(*lons)).alias("east"),
+            F.collect_list(edge).alias("edges"),
+            F.min(F.least(south["lon"], north["lon"])).alias("west"),
+            F.max(F.greatest(south["lon"], north["lon"])).alias("east"),
         )
         .withColumn("block", F.explode(F.sequence(_block(F.col("west")), _block(F.col("east")))))
     )
@@ -58,30 +65,31 @@ def _is_inside(latitude: Column, longitude: Column) -> Column:
     """The even-odd rule over the strip's ``edges``."""
 
     def cross(inside: Column, edge: Column) -> Column:
-        start, end = edge["start"], edge["end"]
-        straddles = (start["lat"] > latitude) != (end["lat"] > latitude)
-        along = (latitude - start["lat"]) / (end["lat"] - start["lat"])
-        lies_east = longitude < start["lon"] + along * (end["lon"] - start["lon"])
+        straddles = (edge["from_lat"] <= latitude) & (latitude < edge["to_lat"])
+        lies_east = longitude < edge["from_lon"] + (latitude - edge["from_lat"]) * edge["slope"]
         return inside != (straddles & lies_east)
 
-    return longitude.between(F.col("west"), F.col("east")) & F.aggregate("edges", F.lit(False), cross)
+    return F.aggregate("edges", F.lit(False), cross)
 
 
 def rain_over_catchments(surface: DataFrame, catchments: DataFrame) -> DataFrame:
     """Hourly statistics of the surface gates, of all radars, inside each catchment."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
+    # As a filter, the exact test would move into the join and keep that from being compiled.
+    rate_if_inside = F.when(_is_inside(latitude, longitude), F.col(RATE))
     by_site = (
         surface.withColumns({"strip": _strip(latitude), "block": _block(longitude)})
         .join(materialize(edge_index(catchments), "catchment-edges"), ["strip", "block"])
-        .where(_is_inside(latitude, longitude))
-        .withColumn("hour_start", floor_time("volume_time", 60))
+        .where(longitude.between(F.col("west"), F.col("east")))
+        .withColumns({"hour_start": floor_time("volume_time", 60), RATE: rate_if_inside})
         .groupBy("catchment_id", "hour_start", "site_id")
         .agg(
-            F.count("*").alias("gates"),
+            F.count(RATE).alias("gates"),
             F.count_if(F.col(RATE) >= WET_RATE).alias("wet_gates"),
             F.sum(RATE).alias("rate_sum"),
             F.max(RATE).alias("max_rate"),
         )
+        .where(F.col("gates") > 0)
     )
     return by_site.groupBy("catchment_id", "hour_start").agg(
         F.count("*").alias("sites"),

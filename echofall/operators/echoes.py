@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ MIN_NEIGHBOURS = 2
 INTERFERENCE_CONTRAST = 4
 INTERFERENCE_MIN_GATES = 5
 
+# Rays are compared in arcs of 2^4.
+_ARC_BITS = 4
+
 BLOCKED_RATIO = 0.5
 
 
@@ -89,7 +94,7 @@ def with_verdict(points: DataFrame, clutter_map: DataFrame) -> DataFrame:
 
     Neighbours are counted before anything is removed.
     """
-    carried = ("latitude", "longitude", "elevation_angle", "sweep_time")
+    carried = ("latitude", "longitude", "elevation_angle", "timestamp")
     counted = over_neighbourhoods(points, *map(own, carried), (F.count("*") - 1).alias("neighbours"))
     clutter = clutter_map.where("is_clutter").select(*SITE_GATE_KEY, "is_clutter")
     verdict = (
@@ -100,37 +105,51 @@ def with_verdict(points: DataFrame, clutter_map: DataFrame) -> DataFrame:
     return counted.join(clutter, SITE_GATE_KEY, "left").withColumn("verdict", verdict)
 
 
-def lit_rays(gates: DataFrame, sweeps: DataFrame) -> DataFrame:
-    """The rays that stand out from both adjacent rays along most of their length.
+def _beside_each_gate(gates: DataFrame) -> DataFrame:
+    """Each gate's ray and ``dbz``, and the strongest value ``beside`` it in the adjacent rays.
 
-    Gates are compared around each range ring. The first and last ray are repeated beyond the other
-    end so that the ring closes. One shuffle by sweep serves the rings and the count per ray.
+    The gates of one range are pivoted into arcs of consecutive rays, together with the rays that
+    border the arc. Neighbours are then columns of one row: nothing is sorted and few rows are moved.
     """
-    shapes = reflectivity_only(sweeps).where(F.col("num_rays") >= 3).select(*SWEEP_KEY, "num_rays")
-    ray, num_rays = F.col("ray_idx"), F.col("num_rays")
-    places = (
-        F.when(ray == 0, F.array(ray, num_rays))
-        .when(ray == num_rays - 1, F.array(ray, F.lit(-1)))
-        .otherwise(F.array(ray))
+    ray, last_ray = F.col("ray_idx"), F.col("num_rays") - 1
+    before, after, across = (F.shiftright(to, _ARC_BITS) for to in (ray - 1, ray + 1, last_ray - ray))
+    arcs = (
+        F.when((ray == 0) | (ray == last_ray), F.array(before, after, across))
+        .when(before != after, F.array(before, after))
+        .otherwise(F.array(before))
     )
-    ringed = (
-        gates.join(shapes, SWEEP_KEY)
-        .select(*RAY_KEY, "gate_idx", "num_rays", finite_or(DBZ).alias(DBZ))
-        .repartition(*SWEEP_KEY)
-        .withColumn("z", F.coalesce(linear_z(DBZ), F.lit(0.0)))
-        .withColumn("place", F.explode(places))
+
+    def value_of(wanted_ray: Column) -> Column:
+        return F.max(F.when(ray == wanted_ray, F.col("dbz")))
+
+    place, values = F.col("place"), F.col("values")
+    over_north = F.when(ray == 0, F.col("last")).when(ray == last_ray, F.col("first"))
+    return (
+        gates.withColumn("arc", F.explode(arcs))
+        .withColumn("start", F.shiftleft("arc", _ARC_BITS))
+        .groupBy(*SWEEP_KEY, "num_rays", "gate_idx", "start")
+        .agg(
+            F.array(*(value_of(F.col("start") + step) for step in range(-1, 2**_ARC_BITS + 1))).alias("values"),
+            value_of(F.lit(0)).alias("first"),
+            value_of(last_ray).alias("last"),
+        )
+        .withColumn("place", F.explode(F.lit(list(range(2**_ARC_BITS)))))
+        .withColumns({"ray_idx": F.col("start") + place, "dbz": values[place + 1]})
+        .where(F.col("dbz").isNotNull())
+        .select(*RAY_KEY, "dbz", F.greatest(values[place], values[place + 2], over_north).alias("beside"))
     )
-    ring = Window.partitionBy("gate_idx", *SWEEP_KEY).orderBy("place")
 
-    def z_beside(step: int) -> Column:
-        is_adjacent = F.lead("place", step).over(ring) == F.col("place") + step
-        return F.when(is_adjacent, F.lead("z", step).over(ring)).otherwise(0.0)
 
-    stands_out = F.col("z") > INTERFERENCE_CONTRAST * F.greatest(z_beside(-1), z_beside(1))
+def lit_rays(gates: DataFrame, sweeps: DataFrame) -> DataFrame:
+    """The rays that stand out from the adjacent rays along most of their length."""
+    shapes = reflectivity_only(sweeps).where(F.col("num_rays") >= 3).select(*SWEEP_KEY, "num_rays")
+    # A gate without a finite value has no power, which is minus infinity in decibels.
+    stored = gates.join(shapes, SWEEP_KEY).withColumn("dbz", finite_or(DBZ, -math.inf))
+    stands_out = linear_z("dbz") > INTERFERENCE_CONTRAST * F.coalesce(linear_z("beside"), F.lit(0.0))
     outstanding = F.col("outstanding")
     return (
-        ringed.withColumn("outstanding_dbz", F.when(stands_out, F.col(DBZ)))
-        .where(F.col("place") == ray)
+        _beside_each_gate(stored)
+        .withColumn("outstanding_dbz", F.when(stands_out, F.col("dbz")))
         .groupBy(*RAY_KEY)
         .agg(
             F.count("*").alias("gates"),

@@ -10,7 +10,8 @@ from echofall.functions.geometry import has_position
 from echofall.functions.numeric import is_finite
 from echofall.functions.reflectivity import intensity_category, lookup_relation, power_law_rate
 from echofall.operators.partitioning import task_count
-from echofall.operators.surface import with_altitude
+from echofall.operators.sites import with_site
+from echofall.operators.surface import RAINFALL_COLUMNS, with_altitude
 from echofall.settings import DEFAULT_RAIN
 
 # The requests for one volume are served in shares of about this many, each by a task of its own.
@@ -37,9 +38,14 @@ def effective_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def located_echoes(gates: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The gates of ``sited_sweeps`` that some band could turn into points, with their altitude."""
-    return with_altitude(gates.where(has_position() & is_finite(DBZ)).join(chosen, SWEEP_KEY))
+def requested_echoes(
+    gates: DataFrame, chosen: DataFrame, sites: DataFrame | None, requests: DataFrame
+) -> DataFrame:
+    """Of the requested volumes, the gates that some band could turn into rainfall table rows."""
+    wanted = chosen.join(requests, VOLUME_KEY, "semi")
+    echoes = gates.where(has_position() & is_finite(DBZ)).join(wanted, SWEEP_KEY)
+    columns = [name for name in RAINFALL_COLUMNS if name not in (RATE, CATEGORY)]
+    return with_altitude(with_site(echoes, sites)).select(*columns, "lat", "lon")
 
 
 def apply_own_settings(echoes: DataFrame) -> DataFrame:
@@ -53,28 +59,21 @@ def apply_own_settings(echoes: DataFrame) -> DataFrame:
     )
 
 
-def count_shares(requests: DataFrame) -> DataFrame:
-    """Per requested volume, the number of ``shares`` that its requests are dealt into."""
-    return requests.groupBy(*VOLUME_KEY).agg(F.ceil(F.count("*") / REQUESTS_PER_SHARE).alias("shares"))
-
-
 def deal_into_shares(requests: DataFrame) -> DataFrame:
-    """Add each request's ``share`` of its volume; null if it names none."""
-    share = F.pmod(F.xxhash64("request_id"), F.col("shares"))
-    return requests.join(count_shares(requests), VOLUME_KEY, "left").withColumn("share", share)
+    """Add each request's ``share`` of the requests for its volume; null if it names none."""
+    shares = requests.groupBy(*VOLUME_KEY).agg(F.ceil(F.count("*") / REQUESTS_PER_SHARE).alias("n"))
+    share = F.pmod(F.xxhash64("request_id"), F.col("n"))
+    return requests.join(shares, VOLUME_KEY, "left").withColumn("share", share).drop("n")
 
 
 def requested_points(echoes: DataFrame, dealt: DataFrame) -> DataFrame:
-    """Every request's own points. Echoes carry their volume's number of ``shares``.
+    """Every request's own points.
 
-    A volume's echoes are copied once per share before the join, so a volume that everybody asks for
-    is served by many tasks, and the far larger result is already grouped by request.
+    A volume's echoes are copied once per share before they meet the requests, so a volume that
+    everybody asks for is served by many tasks, and the far larger result needs no further shuffle.
     """
-    tasks = task_count(echoes)
-    copies = echoes.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    return apply_own_settings(
-        copies.repartition(tasks, *SHARE_KEY).join(dealt.drop("shares"), SHARE_KEY)
-    )
+    copies = echoes.join(dealt.select(*SHARE_KEY).distinct(), VOLUME_KEY)
+    return apply_own_settings(copies.repartition(task_count(echoes), *SHARE_KEY).join(dealt, SHARE_KEY))
 
 
 def request_outcomes(requests: DataFrame, sweeps: DataFrame, points: DataFrame) -> DataFrame:

@@ -26,13 +26,17 @@ def _blocks_in_reach(cell: Column) -> Column:
 
 
 def rates_at_offset(grid: DataFrame, offset_minutes: int, name: str) -> DataFrame:
-    """Each cell's rate as ``name``, keyed by the time from which it lies ``offset_minutes`` ahead."""
+    """Each cell's rate as ``name``, keyed by the time from which it lies ``offset_minutes`` ahead.
+
+    It is for joining the grid with itself. A stored grid compresses so well that Spark would take
+    it for small, so it is marked as not to be broadcast.
+    """
     return grid.select(
         "site_id",
         (F.col("volume_time") - minutes(offset_minutes)).alias("volume_time"),
         *CELL_KEY,
         F.col("mean_rate").alias(name),
-    )
+    ).hint("merge")
 
 
 def estimate_motion(grid: DataFrame) -> DataFrame:
@@ -78,6 +82,6 @@ def advect(grid: DataFrame) -> DataFrame:
             F.col("mean_rate").alias("forecast_rate"),
         )
     )
-    return moved.join(rates_at_offset(grid, 0, "persistence_rate"), GRID_KEY, "left").join(
-        rates_at_offset(grid, MOTION_STEP_MINUTES, "observed_rate"), GRID_KEY, "left"
-    )
+    still = rates_at_offset(grid, 0, "persistence_rate")
+    seen = rates_at_offset(grid, MOTION_STEP_MINUTES, "observed_rate")
+    return moved.join(still, GRID_KEY, "left").join(seen, GRID_KEY, "left")

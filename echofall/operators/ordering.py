@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,26 +15,23 @@ from echofall.storage.scratch import materialize
 _POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add column ``name``, which numbers all rows from 1 in an order that has no ties.
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
+    """Number all rows from 1 in an order that has no ties; also return how many there are.
 
-    Rows are sorted in ranges, each range counts its own rows, and a running total of those counts
-    shifts the local numbers. The sorted rows are stored first, because range bounds come from a
+    Rows are sorted in ranges, each range numbers its own rows, and the sizes of the ranges before
+    it shift those numbers. The sorted rows are stored first, because range bounds come from a
     sample and would differ if the sort were run again.
     """
     ranked = materialize(
         rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "sorted"
-    ).withColumn("_range", F.shiftright("_id", _POSITION_BITS))
-    so_far = Window.partitionBy(F.lit(0)).orderBy("_range")
-    offsets = (
-        ranked.groupBy("_range")
-        .count()
-        .select("_range", (F.sum("count").over(so_far) - F.col("count")).alias("_before"))
     )
+    range_number = F.shiftright("_id", _POSITION_BITS).cast("int")
     position = F.col("_id").bitwiseAND(2**_POSITION_BITS - 1)
-    return ranked.join(offsets, "_range").select(
-        *rows.columns, (F.col("_before") + position + 1).alias(name)
-    )
+    # One count per shuffle partition.
+    sizes = dict(ranked.groupBy(range_number).count().collect())
+    offsets = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
+    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[range_number]
+    return ranked.select(*rows.columns, (offset + position + 1).alias(name)), sum(sizes.values())
 
 
 def successive_volumes(volumes: DataFrame) -> DataFrame:

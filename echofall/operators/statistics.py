@@ -15,6 +15,7 @@ from echofall.columns import CATEGORY, DBZ, POINT_KEY, RATE, SWEEP_KEY, VOLUME_K
 from echofall.functions.numeric import is_finite, round_aggregate
 from echofall.functions.reflectivity import HEAVY_RATE, WET_RATE, intensity_category, rain_rate
 from echofall.operators.ordering import number_rows
+from echofall.operators.sites import with_site
 from echofall.settings import DEFAULT_RELATION, ZR_RELATIONS
 from echofall.storage.scratch import materialize
 
@@ -129,11 +130,12 @@ def daily_heaviest(points: DataFrame, count: int) -> DataFrame:
 
 def rank_points(points: DataFrame) -> DataFrame:
     """Every point's place from heaviest to lightest, and the share of points at least as heavy."""
-    ranked = number_rows(points.select(*POINT_KEY, RATE), [F.desc(RATE), *POINT_KEY], "place")
-    total = ranked.select(F.max("place")).scalar()
-    exceedance = ranked.groupBy(RATE).agg(F.max("place").alias("last_place"))
-    exceedance = exceedance.select(RATE, (F.col("last_place") / total).alias("exceedance"))
-    return ranked.join(exceedance, RATE).select("place", *POINT_KEY, RATE, "exceedance")
+    ranked, total = number_rows(points.select(*POINT_KEY, RATE), [F.desc(RATE), *POINT_KEY], "place")
+    shares = ranked.groupBy(RATE).agg((F.max("place") / total).alias("exceedance"))
+    # Stored, the shares have a known size, and Spark can split a very common rate in this join.
+    return ranked.join(materialize(shares, "exceedance"), RATE).select(
+        "place", *POINT_KEY, RATE, "exceedance"
+    )
 
 
 def _median_rates(counts: DataFrame) -> DataFrame:
@@ -158,7 +160,7 @@ def _median_rates(counts: DataFrame) -> DataFrame:
     )
     within_bin = F.sum("points").over(Window.partitionBy("group", "bin").orderBy(RATE))
     return (
-        binned.join(middle_bins, ["group", "bin"])
+        binned.join(middle_bins.hint("shuffle_hash"), ["group", "bin"])
         .withColumn("before", F.col("before") + within_bin - F.col("points"))
         .where(holds_middle)
         .groupBy("group")
@@ -245,14 +247,15 @@ def class_area_and_flux(points: DataFrame) -> DataFrame:
     )
 
 
-def rain_by_solar_hour(surface: DataFrame) -> DataFrame:
-    """Mean rain and wet shares by site and local solar hour. Gates carry their site's ``lon``."""
-    volumes = surface.groupBy(*SWEEP_KEY, "lon").agg(
+def rain_by_solar_hour(surface: DataFrame, sites: DataFrame | None) -> DataFrame:
+    """Mean rain and wet shares by site and local solar hour."""
+    volumes = surface.groupBy(*SWEEP_KEY).agg(
         F.count("*").alias("gates"),
         F.sum(RATE).alias("rate_sum"),
         F.count_if(F.col(RATE) >= WET_RATE).alias("wet"),
         F.count_if(F.col(RATE) >= HEAVY_RATE).alias("heavy"),
     )
+    volumes = with_site(volumes, sites, ["lon"])
     local_hour = F.pmod(F.hour("volume_time") + F.floor(F.col("lon") / 15 + 0.5), F.lit(24))
     return volumes.groupBy("site_id", local_hour.cast("int").alias("local_hour")).agg(
         F.count("*").alias("volumes"),

@@ -1,8 +1,9 @@
 """Surface rain: choose each volume's lowest reflectivity sweep, filter its gates and rate them.
 
 The sweep is chosen on the small sweep table before any gate is filtered; otherwise a lowest sweep
-without echoes would silently give way to a higher one. Whatever is known per volume is attached to
-the chosen sweeps, so the gates take part in a single join, on a key no busy radar can skew.
+without echoes would silently give way to a higher one. Gates then meet the chosen sweeps on a key
+that no busy radar can skew. Spark broadcasts the sweeps while their size allows and shuffles beyond
+it. It cannot estimate the size of a join, so anything else is joined after the gates, not before.
 """
 
 from __future__ import annotations
@@ -55,18 +56,22 @@ def reflectivity_only(rows: DataFrame) -> DataFrame:
 def lowest_sweeps(sweeps: DataFrame) -> DataFrame:
     """Per volume, the reflectivity sweep nearest to the ground; ties go to the lowest number.
 
-    The winner keeps its columns and gains ``elevation_angle``, ``angle_assumed`` and the number of
-    ``candidates``.
+    Gives its number, ``elevation_angle`` and ``num_rays``, whether the angle was assumed, how many
+    ``candidates`` there were, and the ``beam_slope`` and ``timestamp`` that its points share.
     """
-    candidates = reflectivity_only(sweeps).withColumns(
-        {"elevation_angle": sweep_angle(), "angle_assumed": finite_or("elevation").isNull()}
+    sweep = F.struct(
+        sweep_angle().alias("elevation_angle"),
+        "sweep_number",
+        "num_rays",
+        finite_or("elevation").isNull().alias("angle_assumed"),
+        F.coalesce("sweep_time", "volume_time").alias("timestamp"),
     )
-    order = ["elevation_angle", "sweep_number"]
-    others = [name for name in candidates.columns if name not in (*VOLUME_KEY, *order)]
+    slope = F.tan(F.radians("lowest.elevation_angle"))
     return (
-        candidates.groupBy(*VOLUME_KEY)
-        .agg(F.min(F.struct(*order, *others)).alias("lowest"), F.count("*").alias("candidates"))
-        .select(*VOLUME_KEY, "lowest.*", "candidates")
+        reflectivity_only(sweeps)
+        .groupBy(*VOLUME_KEY)
+        .agg(F.min(sweep).alias("lowest"), F.count("*").alias("candidates"))
+        .select(*VOLUME_KEY, "lowest.*", "candidates", slope.alias("beam_slope"))
     )
 
 
@@ -95,20 +100,8 @@ def rain_points(gates: DataFrame, chosen: DataFrame, settings: RainSettings) ->
     return with_rain(gates.where(is_point(settings)).join(chosen, SWEEP_KEY), settings)
 
 
-def sited_sweeps(
-    sweeps: DataFrame, sites: DataFrame | None, fallback: SiteSettings = DEFAULT_SITE
-) -> DataFrame:
-    """``lowest_sweeps`` with what the rainfall table adds: site, beam slope and ``timestamp``."""
-    return with_site(lowest_sweeps(sweeps), sites, fallback=fallback).withColumns(
-        {
-            "beam_slope": F.tan(F.radians("elevation_angle")),
-            "timestamp": F.coalesce("sweep_time", "volume_time"),
-        }
-    )
-
-
 def with_altitude(points: DataFrame) -> DataFrame:
-    """Add the ``altitude`` in metres to gates that were joined with ``sited_sweeps``."""
+    """Add the ``altitude`` in metres to gates that carry ``beam_slope`` and their site's settings."""
     north, east = F.col("latitude") - F.col("lat"), F.col("longitude") - F.col("lon")
     return points.withColumn(
         "altitude", flat_earth_altitude(north, east, F.col("alt"), F.col("beam_slope"))
@@ -123,5 +116,5 @@ def estimate_rainfall(
     fallback: SiteSettings = DEFAULT_SITE,
 ) -> DataFrame:
     """The rainfall table: one row per point, with position, altitude, rate, class and time."""
-    points = rain_points(gates, sited_sweeps(sweeps, sites, fallback), settings)
-    return with_altitude(points).select(*RAINFALL_COLUMNS)
+    points = rain_points(gates, lowest_sweeps(sweeps), settings)
+    return with_altitude(with_site(points, sites, fallback=fallback)).select(*RAINFALL_COLUMNS)

@@ -8,13 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from echofall.operators.resampling import grid_volumes, merge_radars
-from echofall.operators.surface import (
-    estimate_rainfall,
-    lowest_sweeps,
-    rain_points,
-    sited_sweeps,
-    surface_gates,
-)
+from echofall.operators.sites import with_site
+from echofall.operators.surface import estimate_rainfall, lowest_sweeps, rain_points, surface_gates
 from echofall.settings import OPERATIONAL_RAIN, RainSettings
 from echofall.sources.tables import read_table
 
@@ -43,10 +38,9 @@ class Archive:
         """Each volume's lowest reflectivity sweep."""
         return lowest_sweeps(self.sweeps)
 
-    @cached_property
-    def sited(self) -> DataFrame:
-        """The chosen sweeps with their site's settings."""
-        return sited_sweeps(self.sweeps, self.table("radar_sites"))
+    def at_site(self, rows: DataFrame) -> DataFrame:
+        """Rows with their radar's position, altitude and range."""
+        return with_site(rows, self.table("radar_sites"))
 
     def points(self) -> DataFrame:
         """The chosen sweeps' gates that have an echo inside the band."""

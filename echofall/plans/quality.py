@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from echofall.columns import VOLUME_KEY
 from echofall.operators import calibration, echoes
@@ -39,11 +38,10 @@ def despeckled_rainfall(
     points lie beside it under ``verdict=clutter`` and ``verdict=speck``.
     """
     archive = Archive(spark, data_dir, settings)
-    judged = echoes.with_verdict(archive.points(), clutter_map(spark, data_dir))
-    judged = with_rain(judged, settings).withColumn("timestamp", F.coalesce("sweep_time", "volume_time"))
-    columns = [name for name in RAINFALL_COLUMNS if name in judged.columns]
+    points = with_rain(echoes.with_verdict(archive.points(), clutter_map(spark, data_dir)), settings)
+    columns = [name for name in RAINFALL_COLUMNS if name in points.columns]
     path = f"{output_folder(spark, output_dir)}/despeckled.parquet"
-    stored = write_by_date(judged.select(*columns, "verdict"), path, "verdict")
+    stored = write_by_date(points.select(*columns, "verdict"), path, "verdict")
     return stored.groupBy(*VOLUME_KEY, "verdict").agg(*rate_summary())
 
 

@@ -7,16 +7,17 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echofall.columns import CATEGORY, RATE, SWEEP_KEY, VOLUME_KEY
+from echofall.columns import SWEEP_KEY
 from echofall.operators import export_requests
 from echofall.operators.statistics import volume_report
-from echofall.operators.surface import RAINFALL_COLUMNS, rain_points, with_altitude
+from echofall.operators.surface import estimate_rainfall, with_altitude
 from echofall.plans.inputs import Archive
-from echofall.settings import OPERATIONAL_RAIN, RainSettings
+from echofall.settings import DEFAULT_SITE, OPERATIONAL_RAIN, RainSettings, SiteSettings
 from echofall.sinks import documents
 from echofall.sinks.csv_files import write_rainfall_csv, write_summary_csv
 from echofall.sinks.named_files import in_site_folder
 from echofall.sinks.parquet import write_by_date, write_run_record, write_table
+from echofall.sources.netcdf import read_netcdf_volumes
 from echofall.storage.scratch import materialize, output_folder
 
 
@@ -71,6 +72,24 @@ def category_summary_export(
     return write_summary_csv(rainfall, output_folder(spark, output_dir), settings)
 
 
+def rainfall_from_netcdf(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: RainSettings = OPERATIONAL_RAIN,
+    fallback_site: SiteSettings = DEFAULT_SITE,
+) -> DataFrame:
+    """Write the rainfall CSV and its summary from a folder of NetCDF volumes; return the summary.
+
+    Files that cannot be read are listed in ``unreadable.parquet`` and stop no other.
+    """
+    gates, sweeps, sites, unreadable = read_netcdf_volumes(spark, input_dir)
+    write_table(unreadable, f"{output_dir}/unreadable.parquet")
+    rainfall = materialize(estimate_rainfall(gates, sweeps, sites, settings, fallback_site), "rainfall")
+    write_rainfall_csv(rainfall, output_dir, settings)
+    return write_summary_csv(rainfall, output_dir, settings)
+
+
 def rainfall_run_report(
     spark: SparkSession,
     data_dir: str,
@@ -94,7 +113,7 @@ def export_json(
     """Write one document per volume with points, and return the folder that holds them."""
     format_type = documents.effective_format(format_type)
     archive = Archive(spark, data_dir, settings)
-    points = with_altitude(rain_points(archive.gates, archive.sited, settings))
+    points = with_altitude(archive.at_site(archive.points()))
     folder = f"{output_folder(spark, output_dir)}/{format_type}"
     documents.write_documents(points.withColumns(settings_columns(settings)), folder, format_type)
     return folder
@@ -155,12 +174,10 @@ def requested_exports(
     folder = output_folder(spark, output_dir)
     requests = export_requests.effective_requests(archive.table("rain_requests"))
     requests = materialize(export_requests.deal_into_shares(requests), "requests")
-    wanted = archive.sited.join(export_requests.count_shares(requests), VOLUME_KEY)
-    echo_columns = [name for name in RAINFALL_COLUMNS if name not in (RATE, CATEGORY)]
-    echoes = export_requests.located_echoes(archive.gates, wanted)
-    echoes = materialize(echoes.select(*echo_columns, "lat", "lon", "shares"), "requested-echoes")
-
-    points = export_requests.requested_points(echoes, requests)
+    echoes = export_requests.requested_echoes(
+        archive.gates, archive.chosen, archive.table("radar_sites"), requests
+    )
+    points = export_requests.requested_points(materialize(echoes, "requested-echoes"), requests)
     for format_type in documents.FILE_ENDINGS:
         of_format = points.where(F.col("format_type") == format_type)
         path = f"{folder}/requests/{format_type}"

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from echofall.operators import sketches, statistics
-from echofall.operators.surface import surface_gates
 from echofall.plans.inputs import Archive
 from echofall.settings import DEFAULT_RAIN, OPERATIONAL_RAIN, RainSettings
 from echofall.sinks.parquet import write_table
@@ -56,8 +55,8 @@ def diurnal_cycle(
     spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Build each radar's climatology of rain by local solar hour."""
-    archive = Archive(spark, data_dir)
-    return statistics.rain_by_solar_hour(surface_gates(archive.gates, archive.sited, settings))
+    archive = Archive(spark, data_dir, settings)
+    return statistics.rain_by_solar_hour(archive.surface(), archive.table("radar_sites"))
 
 
 def approx_rain_quantiles(

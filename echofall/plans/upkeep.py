@@ -15,6 +15,7 @@ from echofall.operators.deliveries import (
     newest_usable,
     number_sweeps,
     rejected,
+    with_scan_name,
 )
 from echofall.operators.gauges import READING_KEY, is_valid_reading, standing_readings
 from echofall.operators.geolocation import BEAM_SITE_COLUMNS, decode_gates
@@ -42,7 +43,7 @@ DONE_DELIVERIES = StoredTable(
     "deliveries",
     """file_id bigint, site_id string, file_name string, received_at timestamp_ntz,
     volume_time timestamp_ntz, reason string""",
-    _BY_ARRIVAL_MONTH,
+    "coalesce(string(trunc(to_date(volume_time), 'month')), 'misnamed')",
 )
 BAD_FILES = StoredTable("quarantine", f"{SCHEMAS['volume_files']}, reason string", _BY_ARRIVAL_MONTH)
 
@@ -89,7 +90,7 @@ def upsert_deliveries(deliveries: DataFrame, sites: DataFrame | None, folder: st
     New sweeps are appended. A day is rewritten only if one of its sweeps has been superseded.
     """
     store = TableStore(deliveries.sparkSession, folder)
-    done = store.read(DONE_DELIVERIES)
+    done = store.read(DONE_DELIVERIES, DONE_DELIVERIES.partitions_of(with_scan_name(deliveries)))
     fresh = materialize(inspect_deliveries(deliveries.join(done, "file_id", "anti")), "inspected")
     if not store.append(DONE_DELIVERIES, fresh).partitions:
         return
@@ -101,7 +102,7 @@ def upsert_deliveries(deliveries: DataFrame, sites: DataFrame | None, folder: st
     outdated_days = GATES.partitions_of(winners.join(rivals, FILE_KEY, "semi"))
     if outdated_days:
         remaining = store.read(GATES, outdated_days).join(winners, FILE_KEY, "anti")
-        store.replace(GATES, remaining, outdated_days)
+        store.replace(GATES, remaining, outdated_days, arranged=True)
 
     order = ["volume_time", *FILE_KEY]
     sweep_files = (
@@ -173,7 +174,9 @@ def apply_reruns(requests: DataFrame, archive: Archive, folder: str) -> None:
     days = RAINFALL.partitions_of(reruns)
     if not days:
         return
-    echoes = export_requests.located_echoes(archive.gates, archive.sited.join(reruns, VOLUME_KEY))
+    echoes = export_requests.requested_echoes(
+        archive.gates, archive.chosen, archive.table("radar_sites"), reruns
+    ).join(reruns, VOLUME_KEY)
     volumes = reruns.select(*VOLUME_KEY)
     store.upsert(RAINFALL, volumes, export_requests.apply_own_settings(echoes), days)
     store.upsert(VOLUME_SETTINGS, volumes, reruns, days)

@@ -104,7 +104,7 @@ def _field(name: str, rounded: Sequence[str] = ()) -> Column:
     return round_half_even(name, EXPORT_DECIMALS[name]).alias(name) if name in rounded else F.col(name)
 
 
-def _metadata(layout: DocumentLayout) -> Column:
+def _metadata(layout: DocumentLayout, total: str = "total") -> Column:
     description = F.format_string(
         "Surface rain rates from the lowest sweep, by the %s Z-R relation", "zr_relation"
     )
@@ -120,7 +120,7 @@ def _metadata(layout: DocumentLayout) -> Column:
         "zr_relation",
         "min_reflectivity",
         "max_reflectivity",
-        F.col("total").alias("total_points"),
+        F.col(total).alias("total_points"),
         F.lit(created_now()).alias("created"),
     ).alias("metadata")
 
@@ -151,33 +151,32 @@ def _geojson(points: DataFrame, layout: DocumentLayout, name: Column) -> DataFra
 
 
 def _summary(points: DataFrame, layout: DocumentLayout, name: Column) -> DataFrame:
+    ordered = Window.partitionBy(*layout.key).orderBy(*heaviest_first())
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
     def spread(column: str, unit: str) -> Column:
-        parts = {"min": F.min, "max": F.max, "mean": F.avg}
-        return F.struct(*(of(column).alias(f"{part}_{unit}") for part, of in parts.items()))
-
-    place = F.row_number().over(Window.partitionBy(*layout.key).orderBy(*heaviest_first()))
-    record = F.struct(*map(_field, RAINFALL_COLUMNS)).alias("record")
-    sample = F.collect_list(F.when(F.col("place") <= SAMPLE_POINTS, F.struct("place", record)))
-    counts = F.map_from_arrays(
-        F.lit(list(INTENSITY_CLASSES)),
-        F.array(*(F.count_if(F.col(CATEGORY) == category) for category in INTENSITY_CLASSES)),
-    )
-    constants = ["lat", "lon", "elevation_angle", "zr_relation", "min_reflectivity", "max_reflectivity"]
-    summaries = (
-        points.withColumn("place", place)
-        .groupBy(*layout.key)
-        .agg(
-            *(F.first(column).alias(column) for column in constants),
-            F.count("*").alias("total"),
-            F.struct(
-                spread(DBZ, "dbz").alias("reflectivity"), spread(RATE, "mm_hr").alias("rainfall")
-            ).alias("statistics"),
-            F.map_filter(counts, lambda _, count: count > 0).alias("intensity_distribution"),
-            F.sort_array(sample)["record"].alias("sample_data"),
-        )
+        parts = {"min": F.min(column), "max": F.max(column), "mean": F.avg(column)}
+        return F.struct(*(value.over(whole).alias(f"{part}_{unit}") for part, value in parts.items()))
+
+    counts = [F.count_if(F.col(CATEGORY) == category).over(whole) for category in INTENSITY_CLASSES]
+    sample = points.withColumns(
+        {
+            "place": F.row_number().over(ordered),
+            "points": F.count("*").over(whole),
+            "reflectivity": spread(DBZ, "dbz"),
+            "rainfall": spread(RATE, "mm_hr"),
+            "counts": F.array(*counts),
+        }
+    ).where(F.col("place") <= SAMPLE_POINTS)
+
+    by_class = F.map_from_arrays(F.lit(list(INTENSITY_CLASSES)), "counts")
+    head = F.struct(
+        _metadata(layout, total="points"),
+        F.struct("reflectivity", "rainfall").alias("statistics"),
+        F.map_filter(by_class, lambda _, count: count > 0).alias("intensity_distribution"),
     )
-    document = F.struct(_metadata(layout), "statistics", "intensity_distribution", "sample_data")
-    return summaries.select(name.alias("name"), F.to_json(document).alias("content"))
+    record = F.struct(*map(_field, RAINFALL_COLUMNS))
+    return collection_lines(sample, layout.key, heaviest_first(), name, head, "sample_data", record)
 
 
 _LINE_BUILDERS = {"records": _records, "geojson": _geojson, "summary": _summary}

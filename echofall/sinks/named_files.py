@@ -10,23 +10,19 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from echofall.functions.arrow import split_into_runs
 from echofall.functions.times import compact_time
 from echofall.storage import files
 
 SITE_FOLDER_PREFIX = "site_id="
 
-_RECEIPT = pa.schema([("name", pa.string()), ("size_bytes", pa.int64())])
-
 
 def in_site_folder(*name_parts: Column) -> Column:
     """A file name below its site's folder, which is safe in a path whatever the site is called."""
@@ -45,30 +41,22 @@ def _open_file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """Each batch's rows joined into one piece per file, with the name of that file."""
-    name = None
-    for names, contents in (batch.columns for batch in batches if batch.num_rows):
-        starts = np.union1d([0], np.flatnonzero(names.is_valid())).astype(np.int32)
-        runs = pa.ListArray.from_arrays([*starts, len(contents)], contents)
-        joined = pc.binary_join(runs, pa.scalar(b"", contents.type))
-        for first_name, piece in zip(names.take(starts).to_pylist(), joined):
-            name = first_name or name
-            yield name, piece.as_buffer()
+def _joined(contents: pa.Array) -> pa.Buffer:
+    as_one_list = pa.ListArray.from_arrays([0, len(contents)], contents)
+    return pc.binary_join(as_one_list, pa.scalar(b"", contents.type))[0].as_buffer()
 
 
 def _write_partition(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     file_system, root = _open_file_system(folder)
-    receipts = []
-    for name, pieces in groupby(_pieces(batches), key=itemgetter(0)):
+    sizes = []
+    for name, pieces in split_into_runs(batches, "name"):
         parent = posixpath.dirname(f"{root}/{name}")
         draft = f"{parent}/.{uuid.uuid4().hex}"
         file_system.create_dir(parent)
         with file_system.open_output_stream(draft) as stream:
-            size = sum(stream.write(piece) for _, piece in pieces)
+            sizes.append(sum(stream.write(_joined(piece["content"])) for piece in pieces))
         file_system.move(draft, f"{root}/{name}")
-        receipts.append({"name": name, "size_bytes": size})
-    yield pa.RecordBatch.from_pylist(receipts, _RECEIPT)
+    yield pa.record_batch([pa.array(sizes, pa.int64())], ["size_bytes"])
 
 
 def write_named_files(parts: DataFrame, folder: str) -> int:
@@ -82,7 +70,7 @@ def write_named_files(parts: DataFrame, folder: str) -> int:
     write = partial(_write_partition, folder=files.qualified(spark, folder))
     totals = (
         parts.select("name", F.col("content").cast("binary"))
-        .mapInArrow(write, "name string, size_bytes bigint")
+        .mapInArrow(write, "size_bytes bigint")
         .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
         .first()
     )

@@ -73,4 +73,5 @@ def gate_table_rows(gates: DataFrame, *extra: str) -> DataFrame:
 def read_gate_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored gate table. Filters on ``volume_date`` and ``moment`` skip whole folders."""
     stored = spark.read.schema(GATE_TABLE_SCHEMA).parquet(files.require(spark, path, "gate table"))
-    return gate_table_rows(stored)
+    # Spark reads the folder of an empty string back as null.
+    return gate_table_rows(stored.fillna({"moment": ""}))

@@ -1,48 +1,149 @@
-"""Reading folders of NetCDF volumes."""
+"""Reading folders of NetCDF volumes, as written by ``sinks.netcdf`` or in the same style.
+
+A file holds ``reflectivity``, ``latitude`` and ``longitude`` over azimuth and range, for one sweep
+or for a stack of them, and a ``time``. Everything else is optional.
+"""
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echofall.columns import REFLECTIVITY_MOMENT, SWEEP_KEY
 from echofall.functions.arrow import map_values
-from echofall.sources.netcdf_format import decode
+from echofall.sinks.netcdf import GRID_VARIABLES, SITE_ATTRIBUTES
+from echofall.sources.netcdf_format import Dataset, decode
 from echofall.storage import files
+from echofall.storage.scratch import materialize
 
 _DESCRIPTION = """struct<
-    site_id: string, volume_time: string, sweeps: int, azimuths: int, ranges: int, gates: bigint,
-    valid_gates: bigint, min_dbz: double, max_dbz: double>"""
+    failure: string, site_id: string, volume_time: timestamp_ntz,
+    lat: double, lon: double, alt: double, max_range_km: double, num_rays: int, num_gates: int,
+    gates: bigint, valid_gates: bigint, min_dbz: double, max_dbz: double,
+    sweeps: array<struct<moment: string, elevation: double, sweep_time: timestamp_ntz>>>"""
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.load(
-        files.require(spark, folder, "NetCDF volumes"),
-        "binaryFile",
-        recursiveFileLookup=True,
-        pathGlobFilter="*.nc",
-    )
+class NetcdfVolumes(NamedTuple):
+    """A folder of NetCDF files as the tables of the archive, and the files that cannot be read."""
+
+    gates: DataFrame
+    sweeps: DataFrame
+    sites: DataFrame
+    unreadable: DataFrame
+
+
+def _grids(dataset: Dataset) -> dict[str, np.ndarray]:
+    """The gate table's measured columns by sweep, ray and gate; NaN where a value is missing."""
+    grids = {}
+    for name, column in GRID_VARIABLES.items():
+        if name != "height" or name in dataset.variables:
+            _, values, attributes = dataset.variables[name]
+            grids[column] = np.where(values == attributes.get("_FillValue"), np.nan, values)
+    grids.setdefault("height_km", np.nan)
+    grids["azimuth"] = dataset.variables["azimuth"].values[None, :, None]
+    grids["range_km"] = dataset.variables["range"].values
+    return dict(zip(grids, np.broadcast_arrays(*grids.values())))
+
+
+def _sweeps(dataset: Dataset, count: int) -> list[dict]:
+    variables = dataset.variables
+    unit, _, origin = variables["time"].attributes["units"].partition(" since ")
+    elapsed = pd.to_timedelta(variables["time"].values.astype(float).ravel(), unit)
+    start = pd.to_datetime(origin, utc=True).tz_localize(None)
+    sweeps = {"sweep_time": (start + elapsed).to_pydatetime(), "moment": REFLECTIVITY_MOMENT}
+    if "elevation" in variables:
+        sweeps["elevation"] = variables["elevation"].values
+    if "moment" in variables:
+        sweeps["moment"] = [b"".join(letters).decode() for letters in variables["moment"].values]
+    columns = [np.broadcast_to(values, count).tolist() for values in sweeps.values()]
+    return [dict(zip(sweeps, sweep)) for sweep in zip(*columns)]
 
 
-def _describe(content: bytes) -> dict:
-    variables, attributes = decode(content)
-    reflectivity = variables["reflectivity"].values
-    valid = reflectivity[~np.isnan(reflectivity)]
-    return {
-        **attributes,
-        **dict(zip(("sweeps", "azimuths", "ranges"), reflectivity.shape)),
-        "gates": np.isfinite(variables["latitude"].values).sum(),
-        "valid_gates": valid.size,
-        "min_dbz": valid.min() if valid.size else None,
-        "max_dbz": valid.max() if valid.size else None,
-    }
+def _describe(file: dict) -> dict:
+    try:
+        dataset = decode(file["content"])
+        grids, stated = _grids(dataset), dataset.attributes
+        count, num_rays, num_gates = grids["azimuth"].shape
+        sweeps = _sweeps(dataset, count)
+        volume_time = stated.get("volume_time") or min(sweep["sweep_time"] for sweep in sweeps)
+        dbz = grids["reflectivity_dbz"][[sweep["moment"] == REFLECTIVITY_MOMENT for sweep in sweeps]]
+        dbz = dbz[~np.isnan(dbz)]
+        return {
+            "site_id": str(stated.get("site_id", posixpath.basename(posixpath.dirname(file["path"])))),
+            "volume_time": pd.Timestamp(volume_time),
+            **{column: float(stated[name]) for name, column in SITE_ATTRIBUTES.items() if name in stated},
+            "num_rays": num_rays,
+            "num_gates": num_gates,
+            "gates": np.isfinite(grids["latitude"]).sum(),
+            "valid_gates": dbz.size,
+            "min_dbz": float(dbz.min()) if dbz.size else None,
+            "max_dbz": float(dbz.max()) if dbz.size else None,
+            "sweeps": sweeps,
+        }
+    except (ValueError, LookupError, TypeError, OverflowError) as failure:
+        return {"failure": repr(failure)}
+
+
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    folder = files.require(spark, folder, "NetCDF volumes")
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.nc")
 
 
 def describe_netcdf_volumes(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file: its volume, its dimensions, how many gates are not padding, and their values."""
+    """Per file: its volume, site, sweeps, shape and range of reflectivity, or else its ``failure``."""
+    description = map_values(_describe, F.struct("path", "content"), _DESCRIPTION)
     return (
         _scan(spark, folder)
-        .select(map_values(_describe, "content", _DESCRIPTION).alias("volume"), "length")
-        .select("volume.*", F.col("length").alias("size_bytes"))
-        .withColumn("volume_time", F.col("volume_time").cast("timestamp_ntz"))
+        .withColumn("volume", description)
+        .select("path", F.col("length").alias("size_bytes"), "volume.*")
+    )
+
+
+def _unpack_gates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_struct_array()):
+        volume = _describe(file.as_py())
+        if "failure" in volume:
+            continue
+        grids = _grids(decode(file["content"].as_py()))
+        rays, gates = np.indices((volume["num_rays"], volume["num_gates"]), np.int32).reshape(2, -1)
+        for number in range(len(volume["sweeps"])):
+            key = (volume["site_id"], volume["volume_time"], pa.scalar(number, pa.int32()))
+            yield pa.record_batch(
+                {
+                    **{name: pa.repeat(value, rays.size) for name, value in zip(SWEEP_KEY, key)},
+                    "ray_idx": rays,
+                    "gate_idx": gates,
+                    **{
+                        name: pa.array(grid[number].astype(float).ravel(), from_pandas=True)
+                        for name, grid in grids.items()
+                    },
+                }
+            )
+
+
+def read_netcdf_volumes(spark: SparkSession, folder: str) -> NetcdfVolumes:
+    """Read one file per volume. A file that does not name its site belongs to that of its folder."""
+    described = materialize(describe_netcdf_volumes(spark, folder), "netcdf-volumes")
+    readable = described.where(F.col("failure").isNull())
+    measured = [*GRID_VARIABLES.values(), "azimuth", "range_km"]
+    gate_schema = (
+        "site_id string, volume_time timestamp_ntz, sweep_number int, ray_idx int, gate_idx int, "
+        + ", ".join(f"{name} double" for name in measured)
+    )
+    return NetcdfVolumes(
+        gates=_scan(spark, folder).select("path", "content").mapInArrow(_unpack_gates, gate_schema),
+        sweeps=readable.select("*", F.posexplode("sweeps").alias("sweep_number", "sweep")).select(
+            *SWEEP_KEY, "sweep.*", "num_rays", "num_gates"
+        ),
+        sites=readable.groupBy("site_id").agg(
+            *(F.max_by(name, "volume_time").alias(name) for name in SITE_ATTRIBUTES.values())
+        ),
+        unreadable=described.where(F.col("failure").isNotNull()).select("path", "failure"),
     )

@@ -45,3 +45,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = files.require(spark, f"{data_dir}/{name}.parquet", f"table {name}")
     schema = StructType.fromDDL(SCHEMAS[name])
     return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def read_sites(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """A table of radar sites at any path; None if there is none, so that fallbacks apply to all."""
+    if path is None:
+        return None
+    return spark.read.schema(SCHEMAS["radar_sites"]).parquet(files.require(spark, path, "sites"))

@@ -84,9 +84,11 @@ class TableStore:
             self.replace(table, self.read(table, crowded), crowded)
         return written
 
-    def replace(self, table: StoredTable, rows: DataFrame, partitions: Sequence[str]) -> None:
+    def replace(
+        self, table: StoredTable, rows: DataFrame, partitions: Sequence[str], arranged: bool = False
+    ) -> None:
         """Put rows in the place of whole partitions; one that gets no rows is left empty."""
-        self._write(table, rows, replacing=partitions, arranged=False)
+        self._write(table, rows, replacing=partitions, arranged=arranged)
 
     def upsert(
         self, table: StoredTable, keys: DataFrame, rows: DataFrame, partitions: Sequence[str]

@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from echofall.columns import RATE, REFLECTIVITY_MOMENT
-from echofall.functions.reflectivity import HEAVY_RATE
+from echofall.columns import DBZ, RATE, REFLECTIVITY_MOMENT
+from echofall.functions.reflectivity import HEAVY_RATE, in_band
 from echofall.operators.deliveries import FILE_KEY, inspect_deliveries, rejected
 from echofall.operators.geolocation import decode_gates
 from echofall.operators.partitioning import task_count
 from echofall.operators.sites import with_site
-from echofall.operators.surface import RAINFALL_COLUMNS, is_point, with_altitude, with_rain
+from echofall.operators.surface import RAINFALL_COLUMNS, with_altitude, with_rain
 from echofall.settings import DEFAULT_ELEVATION, OPERATIONAL_RAIN, RainSettings
 from echofall.sinks.parquet import write_run_record, write_table
-from echofall.sources.tables import read_table
+from echofall.sources.tables import read_sites, read_table
+from echofall.sources.volume_folder import watch_volume_folder
 from echofall.storage.scratch import output_folder
 from echofall.streaming.product import start_batches
 from echofall.streaming.replay import replay_table
@@ -42,7 +43,7 @@ def file_points(files: DataFrame, sites: DataFrame | None, settings: RainSetting
         }
     )
     gates = decode_gates(sweep_files.repartition(task_count(files), "file_id"))
-    points = with_altitude(with_rain(gates.where(is_point(settings)), settings))
+    points = with_altitude(with_rain(gates.where(in_band(DBZ, settings)), settings))
     return points.select("file_id", *(name for name in RAINFALL_COLUMNS if name != "sweep_number"))
 
 
@@ -96,6 +97,21 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.drop("batch").join(written, "file_id", "left").fillna(0, ["points", "heavy_points"])
 
 
+def watch_folder(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    sites_path: str | None = None,
+    settings: RainSettings = OPERATIONAL_RAIN,
+    interval: str | None = None,
+) -> DataFrame:
+    """Ingest the raw files that are new in a folder; with an ``interval``, keep watching it."""
+    folder = f"{output_dir}/ingest"
+    deliveries, sites = watch_volume_folder(spark, input_dir), read_sites(spark, sites_path)
+    start_ingest(deliveries, sites, folder, settings, interval).awaitTermination()
+    return ingest_report(spark, folder)
+
+
 def stream_volume_ingest(
     spark: SparkSession,
     data_dir: str,

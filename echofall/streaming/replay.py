@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from echofall.operators.partitioning import task_count
 from echofall.sources.tables import SCHEMAS, read_table
 from echofall.storage import files
 from echofall.storage.scratch import output_folder
@@ -13,7 +14,7 @@ from echofall.storage.stages import run_stage
 from echofall.streaming.product import LiveProduct
 
 REPLAY_BATCHES = 3
-_REPLAY_FILE_BYTES = 4 << 20
+_MIN_FILE_BYTES = 256 * 1024
 
 
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -27,17 +28,21 @@ def replay_table(
 ) -> DataFrame:
     """A stored table as a stream of several batches, to fill a live product from history.
 
-    The rows are copied to ``folder`` once, cut by arrival; a restart reads the same files again.
+    The rows are copied to ``folder`` once, cut into files; a restart reads the same files again.
     A batch has more files the larger the table is, so that it is read in parallel.
     """
-    rows = read_table(spark, data_dir, table)
-    size = files.size_bytes(spark, f"{data_dir}/{table}.parquet")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    files_per_batch = min(math.ceil((size + 1) / batches / _REPLAY_FILE_BYTES), tasks)
     copy = f"{folder}/_replay/{table}"
-    cut = rows.repartitionByRange(batches * files_per_batch, "received_at", *rows.columns[:2])
-    run_stage(spark, folder, f"replay-{table}", {}, lambda: cut.write.parquet(copy, "overwrite"))
-    return watch_table(spark, copy, table, files_per_batch)
+
+    def cut_into_files() -> None:
+        rows = read_table(spark, data_dir, table)
+        size = files.size_bytes(spark, f"{data_dir}/{table}.parquet")
+        pieces = batches * min(1 + size // (batches * _MIN_FILE_BYTES), task_count(rows))
+        rows_per_file = math.ceil(rows.count() / pieces)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(copy, "overwrite")
+
+    run_stage(spark, folder, f"replay-{table}", {}, cut_into_files)
+    written = sum(name.endswith(".parquet") for name in files.list_names(spark, copy))
+    return watch_table(spark, copy, table, math.ceil(written / batches))
 
 
 def replay_rays(

@@ -59,3 +59,10 @@ def assert_same_rows(
     for name in actual.column_names:
         left, right = actual[name].combine_chunks(), expected[name].combine_chunks()
         _assert_same_values(name, left, right, (tolerances or {}).get(name, 1e-9))
+
+
+def assert_holds_rows(actual: DataFrame, expected: list[dict]) -> None:
+    """A result holds exactly these rows, which may have further fields."""
+    table = actual.toArrow()
+    assert all(row.keys() >= set(table.column_names) for row in expected)
+    assert_same_rows(table, pa.Table.from_pylist(expected, table.schema))

@@ -1,0 +1,161 @@
+"""Stored tables stay right whatever the order of runs, repeats and stops. The inputs are made up."""
+
+from contextlib import contextmanager
+from statistics import fmean
+
+import pytest
+from pyspark.sql import functions as F
+
+from echofall.plans import upkeep
+from echofall.plans.inputs import Archive
+from echofall.sources.tables import read_table
+from echofall.storage import store as store_module
+from echofall.storage.store import StoredTable, TableStore
+from tests.brute_force import delivered_files, volumes
+from tests.builders import (
+    NOON,
+    at,
+    delivery,
+    frame,
+    gate,
+    message,
+    sound_file,
+    sweep,
+    write_tables,
+)
+from tests.comparison import assert_holds_rows, assert_same_rows, run_statement
+
+NUMBERS = StoredTable("numbers", "id bigint", "id div 10")
+
+
+@contextmanager
+def stopped_before_commit():
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TableStore, "commit", stop)
+        yield
+
+
+def stored(spark, folder, table, *columns):
+    return sorted(map(tuple, TableStore(spark, str(folder)).read(table).select(*columns).collect()))
+
+
+def test_changes_show_only_once_committed(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.append(NUMBERS, spark.range(8, 12))
+    store.commit()
+    store.replace(NUMBERS, spark.range(0), ["0"])
+    assert stored(spark, tmp_path, NUMBERS, "id") == [(8,), (9,), (10,), (11,)]
+    store.commit()
+    assert stored(spark, tmp_path, NUMBERS, "id") == [(10,), (11,)]
+    (unused,) = store.unused_folders(NUMBERS)
+    assert unused.endswith("part=0")
+
+
+def test_a_second_writer_is_refused(spark, tmp_path):
+    first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
+    first.commit()
+    with pytest.raises(FileExistsError):
+        second.commit()
+
+
+def test_a_crowded_partition_is_rewritten_as_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PARTITION", 2)
+    store = TableStore(spark, str(tmp_path))
+    for number in range(3):
+        assert store.append(NUMBERS, spark.range(number, number + 1)).rows.count() == 1
+    store.commit()
+    assert stored(spark, tmp_path, NUMBERS, "id") == [(0,), (1,), (2,)]
+    assert len(store.read(NUMBERS).inputFiles()) == 1
+
+
+def test_upserted_gate_table(spark, data_dir, tmp_path):
+    expected = []
+    for file in (file for files in volumes(data_dir).values() for file in files):
+        valid = [dbz for dbz in file.sweep["dbz"] if dbz is not None]
+        row = dict(gates=len(file.gates), valid_gates=len(valid), mean_dbz=fmean(valid) if valid else None)
+        expected.append({**vars(file), **row, "max_latitude": max(g["latitude"] for g in file.gates)})
+    assert_holds_rows(upkeep.gate_table_upsert(spark, data_dir, str(tmp_path)), expected)
+    assert stored(spark, tmp_path / "gate_store", upkeep.BAD_FILES, "file_id", "reason") == sorted(
+        (file.file_id, file.reason) for file in delivered_files(data_dir) if file.reason
+    )
+
+
+def test_only_a_newer_usable_delivery_replaces_a_sweep(spark, tmp_path):
+    def run(*deliveries):
+        upkeep.upsert_deliveries(frame(spark, "volume_files", list(deliveries)), None, str(tmp_path))
+
+    def sweeps():
+        gates = upkeep.read_current_gates(spark, str(tmp_path))
+        counts = gates.groupBy("sweep_number", "file_id").agg(F.count("*") / 360)
+        return sorted(map(tuple, counts.collect()))
+
+    run(delivery(2, sound_file(14)))
+    run(delivery(1, sound_file(13)), delivery(9, b"broken"))
+    assert sweeps() == [(0, 2, 14)]
+
+    newer = [delivery(3, sound_file(11)), delivery(4, sound_file(12), "2024050607000000V.vol")]
+    with stopped_before_commit():
+        run(*newer)
+    assert sweeps() == [(0, 2, 14)]
+    run(*newer)
+    assert sweeps() == [(0, 4, 12), (1, 3, 11)]
+
+    version = TableStore(spark, str(tmp_path)).version
+    run(*newer, delivery(9, b"broken"))
+    assert TableStore(spark, str(tmp_path)).version == version
+
+
+def test_gauge_merge_does_not_depend_on_the_cuts(spark, awkward_dir, tmp_path):
+    messages, gauges = (read_table(spark, awkward_dir, name) for name in ("gauge_readings", "gauges"))
+    for remainders in ((2,), (0, 2), (1,), (0, 1, 2)):
+        run = messages.where((F.col("reading_id") % 3).isin(*remainders))
+        upkeep.merge_gauge_messages(run, gauges, str(tmp_path))
+    readings = TableStore(spark, str(tmp_path)).read(upkeep.READINGS)
+    assert_same_rows(readings, run_statement("gauge_readings_merge", awkward_dir))
+
+
+def test_readings_are_inserted_withdrawn_and_corrected(spark, tmp_path):
+    gauges = frame(spark, "gauges", [{"gauge_id": 1}])
+
+    def run(*messages):
+        upkeep.merge_gauge_messages(frame(spark, "gauge_readings", list(messages)), gauges, str(tmp_path))
+        return stored(spark, tmp_path, upkeep.READINGS, "reading_id", "rain_mm", "versions")
+
+    assert run(message(1, 0.4, 10), message(2, 1.0, 10, gauge_id=99)) == [(1, 0.4, 1)]
+    with stopped_before_commit():
+        run(message(3, -999.0, 20))
+    assert run(message(3, -999.0, 20), message(3, -999.0, 20)) == []
+    assert run(message(3, -999.0, 20), message(4, 0.6, 30)) == [(4, 0.6, 3)]
+    quarantined = stored(spark, tmp_path, upkeep.BAD_MESSAGES, "reading_id", "reason")
+    assert quarantined == [(2, "unknown_gauge"), (3, "bad_value")]
+
+
+def test_reruns_replace_whole_volumes_in_any_order(spark, tmp_path):
+    gates = [gate(0, number, dbz, site_id=site) for site in "ab" for number, dbz in enumerate([-5.0, 30.0])]
+    data_dir = write_tables(
+        tmp_path / "in", gates=gates, sweeps=[sweep(), sweep(site_id="b")], radar_sites=[]
+    )
+    archive, folder = Archive(spark, data_dir), str(tmp_path / "store")
+
+    def rerun(request_id, low):
+        request = dict(request_id=request_id, site_id="a", volume_time=NOON, min_reflectivity=low)
+        requests = frame(spark, "rain_requests", [{**request, "requested_at": at(request_id)}])
+        upkeep.apply_reruns(requests, archive, folder)
+
+    def points():
+        return stored(spark, folder, upkeep.RAINFALL, "site_id", "reflectivity_dbz")
+
+    upkeep.create_rainfall_store(archive, folder)
+    with stopped_before_commit():
+        rerun(2, low=-10.0)
+    assert points() == [("a", 30.0), ("b", 30.0)]
+    rerun(2, low=-10.0)
+    rerun(1, low=50.0)
+    assert points() == [("a", -5.0), ("a", 30.0), ("b", 30.0)]
+    rerun(3, low=50.0)
+    assert points() == [("b", 30.0)]
+    settings = stored(spark, folder, upkeep.VOLUME_SETTINGS, "site_id", "zr_relation", "min_reflectivity")
+    assert settings == [("a", "marshall_palmer", 50.0), ("b", "tropical", 0.0)]
