@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from echofall.plans import (
     archive,
     conversion,
+    gate_store,
+    gauge_store,
     gauges,
     learning,
     maps,
     quality,
     rainfall,
+    rainfall_store,
     raw_files,
     rays,
     statistics,
     storms,
-    upkeep,
     vertical,
 )
 from echofall.streaming import alerts, gauge_check, ingest, picture, volumes, windows
@@ -44,9 +46,9 @@ _ALL = (
     rainfall.summary_json_export,
     rainfall.requested_exports,
     rainfall.lowest_sweep,
-    upkeep.gate_table_upsert,
-    upkeep.rainfall_reprocess,
-    upkeep.gauge_readings_merge,
+    gate_store.gate_table_upsert,
+    rainfall_store.rainfall_reprocess,
+    gauge_store.gauge_readings_merge,
     rays.ray_reflectivity,
     rays.gate_geolocation,
     rays.stack_sweeps,

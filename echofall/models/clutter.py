@@ -17,7 +17,7 @@ from echofall.columns import DBZ, GATE_KEY, POINT_KEY, SWEEP_KEY
 from echofall.functions.numeric import finite_or
 from echofall.models.training import fit_and_save, has_both_outcomes, with_feature_vector
 from echofall.operators.echoes import SITE_GATE_KEY, STRONG_DBZ, over_neighbourhoods
-from echofall.operators.surface import lowest_sweeps, rain_points, reflectivity_only
+from echofall.operators.surface import lowest_sweeps, of_sweeps, rain_points, reflectivity_only
 from echofall.settings import RainSettings
 
 FEATURES = (
@@ -49,7 +49,7 @@ def describe_points(gates: DataFrame, sweeps: DataFrame, settings: RainSettings)
         (F.sum(F.when(same_ray & ~same_gate, dbz).otherwise(0.0)) / 2).alias("adjacent_gates"),
     )
     history = (
-        gates.join(chosen.select(*SWEEP_KEY), SWEEP_KEY)
+        of_sweeps(gates, chosen)
         .groupBy(*SITE_GATE_KEY)
         .agg(
             F.avg((echo >= STRONG_DBZ).cast("int")).alias("strong_frequency"),
@@ -59,8 +59,7 @@ def describe_points(gates: DataFrame, sweeps: DataFrame, settings: RainSettings)
     )
     higher_sweeps = reflectivity_only(sweeps).join(chosen, SWEEP_KEY, "anti")
     aloft = (
-        gates.where(dbz > 0)
-        .join(higher_sweeps, SWEEP_KEY, "semi")
+        of_sweeps(gates.where(dbz > 0), higher_sweeps)
         .groupBy(*POINT_KEY)
         .agg(F.max(echo).alias("aloft"))
     )
@@ -69,7 +68,7 @@ def describe_points(gates: DataFrame, sweeps: DataFrame, settings: RainSettings)
         for level in ("adjacent_rays", "adjacent_gates", "aloft", "usual")
     }
     return (
-        surroundings.join(aloft, POINT_KEY, "left")
+        surroundings.join(aloft.hint("merge"), POINT_KEY, "left")
         .join(history, SITE_GATE_KEY)
         .withColumns(contrasts)
         .select(*GATE_KEY, *FEATURES)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from echofall.columns import CATEGORY, SWEEP_KEY, VOLUME_KEY
 from echofall.functions.reflectivity import INTENSITY_CLASSES
+from echofall.operators.surface import as_points, subtotals
+from echofall.settings import RainSettings
 from echofall.storage.scratch import materialize
 
 # Regimes are settled when no centre is farther than this from the mean of its volumes. Then no
@@ -21,10 +23,11 @@ SETTLED_DISTANCE = 0.004
 Centre = Sequence[float]
 
 
-def class_shares(points: DataFrame) -> DataFrame:
+def class_shares(gates: DataFrame, chosen: DataFrame, settings: RainSettings) -> DataFrame:
     """Per volume, the ``shares`` of its points in each intensity class, driest class first."""
     shares = [F.count_if(F.col(CATEGORY) == name) / F.count("*") for name in INTENSITY_CLASSES]
-    return points.groupBy(*SWEEP_KEY).agg(F.array(*shares).alias("shares")).drop("sweep_number")
+    mix = F.array(*shares).alias("shares")
+    return subtotals(as_points(gates, settings), chosen, SWEEP_KEY, mix).drop("sweep_number")
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from echofall.columns import CELL_KEY, DBZ, SWEEP_KEY
 from echofall.functions.geometry import map_cell
 from echofall.operators.components import connected_components
-from echofall.operators.surface import rain_points
+from echofall.operators.surface import as_points, subtotals
 from echofall.settings import RainSettings
 from echofall.storage.scratch import materialize
 
@@ -25,18 +25,18 @@ def overlap_differences(gates: DataFrame, chosen: DataFrame) -> DataFrame:
     Gates are first reduced to one value per site, time and cell. A value then meets only those of
     the few radars in range of that cell, a number set by geography and not by the archive's size.
     """
-    values = (
-        rain_points(gates, chosen, COMPARABLE_ECHOES)
-        .groupBy(*SWEEP_KEY, *map_cell())
-        .agg(F.avg(DBZ).alias("dbz"))
-        .select("volume_time", *CELL_KEY, "site_id", "dbz")
-    )
+    values = subtotals(
+        as_points(gates, COMPARABLE_ECHOES),
+        chosen,
+        [*SWEEP_KEY, *map_cell()],
+        F.avg(DBZ).alias("dbz"),
+    ).drop("sweep_number")
     first, second = (
         values.withColumnsRenamed({"site_id": f"site_{side}", "dbz": f"dbz_{side}"}) for side in "ab"
     )
     difference = F.col("dbz_a") - F.col("dbz_b")
     return (
-        first.join(second, ["volume_time", *CELL_KEY])
+        first.join(second.hint("merge"), ["volume_time", *CELL_KEY])
         .where(F.col("site_a") < F.col("site_b"))
         .groupBy("site_a", "site_b")
         .agg(

@@ -13,6 +13,8 @@ from echofall.columns import RATE
 from echofall.functions.numeric import is_finite
 from echofall.functions.reflectivity import WET_RATE
 from echofall.functions.times import floor_time
+from echofall.operators.surface import as_surface, subtotals
+from echofall.settings import RainSettings
 from echofall.storage.scratch import materialize
 
 STRIPS_PER_DEGREE = 32
@@ -72,27 +74,36 @@ def _is_inside(latitude: Column, longitude: Column) -> Column:
     return F.aggregate("edges", F.lit(False), cross)
 
 
-def rain_over_catchments(surface: DataFrame, catchments: DataFrame) -> DataFrame:
+def rain_over_catchments(
+    gates: DataFrame, chosen: DataFrame, settings: RainSettings, catchments: DataFrame
+) -> DataFrame:
     """Hourly statistics of the surface gates, of all radars, inside each catchment."""
+    index = materialize(edge_index(catchments), "catchment-edges")
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    # As a filter, the exact test would move into the join and keep that from being compiled.
-    rate_if_inside = F.when(_is_inside(latitude, longitude), F.col(RATE))
-    by_site = (
-        surface.withColumns({"strip": _strip(latitude), "block": _block(longitude)})
-        .join(materialize(edge_index(catchments), "catchment-edges"), ["strip", "block"])
-        .where(longitude.between(F.col("west"), F.col("east")))
-        .withColumns({"hour_start": floor_time("volume_time", 60), RATE: rate_if_inside})
-        .groupBy("catchment_id", "hour_start", "site_id")
-        .agg(
-            F.count(RATE).alias("gates"),
-            F.count_if(F.col(RATE) >= WET_RATE).alias("wet_gates"),
-            F.sum(RATE).alias("rate_sum"),
-            F.max(RATE).alias("max_rate"),
+
+    def near_catchments(surface: DataFrame) -> DataFrame:
+        # A gate outside gets a null rate. As a filter, the exact test would move into the join and
+        # keep that from being compiled.
+        return (
+            surface.withColumns({"strip": _strip(latitude), "block": _block(longitude)})
+            .join(index, ["strip", "block"])
+            .where(longitude.between(F.col("west"), F.col("east")))
+            .withColumn(RATE, F.when(_is_inside(latitude, longitude), F.col(RATE)))
+            .withColumn("hour_start", floor_time("volume_time", 60))
         )
-        .where(F.col("gates") > 0)
-    )
+
+    by_site = subtotals(
+        as_surface(gates, settings),
+        chosen,
+        ["catchment_id", "hour_start", "site_id"],
+        F.count(RATE).alias("gates"),
+        F.count_if(F.col(RATE) >= WET_RATE).alias("wet_gates"),
+        F.sum(RATE).alias("rate_sum"),
+        F.max(RATE).alias("max_rate"),
+        via=near_catchments,
+    ).where(F.col("gates") > 0)
     return by_site.groupBy("catchment_id", "hour_start").agg(
-        F.count("*").alias("sites"),
+        F.count_distinct("site_id").alias("sites"),
         F.sum("gates").alias("gates"),
         F.sum("wet_gates").alias("wet_gates"),
         (F.sum("rate_sum") / F.sum("gates")).alias("mean_rate"),

@@ -11,7 +11,8 @@ from echofall.columns import CATEGORY, DBZ, POINT_KEY, RATE, RAY_KEY, SWEEP_KEY
 from echofall.functions.numeric import finite_or, is_finite
 from echofall.functions.reflectivity import intensity_category, linear_z, rain_rate
 from echofall.operators.neighbours import with_neighbourhood
-from echofall.operators.surface import reflectivity_only
+from echofall.operators.surface import as_surface, of_sweeps, reflectivity_only, subtotals
+from echofall.settings import RainSettings
 
 SITE_GATE_KEY = ["site_id", "ray_idx", "gate_idx"]
 
@@ -76,7 +77,7 @@ def persistent_echoes(gates: DataFrame, chosen: DataFrame) -> DataFrame:
     volumes, strong = F.count("*"), F.count(strong_dbz)
     is_clutter = (volumes >= CLUTTER_MIN_VOLUMES) & (100 * strong >= CLUTTER_MIN_PERCENT * volumes)
     return (
-        gates.join(chosen.select(*SWEEP_KEY), SWEEP_KEY)
+        of_sweeps(gates, chosen)
         .groupBy(*SITE_GATE_KEY)
         .agg(
             volumes.alias("volumes"),
@@ -160,12 +161,19 @@ def lit_rays(gates: DataFrame, sweeps: DataFrame) -> DataFrame:
     )
 
 
-def rain_by_bearing(surface: DataFrame) -> DataFrame:
+def rain_by_bearing(gates: DataFrame, chosen: DataFrame, settings: RainSettings) -> DataFrame:
     """Each ray's long-term mean rate against its site's median; far less suggests a blocked beam."""
     ratio = F.try_divide("mean_rate", "site_median")
+    rays = subtotals(
+        as_surface(gates, settings),
+        chosen,
+        ["site_id", "ray_idx"],
+        F.count("*").alias("gates"),
+        F.sum(RATE).alias("rate_sum"),
+    )
     return (
-        surface.groupBy("site_id", "ray_idx")
-        .agg(F.count("*").alias("gates"), F.avg(RATE).alias("mean_rate"))
+        rays.groupBy("site_id", "ray_idx")
+        .agg(F.sum("gates").alias("gates"), (F.sum("rate_sum") / F.sum("gates")).alias("mean_rate"))
         .withColumn("site_median", F.median("mean_rate").over(Window.partitionBy("site_id")))
         .withColumns({"ratio": ratio, "blocked": F.coalesce(ratio < BLOCKED_RATIO, F.lit(False))})
     )

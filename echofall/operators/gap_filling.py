@@ -13,7 +13,7 @@ from echofall.columns import DBZ, GATE_KEY, POINT_KEY, RATE, SWEEP_KEY
 from echofall.functions.arrow import list_bounds
 from echofall.functions.numeric import is_finite
 from echofall.operators.neighbours import touching_pairs, with_neighbourhood
-from echofall.operators.surface import is_point, with_rain
+from echofall.operators.surface import as_points
 from echofall.settings import RainSettings
 from echofall.storage.scratch import materialize
 
@@ -105,7 +105,7 @@ def fill_holes(
         .select(*GATE_KEY, "num_rays"),
         "holes",
     )
-    started = _fill_rim(holes, with_rain(gates.where(is_point(settings)), settings), depth=1)
+    started = _fill_rim(holes, as_points(gates, settings), depth=1)
     crowded = holes.groupBy(*SWEEP_KEY).count().where(F.col("count") > holes_per_task)
     if crowded.isEmpty():
         return _finish_in_tasks(started)

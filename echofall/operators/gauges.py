@@ -13,7 +13,7 @@ from echofall.functions.numeric import is_finite
 from echofall.functions.reflectivity import in_band, intensity_category
 from echofall.functions.times import floor_time, minutes
 from echofall.operators.resampling import SLOTS_PER_HOUR
-from echofall.operators.surface import rain_points, surface_gates
+from echofall.operators.surface import as_surface, rain_points, subtotals
 from echofall.settings import RainSettings
 from echofall.storage.scratch import materialize
 
@@ -64,8 +64,8 @@ def _cube(latitude: str, longitude: str) -> Column:
 def nearest_gates(
     gates: DataFrame,
     chosen: DataFrame,
-    gauges: DataFrame,
     settings: RainSettings,
+    gauges: DataFrame,
     own_site_only: bool = False,
 ) -> DataFrame:
     """For each gauge and volume, the nearest surface gate within 10 km and the rain there.
@@ -83,18 +83,24 @@ def nearest_gates(
         .select("gauge_id", *site, "lat", "lon", (_cube("lat", "lon") + F.col("step")).alias("cube"))
     )
     distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude"))
+
+    def near_gauges(surface: DataFrame) -> DataFrame:
+        return (
+            surface.withColumn("cube", _cube("latitude", "longitude"))
+            .join(surroundings, ["cube", *site])
+            .withColumn("distance", distance)
+            .where(F.col("distance") <= MAX_GATE_DISTANCE_KM)
+        )
+
     dbz = F.when(in_band(DBZ, settings), F.col(DBZ)).alias(DBZ)
-    return (
-        surface_gates(gates, chosen.select(*SWEEP_KEY), settings)
-        .withColumn("cube", _cube("latitude", "longitude"))
-        .join(surroundings, ["cube", *site])
-        .withColumn("distance", distance)
-        .where(F.col("distance") <= MAX_GATE_DISTANCE_KM)
-        .groupBy("gauge_id", *VOLUME_KEY)
-        .agg(F.min(F.struct("distance", "ray_idx", "gate_idx", dbz, RATE)).alias("nearest"))
-        .select("gauge_id", *VOLUME_KEY, "nearest.*")
-        .drop("distance")
+    nearest = subtotals(
+        as_surface(gates, settings),
+        chosen,
+        ["gauge_id", *SWEEP_KEY],
+        F.min(F.struct("distance", "ray_idx", "gate_idx", dbz, RATE)).alias("gate"),
+        via=near_gauges,
     )
+    return nearest.select("gauge_id", *VOLUME_KEY, "gate.*").drop("distance")
 
 
 def join_within_period(readings: DataFrame, observations: DataFrame, time: str) -> DataFrame:

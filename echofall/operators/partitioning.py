@@ -1,8 +1,9 @@
-"""Spreading compact rows over the cluster before each of them grows into many."""
+"""How work is laid out on the cluster: how many tasks, what to broadcast, where to cut a backlog."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def task_count(rows: DataFrame) -> int:
@@ -12,3 +13,20 @@ def task_count(rows: DataFrame) -> int:
     explicitly keeps the expensive part, which comes after it, on all cores.
     """
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def split_by_arrival(rows: DataFrame, runs: int) -> list[DataFrame]:
+    """Cut a backlog by ``received_at`` into runs of about equal size, oldest first."""
+    arrival = F.col("received_at")
+    fractions = [run / runs for run in range(1, runs + 1)]
+    ends = rows.agg(F.percentile_approx(arrival, fractions).cast("array<string>")).first()[0] or []
+    cuts = [F.lit(end).cast("timestamp_ntz") for end in ends[:-1]]
+    after = [F.lit(True), *(arrival > cut for cut in cuts)]
+    until = [*(arrival <= cut for cut in cuts), F.lit(True)]
+    return [rows.where(lower & upper) for lower, upper in zip(after, until)]

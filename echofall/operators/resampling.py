@@ -10,7 +10,8 @@ from echofall.functions.geometry import MERCATOR_MAX_LATITUDE, map_cell, web_til
 from echofall.functions.numeric import finite_or, floor_int, is_finite
 from echofall.functions.reflectivity import WET_RATE, linear_z
 from echofall.functions.times import floor_time
-from echofall.operators.surface import reflectivity_only
+from echofall.operators.surface import as_points, as_surface, reflectivity_only, subtotals
+from echofall.settings import RainSettings
 
 # The mosaic has one map per slot.
 SLOT_MINUTES = 10
@@ -22,35 +23,32 @@ def coarsen(gates: DataFrame, sweeps: DataFrame, max_range_km: float, block_size
     if block_size < 1:
         raise ValueError(f"block_size must be at least 1, not {block_size}")
     dbz = finite_or(DBZ)
-    return (
-        gates.where(is_finite("range_km") & (F.col("range_km") <= max_range_km))
-        .join(reflectivity_only(sweeps), SWEEP_KEY, "semi")
-        .groupBy(
-            *SWEEP_KEY,
-            floor_int(F.col("ray_idx") / block_size).alias("ray_block"),
-            floor_int(F.col("gate_idx") / block_size).alias("gate_block"),
-        )
-        .agg(
-            F.count("*").alias("gates"),
-            F.count(dbz).alias("valid_gates"),
-            F.avg(linear_z(dbz)).alias("mean_z"),
-            F.max(dbz).alias("max_dbz"),
-        )
+    block = [
+        floor_int(F.col(f"{axis}_idx") / block_size).alias(f"{axis}_block")
+        for axis in ("ray", "gate")
+    ]
+    return subtotals(
+        gates.where(is_finite("range_km") & (F.col("range_km") <= max_range_km)),
+        reflectivity_only(sweeps),
+        [*SWEEP_KEY, *block],
+        F.count("*").alias("gates"),
+        F.count(dbz).alias("valid_gates"),
+        F.avg(linear_z(dbz)).alias("mean_z"),
+        F.max(dbz).alias("max_dbz"),
     )
 
 
-def grid_volumes(surface: DataFrame) -> DataFrame:
+def grid_volumes(gates: DataFrame, chosen: DataFrame, settings: RainSettings) -> DataFrame:
     """Each volume's surface gates summarised by map cell."""
-    return (
-        surface.groupBy(*SWEEP_KEY, *map_cell())
-        .agg(
-            F.count("*").alias("gates"),
-            F.count_if(F.col(RATE) >= WET_RATE).alias("wet_gates"),
-            F.avg(RATE).alias("mean_rate"),
-            F.max(RATE).alias("max_rate"),
-        )
-        .drop("sweep_number")
-    )
+    return subtotals(
+        as_surface(gates, settings),
+        chosen,
+        [*SWEEP_KEY, *map_cell()],
+        F.count("*").alias("gates"),
+        F.count_if(F.col(RATE) >= WET_RATE).alias("wet_gates"),
+        F.avg(RATE).alias("mean_rate"),
+        F.max(RATE).alias("max_rate"),
+    ).drop("sweep_number")
 
 
 def merge_radars(grid: DataFrame) -> DataFrame:
@@ -70,13 +68,19 @@ def merge_radars(grid: DataFrame) -> DataFrame:
     )
 
 
-def tile_pyramid(points: DataFrame, min_zoom: int, max_zoom: int) -> DataFrame:
+def tile_pyramid(
+    gates: DataFrame, chosen: DataFrame, settings: RainSettings, min_zoom: int, max_zoom: int
+) -> DataFrame:
     """Hourly wet points by web tile. Coarser zooms are summed from the finest, not from points."""
-    finest = (
-        points.where((F.col(RATE) >= WET_RATE) & (F.abs("latitude") <= MERCATOR_MAX_LATITUDE))
-        .withColumn("hour_start", floor_time("volume_time", 60))
-        .groupBy("hour_start", *web_tile("latitude", "longitude", max_zoom))
-        .agg(F.count("*").alias("points"), F.sum(RATE).alias("sum"), F.max(RATE).alias("max"))
+    is_mapped = (F.col(RATE) >= WET_RATE) & (F.abs("latitude") <= MERCATOR_MAX_LATITUDE)
+    points = as_points(gates, settings).where(is_mapped)
+    finest = subtotals(
+        points.withColumn("hour_start", floor_time("volume_time", 60)),
+        chosen,
+        ["hour_start", *web_tile("latitude", "longitude", max_zoom)],
+        F.count("*").alias("points"),
+        F.sum(RATE).alias("sum"),
+        F.max(RATE).alias("max"),
     )
     levels_up = max_zoom - F.col("zoom")
     parents = [

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from echofall.columns import CATEGORY, CELL_KEY, DBZ, POINT_KEY, RATE
 from echofall.functions.geometry import map_cell
 from echofall.functions.reflectivity import HEAVY_RATE, WET_RATE
+from echofall.operators.surface import as_points, subtotals
+from echofall.settings import RainSettings
 
 QUANTILE_PERMILLES = (500, 900, 990, 999)
 
@@ -37,16 +39,18 @@ def rate_quantiles(points: DataFrame) -> DataFrame:
     )
 
 
-def daily_wet_cell_sketches(points: DataFrame) -> DataFrame:
+def daily_wet_cells(gates: DataFrame, chosen: DataFrame, settings: RainSettings) -> DataFrame:
     """Per day, the number of wet points and a mergeable sketch of the small cells they fell in."""
     cell = F.xxhash64(*map_cell(per_degree=SMALL_CELLS_PER_DEGREE))
-    return (
-        points.where(F.col(RATE) >= WET_RATE)
-        .groupBy(F.to_date("volume_time").alias("day"))
-        .agg(
-            F.count("*").alias("points"),
-            F.hll_sketch_agg(cell, WET_CELL_SKETCH_BITS).alias("cells"),
-        )
+    sketches = subtotals(
+        as_points(gates, settings).where(F.col(RATE) >= WET_RATE),
+        chosen,
+        [F.to_date("volume_time").alias("day")],
+        F.count("*").alias("points"),
+        F.hll_sketch_agg(cell, WET_CELL_SKETCH_BITS).alias("cells"),
+    )
+    return sketches.groupBy("day").agg(
+        F.sum("points").alias("points"), F.hll_union_agg("cells").alias("cells")
     )
 
 
@@ -67,16 +71,19 @@ def wet_cells_by_period(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def heavy_rain_hotspots(points: DataFrame, min_share: float) -> DataFrame:
+def heavy_rain_hotspots(
+    gates: DataFrame, chosen: DataFrame, settings: RainSettings, min_share: float
+) -> DataFrame:
     """The map cells that hold more than ``min_share`` of all heavy rain points.
 
     The globe has a million cells however large the archive is, so one counter per cell already
     bounds the memory, and the "estimate" is the exact count.
     """
+    heavy = as_points(gates, settings).where(F.col(RATE) >= HEAVY_RATE)
     cells = (
-        points.where(F.col(RATE) >= HEAVY_RATE)
-        .groupBy(*map_cell())
-        .agg(F.count("*").alias("estimated_points"))
+        subtotals(heavy, chosen, map_cell(), F.count("*").alias("points"))
+        .groupBy(*CELL_KEY)
+        .agg(F.sum("points").alias("estimated_points"))
     )
     total = cells.select(F.sum("estimated_points")).scalar()
     return cells.select(*CELL_KEY, "estimated_points", total.alias("total_points")).where(

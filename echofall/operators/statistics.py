@@ -16,7 +16,8 @@ from echofall.functions.numeric import is_finite, round_aggregate
 from echofall.functions.reflectivity import HEAVY_RATE, WET_RATE, intensity_category, rain_rate
 from echofall.operators.ordering import number_rows
 from echofall.operators.sites import with_site
-from echofall.settings import DEFAULT_RELATION, ZR_RELATIONS
+from echofall.operators.surface import as_points, as_surface, subtotals
+from echofall.settings import DEFAULT_RELATION, ZR_RELATIONS, RainSettings
 from echofall.storage.scratch import materialize
 
 SUMMARY_DECIMALS = 3
@@ -90,19 +91,18 @@ def volume_report(sweeps: DataFrame, chosen: DataFrame, rainfall: DataFrame) ->
     )
 
 
-def class_distribution(points: DataFrame) -> DataFrame:
+def class_distribution(gates: DataFrame, chosen: DataFrame, settings: RainSettings) -> DataFrame:
     """Each volume's points by class, with percentages and the class's place by frequency."""
     volume = Window.partitionBy(*SWEEP_KEY)
-    return (
-        points.groupBy(*SWEEP_KEY, CATEGORY)
-        .agg(F.count("*").alias("points"))
-        .select(
-            *VOLUME_KEY,
-            CATEGORY,
-            "points",
-            (100.0 * F.col("points") / F.sum("points").over(volume)).alias("percent"),
-            F.row_number().over(volume.orderBy(F.desc("points"), CATEGORY)).alias("place"),
-        )
+    classes = subtotals(
+        as_points(gates, settings), chosen, [*SWEEP_KEY, CATEGORY], F.count("*").alias("points")
+    )
+    return classes.select(
+        *VOLUME_KEY,
+        CATEGORY,
+        "points",
+        (100.0 * F.col("points") / F.sum("points").over(volume)).alias("percent"),
+        F.row_number().over(volume.orderBy(F.desc("points"), CATEGORY)).alias("place"),
     )
 
 
@@ -168,14 +168,18 @@ def _median_rates(counts: DataFrame) -> DataFrame:
     )
 
 
-def statistics_by_level(points: DataFrame) -> DataFrame:
+def statistics_by_level(gates: DataFrame, chosen: DataFrame, settings: RainSettings) -> DataFrame:
     """Exact rain statistics with the median by site and month, by site and for the network.
 
     The points are read once and reduced to counts per distinct rate, which serve all three levels.
     """
-    monthly = points.groupBy(
-        "site_id", F.trunc(F.to_date("volume_time"), "month").alias("month"), RATE
-    ).agg(F.count("*").alias("points"), F.sum(DBZ).alias("dbz_sum"))
+    monthly = subtotals(
+        as_points(gates, settings),
+        chosen,
+        ["site_id", F.trunc(F.to_date("volume_time"), "month").alias("month"), RATE],
+        F.count("*").alias("points"),
+        F.sum(DBZ).alias("dbz_sum"),
+    )
     site, month = F.col("site_id"), F.col("month")
     no_site, no_month = F.lit(None).cast("string"), F.lit(None).cast("date")
     groups = [
@@ -204,7 +208,7 @@ def statistics_by_level(points: DataFrame) -> DataFrame:
     )
 
 
-def compare_relations(points: DataFrame) -> DataFrame:
+def compare_relations(gates: DataFrame, chosen: DataFrame, settings: RainSettings) -> DataFrame:
     """Each site's classes under every Z-R relation, and how many points leave their default class.
 
     The relations are applied to a site's distinct reflectivities, not to each point.
@@ -214,8 +218,7 @@ def compare_relations(points: DataFrame) -> DataFrame:
         for relation in ZR_RELATIONS
     ]
     rated = (
-        points.groupBy("site_id", DBZ)
-        .count()
+        subtotals(as_points(gates, settings), chosen, ["site_id", DBZ], F.count("*").alias("count"))
         .withColumn("default_rate", rain_rate(DBZ, DEFAULT_RELATION))
         .select("site_id", "count", "default_rate", F.inline(F.array(*rates)))
         .withColumn(CATEGORY, intensity_category(RATE))
@@ -229,27 +232,37 @@ def compare_relations(points: DataFrame) -> DataFrame:
     )
 
 
-def class_area_and_flux(points: DataFrame) -> DataFrame:
+def class_area_and_flux(gates: DataFrame, chosen: DataFrame, settings: RainSettings) -> DataFrame:
     """Area and water flux per volume and class. A gate's footprint widens with its range."""
     range_km = F.col("range_km")
-    area = 2 * math.pi * range_km * (range_km / F.col("gate_idx")) / F.col("num_rays")
-    rain = F.sum(area * F.col(RATE))
-    return (
-        points.where((F.col("gate_idx") > 0) & (F.col("num_rays") > 0))
-        .where(is_finite(range_km) & (range_km > 0))
-        .groupBy(*SWEEP_KEY, CATEGORY)
-        .agg(
-            F.sum(area).alias("area_km2"),
-            (rain / _MM_KM2_PER_HOUR_IN_M3_PER_SECOND).alias("flux_m3_s"),
-            F.try_divide(rain, F.sum(area)).alias("areal_mean_rate"),
-        )
-        .drop("sweep_number")
+    # Gates are summed as if each covered its whole range ring, which all rays then share.
+    ring_km2 = 2 * math.pi * range_km * (range_km / F.col("gate_idx"))
+    has_area = (F.col("gate_idx") > 0) & is_finite(range_km) & (range_km > 0)
+    rings = subtotals(
+        as_points(gates.where(has_area), settings),
+        chosen,
+        [*SWEEP_KEY, CATEGORY],
+        F.sum(ring_km2).alias("area"),
+        F.sum(ring_km2 * F.col(RATE)).alias("rain"),
+    )
+    num_rays = F.col("num_rays")
+    return rings.join(chosen.where(num_rays > 0), SWEEP_KEY).select(
+        *VOLUME_KEY,
+        CATEGORY,
+        (F.col("area") / num_rays).alias("area_km2"),
+        (F.col("rain") / num_rays / _MM_KM2_PER_HOUR_IN_M3_PER_SECOND).alias("flux_m3_s"),
+        F.try_divide("rain", "area").alias("areal_mean_rate"),
     )
 
 
-def rain_by_solar_hour(surface: DataFrame, sites: DataFrame | None) -> DataFrame:
-    """Mean rain and wet shares by site and local solar hour."""
-    volumes = surface.groupBy(*SWEEP_KEY).agg(
+def rain_by_solar_hour(
+    gates: DataFrame, chosen: DataFrame, settings: RainSettings, sites: DataFrame | None
+) -> DataFrame:
+    """Mean rain and wet shares of the surface gates, by site and local solar hour."""
+    volumes = subtotals(
+        as_surface(gates, settings),
+        chosen,
+        SWEEP_KEY,
         F.count("*").alias("gates"),
         F.sum(RATE).alias("rate_sum"),
         F.count_if(F.col(RATE) >= WET_RATE).alias("wet"),

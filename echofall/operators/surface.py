@@ -8,39 +8,28 @@ it. It cannot estimate the size of a join, so anything else is joined after the
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echofall.columns import (
-    CATEGORY,
-    DBZ,
-    POINT_KEY,
-    RATE,
-    REFLECTIVITY_MOMENT,
-    SWEEP_KEY,
-    VOLUME_KEY,
-)
+from echofall.columns import CATEGORY, DBZ, RATE, REFLECTIVITY_MOMENT, SWEEP_KEY, VOLUME_KEY
 from echofall.functions.geometry import flat_earth_altitude, has_position
 from echofall.functions.numeric import finite_or
 from echofall.functions.reflectivity import in_band, intensity_category, rain_rate
+from echofall.operators.partitioning import fits_broadcast
 from echofall.operators.sites import with_site
 from echofall.settings import DEFAULT_RAIN, DEFAULT_SITE, RainSettings, SiteSettings
 
 # A sweep without a recorded angle is assumed to follow the usual steps of half a degree.
 ELEVATION_STEP = 0.5
 
-RAINFALL_COLUMNS = [
-    *POINT_KEY,
-    "latitude",
-    "longitude",
-    "altitude",
-    DBZ,
-    "sweep_number",
-    "elevation_angle",
-    RATE,
-    CATEGORY,
-    "timestamp",
-]
+RAINFALL_SCHEMA = """
+    site_id string, volume_time timestamp_ntz, ray_idx int, gate_idx int, latitude double,
+    longitude double, altitude double, reflectivity_dbz double, sweep_number int,
+    elevation_angle double, rainfall_rate_mm_hr double, rainfall_intensity_category string,
+    timestamp timestamp_ntz"""
+RAINFALL_COLUMNS = [field.split()[0] for field in RAINFALL_SCHEMA.split(",")]
 
 
 def sweep_angle() -> Column:
@@ -75,18 +64,13 @@ def lowest_sweeps(sweeps: DataFrame) -> DataFrame:
     )
 
 
-def surface_gates(gates: DataFrame, chosen: DataFrame, settings: RainSettings) -> DataFrame:
-    """All located gates of the chosen sweeps with their rate. Gates outside the band are dry.
+def as_surface(gates: DataFrame, settings: RainSettings) -> DataFrame:
+    """All located gates with their rate. Gates outside the band count as dry.
 
     Area means and climatologies need these, because there a dry gate counts too.
     """
     rate = F.when(in_band(DBZ, settings), rain_rate(DBZ, settings.relation)).otherwise(0.0)
-    return gates.where(has_position()).join(chosen, SWEEP_KEY).withColumn(RATE, rate)
-
-
-def is_point(settings: RainSettings) -> Column:
-    """Whether a gate has a position and an echo inside the band."""
-    return has_position() & in_band(DBZ, settings)
+    return gates.where(has_position()).withColumn(RATE, rate)
 
 
 def with_rain(points: DataFrame, settings: RainSettings) -> DataFrame:
@@ -95,9 +79,46 @@ def with_rain(points: DataFrame, settings: RainSettings) -> DataFrame:
     return rated.withColumn(CATEGORY, intensity_category(RATE))
 
 
+def _located_in_band(gates: DataFrame, settings: RainSettings) -> DataFrame:
+    return gates.where(has_position() & in_band(DBZ, settings))
+
+
+def as_points(gates: DataFrame, settings: RainSettings) -> DataFrame:
+    """The located gates with an echo inside the band, with their rate and class."""
+    return with_rain(_located_in_band(gates, settings), settings)
+
+
+def of_sweeps(rows: DataFrame, sweeps: DataFrame) -> DataFrame:
+    """The rows that belong to one of the sweeps."""
+    return rows.join(sweeps, SWEEP_KEY, "semi")
+
+
+def subtotals(
+    gates: DataFrame,
+    sweeps: DataFrame,
+    keys: Sequence[Column | str],
+    *aggregates: Column,
+    via: Callable[[DataFrame], DataFrame] = lambda gates: gates,
+) -> DataFrame:
+    """Aggregate the gates of some sweeps by ``keys``, without ever shuffling the gates.
+
+    While the sweeps are few enough to broadcast, they filter the scan. Beyond that, every sweep is
+    aggregated where it is read and the unwanted results are dropped. So unless the keys include the
+    sweep's, a group may come in several rows, which the caller adds up. ``via`` is a costly step
+    before the aggregation, such as a spatial join, that unwanted gates should skip where they can.
+    """
+    sweeps = sweeps.select(*SWEEP_KEY)
+    if fits_broadcast(sweeps):
+        return via(of_sweeps(gates, sweeps)).groupBy(*keys).agg(*aggregates)
+    named = [key for key in keys if isinstance(key, str)]
+    rest_of_sweep_key = [name for name in SWEEP_KEY if name not in named]
+    by_sweep = via(gates).groupBy(*rest_of_sweep_key, *keys).agg(*aggregates)
+    return of_sweeps(by_sweep, sweeps).select(*by_sweep.drop(*rest_of_sweep_key).columns)
+
+
 def rain_points(gates: DataFrame, chosen: DataFrame, settings: RainSettings) -> DataFrame:
     """The points of the chosen sweeps, with rate, class and the columns of gate and sweep."""
-    return with_rain(gates.where(is_point(settings)).join(chosen, SWEEP_KEY), settings)
+    return with_rain(_located_in_band(gates, settings).join(chosen, SWEEP_KEY), settings)
 
 
 def with_altitude(points: DataFrame) -> DataFrame:

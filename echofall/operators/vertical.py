@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from echofall.columns import DBZ, POINT_KEY, SWEEP_KEY, VOLUME_KEY
+from echofall.columns import DBZ, POINT_KEY, VOLUME_KEY
 from echofall.functions.numeric import floor_int, is_finite
 from echofall.functions.reflectivity import in_band, linear_z
-from echofall.operators.surface import reflectivity_only
+from echofall.operators.surface import of_sweeps, reflectivity_only, subtotals
 from echofall.settings import RainSettings
 
 ECHO_TOP_DBZ = 18
@@ -23,11 +23,13 @@ LAYERS_PER_KM = 2
 DBZ_BIN_WIDTH = 5
 
 
+def _echoes(gates: DataFrame, settings: RainSettings) -> DataFrame:
+    return gates.where(in_band(DBZ, settings) & is_finite("height_km"))
+
+
 def volume_echoes(gates: DataFrame, sweeps: DataFrame, settings: RainSettings) -> DataFrame:
     """The gates of all reflectivity sweeps that have a height and an echo inside the band."""
-    return gates.where(in_band(DBZ, settings) & is_finite("height_km")).join(
-        reflectivity_only(sweeps), SWEEP_KEY, "semi"
-    )
+    return of_sweeps(_echoes(gates, settings), reflectivity_only(sweeps))
 
 
 def _upwards() -> WindowSpec:
@@ -84,17 +86,23 @@ def level_slices(echoes: DataFrame, levels_km: Sequence[int]) -> DataFrame:
     )
 
 
-def frequency_by_height(echoes: DataFrame) -> DataFrame:
+def frequency_by_height(gates: DataFrame, sweeps: DataFrame, settings: RainSettings) -> DataFrame:
     """Per site and layer of height, how the echoes are distributed over bins of reflectivity."""
+    bins = [
+        floor_int(F.col("height_km") * LAYERS_PER_KM).alias("layer"),
+        (DBZ_BIN_WIDTH * floor_int(F.col(DBZ) / DBZ_BIN_WIDTH)).alias("dbz_bin"),
+    ]
+    counts = subtotals(
+        _echoes(gates, settings),
+        reflectivity_only(sweeps),
+        ["site_id", *bins],
+        F.count("*").alias("echoes"),
+    )
     layer = Window.partitionBy("site_id", "layer")
     total = F.sum("echoes").over(layer)
     return (
-        echoes.groupBy(
-            "site_id",
-            floor_int(F.col("height_km") * LAYERS_PER_KM).alias("layer"),
-            (DBZ_BIN_WIDTH * floor_int(F.col(DBZ) / DBZ_BIN_WIDTH)).alias("dbz_bin"),
-        )
-        .agg(F.count("*").alias("echoes"))
+        counts.groupBy("site_id", "layer", "dbz_bin")
+        .agg(F.sum("echoes").alias("echoes"))
         .withColumns(
             {
                 "share": F.col("echoes") / total,

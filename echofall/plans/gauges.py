@@ -17,7 +17,7 @@ def _readings(archive: Archive) -> DataFrame:
 
 def _pairs(archive: Archive) -> DataFrame:
     own_gates = gauges.nearest_gates(
-        archive.gates, archive.chosen, archive.table("gauges"), archive.settings, own_site_only=True
+        archive.gates, archive.chosen, archive.settings, archive.table("gauges"), own_site_only=True
     )
     return gauges.pair_with_radar(_readings(archive), own_gates)
 
@@ -27,7 +27,7 @@ def point_rainfall(
 ) -> DataFrame:
     """Extract radar rain at given coordinates: for each gauge, every volume's nearest gate."""
     archive = Archive(spark, data_dir)
-    return gauges.nearest_gates(archive.gates, archive.chosen, archive.table("gauges"), settings)
+    return gauges.nearest_gates(archive.gates, archive.chosen, settings, archive.table("gauges"))
 
 
 def radar_gauge_pairs(

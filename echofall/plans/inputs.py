@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from echofall.operators.resampling import grid_volumes, merge_radars
 from echofall.operators.sites import with_site
-from echofall.operators.surface import estimate_rainfall, lowest_sweeps, rain_points, surface_gates
+from echofall.operators.surface import estimate_rainfall, lowest_sweeps, rain_points
 from echofall.settings import OPERATIONAL_RAIN, RainSettings
 from echofall.sources.tables import read_table
 
@@ -50,13 +50,9 @@ class Archive:
         """The points in the shape of the rainfall table."""
         return estimate_rainfall(self.gates, self.sweeps, self.table("radar_sites"), self.settings)
 
-    def surface(self) -> DataFrame:
-        """All located gates of the chosen sweeps, wet and dry."""
-        return surface_gates(self.gates, self.chosen, self.settings)
-
     def grid(self) -> DataFrame:
-        """The surface gates by volume and map cell."""
-        return grid_volumes(self.surface())
+        """The chosen sweeps' gates, wet and dry, by volume and map cell."""
+        return grid_volumes(self.gates, self.chosen, self.settings)
 
     def mosaic(self) -> DataFrame:
         """All radars merged into one map every ten minutes."""

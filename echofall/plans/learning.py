@@ -62,5 +62,6 @@ def learned_nowcast(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def rain_regimes(spark: SparkSession, data_dir: str, count: int = 4, seed: int = 1) -> DataFrame:
     """Group volumes into rain regimes, from drizzle to storms, by their mix of intensity classes."""
-    shares = regimes.class_shares(Archive(spark, data_dir).points())
+    archive = Archive(spark, data_dir)
+    shares = regimes.class_shares(archive.gates, archive.chosen, archive.settings)
     return regimes.group_into_regimes(shares, count, seed)

@@ -61,8 +61,9 @@ def catchment_rainfall(
     spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Give the hourly mean and peak rain over each river catchment, from all radars that see it."""
-    archive = Archive(spark, data_dir, settings)
-    return rain_over_catchments(archive.surface(), archive.table("catchments"))
+    archive = Archive(spark, data_dir)
+    catchments = archive.table("catchments")
+    return rain_over_catchments(archive.gates, archive.chosen, settings, catchments)
 
 
 def map_tile_pyramid(
@@ -73,7 +74,8 @@ def map_tile_pyramid(
     max_zoom: int = 10,
 ) -> DataFrame:
     """Aggregate each hour's rain into web-map tiles at several zoom levels, for interactive maps."""
-    return tile_pyramid(Archive(spark, data_dir, settings).points(), min_zoom, max_zoom)
+    archive = Archive(spark, data_dir)
+    return tile_pyramid(archive.gates, archive.chosen, settings, min_zoom, max_zoom)
 
 
 def rain_contours(

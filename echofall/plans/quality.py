@@ -55,7 +55,8 @@ def blocked_sectors(
     spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Find bearings where a radar sees far less rain than elsewhere, a sign of beam blockage."""
-    return echoes.rain_by_bearing(Archive(spark, data_dir, settings).surface())
+    archive = Archive(spark, data_dir)
+    return echoes.rain_by_bearing(archive.gates, archive.chosen, settings)
 
 
 def gap_fill(

@@ -15,7 +15,8 @@ def intensity_distribution(
     spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Count each volume's points by intensity class, with percentages, most frequent class first."""
-    return statistics.class_distribution(Archive(spark, data_dir, settings).points())
+    archive = Archive(spark, data_dir)
+    return statistics.class_distribution(archive.gates, archive.chosen, settings)
 
 
 def heaviest_points(
@@ -36,27 +37,31 @@ def rain_statistics_rollup(
     spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Give exact statistics, median included, by site and month, by site and for the network."""
-    return statistics.statistics_by_level(Archive(spark, data_dir, settings).points())
+    archive = Archive(spark, data_dir)
+    return statistics.statistics_by_level(archive.gates, archive.chosen, settings)
 
 
 def zr_relation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how the four Z-R relations change each site's rain rates and intensity classes."""
-    return statistics.compare_relations(Archive(spark, data_dir, DEFAULT_RAIN).points())
+    archive = Archive(spark, data_dir)
+    return statistics.compare_relations(archive.gates, archive.chosen, DEFAULT_RAIN)
 
 
 def rain_area_and_flux(
     spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Measure the area under each intensity class of each volume, and the water falling on it."""
-    return statistics.class_area_and_flux(Archive(spark, data_dir, settings).points())
+    archive = Archive(spark, data_dir)
+    return statistics.class_area_and_flux(archive.gates, archive.chosen, settings)
 
 
 def diurnal_cycle(
     spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Build each radar's climatology of rain by local solar hour."""
-    archive = Archive(spark, data_dir, settings)
-    return statistics.rain_by_solar_hour(archive.surface(), archive.table("radar_sites"))
+    archive = Archive(spark, data_dir)
+    sites = archive.table("radar_sites")
+    return statistics.rain_by_solar_hour(archive.gates, archive.chosen, settings, sites)
 
 
 def approx_rain_quantiles(
@@ -73,7 +78,8 @@ def approx_wet_cells(
     settings: RainSettings = OPERATIONAL_RAIN,
 ) -> DataFrame:
     """Estimate how many small map cells saw rain by day, month and overall, from stored sketches."""
-    daily = sketches.daily_wet_cell_sketches(Archive(spark, data_dir, settings).points())
+    archive = Archive(spark, data_dir)
+    daily = sketches.daily_wet_cells(archive.gates, archive.chosen, settings)
     path = f"{output_folder(spark, output_dir)}/wet_cell_sketches.parquet"
     return sketches.wet_cells_by_period(write_table(daily, path))
 
@@ -85,7 +91,8 @@ def approx_heavy_rain_hotspots(
     min_share: float = 0.002,
 ) -> DataFrame:
     """Find the map cells that hold most of the archive's heavy rain points."""
-    return sketches.heavy_rain_hotspots(Archive(spark, data_dir, settings).points(), min_share)
+    archive = Archive(spark, data_dir)
+    return sketches.heavy_rain_hotspots(archive.gates, archive.chosen, settings, min_share)
 
 
 def plot_sample(

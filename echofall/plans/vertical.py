@@ -30,4 +30,5 @@ def constant_height_slice(
 
 def vertical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each radar's frequency of reflectivity by height, where the melting layer stands out."""
-    return vertical.frequency_by_height(_echoes(spark, data_dir))
+    archive = Archive(spark, data_dir)
+    return vertical.frequency_by_height(archive.gates, archive.sweeps, DEFAULT_RAIN)

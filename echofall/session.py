@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     # A compressed gate takes only a few bytes, so even a small input is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Gates reach the writer already grouped by folder, so sorting them once more is wasted work.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

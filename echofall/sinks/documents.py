@@ -17,7 +17,7 @@ from echofall.functions.numeric import round_half_even
 from echofall.functions.reflectivity import INTENSITY_CLASSES
 from echofall.functions.times import iso_seconds
 from echofall.operators.statistics import heaviest_first
-from echofall.operators.surface import RAINFALL_COLUMNS
+from echofall.operators.surface import RAINFALL_COLUMNS, RAINFALL_SCHEMA
 from echofall.sinks.csv_files import EXPORT_DECIMALS
 from echofall.sinks.named_files import volume_file_name, write_named_files
 from echofall.sinks.parquet import created_now
@@ -34,11 +34,7 @@ _METADATA = """metadata struct<
     volume_time: timestamp_ntz, radar_location: struct<latitude: double, longitude: double>,
     elevation_angle: double, sweep_number: int, zr_relation: string, min_reflectivity: double,
     max_reflectivity: double, total_points: bigint, created: string>"""
-_RECORD = """struct<
-    site_id: string, volume_time: timestamp_ntz, ray_idx: int, gate_idx: int, latitude: double,
-    longitude: double, altitude: double, reflectivity_dbz: double, sweep_number: int,
-    elevation_angle: double, rainfall_rate_mm_hr: double, rainfall_intensity_category: string,
-    timestamp: timestamp_ntz>"""
+_RECORD = f"struct<{RAINFALL_SCHEMA}>"
 DOCUMENT_SCHEMAS = {
     "records": f"{_METADATA}, data array<{_RECORD}>",
     "geojson": f"""type string, {_METADATA}, features array<struct<

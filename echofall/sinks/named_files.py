@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from echofall.functions.arrow import split_into_runs
 from echofall.functions.times import compact_time
+from echofall.sources.volume_folder import SITE_FOLDER_PREFIX
 from echofall.storage import files
 
-SITE_FOLDER_PREFIX = "site_id="
-
 
 def in_site_folder(*name_parts: Column) -> Column:
     """A file name below its site's folder, which is safe in a path whatever the site is called."""

@@ -16,13 +16,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echofall.columns import REFLECTIVITY_MOMENT, SWEEP_KEY
+from echofall.columns import DBZ, REFLECTIVITY_MOMENT, SWEEP_KEY
 from echofall.functions.arrow import map_values
-from echofall.sinks.netcdf import GRID_VARIABLES, SITE_ATTRIBUTES
 from echofall.sources.netcdf_format import Dataset, decode
 from echofall.storage import files
 from echofall.storage.scratch import materialize
 
+# NetCDF names of the gridded variables and of the site's attributes, with the columns they hold.
+GRID_VARIABLES = {
+    "reflectivity": DBZ,
+    "latitude": "latitude",
+    "longitude": "longitude",
+    "height": "height_km",
+}
+SITE_ATTRIBUTES = {
+    "radar_latitude": "lat",
+    "radar_longitude": "lon",
+    "radar_altitude": "alt",
+    "max_range_km": "max_range_km",
+}
+
 _DESCRIPTION = """struct<
     failure: string, site_id: string, volume_time: timestamp_ntz,
     lat: double, lon: double, alt: double, max_range_km: double, num_rays: int, num_gates: int,
@@ -73,7 +86,7 @@ def _describe(file: dict) -> dict:
         count, num_rays, num_gates = grids["azimuth"].shape
         sweeps = _sweeps(dataset, count)
         volume_time = stated.get("volume_time") or min(sweep["sweep_time"] for sweep in sweeps)
-        dbz = grids["reflectivity_dbz"][[sweep["moment"] == REFLECTIVITY_MOMENT for sweep in sweeps]]
+        dbz = grids[DBZ][[sweep["moment"] == REFLECTIVITY_MOMENT for sweep in sweeps]]
         dbz = dbz[~np.isnan(dbz)]
         return {
             "site_id": str(stated.get("site_id", posixpath.basename(posixpath.dirname(file["path"])))),

@@ -23,6 +23,16 @@ from echofall.storage import files
 MAX_FOLDERS_PER_PARTITION = 64
 
 
+def by_day(time: str) -> str:
+    """The partitioning of a table by the date of a time column."""
+    return f"to_date({time})"
+
+
+def by_month(time: str) -> str:
+    """The partitioning of a table by the month of a time column."""
+    return f"trunc(to_date({time}), 'month')"
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table's name, its declared schema, and the SQL expression that gives a row's partition."""

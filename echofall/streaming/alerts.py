@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from echofall.columns import RAY_KEY
 from echofall.functions.reflectivity import VERY_HEAVY_RATE
 from echofall.functions.times import floor_time, minutes
-from echofall.storage.store import StoredTable, TableStore
+from echofall.storage.store import StoredTable, TableStore, by_day, by_month
 from echofall.streaming.product import LiveProduct
 from echofall.streaming.ray_rain import gate_rates, low_rays
 from echofall.streaming.replay import replay_rays
@@ -21,9 +21,9 @@ _SPELL = """alert_start timestamp_ntz, alert_end timestamp_ntz, rays bigint, gat
 TRIGGERS = StoredTable(
     "triggers",
     f"site_id string, volume_time timestamp_ntz, sweep_number int, ray_idx int, {_SPELL}",
-    "to_date(alert_start)",
+    by_day("alert_start"),
 )
-ALERTS = StoredTable("alerts", f"site_id string, {_SPELL}", "trunc(to_date(alert_start), 'month')")
+ALERTS = StoredTable("alerts", f"site_id string, {_SPELL}", by_month("alert_start"))
 
 
 def triggering_rays(rays: DataFrame) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from echofall.columns import SWEEP_KEY, VOLUME_KEY
 from echofall.functions.times import minutes
 from echofall.operators.surface import reflectivity_only, sweep_angle
-from echofall.storage.store import DerivedTable, StoredTable, TableStore
+from echofall.storage.store import DerivedTable, StoredTable, TableStore, by_day
 from echofall.streaming.product import LiveProduct
 from echofall.streaming.ray_rain import TALLY_SCHEMA, TOTALS_SCHEMA, tally_totals, with_tally
 from echofall.streaming.replay import replay_rays
 
 LATE_AFTER_MINUTES = 10
 
-_BY_VOLUME_DATE = "to_date(volume_time)"
+_BY_VOLUME_DATE = by_day("volume_time")
 _SWEEP = "site_id string, volume_time timestamp_ntz, sweep_number int"
 
 

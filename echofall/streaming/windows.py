@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from echofall.columns import RAY_KEY
 from echofall.functions.times import minutes
 from echofall.sources.tables import SCHEMAS
-from echofall.storage.store import DerivedTable, StoredTable, TableStore
+from echofall.storage.store import DerivedTable, StoredTable, TableStore, by_day
 from echofall.streaming.product import LiveProduct
 from echofall.streaming.ray_rain import (
     TALLY_SCHEMA,
@@ -25,10 +25,10 @@ SLIDE = "10 minutes"
 # Lateness is measured on each ray itself, so the result does not depend on how batches are cut.
 MAX_DELAY_MINUTES = 30
 
-LATE_RAYS = StoredTable("late_rays", SCHEMAS["ray_feed"], "to_date(ray_time)")
+LATE_RAYS = StoredTable("late_rays", SCHEMAS["ray_feed"], by_day("ray_time"))
 
 _WINDOW_KEY = ["site_id", "window_start"]
-_BY_WINDOW_DATE = "to_date(window_start)"
+_BY_WINDOW_DATE = by_day("window_start")
 
 _WINDOWS = DerivedTable(
     ledger=StoredTable(

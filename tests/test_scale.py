@@ -1,5 +1,6 @@
 """Properties of the plans that matter on a cluster and that small results cannot show."""
 
+import random
 import re
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from echofall.operators import deliveries, export_requests
 from echofall.operators.ordering import number_rows
 from echofall.plans.inputs import Archive
 from echofall.storage.scratch import shared_folder
+from tests.awkward_network import awkward_tables
 from tests.builders import NOON, delivery, frame, gate, sweep, write_tables
 from tests.comparison import assert_same_rows, run_statement
 
@@ -31,6 +33,14 @@ def plan_of(capsys, with_conf):
     return explain
 
 
+@pytest.fixture(scope="module")
+def many_sweeps_dir(spark, tmp_path_factory):
+    """The awkward network with so many more sweeps that they far outweigh gauges and catchments."""
+    tables, rng = awkward_tables(), random.Random(1)
+    tables["sweeps"] += [sweep(site_id=rng.randbytes(40).hex()) for _ in range(20_000)]
+    return write_tables(tmp_path_factory.mktemp("many-sweeps"), **tables)
+
+
 def test_rainfall_reads_few_columns_and_never_moves_the_gates(spark, sample_dir, plan_of):
     plan = plan_of(Archive(spark, sample_dir).rainfall())
     above_gates, gate_scan = re.match(r"(.*?)(FileScan[^\n]*)", plan, re.DOTALL).groups()
@@ -40,8 +50,37 @@ def test_rainfall_reads_few_columns_and_never_moves_the_gates(spark, sample_dir,
 
 
 @pytest.mark.parametrize(
-    "name", ["intensity_distribution", "rain_grid", "convective_stratiform_rain", "interference_rays"]
+    "name",
+    [
+        "intensity_distribution",
+        "rain_area_and_flux",
+        "diurnal_cycle",
+        "network_mosaic",
+        "map_tile_pyramid",
+        "blocked_sectors",
+        "radar_overlap_bias",
+        "catchment_rainfall",
+        "point_rainfall",
+        "zr_relation_comparison",
+        "vertical_profile",
+        "approx_heavy_rain_hotspots",
+    ],
 )
+def test_summaries_never_shuffle_gates(spark, many_sweeps_dir, plan_of, with_conf, name):
+    def steps_before_first_shuffle(result):
+        return plan_of(result).partition("gates.parquet")[0].rpartition("Exchange")[2]
+
+    steps = steps_before_first_shuffle(JOBS[name](spark, many_sweeps_dir))
+    assert "partial_" in steps and "LeftSemi" in steps
+
+    with_conf({"spark.sql.autoBroadcastJoinThreshold": "200k"})
+    with_too_many_sweeps = JOBS[name](spark, many_sweeps_dir)
+    steps = steps_before_first_shuffle(with_too_many_sweeps)
+    assert "partial_" in steps and "LeftSemi" not in steps
+    assert_same_rows(with_too_many_sweeps, run_statement(name, many_sweeps_dir))
+
+
+@pytest.mark.parametrize("name", ["convective_stratiform_rain", "interference_rays"])
 def test_without_broadcasts_the_join_is_the_last_shuffle(spark, sample_dir, plan_of, with_conf, name):
     with_conf(AS_IF_LARGE)
     above_join, join, _ = plan_of(JOBS[name](spark, sample_dir)).partition("SortMergeJoin")
@@ -64,6 +103,7 @@ def test_files_are_opened_once_and_only_if_needed(spark, sample_dir, plan_of):
         "rainfall_ranking",
         "rain_statistics_rollup",
         "volume_catalog",
+        "coarsen_sweeps",
         "storm_tracks",
         "geojson_export",
         "summary_json_export",

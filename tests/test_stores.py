@@ -6,7 +6,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from echofall.plans import upkeep
+from echofall.plans import gate_store, gauge_store, rainfall_store
 from echofall.plans.inputs import Archive
 from echofall.sources.tables import read_table
 from echofall.storage import store as store_module
@@ -77,18 +77,18 @@ def test_upserted_gate_table(spark, data_dir, tmp_path):
         valid = [dbz for dbz in file.sweep["dbz"] if dbz is not None]
         row = dict(gates=len(file.gates), valid_gates=len(valid), mean_dbz=fmean(valid) if valid else None)
         expected.append({**vars(file), **row, "max_latitude": max(g["latitude"] for g in file.gates)})
-    assert_holds_rows(upkeep.gate_table_upsert(spark, data_dir, str(tmp_path)), expected)
-    assert stored(spark, tmp_path / "gate_store", upkeep.BAD_FILES, "file_id", "reason") == sorted(
+    assert_holds_rows(gate_store.gate_table_upsert(spark, data_dir, str(tmp_path)), expected)
+    assert stored(spark, tmp_path / "gate_store", gate_store.BAD_FILES, "file_id", "reason") == sorted(
         (file.file_id, file.reason) for file in delivered_files(data_dir) if file.reason
     )
 
 
 def test_only_a_newer_usable_delivery_replaces_a_sweep(spark, tmp_path):
     def run(*deliveries):
-        upkeep.upsert_deliveries(frame(spark, "volume_files", list(deliveries)), None, str(tmp_path))
+        gate_store.upsert_deliveries(frame(spark, "volume_files", list(deliveries)), None, str(tmp_path))
 
     def sweeps():
-        gates = upkeep.read_current_gates(spark, str(tmp_path))
+        gates = gate_store.read_current_gates(spark, str(tmp_path))
         counts = gates.groupBy("sweep_number", "file_id").agg(F.count("*") / 360)
         return sorted(map(tuple, counts.collect()))
 
@@ -112,8 +112,8 @@ def test_gauge_merge_does_not_depend_on_the_cuts(spark, awkward_dir, tmp_path):
     messages, gauges = (read_table(spark, awkward_dir, name) for name in ("gauge_readings", "gauges"))
     for remainders in ((2,), (0, 2), (1,), (0, 1, 2)):
         run = messages.where((F.col("reading_id") % 3).isin(*remainders))
-        upkeep.merge_gauge_messages(run, gauges, str(tmp_path))
-    readings = TableStore(spark, str(tmp_path)).read(upkeep.READINGS)
+        gauge_store.merge_gauge_messages(run, gauges, str(tmp_path))
+    readings = TableStore(spark, str(tmp_path)).read(gauge_store.READINGS)
     assert_same_rows(readings, run_statement("gauge_readings_merge", awkward_dir))
 
 
@@ -121,15 +121,15 @@ def test_readings_are_inserted_withdrawn_and_corrected(spark, tmp_path):
     gauges = frame(spark, "gauges", [{"gauge_id": 1}])
 
     def run(*messages):
-        upkeep.merge_gauge_messages(frame(spark, "gauge_readings", list(messages)), gauges, str(tmp_path))
-        return stored(spark, tmp_path, upkeep.READINGS, "reading_id", "rain_mm", "versions")
+        gauge_store.merge_gauge_messages(frame(spark, "gauge_readings", list(messages)), gauges, str(tmp_path))
+        return stored(spark, tmp_path, gauge_store.READINGS, "reading_id", "rain_mm", "versions")
 
     assert run(message(1, 0.4, 10), message(2, 1.0, 10, gauge_id=99)) == [(1, 0.4, 1)]
     with stopped_before_commit():
         run(message(3, -999.0, 20))
     assert run(message(3, -999.0, 20), message(3, -999.0, 20)) == []
     assert run(message(3, -999.0, 20), message(4, 0.6, 30)) == [(4, 0.6, 3)]
-    quarantined = stored(spark, tmp_path, upkeep.BAD_MESSAGES, "reading_id", "reason")
+    quarantined = stored(spark, tmp_path, gauge_store.BAD_MESSAGES, "reading_id", "reason")
     assert quarantined == [(2, "unknown_gauge"), (3, "bad_value")]
 
 
@@ -143,12 +143,12 @@ def test_reruns_replace_whole_volumes_in_any_order(spark, tmp_path):
     def rerun(request_id, low):
         request = dict(request_id=request_id, site_id="a", volume_time=NOON, min_reflectivity=low)
         requests = frame(spark, "rain_requests", [{**request, "requested_at": at(request_id)}])
-        upkeep.apply_reruns(requests, archive, folder)
+        rainfall_store.apply_reruns(requests, archive, folder)
 
     def points():
-        return stored(spark, folder, upkeep.RAINFALL, "site_id", "reflectivity_dbz")
+        return stored(spark, folder, rainfall_store.RAINFALL, "site_id", "reflectivity_dbz")
 
-    upkeep.create_rainfall_store(archive, folder)
+    rainfall_store.create_rainfall_store(archive, folder)
     with stopped_before_commit():
         rerun(2, low=-10.0)
     assert points() == [("a", 30.0), ("b", 30.0)]
@@ -157,5 +157,5 @@ def test_reruns_replace_whole_volumes_in_any_order(spark, tmp_path):
     assert points() == [("a", -5.0), ("a", 30.0), ("b", 30.0)]
     rerun(3, low=50.0)
     assert points() == [("b", 30.0)]
-    settings = stored(spark, folder, upkeep.VOLUME_SETTINGS, "site_id", "zr_relation", "min_reflectivity")
+    settings = stored(spark, folder, rainfall_store.VOLUME_SETTINGS, "site_id", "zr_relation", "min_reflectivity")
     assert settings == [("a", "marshall_palmer", 50.0), ("b", "tropical", 0.0)]
