@@ -43,13 +43,18 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("echofall", description="Weather-radar rainfall on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in _COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        summary = job.__doc__.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=job.__doc__)
         for parameter in _parameters(job):
             required = parameter.default is parameter.empty
             if parameter.name in _OPTIONS:
                 flag, details = _OPTIONS[parameter.name]
                 command.add_argument(
-                    flag, dest=parameter.name, required=required, default=parameter.default, **details
+                    flag,
+                    dest=parameter.name,
+                    required=required,
+                    default=parameter.default,
+                    **details,
                 )
             elif is_dataclass(parameter.default):
                 for field in fields(parameter.default):

@@ -1 +1 @@
-"""Column expressions: the physics, geometry and time arithmetic that the operators are built from."""
+"""Column expressions: the physics, geometry and time arithmetic behind the operators."""

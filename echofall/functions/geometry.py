@@ -62,7 +62,7 @@ def earth_centred_km(latitude: Column | str, longitude: Column | str) -> list[Co
 def map_cell(
     latitude: str = "latitude", longitude: str = "longitude", per_degree: int = CELLS_PER_DEGREE
 ) -> list[Column]:
-    """``cell_y`` and ``cell_x`` of the map cell that holds a position; longitudes stay unwrapped."""
+    """``cell_y`` and ``cell_x`` of the map cell that holds a position, longitude unwrapped."""
     return [
         floor_int(F.col(latitude) * per_degree).alias("cell_y"),
         floor_int(F.col(longitude) * per_degree).alias("cell_x"),

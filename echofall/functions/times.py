@@ -26,6 +26,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
+def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end``, rounded down also below zero."""
+    return F.floor(seconds_between(start, end)).cast("bigint")
+
+
 def epoch_seconds(time: Column | str) -> Column:
     """Whole seconds since 1970, for range frames and file formats that want a number."""
     return (as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("bigint")

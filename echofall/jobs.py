@@ -94,9 +94,11 @@ _ALL = (
     gauges.point_rainfall,
     gauges.radar_gauge_pairs,
     gauges.gauge_verification,
+    gauges.gauge_health,
     gauges.bias_adjusted_rainfall,
     gauges.gauge_corrected_map,
     gauges.fit_zr_relation,
+    gauges.fitted_relation_rainfall,
     storms.storm_cells,
     storms.storm_tracks,
     storms.storm_motion,

@@ -36,7 +36,7 @@ FIRST_TEST_MINUTE = 40
 
 
 def describe_points(gates: DataFrame, sweeps: DataFrame, settings: RainSettings) -> DataFrame:
-    """Each point's key and ``FEATURES``. A gate without an echo counts as 0 dBZ. No label is used."""
+    """Each point's key and ``FEATURES``. A gate without an echo counts as 0 dBZ."""
     chosen = lowest_sweeps(sweeps)
     dbz = F.col(DBZ)
     echo = F.greatest(finite_or(DBZ), F.lit(0.0))

@@ -17,7 +17,14 @@ LEAD_MINUTES = 20
 # The earliest seven tenths of the scan times train the model and the rest test it.
 TRAINING_TENTHS = 7
 
-FEATURES = ("wet_now", "level", "peak_level", "nearby_level", "nearby_peak_level", "nearby_wet_share")
+FEATURES = (
+    "wet_now",
+    "level",
+    "peak_level",
+    "nearby_level",
+    "nearby_peak_level",
+    "nearby_wet_share",
+)
 
 
 def _level(rate: Column | str) -> Column:
@@ -26,7 +33,7 @@ def _level(rate: Column | str) -> Column:
 
 
 def describe_cells(grid: DataFrame) -> DataFrame:
-    """Each grid cell's key and ``FEATURES``, from itself and the cells around it in its own volume."""
+    """Each grid cell's key and ``FEATURES``, from itself and its neighbours in the same volume."""
     steps = F.lit([-1, 0, 1])
     is_own = (F.col("dy") == 0) & (F.col("dx") == 0)
     is_wet = F.col("mean_rate") >= MODERATE_RATE
@@ -50,7 +57,7 @@ def describe_cells(grid: DataFrame) -> DataFrame:
 
 
 def forecast_cases(grid: DataFrame) -> DataFrame:
-    """The described cells that were seen again twenty minutes on, with the outcome ``wet_later``."""
+    """The described cells that were seen again twenty minutes on, with ``wet_later``."""
     later = rates_at_offset(grid, LEAD_MINUTES, "later_rate")
     return (
         describe_cells(grid)
@@ -60,7 +67,7 @@ def forecast_cases(grid: DataFrame) -> DataFrame:
 
 
 def split_in_time(cases: DataFrame) -> DataFrame:
-    """Add ``is_test``, true for the latest scan times, so that the model never learns the future."""
+    """Add ``is_test``, true for the latest scan times, so that the model never sees the future."""
     times, total = number_rows(cases.select("volume_time").distinct(), ["volume_time"], "number")
     test_times = times.where(10 * F.col("number") > TRAINING_TENTHS * total)
     first_test_time = test_times.agg(F.min("volume_time").cast("string")).first()[0]
@@ -74,7 +81,8 @@ def train(cases: DataFrame, model_path: str) -> bool:
     It is a logistic regression. With so few features, Newton steps need the fewest passes.
     """
     regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=0.01)
-    return fit_and_save(regression, cases.where(~F.col("is_test")), FEATURES, "wet_later", model_path)
+    examples = cases.where(~F.col("is_test"))
+    return fit_and_save(regression, examples, FEATURES, "wet_later", model_path)
 
 
 def score(described: DataFrame, model_path: str) -> DataFrame:
@@ -85,7 +93,7 @@ def score(described: DataFrame, model_path: str) -> DataFrame:
 
 
 def held_out_errors(scored: DataFrame) -> dict[str, float | None]:
-    """Mean squared errors over the test cases, of the model and of assuming that nothing changes."""
+    """Mean squared errors over the test cases, of the model and of assuming no change."""
     outcome = F.col("wet_later").cast("double")
 
     def error(forecast: Column) -> Column:

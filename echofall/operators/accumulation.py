@@ -37,7 +37,8 @@ def held_time(chosen: DataFrame) -> DataFrame:
         floor_time(start, 60).alias("first_hour"),
     )
     hour_start = F.col("hour_start")
-    seconds = seconds_between(F.greatest(start, hour_start), F.least("end", hour_start + minutes(60)))
+    hour_end = hour_start + minutes(60)
+    seconds = seconds_between(F.greatest(start, hour_start), F.least("end", hour_end))
     covered = F.sum(seconds).over(Window.partitionBy("site_id", "hour_start"))
     return (
         holds.withColumn(

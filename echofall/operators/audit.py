@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from echofall.columns import DBZ, SWEEP_KEY
 from echofall.functions.geometry import has_position
 from echofall.functions.numeric import finite_or, floor_int, is_finite
-from echofall.functions.times import seconds_between
+from echofall.functions.times import whole_seconds_between
 from echofall.operators.ordering import successive_volumes
 from echofall.settings import RainSettings
 from echofall.sources.volume_format import PLAUSIBLE_SPAN_DBZ
@@ -118,14 +118,15 @@ def scan_gaps(sweeps: DataFrame) -> DataFrame:
             "site_id",
             F.col("volume_time").alias("gap_start"),
             F.col("next_time").alias("gap_end"),
-            F.floor(seconds_between("volume_time", "next_time")).cast("bigint").alias("gap_seconds"),
+            whole_seconds_between("volume_time", "next_time").alias("gap_seconds"),
         )
     )
+    most_frequent_first = F.struct(-F.col("count"), "gap_seconds")
     usual = (
         intervals.groupBy("site_id", "gap_seconds")
         .count()
         .groupBy("site_id")
-        .agg(F.min_by("gap_seconds", F.struct(-F.col("count"), "gap_seconds")).alias("usual_seconds"))
+        .agg(F.min_by("gap_seconds", most_frequent_first).alias("usual_seconds"))
     )
     return intervals.join(usual, "site_id").where(
         F.col("gap_seconds") > GAP_FACTOR * F.col("usual_seconds")

@@ -32,7 +32,8 @@ def overlap_differences(gates: DataFrame, chosen: DataFrame) -> DataFrame:
         F.avg(DBZ).alias("dbz"),
     ).drop("sweep_number")
     first, second = (
-        values.withColumnsRenamed({"site_id": f"site_{side}", "dbz": f"dbz_{side}"}) for side in "ab"
+        values.withColumnsRenamed({"site_id": f"site_{side}", "dbz": f"dbz_{side}"})
+        for side in "ab"
     )
     difference = F.col("dbz_a") - F.col("dbz_b")
     return (

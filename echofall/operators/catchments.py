@@ -38,7 +38,10 @@ def edge_index(catchments: DataFrame) -> DataFrame:
     """Per catchment, ``strip`` and ``block`` of longitude that it may cover, the strip's edges."""
     corners = F.filter("outline", lambda at: is_finite(at["lon"]) & is_finite(at["lat"]))
     following = F.get("corners", (F.col("corner") + 1) % F.size("corners"))
-    ends = [F.struct(end["lat"].alias("lat"), end["lon"].alias("lon")) for end in (F.col("at"), following)]
+    ends = [
+        F.struct(end["lat"].alias("lat"), end["lon"].alias("lon"))
+        for end in (F.col("at"), following)
+    ]
     south, north = F.col("south"), F.col("north")
     edge = F.struct(
         south["lat"].alias("from_lat"),

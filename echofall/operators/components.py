@@ -50,7 +50,7 @@ def _label_chunks(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterato
 
 
 def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) -> DataFrame:
-    """For every ``node`` of the links (``a``, ``b``), the lowest node it reaches: its ``component``.
+    """For every ``node`` of the links (``a``, ``b``), its ``component``: the lowest it reaches.
 
     Nodes are structs without nulls. Links are cut into ranges, so that nodes close in their order
     stay together, and each bounded chunk is collapsed to its lowest nodes inside a task. A node
@@ -60,7 +60,8 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
     ends = links.select(F.least("a", "b").alias("node"), F.greatest("a", "b").alias("root"))
     labelled = ends.repartitionByRange("node", "root").sortWithinPartitions("node")
     labelled = materialize(
-        labelled.mapInArrow(partial(_label_chunks, chunk_size=chunk_size), ends.schema), "components"
+        labelled.mapInArrow(partial(_label_chunks, chunk_size=chunk_size), ends.schema),
+        "components",
     )
     lowest = labelled.groupBy("node").agg(F.min("root").alias("component"))
     disagreements = (

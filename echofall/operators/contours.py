@@ -19,7 +19,7 @@ TILE_CELLS = 30 * CELLS_PER_DEGREE
 _AREAS = """array<struct<
     cell_y: int, cell_x: int, cells: int, max_rate: double, rings: array<array<array<double>>>>>"""
 
-# Places and directions are complex numbers x + iy, so that a right turn is a factor of -i. These are
+# Places and directions are complex numbers x + iy, so a right turn is a factor of -i. These are
 # the sides of a cell, anticlockwise, as their starting corner and their direction.
 _SIDES = ((0, 1), (1, 1j), (1 + 1j, -1), (1j, -1j))
 

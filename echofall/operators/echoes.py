@@ -62,7 +62,8 @@ def rate_by_rain_type(points: DataFrame) -> DataFrame:
     is_convective = (F.col(DBZ) >= CONVECTIVE_DBZ) | (
         linear_z(DBZ) > CONVECTIVE_PEAKEDNESS * F.col("background_z")
     )
-    rate = F.when(is_convective, rain_rate(DBZ, "convective")).otherwise(rain_rate(DBZ, "stratiform"))
+    convective, stratiform = rain_rate(DBZ, "convective"), rain_rate(DBZ, "stratiform")
+    rate = F.when(is_convective, convective).otherwise(stratiform)
     return surrounded.select(
         *POINT_KEY,
         "background_z",
@@ -96,7 +97,8 @@ def with_verdict(points: DataFrame, clutter_map: DataFrame) -> DataFrame:
     Neighbours are counted before anything is removed.
     """
     carried = ("latitude", "longitude", "elevation_angle", "timestamp")
-    counted = over_neighbourhoods(points, *map(own, carried), (F.count("*") - 1).alias("neighbours"))
+    neighbours = (F.count("*") - 1).alias("neighbours")
+    counted = over_neighbourhoods(points, *map(own, carried), neighbours)
     clutter = clutter_map.where("is_clutter").select(*SITE_GATE_KEY, "is_clutter")
     verdict = (
         F.when(F.col("is_clutter"), "clutter")
@@ -110,10 +112,12 @@ def _beside_each_gate(gates: DataFrame) -> DataFrame:
     """Each gate's ray and ``dbz``, and the strongest value ``beside`` it in the adjacent rays.
 
     The gates of one range are pivoted into arcs of consecutive rays, together with the rays that
-    border the arc. Neighbours are then columns of one row: nothing is sorted and few rows are moved.
+    border the arc. Neighbours are then columns of one row, so nothing needs sorting.
     """
     ray, last_ray = F.col("ray_idx"), F.col("num_rays") - 1
-    before, after, across = (F.shiftright(to, _ARC_BITS) for to in (ray - 1, ray + 1, last_ray - ray))
+    before, after, across = (
+        F.shiftright(adjacent, _ARC_BITS) for adjacent in (ray - 1, ray + 1, last_ray - ray)
+    )
     arcs = (
         F.when((ray == 0) | (ray == last_ray), F.array(before, after, across))
         .when(before != after, F.array(before, after))
@@ -125,19 +129,21 @@ def _beside_each_gate(gates: DataFrame) -> DataFrame:
 
     place, values = F.col("place"), F.col("values")
     over_north = F.when(ray == 0, F.col("last")).when(ray == last_ray, F.col("first"))
+    beside = F.greatest(values[place], values[place + 2], over_north)
+    with_borders = range(-1, 2**_ARC_BITS + 1)
     return (
         gates.withColumn("arc", F.explode(arcs))
         .withColumn("start", F.shiftleft("arc", _ARC_BITS))
         .groupBy(*SWEEP_KEY, "num_rays", "gate_idx", "start")
         .agg(
-            F.array(*(value_of(F.col("start") + step) for step in range(-1, 2**_ARC_BITS + 1))).alias("values"),
+            F.array(*(value_of(F.col("start") + step) for step in with_borders)).alias("values"),
             value_of(F.lit(0)).alias("first"),
             value_of(last_ray).alias("last"),
         )
         .withColumn("place", F.explode(F.lit(list(range(2**_ARC_BITS)))))
         .withColumns({"ray_idx": F.col("start") + place, "dbz": values[place + 1]})
         .where(F.col("dbz").isNotNull())
-        .select(*RAY_KEY, "dbz", F.greatest(values[place], values[place + 2], over_north).alias("beside"))
+        .select(*RAY_KEY, "dbz", beside.alias("beside"))
     )
 
 
@@ -146,7 +152,8 @@ def lit_rays(gates: DataFrame, sweeps: DataFrame) -> DataFrame:
     shapes = reflectivity_only(sweeps).where(F.col("num_rays") >= 3).select(*SWEEP_KEY, "num_rays")
     # A gate without a finite value has no power, which is minus infinity in decibels.
     stored = gates.join(shapes, SWEEP_KEY).withColumn("dbz", finite_or(DBZ, -math.inf))
-    stands_out = linear_z("dbz") > INTERFERENCE_CONTRAST * F.coalesce(linear_z("beside"), F.lit(0.0))
+    z_beside = F.coalesce(linear_z("beside"), F.lit(0.0))
+    stands_out = linear_z("dbz") > INTERFERENCE_CONTRAST * z_beside
     outstanding = F.col("outstanding")
     return (
         _beside_each_gate(stored)
@@ -162,7 +169,7 @@ def lit_rays(gates: DataFrame, sweeps: DataFrame) -> DataFrame:
 
 
 def rain_by_bearing(gates: DataFrame, chosen: DataFrame, settings: RainSettings) -> DataFrame:
-    """Each ray's long-term mean rate against its site's median; far less suggests a blocked beam."""
+    """Each ray's long-term mean rate against its site's median; far less suggests blockage."""
     ratio = F.try_divide("mean_rate", "site_median")
     rays = subtotals(
         as_surface(gates, settings),

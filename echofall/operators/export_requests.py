@@ -24,10 +24,11 @@ def effective_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with defaults in the place of missing ends and unknown names."""
     relation = lookup_relation("zr_relation")
     format_type = F.col("format_type")
+    lowest, highest = DEFAULT_RAIN.min_reflectivity, DEFAULT_RAIN.max_reflectivity
     return requests.distinct().withColumns(
         {
-            "min_reflectivity": F.coalesce("min_reflectivity", F.lit(DEFAULT_RAIN.min_reflectivity)),
-            "max_reflectivity": F.coalesce("max_reflectivity", F.lit(DEFAULT_RAIN.max_reflectivity)),
+            "min_reflectivity": F.coalesce("min_reflectivity", F.lit(lowest)),
+            "max_reflectivity": F.coalesce("max_reflectivity", F.lit(highest)),
             "zr_relation": relation["name"],
             "zr_a": relation["a"],
             "zr_b": relation["b"],
@@ -73,7 +74,8 @@ def requested_points(echoes: DataFrame, dealt: DataFrame) -> DataFrame:
     everybody asks for is served by many tasks, and the far larger result needs no further shuffle.
     """
     copies = echoes.join(dealt.select(*SHARE_KEY).distinct(), VOLUME_KEY)
-    return apply_own_settings(copies.repartition(task_count(echoes), *SHARE_KEY).join(dealt, SHARE_KEY))
+    spread = copies.repartition(task_count(echoes), *SHARE_KEY)
+    return apply_own_settings(spread.join(dealt, SHARE_KEY))
 
 
 def request_outcomes(requests: DataFrame, sweeps: DataFrame, points: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def fill_holes(
 ) -> DataFrame:
     """One row per gate above the band, with the ``filled_rate`` it gets from its neighbours.
 
-    ``fill_round`` is how deep the hole lies: 1 beside a point, 2 beside such a hole, and so on. Both
+    ``fill_round`` is how deep a hole lies: 1 beside a point, 2 beside such a hole, and so on. Both
     are null where no point can be reached. The outer rim takes one join with the points; after that
     only holes matter. A sweep with at most ``holes_per_task`` of them is finished inside a task
     however deep they are, and a larger one continues with one join per rim.

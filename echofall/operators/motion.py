@@ -55,7 +55,8 @@ def estimate_motion(grid: DataFrame) -> DataFrame:
         .withColumnsRenamed({"cell_y": "from_y", "cell_x": "from_x"})
     )
     shift_y, shift_x = F.col("shift_y"), F.col("shift_x")
-    preference = F.struct(-F.col("overlap"), shift_y * shift_y + shift_x * shift_x, shift_y, shift_x)
+    squared_length = shift_y * shift_y + shift_x * shift_x
+    preference = F.struct(-F.col("overlap"), squared_length, shift_y, shift_x)
     best = (
         now.join(earlier, [*VOLUME_KEY, "block_y", "block_x"])
         .withColumns({"shift_y": y - F.col("from_y"), "shift_x": x - F.col("from_x")})

@@ -1,4 +1,4 @@
-"""How work is laid out on the cluster: how many tasks, what to broadcast, where to cut a backlog."""
+"""How work is laid out: how many tasks, what to broadcast, where to cut a backlog."""
 
 from __future__ import annotations
 

@@ -56,7 +56,11 @@ def daily_wet_cells(gates: DataFrame, chosen: DataFrame, settings: RainSettings)
 
 def wet_cells_by_period(daily_sketches: DataFrame) -> DataFrame:
     """Estimated distinct wet cells per day, per month and overall, from daily sketches alone."""
-    starts = {"day": F.col("day"), "month": F.trunc("day", "month"), "all": F.lit(None).cast("date")}
+    starts = {
+        "day": F.col("day"),
+        "month": F.trunc("day", "month"),
+        "all": F.lit(None).cast("date"),
+    }
     periods = [
         F.struct(F.lit(level).alias("level"), start.alias("period_start"))
         for level, start in starts.items()

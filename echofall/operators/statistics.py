@@ -44,7 +44,7 @@ def rate_summary() -> list[Column]:
 
 
 def category_summary(rainfall: DataFrame) -> DataFrame:
-    """Per volume and intensity class: the count, and rounded statistics of rate, dBZ and altitude."""
+    """Per volume and class: the count, and rounded statistics of rate, dBZ and altitude."""
     statistics = [
         round_aggregate(aggregate(column), SUMMARY_DECIMALS).alias(f"{column}_{name}")
         for column in (RATE, DBZ, "altitude")
@@ -130,7 +130,8 @@ def daily_heaviest(points: DataFrame, count: int) -> DataFrame:
 
 def rank_points(points: DataFrame) -> DataFrame:
     """Every point's place from heaviest to lightest, and the share of points at least as heavy."""
-    ranked, total = number_rows(points.select(*POINT_KEY, RATE), [F.desc(RATE), *POINT_KEY], "place")
+    order = [F.desc(RATE), *POINT_KEY]
+    ranked, total = number_rows(points.select(*POINT_KEY, RATE), order, "place")
     shares = ranked.groupBy(RATE).agg((F.max("place") / total).alias("exceedance"))
     # Stored, the shares have a known size, and Spark can split a very common rate in this join.
     return ranked.join(materialize(shares, "exceedance"), RATE).select(

@@ -26,7 +26,7 @@ MAX_TRACK_STEP_MINUTES = 15
 
 
 def _first_in_cell(rays: pa.Array, gates: pa.Array, num_rays: pa.Array) -> pa.Array:
-    """For sorted lists of points, the position in its list of the first point of each one's cell."""
+    """For sorted lists of points, where in its list the first point of each one's cell is."""
     starts = list_bounds(rays)
     first = lowest_connected(starts[-1], touching_pairs(rays, gates, num_rays))
     within_list = first - starts[:-1].repeat(np.diff(starts))
@@ -34,7 +34,9 @@ def _first_in_cell(rays: pa.Array, gates: pa.Array, num_rays: pa.Array) -> pa.Ar
 
 
 def _tile(ray: Column, gate: Column, tile_size: int) -> Column:
-    return F.struct(F.floor(ray / tile_size).alias("rays"), F.floor(gate / tile_size).alias("gates"))
+    return F.struct(
+        F.floor(ray / tile_size).alias("rays"), F.floor(gate / tile_size).alias("gates")
+    )
 
 
 def _join_across_tiles(labelled: DataFrame, tile_size: int) -> DataFrame:

@@ -122,7 +122,7 @@ def rain_points(gates: DataFrame, chosen: DataFrame, settings: RainSettings) ->
 
 
 def with_altitude(points: DataFrame) -> DataFrame:
-    """Add the ``altitude`` in metres to gates that carry ``beam_slope`` and their site's settings."""
+    """Add ``altitude`` in metres to gates that carry ``beam_slope`` and their site's settings."""
     north, east = F.col("latitude") - F.col("lat"), F.col("longitude") - F.col("lon")
     return points.withColumn(
         "altitude", flat_earth_altitude(north, east, F.col("alt"), F.col("beam_slope"))

@@ -30,11 +30,12 @@ def merge_gauge_messages(messages: DataFrame, gauges: DataFrame, folder: str) ->
     store = TableStore(messages.sparkSession, folder)
     seen = store.read(MESSAGES, MESSAGES.partitions_of(messages))
     fresh = messages.distinct().join(seen, "reading_id", "anti")
-    current = DerivedTable(MESSAGES, READINGS, READING_KEY, partial(standing_readings, gauges=gauges))
-    added = current.add(store, fresh)
+    summarise = partial(standing_readings, gauges=gauges)
+    added = DerivedTable(MESSAGES, READINGS, READING_KEY, summarise).add(store, fresh)
     if not added.partitions:
         return
-    reason = F.when(F.col("is_listed").isNull(), "unknown_gauge").when(~is_valid_reading(), "bad_value")
+    reason = F.when(F.col("is_listed").isNull(), "unknown_gauge")
+    reason = reason.when(~is_valid_reading(), "bad_value")
     listed = gauges.select("gauge_id", F.lit(True).alias("is_listed"))
     checked = added.rows.join(listed, "gauge_id", "left").withColumn("reason", reason)
     store.append(BAD_MESSAGES, checked.where(F.col("reason").isNotNull()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echofall.operators import gauges
+from echofall.operators import gauge_adjustment, gauges
 from echofall.plans.inputs import Archive
 from echofall.settings import OPERATIONAL_RAIN, RainSettings
 from echofall.sinks.parquet import write_table
@@ -41,7 +41,14 @@ def gauge_verification(
     spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Score each radar's rain against its gauges: bias, errors, correlation and detections."""
-    return gauges.verification_scores(_pairs(Archive(spark, data_dir, settings)))
+    return gauge_adjustment.verification_scores(_pairs(Archive(spark, data_dir, settings)))
+
+
+def gauge_health(
+    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+) -> DataFrame:
+    """Turn the comparison around: find the gauges that are stuck at zero or report wild spikes."""
+    return gauge_adjustment.gauge_verdicts(_pairs(Archive(spark, data_dir, settings)))
 
 
 def bias_adjusted_rainfall(
@@ -49,8 +56,8 @@ def bias_adjusted_rainfall(
 ) -> DataFrame:
     """Scale each volume's rain by its radar's bias against the gauges over the past hour."""
     archive = Archive(spark, data_dir, settings)
-    factors = gauges.bias_factors(archive.chosen, _pairs(archive))
-    return gauges.adjust_for_bias(archive.gates, factors, settings)
+    factors = gauge_adjustment.bias_factors(archive.chosen, _pairs(archive))
+    return gauge_adjustment.adjust_for_bias(archive.gates, factors, settings)
 
 
 def gauge_corrected_map(
@@ -58,10 +65,20 @@ def gauge_corrected_map(
 ) -> DataFrame:
     """Blend gauges into the mosaic by spreading their difference from it to the cells around."""
     archive = Archive(spark, data_dir, settings)
-    return gauges.blend_with_gauges(archive.mosaic(), _readings(archive), archive.table("gauges"))
+    return gauge_adjustment.blend_with_gauges(
+        archive.mosaic(), _readings(archive), archive.table("gauges")
+    )
 
 
 def fit_zr_relation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn each radar's own Z-R coefficients from its gauges, and store them as a table."""
-    relations = gauges.fit_relations(_pairs(Archive(spark, data_dir)))
+    relations = gauge_adjustment.fit_relations(_pairs(Archive(spark, data_dir)))
     return write_table(relations, f"{output_folder(spark, output_dir)}/zr_relations.parquet")
+
+
+def fitted_relation_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate every point with its radar's fitted Z-R relation, where that relation is plausible."""
+    archive = Archive(spark, data_dir)
+    return gauge_adjustment.rate_by_site_relation(
+        archive.points(), fit_zr_relation(spark, data_dir), fallback=archive.settings.relation
+    )

@@ -27,7 +27,8 @@ def clutter_classifier(
     archive = Archive(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/clutter_classifier"
     described = clutter.describe_points(archive.gates, archive.sweeps, archive.settings)
-    points = materialize(clutter.with_labels(described, archive.table("echo_labels")), "echo-features")
+    labelled = clutter.with_labels(described, archive.table("echo_labels"))
+    points = materialize(labelled, "echo-features")
 
     trained = clutter.train(points, f"{folder}/model")
     if trained:
@@ -61,7 +62,7 @@ def learned_nowcast(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def rain_regimes(spark: SparkSession, data_dir: str, count: int = 4, seed: int = 1) -> DataFrame:
-    """Group volumes into rain regimes, from drizzle to storms, by their mix of intensity classes."""
+    """Group volumes into rain regimes, from drizzle to storms, by their mix of classes."""
     archive = Archive(spark, data_dir)
     shares = regimes.class_shares(archive.gates, archive.chosen, archive.settings)
     return regimes.group_into_regimes(shares, count, seed)

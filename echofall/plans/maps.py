@@ -73,7 +73,7 @@ def map_tile_pyramid(
     min_zoom: int = 4,
     max_zoom: int = 10,
 ) -> DataFrame:
-    """Aggregate each hour's rain into web-map tiles at several zoom levels, for interactive maps."""
+    """Aggregate each hour's rain into web-map tiles at several zooms, for interactive maps."""
     archive = Archive(spark, data_dir)
     return tile_pyramid(archive.gates, archive.chosen, settings, min_zoom, max_zoom)
 

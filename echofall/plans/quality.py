@@ -38,7 +38,8 @@ def despeckled_rainfall(
     points lie beside it under ``verdict=clutter`` and ``verdict=speck``.
     """
     archive = Archive(spark, data_dir, settings)
-    points = with_rain(echoes.with_verdict(archive.points(), clutter_map(spark, data_dir)), settings)
+    points = echoes.with_verdict(archive.points(), clutter_map(spark, data_dir))
+    points = with_rain(points, settings)
     columns = [name for name in RAINFALL_COLUMNS if name in points.columns]
     path = f"{output_folder(spark, output_dir)}/despeckled.parquet"
     stored = write_by_date(points.select(*columns, "verdict"), path, "verdict")
@@ -62,17 +63,17 @@ def blocked_sectors(
 def gap_fill(
     spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
-    """Fill the holes that the band's upper limit cuts into storm cores, from their edges inwards."""
+    """Fill the holes that the band's upper limit cuts into storm cores, from the edge inwards."""
     archive = Archive(spark, data_dir)
     return fill_holes(archive.gates, archive.chosen, settings)
 
 
 def radar_overlap_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare neighbouring radars where they see the same rain, to reveal calibration differences."""
+    """Compare neighbouring radars where they see the same rain, to reveal poor calibration."""
     archive = Archive(spark, data_dir)
     return calibration.overlap_differences(archive.gates, archive.chosen)
 
 
 def network_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Solve for the reflectivity offset of each radar that best explains all overlap differences."""
+    """Solve for the reflectivity offset of each radar that best explains their differences."""
     return calibration.solve_offsets(radar_overlap_bias(spark, data_dir))

@@ -85,7 +85,8 @@ def rainfall_from_netcdf(
     """
     gates, sweeps, sites, unreadable = read_netcdf_volumes(spark, input_dir)
     write_table(unreadable, f"{output_dir}/unreadable.parquet")
-    rainfall = materialize(estimate_rainfall(gates, sweeps, sites, settings, fallback_site), "rainfall")
+    rainfall = estimate_rainfall(gates, sweeps, sites, settings, fallback_site)
+    rainfall = materialize(rainfall, "rainfall")
     write_rainfall_csv(rainfall, output_dir, settings)
     return write_summary_csv(rainfall, output_dir, settings)
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echofall.columns import CATEGORY, DBZ, RATE, VOLUME_KEY
+from echofall.columns import CATEGORY, DBZ, VOLUME_KEY
 from echofall.operators import export_requests
+from echofall.operators.statistics import rate_summary
 from echofall.operators.surface import RAINFALL_SCHEMA
 from echofall.plans.inputs import Archive
 from echofall.plans.rainfall import settings_columns
@@ -79,7 +80,7 @@ def rainfall_reprocess(
     classes = (
         store.read(RAINFALL)
         .groupBy(*VOLUME_KEY, CATEGORY)
-        .agg(F.count("*").alias("points"), F.avg(RATE).alias("mean_rate"), F.min(DBZ).alias("min_dbz"))
+        .agg(*rate_summary(), F.min(DBZ).alias("min_dbz"))
     )
     return classes.join(store.read(VOLUME_SETTINGS), VOLUME_KEY).select(
         *VOLUME_KEY,

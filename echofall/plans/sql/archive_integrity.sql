@@ -1,7 +1,7 @@
 SELECT site_id, volume_time, sweep_number,
     CASE WHEN num_rays IS NULL THEN 'unlisted'
         WHEN count(ray_idx) = 0 THEN 'no_gates'
-        WHEN bool_or(ray_idx NOT BETWEEN 0 AND num_rays - 1 OR gate_idx NOT BETWEEN 0 AND num_gates - 1)
+        WHEN bool_or(least(ray_idx, gate_idx) < 0 OR ray_idx >= num_rays OR gate_idx >= num_gates)
             THEN 'out_of_shape'
         WHEN count(ray_idx) < num_rays::BIGINT * num_gates THEN 'incomplete' END AS problem,
     num_rays::BIGINT * num_gates AS expected_gates, count(ray_idx) AS stored_gates

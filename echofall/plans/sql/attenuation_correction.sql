@@ -8,7 +8,8 @@ WITH RECURSIVE walk AS (
     UNION ALL
     SELECT site_id, volume_time, sweep_number, ray_idx, dbz, step, gate + 1, dbz[gate + 1] + loss,
         CASE WHEN dbz[gate + 1] > 0 AND dbz[gate + 1] <= 60
-            THEN least(10, loss + 2 * step * 0.000167 * pow(pow(10, (dbz[gate + 1] + loss) / 10), 0.7))
+            THEN least(
+                10, loss + 2 * step * 0.000167 * pow(pow(10, (dbz[gate + 1] + loss) / 10), 0.7))
             ELSE loss END
     FROM walk
     WHERE gate < len(dbz)

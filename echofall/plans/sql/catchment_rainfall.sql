@@ -14,7 +14,8 @@ WITH rings AS (
     HAVING count(*) FILTER (
         longitude < a.lon + (latitude - a.lat) / (b.lat - a.lat) * (b.lon - a.lon)) % 2 = 1
 )
-SELECT catchment_id, date_trunc('hour', volume_time) AS hour_start, count(DISTINCT site_id) AS sites,
+SELECT catchment_id, date_trunc('hour', volume_time) AS hour_start,
+    count(DISTINCT site_id) AS sites,
     count(*) AS gates, count(*) FILTER (rate >= 0.1) AS wet_gates, avg(rate) AS mean_rate,
     max(rate) AS max_rate
 FROM surface_gates JOIN inside USING (latitude, longitude)

@@ -1,5 +1,6 @@
 -- uses: volume_echoes
-SELECT site_id, volume_time, ray_idx, gate_idx, count(*) AS echoes, max(reflectivity_dbz) AS max_dbz,
+SELECT site_id, volume_time, ray_idx, gate_idx, count(*) AS echoes,
+    max(reflectivity_dbz) AS max_dbz,
     first(height_km ORDER BY reflectivity_dbz DESC, height_km) AS max_height_km,
     max(height_km) FILTER (reflectivity_dbz >= 18) AS echo_top_km,
     coalesce(sum(liquid), 0) AS vil_kg_m2

@@ -12,7 +12,8 @@ WITH rays AS (
     QUALIFY ray_idx = min(ray_idx) OVER (PARTITION BY site_id, volume_time, sweep_number, turn)
 ), azimuths AS (
     SELECT DISTINCT site_id, volume_time, turn,
-        (dense_rank() OVER (PARTITION BY site_id, volume_time ORDER BY turn) - 1)::INT AS azimuth_idx
+        (dense_rank() OVER (PARTITION BY site_id, volume_time ORDER BY turn) - 1)::INT
+            AS azimuth_idx
     FROM rays
 )
 SELECT site_id, volume_time, sweep_number, azimuth_idx, 360 * turn AS azimuth,

@@ -1,8 +1,7 @@
 -- uses: surface_gates, zr_relations
 WITH rated AS (
     SELECT site_id, volume_time, ray_idx, gate_idx, relation,
-        CASE WHEN reflectivity_dbz > 0 THEN pow(pow(10, reflectivity_dbz / 10) / a, 1 / b) ELSE 0 END
-            AS r,
+        if(reflectivity_dbz > 0, pow(pow(10, reflectivity_dbz / 10) / a, 1 / b), 0) AS r,
         CASE WHEN r >= 50 THEN 'Very Heavy' WHEN r >= 10 THEN 'Heavy'
             WHEN r >= 2.5 THEN 'Moderate' WHEN r >= 0.1 THEN 'Light' ELSE 'No Rain' END AS category
     FROM (

@@ -14,7 +14,7 @@ from echofall.storage.scratch import output_folder
 def intensity_distribution(
     spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
-    """Count each volume's points by intensity class, with percentages, most frequent class first."""
+    """Count each volume's points by intensity class, with percentages, most frequent first."""
     archive = Archive(spark, data_dir)
     return statistics.class_distribution(archive.gates, archive.chosen, settings)
 
@@ -77,7 +77,7 @@ def approx_wet_cells(
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
 ) -> DataFrame:
-    """Estimate how many small map cells saw rain by day, month and overall, from stored sketches."""
+    """Estimate how many small map cells saw rain by day, month and overall, from sketches."""
     archive = Archive(spark, data_dir)
     daily = sketches.daily_wet_cells(archive.gates, archive.chosen, settings)
     path = f"{output_folder(spark, output_dir)}/wet_cell_sketches.parquet"

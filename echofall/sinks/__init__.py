@@ -1 +1 @@
-"""Writers for Parquet, CSV, JSON, GeoJSON and NetCDF outputs, each with its way to read them back."""
+"""Writers for Parquet, CSV, JSON, GeoJSON, NetCDF and raw volume files."""

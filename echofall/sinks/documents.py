@@ -97,7 +97,9 @@ def collection_lines(
 def _field(name: str, rounded: Sequence[str] = ()) -> Column:
     if name in ("volume_time", "timestamp"):
         return F.col(name).cast("string").alias(name)
-    return round_half_even(name, EXPORT_DECIMALS[name]).alias(name) if name in rounded else F.col(name)
+    if name in rounded:
+        return round_half_even(name, EXPORT_DECIMALS[name]).alias(name)
+    return F.col(name)
 
 
 def _metadata(layout: DocumentLayout, total: str = "total") -> Column:
@@ -152,7 +154,7 @@ def _summary(points: DataFrame, layout: DocumentLayout, name: Column) -> DataFra
 
     def spread(column: str, unit: str) -> Column:
         parts = {"min": F.min(column), "max": F.max(column), "mean": F.avg(column)}
-        return F.struct(*(value.over(whole).alias(f"{part}_{unit}") for part, value in parts.items()))
+        return F.struct(*(of.over(whole).alias(f"{part}_{unit}") for part, of in parts.items()))
 
     counts = [F.count_if(F.col(CATEGORY) == category).over(whole) for category in INTENSITY_CLASSES]
     sample = points.withColumns(

@@ -18,13 +18,14 @@ _SCHEMA = """slot_start timestamp_ntz, features array<struct<
 
 
 def write_outlines(outlines: DataFrame, folder: str) -> DataFrame:
-    """Write the polygons and return them as read back, each with its GeoJSON ``geometry`` as text."""
+    """Write the polygons and return them as read back, with their GeoJSON ``geometry`` as text."""
+    day = F.to_date("slot_start").cast("string")
     geometry = F.struct(F.lit("Polygon").alias("type"), F.col("rings").alias("coordinates"))
     lines = collection_lines(
         outlines,
         key=["slot_start"],
         order=CELL_KEY,
-        name=F.concat(F.to_date("slot_start"), F.lit("/"), compact_time("slot_start"), F.lit(".geojson")),
+        name=F.format_string("%s/%s.geojson", day, compact_time("slot_start")),
         head=F.struct(
             F.lit("FeatureCollection").alias("type"), iso_seconds("slot_start").alias("slot_start")
         ),

@@ -60,13 +60,14 @@ def write_by_date(rows: DataFrame, path: str, *outer_partitions: str) -> DataFra
     Rebalancing gives a quiet day one file and a stormy day as many as it needs.
     """
     partitions = [*outer_partitions, "volume_date"]
-    dated = rows.select(*map(described, rows.columns), F.to_date("volume_time").alias("volume_date"))
-    dated.hint("rebalance", *partitions).write.mode("overwrite").parquet(path, partitionBy=partitions)
+    volume_date = F.to_date("volume_time").alias("volume_date")
+    dated = rows.select(*map(described, rows.columns), volume_date)
+    dated.hint("rebalance", *partitions).write.parquet(path, "overwrite", partitions)
     return rows.sparkSession.read.schema(dated.schema).parquet(path).select(*rows.columns)
 
 
 def gate_table_rows(gates: DataFrame, *extra: str) -> DataFrame:
-    """The gate table's columns, described. Gates carry ``volume_date`` and their sweep's columns."""
+    """The gate table's columns, described. Gates carry their date and their sweep's columns."""
     return gates.select(*map(described, StructType.fromDDL(GATE_TABLE_SCHEMA).names), *extra)
 
 

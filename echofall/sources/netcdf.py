@@ -6,7 +6,6 @@ or for a stack of them, and a ``time``. Everything else is optional.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -89,9 +88,9 @@ def _describe(file: dict) -> dict:
         dbz = grids[DBZ][[sweep["moment"] == REFLECTIVITY_MOMENT for sweep in sweeps]]
         dbz = dbz[~np.isnan(dbz)]
         return {
-            "site_id": str(stated.get("site_id", posixpath.basename(posixpath.dirname(file["path"])))),
+            "site_id": str(stated.get("site_id", file["path"].split("/")[-2])),
             "volume_time": pd.Timestamp(volume_time),
-            **{column: float(stated[name]) for name, column in SITE_ATTRIBUTES.items() if name in stated},
+            **{column: float(stated.get(name, "nan")) for name, column in SITE_ATTRIBUTES.items()},
             "num_rays": num_rays,
             "num_gates": num_gates,
             "gates": np.isfinite(grids["latitude"]).sum(),
@@ -110,7 +109,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_netcdf_volumes(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file: its volume, site, sweeps, shape and range of reflectivity, or else its ``failure``."""
+    """Per file: its volume, site, sweeps, shape and range of reflectivity, or its ``failure``."""
     description = map_values(_describe, F.struct("path", "content"), _DESCRIPTION)
     return (
         _scan(spark, folder)
@@ -142,7 +141,7 @@ def _unpack_gates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def read_netcdf_volumes(spark: SparkSession, folder: str) -> NetcdfVolumes:
-    """Read one file per volume. A file that does not name its site belongs to that of its folder."""
+    """Read one file per volume. A file that does not name its site gets that of its folder."""
     described = materialize(describe_netcdf_volumes(spark, folder), "netcdf-volumes")
     readable = described.where(F.col("failure").isNull())
     measured = [*GRID_VARIABLES.values(), "azimuth", "range_km"]

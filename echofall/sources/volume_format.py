@@ -118,7 +118,7 @@ def _is_plausible(codes: np.ndarray) -> bool:
 
 
 def read_sweep(content: bytes) -> Sweep:
-    """The file's sweep: its first plausible standard reading, else 8-bit rays that fill the data."""
+    """The file's sweep: its first plausible standard reading, else 8-bit rays filling the data."""
     blobs = find_blobs(content)
     blob_id = data_blob_id(blobs)
     if blob_id is None:

@@ -115,7 +115,7 @@ class TableStore:
         files.publish_json(self._spark, self._commits, f"{self.version:012d}.json", state)
 
     def unused_folders(self, table: StoredTable) -> list[str]:
-        """Folders of replaced or abandoned rows, for a retention job to clear while no one writes."""
+        """Folders of replaced or abandoned rows, for a retention job to clear between runs."""
         in_use = {folder for part in self._tables.get(table.name, {}).values() for folder in part}
         return [
             f"{self._folder}/{folder}"
@@ -128,13 +128,15 @@ class TableStore:
         paths = [f"{self._folder}/{folder}" for folder in folders]
         if paths:
             return self._spark.read.schema(table.schema).parquet(*paths)
-        # Unlike an empty RDD, this is known to be empty, so joins and unions with it are planned away.
+        # Spark knows that this is empty, so joins and unions with it are planned away.
         return self._spark.createDataFrame([], table.schema).limit(0)
 
     def _partition_folders(self, write: str) -> dict[str, str]:
         names = files.list_names(self._spark, f"{self._folder}/{write}")
         return {
-            name.removeprefix("part="): f"{write}/{name}" for name in names if name.startswith("part=")
+            name.removeprefix("part="): f"{write}/{name}"
+            for name in names
+            if name.startswith("part=")
         }
 
     def _write(
@@ -173,6 +175,6 @@ class DerivedTable:
         added = store.append(self.ledger, facts)
         if added.partitions:
             changed = added.rows.select(*self.key).distinct()
-            history = store.read(self.ledger, added.partitions).join(changed, changed.columns, "semi")
+            history = store.read(self.ledger, added.partitions).join(changed, [*self.key], "semi")
             store.upsert(self.result, changed, self.summarise(history.distinct()), added.partitions)
         return added

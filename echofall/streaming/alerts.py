@@ -83,12 +83,14 @@ def _update(store: TableStore, rays: DataFrame) -> None:
     fresh = added.distinct().join(before.read(TRIGGERS, days), RAY_KEY, "anti")
     pause = minutes(MAX_PAUSE_MINUTES)
     reached = added.groupBy("site_id").agg(
-        (F.min("alert_start") - pause).alias("earliest"), (F.max("alert_end") + pause).alias("latest")
+        (F.min("alert_start") - pause).alias("earliest"),
+        (F.max("alert_end") + pause).alias("latest"),
     )
     nearby = (
         store.read(ALERTS)
         .join(reached, "site_id")
-        .where((F.col("alert_end") >= F.col("earliest")) & (F.col("alert_start") <= F.col("latest")))
+        .where(F.col("alert_end") >= F.col("earliest"))
+        .where(F.col("alert_start") <= F.col("latest"))
         .drop("earliest", "latest")
     )
     pieces = nearby.unionByName(fresh.select(*nearby.columns))

@@ -37,7 +37,7 @@ MIN_DISTANCE_KM = 1.0
 
 
 def sight_lines(gauges: DataFrame, sites: DataFrame | None) -> DataFrame:
-    """The ``bearing`` and ``distance`` from its own radar of each gauge within that radar's range."""
+    """Each gauge's ``bearing`` and ``distance`` from its own radar, if that is within range."""
     placed = gauges.where(has_position("lat", "lon")).withColumnsRenamed(
         {"lat": "gauge_lat", "lon": "gauge_lon"}
     )

@@ -1,6 +1,6 @@
 """Turning raw volume files into rainfall points as they arrive.
 
-The three outputs only ever grow, so they are plain Parquet tables with one folder per batch. A batch
+The three outputs only grow, so they are plain Parquet tables with one folder per batch. A batch
 that comes again after a stop overwrites its own folders, which makes every file count exactly once.
 """
 
@@ -19,7 +19,7 @@ from echofall.operators.geolocation import decode_gates
 from echofall.operators.partitioning import task_count
 from echofall.operators.sites import with_site
 from echofall.operators.surface import RAINFALL_COLUMNS, with_altitude, with_rain
-from echofall.settings import DEFAULT_ELEVATION, OPERATIONAL_RAIN, RainSettings
+from echofall.settings import OPERATIONAL_RAIN, RainSettings
 from echofall.sinks.parquet import write_run_record, write_table
 from echofall.sources.tables import read_sites, read_table
 from echofall.sources.volume_folder import watch_volume_folder
@@ -37,8 +37,8 @@ def file_points(files: DataFrame, sites: DataFrame | None, settings: RainSetting
     """
     sweep_files = with_site(files, sites).withColumns(
         {
-            "elevation_angle": F.lit(DEFAULT_ELEVATION),
-            "beam_slope": F.tan(F.radians(F.lit(DEFAULT_ELEVATION))),
+            "elevation_angle": F.col("elevation"),
+            "beam_slope": F.tan(F.radians("elevation")),
             "timestamp": F.col("sweep_time"),
         }
     )
@@ -94,7 +94,8 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
             F.max("latitude").alias("max_latitude"),
         )
     )
-    return outcomes.drop("batch").join(written, "file_id", "left").fillna(0, ["points", "heavy_points"])
+    report = outcomes.drop("batch").join(written, "file_id", "left")
+    return report.fillna(0, ["points", "heavy_points"])
 
 
 def watch_folder(

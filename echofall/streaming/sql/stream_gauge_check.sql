@@ -10,8 +10,8 @@ WITH ends AS (
         2 * 6371 * asin(sqrt(pow(sin((gauge_lat - site_lat) / 2), 2)
             + cos(site_lat) * cos(gauge_lat) * pow(sin(east / 2), 2))) AS distance,
         (degrees(atan2(sin(east) * cos(gauge_lat),
-            cos(site_lat) * sin(gauge_lat) - sin(site_lat) * cos(gauge_lat) * cos(east))) + 360) % 360
-            AS bearing
+            cos(site_lat) * sin(gauge_lat) - sin(site_lat) * cos(gauge_lat) * cos(east)
+        )) + 360) % 360 AS bearing
     FROM ends
 ), beams AS (
     SELECT *, floor(distance * (num_gates - 1) / full_range + 0.5) AS gate_idx

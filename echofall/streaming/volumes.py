@@ -21,7 +21,9 @@ _SWEEP = "site_id string, volume_time timestamp_ntz, sweep_number int"
 
 def _rain_of_lowest_sweep(rays: DataFrame) -> DataFrame:
     sweeps = rays.groupBy(*SWEEP_KEY).agg(
-        F.min("elevation_angle").alias("elevation_angle"), F.count("*").alias("rays"), *tally_totals()
+        F.min("elevation_angle").alias("elevation_angle"),
+        F.count("*").alias("rays"),
+        *tally_totals(),
     )
     order = ["elevation_angle", "sweep_number"]
     lowest = F.min(F.struct(*order, *sweeps.drop(*VOLUME_KEY, *order).columns))

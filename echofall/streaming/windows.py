@@ -38,7 +38,9 @@ _WINDOWS = DerivedTable(
         _BY_WINDOW_DATE,
     ),
     result=StoredTable(
-        "rain_windows", f"site_id string, window_start timestamp_ntz, {TOTALS_SCHEMA}", _BY_WINDOW_DATE
+        "rain_windows",
+        f"site_id string, window_start timestamp_ntz, {TOTALS_SCHEMA}",
+        _BY_WINDOW_DATE,
     ),
     key=_WINDOW_KEY,
     summarise=lambda rays: rays.groupBy(*_WINDOW_KEY).agg(*tally_totals()).where("points > 0"),
@@ -50,10 +52,12 @@ def _update(store: TableStore, rays: DataFrame) -> None:
     late = rays.where(too_late)
     late_days = LATE_RAYS.partitions_of(late)
     if late_days:
-        store.append(LATE_RAYS, late.distinct().join(store.read(LATE_RAYS, late_days), RAY_KEY, "anti"))
+        set_aside = store.read(LATE_RAYS, late_days)
+        store.append(LATE_RAYS, late.distinct().join(set_aside, RAY_KEY, "anti"))
 
     timely = with_tally(low_rays(rays.where(~too_late)))
-    _WINDOWS.add(store, timely.withColumn("window_start", F.window("ray_time", WINDOW, SLIDE).start))
+    windowed = timely.withColumn("window_start", F.window("ray_time", WINDOW, SLIDE)["start"])
+    _WINDOWS.add(store, windowed)
 
 
 RAIN_WINDOWS = LiveProduct(_WINDOWS.result, _update)
@@ -62,5 +66,5 @@ RAIN_WINDOWS = LiveProduct(_WINDOWS.result, _update)
 def stream_rain_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep rain statistics per radar over sliding windows, setting aside rays that come too late."""
+    """Keep rain statistics per radar over sliding windows, setting aside rays that are too late."""
     return replay_rays(RAIN_WINDOWS, spark, data_dir, output_dir)

@@ -143,46 +143,50 @@ def _readings(rng: random.Random, gauge_count: int) -> list[dict]:
         for _ in range(_sometimes(rng, 1, 0, 2, 3, chance=0.3)):
             rain = _sometimes(rng, rng.randint(0, 40) / 10, None, NAN, INF, -999.0, 0.0, chance=0.2)
             received = at(rng.choice([11, 11, 50, 2e5]), period)
-            rows.append(dict(gauge_id=gauge, period_start=period, rain_mm=rain, received_at=received))
+            reading = dict(gauge_id=gauge, period_start=period, rain_mm=rain)
+            rows.append({**reading, "received_at": received})
     return _with_copies(rng, [{**row, "reading_id": number} for number, row in enumerate(rows)])
 
 
 def _requests(rng: random.Random) -> list[dict]:
     volumes = [*_volumes(), (None, SPELLS[0]), ("alpha", None), ("ALPHA", SPELLS[0])]
+    asked_for = rng.choices(volumes, k=110) + volumes[-4:] * 3 + [volumes[1]] * 60
+    relations = [None, "", "Tropical", "tropical", "convective", "stratiform"]
     rows = [
         {
             **dict(request_id=number, site_id=site, volume_time=time),
             "min_reflectivity": rng.choice([None, 0.0, -INF, 30.0, 70.0, NAN]),
             "max_reflectivity": rng.choice([None, None, 60.0, INF, 20.0, NAN]),
-            "zr_relation": rng.choice([None, "", "Tropical", "tropical", "convective", "stratiform"]),
+            "zr_relation": rng.choice(relations),
             "format_type": rng.choice([None, "geojson", "summary", "records", "GeoJSON"]),
             "requested_at": at(rng.randint(0, 3)),
         }
-        for number, (site, time) in enumerate(rng.choices(volumes, k=110) + volumes[-4:] * 3 + [volumes[1]] * 60)
+        for number, (site, time) in enumerate(asked_for)
     ]
     return _with_copies(rng, rows)
 
 
 def _catchments() -> list[dict]:
     square = [(19.83, 9.83), (20.17, 9.83), (20.17, 10.17), (19.83, 10.17)]
+    concave = [(19.71, 9.71), (20.41, 9.77), (20.03, 9.97), (20.01, 10.43)]
     outlines = [
         square,
         [*reversed(square), square[-1]],
         [(19.71, 9.73), (20.33, 10.29), (20.31, 9.71), (19.73, 10.33)],
-        [(19.71, 9.71), (NAN, 3.0), (20.41, 9.77), None, (20.03, 9.97), (5.0, None), (20.01, 10.43)],
+        [*concave[:1], (NAN, 3.0), None, (5.0, None), *concave[1:]],
         [(179.93, -17.51), (180.41, -17.07), (179.97, -16.53)],
         [(-1e4, 89.57), (1e4, 89.63), (3.0, 1e3)],
         [(0.0, 0.0), (1.0, 1.0), (1.0, 0.0)],
         square[:2],
         [],
     ]
-    rings = [[corner and dict(lon=corner[0], lat=corner[1]) for corner in ring] for ring in outlines]
+    rings = [[end and dict(lon=end[0], lat=end[1]) for end in ring] for ring in outlines]
     return [dict(catchment_id=number, outline=ring) for number, ring in enumerate([*rings, None])]
 
 
 def _labels(rng: random.Random, gates: list[dict]) -> list[dict]:
     return [
-        {**gate, "label_id": number, "is_clutter": _sometimes(rng, gate["ray_idx"] == 2, None, True)}
+        dict(gate, label_id=number, is_clutter=_sometimes(rng, gate["ray_idx"] == 2, None, True))
         for number, gate in enumerate(rng.choices(gates, k=4000))
     ]
 
@@ -191,7 +195,8 @@ def _file_contents() -> list[bytes]:
     small = codes(11)
     headers = [
         b"\x00\xff junk <?xml version='1.0'?><volume type='azi' datetime='2024-02-29T23:59:59Z'>",
-        b'<volumes><volume owner=" A &amp; B &#233; \xe9\x9b\xa8\xff" datetime="2024-01-01T00:10:00.25+09:30"/>',
+        b'<volumes><volume owner=" A &amp; B &#233; \xe9\x9b\xa8\xff"'
+        b' datetime="2024-01-01T00:10:00.25+09:30"/>',
         b'<volume owner="a > b" datetime="2023-03-12T02:30:00.123456789-00:45"><broken',
         b'<volume version="1" version="2" datetime="2024-01-01T00:00:00">',
         b'<volume owner="R & D"><volume owner="second">',

@@ -71,12 +71,13 @@ class File:
     @cached_property
     def time_and_source(self) -> tuple[datetime | None, str]:
         text = self.attributes.get("datetime", "")
-        well_formed = re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?", text)
+        pattern = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?"
         try:
-            time = datetime.fromisoformat(text if well_formed else "")
+            time = datetime.fromisoformat(text if re.fullmatch(pattern, text) else "")
         except ValueError:
             return self.volume_time, "name" if self.volume_time else "none"
-        return (time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time), "header"
+        in_utc = time.astimezone(timezone.utc) if time.tzinfo else time
+        return in_utc.replace(tzinfo=None), "header"
 
     @cached_property
     def blobs(self) -> dict[int, dict]:
@@ -175,7 +176,9 @@ def delivered_files(data_dir: str) -> list[File]:
     fallback = dict(lat=22.5697, lon=88.3697, alt=30.0, max_range_km=250.0)
     listed = {
         site["site_id"]: {
-            name: site[name] for name in fallback if site[name] is not None and math.isfinite(site[name])
+            name: site[name]
+            for name in fallback
+            if site[name] is not None and math.isfinite(site[name])
         }
         for site in table_rows(data_dir, "radar_sites")
     }

@@ -90,7 +90,9 @@ def qt(data: bytes) -> bytes:
     return len(data).to_bytes(4, "big") + zlib.compress(data)
 
 
-def blob(payload: bytes, blob_id: int = 1, compression: str = "none", size: int | None = None) -> bytes:
+def blob(
+    payload: bytes, blob_id: int = 1, compression: str = "none", size: int | None = None
+) -> bytes:
     size = len(payload) if size is None else size
     tag = f'<BLOB blobid="{blob_id}" size="{size}" compression="{compression}">'
     return b"\n" + tag.encode() + b"\n" + payload + b"\n</BLOB>"
@@ -104,6 +106,8 @@ def sound_file(gates: int = 11, seed: int = 0, header: bytes = HEADER) -> bytes:
     return volume_file(blob(qt(codes(gates, seed=seed)), compression="qt"), header=header)
 
 
-def delivery(file_id: int, content: bytes, name: str = "2024050607000000dBZ.vol", **changes) -> dict:
+def delivery(
+    file_id: int, content: bytes, name: str = "2024050607000000dBZ.vol", **changes
+) -> dict:
     usual = dict(file_id=file_id, site_id="a", file_name=name, received_at=at(file_id))
     return {**usual, "content": content, **changes}

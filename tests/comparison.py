@@ -21,9 +21,7 @@ def run_statement(name: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 source = f"{path}/**/*.parquet" if path.is_dir() else path
-                database.sql(
-                    f"CREATE TABLE {table} AS FROM read_parquet('{source}', hive_partitioning = false)"
-                )
+                database.read_parquet(str(source), hive_partitioning=False).create(table)
         return database.sql(statement(name)).to_arrow_table()
 
 
@@ -46,7 +44,7 @@ def assert_same_rows(
     expected: DataFrame | pa.Table,
     tolerances: dict[str, float] | None = None,
 ) -> None:
-    """Both hold the same columns, types and rows in any order; doubles may differ in the 9th digit."""
+    """Both hold the same columns, types and rows in any order; doubles agree to nine digits."""
     actual, expected = (
         side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
     )

@@ -14,7 +14,8 @@ def test_raw_files_to_rainfall_in_two_commands(spark, tmp_path):
     (tmp_path / "raw" / "coast" / "2024050607000000dBZ.vol").write_bytes(sound_file())
     raw, grid, rain = (str(tmp_path / name) for name in ("raw", "grid", "rain"))
 
-    assert main(["convert_folder", "--input", raw, "--output", grid, "--lat", "50", "--alt", "9"]) == 0
+    site = ["--lat", "50", "--alt", "9"]
+    assert main(["convert_folder", "--input", raw, "--output", grid, *site]) == 0
     options = ["--relation", "stratiform", "--min-reflectivity", "20"]
     assert main(["rainfall_table", "--data", grid, "--output", rain, *options]) == 0
 
@@ -22,7 +23,8 @@ def test_raw_files_to_rainfall_in_two_commands(spark, tmp_path):
     assert points["reflectivity_dbz"].min() == 20
     assert points["altitude"].min() == pytest.approx(9)
     assert points["latitude"].between(47, 53).all()
-    assert json.loads((tmp_path / "rain/rainfall.parquet/_run.json").read_text())["relation"] == "stratiform"
+    record = json.loads((tmp_path / "rain/rainfall.parquet/_run.json").read_text())
+    assert record["relation"] == "stratiform"
 
 
 def test_a_job_without_files_of_its_own_stores_its_result(spark, awkward_dir, tmp_path):

@@ -37,7 +37,8 @@ def test_components_of_a_graph_cut_into_many_chunks(spark, with_conf):
         *((2999, leaf) for leaf in range(2000, 2200)),
         *((rng.randrange(5000, 5300), rng.randrange(5000, 5300)) for _ in range(150)),
     ]
-    rows = spark.createDataFrame([((a,), (b,)) for a, b in links], "a struct<n: int>, b struct<n: int>")
+    schema = "a struct<n: int>, b struct<n: int>"
+    rows = spark.createDataFrame([((a,), (b,)) for a, b in links], schema)
     with_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     found = connected_components(rows, chunk_size=100).select("node.n", "component.n")
     expected = [(node, min(group)) for group in groups_by_flooding(links) for node in group]
@@ -68,7 +69,8 @@ def test_a_storm_that_lasts_for_days_is_one_track(spark, tmp_path):
         for step, time in enumerate(times)
         for width in (0, 1)
     ]
-    data_dir = write_tables(tmp_path, gates=gates, sweeps=[sweep(volume_time=time) for time in times])
+    sweeps = [sweep(volume_time=time) for time in times]
+    data_dir = write_tables(tmp_path, gates=gates, sweeps=sweeps)
     (track,) = storm_tracks(spark, data_dir).collect()
     assert (track.start_time, track.end_time, track.cells) == (times[0], times[-1], 400)
 
@@ -81,7 +83,8 @@ def test_holes_are_filled_the_same_by_joins_as_in_tasks(spark, awkward_dir, hole
 
 
 def test_a_deep_hole_is_filled_to_its_end_and_a_lone_one_is_not(spark, tmp_path):
-    gates = [gate(0, 0, 60.0), *(gate(7, number, 61.0) for number in range(1, 301)), gate(4, 0, 70.0)]
+    deep_hole = [gate(7, number, 61.0) for number in range(1, 301)]
+    gates = [gate(0, 0, 60.0), *deep_hole, gate(4, 0, 70.0)]
     filled = gap_fill(spark, write_tables(tmp_path, gates=gates, sweeps=[sweep()]))
     expected = [dict(gate_idx=n, fill_round=n, filled_rate=328.35373524) for n in range(1, 301)]
     expected.append(dict(gate_idx=0, fill_round=None, filled_rate=None))
@@ -93,14 +96,14 @@ def offsets_by_least_squares(differences):
     for group in groups_by_flooding((link["site_a"], link["site_b"]) for link in differences):
         sites, links = sorted(group), [link for link in differences if link["site_a"] in group]
         signs = np.array(
-            [[(site == link["site_a"]) - (site == link["site_b"]) for site in sites] for link in links]
+            [[(s == link["site_a"]) - (s == link["site_b"]) for s in sites] for link in links]
         )
         weights = np.sqrt([link["samples"] for link in links])
         targets = weights * [link["mean_difference"] for link in links]
         offsets = np.linalg.lstsq(signs * weights[:, None], targets, rcond=1e-10)[0]
         rows += [
-            dict(site_id=site, group_site=sites[0], group_size=len(sites), links=n, offset_db=offset)
-            for site, n, offset in zip(sites, abs(signs).sum(axis=0), offsets)
+            dict(site_id=site, group_site=sites[0], group_size=len(sites), links=n, offset_db=db)
+            for site, n, db in zip(sites, abs(signs).sum(axis=0), offsets)
         ]
     return rows
 
@@ -143,7 +146,8 @@ def test_contours_cover_exactly_the_wet_cells_of_their_class(spark, data_dir, tm
         assert_sound_polygon(rings)
         cells = cells_inside(rings)
         assert (area["cells"], (area["cell_y"], area["cell_x"])) == (len(cells), min(cells))
-        covered += [(area["slot_start"], *cell, area["rainfall_intensity_category"]) for cell in cells]
+        slot, category = area["slot_start"], area["rainfall_intensity_category"]
+        covered += [(slot, *cell, category) for cell in cells]
 
     classes = ["Light", "Moderate", "Heavy", "Very Heavy"]
     wet = [

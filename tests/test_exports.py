@@ -4,6 +4,7 @@ import csv
 import json
 from datetime import date, datetime
 from itertools import groupby
+from operator import itemgetter
 
 from echofall import RainSettings
 from echofall.plans import archive, rainfall
@@ -17,7 +18,7 @@ def csv_volumes(folder):
     for path in folder.glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as text:
             rows = csv.DictReader(text)
-            runs += [list(run) for _, run in groupby(rows, lambda r: (r["site_id"], r["volume_time"]))]
+            runs += [list(run) for _, run in groupby(rows, itemgetter("site_id", "volume_time"))]
     return runs
 
 
@@ -119,10 +120,12 @@ def test_a_document_longer_than_an_arrow_batch_is_whole(spark, tmp_path):
 def test_each_served_request_has_its_own_document(spark, awkward_dir, tmp_path):
     outcomes = dicts(rainfall.requested_exports(spark, awkward_dir, str(tmp_path)))
     served = {row["request_id"]: row for row in outcomes if row["status"] == "ok"}
-    asked = {r["request_id"]: r for r in run_statement("effective_requests", awkward_dir).to_pylist()}
+    requests = run_statement("effective_requests", awkward_dir).to_pylist()
+    asked = {request["request_id"]: request for request in requests}
     assert {row["status"] for row in outcomes} == {"ok", "not_found", "no_valid_data"}
 
-    for format_type, array in dict(records="data", geojson="features", summary="sample_data").items():
+    arrays = dict(records="data", geojson="features", summary="sample_data")
+    for format_type, array in arrays.items():
         for document in load_documents(tmp_path / "requests" / format_type):
             metadata = document["metadata"]
             outcome, request = served.pop(metadata["request_id"]), asked[metadata["request_id"]]
@@ -144,7 +147,7 @@ def test_publishing_one_date_again_leaves_the_others_alone(spark, tmp_path):
 
     archive.gate_archive_publish(spark, data_dir, str(output))
     stored = spark.read.parquet(f"{output}/archive").select("table", "reflectivity_dbz", "latitude")
-    assert sorted(map(tuple, stored.collect())) == [("gates", None, None), ("quarantine", 5.0, 20.0)]
+    assert sorted(stored.collect()) == [("gates", None, None), ("quarantine", 5.0, 20.0)]
     assert stored.schema["reflectivity_dbz"].metadata["long_name"]
     first_day = set(output.glob("archive/table=gates/volume_date=2023-06-01/moment=dBZ/*.parquet"))
 

@@ -35,7 +35,8 @@ def evaluate(spark, expression, values, kind="double"):
     ],
 )
 def test_rain_rates(spark, relation, rates):
-    assert evaluate(spark, rain_rate(VALUE, relation), [25.3, 60.0]) == pytest.approx(rates, abs=1e-7)
+    found = evaluate(spark, rain_rate(VALUE, relation), [25.3, 60.0])
+    assert found == pytest.approx(rates, abs=1e-7)
 
 
 def test_no_rain_without_a_finite_positive_echo(spark):
@@ -103,7 +104,8 @@ def test_a_gate_lies_at_its_ground_range_along_its_azimuth(spark, lat, lon):
     sites = frame(spark, "radar_sites", [dict(site_id="a", lat=lat, lon=lon)])
     ends = F.lit(lat), F.lit(lon), F.col("latitude"), F.col("longitude")
     gates = locate_ray_gates(rays, sites).where("gate_idx > 0")
-    found = gates.withColumns({"km": great_circle_km(*ends), "to": initial_bearing(*ends)}).toPandas()
+    measures = {"km": great_circle_km(*ends), "to": initial_bearing(*ends)}
+    found = gates.withColumns(measures).toPandas()
     np.testing.assert_allclose(found["km"], found["ground_range_km"])
     np.testing.assert_allclose(found["to"], found["azimuth"])
 

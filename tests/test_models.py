@@ -6,13 +6,13 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from echofall.columns import GATE_KEY
 from echofall.models.regimes import group_into_regimes
+from echofall.operators.motion import GRID_KEY
 from echofall.plans.learning import clutter_classifier, learned_nowcast, rain_regimes
 from tests.builders import at, gate, sweep, table_rows, write_tables
 from tests.comparison import assert_holds_rows, assert_same_rows, run_statement
 
-GATE_KEY = ("site_id", "volume_time", "sweep_number", "ray_idx", "gate_idx")
-
 
 def test_clutter_classifier_has_skill_on_held_out_points(spark, sample_dir, tmp_path):
     scored = clutter_classifier(spark, sample_dir, str(tmp_path)).toArrow().to_pandas()
@@ -27,7 +27,7 @@ def test_clutter_classifier_has_skill_on_held_out_points(spark, sample_dir, tmp_
     assert (tmp_path / "clutter_classifier" / "model").is_dir()
 
 
-def test_every_point_gets_its_last_verdict_and_test_labels_teach_nothing(spark, awkward_dir, tmp_path):
+def test_the_last_verdict_counts_and_test_labels_teach_nothing(spark, awkward_dir, tmp_path):
     tables = {name: table_rows(awkward_dir, name) for name in ("gates", "sweeps", "echo_labels")}
     verdicts = {
         tuple(label[name] for name in GATE_KEY): label["is_clutter"]
@@ -68,12 +68,13 @@ def test_nowcast_beats_persistence_on_later_scans(spark, sample_dir, tmp_path):
     persistence = (tested["wet_now"] != tested["wet_later"]).mean()
     assert error <= 0.85 * persistence
     record = json.loads((tmp_path / "nowcast" / "_run.json").read_text())
-    assert (record["model_error"], record["persistence_error"]) == pytest.approx((error, persistence))
+    assert record["model_error"] == pytest.approx(error)
+    assert record["persistence_error"] == pytest.approx(persistence)
 
 
 def test_nowcast_cases_and_their_split(spark, awkward_dir):
     wet = {
-        (cell["site_id"], cell["volume_time"], cell["cell_y"], cell["cell_x"]): cell["mean_rate"] >= 2.5
+        tuple(cell[name] for name in GRID_KEY): cell["mean_rate"] >= 2.5
         for cell in run_statement("rain_grid", awkward_dir).to_pylist()
     }
     cases = [
@@ -113,7 +114,7 @@ def assert_sound_regimes(result, expected_count):
     centres = np.array([shares[regime == number].mean(axis=0) for number in range(expected_count)])
     np.testing.assert_allclose(own, centres[regime], atol=1e-12)
     assert (np.diff(centres[:, 0]) <= 0).all()
-    assert len({(*row, number) for row, number in zip(shares, regime)}) == len(set(map(tuple, shares)))
+    assert len(set(zip(map(tuple, shares), regime))) == len(set(map(tuple, shares)))
     nearest = np.linalg.norm(shares[:, None] - centres, axis=2).min(axis=1)
     assert (np.linalg.norm(shares - own, axis=1) <= nearest + 0.01).all()
     assert ((shares - own) ** 2).sum() <= 0.6 * ((shares - shares.mean(axis=0)) ** 2).sum() + 1e-20
@@ -133,6 +134,7 @@ def test_regimes(spark, data_dir):
 @pytest.mark.parametrize("mixes", [1, 3, 5])
 def test_regimes_of_few_mixes_one_of_which_dominates(spark, mixes):
     dry_shares = [0.1] * 500 + [0.1 + step / 1000 for step in range(mixes)]
-    rows = [("a", at(number), [dry, 1 - dry, 0.0, 0.0, 0.0]) for number, dry in enumerate(dry_shares)]
-    shares = spark.createDataFrame(rows, "site_id string, volume_time timestamp_ntz, shares array<double>")
+    rows = [("a", at(n), [dry, 1 - dry, 0.0, 0.0, 0.0]) for n, dry in enumerate(dry_shares)]
+    schema = "site_id string, volume_time timestamp_ntz, shares array<double>"
+    shares = spark.createDataFrame(rows, schema)
     assert_sound_regimes(group_into_regimes(shares, count=4, seed=1), min(mixes, 4))

@@ -11,16 +11,7 @@ from hypothesis import strategies as st
 from echofall.plans import raw_files
 from echofall.sources import volume_format
 from tests.brute_force import delivered_files, volumes
-from tests.builders import (
-    MARKER,
-    blob,
-    codes,
-    delivery,
-    dicts,
-    sound_file,
-    volume_file,
-    write_tables,
-)
+from tests.builders import MARKER, blob, codes, delivery, sound_file, volume_file, write_tables
 from tests.comparison import assert_holds_rows
 
 
@@ -48,8 +39,8 @@ def test_blobs(spark, data_dir):
             if data is not None:
                 status = "inflated" if found["compression"] == "qt" else "plain"
                 row.update(status=status, data_bytes=len(data), data_crc32=zlib.crc32(data))
-            row.update(file_id=file.file_id, blob_id=blob_id, is_data_blob=blob_id == file.data_blob_id)
-            expected.append(row)
+            row.update(file_id=file.file_id, blob_id=blob_id)
+            expected.append({**row, "is_data_blob": blob_id == file.data_blob_id})
     assert_holds_rows(raw_files.blob_inventory(spark, data_dir), expected)
 
 
@@ -85,7 +76,8 @@ def test_rays(spark, data_dir):
 
 
 def test_rejects_are_quarantined_with_their_bytes(spark, data_dir, tmp_path):
-    expected = [{**vars(file), "reason": file.reason} for file in delivered_files(data_dir) if file.reason]
+    files = delivered_files(data_dir)
+    expected = [{**vars(file), "reason": file.reason} for file in files if file.reason]
     assert_holds_rows(raw_files.volume_rejects(spark, data_dir, str(tmp_path)), expected)
     stored = spark.read.parquet(f"{tmp_path}/quarantine.parquet")
     assert_holds_rows(stored.select("file_id", "reason", "content"), expected)
@@ -98,9 +90,9 @@ def test_awkward_files_show_every_reason(awkward_dir):
 
 def test_sweep_numbering(spark, data_dir):
     expected = [
-        {**vars(file), "sweep_number": number, "moment": file.moment, "sweep_time": file.time_and_source[0]}
+        dict(vars(file), sweep_number=n, moment=file.moment, sweep_time=file.time_and_source[0])
         for files in volumes(data_dir).values()
-        for number, file in enumerate(files)
+        for n, file in enumerate(files)
     ]
     assert_holds_rows(raw_files.sweep_numbering(spark, data_dir), expected)
 
@@ -112,7 +104,7 @@ def test_a_file_without_a_time_does_not_shift_the_times_of_others(spark, tmp_pat
         delivery(3, b"", "2024050607000000dBZ.vol"),
     ]
     numbered = raw_files.sweep_numbering(spark, write_tables(tmp_path, volume_files=deliveries))
-    assert [(row["file_id"], row["sweep_time"]) for row in dicts(numbered.sort("sweep_number"))] == [
+    assert numbered.sort("sweep_number").select("file_id", "sweep_time").collect() == [
         (2, datetime(2024, 5, 6, 7, 0, 0)),
         (1, datetime(2024, 5, 6, 7, 8, 9)),
     ]

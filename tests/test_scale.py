@@ -81,7 +81,7 @@ def test_summaries_never_shuffle_gates(spark, many_sweeps_dir, plan_of, with_con
 
 
 @pytest.mark.parametrize("name", ["convective_stratiform_rain", "interference_rays"])
-def test_without_broadcasts_the_join_is_the_last_shuffle(spark, sample_dir, plan_of, with_conf, name):
+def test_a_shuffled_join_is_the_last_shuffle(spark, sample_dir, plan_of, with_conf, name):
     with_conf(AS_IF_LARGE)
     above_join, join, _ = plan_of(JOBS[name](spark, sample_dir)).partition("SortMergeJoin")
     assert join and "Exchange" not in above_join
@@ -125,9 +125,10 @@ def test_rows_are_numbered_across_ranges(spark, with_conf):
 def test_a_name_that_is_delivered_without_end(spark, tmp_path, with_conf, monkeypatch):
     with_conf(AS_IF_LARGE)
     monkeypatch.setattr(deliveries, "DELIVERIES_PER_STRETCH", 64)
-    repeats = [delivery(number, bytes([number % 3 == 0]), received_at=NOON) for number in range(900)]
+    repeats = [delivery(n, bytes([n % 3 == 0]), received_at=NOON) for n in range(900)]
     data_dir = write_tables(tmp_path, volume_files=[*repeats, delivery(900, b"\x00", "other")])
-    assert_same_rows(JOBS["volume_catalog"](spark, data_dir), run_statement("volume_catalog", data_dir))
+    catalog = JOBS["volume_catalog"](spark, data_dir)
+    assert_same_rows(catalog, run_statement("volume_catalog", data_dir))
 
 
 def test_a_volume_that_everybody_asks_for_is_served_by_many_tasks(spark, tmp_path):

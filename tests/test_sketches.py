@@ -24,7 +24,8 @@ def assert_within_a_thousandth_in_rank(quantiles, wet):
     assert len(quantiles) == 4 * (wet["site_id"].nunique() + 1)
     for site, permille, count, rate in quantiles:
         rates = np.sort(wet["rate"] if site is None else wet["rate"][wet["site_id"] == site])
-        ranks = math.floor((permille - 1) * count / 1000), math.ceil((permille + 1) * count / 1000) + 1
+        first, last = (permille - 1) * count / 1000, (permille + 1) * count / 1000
+        ranks = math.floor(first), math.ceil(last) + 1
         low, high = rates[np.clip(ranks, 1, count) - 1]
         assert count == len(rates)
         assert low * (1 - 1e-12) <= rate <= high * (1 + 1e-12)
@@ -46,7 +47,8 @@ def test_quantiles_merged_from_many_tasks(spark):
 
 def test_wet_cells(spark, data_dir, points, tmp_path):
     wet = points[points["rate"] >= 0.1]
-    cells = pd.Series(zip(np.floor(64 * wet["latitude"]), np.floor(64 * wet["longitude"])), wet.index)
+    rows, columns = np.floor(64 * wet["latitude"]), np.floor(64 * wet["longitude"])
+    cells = pd.Series(zip(rows, columns), wet.index)
     days = wet["volume_time"].dt.date
     exact = {("all", None): cells}
     exact.update({("day", day): part for day, part in cells.groupby(days)})

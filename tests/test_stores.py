@@ -1,4 +1,4 @@
-"""Stored tables stay right whatever the order of runs, repeats and stops. The inputs are made up."""
+"""Stored tables stay right through reordered runs, repeats and stops. The inputs are made up."""
 
 from contextlib import contextmanager
 from statistics import fmean
@@ -75,17 +75,20 @@ def test_upserted_gate_table(spark, data_dir, tmp_path):
     expected = []
     for file in (file for files in volumes(data_dir).values() for file in files):
         valid = [dbz for dbz in file.sweep["dbz"] if dbz is not None]
-        row = dict(gates=len(file.gates), valid_gates=len(valid), mean_dbz=fmean(valid) if valid else None)
-        expected.append({**vars(file), **row, "max_latitude": max(g["latitude"] for g in file.gates)})
+        row = dict(vars(file), gates=len(file.gates), valid_gates=len(valid))
+        row["mean_dbz"] = fmean(valid) if valid else None
+        expected.append({**row, "max_latitude": max(gate["latitude"] for gate in file.gates)})
     assert_holds_rows(gate_store.gate_table_upsert(spark, data_dir, str(tmp_path)), expected)
-    assert stored(spark, tmp_path / "gate_store", gate_store.BAD_FILES, "file_id", "reason") == sorted(
+    quarantined = stored(spark, tmp_path / "gate_store", gate_store.BAD_FILES, "file_id", "reason")
+    assert quarantined == sorted(
         (file.file_id, file.reason) for file in delivered_files(data_dir) if file.reason
     )
 
 
 def test_only_a_newer_usable_delivery_replaces_a_sweep(spark, tmp_path):
     def run(*deliveries):
-        gate_store.upsert_deliveries(frame(spark, "volume_files", list(deliveries)), None, str(tmp_path))
+        rows = frame(spark, "volume_files", list(deliveries))
+        gate_store.upsert_deliveries(rows, None, str(tmp_path))
 
     def sweeps():
         gates = gate_store.read_current_gates(spark, str(tmp_path))
@@ -109,7 +112,8 @@ def test_only_a_newer_usable_delivery_replaces_a_sweep(spark, tmp_path):
 
 
 def test_gauge_merge_does_not_depend_on_the_cuts(spark, awkward_dir, tmp_path):
-    messages, gauges = (read_table(spark, awkward_dir, name) for name in ("gauge_readings", "gauges"))
+    messages = read_table(spark, awkward_dir, "gauge_readings")
+    gauges = read_table(spark, awkward_dir, "gauges")
     for remainders in ((2,), (0, 2), (1,), (0, 1, 2)):
         run = messages.where((F.col("reading_id") % 3).isin(*remainders))
         gauge_store.merge_gauge_messages(run, gauges, str(tmp_path))
@@ -121,7 +125,8 @@ def test_readings_are_inserted_withdrawn_and_corrected(spark, tmp_path):
     gauges = frame(spark, "gauges", [{"gauge_id": 1}])
 
     def run(*messages):
-        gauge_store.merge_gauge_messages(frame(spark, "gauge_readings", list(messages)), gauges, str(tmp_path))
+        rows = frame(spark, "gauge_readings", list(messages))
+        gauge_store.merge_gauge_messages(rows, gauges, str(tmp_path))
         return stored(spark, tmp_path, gauge_store.READINGS, "reading_id", "rain_mm", "versions")
 
     assert run(message(1, 0.4, 10), message(2, 1.0, 10, gauge_id=99)) == [(1, 0.4, 1)]
@@ -134,7 +139,7 @@ def test_readings_are_inserted_withdrawn_and_corrected(spark, tmp_path):
 
 
 def test_reruns_replace_whole_volumes_in_any_order(spark, tmp_path):
-    gates = [gate(0, number, dbz, site_id=site) for site in "ab" for number, dbz in enumerate([-5.0, 30.0])]
+    gates = [gate(0, n, dbz, site_id=site) for site in "ab" for n, dbz in enumerate([-5.0, 30.0])]
     data_dir = write_tables(
         tmp_path / "in", gates=gates, sweeps=[sweep(), sweep(site_id="b")], radar_sites=[]
     )
@@ -157,5 +162,6 @@ def test_reruns_replace_whole_volumes_in_any_order(spark, tmp_path):
     assert points() == [("a", -5.0), ("a", 30.0), ("b", 30.0)]
     rerun(3, low=50.0)
     assert points() == [("b", 30.0)]
-    settings = stored(spark, folder, rainfall_store.VOLUME_SETTINGS, "site_id", "zr_relation", "min_reflectivity")
+    columns = "site_id", "zr_relation", "min_reflectivity"
+    settings = stored(spark, folder, rainfall_store.VOLUME_SETTINGS, *columns)
     assert settings == [("a", "marshall_palmer", 50.0), ("b", "tropical", 0.0)]
