@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from echofall.storage import files
+
 
 def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``features`` column that Spark ML models read."""
@@ -30,5 +32,5 @@ def fit_and_save(
     training = with_feature_vector(examples, features).select(
         "features", F.col(outcome).cast("double").alias("label")
     )
-    estimator.fit(training).write().overwrite().save(path)
+    estimator.fit(training).save(files.vacated(examples.sparkSession, path))
     return True

@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echofall.storage.scratch import materialize
@@ -65,7 +65,7 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
     )
     lowest = labelled.groupBy("node").agg(F.min("root").alias("component"))
     disagreements = (
-        labelled.join(lowest, "node")
+        labelled.withColumn("component", F.min("root").over(Window.partitionBy("node")))
         .where(F.col("root") != F.col("component"))
         .select(F.col("component").alias("a"), F.col("root").alias("b"))
     )

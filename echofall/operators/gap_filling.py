@@ -19,16 +19,20 @@ from echofall.storage.scratch import materialize
 
 HOLES_PER_TASK = 1_000_000
 
+# Up to this many holes are broadcast to meet the points; more are joined with them by a shuffle.
+MAX_BROADCAST_HOLES = 50_000
+
 _FILL_COLUMNS = [*POINT_KEY, "fill_round", "filled_rate"]
 
 
-def _fill_rim(holes: DataFrame, known: DataFrame, depth: int) -> DataFrame:
+def _fill_rim(holes: DataFrame, known: DataFrame, depth: int, join: str = "merge") -> DataFrame:
     """Give holes that touch a known gate the mean of such gates; the others stay null."""
     sources = known.select(
         *SWEEP_KEY, F.col("ray_idx").alias("to_ray"), F.col("gate_idx").alias("to_gate"), RATE
     )
     rim = (
         with_neighbourhood(holes)
+        .hint(join)
         .join(sources, [*SWEEP_KEY, "to_ray", "to_gate"])
         .groupBy(*GATE_KEY)
         .agg(F.lit(depth).alias("fill_round"), F.avg(RATE).alias("filled_rate"))
@@ -105,10 +109,13 @@ def fill_holes(
         .select(*GATE_KEY, "num_rays"),
         "holes",
     )
-    started = _fill_rim(holes, as_points(gates, settings), depth=1)
-    crowded = holes.groupBy(*SWEEP_KEY).count().where(F.col("count") > holes_per_task)
-    if crowded.isEmpty():
+    per_sweep = holes.groupBy(*SWEEP_KEY).count()
+    total, most = per_sweep.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    join = "broadcast" if total <= MAX_BROADCAST_HOLES else "merge"
+    started = _fill_rim(holes, as_points(gates, settings), depth=1, join=join)
+    if most <= holes_per_task:
         return _finish_in_tasks(started)
+    crowded = per_sweep.where(F.col("count") > holes_per_task)
     started = materialize(started, "hole-rim")
     return _finish_in_tasks(started.join(crowded, SWEEP_KEY, "anti")).unionByName(
         _finish_with_joins(started.join(crowded, SWEEP_KEY, "semi"))

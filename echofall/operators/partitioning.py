@@ -5,20 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Compact rows grow about a hundredfold when they are expanded, so this much is enough for a task.
+_COMPACT_BYTES_PER_TASK = 1 << 20
 
-def task_count(rows: DataFrame) -> int:
-    """The session's shuffle width.
 
-    Adaptive execution merges partitions by their size *before* an explode. Asking for this many
-    explicitly keeps the expensive part, which comes after it, on all cores.
-    """
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size: close for a scan, and far too high for a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def task_count(compact: DataFrame) -> int:
+    """How many tasks should expand these rows: at least all cores, at most the shuffle width.
+
+    Adaptive execution merges partitions by their size *before* an explode. Asking for a number
+    keeps the expensive part, which comes after it, spread out.
+    """
+    spark = compact.sparkSession
+    widest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(estimated_bytes(compact) // _COMPACT_BYTES_PER_TASK, widest)
+    return max(wanted, spark.sparkContext.defaultParallelism)
 
 
 def split_by_arrival(rows: DataFrame, runs: int) -> list[DataFrame]:

@@ -39,16 +39,28 @@ def _tile(ray: Column, gate: Column, tile_size: int) -> Column:
     )
 
 
+def _cells_that_meet(moved: DataFrame, points: DataFrame) -> DataFrame:
+    """The pairs of a cell ``a`` of the moved points and a cell ``b`` that they have landed on."""
+    landed = moved.select(*POINT_KEY, F.col("node").alias("a"))
+    met = points.select(*POINT_KEY, F.col("node").alias("b"))
+    return landed.join(met.hint("merge"), POINT_KEY).select("a", "b").distinct()
+
+
 def _join_across_tiles(labelled: DataFrame, tile_size: int) -> DataFrame:
     """Give the pieces of a cell that lie in different tiles the name of the first."""
     named = labelled.withColumn("node", F.struct(*STORM_CELL_KEY))
+    ray, gate = F.col("ray_idx"), F.col("gate_idx")
+    on_borders = named.where(
+        F.pmod(ray, tile_size).isin(0, tile_size - 1)
+        | F.pmod(gate, tile_size).isin(0, tile_size - 1)
+        | (ray == F.col("num_rays") - 1)
+    )
     reaching_out = (
-        with_neighbourhood(named)
+        with_neighbourhood(on_borders)
         .where(_tile(F.col("to_ray"), F.col("to_gate"), tile_size) > F.col("tile"))
-        .select(*VOLUME_KEY, "to_ray", "to_gate", "node")
-        .toDF(*POINT_KEY, "a")
+        .withColumns({"ray_idx": F.col("to_ray"), "gate_idx": F.col("to_gate")})
     )
-    links = reaching_out.join(named, POINT_KEY).select("a", F.col("node").alias("b")).distinct()
+    links = _cells_that_meet(reaching_out, on_borders)
     cell = F.coalesce("component", "node")
     return named.join(connected_components(links), "node", "left").withColumns(
         {"first_ray": cell["first_ray"], "first_gate": cell["first_gate"]}
@@ -99,29 +111,29 @@ def describe_cells(labelled: DataFrame) -> DataFrame:
 
 def _links_to_next_scan(named: DataFrame, chosen: DataFrame) -> DataFrame:
     """The pairs of a cell ``a`` and a cell ``b`` of the site's next scan that share a gate."""
-    successors = successive_volumes(chosen).where(
-        F.col("next_time") <= F.col("volume_time") + minutes(MAX_TRACK_STEP_MINUTES)
-    )
-    carried_forward = (
-        named.join(successors, VOLUME_KEY)
-        .select("site_id", "next_time", "ray_idx", "gate_idx", "node")
-        .toDF(*POINT_KEY, "a")
-    )
-    return carried_forward.join(named, POINT_KEY).select("a", F.col("node").alias("b")).distinct()
+    soon_enough = F.col("next_time") <= F.col("volume_time") + minutes(MAX_TRACK_STEP_MINUTES)
+    successors = successive_volumes(chosen).where(soon_enough).hint("shuffle_hash")
+    moved_on = named.join(successors, VOLUME_KEY).withColumn("volume_time", F.col("next_time"))
+    return _cells_that_meet(moved_on, named)
 
 
 def track_storms(labelled: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row per track: the cells that overlap from scan to scan, through splits and mergers."""
     named = labelled.withColumn("node", F.struct(*STORM_CELL_KEY))
     links = materialize(_links_to_next_scan(named, chosen), "storm-links")
-    later = links.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("later_cells"))
-    earlier = links.groupBy(F.col("b").alias("node")).agg(F.count("*").alias("earlier_cells"))
+    degrees = (
+        links.select(F.posexplode(F.array("a", "b")).alias("end", "node"))
+        .groupBy("node")
+        .agg(
+            F.count_if(F.col("end") == 0).alias("later_cells"),
+            F.count_if(F.col("end") == 1).alias("earlier_cells"),
+        )
+    )
     tracks = (
         named.groupBy("node")
         .agg(*rate_summary())
-        .join(connected_components(links), "node", "left")
-        .join(later, "node", "left")
-        .join(earlier, "node", "left")
+        .join(connected_components(links).hint("merge"), "node", "left")
+        .join(degrees.hint("merge"), "node", "left")
         .groupBy(F.coalesce("component", "node").alias("first_cell"))
         .agg(
             F.max("node.volume_time").alias("end_time"),

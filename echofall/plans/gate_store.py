@@ -64,7 +64,7 @@ def upsert_deliveries(deliveries: DataFrame, sites: DataFrame | None, folder: st
     order = ["volume_time", *FILE_KEY]
     sweep_files = (
         with_site(winners, sites, BEAM_SITE_COLUMNS)
-        .repartitionByRange(task_count(winners), *order)
+        .repartitionByRange(task_count(fresh), *order)
         .sortWithinPartitions(*order)
     )
     store.append(GATES, decode_gates(sweep_files), arranged=True)

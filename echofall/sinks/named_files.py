@@ -62,11 +62,11 @@ def write_named_files(parts: DataFrame, folder: str) -> int:
     """Write rows of ``name`` and ``content`` as files below a folder; return how many there were.
 
     A row with a null name continues the file of the row before it, so a large file never has to be
-    one value. Files of the same name are replaced and others are left alone. ``_written.json``
-    appears once all are complete.
+    one value. The folder takes the place of an earlier run's, and ``_written.json`` appears in it
+    once all files are complete.
     """
     spark = parts.sparkSession
-    write = partial(_write_partition, folder=files.qualified(spark, folder))
+    write = partial(_write_partition, folder=files.qualified(spark, files.vacated(spark, folder)))
     totals = (
         parts.select("name", F.col("content").cast("binary"))
         .mapInArrow(write, "size_bytes bigint")

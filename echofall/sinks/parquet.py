@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from collections.abc import Iterable
+from datetime import date, datetime, timezone
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,8 +51,9 @@ def described(name: str) -> Column:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a result table in place of an earlier run's, and return it as read back."""
-    rows.select(*map(described, rows.columns)).write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    rows.select(*map(described, rows.columns)).write.parquet(files.vacated(spark, path))
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_by_date(rows: DataFrame, path: str, *outer_partitions: str) -> DataFrame:
@@ -62,17 +64,55 @@ def write_by_date(rows: DataFrame, path: str, *outer_partitions: str) -> DataFra
     partitions = [*outer_partitions, "volume_date"]
     volume_date = F.to_date("volume_time").alias("volume_date")
     dated = rows.select(*map(described, rows.columns), volume_date)
-    dated.hint("rebalance", *partitions).write.parquet(path, "overwrite", partitions)
+    writer = dated.hint("rebalance", *partitions).write.partitionBy(partitions)
+    writer.parquet(files.vacated(rows.sparkSession, path))
     return rows.sparkSession.read.schema(dated.schema).parquet(path).select(*rows.columns)
 
 
-def gate_table_rows(gates: DataFrame, *extra: str) -> DataFrame:
+def _gate_table_rows(gates: DataFrame, *extra: str) -> DataFrame:
     """The gate table's columns, described. Gates carry their date and their sweep's columns."""
     return gates.select(*map(described, StructType.fromDDL(GATE_TABLE_SCHEMA).names), *extra)
 
 
+def write_gate_table(gates: DataFrame, path: str) -> None:
+    """Write gates that are already grouped by date and moment, in place of an earlier run's."""
+    writer = _gate_table_rows(gates).write.partitionBy(GATE_PARTITIONS)
+    writer.parquet(files.vacated(gates.sparkSession, path))
+
+
+def publish_gate_days(gates: DataFrame, root: str, also_days: Iterable[date] = ()) -> None:
+    """Write gates to the gate table ``<root>/table=<name>`` that their ``table`` column names.
+
+    Every day that has gates, and each of ``also_days``, is replaced as a whole in all the tables.
+    Other days stay as they are, and nothing is touched until the new files are complete.
+    """
+    spark, partitions = gates.sparkSession, ["table", *GATE_PARTITIONS]
+    rows = _gate_table_rows(gates, "table").hint("rebalance", *partitions)
+    if not files.exists(spark, root):
+        rows.write.parquet(root, partitionBy=partitions)
+        return
+
+    draft = f"{files.make_temporary_folder(spark, root, '_draft')}/tables"
+    rows.write.parquet(draft, partitionBy=partitions)
+
+    def day_folders(parent: str) -> list[tuple[str, str]]:
+        return [
+            (table, day)
+            for table in files.list_names(spark, parent, "table=")
+            for day in files.list_names(spark, f"{parent}/{table}", "volume_date=")
+        ]
+
+    written = day_folders(draft)
+    days = {day for _, day in written} | {f"volume_date={day}" for day in also_days}
+    for table, day in day_folders(root):
+        if day in days:
+            files.vacated(spark, f"{root}/{table}/{day}", keep_below=root)
+    for table, day in written:
+        files.move(spark, f"{draft}/{table}/{day}", f"{root}/{table}/{day}")
+
+
 def read_gate_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored gate table. Filters on ``volume_date`` and ``moment`` skip whole folders."""
     stored = spark.read.schema(GATE_TABLE_SCHEMA).parquet(files.require(spark, path, "gate table"))
     # Spark reads the folder of an empty string back as null.
-    return gate_table_rows(stored.fillna({"moment": ""}))
+    return _gate_table_rows(stored.fillna({"moment": ""}))

@@ -1,4 +1,4 @@
-"""Small metadata files on whatever file system Spark is configured for."""
+"""Folders and small metadata files on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -33,12 +33,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names directly inside a folder; none if the folder does not exist."""
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that begin with ``prefix``; none if there is no such folder."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
@@ -50,6 +51,28 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; fail if the new name is taken."""
+    file_system, location = _resolve(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(f"{target} was written by another run")
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
+def vacated(spark: SparkSession, path: str, keep_below: str | None = None) -> str:
+    """The path, free to be written. What was there is not deleted but moved to ``_replaced``.
+
+    That folder lies beside the path or in ``keep_below``, and is left for a retention job to clear.
+    """
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        parent = keep_below or file_system.makeQualified(location).getParent().toString()
+        move(spark, path, f"{parent}/_replaced/{uuid.uuid4().hex}/{location.getName()}")
+    return path
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a JSON file; None if the file is missing or was not written to its end."""
     file_system, location = _resolve(spark, path)
@@ -78,12 +101,4 @@ def publish_json(spark: SparkSession, folder: str, name: str, content: Any) -> N
     """Make a new JSON file appear whole or not at all; fail if the name is taken."""
     draft = f"{folder}/draft-{uuid.uuid4().hex}"
     write_json(spark, draft, content)
-    file_system, target = _resolve(spark, f"{folder}/{name}")
-    if file_system.exists(target) or not file_system.rename(_resolve(spark, draft)[1], target):
-        raise FileExistsError(f"{folder}/{name} was written by another run")
-
-
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    move(spark, draft, f"{folder}/{name}")

@@ -61,7 +61,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        names = [name for name in files.list_names(spark, self._commits) if name.endswith(".json")]
+        names = files.list_names(spark, self._commits, "version-")
         state = {"version": 0, "batch_id": -1, "tables": {}}
         if names:
             state = files.read_json(spark, f"{self._commits}/{names[-1]}")
@@ -112,7 +112,7 @@ class TableStore:
         self.version += 1
         self.batch_id = self.batch_id if batch_id is None else batch_id
         state = {"version": self.version, "batch_id": self.batch_id, "tables": self._tables}
-        files.publish_json(self._spark, self._commits, f"{self.version:012d}.json", state)
+        files.publish_json(self._spark, self._commits, f"version-{self.version:012d}.json", state)
 
     def unused_folders(self, table: StoredTable) -> list[str]:
         """Folders of replaced or abandoned rows, for a retention job to clear between runs."""
@@ -132,12 +132,8 @@ class TableStore:
         return self._spark.createDataFrame([], table.schema).limit(0)
 
     def _partition_folders(self, write: str) -> dict[str, str]:
-        names = files.list_names(self._spark, f"{self._folder}/{write}")
-        return {
-            name.removeprefix("part="): f"{write}/{name}"
-            for name in names
-            if name.startswith("part=")
-        }
+        names = files.list_names(self._spark, f"{self._folder}/{write}", "part=")
+        return {name.removeprefix("part="): f"{write}/{name}" for name in names}
 
     def _write(
         self, table: StoredTable, rows: DataFrame, replacing: Sequence[str], arranged: bool

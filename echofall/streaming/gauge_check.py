@@ -26,7 +26,7 @@ from echofall.operators.gauges import (
 from echofall.operators.geolocation import BEAM_SITE_COLUMNS
 from echofall.operators.sites import with_site
 from echofall.sources.tables import read_table
-from echofall.storage.scratch import output_folder
+from echofall.storage.scratch import materialize, output_folder
 from echofall.storage.store import DerivedTable, StoredTable, TableStore
 from echofall.streaming.product import LiveProduct
 from echofall.streaming.ray_rain import banded_rate, low_rays
@@ -129,7 +129,8 @@ def both_streams(rays: DataFrame, messages: DataFrame) -> DataFrame:
 
 def gauge_check_product(gauges: DataFrame, sites: DataFrame | None) -> LiveProduct:
     """The live check for a network of gauges and radars; start it on ``both_streams``."""
-    return LiveProduct(_CHECKS.result, partial(_update, sights=sight_lines(gauges, sites)))
+    sights = materialize(sight_lines(gauges, sites), "sight-lines")
+    return LiveProduct(_CHECKS.result, partial(_update, sights=sights))
 
 
 def stream_gauge_check(

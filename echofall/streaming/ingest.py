@@ -1,7 +1,7 @@
 """Turning raw volume files into rainfall points as they arrive.
 
 The three outputs only grow, so they are plain Parquet tables with one folder per batch. A batch
-that comes again after a stop overwrites its own folders, which makes every file count exactly once.
+that comes again after a stop replaces its own folders, which makes every file count exactly once.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echofall.operators.partitioning import task_count
+from echofall.operators.partitioning import estimated_bytes, task_count
 from echofall.sources.tables import SCHEMAS, read_table
 from echofall.storage import files
 from echofall.storage.scratch import output_folder
@@ -35,13 +35,13 @@ def replay_table(
 
     def cut_into_files() -> None:
         rows = read_table(spark, data_dir, table)
-        size = files.size_bytes(spark, f"{data_dir}/{table}.parquet")
-        pieces = batches * min(1 + size // (batches * _MIN_FILE_BYTES), task_count(rows))
+        worthwhile = 1 + estimated_bytes(rows) // (batches * _MIN_FILE_BYTES)
+        pieces = batches * min(worthwhile, task_count(rows))
         rows_per_file = math.ceil(rows.count() / pieces)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(copy, "overwrite")
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(files.vacated(spark, copy))
 
     run_stage(spark, folder, f"replay-{table}", {}, cut_into_files)
-    written = sum(name.endswith(".parquet") for name in files.list_names(spark, copy))
+    written = len(files.list_names(spark, copy, "part-"))
     return watch_table(spark, copy, table, math.ceil(written / batches))
 
 
