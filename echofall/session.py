@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds jars to its session, and without a class loader per session code compiles faster.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

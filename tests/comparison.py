@@ -21,7 +21,7 @@ def run_statement(name: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 source = f"{path}/**/*.parquet" if path.is_dir() else path
-                database.read_parquet(str(source), hive_partitioning=False).create(table)
+                database.read_parquet(str(source), hive_partitioning=False).create_view(table)
         return database.sql(statement(name)).to_arrow_table()
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from echofall.jobs import JOBS
 from echofall.session import build_session
 from echofall.sources.tables import SCHEMAS
 from tests.awkward_network import awkward_tables
@@ -21,7 +23,10 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -48,6 +53,30 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """A function that gives a job's result on a set of tables, as an Arrow table.
+
+    A small job leaves most cores idle. So all that the module's selected tests name in their
+    parameters ``job`` and ``tables`` are run side by side first. A job's error comes up in its test.
+    """
+
+    def run(job: str, folder: str):
+        return JOBS[job](spark, folder).toArrow()
+
+    cases = [
+        (test.callspec.params["job"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.module is request.module and "result_of" in test.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = {
+            (job, tables): pool.submit(run, job, request.getfixturevalue(f"{tables}_dir"))
+            for job, tables in cases
+        }
+    return lambda job, tables: results[job, tables].result()
+
+
 @pytest.fixture
 def with_conf(spark):
     """A function that changes session settings until the test ends."""

@@ -8,12 +8,13 @@ from echofall.sql_statements import has_statement
 from tests.comparison import run_statement
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables_keeps_its_columns(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    assert result.collect() == []
-    if has_statement(name):
-        assert result.columns == run_statement(name, empty_dir).column_names
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("job", JOBS)
+def test_job_on_empty_tables_keeps_its_columns(result_of, empty_dir, job, tables):
+    result = result_of(job, tables)
+    assert result.num_rows == 0
+    if has_statement(job):
+        assert result.column_names == run_statement(job, empty_dir).column_names
 
 
 def test_missing_table_is_named(spark, tmp_path):

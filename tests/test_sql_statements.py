@@ -7,8 +7,9 @@ from echofall.sql_statements import has_statement
 from tests.comparison import assert_same_rows, run_statement
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
-def test_job_matches_its_statement(spark, data_dir, name):
-    expected = run_statement(name, data_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("job", [name for name in JOBS if has_statement(name)])
+def test_job_matches_its_statement(request, result_of, job, tables):
+    expected = run_statement(job, request.getfixturevalue(f"{tables}_dir"))
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(result_of(job, tables), expected)
