@@ -32,5 +32,6 @@ def fit_and_save(
     training = with_feature_vector(examples, features).select(
         "features", F.col(outcome).cast("double").alias("label")
     )
-    estimator.fit(training).save(files.vacated(examples.sparkSession, path))
+    with files.replacing(examples.sparkSession, path) as target:
+        estimator.fit(training).save(target)
     return True

@@ -66,12 +66,13 @@ def write_named_files(parts: DataFrame, folder: str) -> int:
     once all files are complete.
     """
     spark = parts.sparkSession
-    write = partial(_write_partition, folder=files.qualified(spark, files.vacated(spark, folder)))
-    totals = (
-        parts.select("name", F.col("content").cast("binary"))
-        .mapInArrow(write, "size_bytes bigint")
-        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
-        .first()
-    )
-    files.write_json(spark, f"{folder}/_written.json", totals.asDict())
+    with files.replacing(spark, folder) as target:
+        write = partial(_write_partition, folder=files.qualified(spark, target))
+        totals = (
+            parts.select("name", F.col("content").cast("binary"))
+            .mapInArrow(write, "size_bytes bigint")
+            .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
+            .first()
+        )
+        files.write_json(spark, f"{target}/_written.json", totals.asDict())
     return totals["files"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timezone
 from typing import Any
 
@@ -49,11 +49,15 @@ def described(name: str) -> Column:
     return F.col(name).alias(name, metadata=COLUMN_ATTRIBUTES.get(name))
 
 
+def _write(rows: DataFrame, path: str, partitions: Sequence[str] = ()) -> None:
+    with files.replacing(rows.sparkSession, path) as target:
+        rows.write.partitionBy(*partitions).parquet(target)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a result table in place of an earlier run's, and return it as read back."""
-    spark = rows.sparkSession
-    rows.select(*map(described, rows.columns)).write.parquet(files.vacated(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    _write(rows.select(*map(described, rows.columns)), path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_by_date(rows: DataFrame, path: str, *outer_partitions: str) -> DataFrame:
@@ -64,8 +68,7 @@ def write_by_date(rows: DataFrame, path: str, *outer_partitions: str) -> DataFra
     partitions = [*outer_partitions, "volume_date"]
     volume_date = F.to_date("volume_time").alias("volume_date")
     dated = rows.select(*map(described, rows.columns), volume_date)
-    writer = dated.hint("rebalance", *partitions).write.partitionBy(partitions)
-    writer.parquet(files.vacated(rows.sparkSession, path))
+    _write(dated.hint("rebalance", *partitions), path, partitions)
     return rows.sparkSession.read.schema(dated.schema).parquet(path).select(*rows.columns)
 
 
@@ -76,8 +79,7 @@ def _gate_table_rows(gates: DataFrame, *extra: str) -> DataFrame:
 
 def write_gate_table(gates: DataFrame, path: str) -> None:
     """Write gates that are already grouped by date and moment, in place of an earlier run's."""
-    writer = _gate_table_rows(gates).write.partitionBy(GATE_PARTITIONS)
-    writer.parquet(files.vacated(gates.sparkSession, path))
+    _write(_gate_table_rows(gates), path, GATE_PARTITIONS)
 
 
 def publish_gate_days(gates: DataFrame, root: str, also_days: Iterable[date] = ()) -> None:
@@ -106,7 +108,7 @@ def publish_gate_days(gates: DataFrame, root: str, also_days: Iterable[date] = (
     days = {day for _, day in written} | {f"volume_date={day}" for day in also_days}
     for table, day in day_folders(root):
         if day in days:
-            files.vacated(spark, f"{root}/{table}/{day}", keep_below=root)
+            files.set_aside(spark, root, f"{table}/{day}")
     for table, day in written:
         files.move(spark, f"{draft}/{table}/{day}", f"{root}/{table}/{day}")
 

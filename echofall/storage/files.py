@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -61,16 +63,25 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
-def vacated(spark: SparkSession, path: str, keep_below: str | None = None) -> str:
-    """The path, free to be written. What was there is not deleted but moved to ``_replaced``.
+def set_aside(spark: SparkSession, folder: str, name: str) -> None:
+    """Move earlier output into the folder's ``_replaced``, where a retention job can clear it."""
+    move(spark, f"{folder}/{name}", f"{folder}/_replaced/{uuid.uuid4().hex}/{name}")
 
-    That folder lies beside the path or in ``keep_below``, and is left for a retention job to clear.
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Where to write output that is to end up at ``path``.
+
+    Earlier output stays in place until the new is complete, and is then set aside, not deleted.
     """
-    file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        parent = keep_below or file_system.makeQualified(location).getParent().toString()
-        move(spark, path, f"{parent}/_replaced/{uuid.uuid4().hex}/{location.getName()}")
-    return path
+    if not exists(spark, path):
+        yield path
+        return
+    folder, _, name = qualified(spark, path).rpartition("/")
+    draft = f"{make_temporary_folder(spark, folder, '_draft')}/{name}"
+    yield draft
+    set_aside(spark, folder, name)
+    move(spark, draft, path)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -38,7 +38,8 @@ def replay_table(
         worthwhile = 1 + estimated_bytes(rows) // (batches * _MIN_FILE_BYTES)
         pieces = batches * min(worthwhile, task_count(rows))
         rows_per_file = math.ceil(rows.count() / pieces)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(files.vacated(spark, copy))
+        with files.replacing(spark, copy) as target:
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(target)
 
     run_stage(spark, folder, f"replay-{table}", {}, cut_into_files)
     written = len(files.list_names(spark, copy, "part-"))

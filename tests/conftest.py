@@ -58,7 +58,7 @@ def result_of(spark, request):
     """A function that gives a job's result on a set of tables, as an Arrow table.
 
     A small job leaves most cores idle. So all that the module's selected tests name in their
-    parameters ``job`` and ``tables`` are run side by side first. A job's error comes up in its test.
+    parameters ``job`` and ``tables`` are run side by side first. An error shows in its own test.
     """
 
     def run(job: str, folder: str):

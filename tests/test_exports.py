@@ -6,8 +6,12 @@ from datetime import date, datetime
 from itertools import groupby
 from operator import itemgetter
 
+import pytest
+from pyspark.sql import functions as F
+
 from echofall import RainSettings
 from echofall.plans import archive, rainfall
+from echofall.sinks.parquet import write_table
 from tests.builders import INF, NAN, at, dicts, gate, sweep, write_tables
 from tests.comparison import run_statement
 
@@ -71,6 +75,20 @@ def test_table_and_report_name_the_settings_in_effect(spark, tmp_path):
     assert (report.zr_relation, report.min_reflectivity) == ("marshall_palmer", -10)
 
 
+def test_a_failed_rerun_leaves_the_earlier_output_in_place(spark, tmp_path):
+    path = f"{tmp_path}/numbers.parquet"
+    write_table(spark.range(3), path)
+    with pytest.raises(Exception, match="lost"):
+        write_table(spark.range(5).select(F.raise_error("lost").cast("bigint").alias("id")), path)
+    assert write_table(spark.read.parquet(path).where("id > 0"), path).count() == 2
+
+
+def test_a_rerun_drops_the_document_of_a_volume_that_has_no_points_left(spark, tmp_path):
+    data_dir = one_volume(tmp_path / "in")
+    assert rainfall.geojson_export(spark, data_dir, str(tmp_path)).count() == 2
+    assert rainfall.geojson_export(spark, data_dir, str(tmp_path), RainSettings(1, 2)).count() == 0
+
+
 def test_records_document(spark, tmp_path):
     rainfall.export_json(spark, one_volume(tmp_path / "in"), str(tmp_path), format_type="unknown")
     (document,) = load_documents(tmp_path / "records")
