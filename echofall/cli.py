@@ -62,10 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
             elif parameter.name != "output_dir":
                 _add_defaulted(command, parameter.name, parameter.default)
         command.add_argument(
-            "--output",
-            dest="output_dir",
-            required=name in FOLDER_JOBS,
-            help="folder for what the job writes; without it the result is only shown",
+            "--output", dest="output_dir", required=name in FOLDER_JOBS, help="folder to write to"
         )
     return parser
 

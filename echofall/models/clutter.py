@@ -19,6 +19,7 @@ from echofall.models.training import fit_and_save, has_both_outcomes, with_featu
 from echofall.operators.echoes import SITE_GATE_KEY, STRONG_DBZ, over_neighbourhoods
 from echofall.operators.surface import lowest_sweeps, of_sweeps, rain_points, reflectivity_only
 from echofall.settings import RainSettings
+from echofall.storage.scratch import materialize
 
 FEATURES = (
     DBZ,
@@ -69,7 +70,7 @@ def describe_points(gates: DataFrame, sweeps: DataFrame, settings: RainSettings)
     }
     return (
         surroundings.join(aloft.hint("merge"), POINT_KEY, "left")
-        .join(history, SITE_GATE_KEY)
+        .join(materialize(history, "gate-history"), SITE_GATE_KEY)
         .withColumns(contrasts)
         .select(*GATE_KEY, *FEATURES)
     )

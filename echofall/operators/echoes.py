@@ -13,6 +13,7 @@ from echofall.functions.reflectivity import intensity_category, linear_z, rain_r
 from echofall.operators.neighbours import with_neighbourhood
 from echofall.operators.surface import as_surface, of_sweeps, reflectivity_only, subtotals
 from echofall.settings import RainSettings
+from echofall.storage.scratch import materialize
 
 SITE_GATE_KEY = ["site_id", "ray_idx", "gate_idx"]
 
@@ -99,7 +100,9 @@ def with_verdict(points: DataFrame, clutter_map: DataFrame) -> DataFrame:
     carried = ("latitude", "longitude", "elevation_angle", "timestamp")
     neighbours = (F.count("*") - 1).alias("neighbours")
     counted = over_neighbourhoods(points, *map(own, carried), neighbours)
-    clutter = clutter_map.where("is_clutter").select(*SITE_GATE_KEY, "is_clutter")
+    clutter = materialize(
+        clutter_map.where("is_clutter").select(*SITE_GATE_KEY, "is_clutter"), "clutter"
+    )
     verdict = (
         F.when(F.col("is_clutter"), "clutter")
         .when(F.col("neighbours") < MIN_NEIGHBOURS, "speck")

@@ -12,7 +12,7 @@ from echofall.functions.reflectivity import intensity_category, lookup_relation,
 from echofall.operators.partitioning import task_count
 from echofall.operators.sites import with_site
 from echofall.operators.surface import RAINFALL_COLUMNS, with_altitude
-from echofall.settings import DEFAULT_RAIN
+from echofall.settings import DEFAULT_FORMAT, DEFAULT_RAIN, JSON_FORMATS
 
 # The requests for one volume are served in shares of about this many, each by a task of its own.
 REQUESTS_PER_SHARE = 16
@@ -23,7 +23,8 @@ SHARE_KEY = [*VOLUME_KEY, "share"]
 def effective_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with defaults in the place of missing ends and unknown names."""
     relation = lookup_relation("zr_relation")
-    format_type = F.col("format_type")
+    asked_format = F.col("format_type")
+    format_type = F.when(asked_format.isin(*JSON_FORMATS), asked_format).otherwise(DEFAULT_FORMAT)
     lowest, highest = DEFAULT_RAIN.min_reflectivity, DEFAULT_RAIN.max_reflectivity
     return requests.distinct().withColumns(
         {
@@ -32,9 +33,7 @@ def effective_requests(requests: DataFrame) -> DataFrame:
             "zr_relation": relation["name"],
             "zr_a": relation["a"],
             "zr_b": relation["b"],
-            "format_type": F.when(format_type.isin("geojson", "summary"), format_type).otherwise(
-                "records"
-            ),
+            "format_type": format_type,
         }
     )
 

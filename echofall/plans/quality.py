@@ -35,7 +35,8 @@ def despeckled_rainfall(
     """Clean the rainfall points of clutter and isolated specks, and report what was removed.
 
     In ``despeckled.parquet``, the folder ``verdict=kept`` is the cleaned table, and the removed
-    points lie beside it under ``verdict=clutter`` and ``verdict=speck``.
+    points lie beside it under ``verdict=clutter`` and ``verdict=speck``. The site table is not
+    read, so the points have no altitude.
     """
     archive = Archive(spark, data_dir, settings)
     points = echoes.with_verdict(archive.points(), clutter_map(spark, data_dir))

@@ -12,7 +12,14 @@ from echofall.operators import export_requests
 from echofall.operators.statistics import volume_report
 from echofall.operators.surface import estimate_rainfall, with_altitude
 from echofall.plans.inputs import Archive
-from echofall.settings import DEFAULT_SITE, OPERATIONAL_RAIN, RainSettings, SiteSettings
+from echofall.settings import (
+    DEFAULT_FORMAT,
+    DEFAULT_SITE,
+    JSON_FORMATS,
+    OPERATIONAL_RAIN,
+    RainSettings,
+    SiteSettings,
+)
 from echofall.sinks import documents
 from echofall.sinks.csv_files import write_rainfall_csv, write_summary_csv
 from echofall.sinks.named_files import in_site_folder
@@ -109,7 +116,7 @@ def export_json(
     data_dir: str,
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
-    format_type: str = documents.DEFAULT_FORMAT,
+    format_type: str = DEFAULT_FORMAT,
 ) -> str:
     """Write one document per volume with points, and return the folder that holds them."""
     format_type = documents.effective_format(format_type)
@@ -179,7 +186,7 @@ def requested_exports(
         archive.gates, archive.chosen, archive.table("radar_sites"), requests
     )
     points = export_requests.requested_points(materialize(echoes, "requested-echoes"), requests)
-    for format_type in documents.FILE_ENDINGS:
+    for format_type in JSON_FORMATS:
         of_format = points.where(F.col("format_type") == format_type)
         path = f"{folder}/requests/{format_type}"
         documents.write_documents(of_format, path, format_type, _ONE_PER_REQUEST)

@@ -12,14 +12,14 @@ from echofall.operators.surface import RAINFALL_SCHEMA
 from echofall.plans.inputs import Archive
 from echofall.plans.rainfall import settings_columns
 from echofall.storage.scratch import materialize, output_folder
-from echofall.storage.store import StoredTable, TableStore, by_day
+from echofall.storage.store import StoredTable, TableStore, by_day, by_month
 
 RAINFALL = StoredTable("rainfall", RAINFALL_SCHEMA, by_day("volume_time"))
 VOLUME_SETTINGS = StoredTable(
     "volume_settings",
     """site_id string, volume_time timestamp_ntz, zr_relation string, min_reflectivity double,
     max_reflectivity double, request_id bigint, requested_at timestamp_ntz""",
-    by_day("volume_time"),
+    by_month("volume_time"),
 )
 
 
@@ -60,7 +60,7 @@ def apply_reruns(requests: DataFrame, archive: Archive, folder: str) -> None:
     ).join(reruns, VOLUME_KEY)
     volumes = reruns.select(*VOLUME_KEY)
     store.upsert(RAINFALL, volumes, export_requests.apply_own_settings(echoes), days)
-    store.upsert(VOLUME_SETTINGS, volumes, reruns, days)
+    store.upsert(VOLUME_SETTINGS, volumes, reruns, VOLUME_SETTINGS.partitions_of(reruns))
     store.commit()
 
 

@@ -16,6 +16,9 @@ ZR_RELATIONS = {
 }
 DEFAULT_RELATION = "marshall_palmer"
 
+JSON_FORMATS = ("records", "geojson", "summary")
+DEFAULT_FORMAT = "records"
+
 # Raw files do not state their elevation, so their sweeps are taken to be at this angle in degrees.
 DEFAULT_ELEVATION = 0.5
 

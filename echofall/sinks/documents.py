@@ -21,9 +21,8 @@ from echofall.operators.surface import RAINFALL_COLUMNS, RAINFALL_SCHEMA
 from echofall.sinks.csv_files import EXPORT_DECIMALS
 from echofall.sinks.named_files import volume_file_name, write_named_files
 from echofall.sinks.parquet import created_now
+from echofall.settings import DEFAULT_FORMAT, JSON_FORMATS
 
-DEFAULT_FORMAT = "records"
-FILE_ENDINGS = {"records": ".json", "geojson": ".geojson", "summary": ".json"}
 SAMPLE_POINTS = 10
 ELEVATION_DECIMALS = 2
 
@@ -90,7 +89,8 @@ def collection_lines(
     return (
         items.withColumns({"line": F.row_number().over(ordered), "total": F.count("*").over(whole)})
         .sortWithinPartitions(*key, *order)
-        .select(F.when(is_first, name).alias("name"), content.alias("content"))
+        .select(F.when(is_first, name), content, is_last)
+        .toDF("name", "content", "is_last")
     )
 
 
@@ -182,7 +182,7 @@ _LINE_BUILDERS = {"records": _records, "geojson": _geojson, "summary": _summary}
 
 def effective_format(format_type: str) -> str:
     """The format itself if it is known, else ``records``."""
-    return format_type if format_type in _LINE_BUILDERS else DEFAULT_FORMAT
+    return format_type if format_type in JSON_FORMATS else DEFAULT_FORMAT
 
 
 def write_documents(
@@ -197,7 +197,7 @@ def write_documents(
     ``zr_relation``, ``min_reflectivity`` and ``max_reflectivity`` that they were made with.
     """
     format_type = effective_format(format_type)
-    name = layout.file_name(FILE_ENDINGS[format_type])
+    name = layout.file_name(".geojson" if format_type == "geojson" else ".json")
     return write_named_files(_LINE_BUILDERS[format_type](points, layout, name), folder)
 
 

@@ -53,7 +53,12 @@ def _write_partition(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator
         draft = f"{parent}/.{uuid.uuid4().hex}"
         file_system.create_dir(parent)
         with file_system.open_output_stream(draft) as stream:
-            sizes.append(sum(stream.write(_joined(piece["content"])) for piece in pieces))
+            for piece in pieces:
+                stream.write(_joined(piece["content"]))
+            sizes.append(stream.tell())
+        # When a task fails or is killed, its rows simply end, as if there had been no more.
+        if not piece["is_last"][-1].as_py():
+            raise EOFError(f"The content of {name} was cut off")
         file_system.move(draft, f"{root}/{name}")
     yield pa.record_batch([pa.array(sizes, pa.int64())], ["size_bytes"])
 
@@ -61,15 +66,15 @@ def _write_partition(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator
 def write_named_files(parts: DataFrame, folder: str) -> int:
     """Write rows of ``name`` and ``content`` as files below a folder; return how many there were.
 
-    A row with a null name continues the file of the row before it, so a large file never has to be
-    one value. The folder takes the place of an earlier run's, and ``_written.json`` appears in it
-    once all files are complete.
+    A row with a null name continues the file of the row before it, up to the row marked
+    ``is_last``, so a large file never has to be one value. The folder takes the place of an earlier
+    run's, and ``_written.json`` appears in it once all files are complete.
     """
     spark = parts.sparkSession
     with files.replacing(spark, folder) as target:
         write = partial(_write_partition, folder=files.qualified(spark, target))
         totals = (
-            parts.select("name", F.col("content").cast("binary"))
+            parts.select("name", F.col("content").cast("binary"), "is_last")
             .mapInArrow(write, "size_bytes bigint")
             .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
             .first()

@@ -22,4 +22,5 @@ def write_volume_folder(deliveries: DataFrame, folder: str) -> int:
             F.left(F.url_encode("file_name"), F.lit(_MAX_NAME_LENGTH)),
         )
     )
-    return write_named_files(deliveries.select(name.alias("name"), "content"), folder)
+    parts = deliveries.select(name.alias("name"), "content", F.lit(True).alias("is_last"))
+    return write_named_files(parts, folder)

@@ -56,16 +56,15 @@ def sight_lines(gauges: DataFrame, sites: DataFrame | None) -> DataFrame:
 
 
 def beams_over_gauges(rays: DataFrame, sights: DataFrame) -> DataFrame:
-    """Each low ray with every gauge that it points at, and its ``rate`` at the gauge's distance.
-
-    The ray over a gauge is worked out once per sweep shape, so rays meet gauges in an equi-join.
-    """
-    rays = low_rays(rays).where(F.col("num_rays") > 0)
-    ray_idx = F.pmod(floor_int(F.col("bearing") * F.col("num_rays") / 360 + 0.5), F.col("num_rays"))
-    aims = rays.select("site_id", "num_rays").distinct().join(sights, "site_id")
+    """Each low ray with every gauge that it points at, and its ``rate`` at the gauge's distance."""
+    num_rays = F.col("num_rays")
+    ray_over_gauge = F.pmod(floor_int(F.col("bearing") * num_rays / 360 + 0.5), num_rays)
     gate_idx = floor_int(F.col("distance") * (F.col("num_gates") - 1) / F.col("max_range_km") + 0.5)
     return (
-        rays.join(aims.withColumn("ray_idx", ray_idx), ["site_id", "num_rays", "ray_idx"])
+        low_rays(rays)
+        .where(num_rays > 0)
+        .join(sights, "site_id")
+        .where(F.col("ray_idx") == ray_over_gauge)
         .withColumn("dbz", code_to_dbz(F.get("codes", gate_idx)))
         .withColumn("rate", F.coalesce(banded_rate(F.col("dbz")), F.lit(0.0)))
         .select("gauge_id", *RAY_KEY, "ray_time", "rate")

@@ -7,10 +7,12 @@ from itertools import groupby
 from operator import itemgetter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from echofall import RainSettings
 from echofall.plans import archive, rainfall
+from echofall.sinks.named_files import write_named_files
 from echofall.sinks.parquet import write_table
 from tests.builders import INF, NAN, at, dicts, gate, sweep, write_tables
 from tests.comparison import run_statement
@@ -78,11 +80,24 @@ def test_table_and_report_name_the_settings_in_effect(spark, tmp_path):
 def test_a_failed_rerun_leaves_the_earlier_output_in_place(spark, tmp_path):
     path = f"{tmp_path}/numbers.parquet"
     write_table(spark.range(3), path)
-    with pytest.raises(Exception, match="lost"):
-        write_table(spark.range(5).select(F.raise_error("lost").cast("bigint").alias("id")), path)
+    failing = F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("lost")))
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        write_table(spark.range(5).withColumn("id", failing), path)
     assert write_table(spark.read.parquet(path).where("id > 0"), path).count() == 2
 
 
+def test_a_task_that_dies_leaves_no_half_file_in_view(spark, tmp_path):
+    line = F.col("id")
+    parts = spark.range(0, 60_000, numPartitions=1).select(
+        F.when(line == 0, "whole.txt").when(line == 5, "half.txt").alias("name"),
+        F.when(line < 50_000, F.repeat(F.lit("x"), 100)).otherwise(F.raise_error(F.lit("lost"))),
+        line.isin(4, 59_999),
+    )
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        write_named_files(parts.toDF("name", "content", "is_last"), f"{tmp_path}/out")
+    assert {path.name for path in tmp_path.glob("out/[!.]*")} <= {"whole.txt"}
+
+
 def test_a_rerun_drops_the_document_of_a_volume_that_has_no_points_left(spark, tmp_path):
     data_dir = one_volume(tmp_path / "in")
     assert rainfall.geojson_export(spark, data_dir, str(tmp_path)).count() == 2

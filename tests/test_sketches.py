@@ -45,7 +45,9 @@ def test_quantiles_merged_from_many_tasks(spark):
     assert_within_a_thousandth_in_rank(rate_quantiles(rates).collect(), wet)
 
 
-def test_wet_cells(spark, data_dir, points, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_wet_cells(spark, data_dir, points, tmp_path, with_conf, broadcast_limit):
+    with_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     wet = points[points["rate"] >= 0.1]
     rows, columns = np.floor(64 * wet["latitude"]), np.floor(64 * wet["longitude"])
     cells = pd.Series(zip(rows, columns), wet.index)
