@@ -25,8 +25,8 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-Xmn768m -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
