@@ -58,7 +58,9 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
     way until nothing is left to merge. No task needs to see a whole component.
     """
     ends = links.select(F.least("a", "b").alias("node"), F.greatest("a", "b").alias("root"))
-    labelled = ends.repartitionByRange("node", "root").sortWithinPartitions("node")
+    ends = materialize(ends, "links")
+    # Every cut through the graph may cost another round, so ranges are merged into full chunks.
+    labelled = ends.orderBy("node", "root").coalesce(ends.count() // chunk_size + 1)
     labelled = materialize(
         labelled.mapInArrow(partial(_label_chunks, chunk_size=chunk_size), ends.schema),
         "components",

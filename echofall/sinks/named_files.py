@@ -13,7 +13,6 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from echofall.functions.arrow import split_into_runs
 from echofall.functions.times import compact_time
 from echofall.sources.volume_folder import SITE_FOLDER_PREFIX
 from echofall.storage import files
+from echofall.storage.worker_files import open_file_system
 
 
 def in_site_folder(*name_parts: Column) -> Column:
@@ -33,20 +33,13 @@ def volume_file_name(ending: str) -> Column:
     return in_site_folder(compact_time("volume_time"), F.lit(ending))
 
 
-def _open_file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-
-
 def _joined(contents: pa.Array) -> pa.Buffer:
     as_one_list = pa.ListArray.from_arrays([0, len(contents)], contents)
     return pc.binary_join(as_one_list, pa.scalar(b"", contents.type))[0].as_buffer()
 
 
 def _write_partition(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    file_system, root = _open_file_system(folder)
+    file_system, root = open_file_system(folder)
     sizes = []
     for name, pieces in split_into_runs(batches, "name"):
         parent = posixpath.dirname(f"{root}/{name}")
