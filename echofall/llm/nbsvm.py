@@ -1,7 +1,8 @@
 """Support vector machines on naive Bayes features, after Wang and Manning (2012).
 
 An example is the array of the features that it has. Each counts with its log-count ratio between
-the classes, and the example is then scaled to unit length, so that long and short texts compare.
+the classes. The even and the odd features are two families, and each is scaled to unit length by
+itself: long and short examples then compare, and a large family cannot drown a small one.
 """
 
 from __future__ import annotations
@@ -27,12 +28,17 @@ def log_count_ratios(examples: Sequence[np.ndarray], labels: np.ndarray, width:
     return ratios
 
 
+def _scaled(rows: np.ndarray | int, features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    values, families = ratios[features], 2 * rows + (features & 1)
+    lengths = np.sqrt(np.bincount(families, values * values))
+    return values / np.where(lengths > 0, lengths, 1.0)[families]
+
+
 def fit_hinge(
     examples: Sequence[np.ndarray], labels: np.ndarray, ratios: np.ndarray, cost: float
 ) -> tuple[np.ndarray, float]:
     """Weights and bias under the hinge loss, by dual coordinate descent (Hsieh and others, 2008)."""
-    vectors = [ratios[features] for features in examples]
-    vectors = [vector / (np.linalg.norm(vector) or 1.0) for vector in vectors]
+    vectors = [_scaled(0, features, ratios) for features in examples]
     signs = np.where(labels, 1.0, -1.0)
     weights, bias, duals = np.zeros_like(ratios), 0.0, np.zeros(len(examples))
     generator = np.random.default_rng(0)
@@ -56,10 +62,7 @@ def margins(
 ) -> np.ndarray:
     """The margins of ``count`` examples, given as pairs of row and feature."""
     ratios, weights, bias = model
-    values = ratios[features]
-    lengths = np.sqrt(np.bincount(rows, values * values, count))
-    products = np.bincount(rows, values * weights[features], count)
-    return products / np.where(lengths > 0, lengths, 1.0) + bias
+    return np.bincount(rows, _scaled(rows, features, ratios) * weights[features], count) + bias
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

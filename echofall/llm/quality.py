@@ -50,11 +50,11 @@ def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shape_tokens = ~hashes(shapes.dictionary)[shapes.indices.to_numpy()[numbers]] + repeats
 
     found = []
-    for tokens, order in ((word_tokens, _WORD_ORDER), (shape_tokens, _SHAPE_ORDER)):
+    for family, tokens, order in ((0, word_tokens, _WORD_ORDER), (1, shape_tokens, _SHAPE_ORDER)):
         ngrams = np.zeros_like(tokens)
         for _ in range(order):
             ngrams = (np.roll(ngrams, 1) * follows + tokens) * _GOLDEN_RATIO
-            features = (ngrams >> 64 - _FEATURE_BITS).view(np.int64)
+            features = (ngrams >> 64 - _FEATURE_BITS).view(np.int64) & ~1 | family
             found.append(_sorted_distinct(rows << _FEATURE_BITS | features))
     return np.divmod(_sorted_distinct(np.concatenate(found)), 2**_FEATURE_BITS)
 
