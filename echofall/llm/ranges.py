@@ -45,8 +45,8 @@ class Ranges:
         key_type = keys.schema["key"].dataType
         return cls(key, F.from_json(F.lit(splitters), ArrayType(key_type)), count)
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """The rows with their ``range``, found by binary search, each range in its own partition."""
+    def number(self) -> Column:
+        """A row's ``range``, found by binary search."""
         strides = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
 
         def search(key: Column) -> Column:
@@ -56,7 +56,11 @@ class Ranges:
 
             return F.aggregate(strides, F.lit(0), advance)
 
-        return rows.withColumn("range", let(self.key, search)).repartitionById(self.count, "range")
+        return let(self.key, search).alias("range")
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``range``, each range in a partition of its own."""
+        return rows.select("*", self.number()).repartitionById(self.count, "range")
 
 
 def running_total(
@@ -69,18 +73,19 @@ def running_total(
     per range is broadcast.
     """
     rows = materialize(rows, "unsorted")
-    dealt = Ranges.sampled(rows, F.struct(*per, *order)).deal(rows)
+    ranges = Ranges.sampled(rows, F.struct(*per, *order))
     piece = F.struct("range", *per).alias("piece")
     earlier = Window.partitionBy(*per).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        dealt.groupBy("range", *per)
+        rows.groupBy(ranges.number(), *per)
         .agg(F.sum(value).alias("subtotal"))
         .select(piece, F.sum("subtotal").over(earlier).alias("carried"))
         .where(F.col("carried").isNotNull())
     )
     so_far = Window.partitionBy("range", *per).orderBy(*order)
     return (
-        dealt.select("*", piece, F.sum(value).over(so_far).alias(name))
+        ranges.deal(rows)
+        .select("*", piece, F.sum(value).over(so_far).alias(name))
         .join(F.broadcast(carried), "piece", "left")
         .select(*rows.columns, (F.col(name) + F.zeroifnull("carried")).alias(name))
     )
