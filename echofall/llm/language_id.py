@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echofall.llm.suffix_automaton import build_parser, count_phrases
-from echofall.llm.text_arrays import slices
+from echofall.llm.text_arrays import byte_lengths, slices
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -38,10 +38,13 @@ def _predict(
     texts: pa.Array, languages: list[str], phrase_costs: np.ndarray, parsers: list
 ) -> pa.StructArray:
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-    phrases = count_phrases(_letters_only(texts), parsers) * phrase_costs
-    confidence = 1 / np.exp(phrases.min(axis=1, keepdims=True) - phrases).sum(axis=1)
-    best = pa.array(languages).take(phrases.argmin(axis=1))
-    fields = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, confidence, 0.0)]
+    words = _letters_only(texts)
+    phrases = count_phrases(words, parsers)
+    weighed = phrases * phrase_costs
+    share = 1 / np.exp(weighed.min(axis=1, keepdims=True) - weighed).sum(axis=1)
+    fit = np.minimum(2 - 2 * phrases.min(axis=1) / byte_lengths(words), 1)
+    best = pa.array(languages).take(weighed.argmin(axis=1))
+    fields = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, share * fit, 0.0)]
     return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
 
@@ -96,9 +99,10 @@ class LanguageIdentifier:
     def predict(self, text: Column | str) -> Column:
         """A struct of ``lang_pred`` and a ``score`` from 0 to 1, from the whole text and no more.
 
-        The score is the winner's share in a softmax of the weighed phrase counts. A tie goes to the
-        language with more labelled rows. The result is ``und`` with score 0 if the text is null or
-        has no letter, or if no language was learned.
+        The score is the winner's share in a softmax of the weighed phrase counts. It falls to 0 as
+        the phrases shrink from two bytes to one, as they do in a script that no language uses. A
+        tie goes to the language with more labelled rows. The result is ``und`` with score 0 if the
+        text is null or has no letter, or if no language was learned.
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

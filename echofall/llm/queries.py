@@ -16,6 +16,7 @@ from echofall.llm.simhash import SimHashSettings, near_copy_groups
 from echofall.llm.tables import read_corpus_table
 from echofall.llm.top_k import quantize, top_k_search
 
+MIN_LANGUAGE_SCORE = 0.25
 KEPT_COPY = "largest"
 NEAR_COPIES = SimHashSettings(shingle_words=3, max_distance=3)
 SOURCE_WEIGHTS = (3, 1, 2)
