@@ -19,9 +19,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents in which no language is found.
 
     The languages are learned from the documents' own labels, but a document needs no label to stay.
-    Texts that are null or have no letter go, and so does everything if nothing is labelled.
+    Texts go if they are null, have no letter or fit no learned language, and so does everything if
+    nothing is labelled.
     """
-    return queries.learn_languages(docs).keep_identified(docs)
+    return queries.learn_languages(docs).keep_identified(docs, queries.MIN_LANGUAGE_SCORE)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
