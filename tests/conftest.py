@@ -13,6 +13,14 @@ from echofall.sources.tables import SCHEMAS
 from tests.awkward_network import awkward_tables
 from tests.builders import write_tables
 
+# Thousands of tiny jobs end before the optimising compiler could pay for itself.
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Xmn512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -26,7 +34,8 @@ def spark():
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
+            "spark.sql.ui.retainedExecutions": "10",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -35,6 +44,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
