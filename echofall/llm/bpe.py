@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -25,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from echofall.llm.bpe_merges import WORD_TYPE, WordPacker, merge_words
 from echofall.llm.expressions import let, literal, or_empty
 from echofall.llm.text_arrays import as_lists
 
@@ -36,8 +36,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHARACTERS_PER_BLOCK = 32 << 20
 _DISTINCT_WORDS_PER_BLOCK = 500_000
 
-_MERGES_PER_MAP = 4
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -59,95 +57,36 @@ class Vocabulary:
         return cls(tuple(pieces[rank] for rank in range(len(pieces))), pattern)
 
 
-class _Merges:
-    """The expressions that turn one word's bytes into token ids.
-
-    While it is merged, a word is a string of symbols: ids of equal width, each followed by a space.
-    One ``replace`` then applies a merge everywhere from left to right, so that even a word of a
-    million equal letters takes only a few steps.
-    """
-
-    def __init__(self, pieces: Sequence[bytes]) -> None:
-        self.width = len(str(len(pieces))) + 1
-        symbols = {piece: f"{rank} ".zfill(self.width) for rank, piece in enumerate(pieces)}
-        ranks = {
-            symbols[piece[:cut]] + symbols[piece[cut:]]: rank
-            for rank, piece in enumerate(pieces)
-            for cut in range(1, len(piece))
-            if piece[:cut] in symbols and piece[cut:] in symbols
-        }
-        # Spark searches a map from end to end, so the ranks are dealt by hash into small ones.
-        maps = [{} for _ in range(len(ranks) // _MERGES_PER_MAP + 1)]
-        for pair, rank in ranks.items():
-            maps[zlib.crc32(pair.encode()) % len(maps)][pair] = rank
-        self.map_count = len(maps)
-        self.rank_maps = literal(maps, "array<map<string, int>>")
-        self.byte_symbols = literal([symbols[bytes([b])] for b in range(256)], "array<string>")
-
-    def _pair_ranks(self, symbols: Column) -> Column:
-        """For each symbol, the rank of its merge with the next; null where there is none."""
-
-        def rank_at(start: Column) -> Column:
-            pair = F.substring(symbols, start, 2 * self.width)
-            return self.rank_maps[(F.crc32(pair) % self.map_count).cast("int")][pair.cast("string")]
-
-        return F.transform(F.sequence(F.lit(1), F.length(symbols), F.lit(self.width)), rank_at)
-
-    def _apply_lowest(self, symbols: Column, ranks: Column) -> Column:
-        def apply(lowest: Column) -> Column:
-            start = (F.array_position(ranks, lowest).cast("int") - 1) * self.width + 1
-            pair = F.substring(symbols, start, 2 * self.width).cast("string")
-            token = F.lpad(F.concat(lowest.cast("string"), F.lit(" ")), self.width, "0")
-            merged = F.replace(symbols.cast("string"), pair, token).cast("binary")
-            return F.struct(
-                F.coalesce(merged, symbols).alias("symbols"), lowest.isNull().alias("done")
-            )
-
-        return let(F.array_min(ranks), apply)
-
-    def token_ids(self, word: Column) -> Column:
-        """Fold over the word's bytes, applying the lowest-ranked merge until none is left."""
-
-        def step(state: Column, _: Column) -> Column:
-            symbols = state["symbols"]
-            merged = let(self._pair_ranks(symbols), partial(self._apply_lowest, symbols))
-            return F.when(state["done"], state).otherwise(merged)
-
-        def finish(state: Column) -> Column:
-            return F.split(F.rtrim(state["symbols"].cast("string")), " ").cast("array<int>")
-
-        symbols = F.array_join(F.transform(word, lambda b: self.byte_symbols[b.bitwiseAND(255)]), "")
-        start = F.struct(symbols.cast("binary").alias("symbols"), F.lit(False).alias("done"))
-        return F.aggregate(word, start, step, finish)
-
-
-def _first_block(batch: pa.RecordBatch, pattern: regex.Pattern, size: int) -> pa.RecordBatch:
+def _first_block(
+    batch: pa.RecordBatch, pattern: regex.Pattern, packer: WordPacker, size: int
+) -> pa.RecordBatch:
     """The leading rows of a batch as one row: distinct words, texts as word numbers, the rest."""
     words = defaultdict(count().__next__)
     numbers, words_per_text, texts_per_row, characters = array("i"), [], [], 0
     for texts in batch["texts"]:
         for text in texts.as_py():
-            found = pattern.findall(text)
+            found = pattern.findall(text, concurrent=False)
             numbers.extend(map(words.__getitem__, found))
             words_per_text.append(len(found))
             characters += len(text)
         texts_per_row.append(len(texts))
         if characters >= size or len(words) >= _DISTINCT_WORDS_PER_BLOCK:
             break
-    letters = np.frombuffer("".join(words).encode(), np.int8)
     columns = {
-        "words": as_lists(letters, [len(word.encode()) for word in words]),
+        "words": packer.pack(pa.array(list(words), pa.string())),
         "numbers": as_lists(as_lists(np.asarray(numbers), words_per_text), texts_per_row),
         "carried": batch["carried"][: len(texts_per_row)],
     }
     return pa.record_batch({name: as_lists(rows, [len(rows)]) for name, rows in columns.items()})
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, size: int) -> Iterator[pa.RecordBatch]:
-    compiled = regex.compile(pattern)
+def _blocks(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, size: int
+) -> Iterator[pa.RecordBatch]:
+    pattern, packer = regex.compile(vocabulary.pattern), WordPacker(vocabulary.pieces)
     for batch in batches:
         while batch.num_rows:
-            block = _first_block(batch, compiled, size)
+            block = _first_block(batch, pattern, packer, size)
             yield block
             batch = batch[len(block["carried"][0]) :]
 
@@ -161,9 +100,9 @@ def encode_segments(
 ) -> DataFrame:
     """Encode each text of an array on its own; return ``carried`` and the array ``segment_ids``."""
     texts = rows.select(F.transform(segments, or_empty).alias("texts"), carried.alias("carried"))
-    schema = StructType.fromDDL("words array<array<tinyint>>, numbers array<array<array<int>>>")
+    schema = StructType.fromDDL(f"words array<{WORD_TYPE}>, numbers array<array<array<int>>>")
     schema.add("carried", ArrayType(texts.schema["carried"].dataType))
-    blocks = texts.mapInArrow(partial(_blocks, pattern=vocabulary.pattern, size=block_size), schema)
+    blocks = texts.mapInArrow(partial(_blocks, vocabulary=vocabulary, size=block_size), schema)
 
     def assemble(word_ids: Column) -> Column:
         def text_ids(numbers: Column) -> Column:
@@ -175,7 +114,7 @@ def encode_segments(
 
         return F.zip_with("carried", "numbers", row)
 
-    merged_words = F.transform("words", _Merges(vocabulary.pieces).token_ids)
+    merged_words = merge_words("words", vocabulary.pieces)
     return blocks.select(F.inline(let(merged_words, assemble)))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echofall.llm import nbsvm
-from echofall.llm.text_arrays import as_lists, hashes, slices, split_words
+from echofall.llm.text_arrays import as_lists, hashes, slices, sorted_distinct, split_words
 
 _FEATURE_BITS = 20
 _WORD_ORDER, _SHAPE_ORDER = 2, 3
@@ -55,14 +55,8 @@ def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         for _ in range(order):
             ngrams = (np.roll(ngrams, 1) * follows + tokens) * _GOLDEN_RATIO
             features = (ngrams >> 64 - _FEATURE_BITS).view(np.int64) & ~1 | family
-            found.append(_sorted_distinct(rows << _FEATURE_BITS | features))
-    return np.divmod(_sorted_distinct(np.concatenate(found)), 2**_FEATURE_BITS)
-
-
-def _sorted_distinct(values: np.ndarray) -> np.ndarray:
-    """Like ``np.unique``, which hashes plain integers and takes many times longer than a sort."""
-    values.sort()
-    return values[np.diff(values, prepend=-1) > 0]
+            found.append(sorted_distinct(rows << _FEATURE_BITS | features))
+    return np.divmod(sorted_distinct(np.concatenate(found)), 2**_FEATURE_BITS)
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:

@@ -4,10 +4,13 @@ import os
 import random
 from collections import Counter
 
+import pytest
+
 from echofall.llm import bpe
 from tests.llm.conftest import library_encoder
 from tests.llm.rows import frame, prose, with_clashing_columns
 
+SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 ODD_TEXTS = [
     None,
     "",
@@ -19,6 +22,7 @@ ODD_TEXTS = [
     "aaaaaaa abababab ....... 0000000",
     "a" * 20_001,
     prose(1, 30_000),
+    prose(2, 5_000).replace(" ", ""),
 ]
 
 
@@ -46,6 +50,17 @@ def test_every_token_of_a_multilingual_vocabulary_is_merged_from_its_bytes(spark
     assert_like_library(spark, vocabulary, [(0, "\n".join(words)), (1, "".join(words[::3]))])
 
 
+def test_merges_apply_by_rank_and_then_from_the_left(spark):
+    vocabulary = bpe.Vocabulary((*SINGLE_BYTES, b"bc", b"ab", b"aa", b"abc"))
+    encoded = bpe.encode(frame(spark, [(0, "abc"), (1, "aaab"), (2, "aaa")]), vocabulary)
+    assert dict(encoded.collect()) == {0: [259], 1: [258, 257], 2: [258, ord("a")]}
+
+
+def test_a_token_that_no_merge_makes_is_refused(spark):
+    with pytest.raises(ValueError, match="abc"):
+        bpe.encode(frame(spark, []), bpe.Vocabulary((*SINGLE_BYTES, b"abc")))
+
+
 def test_unknown_ids_decode_to_nothing(spark):
     rows = frame(spark, [([1, 9, None, -1, 0],), (None,)], "ids array<int>")
     decoded = rows.select(bpe.decode("ids", [b"\xa9", b"\xc3"])).collect()
