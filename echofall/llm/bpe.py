@@ -9,32 +9,30 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from echofall.llm.bpe_merges import WORD_TYPE, WordPacker, merge_words
+from echofall.functions.arrow import list_bounds
+from echofall.llm.bpe_merges import WORD_TYPE, WordPacker, merge_words, token_ids
+from echofall.llm.bpe_words import SPLIT_PATTERN, WordSplitter
 from echofall.llm.expressions import let, literal, or_empty
-from echofall.llm.text_arrays import as_lists
+from echofall.llm.text_arrays import as_lists, byte_lengths, slices
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
-# The split pattern that belongs to that rank file: contractions, letters, digits, signs and spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A block ends with the row that takes it past either bound.
-CHARACTERS_PER_BLOCK = 32 << 20
-_DISTINCT_WORDS_PER_BLOCK = 500_000
+BYTES_PER_BLOCK = 32 << 20
+DISTINCT_WORDS_PER_BLOCK = 500_000
+
+_BYTES_PER_SPLIT = 128 << 10
 
 
 @dataclass(frozen=True)
@@ -57,36 +55,47 @@ class Vocabulary:
         return cls(tuple(pieces[rank] for rank in range(len(pieces))), pattern)
 
 
+def _rows_up_to(bounds: np.ndarray, limit: int) -> int:
+    """How many rows begin before a limit, given where each begins and the last ends; at least one."""
+    return max(int(np.searchsorted(bounds[:-1], limit)), 1)
+
+
+def _number_words(texts: pa.Array, splitter: WordSplitter) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of the texts, numbered in the order they first occur, and how many each text has."""
+    parts = [splitter.split(texts[part]) for part in slices(texts, _BYTES_PER_SPLIT) or [slice(0)]]
+    numbered = pa.chunked_array([part.values for part in parts]).dictionary_encode()
+    return numbered.combine_chunks(), np.concatenate([part.value_lengths() for part in parts])
+
+
 def _first_block(
-    batch: pa.RecordBatch, pattern: regex.Pattern, packer: WordPacker, size: int
+    batch: pa.RecordBatch, splitter: WordSplitter, packer: WordPacker, size: int
 ) -> pa.RecordBatch:
     """The leading rows of a batch as one row: distinct words, texts as word numbers, the rest."""
-    words = defaultdict(count().__next__)
-    numbers, words_per_text, texts_per_row, characters = array("i"), [], [], 0
-    for texts in batch["texts"]:
-        for text in texts.as_py():
-            found = pattern.findall(text, concurrent=False)
-            numbers.extend(map(words.__getitem__, found))
-            words_per_text.append(len(found))
-            characters += len(text)
-        texts_per_row.append(len(texts))
-        if characters >= size or len(words) >= _DISTINCT_WORDS_PER_BLOCK:
-            break
+    texts, first_texts = batch["texts"].flatten(), list_bounds(batch["texts"])
+    rows = _rows_up_to(np.append(0, np.cumsum(byte_lengths(texts)))[first_texts], size)
+    words, words_per_text = _number_words(texts[: first_texts[rows]], splitter)
+    numbers, first_words = words.indices.to_numpy(), np.append(0, np.cumsum(words_per_text))
+    if len(words.dictionary) > DISTINCT_WORDS_PER_BLOCK:
+        one_too_many = np.argmax(numbers == DISTINCT_WORDS_PER_BLOCK)
+        rows = _rows_up_to(first_words[first_texts[: rows + 1]], one_too_many)
+    text_count = first_texts[rows]
+    numbers = numbers[: first_words[text_count]]
+    by_text = as_lists(numbers, words_per_text[:text_count])
     columns = {
-        "words": packer.pack(pa.array(list(words), pa.string())),
-        "numbers": as_lists(as_lists(np.asarray(numbers), words_per_text), texts_per_row),
-        "carried": batch["carried"][: len(texts_per_row)],
+        "words": packer.pack(words.dictionary[: numbers.max(initial=-1) + 1]),
+        "numbers": as_lists(by_text, np.diff(first_texts[: rows + 1])),
+        "carried": batch["carried"][:rows],
     }
-    return pa.record_batch({name: as_lists(rows, [len(rows)]) for name, rows in columns.items()})
+    return pa.record_batch({name: as_lists(v, [len(v)]) for name, v in columns.items()})
 
 
 def _blocks(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, size: int
+    batches: Iterator[pa.RecordBatch], pattern: str, packer: WordPacker, size: int
 ) -> Iterator[pa.RecordBatch]:
-    pattern, packer = regex.compile(vocabulary.pattern), WordPacker(vocabulary.pieces)
+    splitter = WordSplitter(pattern)
     for batch in batches:
         while batch.num_rows:
-            block = _first_block(batch, pattern, packer, size)
+            block = _first_block(batch, splitter, packer, size)
             yield block
             batch = batch[len(block["carried"][0]) :]
 
@@ -96,30 +105,34 @@ def encode_segments(
     segments: Column,
     carried: Column,
     vocabulary: Vocabulary,
-    block_size: int = CHARACTERS_PER_BLOCK,
+    block_size: int = BYTES_PER_BLOCK,
 ) -> DataFrame:
     """Encode each text of an array on its own; return ``carried`` and the array ``segment_ids``."""
     texts = rows.select(F.transform(segments, or_empty).alias("texts"), carried.alias("carried"))
     schema = StructType.fromDDL(f"words array<{WORD_TYPE}>, numbers array<array<array<int>>>")
     schema.add("carried", ArrayType(texts.schema["carried"].dataType))
-    blocks = texts.mapInArrow(partial(_blocks, vocabulary=vocabulary, size=block_size), schema)
+    packer = WordPacker(vocabulary.pieces)
+    gather = partial(_blocks, pattern=vocabulary.pattern, packer=packer, size=block_size)
 
-    def assemble(word_ids: Column) -> Column:
-        def text_ids(numbers: Column) -> Column:
-            return F.flatten(F.transform(numbers, lambda number: word_ids[number]))
+    def assemble(word_tokens: Column) -> Column:
+        def text_tokens(numbers: Column) -> Column:
+            return F.array_join(F.transform(numbers, lambda number: word_tokens[number]), "")
 
         def row(value: Column, numbers: Column) -> Column:
-            segment_ids = F.transform(numbers, text_ids)
-            return F.struct(value.alias("carried"), segment_ids.alias("segment_ids"))
+            tokens = F.transform(numbers, text_tokens)
+            return F.struct(value.alias("carried"), tokens.alias("tokens"))
 
         return F.zip_with("carried", "numbers", row)
 
-    merged_words = merge_words("words", vocabulary.pieces)
-    return blocks.select(F.inline(let(merged_words, assemble)))
+    return (
+        texts.mapInArrow(gather, schema)
+        .select(F.inline(let(merge_words("words", vocabulary.pieces), assemble)))
+        .select("carried", F.transform("tokens", token_ids).alias("segment_ids"))
+    )
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, block_size: int = CHARACTERS_PER_BLOCK
+    documents: DataFrame, vocabulary: Vocabulary, block_size: int = BYTES_PER_BLOCK
 ) -> DataFrame:
     """For each row of ``doc_id`` and ``text``, its ``doc_id`` and token ``ids``.
 

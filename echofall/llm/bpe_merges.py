@@ -7,16 +7,16 @@ the many thousand merges, so a word comes with the ranks of those, and the fold
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import chain, pairwise
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from echofall.llm.expressions import literal
-from echofall.llm.text_arrays import as_lists, byte_lengths, slices, sorted_distinct
+from echofall.llm.text_arrays import as_lists, byte_lengths, joined_bytes, slices, sorted_distinct
 
 WORD_TYPE = "struct<bytes: array<tinyint>, ranks: array<int>>"
 
@@ -24,27 +24,35 @@ _WORD_BYTES_PER_SEARCH = 64 << 10
 
 
 class WordPacker:
-    """Turns words into values of ``WORD_TYPE`` inside a task."""
+    """Turns words into values of ``WORD_TYPE`` inside a task, with a trie of the tokens."""
 
     def __init__(self, pieces: Sequence[bytes]) -> None:
+        # A token's node is its rank, and the prefixes that are no tokens follow.
+        nodes = {piece: rank for rank, piece in enumerate(pieces)}
+        for piece in pieces:
+            for end in range(2, len(piece)):
+                nodes.setdefault(piece[:end], len(nodes))
         self._token_count = len(pieces)
-        self._tokens = ahocorasick.Automaton()
-        for rank, piece in enumerate(pieces):
-            if len(piece) > 1:
-                self._tokens.add_word(piece.decode("latin-1"), rank)
-        self._tokens.make_automaton()
+        self._node_of_byte = np.array([nodes[bytes([byte])] for byte in range(256)])
+        self._edges = pd.Index([nodes.get(prefix[:-1], -1) << 8 | prefix[-1] for prefix in nodes])
 
     def _pack(self, words: pa.Array) -> pa.StructArray:
-        content, lengths = "".join(words.to_numpy(False)).encode(), byte_lengths(words)
-        matches = self._tokens.iter(content.decode("latin-1")) if len(self._tokens) else ()
-        ends, ranks = np.fromiter(chain.from_iterable(matches), np.int32).reshape(-1, 2).T
-        rows = np.repeat(np.arange(len(words)), lengths)[ends]
-        rows, ranks = np.divmod(sorted_distinct(rows * self._token_count + ranks), self._token_count)
-        fields = {
-            "bytes": as_lists(np.frombuffer(content, np.int8), lengths),
-            "ranks": as_lists(ranks.astype(np.int32), np.bincount(rows, minlength=len(words))),
-        }
-        return pa.record_batch(fields).to_struct_array()
+        content, lengths = joined_bytes(words), byte_lengths(words)
+        rows = np.append(np.repeat(np.arange(len(words)), lengths), -1)
+        goes_on = rows[:-1] == rows[1:]
+        at = np.flatnonzero(goes_on)
+        nodes, found = self._node_of_byte[content[at]], [np.zeros(0, np.int64)]
+        while len(at):
+            at += 1
+            nodes = self._edges.get_indexer(nodes << 8 | content[at])
+            is_token = (nodes >= 0) & (nodes < self._token_count)
+            found.append(rows[at[is_token]] << 32 | nodes[is_token])
+            deeper = (nodes >= 0) & goes_on[at]
+            at, nodes = at[deeper], nodes[deeper]
+        found = sorted_distinct(np.concatenate(found))
+        counts = np.bincount(found >> 32, minlength=len(words))
+        fields = [as_lists(content.view(np.int8), lengths), as_lists(found.astype(np.int32), counts)]
+        return pa.StructArray.from_arrays(fields, ["bytes", "ranks"])
 
     def pack(self, words: pa.Array) -> pa.StructArray:
         """Each word's bytes, and the ascending ranks of the merged tokens that occur in them."""
@@ -65,29 +73,31 @@ def _merged_from(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
 
 
 def merge_words(words: Column | str, pieces: Sequence[bytes]) -> Column:
-    """The token ids of each word in an array of ``WORD_TYPE``, given the tokens' bytes by rank.
+    """The tokens of each word in an array of ``WORD_TYPE``, given the tokens' bytes by rank.
 
-    While it is merged, a word is a string of symbols: ids of equal width, each followed by a space.
-    One ``replace`` then applies a merge everywhere from left to right, so that even a word of a
-    million equal letters takes only a few steps.
+    Tokens are spelled like ``" 71, 68,"``. One ``replace`` then applies a merge everywhere from left
+    to right, so that even a word of a million equal letters takes only a few steps.
     """
-    width = len(str(len(pieces))) + 1
     ranks = {piece: rank for rank, piece in enumerate(pieces)}
-    symbols = {piece: f"{rank} ".zfill(width) for piece, rank in ranks.items()}
-    pairs = ["".join(map(symbols.get, _merged_from(piece, ranks))) for piece in pieces]
+    spelled = {piece: f" {rank}," for piece, rank in ranks.items()}
+    pairs = ["".join(map(spelled.get, _merged_from(piece, ranks))) for piece in pieces]
     # The rank map. It is two arrays, because Spark would search a map from end to end.
     pair_of_rank = literal(pairs, "array<string>")
-    token_of_rank = literal([symbols[piece] for piece in pieces], "array<string>")
-    symbol_of_byte = literal([symbols[bytes([byte])] for byte in range(256)], "array<string>")
+    token_of_rank = literal([spelled[piece] for piece in pieces], "array<string>")
+    token_of_byte = literal([spelled[bytes([byte])] for byte in range(256)], "array<string>")
 
-    def merge(word: Column, rank: Column) -> Column:
-        return F.replace(word, pair_of_rank[rank], token_of_rank[rank])
-
-    def as_ids(word: Column) -> Column:
-        return F.split(F.rtrim(word), " ").cast("array<int>")
+    def merge(tokens: Column, rank: Column) -> Column:
+        return F.replace(tokens, pair_of_rank[rank], token_of_rank[rank])
 
     def fold(word: Column) -> Column:
-        unmerged = F.transform(word["bytes"], lambda byte: symbol_of_byte[byte.bitwiseAND(255)])
-        return F.aggregate(word["ranks"], F.array_join(unmerged, ""), merge, as_ids)
+        unmerged = F.transform(word["bytes"], lambda byte: token_of_byte[byte.bitwiseAND(255)])
+        return F.aggregate(word["ranks"], F.array_join(unmerged, ""), merge)
 
     return F.transform(words, fold)
+
+
+def token_ids(tokens: Column) -> Column:
+    """The ids of the tokens that ``merge_words`` spells, for one word or for several in a row."""
+    without_last_comma = F.substring(tokens.cast("binary"), 1, F.octet_length(tokens) - 1)
+    listed = F.concat(F.lit("["), without_last_comma.cast("string"), F.lit("]"))
+    return F.from_json(listed, "array<int>")

@@ -19,6 +19,14 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
 
 
+def joined_bytes(texts: pa.Array) -> np.ndarray:
+    """The bytes of texts without nulls, one text after another. They are not copied."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, content = texts.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[texts.offset, texts.offset + len(texts)]]
+    return np.frombuffer(content or b"", np.uint8)[start:end]
+
+
 def slices(texts: pa.Array, size: int = BYTES_PER_SLICE) -> list[slice]:
     """Runs of whole texts, each with less than ``size`` bytes before its last text."""
     lengths = byte_lengths(texts)

@@ -4,13 +4,19 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from echofall.llm import bpe
+from echofall.llm.bpe_words import SPLIT_PATTERN, WordSplitter
 from tests.llm.conftest import library_encoder
 from tests.llm.rows import frame, prose, with_clashing_columns
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
+SPLITTER = WordSplitter(SPLIT_PATTERN)
 ODD_TEXTS = [
     None,
     "",
@@ -50,6 +56,19 @@ def test_every_token_of_a_multilingual_vocabulary_is_merged_from_its_bytes(spark
     assert_like_library(spark, vocabulary, [(0, "\n".join(words)), (1, "".join(words[::3]))])
 
 
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.text("'  \n\xa0\x1cstrevmldé7.雨🌧") | st.text(), max_size=6))
+def test_words_are_the_matches_of_the_pattern(texts):
+    found = SPLITTER.split(pa.array(["skipped", *texts])[1:])
+    assert found.to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
+def test_another_pattern_and_more_distinct_words_than_a_block_takes(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "DISTINCT_WORDS_PER_BLOCK", 50)
+    rows = [(number, f"{prose(number, 10 * number)} 1234567") for number in range(30)]
+    assert_like_library(spark, bpe.Vocabulary(vocabulary.pieces, r"\d{1,3}|\s|[^\d\s]+"), rows)
+
+
 def test_merges_apply_by_rank_and_then_from_the_left(spark):
     vocabulary = bpe.Vocabulary((*SINGLE_BYTES, b"bc", b"ab", b"aa", b"abc"))
     encoded = bpe.encode(frame(spark, [(0, "abc"), (1, "aaab"), (2, "aaa")]), vocabulary)
