@@ -1,13 +1,15 @@
 """The byte layout of one raw volume file. These helpers run inside Spark tasks.
 
 A file is an XML header, an end marker and tagged binary blobs. One blob holds a sweep of raw codes,
-ray after ray. Nothing states its shape or code type, so they are inferred from the values.
+ray after ray. Nothing states its shape or code type, so they are inferred from the values. A blob
+may unpack to far more than a task can hold, so it is only ever read piece by piece.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from contextlib import suppress
 from typing import NamedTuple
 from xml.parsers import expat
@@ -34,6 +36,9 @@ MIN_GATES_PER_RAY = 11
 # A real sweep's highest minus lowest reflectivity lies strictly between these, in dBZ.
 PLAUSIBLE_SPAN_DBZ = (1.0, 100.0)
 
+# The first piece of a blob is large enough for every standard shape.
+_PIECE_BYTES = 1 << 20
+
 _LARGEST_BIGINT = 2**63 - 1
 
 
@@ -47,12 +52,35 @@ class Blob(NamedTuple):
     payload: bytes
 
 
+class Data(NamedTuple):
+    """A sound blob's length, checksum and first piece, and the ``source`` to read the rest from."""
+
+    size: int
+    crc32: int
+    head: bytes
+    source: bytes
+    is_compressed: bool
+
+
 class Sweep(NamedTuple):
-    """Raw codes by ray and gate. In a ``structured`` (standard) shape, code 0 is a measurement."""
+    """How to read data as rays. In a ``structured`` (standard) shape, code 0 is a measurement."""
 
-    codes: np.ndarray
+    data: Data
+    code_type: np.dtype
+    num_gates: int
     structured: bool
 
+    def slices(self) -> Iterator[np.ndarray]:
+        """The raw codes by ray and gate: all rays at once if they are short, else a few at a time."""
+        ray_bytes = self.num_gates * self.code_type.itemsize
+        pieces = [self.data.head[: RAYS_PER_SWEEP * ray_bytes]]
+        if RAYS_PER_SWEEP * ray_bytes > len(self.data.head):
+            size = max(_PIECE_BYTES // ray_bytes, 1) * ray_bytes
+            pieces = _pieces(self.data.source, self.data.is_compressed, size)
+        for piece in pieces:
+            if rays := len(piece) // ray_bytes:
+                yield np.frombuffer(piece, self.code_type, rays * self.num_gates).reshape(rays, -1)
+
 
 def root_attributes(content: bytes) -> dict[str, str] | None:
     """Attributes of the header's first ``<volume>`` tag; None if it is absent or malformed."""
@@ -98,21 +126,39 @@ def data_blob_id(blobs: dict[int, Blob]) -> int | None:
     return next((blob_id for blob_id in DATA_BLOB_IDS if blob_id in blobs), None)
 
 
-def unpack(blob: Blob) -> bytes | None:
+def _pieces(source: bytes, is_compressed: bool, size: int) -> Iterator[bytes]:
+    """The data in pieces of ``size`` bytes and a last one; ``zlib.error`` if a stream is unsound."""
+    if not is_compressed:
+        yield from (source[start : start + size] for start in range(0, len(source), size))
+        return
+    inflater = zlib.decompressobj()
+    while not inflater.eof:
+        piece = inflater.decompress(source, size)
+        if len(piece) < size and not inflater.eof:
+            raise zlib.error("the stream is cut off")
+        source = inflater.unconsumed_tail
+        yield piece
+
+
+def _measure(source: bytes, is_compressed: bool) -> Data:
+    size, crc32, head = 0, 0, b""
+    for piece in _pieces(source, is_compressed, _PIECE_BYTES):
+        size, crc32, head = size + len(piece), zlib.crc32(piece, crc32), head or piece
+    return Data(size, crc32, head, source, is_compressed)
+
+
+def unpack(blob: Blob) -> Data | None:
     """A blob's data; None if it is corrupt. ``qt`` is zlib, usually behind a length field."""
     if blob.compression != "qt":
-        return blob.payload
+        return _measure(blob.payload, is_compressed=False)
     for stream in (blob.payload[QT_LENGTH_BYTES:], blob.payload):
         with suppress(zlib.error):
-            return zlib.decompress(stream)
+            return _measure(stream, is_compressed=True)
     return None
 
 
-def _leading_codes(data: bytes, gates: int, code_type: np.dtype) -> np.ndarray:
-    return np.frombuffer(data, code_type, RAYS_PER_SWEEP * gates).reshape(RAYS_PER_SWEEP, gates)
-
-
-def _is_plausible(codes: np.ndarray) -> bool:
+def _is_plausible(standard: Sweep) -> bool:
+    (codes,) = standard.slices()
     span_dbz = (int(codes.max()) - int(codes.min())) / CODES_PER_DBZ[8 * codes.itemsize]
     return PLAUSIBLE_SPAN_DBZ[0] < span_dbz < PLAUSIBLE_SPAN_DBZ[1]
 
@@ -126,18 +172,16 @@ def read_sweep(content: bytes) -> Sweep:
     data = unpack(blobs[blob_id])
     if data is None:
         raise UnusableFile("corrupt_blob")
-    bytes_per_ray = len(data) // RAYS_PER_SWEEP
+    bytes_per_ray = data.size // RAYS_PER_SWEEP
     if bytes_per_ray < MIN_GATES_PER_RAY:
         raise UnusableFile("too_short")
 
     code_types = [np.dtype(name).newbyteorder("<") for name in CODE_TYPES]
     readings = (
-        _leading_codes(data, gates, code_type)
+        Sweep(data, code_type, gates, structured=True)
         for gates in STANDARD_GATE_COUNTS
         for code_type in code_types
         if gates * code_type.itemsize <= bytes_per_ray
     )
-    standard = next(filter(_is_plausible, readings), None)
-    if standard is not None:
-        return Sweep(standard, structured=True)
-    return Sweep(_leading_codes(data, bytes_per_ray, np.dtype("uint8")), structured=False)
+    fallback = Sweep(data, np.dtype("uint8"), bytes_per_ray, structured=False)
+    return next(filter(_is_plausible, readings), fallback)

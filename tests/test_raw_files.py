@@ -1,9 +1,11 @@
 """Headers, blobs and sweeps of raw files, against a brute-force decoder. The files are made up."""
 
+import tracemalloc
 import zlib
 from datetime import datetime
 from statistics import fmean
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 from echofall.plans import raw_files
 from echofall.sources import volume_format
 from tests.brute_force import delivered_files, volumes
-from tests.builders import MARKER, blob, codes, delivery, sound_file, volume_file, write_tables
+from tests.builders import MARKER, blob, codes, delivery, qt, sound_file, volume_file, write_tables
 from tests.comparison import assert_holds_rows
 
 
@@ -127,14 +129,42 @@ def test_a_file_without_a_time_does_not_shift_the_times_of_others(spark, tmp_pat
 )
 def test_shape_and_code_type_are_inferred(gates, low, high, kind, expected):
     data = codes(gates, low, high, kind)
-    found, structured = volume_format.read_sweep(volume_file(blob(data)))
-    assert (structured, found.dtype.name, found.shape[1]) == expected
+    sweep = volume_format.read_sweep(volume_file(blob(data)))
+    (found,) = sweep.slices()
+    assert (sweep.structured, found.dtype.name, found.shape[1]) == expected
     assert data.startswith(found.tobytes())
 
 
 def test_absurd_numbers_in_a_tag_do_no_harm():
     content = volume_file(blob(codes(11)).replace(b"3960", b"9" * 5000))
-    assert volume_format.read_sweep(content).codes.tobytes() == codes(11)
+    assert np.vstack([*volume_format.read_sweep(content).slices()]).tobytes() == codes(11)
+
+
+def test_a_blob_is_inspected_in_far_less_memory_than_it_unpacks_to():
+    deflater, ray = zlib.compressobj(1), bytes(1 << 19)
+    stream = b"".join(deflater.compress(ray) for _ in range(360)) + deflater.flush()
+    tracemalloc.start()
+    sweep = volume_format.read_sweep(volume_file(blob(stream, compression="qt")))
+    rays = sum(map(len, sweep.slices()))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (rays, sweep.num_gates) == (360, len(ray))
+    assert peak < sweep.data.size / 10
+
+
+def test_a_sweep_of_many_pieces_is_whole(spark, tmp_path):
+    data = codes(7001, high=255) + b"spare"
+    payloads = [blob(data), blob(qt(data), compression="qt"), blob(qt(data)[:-9], compression="qt")]
+    deliveries = [delivery(number, volume_file(each)) for number, each in enumerate(payloads)]
+    data_dir = write_tables(tmp_path, volume_files=deliveries)
+
+    rays = raw_files.decode_rays(spark, data_dir).sort("file_id", "ray_idx").toArrow()
+    assert rays["ray_idx"].to_pylist() == 2 * list(range(360))
+    assert np.hstack(rays["codes"].to_numpy()).astype("u1").tobytes() == 2 * data[:-5]
+    blobs = raw_files.blob_inventory(spark, data_dir).sort("file_id").collect()
+    assert [row.data_crc32 for row in blobs] == [zlib.crc32(data), zlib.crc32(data), None]
+    valid = [row.valid_gates for row in raw_files.decode_sweeps(spark, data_dir).collect()]
+    assert valid == 2 * [360 * 7001 - data.count(0)]
 
 
 @settings(database=None, deadline=None)
