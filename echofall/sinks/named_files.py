@@ -6,6 +6,7 @@ hidden name and renames when done, so a lost or repeated task never leaves half
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -20,8 +21,11 @@ from echofall.functions.arrow import split_into_runs
 from echofall.functions.times import compact_time
 from echofall.sources.volume_folder import SITE_FOLDER_PREFIX
 from echofall.storage import files
+from echofall.storage.scratch import is_local
 from echofall.storage.worker_files import open_file_system
 
+log = logging.getLogger(__name__)
+
 
 def in_site_folder(*name_parts: Column) -> Column:
     """A file name below its site's folder, which is safe in a path whatever the site is called."""
@@ -64,6 +68,8 @@ def write_named_files(parts: DataFrame, folder: str) -> int:
     run's, and ``_written.json`` appears in it once all files are complete.
     """
     spark = parts.sparkSession
+    if files.qualified(spark, folder).startswith("file:") and not is_local(spark):
+        log.warning("%s must be a mount that all executors share, or its files scatter", folder)
     with files.replacing(spark, folder) as target:
         write = partial(_write_partition, folder=files.qualified(spark, target))
         totals = (
