@@ -1,57 +1,38 @@
-"""Outlines of the mosaic's intensity classes, as polygons that follow the edges of its cells."""
+"""Outlines of the mosaic's intensity classes, as polygons that follow the edges of its cells.
 
-from __future__ import annotations
+Runs of equal cells along each row are linked into areas of any size. An area is then gathered as
+the sides on its border alone, which is no more than its polygon has to hold anyway.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from echofall.columns import CATEGORY, CELL_KEY
 from echofall.functions.arrow import map_values
 from echofall.functions.geometry import CELLS_PER_DEGREE
 from echofall.functions.reflectivity import WET_RATE, intensity_category
-
-# Areas are cut along every 30th degree. That bounds the work of a task, and it cuts at the date
-# line, as GeoJSON asks.
-TILE_CELLS = 30 * CELLS_PER_DEGREE
-
-_AREAS = """array<struct<
-    cell_y: int, cell_x: int, cells: int, max_rate: double, rings: array<array<array<double>>>>>"""
+from echofall.operators.components import connected_components
+from echofall.storage.scratch import materialize
 
 # Places and directions are complex numbers x + iy, so a right turn is a factor of -i. These are
 # the sides of a cell, anticlockwise, as their starting corner and their direction.
-_SIDES = ((0, 1), (1, 1j), (1 + 1j, -1), (1j, -1j))
-
-
-def _south_west_first(place: complex) -> tuple[float, float]:
-    return place.imag, place.real
-
+_SIDES = {"south": (0, 1), "east": (1, 1j), "north": (1 + 1j, -1), "west": (1j, -1j)}
 
-def _areas(cells: set[complex]) -> Iterator[list[complex]]:
-    """The groups of cells that share sides, each beginning with its most south-westerly one."""
-    unseen = set(cells)
-    for seed in sorted(cells, key=_south_west_first):
-        if seed in unseen:
-            unseen.remove(seed)
-            area = [seed]
-            for cell in area:
-                beside = unseen & {cell + direction for _, direction in _SIDES}
-                unseen -= beside
-                area.extend(beside)
-            yield area
 
+def _trace_rings(rim: list[dict]) -> list[list[list[float]]]:
+    """The outer ring, anticlockwise, then the holes, clockwise; corners only, in degrees.
 
-def _rings(area: list[complex]) -> Iterator[list[list[float]]]:
-    """The area's outer ring, anticlockwise, then its holes, clockwise; corners only, in degrees."""
-    members = set(area)
+    ``rim`` has the area's outer cells from the south-west on, each with its sides on the border.
+    """
     border = [
-        (cell + corner, direction)
-        for cell in sorted(area, key=_south_west_first)
-        for corner, direction in _SIDES
-        if cell - 1j * direction not in members
+        (complex(cell["cell_x"], cell["cell_y"]) + corner, direction)
+        for cell in rim
+        for side, (corner, direction) in _SIDES.items()
+        if cell[side]
     ]
-    sides, walked = set(border), set()
+    sides, walked, rings = set(border), set(), []
     for place, direction in border:
         corners = []
         while (place, direction) not in walked:
@@ -63,34 +44,48 @@ def _rings(area: list[complex]) -> Iterator[list[list[float]]]:
             if turn != 1:
                 corners.append([place.real / CELLS_PER_DEGREE, place.imag / CELLS_PER_DEGREE])
         if corners:
-            yield [*corners, corners[0]]
+            rings.append([*corners, corners[0]])
+    return rings
 
 
-def _trace_tile(cells: list[dict]) -> list[dict]:
-    rates = {complex(cell["cell_x"], cell["cell_y"]): cell["rate"] for cell in cells}
-    return [
-        {
-            "cell_y": int(area[0].imag),
-            "cell_x": int(area[0].real),
-            "cells": len(area),
-            "max_rate": max(rates[cell] for cell in area),
-            "rings": list(_rings(area)),
-        }
-        for area in _areas(set(rates))
-    ]
+def _with_borders(cells: DataFrame) -> DataFrame:
+    """Add which sides of a cell end its class, and the first cell of its ``run`` and that below."""
+    row = Window.partitionBy("slot_start", CATEGORY, "cell_y").orderBy("cell_x")
+    column = Window.partitionBy("slot_start", CATEGORY, "cell_x").orderBy("cell_y")
+
+    def ends(axis: str, step: int, line: WindowSpec) -> Column:
+        return ~F.lead(axis, step).over(line).eqNullSafe(F.col(axis) + step)
+
+    run = F.last(F.when(F.col("west"), F.struct("slot_start", *CELL_KEY)), ignorenulls=True)
+    return (
+        cells.withColumns({"west": ends("cell_x", -1, row), "east": ends("cell_x", 1, row)})
+        .withColumn("run", run.over(row))
+        .withColumns(
+            {
+                "south": ends("cell_y", -1, column),
+                "north": ends("cell_y", 1, column),
+                "run_below": F.lag("run").over(column),
+            }
+        )
+    )
 
 
 def class_outlines(mosaic: DataFrame) -> DataFrame:
     """One polygon per slot, wet intensity class and connected area of that class.
 
     ``cell_y`` and ``cell_x`` name an area by its first cell, and ``rings`` are the coordinates of a
-    GeoJSON polygon. The polygons of a slot cover its wet cells exactly and never overlap.
+    GeoJSON polygon. The polygons of a slot cover its wet cells exactly and never overlap. As in the
+    mosaic, longitudes are not wrapped, so an area stays whole across the date line.
     """
-    tile = [F.floor(F.col(axis) / TILE_CELLS) for axis in CELL_KEY]
+    wet = mosaic.where(F.col("rate") >= WET_RATE).select("slot_start", *CELL_KEY, "rate").dropna()
+    cells = materialize(_with_borders(wet.withColumn(CATEGORY, intensity_category("rate"))), "cells")
+    links = cells.where(~F.col("south")).select("run", "run_below").toDF("a", "b")
+    areas = connected_components(links).withColumnRenamed("node", "run")
+    rim = F.collect_list(F.when(F.greatest(*_SIDES), F.struct(*CELL_KEY, *_SIDES)))
+    rings = map_values(_trace_rings, F.sort_array("rim"), "array<array<array<double>>>")
     return (
-        mosaic.where(F.col("rate") >= WET_RATE)
-        .groupBy("slot_start", intensity_category("rate").alias(CATEGORY), *tile)
-        .agg(F.collect_list(F.struct(*CELL_KEY, "rate")).alias("tile"))
-        .select("slot_start", CATEGORY, map_values(_trace_tile, "tile", _AREAS).alias("areas"))
-        .select("slot_start", CATEGORY, F.inline("areas"))
+        cells.join(areas, "run", "left")
+        .groupBy(F.coalesce("component", "run").alias("area"), CATEGORY)
+        .agg(F.count("*").alias("cells"), F.max("rate").alias("max_rate"), rim.alias("rim"))
+        .select("area.*", CATEGORY, F.col("cells").cast("int"), "max_rate", rings.alias("rings"))
     )

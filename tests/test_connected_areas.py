@@ -171,3 +171,17 @@ def test_outlines_of_a_ragged_field_with_holes_that_touch(spark):
         assert_sound_polygon(rings)
     assert max(map(len, polygons)) > 3
     assert sorted(cell for rings in polygons for cell in cells_inside(rings)) == sorted(cells)
+    sides = [((y, x), other) for y, x in cells for other in {(y, x), (y + 1, x), (y, x + 1)} & cells]
+    assert len(polygons) == len(groups_by_flooding(sides))
+
+
+def test_a_rain_band_around_the_globe_is_one_polygon(spark):
+    mosaic = spark.range(-720, 720).selectExpr(
+        "TIMESTAMP_NTZ '2023-06-01' AS slot_start",
+        "explode(array(-1, 0)) AS cell_y",
+        "int(id) AS cell_x",
+        "3D AS rate",
+    )
+    (area,) = class_outlines(mosaic).collect()
+    assert (area.cell_y, area.cell_x, area.cells) == (-1, -720, 2880)
+    assert area.rings == [[[180, -0.25], [180, 0.25], [-180, 0.25], [-180, -0.25], [180, -0.25]]]
