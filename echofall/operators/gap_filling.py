@@ -13,26 +13,22 @@ from echofall.columns import DBZ, GATE_KEY, POINT_KEY, RATE, SWEEP_KEY
 from echofall.functions.arrow import list_bounds
 from echofall.functions.numeric import is_finite
 from echofall.operators.neighbours import touching_pairs, with_neighbourhood
-from echofall.operators.surface import as_points
+from echofall.operators.surface import as_points, of_sweeps
 from echofall.settings import RainSettings
 from echofall.storage.scratch import materialize
 
 HOLES_PER_TASK = 1_000_000
 
-# Up to this many holes are broadcast to meet the points; more are joined with them by a shuffle.
-MAX_BROADCAST_HOLES = 50_000
-
 _FILL_COLUMNS = [*POINT_KEY, "fill_round", "filled_rate"]
 
 
-def _fill_rim(holes: DataFrame, known: DataFrame, depth: int, join: str = "merge") -> DataFrame:
+def _fill_rim(holes: DataFrame, known: DataFrame, depth: int) -> DataFrame:
     """Give holes that touch a known gate the mean of such gates; the others stay null."""
     sources = known.select(
         *SWEEP_KEY, F.col("ray_idx").alias("to_ray"), F.col("gate_idx").alias("to_gate"), RATE
     )
     rim = (
         with_neighbourhood(holes)
-        .hint(join)
         .join(sources, [*SWEEP_KEY, "to_ray", "to_gate"])
         .groupBy(*GATE_KEY)
         .agg(F.lit(depth).alias("fill_round"), F.avg(RATE).alias("filled_rate"))
@@ -109,10 +105,9 @@ def fill_holes(
         .select(*GATE_KEY, "num_rays"),
         "holes",
     )
-    per_sweep = holes.groupBy(*SWEEP_KEY).count()
-    total, most = per_sweep.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    join = "broadcast" if total <= MAX_BROADCAST_HOLES else "merge"
-    started = _fill_rim(holes, as_points(gates, settings), depth=1, join=join)
+    per_sweep = materialize(holes.groupBy(*SWEEP_KEY).count(), "holed-sweeps")
+    most = per_sweep.agg(F.zeroifnull(F.max("count"))).first()[0]
+    started = _fill_rim(holes, of_sweeps(as_points(gates, settings), per_sweep), depth=1)
     if most <= holes_per_task:
         return _finish_in_tasks(started)
     crowded = per_sweep.where(F.col("count") > holes_per_task)
