@@ -8,13 +8,14 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from echofall.jobs import FOLDER_JOBS, JOBS
 from echofall.session import build_session
 from echofall.sinks.parquet import write_table
+from echofall.sources.selection import Selection, Tables
 
 _COMMANDS = {**FOLDER_JOBS, **JOBS}
 
@@ -28,9 +29,17 @@ _OPTIONS = {
     "interval": ("--interval", {"help": 'keep running, with a batch every e.g. "1 minute"'}),
 }
 
+# The options that fill a ``Selection``, by its fields.
+_SELECTION_OPTIONS = {
+    "sites": ("--site", {"nargs": "+", "default": (), "help": "only these radars"}),
+    "days": ("--day", {"nargs": "+", "default": (), "type": date.fromisoformat, "help": "UTC"}),
+    "start": ("--start", {"type": datetime.fromisoformat, "help": "time of the first scan, UTC"}),
+    "end": ("--end", {"type": datetime.fromisoformat, "help": "time of the last scan, UTC"}),
+}
+
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[1:]
+    return list(inspect.signature(job, eval_str=True).parameters.values())[1:]
 
 
 def _add_defaulted(command: argparse.ArgumentParser, name: str, default: object) -> None:
@@ -61,6 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
                     _add_defaulted(command, field.name, getattr(parameter.default, field.name))
             elif parameter.name != "output_dir":
                 _add_defaulted(command, parameter.name, parameter.default)
+            if parameter.annotation == Tables:
+                for field_name, (flag, details) in _SELECTION_OPTIONS.items():
+                    command.add_argument(flag, dest=field_name, **details)
         command.add_argument(
             "--output", dest="output_dir", required=name in FOLDER_JOBS, help="folder to write to"
         )
@@ -73,6 +85,9 @@ def _run(options: dict) -> DataFrame:
         if is_dataclass(parameter.default):
             chosen = {field.name: options[field.name] for field in fields(parameter.default)}
             arguments[parameter.name] = replace(parameter.default, **chosen)
+        elif parameter.annotation == Tables:
+            chosen = {field_name: options[field_name] for field_name in _SELECTION_OPTIONS}
+            arguments[parameter.name] = Selection(options[parameter.name], **chosen)
         else:
             arguments[parameter.name] = options[parameter.name]
     result = job(build_session(), **arguments)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from echofall.columns import REFLECTIVITY_MOMENT
 from echofall.operators.resampling import grid_volumes, merge_radars
 from echofall.operators.sites import with_site
 from echofall.operators.surface import estimate_rainfall, lowest_sweeps, rain_points
 from echofall.settings import OPERATIONAL_RAIN, RainSettings
+from echofall.sources.selection import Tables, as_selection
 from echofall.sources.tables import read_table
 
 
@@ -19,15 +23,20 @@ class Archive:
     """The tables in a folder, seen through one set of rain settings. Nothing here runs a job."""
 
     spark: SparkSession
-    data_dir: str
+    data_dir: Tables
     settings: RainSettings = OPERATIONAL_RAIN
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def on_days(self, days: Sequence[date]) -> Archive:
+        """The part of the archive that lies on one or more of its days."""
+        return replace(self, data_dir=replace(as_selection(self.data_dir), days=days))
+
     @cached_property
     def gates(self) -> DataFrame:
-        return self.table("gates")
+        """The gates that may hold reflectivity; folders of other moments are not opened."""
+        return read_table(self.spark, self.data_dir, "gates", REFLECTIVITY_MOMENT)
 
     @cached_property
     def sweeps(self) -> DataFrame:

@@ -12,13 +12,14 @@ from echofall.models import clutter, nowcast, regimes
 from echofall.operators.motion import GRID_KEY
 from echofall.plans.inputs import Archive
 from echofall.sinks.parquet import write_run_record
+from echofall.sources.selection import Tables
 from echofall.storage.scratch import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
 
 def clutter_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Learn from analysts' verdicts which echoes are not weather, and score every rainfall point.
 
@@ -41,7 +42,9 @@ def clutter_classifier(
     return scored.select(*POINT_KEY, "label", "is_test", "clutter_score")
 
 
-def learned_nowcast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learned_nowcast(
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
+) -> DataFrame:
     """Learn the chance of at least moderate rain in each map cell twenty minutes ahead.
 
     Without training cases of both outcomes, the forecast is that nothing changes.
@@ -61,7 +64,7 @@ def learned_nowcast(spark: SparkSession, data_dir: str, output_dir: str | None =
     return scored.select(*GRID_KEY, "wet_now", "wet_later", "is_test", "probability")
 
 
-def rain_regimes(spark: SparkSession, data_dir: str, count: int = 4, seed: int = 1) -> DataFrame:
+def rain_regimes(spark: SparkSession, data_dir: Tables, count: int = 4, seed: int = 1) -> DataFrame:
     """Group volumes into rain regimes, from drizzle to storms, by their mix of classes."""
     archive = Archive(spark, data_dir)
     shares = regimes.class_shares(archive.gates, archive.chosen, archive.settings)

@@ -11,25 +11,26 @@ from echofall.operators.resampling import tile_pyramid
 from echofall.plans.inputs import Archive
 from echofall.settings import OPERATIONAL_RAIN, RainSettings
 from echofall.sinks.outlines import write_outlines
+from echofall.sources.selection import Tables
 from echofall.storage.scratch import output_folder
 
 
 def rain_grid(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Resample each volume's surface rain from the radar's polar grid to quarter-degree cells."""
     return Archive(spark, data_dir, settings).grid()
 
 
 def network_mosaic(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Merge overlapping radars into one rain map every ten minutes."""
     return Archive(spark, data_dir, settings).mosaic()
 
 
 def hourly_accumulation(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Integrate rain rates over uneven scan intervals into hourly rain depth per radar gate."""
     archive = Archive(spark, data_dir)
@@ -37,28 +38,28 @@ def hourly_accumulation(
 
 
 def daily_rain_map(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Map the network's daily rain depth, with the running total of the month."""
     return accumulation.daily_depths(Archive(spark, data_dir, settings).mosaic())
 
 
 def peak_rain_depths(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Find each cell's yearly maxima of rain over 10 to 180 minutes, as flood design needs them."""
     return accumulation.yearly_peak_depths(Archive(spark, data_dir, settings).mosaic())
 
 
 def rain_events(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Cut each cell's history into rain events, with duration, depth, peak and the pause before."""
     return accumulation.split_into_events(Archive(spark, data_dir, settings).mosaic())
 
 
 def catchment_rainfall(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Give the hourly mean and peak rain over each river catchment, from all radars that see it."""
     archive = Archive(spark, data_dir)
@@ -68,7 +69,7 @@ def catchment_rainfall(
 
 def map_tile_pyramid(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     settings: RainSettings = OPERATIONAL_RAIN,
     min_zoom: int = 4,
     max_zoom: int = 10,
@@ -80,7 +81,7 @@ def map_tile_pyramid(
 
 def rain_contours(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
 ) -> DataFrame:

@@ -12,15 +12,16 @@ from echofall.operators.surface import RAINFALL_COLUMNS, with_rain
 from echofall.plans.inputs import Archive
 from echofall.settings import OPERATIONAL_RAIN, RainSettings
 from echofall.sinks.parquet import write_by_date
+from echofall.sources.selection import Tables
 from echofall.storage.scratch import output_folder
 
 
-def convective_stratiform_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+def convective_stratiform_rain(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Choose the convective or stratiform Z-R relation point by point, from the echo's shape."""
     return echoes.rate_by_rain_type(Archive(spark, data_dir).points())
 
 
-def clutter_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def clutter_map(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Find gates that show a strong echo nearly all the time, such as hills and buildings."""
     archive = Archive(spark, data_dir)
     return echoes.persistent_echoes(archive.gates, archive.chosen)
@@ -28,7 +29,7 @@ def clutter_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def despeckled_rainfall(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
 ) -> DataFrame:
@@ -47,14 +48,14 @@ def despeckled_rainfall(
     return stored.groupBy(*VOLUME_KEY, "verdict").agg(*rate_summary())
 
 
-def interference_rays(spark: SparkSession, data_dir: str) -> DataFrame:
+def interference_rays(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Detect whole rays lit up by radio interference or the sun."""
     archive = Archive(spark, data_dir)
     return echoes.lit_rays(archive.gates, archive.sweeps)
 
 
 def blocked_sectors(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Find bearings where a radar sees far less rain than elsewhere, a sign of beam blockage."""
     archive = Archive(spark, data_dir)
@@ -62,19 +63,19 @@ def blocked_sectors(
 
 
 def gap_fill(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Fill the holes that the band's upper limit cuts into storm cores, from the edge inwards."""
     archive = Archive(spark, data_dir)
     return fill_holes(archive.gates, archive.chosen, settings)
 
 
-def radar_overlap_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def radar_overlap_bias(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Compare neighbouring radars where they see the same rain, to reveal poor calibration."""
     archive = Archive(spark, data_dir)
     return calibration.overlap_differences(archive.gates, archive.chosen)
 
 
-def network_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_calibration(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Solve for the reflectivity offset of each radar that best explains their differences."""
     return calibration.solve_offsets(radar_overlap_bias(spark, data_dir))

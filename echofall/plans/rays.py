@@ -6,26 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from echofall.operators.geolocation import locate_ray_gates
 from echofall.operators.rays import correct_attenuation, gate_reflectivity, stack_on_shared_axes
+from echofall.sources.selection import Tables
 from echofall.sources.tables import read_table
 
 
-def ray_reflectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def ray_reflectivity(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Turn raw codes into one row per gate with dBZ, linear Z and the Marshall-Palmer rain rate."""
     return gate_reflectivity(read_table(spark, data_dir, "ray_feed"))
 
 
-def gate_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_geolocation(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Place every gate of every ray on the globe: azimuth, range, beam height and position."""
     sites = read_table(spark, data_dir, "radar_sites")
     return locate_ray_gates(read_table(spark, data_dir, "ray_feed"), sites)
 
 
-def stack_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stack_sweeps(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Stack a volume's sweeps of unequal shape on shared axes, padding what a sweep lacks."""
     return stack_on_shared_axes(read_table(spark, data_dir, "ray_feed"))
 
 
-def attenuation_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+def attenuation_correction(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Correct each ray, gate by gate outwards, for the signal lost in rain nearer to the radar."""
     sites = read_table(spark, data_dir, "radar_sites")
     return correct_attenuation(read_table(spark, data_dir, "ray_feed"), sites)

@@ -8,11 +8,12 @@ from echofall.operators import sketches, statistics
 from echofall.plans.inputs import Archive
 from echofall.settings import DEFAULT_RAIN, OPERATIONAL_RAIN, RainSettings
 from echofall.sinks.parquet import write_table
+from echofall.sources.selection import Tables
 from echofall.storage.scratch import output_folder
 
 
 def intensity_distribution(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Count each volume's points by intensity class, with percentages, most frequent first."""
     archive = Archive(spark, data_dir)
@@ -20,35 +21,38 @@ def intensity_distribution(
 
 
 def heaviest_points(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN, count: int = 10
+    spark: SparkSession,
+    data_dir: Tables,
+    settings: RainSettings = OPERATIONAL_RAIN,
+    count: int = 10,
 ) -> DataFrame:
     """Report the points of heaviest rain for every radar and day."""
     return statistics.daily_heaviest(Archive(spark, data_dir, settings).points(), count)
 
 
 def rainfall_ranking(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Rank all points of the archive from heaviest to lightest, with their exceedance share."""
     return statistics.rank_points(Archive(spark, data_dir, settings).points())
 
 
 def rain_statistics_rollup(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Give exact statistics, median included, by site and month, by site and for the network."""
     archive = Archive(spark, data_dir)
     return statistics.statistics_by_level(archive.gates, archive.chosen, settings)
 
 
-def zr_relation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def zr_relation_comparison(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Compare how the four Z-R relations change each site's rain rates and intensity classes."""
     archive = Archive(spark, data_dir)
     return statistics.compare_relations(archive.gates, archive.chosen, DEFAULT_RAIN)
 
 
 def rain_area_and_flux(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Measure the area under each intensity class of each volume, and the water falling on it."""
     archive = Archive(spark, data_dir)
@@ -56,7 +60,7 @@ def rain_area_and_flux(
 
 
 def diurnal_cycle(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Build each radar's climatology of rain by local solar hour."""
     archive = Archive(spark, data_dir)
@@ -65,7 +69,7 @@ def diurnal_cycle(
 
 
 def approx_rain_quantiles(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Approximate the median and tail quantiles of rain rate per radar and for the network."""
     return sketches.rate_quantiles(Archive(spark, data_dir, settings).points())
@@ -73,7 +77,7 @@ def approx_rain_quantiles(
 
 def approx_wet_cells(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
 ) -> DataFrame:
@@ -86,7 +90,7 @@ def approx_wet_cells(
 
 def approx_heavy_rain_hotspots(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     settings: RainSettings = OPERATIONAL_RAIN,
     min_share: float = 0.002,
 ) -> DataFrame:
@@ -97,7 +101,7 @@ def approx_heavy_rain_hotspots(
 
 def plot_sample(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     settings: RainSettings = OPERATIONAL_RAIN,
     size: int = 200,
     seed: int = 1,

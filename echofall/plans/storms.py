@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from echofall.operators import motion, storms
 from echofall.plans.inputs import Archive
 from echofall.settings import OPERATIONAL_RAIN, RainSettings
+from echofall.sources.selection import Tables
 from echofall.storage.scratch import materialize
 
 
 def storm_cells(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Find the connected areas of heavy rain in each volume."""
     points = Archive(spark, data_dir, settings).points()
@@ -19,7 +20,7 @@ def storm_cells(
 
 
 def storm_tracks(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Follow storm cells from scan to scan, through splits and mergers, and describe each life."""
     archive = Archive(spark, data_dir, settings)
@@ -27,14 +28,14 @@ def storm_tracks(
 
 
 def storm_motion(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Estimate how far each radar's rain field has moved in the last half hour."""
     return motion.estimate_motion(materialize(Archive(spark, data_dir, settings).grid(), "grid"))
 
 
 def advection_nowcast(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Forecast rain half an hour ahead by moving the field on, beside what was then observed."""
     return motion.advect(materialize(Archive(spark, data_dir, settings).grid(), "grid"))

@@ -9,26 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from echofall.operators import vertical
 from echofall.plans.inputs import Archive
 from echofall.settings import DEFAULT_RAIN
+from echofall.sources.selection import Tables
 
 
-def _echoes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _echoes(spark: SparkSession, data_dir: Tables) -> DataFrame:
     archive = Archive(spark, data_dir)
     return vertical.volume_echoes(archive.gates, archive.sweeps, DEFAULT_RAIN)
 
 
-def column_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_products(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Give the maximum reflectivity, echo top and integrated liquid above each radar gate."""
     return vertical.column_summary(_echoes(spark, data_dir))
 
 
 def constant_height_slice(
-    spark: SparkSession, data_dir: str, levels_km: Sequence[int] = (2, 4, 6)
+    spark: SparkSession, data_dir: Tables, levels_km: Sequence[int] = (2, 4, 6)
 ) -> DataFrame:
     """Interpolate reflectivity between sweeps to level slices at fixed heights above the radar."""
     return vertical.level_slices(_echoes(spark, data_dir), levels_km)
 
 
-def vertical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def vertical_profile(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Show each radar's frequency of reflectivity by height, where the melting layer stands out."""
     archive = Archive(spark, data_dir)
     return vertical.frequency_by_height(archive.gates, archive.sweeps, DEFAULT_RAIN)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from echofall.sources.selection import Tables, as_selection
 from echofall.storage import files
 
 SCHEMAS = {
@@ -40,11 +41,24 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    path = files.require(spark, f"{data_dir}/{name}.parquet", f"table {name}")
-    schema = StructType.fromDDL(SCHEMAS[name])
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies: ``<data_dir>/<name>.parquet``, a file or a folder."""
+    return files.require(spark, f"{data_dir}/{name}.parquet", f"table {name}")
+
+
+def read_table(
+    spark: SparkSession, data_dir: Tables, name: str, moment: str | None = None
+) -> DataFrame:
+    """Read a table with its declared schema.
+
+    A caller that needs only one ``moment`` may say so, and is spared the others if the table tells
+    them apart, as a gate table in folders by moment does.
+    """
+    selection, schema = as_selection(data_dir), StructType.fromDDL(SCHEMAS[name])
+    rows = spark.read.schema(schema).parquet(table_path(spark, selection.folder, name))
+    if moment and "moment" in rows.columns:
+        rows = rows.where(rows["moment"] == moment)
+    return selection.apply(rows).select(*schema.names)
 
 
 def read_sites(spark: SparkSession, path: str | None) -> DataFrame | None:
