@@ -28,8 +28,8 @@ def finite_or(value: Column | str, fallback: Column | float | None = None) -> Co
 
 
 def floor_int(value: Column) -> Column:
-    """The largest whole number not above the value, as a 32-bit integer."""
-    return F.floor(value).cast("int")
+    """The value rounded down to a 32-bit integer; null if it is too wild for one."""
+    return F.floor(value).try_cast("int")
 
 
 def round_half_even(value: Column | str, decimals: int) -> Column:

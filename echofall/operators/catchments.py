@@ -84,31 +84,30 @@ def rain_over_catchments(
     index = materialize(edge_index(catchments), "catchment-edges")
     latitude, longitude = F.col("latitude"), F.col("longitude")
 
-    def near_catchments(surface: DataFrame) -> DataFrame:
-        # A gate outside gets a null rate. As a filter, the exact test would move into the join and
-        # keep that from being compiled.
-        return (
-            surface.withColumns({"strip": _strip(latitude), "block": _block(longitude)})
-            .join(index, ["strip", "block"])
-            .where(longitude.between(F.col("west"), F.col("east")))
-            .withColumn(RATE, F.when(_is_inside(latitude, longitude), F.col(RATE)))
-            .withColumn("hour_start", floor_time("volume_time", 60))
-        )
-
-    by_site = subtotals(
-        as_surface(gates, settings),
+    # A gate outside gets a null rate. As a filter, the exact test would move into the join and keep
+    # that from being compiled.
+    near_catchments = (
+        as_surface(gates, settings)
+        .withColumns({"strip": _strip(latitude), "block": _block(longitude)})
+        .join(index, ["strip", "block"])
+        .where(longitude.between(F.col("west"), F.col("east")))
+        .withColumn(RATE, F.when(_is_inside(latitude, longitude), F.col(RATE)))
+        .withColumn("hour_start", floor_time("volume_time", 60))
+    )
+    by_sweep = subtotals(
+        near_catchments,
         chosen,
         ["catchment_id", "hour_start", "site_id"],
         F.count(RATE).alias("gates"),
         F.count_if(F.col(RATE) >= WET_RATE).alias("wet_gates"),
         F.sum(RATE).alias("rate_sum"),
         F.max(RATE).alias("max_rate"),
-        via=near_catchments,
-    ).where(F.col("gates") > 0)
-    return by_site.groupBy("catchment_id", "hour_start").agg(
-        F.count_distinct("site_id").alias("sites"),
+    )
+    hourly = by_sweep.groupBy("catchment_id", "hour_start").agg(
+        F.count_distinct(F.when(F.col("gates") > 0, F.col("site_id"))).alias("sites"),
         F.sum("gates").alias("gates"),
         F.sum("wet_gates").alias("wet_gates"),
         (F.sum("rate_sum") / F.sum("gates")).alias("mean_rate"),
         F.max("max_rate").alias("max_rate"),
     )
+    return hourly.where(F.col("gates") > 0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echofall.columns import CATEGORY, CELL_KEY, DBZ, POINT_KEY, RATE, SWEEP_KEY, VOLUME_KEY
@@ -17,11 +17,17 @@ from echofall.storage.scratch import materialize
 
 WET_MM = 0.1
 
-# A gauge is stuck if it never caught rain although the radar saw some in this many periods, and
-# erratic if it ever reported this much while the radar saw less than a tenth of it.
+# A gauge is stuck if the radar has seen this much rain there since the gauge last caught any.
 STUCK_AFTER_WET_PERIODS = 3
+STUCK_AFTER_MM = 1.0
+
+# A spike is a reading of this much where the radar saw less than a tenth of it. A gauge is erratic
+# if spikes are this many, and this share, of its last periods.
 SPIKE_MM = 20.0
 SPIKE_RATIO = 10
+ERRATIC_SPIKES = 2
+ERRATIC_SHARE = 0.01
+RECENT_PERIODS = 1000
 
 # A volume's bias comes from the wet pairs whose period began this long before it.
 BIAS_WINDOW_MINUTES = (10, 60)
@@ -60,16 +66,33 @@ def verification_scores(pairs: DataFrame) -> DataFrame:
 
 
 def gauge_verdicts(pairs: DataFrame) -> DataFrame:
-    """Per gauge, its totals against the radar and whether it is stuck, erratic or sound."""
+    """Per gauge, its totals against the radar and whether it is now stuck, erratic or sound.
+
+    The verdict rests on the gauge's latest run of zeros and on the ``spikes`` of its last periods,
+    so a gauge can break and recover. A hail core above the band hides the radar's rain, so a high
+    reading below one is no spike.
+    """
     radar, gauge = F.col("radar_mm"), F.col("gauge_mm")
-    is_stuck = (F.max(gauge) == 0) & (F.count_if(radar >= WET_MM) >= STUCK_AFTER_WET_PERIODS)
-    spikes = F.count_if((gauge >= SPIKE_MM) & (gauge > SPIKE_RATIO * radar))
-    return pairs.groupBy("gauge_id", "site_id").agg(
+    newest_first = Window.partitionBy("gauge_id", "site_id").orderBy(F.desc("period_start"))
+    aged = pairs.withColumns(
+        {
+            "is_recent": F.row_number().over(newest_first) <= RECENT_PERIODS,
+            "is_missed": (F.max(gauge).over(newest_first) == 0) & (radar >= WET_MM),
+        }
+    )
+    is_spike = (gauge >= SPIKE_MM) & (gauge > SPIKE_RATIO * radar) & ~F.col("above_band")
+    spikes = F.count_if(F.col("is_recent") & is_spike)
+    is_erratic = (spikes >= ERRATIC_SPIKES) & (spikes >= ERRATIC_SHARE * F.count_if("is_recent"))
+    missed_mm = F.sum(F.when(F.col("is_missed"), radar))
+    is_stuck = (F.count_if("is_missed") >= STUCK_AFTER_WET_PERIODS) & (missed_mm >= STUCK_AFTER_MM)
+    first_missed = F.min(F.when(F.col("is_missed"), F.col("period_start")))
+    return aged.groupBy("gauge_id", "site_id").agg(
         F.count("*").alias("pairs"),
         F.sum(gauge).alias("gauge_total_mm"),
         F.sum(radar).alias("radar_total_mm"),
         spikes.alias("spikes"),
-        F.when(is_stuck, "stuck").when(spikes > 0, "erratic").otherwise("sound").alias("verdict"),
+        F.when(is_stuck, first_missed).alias("stuck_since"),
+        F.when(is_stuck, "stuck").when(is_erratic, "erratic").otherwise("sound").alias("verdict"),
     )
 
 

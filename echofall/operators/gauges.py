@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from echofall.columns import DBZ, RATE, SWEEP_KEY, VOLUME_KEY
 from echofall.functions.geometry import earth_centred_km, great_circle_km, has_position
-from echofall.functions.numeric import is_finite
+from echofall.functions.numeric import finite_or, is_finite
 from echofall.functions.reflectivity import in_band
 from echofall.functions.times import floor_time, minutes
 from echofall.operators.surface import as_surface, subtotals
@@ -58,7 +58,8 @@ def nearest_gates(
     """For each gauge and volume, the nearest surface gate within 10 km and the rain there.
 
     A gate that near lies in the gauge's cube or one of the 26 around it, so an equi-join on cubes
-    finds every candidate, also across the date line and at the poles.
+    finds every candidate, also across the date line and at the poles. ``above_band`` marks an echo
+    that counts as dry only because it is too strong.
     """
     steps = [
         (x * _CUBES_PER_AXIS + y) * _CUBES_PER_AXIS + z for x, y, z in product((-1, 0, 1), repeat=3)
@@ -71,23 +72,17 @@ def nearest_gates(
         .select("gauge_id", *site, "lat", "lon", "cube")
     )
     distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude"))
-
-    def near_gauges(surface: DataFrame) -> DataFrame:
-        return (
-            surface.withColumn("cube", _cube("latitude", "longitude"))
-            .join(surroundings, ["cube", *site])
-            .withColumn("distance", distance)
-            .where(F.col("distance") <= MAX_GATE_DISTANCE_KM)
-        )
-
-    dbz = F.when(in_band(DBZ, settings), F.col(DBZ)).alias(DBZ)
-    nearest = subtotals(
-        as_surface(gates, settings),
-        chosen,
-        ["gauge_id", *SWEEP_KEY],
-        F.min(F.struct("distance", "ray_idx", "gate_idx", dbz, RATE)).alias("gate"),
-        via=near_gauges,
+    near_gauges = (
+        as_surface(gates, settings)
+        .withColumn("cube", _cube("latitude", "longitude"))
+        .join(surroundings, ["cube", *site])
+        .withColumn("distance", distance)
+        .where(F.col("distance") <= MAX_GATE_DISTANCE_KM)
     )
+    dbz = F.when(in_band(DBZ, settings), F.col(DBZ)).alias(DBZ)
+    above_band = (finite_or(DBZ) > settings.max_reflectivity).eqNullSafe(True).alias("above_band")
+    gate = F.struct("distance", "ray_idx", "gate_idx", dbz, RATE, above_band)
+    nearest = subtotals(near_gauges, chosen, ["gauge_id", *SWEEP_KEY], F.min(gate).alias("gate"))
     return nearest.select("gauge_id", *VOLUME_KEY, "gate.*").drop("distance")
 
 
@@ -121,5 +116,6 @@ def pair_with_radar(readings: DataFrame, own_gates: DataFrame) -> DataFrame:
             F.max("rain_mm").alias("gauge_mm"),
             (F.avg(RATE) / PERIODS_PER_HOUR).alias("radar_mm"),
             F.avg(DBZ).alias("mean_dbz"),
+            F.bool_or("above_band").alias("above_band"),
         )
     )

@@ -8,7 +8,7 @@ it. It cannot estimate the size of a join, so anything else is joined after the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from echofall.columns import CATEGORY, DBZ, RATE, REFLECTIVITY_MOMENT, SWEEP_KEY
 from echofall.functions.geometry import flat_earth_altitude, has_position
 from echofall.functions.numeric import finite_or
 from echofall.functions.reflectivity import in_band, intensity_category, rain_rate
-from echofall.operators.partitioning import fits_broadcast
 from echofall.operators.sites import with_site
 from echofall.settings import DEFAULT_RAIN, DEFAULT_SITE, RainSettings, SiteSettings
 
@@ -94,26 +93,19 @@ def of_sweeps(rows: DataFrame, sweeps: DataFrame) -> DataFrame:
 
 
 def subtotals(
-    gates: DataFrame,
-    sweeps: DataFrame,
-    keys: Sequence[Column | str],
-    *aggregates: Column,
-    via: Callable[[DataFrame], DataFrame] = lambda gates: gates,
+    gates: DataFrame, sweeps: DataFrame, keys: Sequence[Column | str], *aggregates: Column
 ) -> DataFrame:
-    """Aggregate the gates of some sweeps by ``keys``, without ever shuffling the gates.
+    """Aggregate the gates of some sweeps by sweep and ``keys``, without ever shuffling the gates.
 
-    While the sweeps are few enough to broadcast, they filter the scan. Beyond that, every sweep is
-    aggregated where it is read and the unwanted results are dropped. So unless the keys include the
-    sweep's, a group may come in several rows, which the caller adds up. ``via`` is a costly step
-    before the aggregation, such as a spatial join, that unwanted gates should skip where they can.
+    Gates are aggregated where they are read, and the results of unwanted sweeps are dropped
+    afterwards, so keys and aggregates must bear any gate. Unless the keys include the sweep's, a
+    group comes in one row per sweep, which the caller adds up.
     """
-    sweeps = sweeps.select(*SWEEP_KEY)
-    if fits_broadcast(sweeps):
-        return via(of_sweeps(gates, sweeps)).groupBy(*keys).agg(*aggregates)
     named = [key for key in keys if isinstance(key, str)]
     rest_of_sweep_key = [name for name in SWEEP_KEY if name not in named]
-    by_sweep = via(gates).groupBy(*rest_of_sweep_key, *keys).agg(*aggregates)
-    return of_sweeps(by_sweep, sweeps).select(*by_sweep.drop(*rest_of_sweep_key).columns)
+    by_sweep = gates.groupBy(*rest_of_sweep_key, *keys).agg(*aggregates)
+    wanted = of_sweeps(by_sweep, sweeps.select(*SWEEP_KEY))
+    return wanted.select(*by_sweep.drop(*rest_of_sweep_key).columns)
 
 
 def rain_points(gates: DataFrame, chosen: DataFrame, settings: RainSettings) -> DataFrame:

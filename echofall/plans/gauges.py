@@ -8,6 +8,7 @@ from echofall.operators import gauge_adjustment, gauges
 from echofall.plans.inputs import Archive
 from echofall.settings import OPERATIONAL_RAIN, RainSettings
 from echofall.sinks.parquet import write_table
+from echofall.sources.selection import Tables
 from echofall.storage.scratch import output_folder
 
 
@@ -23,36 +24,37 @@ def _pairs(archive: Archive) -> DataFrame:
 
 
 def point_rainfall(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Extract radar rain at given coordinates: for each gauge, every volume's nearest gate."""
     archive = Archive(spark, data_dir)
-    return gauges.nearest_gates(archive.gates, archive.chosen, settings, archive.table("gauges"))
+    nearest = gauges.nearest_gates(archive.gates, archive.chosen, settings, archive.table("gauges"))
+    return nearest.drop("above_band")
 
 
 def radar_gauge_pairs(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Pair every current gauge reading with what its own radar saw in the same ten minutes."""
-    return _pairs(Archive(spark, data_dir, settings))
+    return _pairs(Archive(spark, data_dir, settings)).drop("above_band")
 
 
 def gauge_verification(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Score each radar's rain against its gauges: bias, errors, correlation and detections."""
     return gauge_adjustment.verification_scores(_pairs(Archive(spark, data_dir, settings)))
 
 
 def gauge_health(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Turn the comparison around: find the gauges that are stuck at zero or report wild spikes."""
     return gauge_adjustment.gauge_verdicts(_pairs(Archive(spark, data_dir, settings)))
 
 
 def bias_adjusted_rainfall(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Scale each volume's rain by its radar's bias against the gauges over the past hour."""
     archive = Archive(spark, data_dir, settings)
@@ -61,7 +63,7 @@ def bias_adjusted_rainfall(
 
 
 def gauge_corrected_map(
-    spark: SparkSession, data_dir: str, settings: RainSettings = OPERATIONAL_RAIN
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
 ) -> DataFrame:
     """Blend gauges into the mosaic by spreading their difference from it to the cells around."""
     archive = Archive(spark, data_dir, settings)
@@ -70,13 +72,15 @@ def gauge_corrected_map(
     )
 
 
-def fit_zr_relation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_zr_relation(
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
+) -> DataFrame:
     """Learn each radar's own Z-R coefficients from its gauges, and store them as a table."""
     relations = gauge_adjustment.fit_relations(_pairs(Archive(spark, data_dir)))
     return write_table(relations, f"{output_folder(spark, output_dir)}/zr_relations.parquet")
 
 
-def fitted_relation_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def fitted_relation_rainfall(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Rate every point with its radar's fitted Z-R relation, where that relation is plausible."""
     archive = Archive(spark, data_dir)
     return gauge_adjustment.rate_by_site_relation(
