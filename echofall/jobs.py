@@ -38,6 +38,7 @@ _ALL = (
     conversion.volumes_to_rainfall,
     conversion.netcdf_volume_export,
     rainfall.rainfall_table,
+    rainfall.rainfall_products,
     rainfall.rainfall_csv_export,
     rainfall.category_summary_export,
     rainfall.rainfall_run_report,

@@ -77,10 +77,20 @@ def requested_points(echoes: DataFrame, dealt: DataFrame) -> DataFrame:
     return apply_own_settings(spread.join(dealt, SHARE_KEY))
 
 
-def request_outcomes(requests: DataFrame, sweeps: DataFrame, points: DataFrame) -> DataFrame:
-    """Per request: whether it could be served, the settings used, and its count and rates."""
-    served = points.groupBy("request_id").agg(
-        F.count("*").alias("points"), F.avg(RATE).alias("mean_rate"), F.max(RATE).alias("max_rate")
+def request_outcomes(requests: DataFrame, sweeps: DataFrame, echoes: DataFrame) -> DataFrame:
+    """Per request: whether it could be served, the settings used, and its count and rates.
+
+    A request meets its volume's distinct reflectivities, not each of its points.
+    """
+    count = F.col("count")
+    served = (
+        requested_points(echoes.groupBy(*VOLUME_KEY, DBZ).count(), requests)
+        .groupBy("request_id")
+        .agg(
+            F.sum(count).alias("points"),
+            (F.sum(count * F.col(RATE)) / F.sum(count)).alias("mean_rate"),
+            F.max(RATE).alias("max_rate"),
+        )
     )
     known = sweeps.select(*VOLUME_KEY, F.lit(True).alias("is_known")).distinct()
     status = (

@@ -8,6 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from echofall.columns import VOLUME_KEY
 from echofall.functions.numeric import finite_or
 from echofall.settings import DEFAULT_SITE, SiteSettings
 
@@ -22,11 +23,13 @@ def with_site(
 ) -> DataFrame:
     """Add settings of each row's radar; one that is unlisted or not finite comes from ``fallback``.
 
-    There is no broadcast hint: Spark checks the site table's size itself.
+    Sites that have a ``volume_time`` hold for that volume only. There is no broadcast hint: Spark
+    checks the site table's size itself.
     """
     defaults = {name: F.lit(float(asdict(fallback)[name])) for name in columns}
     if sites is None:
         return rows.withColumns(defaults)
-    return rows.join(sites.select("site_id", *columns), "site_id", "left").withColumns(
+    key = [name for name in VOLUME_KEY if name in sites.columns]
+    return rows.join(sites.select(*key, *columns), key, "left").withColumns(
         {name: finite_or(name, default) for name, default in defaults.items()}
     )

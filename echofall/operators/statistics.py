@@ -93,10 +93,13 @@ def volume_report(sweeps: DataFrame, chosen: DataFrame, rainfall: DataFrame) ->
 
 def class_distribution(gates: DataFrame, chosen: DataFrame, settings: RainSettings) -> DataFrame:
     """Each volume's points by class, with percentages and the class's place by frequency."""
+    points, key = as_points(gates, settings), [*SWEEP_KEY, CATEGORY]
+    return rank_classes(subtotals(points, chosen, key, F.count("*").alias("points")))
+
+
+def rank_classes(classes: DataFrame) -> DataFrame:
+    """From ``points`` per sweep and class, each class's percentage and place in its volume."""
     volume = Window.partitionBy(*SWEEP_KEY)
-    classes = subtotals(
-        as_points(gates, settings), chosen, [*SWEEP_KEY, CATEGORY], F.count("*").alias("points")
-    )
     return classes.select(
         *VOLUME_KEY,
         CATEGORY,

@@ -7,9 +7,9 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echofall.columns import SWEEP_KEY
+from echofall.columns import CATEGORY, SWEEP_KEY
 from echofall.operators import export_requests
-from echofall.operators.statistics import volume_report
+from echofall.operators.statistics import rank_classes, volume_report
 from echofall.operators.surface import estimate_rainfall, with_altitude
 from echofall.plans.inputs import Archive
 from echofall.settings import (
@@ -25,6 +25,7 @@ from echofall.sinks.csv_files import write_rainfall_csv, write_summary_csv
 from echofall.sinks.named_files import in_site_folder
 from echofall.sinks.parquet import write_by_date, write_run_record, write_table
 from echofall.sources.netcdf import read_netcdf_volumes
+from echofall.sources.selection import Tables
 from echofall.storage.scratch import materialize, output_folder
 
 
@@ -37,29 +38,65 @@ def settings_columns(settings: RainSettings) -> dict[str, Column]:
     }
 
 
-def lowest_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_sweep(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Choose each volume's reflectivity sweep nearest to the ground."""
     return Archive(spark, data_dir).chosen.select(
         *SWEEP_KEY, "elevation_angle", "angle_assumed", "candidates"
     )
 
 
+def _write_rainfall(archive: Archive, folder: str) -> DataFrame:
+    path = f"{folder}/rainfall.parquet"
+    stored = write_by_date(archive.rainfall(), path)
+    sites = archive.at_site(archive.sweeps.select("site_id").distinct())
+    write_table(sites, f"{folder}/rainfall_sites.parquet")
+    facts = {"sweep_selection": "lowest_elevation", "fallback_site": asdict(DEFAULT_SITE)}
+    write_run_record(archive.spark, path, **asdict(archive.settings), **facts)
+    return stored
+
+
+def _write_report(archive: Archive, rainfall: DataFrame, folder: str) -> DataFrame:
+    report = volume_report(archive.sweeps, archive.chosen, rainfall)
+    with_settings = report.withColumns(settings_columns(archive.settings))
+    return write_table(with_settings, f"{folder}/run_report.parquet").select(*report.columns)
+
+
 def rainfall_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
 ) -> DataFrame:
-    """Write the rain rate and intensity class of each valid gate of every volume's lowest sweep."""
-    path = f"{output_folder(spark, output_dir)}/rainfall.parquet"
-    stored = write_by_date(Archive(spark, data_dir, settings).rainfall(), path)
-    write_run_record(spark, path, **asdict(settings), sweep_selection="lowest_elevation")
-    return stored
+    """Write the rain rate and intensity class of each valid gate of every volume's lowest sweep.
+
+    ``rainfall_sites.parquet`` beside the table has the position, altitude and range of each radar
+    as they were used.
+    """
+    return _write_rainfall(Archive(spark, data_dir, settings), output_folder(spark, output_dir))
+
+
+def rainfall_products(
+    spark: SparkSession,
+    data_dir: Tables,
+    output_dir: str | None = None,
+    settings: RainSettings = OPERATIONAL_RAIN,
+) -> DataFrame:
+    """Write the rainfall table, its CSV, summary, distribution and report from one scan of the gates.
+
+    Returns the report.
+    """
+    archive, folder = Archive(spark, data_dir, settings), output_folder(spark, output_dir)
+    rainfall = _write_rainfall(archive, folder)
+    write_rainfall_csv(rainfall, folder, settings)
+    write_summary_csv(rainfall, folder, settings)
+    classes = rainfall.groupBy(*SWEEP_KEY, CATEGORY).agg(F.count("*").alias("points"))
+    write_table(rank_classes(classes), f"{folder}/intensity_distribution.parquet")
+    return _write_report(archive, rainfall, folder)
 
 
 def rainfall_csv_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
 ) -> DataFrame:
@@ -70,7 +107,7 @@ def rainfall_csv_export(
 
 def category_summary_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
 ) -> DataFrame:
@@ -88,10 +125,12 @@ def rainfall_from_netcdf(
 ) -> DataFrame:
     """Write the rainfall CSV and its summary from a folder of NetCDF volumes; return the summary.
 
-    Files that cannot be read are listed in ``unreadable.parquet`` and stop no other.
+    Files that cannot be read are listed in ``unreadable.parquet`` and stop no other. Those that
+    give way to a newer file of the same volume are listed in ``superseded.parquet``.
     """
-    gates, sweeps, sites, unreadable = read_netcdf_volumes(spark, input_dir)
+    gates, sweeps, sites, unreadable, superseded = read_netcdf_volumes(spark, input_dir)
     write_table(unreadable, f"{output_dir}/unreadable.parquet")
+    write_table(superseded, f"{output_dir}/superseded.parquet")
     rainfall = estimate_rainfall(gates, sweeps, sites, settings, fallback_site)
     rainfall = materialize(rainfall, "rainfall")
     write_rainfall_csv(rainfall, output_dir, settings)
@@ -100,20 +139,18 @@ def rainfall_from_netcdf(
 
 def rainfall_run_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
 ) -> DataFrame:
     """Report on every volume, also one without rain: its sweep, point count and value ranges."""
     archive = Archive(spark, data_dir, settings)
-    report = volume_report(archive.sweeps, archive.chosen, archive.rainfall())
-    path = f"{output_folder(spark, output_dir)}/run_report.parquet"
-    return write_table(report.withColumns(settings_columns(settings)), path).select(*report.columns)
+    return _write_report(archive, archive.rainfall(), output_folder(spark, output_dir))
 
 
 def export_json(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
     format_type: str = DEFAULT_FORMAT,
@@ -129,7 +166,7 @@ def export_json(
 
 def records_json_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
 ) -> DataFrame:
@@ -139,7 +176,7 @@ def records_json_export(
 
 def geojson_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
 ) -> DataFrame:
@@ -150,7 +187,7 @@ def geojson_export(
 
 def summary_json_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
 ) -> DataFrame:
@@ -171,7 +208,7 @@ _ONE_PER_REQUEST = documents.DocumentLayout(
 
 
 def requested_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Serve all export requests at once, each with its own band, Z-R relation and format.
 
@@ -185,10 +222,11 @@ def requested_exports(
     echoes = export_requests.requested_echoes(
         archive.gates, archive.chosen, archive.table("radar_sites"), requests
     )
-    points = export_requests.requested_points(materialize(echoes, "requested-echoes"), requests)
+    echoes = materialize(echoes, "requested-echoes")
     for format_type in JSON_FORMATS:
-        of_format = points.where(F.col("format_type") == format_type)
+        of_format = requests.where(F.col("format_type") == format_type)
+        points = export_requests.requested_points(echoes, of_format)
         path = f"{folder}/requests/{format_type}"
-        documents.write_documents(of_format, path, format_type, _ONE_PER_REQUEST)
-    outcomes = export_requests.request_outcomes(requests, archive.sweeps, points)
+        documents.write_documents(points, path, format_type, _ONE_PER_REQUEST)
+    outcomes = export_requests.request_outcomes(requests, archive.sweeps, echoes)
     return write_table(outcomes, f"{folder}/request_outcomes.parquet")

@@ -149,23 +149,22 @@ def _geojson(points: DataFrame, layout: DocumentLayout, name: Column) -> DataFra
 
 
 def _summary(points: DataFrame, layout: DocumentLayout, name: Column) -> DataFrame:
-    ordered = Window.partitionBy(*layout.key).orderBy(*heaviest_first())
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    """Tasks reduce their points to statistics and their own heaviest ten before any shuffle."""
 
     def spread(column: str, unit: str) -> Column:
         parts = {"min": F.min(column), "max": F.max(column), "mean": F.avg(column)}
-        return F.struct(*(of.over(whole).alias(f"{part}_{unit}") for part, of in parts.items()))
-
-    counts = [F.count_if(F.col(CATEGORY) == category).over(whole) for category in INTENSITY_CLASSES]
-    sample = points.withColumns(
-        {
-            "place": F.row_number().over(ordered),
-            "points": F.count("*").over(whole),
-            "reflectivity": spread(DBZ, "dbz"),
-            "rainfall": spread(RATE, "mm_hr"),
-            "counts": F.array(*counts),
-        }
-    ).where(F.col("place") <= SAMPLE_POINTS)
+        return F.struct(*(value.alias(f"{part}_{unit}") for part, value in parts.items()))
+
+    counts = [F.count_if(F.col(CATEGORY) == category) for category in INTENSITY_CLASSES]
+    statistics = points.groupBy(*layout.key).agg(
+        F.count("*").alias("points"),
+        spread(DBZ, "dbz").alias("reflectivity"),
+        spread(RATE, "mm_hr").alias("rainfall"),
+        F.array(*counts).alias("counts"),
+    )
+    place = F.row_number().over(Window.partitionBy(*layout.key).orderBy(*heaviest_first()))
+    heaviest = points.withColumn("place", place).where(F.col("place") <= SAMPLE_POINTS)
+    sample = heaviest.join(statistics, [*layout.key])
 
     by_class = F.map_from_arrays(F.lit(list(INTENSITY_CLASSES)), "counts")
     head = F.struct(

@@ -12,12 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from echofall.columns import DBZ, REFLECTIVITY_MOMENT, SWEEP_KEY
+from echofall.columns import DBZ, REFLECTIVITY_MOMENT, SWEEP_KEY, VOLUME_KEY
 from echofall.functions.arrow import map_values
-from echofall.sources.netcdf_format import Dataset, decode
+from echofall.sources.netcdf_format import Dataset, Variable, decode
 from echofall.storage import files
 from echofall.storage.scratch import materialize
 
@@ -43,24 +43,39 @@ _DESCRIPTION = """struct<
 
 
 class NetcdfVolumes(NamedTuple):
-    """A folder of NetCDF files as the tables of the archive, and the files that cannot be read."""
+    """A folder of NetCDF files as the tables of the archive, and the files that are left out.
+
+    ``sites`` has a row per volume, since every file states its own radar's position.
+    """
 
     gates: DataFrame
     sweeps: DataFrame
     sites: DataFrame
     unreadable: DataFrame
+    superseded: DataFrame
+
+
+def _measured(variable: Variable) -> np.ndarray:
+    """What a variable's stored numbers mean by the CF conventions; NaN where one is missing."""
+    _, values, attributes = variable
+    marks = [attributes.get(name, []) for name in ("_FillValue", "missing_value")]
+    is_missing = np.isin(values, np.hstack(marks))
+    if attributes.get("_Unsigned") == "true":
+        values = values.view(values.dtype.str.replace("i", "u"))
+    scale, offset = attributes.get("scale_factor", 1), attributes.get("add_offset", 0)
+    return np.where(is_missing, np.nan, values.astype(float) * scale + offset)
 
 
 def _grids(dataset: Dataset) -> dict[str, np.ndarray]:
-    """The gate table's measured columns by sweep, ray and gate; NaN where a value is missing."""
-    grids = {}
-    for name, column in GRID_VARIABLES.items():
-        if name != "height" or name in dataset.variables:
-            _, values, attributes = dataset.variables[name]
-            grids[column] = np.where(values == attributes.get("_FillValue"), np.nan, values)
+    """The gate table's measured columns by sweep, ray and gate."""
+    grids = {
+        column: _measured(dataset.variables[name])
+        for name, column in GRID_VARIABLES.items()
+        if name != "height" or name in dataset.variables
+    }
     grids.setdefault("height_km", np.nan)
-    grids["azimuth"] = dataset.variables["azimuth"].values[None, :, None]
-    grids["range_km"] = dataset.variables["range"].values
+    grids["azimuth"] = _measured(dataset.variables["azimuth"])[None, :, None]
+    grids["range_km"] = _measured(dataset.variables["range"])
     return dict(zip(grids, np.broadcast_arrays(*grids.values())))
 
 
@@ -71,7 +86,7 @@ def _sweeps(dataset: Dataset, count: int) -> list[dict]:
     start = pd.to_datetime(origin, utc=True).tz_localize(None)
     sweeps = {"sweep_time": (start + elapsed).to_pydatetime(), "moment": REFLECTIVITY_MOMENT}
     if "elevation" in variables:
-        sweeps["elevation"] = variables["elevation"].values
+        sweeps["elevation"] = _measured(variables["elevation"])
     if "moment" in variables:
         sweeps["moment"] = [b"".join(letters).decode() for letters in variables["moment"].values]
     columns = [np.broadcast_to(values, count).tolist() for values in sweeps.values()]
@@ -114,7 +129,7 @@ def describe_netcdf_volumes(spark: SparkSession, folder: str) -> DataFrame:
     return (
         _scan(spark, folder)
         .withColumn("volume", description)
-        .select("path", F.col("length").alias("size_bytes"), "volume.*")
+        .select("path", "modificationTime", F.col("length").alias("size_bytes"), "volume.*")
     )
 
 
@@ -141,21 +156,31 @@ def _unpack_gates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def read_netcdf_volumes(spark: SparkSession, folder: str) -> NetcdfVolumes:
-    """Read one file per volume. A file that does not name its site gets that of its folder."""
+    """Read one file per volume. A file that does not name its site gets that of its folder.
+
+    Of several files for one site and time, the last modified counts, and in a tie the last by path.
+    """
     described = materialize(describe_netcdf_volumes(spark, folder), "netcdf-volumes")
-    readable = described.where(F.col("failure").isNull())
+    newest_first = Window.partitionBy(*VOLUME_KEY).orderBy(F.desc("modificationTime"), F.desc("path"))
+    readable = described.where(F.col("failure").isNull()).withColumn(
+        "kept_path", F.first("path").over(newest_first)
+    )
+    kept = readable.where(F.col("path") == F.col("kept_path"))
+    superseded = readable.where(F.col("path") != F.col("kept_path"))
+    superseded = materialize(superseded.select("path", *VOLUME_KEY, "kept_path"), "superseded")
+
     measured = [*GRID_VARIABLES.values(), "azimuth", "range_km"]
     gate_schema = (
         "site_id string, volume_time timestamp_ntz, sweep_number int, ray_idx int, gate_idx int, "
         + ", ".join(f"{name} double" for name in measured)
     )
+    contents = _scan(spark, folder).select("path", "content").join(superseded, "path", "anti")
     return NetcdfVolumes(
-        gates=_scan(spark, folder).select("path", "content").mapInArrow(_unpack_gates, gate_schema),
-        sweeps=readable.select("*", F.posexplode("sweeps").alias("sweep_number", "sweep")).select(
+        gates=contents.mapInArrow(_unpack_gates, gate_schema),
+        sweeps=kept.select("*", F.posexplode("sweeps").alias("sweep_number", "sweep")).select(
             *SWEEP_KEY, "sweep.*", "num_rays", "num_gates"
         ),
-        sites=readable.groupBy("site_id").agg(
-            *(F.max_by(name, "volume_time").alias(name) for name in SITE_ATTRIBUTES.values())
-        ),
+        sites=kept.select(*VOLUME_KEY, *SITE_ATTRIBUTES.values()),
         unreadable=described.where(F.col("failure").isNotNull()).select("path", "failure"),
+        superseded=superseded,
     )
