@@ -5,22 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from echofall.functions.scan_times import name_time
 from echofall.functions.times import compact_time
 from echofall.sinks.named_files import in_site_folder, write_named_files
-
-# File systems allow 255 bytes per name. Well-formed names are far shorter, so only junk is cut.
-_MAX_NAME_LENGTH = 200
+from echofall.sources.volume_folder import NAMES_TABLE, STAND_IN_NAME
 
 
 def write_volume_folder(deliveries: DataFrame, folder: str) -> int:
-    """Write each delivery as a file stamped with its arrival and id; return how many there were."""
+    """Write each delivery as a file stamped with its arrival and id; return how many there were.
+
+    A bad name may be too long for a path, or one that Spark would not list. It goes into the
+    folder's table of names, whole.
+    """
+    is_misnamed = name_time("file_name").isNull()
     name = in_site_folder(
         F.concat_ws(
             "_",
             compact_time("received_at"),
             F.col("file_id").cast("string"),
-            F.left(F.url_encode("file_name"), F.lit(_MAX_NAME_LENGTH)),
+            F.when(is_misnamed, STAND_IN_NAME).otherwise(F.col("file_name")),
         )
     )
     parts = deliveries.select(name.alias("name"), "content", F.lit(True).alias("is_last"))
-    return write_named_files(parts, folder)
+    written = write_named_files(parts, folder)
+    names = deliveries.where(is_misnamed).select("file_id", "file_name")
+    names.write.parquet(f"{folder}/{NAMES_TABLE}")
+    return written

@@ -2,7 +2,24 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from functools import partial
+
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from echofall.storage import files
+
+# The names that Spark's readers pass over: hidden files and folders, and uploads under way.
+_HIDDEN = re.compile(r"/(\.|_[^/=]*(/|$))|\._COPYING_$")
+
+_FOLDERS = pa.schema({"path": pa.string(), "recursive": pa.bool_()})
+_FILES = pa.schema({"path": pa.string(), "modificationTime": pa.timestamp("us", "UTC")})
 
 
 def open_file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -11,3 +28,44 @@ def open_file_system(path: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), rest
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
+def _list_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        file_system, root = open_file_system(batch["folder"][0].as_py())
+        if file_system.get_file_info(root).type == fs.FileType.Directory:
+            entries = file_system.get_file_info(fs.FileSelector(root))
+            paths = [root, *(entry.path for entry in entries if entry.type == fs.FileType.Directory)]
+            yield pa.record_batch([paths, [path != root for path in paths]], schema=_FOLDERS)
+
+
+def _list_empty(
+    batches: Iterator[pa.RecordBatch], folder: str, pattern: str
+) -> Iterator[pa.RecordBatch]:
+    file_system, root = open_file_system(folder)
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        found = [
+            {"path": entry.path, "modificationTime": entry.mtime}
+            for entry in file_system.get_file_info(
+                fs.FileSelector(part["path"], recursive=part["recursive"])
+            )
+            if entry.size == 0
+            and fnmatchcase(entry.base_name, pattern)
+            and not _HIDDEN.search(entry.path.removeprefix(root))
+        ]
+        yield pa.RecordBatch.from_pylist(found, _FILES)
+
+
+def empty_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``path`` and ``modificationTime`` of the files without bytes, which Spark's readers skip.
+
+    The executors list them, subfolder by subfolder.
+    """
+    folder = files.qualified(spark, folder)
+    return (
+        spark.range(1, numPartitions=1)
+        .select(F.lit(folder).alias("folder"))
+        .mapInArrow(_list_subfolders, from_arrow_schema(_FOLDERS))
+        .repartition(spark.sparkContext.defaultParallelism, "path")
+        .mapInArrow(partial(_list_empty, folder=folder, pattern=pattern), from_arrow_schema(_FILES))
+    )

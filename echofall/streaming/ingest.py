@@ -22,7 +22,7 @@ from echofall.operators.surface import RAINFALL_COLUMNS, with_altitude, with_rai
 from echofall.settings import OPERATIONAL_RAIN, RainSettings
 from echofall.sinks.parquet import write_run_record, write_table
 from echofall.sources.tables import read_sites, read_table
-from echofall.sources.volume_folder import watch_volume_folder
+from echofall.sources.volume_folder import empty_deliveries, watch_volume_folder
 from echofall.storage.scratch import output_folder
 from echofall.streaming.product import start_batches
 from echofall.streaming.replay import replay_table
@@ -47,9 +47,24 @@ def file_points(files: DataFrame, sites: DataFrame | None, settings: RainSetting
     return points.select("file_id", *(name for name in RAINFALL_COLUMNS if name != "sweep_number"))
 
 
+def _unreported(deliveries: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """The deliveries that no batch before this one has put into quarantine."""
+    reader = deliveries.sparkSession.read.schema("file_id bigint, batch bigint")
+    earlier = reader.parquet(f"{folder}/quarantine").where(F.col("batch") < batch_id)
+    return deliveries.join(earlier, "file_id", "anti")
+
+
 def _ingest_batch(
-    batch: DataFrame, batch_id: int, sites: DataFrame | None, folder: str, settings: RainSettings
+    batch: DataFrame,
+    batch_id: int,
+    sites: DataFrame | None,
+    folder: str,
+    settings: RainSettings,
+    watched: str | None,
 ) -> None:
+    if watched:
+        empty = empty_deliveries(batch.sparkSession, watched)
+        batch = batch.unionByName(_unreported(empty, folder, batch_id))
     outcome = F.coalesce(
         "reason", F.when(F.col("moment") == REFLECTIVITY_MOMENT, "ok").otherwise("not_reflectivity")
     )
@@ -72,11 +87,15 @@ def start_ingest(
     folder: str,
     settings: RainSettings = OPERATIONAL_RAIN,
     interval: str | None = None,
+    watched: str | None = None,
 ) -> StreamingQuery:
-    """Start or resume ingesting a stream of deliveries, such as ``watch_volume_folder`` gives."""
+    """Start or resume ingesting a stream of deliveries, such as ``watch_volume_folder`` gives.
+
+    If they come from a ``watched`` folder, each batch also quarantines its new empty files.
+    """
     for name in _OUTPUTS:
         write_run_record(deliveries.sparkSession, f"{folder}/{name}", **vars(settings))
-    handle = partial(_ingest_batch, sites=sites, folder=folder, settings=settings)
+    handle = partial(_ingest_batch, sites=sites, folder=folder, settings=settings, watched=watched)
     return start_batches(deliveries, handle, folder, interval)
 
 
@@ -109,7 +128,7 @@ def watch_folder(
     """Ingest the raw files that are new in a folder; with an ``interval``, keep watching it."""
     folder = f"{output_dir}/ingest"
     deliveries, sites = watch_volume_folder(spark, input_dir), read_sites(spark, sites_path)
-    start_ingest(deliveries, sites, folder, settings, interval).awaitTermination()
+    start_ingest(deliveries, sites, folder, settings, interval, input_dir).awaitTermination()
     return ingest_report(spark, folder)
 
 

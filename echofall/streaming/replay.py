@@ -7,43 +7,64 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from echofall.operators.partitioning import estimated_bytes, task_count
-from echofall.sources.tables import SCHEMAS, read_table
+from echofall.sources.tables import SCHEMAS, read_table, table_path
+from echofall.sources.volume_folder import BYTES_PER_BATCH, OF_ANY_AGE
 from echofall.storage import files
 from echofall.storage.scratch import output_folder
-from echofall.storage.stages import run_stage
 from echofall.streaming.product import LiveProduct
 
-REPLAY_BATCHES = 3
+MIN_REPLAY_BATCHES = 3
 _MIN_FILE_BYTES = 256 * 1024
 
 
-def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder, with an input table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def watch_table(
+    spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """A stream of the Parquet files that appear in a folder, with an input table's schema.
+
+    No file is too old. A batch takes whole files up to ``bytes_per_batch``, and at least one.
+    """
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, **OF_ANY_AGE)
+    return reader.schema(SCHEMAS[table]).parquet(folder)
+
+
+def _extend_copy(rows: DataFrame, copy: str) -> None:
+    """Add the rows that a copy lacks to it, in one step, as a new subfolder of several files."""
+    spark = rows.sparkSession
+    worthwhile = 1 + estimated_bytes(rows) // (MIN_REPLAY_BATCHES * _MIN_FILE_BYTES)
+    pieces = MIN_REPLAY_BATCHES * min(worthwhile, task_count(rows))
+    rows_per_file = math.ceil(rows.count() / pieces)
+    earlier = files.list_names(spark, copy, "rows-")
+    if earlier:
+        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(f"{copy}/rows-*"))
+        if rows.isEmpty():
+            return
+    draft = f"{files.make_temporary_folder(spark, copy, '_draft')}/rows"
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
+    files.move(spark, draft, f"{copy}/rows-{len(earlier)}")
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    folder: str,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """A stored table as a stream of several batches, to fill a live product from history.
 
-    The rows are copied to ``folder`` once, cut into files; a restart reads the same files again.
-    A batch has more files the larger the table is, so that it is read in parallel.
+    A restart goes on with the rows that the table has gained. A folder of files is streamed where
+    it lies, and must grow by new files. A single file cannot be cut into batches, so its rows are
+    copied into ``folder``.
     """
-    copy = f"{folder}/_replay/{table}"
-
-    def cut_into_files() -> None:
-        rows = read_table(spark, data_dir, table)
-        worthwhile = 1 + estimated_bytes(rows) // (batches * _MIN_FILE_BYTES)
-        pieces = batches * min(worthwhile, task_count(rows))
-        rows_per_file = math.ceil(rows.count() / pieces)
-        with files.replacing(spark, copy) as target:
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(target)
-
-    run_stage(spark, folder, f"replay-{table}", {}, cut_into_files)
-    written = len(files.list_names(spark, copy, "part-"))
-    return watch_table(spark, copy, table, math.ceil(written / batches))
+    path = stream_path = table_path(spark, data_dir, table)
+    if not files.is_folder(spark, path):
+        path = f"{folder}/_replay/{table}"
+        stream_path = f"{path}/rows-*"
+        _extend_copy(read_table(spark, data_dir, table), path)
+    # Files differ a little in size, so a batch gets some room above its even share.
+    share = math.ceil(files.total_bytes(spark, path) / (MIN_REPLAY_BATCHES - 0.5))
+    return watch_table(spark, stream_path, table, min(max(share, 1), bytes_per_batch))
 
 
 def replay_rays(

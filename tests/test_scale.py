@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from echofall.jobs import JOBS
 from echofall.operators import deliveries, export_requests
 from echofall.operators.ordering import number_rows
+from echofall.plans import conversion
 from echofall.plans.inputs import Archive
+from echofall.plans.rainfall import export_json
+from echofall.sinks import documents
+from echofall.sources.tables import read_table
 from echofall.storage.scratch import shared_folder
 from tests.awkward_network import awkward_tables
-from tests.builders import NOON, delivery, frame, gate, sweep, write_tables
+from tests.builders import NOON, delivery, frame, gate, sound_file, sweep, write_tables
 from tests.comparison import assert_same_rows, run_statement
 
 AS_IF_LARGE = {
@@ -80,6 +84,39 @@ def test_summaries_never_shuffle_gates(spark, many_sweeps_dir, plan_of, with_con
     assert_same_rows(with_too_many_sweeps, run_statement(name, many_sweeps_dir))
 
 
+@pytest.mark.parametrize("name", ["network_mosaic", "radar_overlap_bias", "vertical_profile"])
+def test_a_wild_gate_in_an_unchosen_sweep_does_no_harm(spark, tmp_path, with_conf, name):
+    tables, fill_value = awkward_tables(), 9.96921e36
+    expected = run_statement(name, write_tables(tmp_path / "tame", **tables))
+    tables["sweeps"].append(sweep(site_id="wild", moment="V"))
+    tables["gates"].append(gate(0, 0, 30.0, site_id="wild", latitude=fill_value, height_km=1e30))
+    data_dir = write_tables(tmp_path / "wild", **tables)
+    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    with_conf(AS_IF_LARGE)
+    assert_same_rows(JOBS[name](spark, data_dir), expected)
+
+
+def test_summary_documents_reduce_their_points_first(spark, sample_dir, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(documents, "write_named_files", lambda rows, _: plans.append(plan_of(rows)))
+    export_json(spark, sample_dir, format_type="summary")
+    assert re.search(r"WindowGroupLimit .* Partial", plans[0]) and "partial_avg" in plans[0]
+
+
+def test_conversion_shuffles_the_bytes_once(spark, tmp_path, plan_of, with_conf, monkeypatch):
+    def stop(gates, _):
+        raise InterruptedError(plan_of(gates))
+
+    with_conf(AS_IF_LARGE)
+    monkeypatch.setattr(conversion, "write_gate_table", stop)
+    data_dir = write_tables(tmp_path / "in", volume_files=[delivery(1, sound_file())])
+    stored = read_table(spark, data_dir, "volume_files")
+    with pytest.raises(InterruptedError) as stopped:
+        conversion.convert_deliveries(stored, f"{tmp_path}/out")
+    assert str(stopped.value).partition("volume_files.parquet")[0].count("Exchange") == 1
+    assert plan_of(deliveries.inspect_deliveries(stored)).count("EvalPython") == 1
+
+
 @pytest.mark.parametrize("name", ["convective_stratiform_rain", "interference_rays"])
 def test_a_shuffled_join_is_the_last_shuffle(spark, sample_dir, plan_of, with_conf, name):
     with_conf(AS_IF_LARGE)
