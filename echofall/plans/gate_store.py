@@ -19,7 +19,7 @@ from echofall.operators.partitioning import split_by_arrival, task_count
 from echofall.operators.sites import with_site
 from echofall.sources.tables import SCHEMAS, read_table
 from echofall.storage.scratch import materialize, output_folder
-from echofall.storage.store import StoredTable, TableStore, by_day, by_month
+from echofall.storage.store import StoredTable, TableStore, by_day_and_site, by_month
 
 # Sweeps are stored under their file name, because their numbers change as a scan's files arrive.
 GATES = StoredTable(
@@ -28,7 +28,7 @@ GATES = StoredTable(
     sweep_time timestamp_ntz, elevation double, ray_idx int, gate_idx int, azimuth double,
     range_km double, height_km double, reflectivity_dbz double, latitude double,
     longitude double""",
-    by_day("volume_time"),
+    by_day_and_site("volume_time"),
 )
 DONE_DELIVERIES = StoredTable(
     "deliveries",
@@ -44,7 +44,7 @@ BAD_FILES = StoredTable(
 def upsert_deliveries(deliveries: DataFrame, sites: DataFrame | None, folder: str) -> None:
     """Convert the deliveries that the gate store has not seen, replacing whole sweeps.
 
-    New sweeps are appended. A day is rewritten only if one of its sweeps has been superseded.
+    New sweeps are appended. A superseded one rewrites its day for its own bucket of sites only.
     """
     store = TableStore(deliveries.sparkSession, folder)
     done = store.read(DONE_DELIVERIES, DONE_DELIVERIES.partitions_of(with_scan_name(deliveries)))
@@ -56,10 +56,10 @@ def upsert_deliveries(deliveries: DataFrame, sites: DataFrame | None, folder: st
     rivals = done.where(F.col("reason").isNull()).join(fresh, FILE_KEY, "semi")
     newest = newest_usable(rivals.unionByName(fresh.select(*done.columns)))
     winners = fresh.join(newest, "file_id", "semi")
-    outdated_days = GATES.partitions_of(winners.join(rivals, FILE_KEY, "semi"))
-    if outdated_days:
-        remaining = store.read(GATES, outdated_days).join(winners, FILE_KEY, "anti")
-        store.replace(GATES, remaining, outdated_days, arranged=True)
+    outdated = GATES.partitions_of(winners.join(rivals, FILE_KEY, "semi"))
+    if outdated:
+        remaining = store.read(GATES, outdated).join(winners, FILE_KEY, "anti")
+        store.replace(GATES, remaining, outdated, arranged=True)
 
     order = ["volume_time", *FILE_KEY]
     sweep_files = (

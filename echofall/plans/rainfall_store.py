@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echofall.columns import CATEGORY, DBZ, VOLUME_KEY
 from echofall.operators import export_requests
 from echofall.operators.statistics import rate_summary
-from echofall.operators.surface import RAINFALL_SCHEMA
+from echofall.operators.surface import RAINFALL_SCHEMA, rain_points, with_altitude
 from echofall.plans.inputs import Archive
 from echofall.plans.rainfall import settings_columns
+from echofall.sources.selection import Tables
 from echofall.storage.scratch import materialize, output_folder
-from echofall.storage.store import StoredTable, TableStore, by_day, by_month
+from echofall.storage.store import StoredTable, TableStore, by_day_and_site, by_month
 
-RAINFALL = StoredTable("rainfall", RAINFALL_SCHEMA, by_day("volume_time"))
+RAINFALL = StoredTable("rainfall", RAINFALL_SCHEMA, by_day_and_site("volume_time"))
 VOLUME_SETTINGS = StoredTable(
     "volume_settings",
     """site_id string, volume_time timestamp_ntz, zr_relation string, min_reflectivity double,
@@ -23,18 +26,25 @@ VOLUME_SETTINGS = StoredTable(
 )
 
 
-def create_rainfall_store(archive: Archive, folder: str) -> None:
-    """Store the archive's rainfall table and each volume's settings, unless that has been done."""
+def _days_of(volumes: DataFrame) -> list[date]:
+    return [day for (day,) in volumes.select(F.to_date("volume_time")).distinct().collect()]
+
+
+def add_new_volumes(archive: Archive, folder: str) -> None:
+    """Store the points and the settings of the archive's volumes that the store does not have yet."""
     store = TableStore(archive.spark, folder)
-    if store.version:
+    known = store.read(VOLUME_SETTINGS)
+    volumes = materialize(archive.chosen.join(known, VOLUME_KEY, "anti"), "new-volumes")
+    days = _days_of(volumes)
+    if not days:
         return
     no_request = {
         "request_id": F.lit(None).cast("bigint"),
         "requested_at": F.lit(None).cast("timestamp_ntz"),
     }
-    volumes = archive.chosen.withColumns({**settings_columns(archive.settings), **no_request})
-    store.append(RAINFALL, archive.rainfall())
-    store.append(VOLUME_SETTINGS, volumes)
+    points = rain_points(archive.on_days(days).gates, volumes, archive.settings)
+    store.append(RAINFALL, with_altitude(archive.at_site(points)))
+    store.append(VOLUME_SETTINGS, volumes.withColumns(settings_columns(archive.settings) | no_request))
     store.commit()
 
 
@@ -52,28 +62,31 @@ def apply_reruns(requests: DataFrame, archive: Archive, folder: str) -> None:
     reruns = materialize(
         latest.join(applied, VOLUME_KEY).where(recency > F.col("applied")).drop("applied"), "reruns"
     )
-    days = RAINFALL.partitions_of(reruns)
+    days = _days_of(reruns)
     if not days:
         return
+    archive = archive.on_days(days)
     echoes = export_requests.requested_echoes(
         archive.gates, archive.chosen, archive.table("radar_sites"), reruns
     ).join(reruns, VOLUME_KEY)
     volumes = reruns.select(*VOLUME_KEY)
-    store.upsert(RAINFALL, volumes, export_requests.apply_own_settings(echoes), days)
+    points = export_requests.apply_own_settings(echoes)
+    store.upsert(RAINFALL, volumes, points, RAINFALL.partitions_of(reruns))
     store.upsert(VOLUME_SETTINGS, volumes, reruns, VOLUME_SETTINGS.partitions_of(reruns))
     store.commit()
 
 
 def rainfall_reprocess(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Rerun requested volumes with new settings in the stored rainfall table, leaving the others.
 
-    Returns the final table's points by volume and class, with the request that decided them.
+    Volumes that are new in the archive are added first. Returns the final table's points by volume
+    and class, with the request that decided them.
     """
     folder = f"{output_folder(spark, output_dir)}/rainfall_store"
     archive = Archive(spark, data_dir)
-    create_rainfall_store(archive, folder)
+    add_new_volumes(archive, folder)
     apply_reruns(archive.table("rain_requests"), archive, folder)
 
     store = TableStore(spark, folder)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import copy
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,12 +23,26 @@ from echofall.storage import files
 # A partition that has been appended to this often is rewritten as one, to keep its files few.
 MAX_FOLDERS_PER_PARTITION = 64
 
+SITE_BUCKETS = 16
+
+_COMMIT_NAME = "version-{:012d}.json"
+
+
+def by_hour(time: str) -> str:
+    """The partitioning of a table by the date and hour of a time."""
+    return f"concat(to_date({time}), 'T', hour({time}))"
+
 
 def by_day(time: str) -> str:
     """The partitioning of a table by the date of a time column."""
     return f"to_date({time})"
 
 
+def by_day_and_site(time: str) -> str:
+    """The partitioning by date and a bucket of ``site_id``, so that one radar changes few others."""
+    return f"concat(to_date({time}), '_', pmod(xxhash64(site_id), {SITE_BUCKETS}))"
+
+
 def by_month(time: str) -> str:
     """The partitioning of a table by the month of a time column."""
     return f"trunc(to_date({time}), 'month')"
@@ -45,7 +60,7 @@ class StoredTable:
         return F.expr(self.partition_by).cast("string").alias("part")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that rows fall into. These are days or months, so the list is short."""
+        """The partitions that rows fall into. These are spans of time, so the list is short."""
         return [row["part"] for row in rows.select(self.partition()).distinct().collect()]
 
 
@@ -61,10 +76,9 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        names = files.list_names(spark, self._commits, "version-")
         state = {"version": 0, "batch_id": -1, "tables": {}}
-        if names:
-            state = files.read_json(spark, f"{self._commits}/{names[-1]}")
+        if latest := self._latest_version():
+            state = files.read_json(spark, f"{self._commits}/{_COMMIT_NAME.format(latest)}")
         self.version: int = state["version"]
         self.batch_id: int = state["batch_id"]
         self._tables: dict[str, dict[str, list[str]]] = state["tables"]
@@ -73,6 +87,19 @@ class TableStore:
     def _commits(self) -> str:
         return f"{self._folder}/_commits"
 
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last of any number."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self._spark, f"{self._commits}/{_COMMIT_NAME.format(version)}")
+
+        beyond = next(2**bits for bits in range(64) if is_missing(2**bits))
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+    def partitions(self, table: StoredTable) -> list[str]:
+        """The partitions of a table that hold rows."""
+        return list(self._tables.get(table.name, {}))
+
     def read(self, table: StoredTable, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only some partitions. Later changes do not affect the result."""
         stored = self._tables.get(table.name, {})
@@ -112,7 +139,7 @@ class TableStore:
         self.version += 1
         self.batch_id = self.batch_id if batch_id is None else batch_id
         state = {"version": self.version, "batch_id": self.batch_id, "tables": self._tables}
-        files.publish_json(self._spark, self._commits, f"version-{self.version:012d}.json", state)
+        files.publish_json(self._spark, self._commits, _COMMIT_NAME.format(self.version), state)
 
     def unused_folders(self, table: StoredTable) -> list[str]:
         """Folders of replaced or abandoned rows, for a retention job to clear between runs."""

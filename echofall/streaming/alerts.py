@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from echofall.columns import RAY_KEY
 from echofall.functions.reflectivity import VERY_HEAVY_RATE
 from echofall.functions.times import floor_time, minutes
-from echofall.storage.store import StoredTable, TableStore, by_day, by_month
+from echofall.storage.store import StoredTable, TableStore, by_day, by_hour
 from echofall.streaming.product import LiveProduct
 from echofall.streaming.ray_rain import gate_rates, low_rays
 from echofall.streaming.replay import replay_rays
@@ -21,9 +21,10 @@ _SPELL = """alert_start timestamp_ntz, alert_end timestamp_ntz, rays bigint, gat
 TRIGGERS = StoredTable(
     "triggers",
     f"site_id string, volume_time timestamp_ntz, sweep_number int, ray_idx int, {_SPELL}",
-    by_day("alert_start"),
+    by_hour("alert_start"),
 )
-ALERTS = StoredTable("alerts", f"site_id string, {_SPELL}", by_month("alert_start"))
+# By their end, so that a batch can skip all alerts that were over before its first ray.
+ALERTS = StoredTable("alerts", f"site_id string, {_SPELL}", by_day("alert_end"))
 
 
 def triggering_rays(rays: DataFrame) -> DataFrame:
@@ -77,17 +78,18 @@ def merge_alerts(alerts: DataFrame) -> DataFrame:
 
 def _update(store: TableStore, rays: DataFrame) -> None:
     before = store.as_of_now()
-    added, days = store.append(TRIGGERS, triggering_rays(rays))
-    if not days:
+    added, hours = store.append(TRIGGERS, triggering_rays(rays))
+    if not hours:
         return
-    fresh = added.distinct().join(before.read(TRIGGERS, days), RAY_KEY, "anti")
+    fresh = added.distinct().join(before.read(TRIGGERS, hours), RAY_KEY, "anti")
     pause = minutes(MAX_PAUSE_MINUTES)
     reached = added.groupBy("site_id").agg(
         (F.min("alert_start") - pause).alias("earliest"),
         (F.max("alert_end") + pause).alias("latest"),
     )
+    first_day = added.agg(F.to_date(F.min("alert_start") - pause).cast("string")).first()[0]
     nearby = (
-        store.read(ALERTS)
+        store.read(ALERTS, [day for day in store.partitions(ALERTS) if day >= first_day])
         .join(reached, "site_id")
         .where(F.col("alert_end") >= F.col("earliest"))
         .where(F.col("alert_start") <= F.col("latest"))

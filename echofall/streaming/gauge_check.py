@@ -1,7 +1,7 @@
 """Checking each gauge message against the radar beam above the gauge, as both streams arrive.
 
-Either side may come first, by days. So both go into one ledger by gauge and day, and whichever
-arrives brings that gauge's checks of that day up to date.
+Either side may come first, by days. So both go into one ledger by gauge and hour, and whichever
+arrives brings that gauge's checks of that hour up to date.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from echofall.columns import RAY_KEY
 from echofall.functions.geometry import great_circle_km, has_position, initial_bearing
 from echofall.functions.numeric import floor_int
 from echofall.functions.reflectivity import code_to_dbz
-from echofall.functions.times import minutes
 from echofall.operators.gauges import (
     PERIOD_MINUTES,
     PERIODS_PER_HOUR,
@@ -27,7 +26,7 @@ from echofall.operators.geolocation import BEAM_SITE_COLUMNS
 from echofall.operators.sites import with_site
 from echofall.sources.tables import read_table
 from echofall.storage.scratch import materialize, output_folder
-from echofall.storage.store import DerivedTable, StoredTable, TableStore
+from echofall.storage.store import DerivedTable, StoredTable, TableStore, by_hour
 from echofall.streaming.product import LiveProduct
 from echofall.streaming.ray_rain import banded_rate, low_rays
 from echofall.streaming.replay import replay_table
@@ -72,14 +71,14 @@ def beams_over_gauges(rays: DataFrame, sights: DataFrame) -> DataFrame:
 
 
 def _check_messages(ledger: DataFrame) -> DataFrame:
-    messages = ledger.where(F.col("message").isNotNull()).select("gauge_id", "day", "message.*")
+    messages = ledger.where(F.col("message").isNotNull()).select("gauge_id", "hour", "message.*")
     beams = ledger.where(F.col("beam").isNotNull()).select(
-        "gauge_id", F.col("day").alias("beam_day"), "beam.ray_time", "beam.rate"
+        "gauge_id", F.col("hour").alias("beam_hour"), "beam.ray_time", "beam.rate"
     )
     return (
         join_within_period(messages, beams, "ray_time")
-        .where(F.col("day") == F.col("beam_day"))
-        .groupBy("reading_id", *READING_KEY, "day", F.col("rain_mm").alias("gauge_mm"))
+        .where(F.col("hour") == F.col("beam_hour"))
+        .groupBy("reading_id", *READING_KEY, "hour", F.col("rain_mm").alias("gauge_mm"))
         .agg(F.count("*").alias("rays"), (F.avg("rate") / PERIODS_PER_HOUR).alias("radar_mm"))
     )
 
@@ -87,20 +86,20 @@ def _check_messages(ledger: DataFrame) -> DataFrame:
 _CHECKS = DerivedTable(
     ledger=StoredTable(
         "arrivals",
-        """gauge_id bigint, day date,
+        """gauge_id bigint, hour string,
         message struct<reading_id: bigint, period_start: timestamp_ntz, rain_mm: double>,
         beam struct<
             site_id: string, volume_time: timestamp_ntz, sweep_number: int, ray_idx: int,
             ray_time: timestamp_ntz, rate: double>""",
-        "day",
+        "hour",
     ),
     result=StoredTable(
         "gauge_checks",
         """reading_id bigint, gauge_id bigint, period_start timestamp_ntz, rays bigint,
-        radar_mm double, gauge_mm double, day date""",
-        "day",
+        radar_mm double, gauge_mm double, hour string""",
+        "hour",
     ),
-    key=["gauge_id", "day"],
+    key=["gauge_id", "hour"],
     summarise=_check_messages,
 )
 
@@ -108,14 +107,15 @@ _CHECKS = DerivedTable(
 def _update(store: TableStore, batch: DataFrame, sights: DataFrame) -> None:
     messages = batch.where(is_valid_reading()).select(
         "gauge_id",
-        F.to_date("period_start").alias("day"),
+        F.expr(by_hour("period_start")).alias("hour"),
         F.struct("reading_id", "period_start", "rain_mm").alias("message"),
     )
-    # A ray just after midnight may belong to a period that began the day before.
-    days = F.array(F.to_date("ray_time"), F.to_date(F.col("ray_time") - minutes(PERIOD_MINUTES)))
+    # A ray early in an hour may belong to a period that began in the hour before.
+    starts = ("ray_time", f"ray_time - INTERVAL {PERIOD_MINUTES} MINUTES")
+    hours = F.array(*(F.expr(by_hour(start)) for start in starts))
     beams = beams_over_gauges(batch.drop("gauge_id"), sights).select(
         "gauge_id",
-        F.explode(F.array_distinct(days)).alias("day"),
+        F.explode(F.array_distinct(hours)).alias("hour"),
         F.struct(*RAY_KEY, "ray_time", "rate").alias("beam"),
     )
     _CHECKS.add(store, messages.unionByName(beams, allowMissingColumns=True))
@@ -144,4 +144,4 @@ def stream_gauge_check(
         replay_table(spark, data_dir, "ray_feed", folder),
         replay_table(spark, data_dir, "gauge_readings", folder),
     )
-    return product.catch_up(stream, folder).drop("day")
+    return product.catch_up(stream, folder).drop("hour")

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from echofall.columns import SWEEP_KEY, VOLUME_KEY
 from echofall.functions.times import minutes
 from echofall.operators.surface import reflectivity_only, sweep_angle
-from echofall.storage.store import DerivedTable, StoredTable, TableStore, by_day
+from echofall.storage.store import DerivedTable, StoredTable, TableStore, by_hour
 from echofall.streaming.product import LiveProduct
 from echofall.streaming.ray_rain import TALLY_SCHEMA, TOTALS_SCHEMA, tally_totals, with_tally
 from echofall.streaming.replay import replay_rays
 
 LATE_AFTER_MINUTES = 10
 
-_BY_VOLUME_DATE = by_day("volume_time")
+_BY_VOLUME_HOUR = by_hour("volume_time")
 _SWEEP = "site_id string, volume_time timestamp_ntz, sweep_number int"
 
 
@@ -32,12 +32,12 @@ def _rain_of_lowest_sweep(rays: DataFrame) -> DataFrame:
 
 _VOLUME_RAIN = DerivedTable(
     ledger=StoredTable(
-        "rays", f"{_SWEEP}, ray_idx int, elevation_angle double, {TALLY_SCHEMA}", _BY_VOLUME_DATE
+        "rays", f"{_SWEEP}, ray_idx int, elevation_angle double, {TALLY_SCHEMA}", _BY_VOLUME_HOUR
     ),
     result=StoredTable(
         "volume_rainfall",
         f"{_SWEEP}, elevation_angle double, rays bigint, {TOTALS_SCHEMA}",
-        _BY_VOLUME_DATE,
+        _BY_VOLUME_HOUR,
     ),
     key=VOLUME_KEY,
     summarise=_rain_of_lowest_sweep,
@@ -72,13 +72,13 @@ _SWEEPS = DerivedTable(
         "rays",
         f"""{_SWEEP}, ray_idx int, num_rays int, is_short boolean, is_late boolean,
         received_at timestamp_ntz""",
-        _BY_VOLUME_DATE,
+        _BY_VOLUME_HOUR,
     ),
     result=StoredTable(
         "sweep_assembly",
         f"""{_SWEEP}, rays bigint, expected_rays int, missing_rays array<int>, short_rays bigint,
         late_rays bigint, completed_at timestamp_ntz""",
-        _BY_VOLUME_DATE,
+        _BY_VOLUME_HOUR,
     ),
     key=SWEEP_KEY,
     summarise=_assemble,

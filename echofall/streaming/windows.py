@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from echofall.columns import RAY_KEY
 from echofall.functions.times import minutes
 from echofall.sources.tables import SCHEMAS
-from echofall.storage.store import DerivedTable, StoredTable, TableStore, by_day
+from echofall.storage.store import DerivedTable, StoredTable, TableStore, by_hour
 from echofall.streaming.product import LiveProduct
 from echofall.streaming.ray_rain import (
     TALLY_SCHEMA,
@@ -25,22 +25,22 @@ SLIDE = "10 minutes"
 # Lateness is measured on each ray itself, so the result does not depend on how batches are cut.
 MAX_DELAY_MINUTES = 30
 
-LATE_RAYS = StoredTable("late_rays", SCHEMAS["ray_feed"], by_day("ray_time"))
+LATE_RAYS = StoredTable("late_rays", SCHEMAS["ray_feed"], by_hour("ray_time"))
 
 _WINDOW_KEY = ["site_id", "window_start"]
-_BY_WINDOW_DATE = by_day("window_start")
+_BY_WINDOW_HOUR = by_hour("window_start")
 
 _WINDOWS = DerivedTable(
     ledger=StoredTable(
         "rays",
         f"""site_id string, window_start timestamp_ntz, volume_time timestamp_ntz, sweep_number int,
         ray_idx int, {TALLY_SCHEMA}""",
-        _BY_WINDOW_DATE,
+        _BY_WINDOW_HOUR,
     ),
     result=StoredTable(
         "rain_windows",
         f"site_id string, window_start timestamp_ntz, {TOTALS_SCHEMA}",
-        _BY_WINDOW_DATE,
+        _BY_WINDOW_HOUR,
     ),
     key=_WINDOW_KEY,
     summarise=lambda rays: rays.groupBy(*_WINDOW_KEY).agg(*tally_totals()).where("points > 0"),
@@ -50,9 +50,9 @@ _WINDOWS = DerivedTable(
 def _update(store: TableStore, rays: DataFrame) -> None:
     too_late = F.col("received_at") > F.col("ray_time") + minutes(MAX_DELAY_MINUTES)
     late = rays.where(too_late)
-    late_days = LATE_RAYS.partitions_of(late)
-    if late_days:
-        set_aside = store.read(LATE_RAYS, late_days)
+    late_hours = LATE_RAYS.partitions_of(late)
+    if late_hours:
+        set_aside = store.read(LATE_RAYS, late_hours)
         store.append(LATE_RAYS, late.distinct().join(set_aside, RAY_KEY, "anti"))
 
     timely = with_tally(low_rays(rays.where(~too_late)))

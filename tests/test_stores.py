@@ -54,6 +54,13 @@ def test_changes_show_only_once_committed(spark, tmp_path):
     assert unused.endswith("part=0")
 
 
+def test_the_last_of_any_number_of_commits_is_found(spark, tmp_path):
+    for version in range(10):
+        store = TableStore(spark, str(tmp_path))
+        assert store.version == version
+        store.commit()
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.commit()
@@ -153,7 +160,7 @@ def test_reruns_replace_whole_volumes_in_any_order(spark, tmp_path):
     def points():
         return stored(spark, folder, rainfall_store.RAINFALL, "site_id", "reflectivity_dbz")
 
-    rainfall_store.create_rainfall_store(archive, folder)
+    rainfall_store.add_new_volumes(archive, folder)
     with stopped_before_commit():
         rerun(2, low=-10.0)
     assert points() == [("a", 30.0), ("b", 30.0)]
@@ -165,3 +172,32 @@ def test_reruns_replace_whole_volumes_in_any_order(spark, tmp_path):
     columns = "site_id", "zr_relation", "min_reflectivity"
     settings = stored(spark, folder, rainfall_store.VOLUME_SETTINGS, *columns)
     assert settings == [("a", "marshall_palmer", 50.0), ("b", "tropical", 0.0)]
+
+
+def test_a_replaced_sweep_leaves_other_buckets_of_sites_untouched(spark, tmp_path):
+    def files_after(*deliveries):
+        rows = frame(spark, "volume_files", list(deliveries))
+        gate_store.upsert_deliveries(rows, None, str(tmp_path))
+        gates = TableStore(spark, str(tmp_path)).read(gate_store.GATES)
+        return dict(gates.select("site_id", "_metadata.file_path").distinct().collect())
+
+    before = files_after(*(delivery(n, sound_file(), site_id=site) for n, site in enumerate("ab")))
+    after = files_after(delivery(5, sound_file(12)))
+    assert after["a"] != before["a"] and after["b"] == before["b"]
+
+
+def test_volumes_that_are_added_later_are_stored_and_served(spark, tmp_path):
+    def run(times, requests):
+        data_dir = write_tables(
+            tmp_path / "in",
+            gates=[gate(0, 0, 30.0, volume_time=time) for time in times],
+            sweeps=[sweep(volume_time=time) for time in times],
+            rain_requests=requests,
+            radar_sites=[],
+        )
+        result = rainfall_store.rainfall_reprocess(spark, data_dir, f"{tmp_path}/out")
+        return [(row.request_id, row.points) for row in result.sort("volume_time").collect()]
+
+    assert run([NOON], []) == [(None, 1)]
+    request = dict(request_id=7, site_id="a", volume_time=at(10), requested_at=at(20))
+    assert run([NOON, at(10), at(3000)], [request]) == [(None, 1), (7, 1), (None, 1)]

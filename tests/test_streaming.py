@@ -3,6 +3,7 @@
 The rays, messages and files built here are made up.
 """
 
+import os
 import random
 from statistics import fmean
 
@@ -13,9 +14,9 @@ from pyspark.errors import StreamingQueryException
 from echofall.sources.tables import read_table
 from echofall.storage.store import TableStore
 from echofall.streaming import alerts, gauge_check, ingest, picture, volumes, windows
-from echofall.streaming.replay import watch_table
+from echofall.streaming.replay import replay_table, watch_table
 from tests.brute_force import delivered_files
-from tests.builders import arrow_table, at, dicts, ray, sound_file, table_rows
+from tests.builders import arrow_table, at, dicts, ray, sound_file, table_rows, write_tables
 from tests.comparison import assert_holds_rows, assert_same_rows, run_statement
 
 RAY_PRODUCTS = {
@@ -32,9 +33,9 @@ class Feed:
     """A folder that a collector fills, read as a stream of one file per batch."""
 
     def __init__(self, spark, parent, table):
-        self.table, self.folder, self.sent = table, parent / table, 0
+        self.table, self.folder, self.sent = table, parent / f"{table}.parquet", 0
         self.folder.mkdir()
-        self.stream = watch_table(spark, str(self.folder), table, files_per_batch=1)
+        self.stream = watch_table(spark, str(self.folder), table, bytes_per_batch=1)
 
     def send(self, *rows):
         self.sent += 1
@@ -83,7 +84,7 @@ def test_shuffled_rays_and_messages_with_restarts(spark, awkward_dir, tmp_path):
     )
     stream = gauge_check.both_streams(rays.stream, messages.stream)
     result = catch_up_despite_stops(product, stream, f"{tmp_path}/out")
-    assert_same_rows(result.drop("day"), run_statement("stream_gauge_check", awkward_dir))
+    assert_same_rows(result.drop("hour"), run_statement("stream_gauge_check", awkward_dir))
 
 
 def test_a_replay_takes_several_batches_and_is_not_repeated(spark, awkward_dir, tmp_path):
@@ -170,3 +171,55 @@ def test_watching_a_folder_takes_each_file_once(spark, tmp_path):
     (site / "2024050607000000V.vol").write_bytes(sound_file())
     (site / "notes.txt").write_bytes(b"not a volume")
     assert outcomes() == ["bad_name", "not_reflectivity", "ok"]
+
+
+def test_watching_a_folder_misses_neither_old_nor_empty_files(spark, tmp_path):
+    site = tmp_path / "in" / "north"
+    site.mkdir(parents=True)
+
+    def outcomes_after(minute, content, modified):
+        path = site / f"2024050607{minute}0000dBZ.vol"
+        path.write_bytes(content)
+        os.utime(path, (modified, modified))
+        report = ingest.watch_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        return sorted(row.outcome for row in report.collect())
+
+    assert outcomes_after(10, sound_file(), modified=1e9) == ["ok"]
+    assert outcomes_after(20, b"", modified=1e9) == ["no_marker", "ok"]
+    assert outcomes_after(30, sound_file(), modified=1e9 - 864_000) == ["no_marker", "ok", "ok"]
+
+
+def test_a_replay_goes_on_with_the_rows_that_its_table_gained(spark, tmp_path):
+    for count in (1, 2):
+        data_dir = write_tables(tmp_path / "in", ray_feed=[ray(n, DOWNPOUR) for n in range(count)])
+        assert picture.stream_latest_picture(spark, data_dir, f"{tmp_path}/out").count() == count
+
+
+def test_a_folder_is_replayed_in_place_in_batches_of_bounded_size(spark, tmp_path):
+    rays, output = Feed(spark, tmp_path, "ray_feed"), tmp_path / "out"
+    for number in range(5):
+        rays.send(ray(number, DOWNPOUR))
+    stream = replay_table(spark, str(tmp_path), "ray_feed", str(output), bytes_per_batch=100)
+    assert picture.LATEST_PICTURE.catch_up(stream, str(output)).count() == 5
+    assert TableStore(spark, str(output)).version == 5
+    assert not (output / "_replay").exists()
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_volume_rainfall", "stream_rain_windows", "stream_heavy_rain_alerts"]
+)
+def test_a_batch_opens_only_its_own_hour(spark, tmp_path, monkeypatch, name):
+    rays, read, opened = Feed(spark, tmp_path, "ray_feed"), TableStore.read, set()
+
+    def noting_read(*arguments):
+        rows = read(*arguments)
+        opened.update(path.split("/")[-2] for path in rows.inputFiles())
+        return rows
+
+    rays.send(*(ray(0, DOWNPOUR, minute, volume_time=at(minute)) for minute in (-3000, -300, 30)))
+    RAY_PRODUCTS[name].catch_up(rays.stream, f"{tmp_path}/out")
+    rays.send(ray(1, DOWNPOUR, 30, volume_time=at(30)))
+    monkeypatch.setattr(TableStore, "read", noting_read)
+    RAY_PRODUCTS[name].start(rays.stream, f"{tmp_path}/out").awaitTermination()
+    days_of_alerts = {"part=2023-06-01"} if name == "stream_heavy_rain_alerts" else set()
+    assert opened == {"part=2023-06-01T12", *days_of_alerts}
