@@ -203,11 +203,14 @@ def drop_near_copies(
 ) -> DataFrame:
     """Exactly one row of each group of ``near_copy_groups``, one with its smallest id, unchanged."""
     _, components = _components(documents, settings, page_size)
-    first_of_equals = F.row_number().over(Window.partitionBy("component").orderBy("component")) == 1
+    # Plain columns: a join on the struct would cast it, and so shuffle the texts a second time.
+    identity = ["doc_id", "text_hash"]
+    first_of_equals = F.row_number().over(Window.partitionBy(identity).orderBy(identity)) == 1
     return (
-        documents.select(F.struct("*").alias("row"), _identity().alias("component"))
+        documents.select(F.struct("*").alias("row"), _identity().alias("node"))
+        .select("row", "node.*")
         .withColumn("is_first", first_of_equals)
         .where("is_first")
-        .join(components.select("component").distinct(), "component", "left_semi")
+        .join(components.select("component.*").distinct(), identity, "left_semi")
         .select("row.*")
     )

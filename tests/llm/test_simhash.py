@@ -75,3 +75,9 @@ def test_the_index_finds_exactly_the_near_pairs(equal_bits):
 
 def test_empty_table(spark):
     assert near_copy_groups(frame(spark, [])).collect() == []
+
+
+def test_dropping_copies_shuffles_the_texts_once(spark, with_conf, capsys):
+    with_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    drop_near_copies(frame(spark, [(1, "a b c"), (2, "d e f")])).explain()
+    assert capsys.readouterr().out.partition("Coalesce")[0].count("Exchange") == 1
