@@ -29,7 +29,7 @@ from echofall.llm.text_arrays import as_lists, byte_lengths, slices
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # A block ends with the row that takes it past either bound.
-BYTES_PER_BLOCK = 32 << 20
+BYTES_PER_BLOCK = 16 << 20
 DISTINCT_WORDS_PER_BLOCK = 500_000
 
 _BYTES_PER_SPLIT = 128 << 10
@@ -98,6 +98,8 @@ def _blocks(
             block = _first_block(batch, splitter, packer, size)
             yield block
             batch = batch[len(block["carried"][0]) :]
+            # The worker now mostly waits for the merges, and need not keep its peak of memory.
+            pa.default_memory_pool().release_unused()
 
 
 def encode_segments(
