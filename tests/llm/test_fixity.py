@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from echofall.llm.fixity import audit_replicas, list_copies
+from echofall.llm.fixity import MerkleTrees, audit_replicas, list_copies
 from echofall.llm.tables import SCHEMAS
 from echofall.llm.warc import scan_records, write_warc
 from tests.llm.rows import frame, prose, with_clashing_columns
@@ -110,3 +110,10 @@ def test_empty_table(spark, tmp_path):
     assert write_warc(frame(spark, [], SCHEMAS["pages"]), folder, datetime(2024, 5, 6)) == 0
     result = audit_replicas(list_copies(spark, {"only": folder}), ["only"])
     assert result.copies.collect() == result.findings.collect() == []
+
+
+def test_a_short_list_of_files_is_still_hashed_by_many_tasks(spark, tmp_path):
+    for number in range(20):
+        (tmp_path / f"{number}.warc").write_bytes(PLAIN[number])
+    listed = list_copies(spark, {"only": str(tmp_path)}).dropDuplicates(["replica", "file_name"])
+    assert len(MerkleTrees.build(listed).leaves.inputFiles()) > 1
