@@ -7,13 +7,14 @@ reference offers longer matches, so each phrase is weighed by the bits it takes
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echofall.llm.suffix_automaton import build_parser, count_phrases
@@ -23,6 +24,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _LENGTH_BITS = 8
+_LOTS_PER_EXCERPT = 4
 # Everything between words, except a lone space, which is already what it should become.
 _NOT_LETTERS = r"[^\pL\pM]{2,}|[^\pL\pM ]"
 
@@ -49,26 +51,29 @@ def _predict(
 
 
 def reference_texts(labelled: DataFrame, excerpts: int, excerpt_length: int) -> dict[str, str]:
-    """For each ``lang``, commonest first, excerpts from up to ``excerpts`` of its distinct texts."""
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+    """For each ``lang``, commonest first, excerpts from up to ``excerpts`` of its distinct texts.
 
-    draw = F.xxhash64("text")
+    A language's texts are dealt by hash into a fixed number of lots, and each lot offers one. So
+    neither a common language nor a text with many copies is a hot key.
+    """
+    draw, lots = F.xxhash64("text"), _LOTS_PER_EXCERPT * excerpts
     start = F.pmod(draw, F.greatest(F.length("text") - excerpt_length + 1, F.lit(1))) + 1
     excerpt = F.substring("text", start.cast("int"), excerpt_length)
-    # Spark applies the rank's limit in every task before it shuffles.
-    chosen = (
-        rows.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-        .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("rank") <= excerpts)
+    offered = (
+        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+        .groupBy("lang", F.pmod("draw", F.lit(lots)))
+        .agg(F.min(F.struct("draw", "excerpt")).alias("first"), F.count("*").alias("rows"))
+        .select("lang", "first.*", "rows")
+        .take(MAX_LANGUAGES * lots + 1)
     )
-    texts = {lang: [] for lang, _ in counts}
-    for row in sorted(chosen.collect()):
-        texts[row.lang].append(row.excerpt)
-    return {lang: " ".join(parts) for lang, parts in texts.items()}
+    counts, texts = Counter(), defaultdict(list)
+    for lang, _, text, rows in sorted(offered):
+        counts[lang] += rows
+        texts[lang].append(text)
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+    return {lang: " ".join(texts[lang][:excerpts]) for lang, _ in counts.most_common()}
 
 
 @dataclass(frozen=True)
