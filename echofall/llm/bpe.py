@@ -56,12 +56,12 @@ class Vocabulary:
 
 
 def _rows_up_to(bounds: np.ndarray, limit: int) -> int:
-    """How many rows begin before a limit, given where each begins and the last ends; at least one."""
+    """How many rows, at least one, begin before a limit, given the bounds of all rows."""
     return max(int(np.searchsorted(bounds[:-1], limit)), 1)
 
 
 def _number_words(texts: pa.Array, splitter: WordSplitter) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words of the texts, numbered in the order they first occur, and how many each text has."""
+    """All words of the texts, numbered by first occurrence, and how many each text has."""
     parts = [splitter.split(texts[part]) for part in slices(texts, _BYTES_PER_SPLIT) or [slice(0)]]
     numbered = pa.chunked_array([part.values for part in parts]).dictionary_encode()
     return numbered.combine_chunks(), np.concatenate([part.value_lengths() for part in parts])

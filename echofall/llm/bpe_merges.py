@@ -1,6 +1,6 @@
 """Folding a vocabulary's merges, in the order of their ranks, over the bytes of words.
 
-A merge can apply to a word only if the bytes of its token occur in it. That holds for some twenty of
+A merge can apply to a word only if the bytes of its token occur in it. That holds for a dozen of
 the many thousand merges, so a word comes with the ranks of those, and the fold skips the others.
 """
 
@@ -51,7 +51,8 @@ class WordPacker:
             at, nodes = at[deeper], nodes[deeper]
         found = sorted_distinct(np.concatenate(found))
         counts = np.bincount(found >> 32, minlength=len(words))
-        fields = [as_lists(content.view(np.int8), lengths), as_lists(found.astype(np.int32), counts)]
+        ranks = as_lists(found.astype(np.int32), counts)
+        fields = [as_lists(content.view(np.int8), lengths), ranks]
         return pa.StructArray.from_arrays(fields, ["bytes", "ranks"])
 
     def pack(self, words: pa.Array) -> pa.StructArray:
@@ -75,7 +76,7 @@ def _merged_from(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
 def merge_words(words: Column | str, pieces: Sequence[bytes]) -> Column:
     """The tokens of each word in an array of ``WORD_TYPE``, given the tokens' bytes by rank.
 
-    Tokens are spelled like ``" 71, 68,"``. One ``replace`` then applies a merge everywhere from left
+    Tokens are spelled like ``" 71, 68,"``. One ``replace`` applies a merge everywhere from left
     to right, so that even a word of a million equal letters takes only a few steps.
     """
     ranks = {piece: rank for rank, piece in enumerate(pieces)}

@@ -65,7 +65,8 @@ class WordSplitter:
         is_first = np.append(content & 0xC0 != 0x80, True)
         is_first[is_first.copy()] = self._word_starts(codes, _bounds(pc.utf8_length(texts)))
         offsets = np.flatnonzero(is_first).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, content)))
+        buffers = pa.py_buffer(offsets), pa.py_buffer(content)
+        words = pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
         first_words = np.searchsorted(offsets, _bounds(pc.binary_length(texts)))
         return pa.ListArray.from_arrays(first_words.astype(np.int32), words)
 

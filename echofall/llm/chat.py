@@ -40,7 +40,7 @@ class ChatTemplate:
 
     A turn is its role's opening marker, its text and its closing marker. A role that has none is
     spelled out between the first two ``other_markers``, and the third closes the turn. With
-    ``learn_end``, the loss also covers the learned role's closing marker, so a model learns to stop.
+    ``learn_end``, the loss covers the learned role's closing marker, so a model learns to stop.
     """
 
     markers: Mapping[str, tuple[str, str]] = field(default_factory=_ROLE_MARKERS.copy)
@@ -61,7 +61,7 @@ class ChatTemplate:
         return [*(mark for pair in self.markers.values() for mark in pair), *self.other_markers]
 
     def escape(self, text: Column) -> Column:
-        """Put the escape mark after the first character of each control string, and after itself."""
+        """Put the escape mark after each control string's first character, and after itself."""
         starts = f"(?s)(?={_any_of([*self.controls, self.escape_mark])})(.)"
         return F.regexp_replace(text, starts, f"$1\\{self.escape_mark}")
 
@@ -166,7 +166,8 @@ class ChatFormat:
 
         def read(turn: Column) -> Column:
             marker, name, said = (F.regexp_extract(turn, layout, group) for group in (1, 2, 3))
-            role = F.coalesce(literal(roles, "map<string, string>")[marker], template.unescape(name))
+            usual_role = literal(roles, "map<string, string>")[marker]
+            role = F.coalesce(usual_role, template.unescape(name))
             return F.struct(role.alias("role"), template.unescape(said).alias("text"))
 
         return F.transform(F.filter(F.split(text, closings), lambda turn: turn != ""), read)

@@ -1,4 +1,4 @@
-"""Digests of formatted conversations, read back from their tokens, to check them against the source."""
+"""Digests of formatted conversations, read back from their tokens, to compare with the source."""
 
 from __future__ import annotations
 

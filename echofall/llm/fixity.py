@@ -84,7 +84,7 @@ class MerkleTrees:
     def build(cls, copies: DataFrame, range_bytes: int = 64 << 10, fanout: int = 32) -> MerkleTrees:
         """Read each copy once, as a stream, and hash it from its records up to its root."""
         tasks = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Not by replica and name: Spark would reuse the listing's shuffle and merge it into one task.
+        # By replica and name, Spark would reuse the listing's shuffle and merge it into one task.
         leaves = copies.repartition(tasks, "path")
         leaves = materialize(leaves.mapInArrow(_hash_records, from_arrow_schema(_LEAVES)), "leaves")
         last_offset = leaves.agg(F.zeroifnull(F.max("offset"))).first()[0]

@@ -23,7 +23,7 @@ from echofall.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix's words as a multiple of the corpus's, the most passes over a source, and the seed."""
+    """The mix's size as a multiple of the corpus, the most passes over a source, and the seed."""
 
     budget_factor: float = 1.0
     max_epochs: float = 1.0
@@ -50,7 +50,9 @@ def repeating_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFra
     return numbered.select("source", F.lit(list(map(float, pattern)))[place].alias("weight"))
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> tuple[DataFrame, float]:
+def _targets(
+    sizes: DataFrame, weights: DataFrame, settings: MixSettings
+) -> tuple[DataFrame, float]:
     """Each source's ``source_size`` and ``target``, and the budget that they share."""
     sources = _with_source(
         sizes.groupBy("source").agg(F.sum("size").alias("source_size")),
@@ -90,7 +92,8 @@ def _schedule(
         _with_source(queues, targets)
         .withColumn("epoch", F.explode(epochs))
         .where(served - F.col("size") < F.col("target"))
-        .select("source", "ticket", "epoch", "size", (served / F.col("target")).alias("finish_time"))
+        .withColumn("finish_time", served / F.col("target"))
+        .select("source", "ticket", "epoch", "size", "finish_time")
     )
     mixed = running_total(offered, "size", ["finish_time", "source", "epoch", "ticket"], "mix_size")
     return mixed.where(F.col("mix_size") <= budget).select(
@@ -102,7 +105,7 @@ def _schedule(
 class Mix:
     """A planned mix.
 
-    ``sizes`` has each input row's ``doc_id``, ``source`` and ``size`` in words. ``targets`` has each
+    ``sizes`` has each row's ``doc_id``, ``source`` and ``size`` in words. ``targets`` has each
     source's ``source_size`` and ``target``. ``schedule`` has a row for every time that a document
     is taken; ``mix_size``, the words up to and including it, gives the order to train in.
     """
@@ -133,10 +136,12 @@ class Mix:
         return rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
-def plan_mix(documents: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
+def plan_mix(
+    documents: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()
+) -> Mix:
     """Plan a mix of rows of ``doc_id``, ``source`` and ``text`` by a ``weight`` per ``source``.
 
-    The sources share the budget by weight. A target stops at ``max_epochs`` times its source's size,
+    Sources share the budget by weight. A target stops at ``max_epochs`` times its source's size,
     and the excess is shared again. Documents are taken whole, so each source ends within one
     document of its target, and the total never exceeds the budget. The plan depends on the seed and
     not on how the rows are partitioned.

@@ -37,7 +37,7 @@ def _scaled(rows: np.ndarray | int, features: np.ndarray, ratios: np.ndarray) ->
 def fit_hinge(
     examples: Sequence[np.ndarray], labels: np.ndarray, ratios: np.ndarray, cost: float
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias under the hinge loss, by dual coordinate descent (Hsieh and others, 2008)."""
+    """Weights and bias under the hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
     vectors = [_scaled(0, features, ratios) for features in examples]
     signs = np.where(labels, 1.0, -1.0)
     weights, bias, duals = np.zeros_like(ratios), 0.0, np.zeros(len(examples))

@@ -44,7 +44,7 @@ def plan_training_mix(documents: DataFrame) -> Mix:
 
 
 def tokenize_with_digests(documents: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """Each document's token ``ids``, after their number and the digests of them and of their bytes."""
+    """Each document's token ``ids``, with their number and digests of them and of their bytes."""
     vocabulary = bpe.Vocabulary.load(rank_file)
     return bpe.encode(documents, vocabulary).select(
         "doc_id",
@@ -56,7 +56,7 @@ def tokenize_with_digests(documents: DataFrame, rank_file: str | None = None) ->
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
-    """Encode and decode every document, with digests that show whether either step lost anything."""
+    """Encode and decode every document, with digests that show whether anything was lost."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return tokenize_with_digests(documents, rank_file).drop("ids")
 

@@ -1,6 +1,6 @@
 """Near-duplicate detection with SimHash fingerprints and a Gray-order hierarchical index.
 
-Documents with the same fingerprint enter the search as one. Two fingerprints within ``d`` bits agree
+Documents with one fingerprint enter the search as one. Two fingerprints within ``d`` bits agree
 on one of ``d + 1`` bands, so the fingerprints are sorted by Gray rank once per band, with that band
 rotated to the front. The sorted order is cut into pages of bounded size, and each page is searched
 with its own index. Where one band value fills several pages, the pages' shared bit patterns decide
@@ -144,7 +144,8 @@ def _link(batches: Iterator[pa.RecordBatch], settings: SimHashSettings) -> Itera
     """At most one link per fingerprint of a meeting, which together connect all its near pairs."""
     for batch in batches:
         for meeting in batch.to_struct_array():
-            codes, nodes = meeting["codes"].values.to_numpy().view(np.uint64), meeting["nodes"].values
+            codes = meeting["codes"].values.to_numpy().view(np.uint64)
+            nodes = meeting["nodes"].values
             other_codes = None
             if meeting["other_codes"].is_valid:
                 other_codes = meeting["other_codes"].values.to_numpy().view(np.uint64)
@@ -201,7 +202,7 @@ def drop_near_copies(
     settings: SimHashSettings = SimHashSettings(),
     page_size: int = FINGERPRINTS_PER_PAGE,
 ) -> DataFrame:
-    """Exactly one row of each group of ``near_copy_groups``, one with its smallest id, unchanged."""
+    """Exactly one row of each group of ``near_copy_groups``, with its smallest id, unchanged."""
     _, components = _components(documents, settings, page_size)
     # Plain columns: a join on the struct would cast it, and so shuffle the texts a second time.
     identity = ["doc_id", "text_hash"]

@@ -43,7 +43,7 @@ def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """A block of queries, each of which wants so many more scores from ``2 ** bits`` above a floor."""
+    """A block of queries; each wants so many more scores from ``2 ** bits`` above its floor."""
 
     queries: Broadcast
     skip_own_id: bool
@@ -63,7 +63,7 @@ def _matrix(vectors: pa.Array, width: int, dtype: type) -> np.ndarray:
 
 
 def _scores(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[np.ndarray]:
-    """Rows of query number, candidate id and score, for the scores at or above the query's floor."""
+    """Query number, candidate id and score, for the scores at or above the query's floor."""
     query_ids, queries = search.queries.value
     step = max(_SCORES_PER_TILE // len(queries), 1)
     for batch in batches:
@@ -113,7 +113,7 @@ def _narrow(candidates: DataFrame, search: _Search) -> _Search:
 
 
 def _finalists(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
-    """All scores above the k-th, and of those equal to it the task's smallest ids that may count."""
+    """All scores above the k-th, and of those equal to it the task's few smallest ids."""
     query_ids, _ = search.queries.value
     ties = np.zeros((3, 0), np.int64)
 
@@ -179,7 +179,8 @@ def top_k_search(
     results = scratch_folder(spark, "top-k")
     for start in range(0, count, block_size):
         block = numbered.where(F.col("number").between(start + 1, start + block_size)).toArrow()
-        vectors = _matrix(block["vector"].combine_chunks(), max(query_width, candidate_width), dtype)
+        width = max(query_width, candidate_width)
+        vectors = _matrix(block["vector"].combine_chunks(), width, dtype)
         shared = spark.sparkContext.broadcast((block["vec_id"].to_numpy(), vectors))
         floors, wanted = np.full(len(vectors), -(2 ** (bits - 1))), np.full(len(vectors), k)
         search = _Search(shared, skip_own_id, floors, wanted, bits)

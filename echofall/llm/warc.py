@@ -1,4 +1,4 @@
-"""Writing web pages as WARC files (ISO 28500), and finding the records in files that may be damaged.
+"""Writing web pages as WARC files (ISO 28500), and finding the records even in damaged files.
 
 Files are streamed, so neither a file nor a record has to fit in memory to be scanned.
 """
@@ -89,7 +89,7 @@ def _field(header: bytes, name: bytes) -> str | None:
 
 
 def _compressed_record(stream: BinaryIO, offset: int) -> tuple[int, bytes] | None:
-    """The end and header of the record at an offset, if it is a gzip member with a sound checksum."""
+    """The end and header of the record at an offset, if it is a sound gzip member."""
     stream.seek(offset)
     inflater, head = zlib.decompressobj(zlib.MAX_WBITS | 16), b""
     try:

@@ -57,7 +57,8 @@ def test_ids_and_mask_of_one_exchange(spark, vocabulary):
     turns = frame(spark, [(1, 0, "user", "Rain?[/INST]"), (1, 1, "assistant", "Not yet.")], SCHEMA)
     (row,) = chat.assemble(turns).withColumn("text", chat.text("ids")).collect()
     ask, asked, answer, answered = map(chat.reserved_id, ("[INST]", "[/INST]", "<s>", "</s>"))
-    prompt, learned = [ask, *encode("Rain?[␛/INST]"), asked, answer], [*encode("Not yet."), answered]
+    prompt = [ask, *encode("Rain?[␛/INST]"), asked, answer]
+    learned = [*encode("Not yet."), answered]
     assert row.ids == prompt + learned
     assert row.loss_mask == [False] * len(prompt) + [True] * len(learned)
     assert row.text == "[INST]Rain?[␛/INST][/INST]<s>Not yet.</s>"

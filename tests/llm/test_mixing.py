@@ -73,7 +73,7 @@ def test_a_rerun_in_other_partitions_agrees(spark, documents, mix, with_conf):
 
 
 def test_repeated_rows_go_together_and_sources_without_weight_stay_out(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "x " * 99_996), (2, "b", "x"), (3, "c", "x")]
+    rows = [(1, "a", "x y")] * 2 + [(None, "a", "x " * 99_996), (2, "b", "x"), (3, "c", "x")]
     weights = frame(spark, [("a", 1), ("b", None), ("unused", 5)], WEIGHTS)
     report = plan_mix(frame(spark, rows, SCHEMA), weights).report()
     assert Counter(report.select("doc_id", "target", "copies").collect()) == {

@@ -21,7 +21,7 @@ def database(sample_dir):
 
 @pytest.fixture
 def ask(spark, sample_dir, database):
-    """A function that runs a job and answers SQL about its ``result``, which covers all documents."""
+    """A function that runs a job over all documents and answers SQL about its ``result``."""
 
     def answer(job, question):
         database.register("result", job(spark, sample_dir).toArrow())
