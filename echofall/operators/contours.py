@@ -78,7 +78,8 @@ def class_outlines(mosaic: DataFrame) -> DataFrame:
     mosaic, longitudes are not wrapped, so an area stays whole across the date line.
     """
     wet = mosaic.where(F.col("rate") >= WET_RATE).select("slot_start", *CELL_KEY, "rate").dropna()
-    cells = materialize(_with_borders(wet.withColumn(CATEGORY, intensity_category("rate"))), "cells")
+    classified = wet.withColumn(CATEGORY, intensity_category("rate"))
+    cells = materialize(_with_borders(classified), "cells")
     links = cells.where(~F.col("south")).select("run", "run_below").toDF("a", "b")
     areas = connected_components(links).withColumnRenamed("node", "run")
     rim = F.collect_list(F.when(F.greatest(*_SIDES), F.struct(*CELL_KEY, *_SIDES)))

@@ -81,7 +81,7 @@ def rainfall_products(
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
 ) -> DataFrame:
-    """Write the rainfall table, its CSV, summary, distribution and report from one scan of the gates.
+    """Write the rainfall table, its CSV, summary, distribution and report, reading the gates once.
 
     Returns the report.
     """

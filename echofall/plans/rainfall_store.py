@@ -31,7 +31,7 @@ def _days_of(volumes: DataFrame) -> list[date]:
 
 
 def add_new_volumes(archive: Archive, folder: str) -> None:
-    """Store the points and the settings of the archive's volumes that the store does not have yet."""
+    """Store the points and settings of the archive's volumes that the store does not have yet."""
     store = TableStore(archive.spark, folder)
     known = store.read(VOLUME_SETTINGS)
     volumes = materialize(archive.chosen.join(known, VOLUME_KEY, "anti"), "new-volumes")
@@ -44,7 +44,8 @@ def add_new_volumes(archive: Archive, folder: str) -> None:
     }
     points = rain_points(archive.on_days(days).gates, volumes, archive.settings)
     store.append(RAINFALL, with_altitude(archive.at_site(points)))
-    store.append(VOLUME_SETTINGS, volumes.withColumns(settings_columns(archive.settings) | no_request))
+    settings = settings_columns(archive.settings) | no_request
+    store.append(VOLUME_SETTINGS, volumes.withColumns(settings))
     store.commit()
 
 

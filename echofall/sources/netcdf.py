@@ -161,7 +161,9 @@ def read_netcdf_volumes(spark: SparkSession, folder: str) -> NetcdfVolumes:
     Of several files for one site and time, the last modified counts, and in a tie the last by path.
     """
     described = materialize(describe_netcdf_volumes(spark, folder), "netcdf-volumes")
-    newest_first = Window.partitionBy(*VOLUME_KEY).orderBy(F.desc("modificationTime"), F.desc("path"))
+    newest_first = Window.partitionBy(*VOLUME_KEY).orderBy(
+        F.desc("modificationTime"), F.desc("path")
+    )
     readable = described.where(F.col("failure").isNull()).withColumn(
         "kept_path", F.first("path").over(newest_first)
     )

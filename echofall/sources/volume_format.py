@@ -71,7 +71,7 @@ class Sweep(NamedTuple):
     structured: bool
 
     def slices(self) -> Iterator[np.ndarray]:
-        """The raw codes by ray and gate: all rays at once if they are short, else a few at a time."""
+        """The raw codes by ray and gate: all rays at once if they are short, else some at once."""
         ray_bytes = self.num_gates * self.code_type.itemsize
         pieces = [self.data.head[: RAYS_PER_SWEEP * ray_bytes]]
         if RAYS_PER_SWEEP * ray_bytes > len(self.data.head):
@@ -127,7 +127,7 @@ def data_blob_id(blobs: dict[int, Blob]) -> int | None:
 
 
 def _pieces(source: bytes, is_compressed: bool, size: int) -> Iterator[bytes]:
-    """The data in pieces of ``size`` bytes and a last one; ``zlib.error`` if a stream is unsound."""
+    """The data in pieces of ``size`` bytes and a last one; ``zlib.error`` if it is unsound."""
     if not is_compressed:
         yield from (source[start : start + size] for start in range(0, len(source), size))
         return

@@ -39,7 +39,7 @@ def by_day(time: str) -> str:
 
 
 def by_day_and_site(time: str) -> str:
-    """The partitioning by date and a bucket of ``site_id``, so that one radar changes few others."""
+    """The partitioning by date and a bucket of ``site_id``, so one radar changes few others."""
     return f"concat(to_date({time}), '_', pmod(xxhash64(site_id), {SITE_BUCKETS}))"
 
 

@@ -35,7 +35,7 @@ def _list_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         file_system, root = open_file_system(batch["folder"][0].as_py())
         if file_system.get_file_info(root).type == fs.FileType.Directory:
             entries = file_system.get_file_info(fs.FileSelector(root))
-            paths = [root, *(entry.path for entry in entries if entry.type == fs.FileType.Directory)]
+            paths = [root, *(each.path for each in entries if each.type == fs.FileType.Directory)]
             yield pa.record_batch([paths, [path != root for path in paths]], schema=_FOLDERS)
 
 

@@ -2,7 +2,7 @@
 
 Rays arrive out of order, twice, or hours late, and all of them have to count. A watermark would
 drop the late ones, and state without a watermark grows for ever. So these products keep their state
-in tables split by day: a batch reads and rewrites only the days that it touches.
+in tables split by hour: a batch reads and rewrites only the hours that it touches.
 
 Each product can be started on any stream with the right columns. The ``stream_*`` jobs replay the
 stored tables through it. The folder ``sql`` states in DuckDB SQL what the products converge to.

@@ -171,7 +171,7 @@ def test_outlines_of_a_ragged_field_with_holes_that_touch(spark):
         assert_sound_polygon(rings)
     assert max(map(len, polygons)) > 3
     assert sorted(cell for rings in polygons for cell in cells_inside(rings)) == sorted(cells)
-    sides = [((y, x), other) for y, x in cells for other in {(y, x), (y + 1, x), (y, x + 1)} & cells]
+    sides = [((y, x), to) for y, x in cells for to in {(y, x), (y + 1, x), (y, x + 1)} & cells]
     assert len(polygons) == len(groups_by_flooding(sides))
 
 

@@ -49,7 +49,8 @@ def split_dir(spark, tmp_path_factory):
 )
 def test_a_selected_run_is_the_filtered_full_run(spark, split_dir, conditions, sites, times):
     everything = dicts(Archive(spark, split_dir).rainfall())
-    expected = [row for row in everything if row["site_id"] in sites and row["volume_time"] in times]
+    of_sites = [row for row in everything if row["site_id"] in sites]
+    expected = [row for row in of_sites if row["volume_time"] in times]
     assert len(expected) == len(sites) * len(times)
     assert_holds_rows(Archive(spark, Selection(split_dir, **conditions)).rainfall(), expected)
 
