@@ -1,10 +1,13 @@
 """Near-duplicate detection with SimHash fingerprints and a Gray-order hierarchical index.
 
-Documents with one fingerprint enter the search as one. Two fingerprints within ``d`` bits agree
-on one of ``d + 1`` bands, so the fingerprints are sorted by Gray rank once per band, with that band
-rotated to the front. The sorted order is cut into pages of bounded size, and each page is searched
-with its own index. Where one band value fills several pages, the pages' shared bit patterns decide
-which of them have to meet, so a crowded band is searched in full, by many tasks.
+Documents with one fingerprint enter the search as one. Two near fingerprints agree on one of
+several bands of their bits, so the fingerprints are sorted by Gray rank once per band, with that
+band moved to the front. The sorted order is cut into pages of bounded size, and each page is
+searched with its own index.
+
+Bands widen with the corpus, so that a band value usually fits a page. Where one fills several, the
+pages' shared bit patterns decide which of them have to meet, so a crowded band is searched in full,
+by many tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echofall.functions.arrow import map_values
+from echofall.llm.bands import BITS, Bands
 from echofall.llm.expressions import or_empty
 from echofall.llm.gray_index import first_linked
 from echofall.llm.text_arrays import as_lists
@@ -29,7 +33,6 @@ from echofall.storage.scratch import materialize
 
 FINGERPRINTS_PER_PAGE = 10_000
 
-_BITS = 64
 _SHINGLES_PER_VOTE = 50_000
 _NULL_ID = 2**63 - 1
 
@@ -41,20 +44,16 @@ _PAGES = f"""
 
 @dataclass(frozen=True)
 class SimHashSettings:
-    """Words per shingle, the most differing bits of linked fingerprints, and the hash's seed."""
+    """Words per shingle, the most differing bits of linked fingerprints, and the hash's seed.
+
+    ``blocks`` is how finely fingerprints are cut into ``Bands``. By default that follows the number
+    of distinct fingerprints. It never changes the result.
+    """
 
     shingle_words: int = 3
     max_distance: int = 3
     seed: int = 42
-
-    @property
-    def band_bits(self) -> int:
-        return _BITS // (self.max_distance + 1)
-
-    @property
-    def leading_band(self) -> int:
-        """The mask of a code's first band."""
-        return 2**_BITS - 2 ** (_BITS - self.band_bits)
+    blocks: int | None = None
 
 
 def fingerprint(text: Column | str, settings: SimHashSettings = SimHashSettings()) -> Column:
@@ -69,9 +68,9 @@ def fingerprint(text: Column | str, settings: SimHashSettings = SimHashSettings(
         length = min(settings.shingle_words, len(words))
         shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(length))))
         digests = map(xxhash.xxh64_digest, shingles, repeat(settings.seed))
-        balance = np.zeros(_BITS, np.int64)
+        balance = np.zeros(BITS, np.int64)
         while joined := b"".join(islice(digests, _SHINGLES_PER_VOTE)):
-            bits = np.unpackbits(np.frombuffer(joined, np.uint8)).reshape(-1, _BITS)
+            bits = np.unpackbits(np.frombuffer(joined, np.uint8)).reshape(-1, BITS)
             balance += 2 * bits.sum(axis=0, dtype=np.uint16).astype(np.int64) - len(bits)
         return int.from_bytes(np.packbits(balance > 0).tobytes(), signed=True)
 
@@ -113,13 +112,16 @@ def _cut_pages(
             )
 
 
-def _pages(distinct: DataFrame, settings: SimHashSettings, page_size: int) -> DataFrame:
-    rotations = [
-        F.shiftleft("fingerprint", bits).bitwiseOR(F.shiftrightunsigned("fingerprint", -bits))
-        for bits in range(0, _BITS, settings.band_bits)[: settings.max_distance + 1]
-    ]
-    entries = distinct.select("node", F.posexplode(F.array(rotations)).alias("band", "code"))
-    cut = partial(_cut_pages, leading_band=settings.leading_band, page_size=page_size)
+def _bands(distinct: DataFrame, settings: SimHashSettings, page_size: int) -> Bands:
+    if settings.blocks is None:
+        return Bands.fitting(distinct.count(), settings.max_distance, page_size)
+    return Bands(settings.blocks, settings.max_distance)
+
+
+def _pages(distinct: DataFrame, bands: Bands, page_size: int) -> DataFrame:
+    codes = bands.codes(F.col("fingerprint"))
+    entries = distinct.select("node", F.posexplode(codes).alias("band", "code"))
+    cut = partial(_cut_pages, leading_band=bands.mask, page_size=page_size)
     ordered = entries.withColumn("rank", _gray_rank(F.col("code"))).orderBy("band", "rank")
     pages = ordered.mapInArrow(cut, _PAGES).withColumn("page", F.monotonically_increasing_id())
     return materialize(pages, "pages")
@@ -140,7 +142,7 @@ def _meetings(pages: DataFrame, max_distance: int) -> DataFrame:
     return together.unionByName(contents, allowMissingColumns=True)
 
 
-def _link(batches: Iterator[pa.RecordBatch], settings: SimHashSettings) -> Iterator[pa.RecordBatch]:
+def _link(batches: Iterator[pa.RecordBatch], bands: Bands) -> Iterator[pa.RecordBatch]:
     """At most one link per fingerprint of a meeting, which together connect all its near pairs."""
     for batch in batches:
         for meeting in batch.to_struct_array():
@@ -150,7 +152,7 @@ def _link(batches: Iterator[pa.RecordBatch], settings: SimHashSettings) -> Itera
             if meeting["other_codes"].is_valid:
                 other_codes = meeting["other_codes"].values.to_numpy().view(np.uint64)
                 nodes = pa.concat_arrays([nodes, meeting["other_nodes"].values])
-            roots = first_linked(codes, other_codes, settings.max_distance, settings.leading_band)
+            roots = first_linked(codes, other_codes, bands.max_distance, bands.mask)
             linked = np.flatnonzero(roots != np.arange(len(roots)))
             yield pa.record_batch({"a": nodes.take(roots[linked]), "b": nodes.take(linked)})
 
@@ -164,15 +166,19 @@ def _identity() -> Column:
 def _components(
     documents: DataFrame, settings: SimHashSettings, page_size: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each document's ``fingerprint``, and each distinct fingerprint's ``component``."""
+    """Each row's ``fingerprint`` and input ``split``, and each fingerprint's ``component``."""
     prints = documents.select(
-        "doc_id", _identity().alias("node"), fingerprint("text", settings).alias("fingerprint")
+        "doc_id",
+        _identity().alias("node"),
+        fingerprint("text", settings).alias("fingerprint"),
+        F.spark_partition_id().alias("split"),
     )
     prints = materialize(prints, "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("node").alias("node"))
     distinct = materialize(distinct, "distinct-fingerprints")
-    meetings = _meetings(_pages(distinct, settings, page_size), settings.max_distance)
-    links = meetings.mapInArrow(partial(_link, settings=settings), f"a {_NODE}, b {_NODE}")
+    bands = _bands(distinct, settings, page_size)
+    meetings = _meetings(_pages(distinct, bands, page_size), bands.max_distance)
+    links = meetings.mapInArrow(partial(_link, bands=bands), f"a {_NODE}, b {_NODE}")
     components = distinct.join(connected_components(links), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component")
     )
@@ -191,8 +197,11 @@ def near_copy_groups(
     each get their row. ``page_size`` bounds a task's work and never changes the result.
     """
     prints, components = _components(documents, settings, page_size)
+    # Each split looks a fingerprint up once, so a huge group of copies never meets in one task.
+    salted = ["fingerprint", "split"]
+    components = prints.select(salted).distinct().join(components, "fingerprint")
     smallest = F.nullif("component.doc_id", F.lit(_NULL_ID))
-    return prints.join(components, "fingerprint").select(
+    return prints.join(components, salted).select(
         "doc_id", "fingerprint", F.coalesce(smallest, "doc_id").alias("component_id")
     )
 

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from echofall.llm.gray_index import near_pairs
 from echofall.llm.simhash import SimHashSettings, drop_near_copies, near_copy_groups
@@ -39,10 +40,14 @@ def expected_groups(max_distance):
     return [(min((i for i, _ in group if i is not None), default=None), group) for group in groups]
 
 
-@pytest.mark.parametrize(("max_distance", "page_size"), [(3, 10_000), (3, 7), (4, 30)])
-def test_groups_are_the_same_for_any_page_size(spark, max_distance, page_size):
+@pytest.mark.parametrize(
+    ("max_distance", "page_size", "blocks"),
+    [(3, 10_000, None), (3, 7, None), (4, 30, None), (3, 7, 6)],
+)
+def test_groups_are_the_same_for_any_pages_and_bands(spark, max_distance, page_size, blocks):
     documents = with_clashing_columns(frame(spark, ROWS))
-    found = near_copy_groups(documents, SimHashSettings(max_distance=max_distance), page_size)
+    settings = SimHashSettings(max_distance=max_distance, blocks=blocks)
+    found = near_copy_groups(documents, settings, page_size)
     groups = expected_groups(max_distance)
     assert max(len({fingerprint for _, fingerprint in group}) for _, group in groups) > 10
     assert Counter((i, f % 2**64, smallest) for i, f, smallest in found.collect()) == Counter(
@@ -77,6 +82,14 @@ def test_empty_table(spark):
     assert near_copy_groups(frame(spark, [])).collect() == []
 
 
+def test_a_huge_group_of_copies_is_spread_over_tasks(spark, with_conf):
+    with_conf({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    copies = spark.range(0, 1600, 1, 16).toDF("doc_id").withColumn("text", F.lit("a b c"))
+    groups = near_copy_groups(copies).select("component_id", F.spark_partition_id()).collect()
+    assert Counter(smallest for smallest, _ in groups) == {0: 1600}
+    assert max(Counter(task for _, task in groups).values()) < 800
+
+
 def test_dropping_copies_shuffles_the_texts_once(spark, with_conf, capsys):
     with_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
     drop_near_copies(frame(spark, [(1, "a b c"), (2, "d e f")])).explain()
