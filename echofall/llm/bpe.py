@@ -90,9 +90,8 @@ def _first_block(
 
 
 def _blocks(
-    batches: Iterator[pa.RecordBatch], pattern: str, packer: WordPacker, size: int
+    batches: Iterator[pa.RecordBatch], splitter: WordSplitter, packer: WordPacker, size: int
 ) -> Iterator[pa.RecordBatch]:
-    splitter = WordSplitter(pattern)
     for batch in batches:
         while batch.num_rows:
             block = _first_block(batch, splitter, packer, size)
@@ -113,8 +112,8 @@ def encode_segments(
     texts = rows.select(F.transform(segments, or_empty).alias("texts"), carried.alias("carried"))
     schema = StructType.fromDDL(f"words array<{WORD_TYPE}>, numbers array<array<array<int>>>")
     schema.add("carried", ArrayType(texts.schema["carried"].dataType))
-    packer = WordPacker(vocabulary.pieces)
-    gather = partial(_blocks, pattern=vocabulary.pattern, packer=packer, size=block_size)
+    splitter, packer = WordSplitter(vocabulary.pattern), WordPacker(vocabulary.pieces)
+    gather = partial(_blocks, splitter=splitter, packer=packer, size=block_size)
 
     def assemble(word_tokens: Column) -> Column:
         def text_tokens(numbers: Column) -> Column:

@@ -1,13 +1,15 @@
-"""Cutting texts into the words that byte-pair encoding merges one by one. Runs inside a task."""
+"""Cutting texts into the words that byte-pair encoding merges one by one."""
 
 from __future__ import annotations
 
 import sys
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 
 from echofall.llm.text_arrays import joined_bytes
 
@@ -18,21 +20,37 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _SIGN, _LETTER, _DIGIT, _WHITE = range(4)
 
 
+@cache
+def _character_kinds() -> np.ndarray:
+    """The kind of each code point, in the Unicode version that tiktoken matches its patterns by.
+
+    The ``regex`` package may know thousands of newer letters and digits, and would cut other words
+    around them than the library whose rank files these are.
+    """
+    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+    characters = codes.tobytes().decode("utf-32-le", "ignore")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    kinds = np.full(len(codes), _SIGN, np.uint8)
+    for kind, members in {_LETTER: r"\p{L}", _DIGIT: r"\p{N}", _WHITE: r"\s"}.items():
+        # Without merges, an encoder just returns the bytes that its pattern matches.
+        matcher = tiktoken.Encoding(
+            "kind", pat_str=members, mergeable_ranks=single_bytes, special_tokens={}
+        )
+        kinds[list(map(ord, bytes(matcher.encode_ordinary(characters)).decode()))] = kind
+    return kinds
+
+
 class WordSplitter:
     """Finds all matches of a split pattern.
 
     The matches of the usual pattern follow from the kinds of neighbouring characters, so they are
-    found for many texts at once, without an object per word. Any other pattern is run text by text.
+    found for many texts at once, without an object per word. Any other pattern is run text by text,
+    by the ``regex`` package.
     """
 
     def __init__(self, pattern: str) -> None:
         self._pattern = regex.compile(pattern)
-        codes = np.arange(sys.maxunicode + 1, dtype="<u4")
-        characters = codes.tobytes().decode("utf-32-le", "surrogatepass")
-        self._kinds = np.full(len(codes), _SIGN, np.uint8)
-        for kind, run in {_LETTER: r"\p{L}+", _DIGIT: r"\p{N}+", _WHITE: r"\s+"}.items():
-            for found in regex.finditer(run, characters):
-                self._kinds[found.start() : found.end()] = kind
+        self._kinds = _character_kinds()
 
     def _word_starts(self, codes: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """For each code point, and for the end of the last text, whether a word begins there."""

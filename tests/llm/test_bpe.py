@@ -3,10 +3,10 @@
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
-import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -56,11 +56,19 @@ def test_every_token_of_a_multilingual_vocabulary_is_merged_from_its_bytes(spark
     assert_like_library(spark, vocabulary, [(0, "\n".join(words)), (1, "".join(words[::3]))])
 
 
+def library_words(texts):
+    """The library's matches of the pattern: if every substring is a token, each match is one."""
+    cuts = ((text, ends) for text in texts for ends in combinations(range(len(text) + 1), 2))
+    words = sorted({" ", *(text[start:end] for text, (start, end) in cuts)})
+    encode = library_encoder(bpe.Vocabulary(tuple(map(str.encode, words))))
+    return [[words[rank] for rank in encode(text)] for text in texts]
+
+
 @settings(database=None, deadline=None, max_examples=500)
 @given(st.lists(st.text("'  \n\xa0\x1cstrevmldé7.雨🌧") | st.text(), max_size=6))
 def test_words_are_the_matches_of_the_pattern(texts):
     found = SPLITTER.split(pa.array(["skipped", *texts])[1:])
-    assert found.to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    assert found.to_pylist() == library_words(texts)
 
 
 def test_another_pattern_and_more_distinct_words_than_a_block_takes(spark, vocabulary, monkeypatch):
@@ -90,3 +98,10 @@ def test_empty_table_and_no_shuffle(spark, vocabulary):
     encoded = bpe.encode(frame(spark, []), vocabulary)
     assert encoded.collect() == []
     assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_newest_letters_and_digits_are_cut_as_the_library_cuts_them(spark, vocabulary):
+    # Characters that only recent versions of Unicode count as letters or digits.
+    texts = [f"a{new}'s 1{new}'ll {new}." for new in "՘࢏౜\U00011de0\U000323b0"]
+    found = bpe.encode(frame(spark, list(enumerate(texts))), vocabulary).collect()
+    assert dict(found) == dict(enumerate(map(library_encoder(vocabulary), texts)))
