@@ -82,6 +82,12 @@ def _loss_mask(ids: Column | str, opening: int, closing: int, learn_end: bool) -
     return F.arrow_udf(loss_mask, "array<boolean>")(ids)
 
 
+def _first_stretches(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each conversation's first ``stretch``, and whether one part holds it all. Reads no text."""
+    fits = (F.min("stretch") == F.max("stretch")) & (F.count("*") <= turns_per_part)
+    return rows.groupBy("conv_id").agg(F.min("stretch").alias("stretch"), fits.alias("fits"))
+
+
 @dataclass(frozen=True)
 class ChatFormat:
     """A template together with the vocabulary whose ids it extends."""
@@ -112,14 +118,15 @@ class ChatFormat:
         return segments
 
     def assemble(self, turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-        """Turn rows of ``conv_id, turn, role, text`` into ``conv_id, part, ids, loss_mask``.
+        """From ``conv_id, turn, role, text`` to ``conv_id, part, is_whole, ids, loss_mask``.
 
-        A conversation is one row if it has at most ``turns_per_part`` turns, numbered from 0 to
-        below that. A longer one is cut between turns, so no task gathers it whole, and sorting by
-        ``part`` puts its rows in order.
+        A conversation is one row, marked ``is_whole``, if it has at most ``turns_per_part`` turns,
+        numbered from 0 to below that. A longer one is cut between turns, so no task gathers it
+        whole, and sorting by ``part`` puts its rows in order.
 
         Turns go by number with null last, then by role and text; repeated rows are all kept. A null
-        role or text is empty. Rows with a null ``conv_id`` are one conversation.
+        role or text is empty. Rows with a null ``conv_id`` are one conversation, which is never
+        marked as whole.
         """
         stretch = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
         rows = turns.select(
@@ -131,15 +138,18 @@ class ChatFormat:
         )
         in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")
         sorted_turns = F.sort_array(F.collect_list(F.struct("place", "segments")))
+        piece = F.floor(F.col("place") / turns_per_part).alias("piece")
+        # The window, the join and the grouping share one shuffle of the texts.
         parts = (
             rows.withColumn("place", F.row_number().over(in_order) - 1)
+            .join(_first_stretches(rows, turns_per_part), ["conv_id", "stretch"], "left")
             .withColumn("segments", self._segments())
-            .groupBy("conv_id", "stretch", F.floor(F.col("place") / turns_per_part).alias("piece"))
+            .groupBy("conv_id", "stretch", piece, F.col("fits").eqNullSafe(True).alias("is_whole"))
             .agg(F.flatten(sorted_turns["segments"]).alias("segments"))
         )
         part = F.struct("stretch", "piece").alias("part")
         markers = (F.col("segments")[side].alias(side) for side in ("before", "after"))
-        carried = F.struct("conv_id", part, *markers)
+        carried = F.struct("conv_id", part, "is_whole", *markers)
         encoded = bpe.encode_segments(parts, F.col("segments.text"), carried, self.vocabulary)
 
         def splice(ids: Column, place: Column) -> Column:
@@ -148,7 +158,8 @@ class ChatFormat:
         ids = F.flatten(F.transform("segment_ids", splice)).alias("ids")
         learned = map(self.reserved_id, self.template.markers[self.template.learned_role])
         mask = _loss_mask("ids", *learned, self.template.learn_end)
-        return encoded.select("carried.conv_id", "carried.part", ids).withColumn("loss_mask", mask)
+        spliced = encoded.select("carried.conv_id", "carried.part", "carried.is_whole", ids)
+        return spliced.withColumn("loss_mask", mask)
 
     def text(self, ids: Column | str) -> Column:
         """Ids as text: markers as their control strings, and the texts between them escaped."""

@@ -33,6 +33,8 @@ _COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
 def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
     turns, loss, counts = hashlib.sha256(), hashlib.sha256(), Counter()
     for part in parts:
+        if part["is_whole"]:
+            return part
         turns.update(part["transcript"])
         loss.update(part["loss_text"])
         counts.update({name: part[name] for name in _COUNTS})
@@ -51,8 +53,9 @@ def conversation_digests(formatted: DataFrame, chat: ChatFormat) -> DataFrame:
     """One row per conversation of ``ChatFormat.assemble``, made from its ids and mask alone.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed, and
-    ``loss_sha256`` the unescaped text under the loss mask. SHA-256 cannot be computed in pieces, so
-    the parts of a conversation are decoded where they are and then stream through one task.
+    ``loss_sha256`` the unescaped text under the loss mask. Parts are decoded where they are, and a
+    whole conversation is hashed there too. SHA-256 cannot be computed in pieces, so the texts of a
+    conversation in several parts then stream through one task.
     """
 
     def line(turn: Column) -> Column:
@@ -61,6 +64,7 @@ def conversation_digests(formatted: DataFrame, chat: ChatFormat) -> DataFrame:
     texts = formatted.select(
         F.col("conv_id").cast("bigint"),
         "part",
+        "is_whole",
         F.size("ids").alias("n_tokens"),
         chat.text("ids").alias("text"),
         chat.loss_text(F.col("ids"), F.col("loss_mask")).alias("loss_text"),
@@ -68,6 +72,7 @@ def conversation_digests(formatted: DataFrame, chat: ChatFormat) -> DataFrame:
     parts = texts.withColumn("turns", chat.turns("text")).select(
         "conv_id",
         "part",
+        "is_whole",
         "n_tokens",
         F.size("turns").alias("n_turns"),
         F.length("loss_text").alias("loss_chars"),
@@ -75,5 +80,14 @@ def conversation_digests(formatted: DataFrame, chat: ChatFormat) -> DataFrame:
         F.array_join(F.transform("turns", line), "").cast("binary").alias("transcript"),
         F.col("loss_text").cast("binary"),
     )
+    is_whole = F.col("is_whole")
+    parts = parts.withColumns(
+        {
+            "turns_sha256": F.when(is_whole, F.sha2("transcript", 256)),
+            "loss_sha256": F.when(is_whole, F.sha2("loss_text", 256)),
+            "transcript": F.when(~is_whole, F.col("transcript")),
+            "loss_text": F.when(~is_whole, F.col("loss_text")),
+        }
+    )
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return in_order.drop("part").mapInArrow(_digest_sorted_parts, from_arrow_schema(_DIGESTS))

@@ -64,6 +64,20 @@ def test_ids_and_mask_of_one_exchange(spark, vocabulary):
     assert row.text == "[INST]Rain?[␛/INST][/INST]<s>Not yet.</s>"
 
 
+def test_only_a_conversation_in_one_part_is_whole(spark, vocabulary):
+    numbers = {1: [0, 1], 2: [0, 1, 2], 3: [0, 0, 0], 4: [0, None], 5: [7], None: [0]}
+    rows = [(conv_id, turn, "user", "a") for conv_id, turns in numbers.items() for turn in turns]
+    parts = ChatFormat(vocabulary).assemble(frame(spark, rows, SCHEMA), turns_per_part=2).collect()
+    assert len(parts) == 9
+    assert sorted(part.conv_id for part in parts if part.is_whole) == [1, 5]
+
+
+def test_assembly_shuffles_the_texts_once(spark, vocabulary, with_conf, capsys):
+    with_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    ChatFormat(vocabulary).assemble(frame(spark, TURNS, SCHEMA)).explain()
+    assert capsys.readouterr().out.partition("Coalesce")[0].count("Exchange") == 1
+
+
 def test_empty_table(spark, vocabulary):
     assert ChatFormat(vocabulary).assemble(frame(spark, [], SCHEMA)).collect() == []
 
