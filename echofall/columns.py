@@ -18,3 +18,4 @@ CATEGORY = "rainfall_intensity_category"
 
 # The only moment that measures rain; velocity is "V" and spectrum width is "W".
 REFLECTIVITY_MOMENT = "dBZ"
+VELOCITY_MOMENT = "V"

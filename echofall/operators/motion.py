@@ -70,9 +70,8 @@ def estimate_motion(grid: DataFrame) -> DataFrame:
     return best.join(wet.groupBy(*VOLUME_KEY).agg(F.count("*").alias("wet_cells")), VOLUME_KEY)
 
 
-def advect(grid: DataFrame) -> DataFrame:
-    """Move each volume's rain on by its last shift, beside persistence and what was then seen."""
-    moved = (
+def _moved_on(grid: DataFrame) -> DataFrame:
+    return (
         grid.where(F.col("mean_rate") >= WET_RATE)
         .join(estimate_motion(grid), VOLUME_KEY, "left")
         .select(
@@ -83,6 +82,29 @@ def advect(grid: DataFrame) -> DataFrame:
             F.col("mean_rate").alias("forecast_rate"),
         )
     )
+
+
+def advect(grid: DataFrame) -> DataFrame:
+    """Move each volume's rain on by its last shift, beside persistence and what was then seen."""
     still = rates_at_offset(grid, 0, "persistence_rate")
     seen = rates_at_offset(grid, MOTION_STEP_MINUTES, "observed_rate")
-    return moved.join(still, GRID_KEY, "left").join(seen, GRID_KEY, "left")
+    return _moved_on(grid).join(still, GRID_KEY, "left").join(seen, GRID_KEY, "left")
+
+
+def forecast_cases(grid: DataFrame) -> DataFrame:
+    """The cells that were also seen one step earlier, with the forecasts made for them then.
+
+    The rates are ``observed``, ``persistence`` and ``advection``, which is 0 where no rain moved.
+    """
+    earlier = rates_at_offset(grid, -MOTION_STEP_MINUTES, "persistence")
+    moved = _moved_on(grid).withColumn("volume_time", F.col("valid_time"))
+    return (
+        grid.join(earlier, GRID_KEY)
+        .join(moved, GRID_KEY, "left")
+        .select(
+            *GRID_KEY,
+            F.col("mean_rate").alias("observed"),
+            "persistence",
+            F.zeroifnull("forecast_rate").alias("advection"),
+        )
+    )

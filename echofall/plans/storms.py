@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from echofall.columns import VELOCITY_MOMENT
 from echofall.operators import motion, storms
+from echofall.operators.forecast_skill import score_forecasts
+from echofall.operators.wind import fit_winds
 from echofall.plans.inputs import Archive
 from echofall.settings import OPERATIONAL_RAIN, RainSettings
 from echofall.sources.selection import Tables
+from echofall.sources.tables import read_table
 from echofall.storage.scratch import materialize
 
 
@@ -39,3 +43,17 @@ def advection_nowcast(
 ) -> DataFrame:
     """Forecast rain half an hour ahead by moving the field on, beside what was then observed."""
     return motion.advect(materialize(Archive(spark, data_dir, settings).grid(), "grid"))
+
+
+def nowcast_skill(
+    spark: SparkSession, data_dir: Tables, settings: RainSettings = OPERATIONAL_RAIN
+) -> DataFrame:
+    """Score the advection forecast against persistence, per radar and class of rain."""
+    grid = materialize(Archive(spark, data_dir, settings).grid(), "grid")
+    return score_forecasts(motion.forecast_cases(grid), ["persistence", "advection"])
+
+
+def doppler_wind(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """Estimate the direction and relative strength of the wind from each velocity sweep."""
+    gates = read_table(spark, data_dir, "gates", VELOCITY_MOMENT)
+    return fit_winds(gates, read_table(spark, data_dir, "sweeps"))
