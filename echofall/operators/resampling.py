@@ -51,13 +51,17 @@ def grid_volumes(gates: DataFrame, chosen: DataFrame, settings: RainSettings) ->
     ).drop("sweep_number")
 
 
-def merge_radars(grid: DataFrame) -> DataFrame:
-    """The mosaic: per slot and cell, the gate-weighted mean of each site's latest volume."""
+def latest_per_slot(grid: DataFrame) -> DataFrame:
+    """The rows of each site's latest volume in every slot, with their ``slot_start``."""
     slotted = grid.withColumn("slot_start", floor_time("volume_time", SLOT_MINUTES))
     latest = F.max("volume_time").over(Window.partitionBy("site_id", "slot_start"))
+    return slotted.withColumn("latest", latest).where("volume_time = latest").drop("latest")
+
+
+def merge_radars(grid: DataFrame) -> DataFrame:
+    """The mosaic: per slot and cell, the gate-weighted mean of each site's latest volume."""
     return (
-        slotted.withColumn("latest", latest)
-        .where(F.col("volume_time") == F.col("latest"))
+        latest_per_slot(grid)
         .groupBy("slot_start", *CELL_KEY)
         .agg(
             F.count("*").alias("sites"),

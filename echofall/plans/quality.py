@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from echofall.columns import VOLUME_KEY
 from echofall.operators import calibration, echoes
+from echofall.operators.cleaning import Faults, clean_mosaic
 from echofall.operators.gap_filling import fill_holes
 from echofall.operators.statistics import rate_summary
 from echofall.operators.surface import RAINFALL_COLUMNS, with_rain
 from echofall.plans.inputs import Archive
 from echofall.settings import OPERATIONAL_RAIN, RainSettings
-from echofall.sinks.parquet import write_by_date
+from echofall.sinks.parquet import write_by_date, write_run_record, write_table
 from echofall.sources.selection import Tables
 from echofall.storage.scratch import output_folder
 
@@ -79,3 +82,31 @@ def radar_overlap_bias(spark: SparkSession, data_dir: Tables) -> DataFrame:
 def network_calibration(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Solve for the reflectivity offset of each radar that best explains their differences."""
     return calibration.solve_offsets(radar_overlap_bias(spark, data_dir))
+
+
+def quality_controlled_map(
+    spark: SparkSession,
+    data_dir: Tables,
+    output_dir: str | None = None,
+    settings: RainSettings = OPERATIONAL_RAIN,
+) -> DataFrame:
+    """Find clutter, interference, blockage and calibration offsets, and publish the cleaned mosaic.
+
+    Each kind of fault is found in the uncorrected gates, so none affects another. The findings are
+    stored as they were used, under ``faults/`` beside ``clean_map.parquet``.
+    """
+    archive, folder = Archive(spark, data_dir, settings), output_folder(spark, output_dir)
+    found = {
+        "clutter_gates": clutter_map(spark, data_dir).where("is_clutter"),
+        "interference_rays": interference_rays(spark, data_dir),
+        "blocked_bearings": blocked_sectors(spark, data_dir, settings).where("blocked"),
+        "offsets": network_calibration(spark, data_dir),
+    }
+    stored = {
+        name: write_table(rows, f"{folder}/faults/{name}.parquet") for name, rows in found.items()
+    }
+    path = f"{folder}/clean_map.parquet"
+    cleaned = clean_mosaic(archive.gates, archive.chosen, Faults(**stored), settings)
+    published = write_table(cleaned, path)
+    write_run_record(spark, path, **asdict(settings))
+    return published
