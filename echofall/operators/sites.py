@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -33,3 +34,12 @@ def with_site(
     return rows.join(sites.select(*key, *columns), key, "left").withColumns(
         {name: finite_or(name, default) for name, default in defaults.items()}
     )
+
+
+def with_site_and_defaults(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Like ``with_site``, and list in ``defaults_used`` the settings that the sites do not give."""
+    unknown = SiteSettings(**dict.fromkeys(SITE_COLUMNS, math.nan))
+    missing = F.array_compact(F.array(*(F.when(F.isnan(name), name) for name in SITE_COLUMNS)))
+    settings = {name: finite_or(name, value) for name, value in asdict(DEFAULT_SITE).items()}
+    as_listed = with_site(rows, sites, fallback=unknown)
+    return as_listed.withColumn("defaults_used", missing).withColumns(settings)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,22 @@ from echofall.sinks.csv_files import write_rainfall_csv, write_summary_csv
 from echofall.sinks.named_files import in_site_folder
 from echofall.sinks.parquet import write_by_date, write_run_record, write_table
 from echofall.sources.netcdf import read_netcdf_volumes
-from echofall.sources.selection import Tables
+from echofall.sources.selection import Tables, as_selection
 from echofall.storage.scratch import materialize, output_folder
 
+log = logging.getLogger(__name__)
+
+SWEEP_RULE = "lowest_elevation"
+
+
+class Products(NamedTuple):
+    """What the rainfall job delivers, each as read back from its files."""
+
+    csv: DataFrame
+    summary: DataFrame
+    distribution: DataFrame
+    report: DataFrame
+
 
 def settings_columns(settings: RainSettings) -> dict[str, Column]:
     """The band and relation as columns, for outputs that say how they were made."""
@@ -49,9 +64,11 @@ def _write_rainfall(archive: Archive, folder: str) -> DataFrame:
     path = f"{folder}/rainfall.parquet"
     stored = write_by_date(archive.rainfall(), path)
     sites = archive.at_site(archive.sweeps.select("site_id").distinct())
-    write_table(sites, f"{folder}/rainfall_sites.parquet")
-    facts = {"sweep_selection": "lowest_elevation", "fallback_site": asdict(DEFAULT_SITE)}
-    write_run_record(archive.spark, path, **asdict(archive.settings), **facts)
+    selection = as_selection(archive.data_dir).conditions()
+    if write_table(sites, f"{folder}/rainfall_sites.parquet").isEmpty():
+        log.warning("No volume matches the selection %s, so %s is empty", selection, path)
+    facts = {"sweep_selection": SWEEP_RULE, "fallback_site": asdict(DEFAULT_SITE)}
+    write_run_record(archive.spark, path, selection=selection, **asdict(archive.settings), **facts)
     return stored
 
 
@@ -61,6 +78,18 @@ def _write_report(archive: Archive, rainfall: DataFrame, folder: str) -> DataFra
     return write_table(with_settings, f"{folder}/run_report.parquet").select(*report.columns)
 
 
+def write_products(archive: Archive, folder: str) -> Products:
+    """Write the rainfall table in one scan of the gates, and everything else from that table."""
+    rainfall = _write_rainfall(archive, folder)
+    classes = rainfall.groupBy(*SWEEP_KEY, CATEGORY).agg(F.count("*").alias("points"))
+    return Products(
+        csv=write_rainfall_csv(rainfall, folder, archive.settings),
+        summary=write_summary_csv(rainfall, folder, archive.settings),
+        distribution=write_table(rank_classes(classes), f"{folder}/intensity_distribution.parquet"),
+        report=_write_report(archive, rainfall, folder),
+    )
+
+
 def rainfall_table(
     spark: SparkSession,
     data_dir: Tables,
@@ -86,12 +115,7 @@ def rainfall_products(
     Returns the report.
     """
     archive, folder = Archive(spark, data_dir, settings), output_folder(spark, output_dir)
-    rainfall = _write_rainfall(archive, folder)
-    write_rainfall_csv(rainfall, folder, settings)
-    write_summary_csv(rainfall, folder, settings)
-    classes = rainfall.groupBy(*SWEEP_KEY, CATEGORY).agg(F.count("*").alias("points"))
-    write_table(rank_classes(classes), f"{folder}/intensity_distribution.parquet")
-    return _write_report(archive, rainfall, folder)
+    return write_products(archive, folder).report
 
 
 def rainfall_csv_export(

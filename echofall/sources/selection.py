@@ -30,6 +30,16 @@ class Selection:
     start: datetime | None = None
     end: datetime | None = None
 
+    def conditions(self) -> dict[str, object]:
+        """The conditions that are set, as JSON can hold them; none if everything is selected."""
+        stated = {
+            "sites": list(self.sites),
+            "days": [day.isoformat() for day in self.days],
+            "start": self.start and self.start.isoformat(),
+            "end": self.end and self.end.isoformat(),
+        }
+        return {name: value for name, value in stated.items() if value}
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows of the selected volumes; all rows of a table that is not about volumes.
 

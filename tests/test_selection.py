@@ -1,5 +1,6 @@
 """Jobs on some radars, days or scans, and the rainfall job as one run. The gates are made up."""
 
+import json
 import re
 from datetime import timedelta, timezone
 
@@ -85,3 +86,13 @@ def test_all_rainfall_products_in_one_run(spark, awkward_dir, tmp_path):
     for ending, name in {"": "rainfall_table", "_summary": "category_summary_export"}.items():
         rows = spark.read.csv(f"{export}{ending}.csv", header=True, multiLine=True, escape='"')
         assert rows.count() == run_statement(name, awkward_dir).num_rows
+
+
+def test_a_selection_is_recorded_and_one_without_volumes_says_so(
+    spark, split_dir, tmp_path, caplog
+):
+    selection = Selection(split_dir, sites=["A"], start=NOON)
+    assert rainfall.rainfall_table(spark, selection, str(tmp_path)).count() == 0
+    assert "No volume matches" in caplog.text
+    record = json.loads((tmp_path / "rainfall.parquet" / "_run.json").read_text())
+    assert record["selection"] == {"sites": ["A"], "start": "2023-06-01T12:00:00"}
