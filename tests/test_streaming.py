@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from echofall.sources.tables import read_table
 from echofall.storage.store import TableStore
-from echofall.streaming import alerts, gauge_check, ingest, picture, volumes, windows
+from echofall.streaming import alerts, feed_health, gauge_check, ingest, picture, volumes, windows
 from echofall.streaming.replay import replay_table, watch_table
 from tests.brute_force import delivered_files
 from tests.builders import arrow_table, at, dicts, ray, sound_file, table_rows, write_tables
@@ -25,6 +25,7 @@ RAY_PRODUCTS = {
     "stream_rain_windows": windows.RAIN_WINDOWS,
     "stream_heavy_rain_alerts": alerts.HEAVY_RAIN_ALERTS,
     "stream_latest_picture": picture.LATEST_PICTURE,
+    "stream_feed_health": feed_health.FEED_HEALTH,
 }
 DOWNPOUR = [180, 180, 180]
 
@@ -223,3 +224,15 @@ def test_a_batch_opens_only_its_own_hour(spark, tmp_path, monkeypatch, name):
     RAY_PRODUCTS[name].start(rays.stream, f"{tmp_path}/out").awaitTermination()
     days_of_alerts = {"part=2023-06-01"} if name == "stream_heavy_rain_alerts" else set()
     assert opened == {"part=2023-06-01T12", *days_of_alerts}
+
+
+def test_copies_and_stragglers_correct_their_window_of_feed_health(spark, tmp_path):
+    rays, prompt = Feed(spark, tmp_path, "ray_feed"), ray(0, None)
+    rays.send(prompt)
+    rays.send(ray(3, None, minute=300))
+    rays.send(prompt, ray(1, [], -9, received_at=at(1)), ray(2, [], -10, received_at=at(9)))
+    health = feed_health.FEED_HEALTH.catch_up(rays.stream, f"{tmp_path}/out")
+    assert sorted(map(tuple, health.collect())) == [
+        ("a", at(0), 3, 1, 1, 600.0, 1140.0),
+        ("a", at(300), 1, 0, 0, 60.0, 60.0),
+    ]
