@@ -1,4 +1,4 @@
-"""All jobs by name: ``JOBS`` run on a folder of input tables, ``FOLDER_JOBS`` on radar files."""
+"""All jobs by name: ``JOBS`` run on a folder of input tables, ``FOLDER_JOBS`` on other files."""
 
 from __future__ import annotations
 
@@ -16,14 +16,16 @@ from echofall.plans import (
     maps,
     quality,
     rainfall,
+    rainfall_runs,
     rainfall_store,
     raw_files,
     rays,
+    retention,
     statistics,
     storms,
     vertical,
 )
-from echofall.streaming import alerts, gauge_check, ingest, picture, volumes, windows
+from echofall.streaming import alerts, feed_health, gauge_check, ingest, picture, volumes, windows
 
 _ALL = (
     raw_files.volume_catalog,
@@ -47,6 +49,8 @@ _ALL = (
     rainfall.summary_json_export,
     rainfall.requested_exports,
     rainfall.lowest_sweep,
+    rainfall_runs.rainfall_full_run,
+    rainfall_runs.selected_rainfall,
     gate_store.gate_table_upsert,
     rainfall_store.rainfall_reprocess,
     gauge_store.gauge_readings_merge,
@@ -92,6 +96,7 @@ _ALL = (
     quality.radar_overlap_bias,
     quality.network_calibration,
     quality.gap_fill,
+    quality.quality_controlled_map,
     gauges.point_rainfall,
     gauges.radar_gauge_pairs,
     gauges.gauge_verification,
@@ -104,6 +109,8 @@ _ALL = (
     storms.storm_tracks,
     storms.storm_motion,
     storms.advection_nowcast,
+    storms.nowcast_skill,
+    storms.doppler_wind,
     learning.clutter_classifier,
     learning.learned_nowcast,
     learning.rain_regimes,
@@ -114,10 +121,16 @@ _ALL = (
     alerts.stream_heavy_rain_alerts,
     picture.stream_latest_picture,
     gauge_check.stream_gauge_check,
+    feed_health.stream_feed_health,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _ALL}
 FOLDER_JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
-    for job in (conversion.convert_folder, rainfall.rainfall_from_netcdf, ingest.watch_folder)
+    for job in (
+        conversion.convert_folder,
+        rainfall.rainfall_from_netcdf,
+        ingest.watch_folder,
+        retention.thin_archive,
+    )
 }
