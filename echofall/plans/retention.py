@@ -2,7 +2,8 @@
 
 A run first writes the kept gates and the counts of the others into ``_thinning/`` inside the table,
 where they appear in one step. Only then does it swap the days' folders, so the next run can finish
-what a stopped one left. A table has one writer at a time.
+what a stopped one left. A table has one writer at a time, and a stopped run must be finished before
+its days are published again.
 
 Nothing is deleted. The full days leave the table for ``_replaced/`` beside it, and their storage is
 free once its owner clears that folder.

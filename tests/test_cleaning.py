@@ -1,10 +1,14 @@
 """The quality-controlled map against a version that judges every gate on its own."""
 
 import numpy as np
+import pytest
 
 from echofall.columns import CELL_KEY, DBZ, RAY_KEY
+from echofall.operators.cleaning import Faults, clean_mosaic
 from echofall.operators.echoes import SITE_GATE_KEY
 from echofall.plans.quality import network_calibration, quality_controlled_map
+from echofall.settings import OPERATIONAL_RAIN
+from tests.builders import frame, gate, sweep
 from tests.comparison import assert_holds_rows, assert_same_rows, run_statement
 
 
@@ -46,3 +50,18 @@ def test_every_fault_is_applied_and_stored(spark, data_dir, tmp_path):
     expected = cleaned_gate_by_gate(data_dir, by_site)
     assert any(cell["clutter_gates"] or cell["blocked_gates"] for cell in expected)
     assert_holds_rows(cleaned, expected)
+
+
+def test_a_gate_goes_for_its_first_fault_and_the_band_ignores_the_offset(spark):
+    faulty = [gate(0, 0, 50.0), gate(0, 1, 50.0), gate(1, 0, 50.0), gate(1, 20, 50.0)]
+    gates = frame(spark, "gates", [*faulty, gate(2, 0, 1.0), gate(2, 1, 61.0), gate(2, 2, None)])
+    faults = Faults(
+        clutter_gates=frame(spark, "gates", faulty[:1]),
+        interference_rays=frame(spark, "gates", faulty[:1]),
+        blocked_bearings=frame(spark, "gates", faulty[1:3]),
+        offsets=spark.sql("SELECT 'a' AS site_id, 3d AS offset_db"),
+    )
+    cleaned = clean_mosaic(gates, frame(spark, "sweeps", [sweep()]), faults, OPERATIONAL_RAIN)
+    near, far = ((*row[3:7], row["clean_rate"]) for row in sorted(cleaned.collect()))
+    assert near == pytest.approx((3, 1, 1, 1, (10**-0.2 / 300) ** (1 / 1.4) / 3))
+    assert far == (0, 0, 0, 1, None)
