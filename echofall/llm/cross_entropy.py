@@ -6,7 +6,8 @@ smoothing and vocabulary are counted, one over the target documents and one over
 The counts are exact, grow with the corpus and are never gathered in one place. Documents are packed
 into blocks, and n-grams are dealt into shards. Each block sends its distinct n-grams and their
 counts to their shards, which add them up and answer with the totals. However common an n-gram is,
-its shard hears of it once per block.
+its shard hears of it once per block. The vocabulary is spread in the same way: each block sends its
+distinct words to their shards, which answer with a token for each that the target has often enough.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echofall.llm.text_arrays import as_lists, slices, split_words
+from echofall.llm.blobs import pack_numbers, pack_words, unpack_numbers, unpack_words
+from echofall.llm.text_arrays import as_lists, byte_lengths, hashes, slices, split_words
 from echofall.storage.scratch import materialize
 
 BYTES_PER_BLOCK = 6 << 20
@@ -32,9 +33,15 @@ TOKENS_PER_SHARD = 1_000_000
 _END, _RARE, _FIRST_WORD = 1, 2, 3
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
-_BLOCKS = "doc_ids array<bigint>, in_target array<boolean>, lengths array<int>, tokens array<int>"
-_QUESTIONS = "block bigint, shard int, keys array<bigint>, target array<int>, background array<int>"
-_ANSWERS = "block bigint, shard int, target array<bigint>, background array<bigint>"
+# Shards of words are sized in bytes, so that long words make more of them and not larger ones.
+_BYTES_PER_WORD = 8
+
+_BLOCKS = """doc_ids array<bigint>, in_target array<boolean>, lengths array<int>, numbers binary,
+    words binary, word_counts binary, word_bytes bigint"""
+_WORD_QUESTIONS = "block bigint, shard int, words binary, counts binary"
+_WORD_ANSWERS = "block bigint, shard int, known_words bigint, tokens binary"
+_QUESTIONS = "block bigint, shard int, size bigint, counts binary"
+_ANSWERS = "block bigint, shard int, totals binary"
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -42,16 +49,14 @@ _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss d
 class NgramSettings:
     """What the two models have in common.
 
-    The vocabulary is the words that occur at least ``min_count`` times in the target and make up at
-    least ``min_share`` of it, so there cannot be more than ``1 / min_share`` of them. All other
-    words are counted and scored as one rare word. Each estimate is drawn towards that of the next
-    shorter context with the weight of ``prior`` observations.
+    The vocabulary is all words that occur at least ``min_count`` times in the target, however many
+    they are. All other words are counted and scored as one rare word. Each estimate is drawn
+    towards that of the next shorter context with the weight of ``prior`` observations.
     """
 
     order: int = 2
     prior: float = 100.0
     min_count: int = 2
-    min_share: float = 1e-6
 
 
 @dataclass(frozen=True)
@@ -60,124 +65,197 @@ class _Model:
 
     settings: NgramSettings
     token_kinds: int
+    token_bits: int
     target_tokens: int
     background_tokens: int
     shards: int
 
+    @property
+    def tokens_per_number(self) -> int:
+        return 63 // self.token_bits
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch["text"], BYTES_PER_BLOCK):
-            _, numbers, words = split_words(pc.utf8_lower(batch["text"][part]))
-            yield pa.record_batch({"word": words, "count": np.bincount(numbers)})
-
-
-def shared_vocabulary(target: DataFrame, settings: NgramSettings) -> pa.Array:
-    """The words of both models, from the ``text`` of all target rows."""
-    counts = target.select("text").mapInArrow(_count_words, "word string, count bigint")
-    counts = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")), "words")
-    total = counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
-    common = counts.where(F.col("count") >= max(settings.min_count, settings.min_share * total))
-    return common.select("word").toArrow()["word"].combine_chunks().sort()
+    @property
+    def key_width(self) -> int:
+        """How many 64-bit numbers it takes to hold the tokens of the longest n-gram."""
+        return (self.settings.order - 1) // self.tokens_per_number + 1
 
 
 def _pack(
-    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, end_marks: int, block_size: int
+    batches: Iterator[pa.RecordBatch], end_marks: int, block_size: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block, with the tokens of its documents one after another."""
+    """One row per block, with its distinct words and how often its target rows have each.
+
+    ``numbers`` holds its documents one after another: a word's place from 1, or 0 for an end mark.
+    """
     for batch in batches:
         for part in slices(batch["text"], block_size):
             documents = batch[part]
-            rows, numbers, words = split_words(pc.utf8_lower(documents["text"]))
-            places = pc.index_in(words, vocabulary.value).fill_null(_RARE - _FIRST_WORD).to_numpy()
+            rows, places, words = split_words(pc.utf8_lower(documents["text"]))
             lengths = np.bincount(rows, minlength=documents.num_rows) + end_marks
-            tokens = np.full(lengths.sum(), _END, np.int32)
-            tokens[np.arange(len(rows)) + rows * end_marks] = places[numbers] + _FIRST_WORD
-            columns = {
-                "doc_ids": documents["doc_id"],
-                "in_target": documents["in_target"],
-                "lengths": lengths.astype(np.int32),
-                "tokens": tokens,
-            }
-            yield pa.record_batch({name: as_lists(v, [len(v)]) for name, v in columns.items()})
+            numbers = np.zeros(lengths.sum(), np.int32)
+            numbers[np.arange(len(rows)) + rows * end_marks] = places + 1
+            in_target = documents["in_target"].to_numpy(zero_copy_only=False)[rows]
+            counts = np.bincount(places[in_target], minlength=len(words))
+            yield pa.record_batch(
+                {
+                    "doc_ids": as_lists(documents["doc_id"], [len(lengths)]),
+                    "in_target": as_lists(documents["in_target"], [len(lengths)]),
+                    "lengths": as_lists(lengths.astype(np.int32), [len(lengths)]),
+                    "numbers": pack_numbers([numbers], [len(numbers)]),
+                    "words": pack_words(words, [len(words)]),
+                    "word_counts": pack_numbers([counts], [len(words)]),
+                    "word_bytes": byte_lengths(words).sum(keepdims=True),
+                }
+            )
+
+
+def _ask_words(batches: Iterator[pa.RecordBatch], shard_count: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            words = unpack_words(batch["words"][row : row + 1]).flatten()
+            (counts,) = unpack_numbers(batch["word_counts"][row : row + 1], 1)
+            homes = (hashes(words) % shard_count).astype(np.int32)
+            by_shard = np.argsort(homes, kind="stable")
+            shards, sizes = np.unique(homes, return_counts=True)
+            yield pa.record_batch(
+                {
+                    "block": pa.repeat(batch["block"][row], len(shards)),
+                    "shard": shards,
+                    "words": pack_words(words.take(by_shard), sizes),
+                    "counts": pack_numbers([by_shard + 1, counts[by_shard]], sizes, as_steps=True),
+                }
+            )
+
+
+def _answer_words(questions: pa.Table, shard_count: int, min_count: int) -> pa.Table:
+    """For each block, its numbers of the shard's known words, and their tokens."""
+    words = unpack_words(questions["words"])
+    numbers, counts = unpack_numbers(questions["counts"], 2, as_steps=True)
+    places = words.flatten().dictionary_encode().indices.to_numpy()
+    is_known = np.bincount(places, counts) >= max(min_count, 1)
+    # The shards take turns in the numbering, so none needs to know how many words another has.
+    tokens = (np.cumsum(is_known) - 1) * shard_count + questions["shard"][0].as_py() + _FIRST_WORD
+    kept = is_known[places]
+    sizes = np.bincount(words.value_parent_indices().to_numpy()[kept], minlength=len(words))
+    return pa.table(
+        {
+            "block": questions["block"],
+            "shard": questions["shard"],
+            "known_words": np.full(len(words), is_known.sum()),
+            "tokens": pack_numbers([numbers[kept], tokens[places[kept]]], sizes, as_steps=True),
+        }
+    )
+
+
+def _vocabulary(blocks: DataFrame, min_count: int, shard_size: int) -> tuple[DataFrame, int, int]:
+    """Each block's tokens, how many kinds of token there are, and how many bits one takes."""
+    word_bytes = blocks.agg(F.zeroifnull(F.sum("word_bytes"))).first()[0]
+    shards = word_bytes // (shard_size * _BYTES_PER_WORD) + 1
+    words = blocks.where("word_bytes > 0").select("block", "words", "word_counts")
+    questions = words.mapInArrow(partial(_ask_words, shard_count=shards), _WORD_QUESTIONS)
+    answers = questions.groupBy("shard").applyInArrow(
+        lambda asked: _answer_words(asked, shards, min_count), _WORD_ANSWERS
+    )
+    answers = materialize(answers, "words")
+    sizes = answers.groupBy("shard").agg(F.max("known_words").alias("size"))
+    known, most = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
+    last_token = most * shards + _FIRST_WORD - 1
+    return answers.select("block", "tokens"), known + _FIRST_WORD - 1, last_token.bit_length()
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of ``keys`` in order, and the place of each column among them."""
+    if len(keys) > 1:
+        found, places = np.unique(keys, return_inverse=True, axis=1)
+        return found, places.ravel()
+    # Plain numbers sort many times faster.
+    found, places = np.unique(keys[0], return_inverse=True)
+    return found[np.newaxis], places
 
 
 class _Ngrams:
     """The n-grams of one block.
 
-    ``keys`` are the distinct ones, ordered by their ``shards``. For each length, ``places`` tells
-    which key ends at each token. A document is read as a ring: its end marks are also the context
-    of its first word, so every n-gram is a context exactly as often as it occurs.
+    The columns of ``keys`` are the distinct ones, ordered by their ``shards``. For each length,
+    ``places`` tells which key ends at each token. A document is read as a ring: its end marks are
+    also the context of its first word, so every n-gram is a context exactly as often as it occurs.
     """
 
-    def __init__(self, block: pa.RecordBatch | pa.Table, model: _Model) -> None:
-        self.lengths, tokens, in_target = (
+    def __init__(self, block: pa.Table, vocabulary: pa.Table, model: _Model) -> None:
+        self.lengths, in_target = (
             block[name][0].values.to_numpy(zero_copy_only=False)
-            for name in ("lengths", "tokens", "in_target")
+            for name in ("lengths", "in_target")
         )
+        (numbers,) = unpack_numbers(block["numbers"], 1)
+        known, their_tokens = unpack_numbers(vocabulary["tokens"], 2, as_steps=True)
+        tokens = np.full(numbers.max() + 1, _RARE, np.int64)
+        tokens[0], tokens[known] = _END, their_tokens
+        tokens = tokens[numbers]
+
         ends = np.cumsum(self.lengths)
         self.rows = np.repeat(np.arange(len(ends)), self.lengths)
         self.in_target = in_target[self.rows]
         self.previous = np.arange(len(tokens)) - 1
         self.previous[ends - self.lengths] = ends - 1
 
-        keys, distinct, places = np.zeros(len(tokens), np.int64), [], []
-        for _ in range(model.settings.order):
-            keys = keys[self.previous] * (model.token_kinds + 1) + tokens
-            found, numbers = np.unique(keys, return_inverse=True)
-            places.append(numbers + sum(map(len, distinct)))
+        keys, distinct, places = np.zeros((model.key_width, len(tokens)), np.int64), [], []
+        for distance in range(model.settings.order):
+            part, slot = divmod(distance, model.tokens_per_number)
+            keys[part] |= tokens << slot * model.token_bits
+            tokens = tokens[self.previous]
+            found, numbers = _distinct(keys)
+            places.append(numbers + sum(shorter.shape[1] for shorter in distinct))
             distinct.append(found)
-        keys = np.concatenate(distinct)
-        shards = ((keys.view(np.uint64) * _GOLDEN_RATIO >> 32) % model.shards).astype(np.int32)
+        keys, mixed = np.concatenate(distinct, axis=1), 0
+        for part in keys:
+            mixed = (mixed + part.view(np.uint64)) * _GOLDEN_RATIO
+        shards = ((mixed >> 32) % model.shards).astype(np.int32)
         by_shard = np.argsort(shards, kind="stable")
         moved_to = np.empty_like(by_shard)
-        moved_to[by_shard] = np.arange(len(keys))
-        self.keys, self.shards = keys[by_shard], shards[by_shard]
+        moved_to[by_shard] = np.arange(len(shards))
+        self.keys, self.shards = keys[:, by_shard], shards[by_shard]
         self.places = [moved_to[numbers] for numbers in places]
 
     def counts(self, chosen: np.ndarray | slice) -> np.ndarray:
         """How often each key ends at one of the chosen tokens."""
-        counts = (np.bincount(places[chosen], minlength=len(self.keys)) for places in self.places)
+        counts = (np.bincount(places[chosen], minlength=len(self.shards)) for places in self.places)
         return sum(counts).astype(np.int32)
 
     def own_counts(self, places: np.ndarray) -> np.ndarray:
         """For each token, how often the n-gram that ends there occurs in its own document."""
-        _, numbers = np.unique(self.rows * len(self.keys) + places, return_inverse=True)
+        _, numbers = np.unique(self.rows * len(self.shards) + places, return_inverse=True)
         return np.bincount(numbers)[numbers]
 
 
-def _ask(batches: Iterator[pa.RecordBatch], model: _Model) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            ngrams = _Ngrams(batch[row : row + 1], model)
-            shards, sizes = np.unique(ngrams.shards, return_counts=True)
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(batch["block"][row], len(shards)),
-                    "shard": shards,
-                    "keys": as_lists(ngrams.keys, sizes),
-                    "target": as_lists(ngrams.counts(ngrams.in_target), sizes),
-                    "background": as_lists(ngrams.counts(slice(None)), sizes),
-                }
-            )
+def _ask(block: pa.Table, vocabulary: pa.Table, model: _Model) -> pa.Table:
+    ngrams = _Ngrams(block, vocabulary, model)
+    shards, sizes = np.unique(ngrams.shards, return_counts=True)
+    columns = [*ngrams.keys, ngrams.counts(ngrams.in_target), ngrams.counts(slice(None))]
+    return pa.table(
+        {
+            "block": pa.repeat(block["block"][0], len(shards)),
+            "shard": shards,
+            "size": sizes,
+            "counts": pack_numbers(columns, sizes, as_steps=True),
+        }
+    )
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    _, numbers = np.unique(pc.list_flatten(questions["keys"]), return_inverse=True)
-    sizes = pc.list_value_length(questions["keys"]).to_numpy()
-    answers = questions.select(["block", "shard"])
-    for corpus in ("target", "background"):
-        totals = np.bincount(numbers, pc.list_flatten(questions[corpus])).astype(np.int64)
-        answers = answers.append_column(corpus, as_lists(totals[numbers], sizes))
-    return answers
+def _answer(questions: pa.Table, model: _Model) -> pa.Table:
+    columns = unpack_numbers(questions["counts"], model.key_width + 2, as_steps=True)
+    _, numbers = _distinct(columns[:-2])
+    totals = [np.bincount(numbers, counts).astype(np.int64)[numbers] for counts in columns[-2:]]
+    answers = pack_numbers(totals, questions["size"].to_numpy())
+    return questions.select(["block", "shard"]).append_column("totals", answers)
 
 
 def _losses(block: pa.Table, answers: pa.Table, model: _Model) -> pa.Table:
-    ngrams, answers, prior = _Ngrams(block, model), answers.sort_by("shard"), model.settings.prior
+    """``answers`` has rows with the ``tokens`` of words and rows with the ``totals`` of n-grams."""
+    ngrams, prior = _Ngrams(block, answers, model), model.settings.prior
     own_counts = [ngrams.own_counts(places) for places in ngrams.places]
+    target, background = unpack_numbers(answers.sort_by("shard")["totals"], 2)
 
-    def mean_loss(corpus: str, size: int, was_counted: np.ndarray | bool) -> np.ndarray:
-        totals = pc.list_flatten(answers[corpus]).to_numpy()
+    def mean_loss(totals: np.ndarray, size: int, was_counted: np.ndarray | bool) -> np.ndarray:
         chance, contexts = 1 / model.token_kinds, size - ngrams.lengths[ngrams.rows] * was_counted
         for places, own in zip(ngrams.places, own_counts):
             counts = totals[places] - own * was_counted
@@ -189,8 +267,8 @@ def _losses(block: pa.Table, answers: pa.Table, model: _Model) -> pa.Table:
         {
             "doc_id": block["doc_ids"][0].values,
             "n_tokens": ngrams.lengths.astype(np.int64),
-            "target_loss": mean_loss("target", np.int64(model.target_tokens), ngrams.in_target),
-            "background_loss": mean_loss("background", np.int64(model.background_tokens), True),
+            "target_loss": mean_loss(target, np.int64(model.target_tokens), ngrams.in_target),
+            "background_loss": mean_loss(background, np.int64(model.background_tokens), True),
         }
     )
 
@@ -213,30 +291,23 @@ def cross_entropy_difference(
     scored like any other. Without target rows, the target model finds all tokens equally likely.
     The sizes of blocks and shards bound a task's memory and never change the result.
     """
-    spark = documents.sparkSession
     rows = documents.select(
         F.col("doc_id").cast("bigint"), "text", in_target.eqNullSafe(True).alias("in_target")
     )
-    vocabulary = shared_vocabulary(rows.where("in_target"), settings)
-    token_kinds = len(vocabulary) + _FIRST_WORD - 1
-    if (token_kinds + 1) ** settings.order > 2**63:
-        raise ValueError(f"{token_kinds} words are too many for order {settings.order}")
-
-    pack = partial(
-        _pack,
-        vocabulary=spark.sparkContext.broadcast(vocabulary),
-        end_marks=max(settings.order - 1, 1),
-        block_size=block_size,
-    )
+    pack = partial(_pack, end_marks=max(settings.order - 1, 1), block_size=block_size)
     blocks = rows.mapInArrow(pack, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    blocks = materialize(blocks, "tokens")
+    blocks = materialize(blocks, "blocks")
+    vocabulary, kinds, bits = _vocabulary(blocks, settings.min_count, shard_size)
     sizes = blocks.select(F.inline(F.arrays_zip("in_target", "lengths")))
     tokens = dict(sizes.groupBy("in_target").sum("lengths").collect())
     total = sum(tokens.values())
-    model = _Model(settings, token_kinds, tokens.get(True, 0), total, total // shard_size + 1)
-
-    questions = blocks.mapInArrow(partial(_ask, model=model), _QUESTIONS)
-    answers = questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
-    losses = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    model = _Model(settings, kinds, bits, tokens.get(True, 0), total, total // shard_size + 1)
+
+    texts = blocks.select("block", "doc_ids", "in_target", "lengths", "numbers").groupBy("block")
+    questions = texts.cogroup(vocabulary.groupBy("block"))
+    questions = questions.applyInArrow(lambda block, words: _ask(block, words, model), _QUESTIONS)
+    answers = questions.groupBy("shard").applyInArrow(lambda asked: _answer(asked, model), _ANSWERS)
+    answers = answers.unionByName(vocabulary, allowMissingColumns=True)
+    losses = texts.cogroup(answers.groupBy("block"))
     losses = losses.applyInArrow(lambda block, totals: _losses(block, totals, model), _LOSSES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
