@@ -9,12 +9,15 @@ from echofall.llm import bpe
 from echofall.llm.cross_entropy import cross_entropy_difference
 from echofall.llm.exact_dedup import mark_exact_copies
 from echofall.llm.expressions import broadcast_if_few
+from echofall.llm.importance import ResamplingSettings, importance_scores
 from echofall.llm.language_id import LanguageIdentifier
 from echofall.llm.mixing import Mix, MixSettings, plan_mix, repeating_weights
+from echofall.llm.periodic_runs import RunSettings, periodic_runs, strongest_run
 from echofall.llm.quality import QualityClassifier
 from echofall.llm.simhash import SimHashSettings, near_copy_groups
 from echofall.llm.tables import read_corpus_table
 from echofall.llm.top_k import quantize, top_k_search
+from echofall.llm.toxicity import ToxicityClassifier
 
 MIN_LANGUAGE_SCORE = 0.25
 KEPT_COPY = "largest"
@@ -22,6 +25,9 @@ NEAR_COPIES = SimHashSettings(shingle_words=3, max_distance=3)
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX = MixSettings(budget_factor=1.5, max_epochs=2)
 QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
+RESAMPLING = ResamplingSettings(max_ngram=1, buckets=10_000, min_words=20, percent=10, seed=2024)
+LOOPS = RunSettings(min_length=24, min_repeats=3)
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -109,3 +115,38 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), classifier.score("text").alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts, and draw a tenth by weight."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return importance_scores(documents, read_corpus_table(spark, data_dir, "benchmark"), RESAMPLING)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, and mark the fifth whose labels were held out."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    classifier = ToxicityClassifier.fit(documents, labels.withColumnRenamed("toxic", "label"))
+    scored = documents.select(
+        "doc_id", held_out.alias("held_out"), classifier.score("text").alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs, its strongest one, and digests of all and of what is left."""
+    found = periodic_runs(documents, LOOPS).withColumn("strongest", strongest_run("runs"))
+    length, period = F.col("strongest.length"), F.col("strongest.period")
+    lines = F.transform(
+        "runs",
+        lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")),
+    )
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "strongest.*",
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -15,7 +15,8 @@ TEXTS = "doc_id bigint, text string"
 # Names that the operators use for their own columns.
 CLASHING = """
     row range run content place size score ids count rank copies target epoch ticket found node
-    component fingerprint texts words carried part segments block label draw""".split()
+    component fingerprint texts words carried part segments block label draw weight repeat bucket
+    n_words n_features runs collapsed places features toxic""".split()
 
 
 def frame(spark: SparkSession, rows: list[tuple], schema: str = TEXTS) -> DataFrame:

@@ -66,3 +66,15 @@ def test_junk_is_less_like_the_target_than_good_documents_are(ask):
         FROM scored AS good JOIN scored AS junk ON good.quality > junk.quality""",
     )
     assert in_order > 0.8
+
+
+def test_toxicity_of_held_out_documents(ask):
+    toxic_caught, clean_flagged, agrees = ask(
+        queries.toxicity_scores,
+        """SELECT avg(predicted) FILTER (toxic = 1), avg(predicted) FILTER (toxic = 0),
+            bool_and(score BETWEEN 0 AND 1 AND predicted = (score >= 0.5)::INT)
+        FROM result JOIN labels USING (doc_id) WHERE held_out""",
+    )
+    assert toxic_caught > 0.6
+    assert clean_flagged < 0.05
+    assert agrees
