@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from echofall.functions.numeric import as_column
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def minutes(count: int) -> Column:
     """An interval to add to or take from a time."""
@@ -41,7 +43,17 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def epoch_seconds(time: Column | str) -> Column:
     """Whole seconds since 1970, for range frames and file formats that want a number."""
-    return (as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("bigint")
+    return (as_column(time) - F.expr(_EPOCH)).cast("bigint")
+
+
+def as_instant(time: Column | str) -> Column:
+    """A time in UTC as a ``timestamp``, the only type that a watermark takes."""
+    return F.timestamp_seconds(seconds_between(F.expr(_EPOCH), time))
+
+
+def as_utc(instant: Column | str) -> Column:
+    """A ``timestamp`` as the time that it is in UTC."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
 
 
 def iso_seconds(time: Column | str) -> Column:

@@ -86,24 +86,32 @@ def nearest_gates(
     return nearest.select("gauge_id", *VOLUME_KEY, "gate.*").drop("distance")
 
 
-def join_within_period(readings: DataFrame, observations: DataFrame, time: str) -> DataFrame:
-    """Match each reading with its gauge's observations whose ``time`` falls into its period.
+def period_slots(readings: DataFrame) -> DataFrame:
+    """Each reading with every ``slot`` of ten minutes on the clock that its period touches.
 
-    A period need not start on a full ten minutes, so it is looked up in both clock intervals that
-    it may touch. That keeps this an equi-join, with time in the key.
+    A period need not start on a full ten minutes. Looking it up in both slots that it may touch
+    keeps its join with observations an equi-join, with time in the key.
     """
     start, length = F.col("period_start"), minutes(PERIOD_MINUTES)
-    touched = (
+    return (
         readings.withColumn("first_slot", floor_time(start, PERIOD_MINUTES))
         .withColumn("slot", F.explode(F.array("first_slot", F.col("first_slot") + length)))
         .where(F.col("slot") < start + length)
+        .drop("first_slot")
     )
+
+
+def is_within_period(time: str) -> Column:
+    """Whether a time falls into the period that begins at ``period_start``."""
+    start = F.col("period_start")
+    return (start <= F.col(time)) & (F.col(time) < start + minutes(PERIOD_MINUTES))
+
+
+def join_within_period(readings: DataFrame, observations: DataFrame, time: str) -> DataFrame:
+    """Match each reading with its gauge's observations whose ``time`` falls into its period."""
     slotted = observations.withColumn("slot", floor_time(time, PERIOD_MINUTES))
-    return (
-        touched.join(slotted, ["gauge_id", "slot"])
-        .where((start <= F.col(time)) & (F.col(time) < start + length))
-        .drop("first_slot", "slot")
-    )
+    matched = period_slots(readings).join(slotted, ["gauge_id", "slot"])
+    return matched.where(is_within_period(time)).drop("slot")
 
 
 def pair_with_radar(readings: DataFrame, own_gates: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A gate table kept current as new, late and repeated files arrive. A run is one commit."""
+"""A gate table kept current as new, late and repeated files arrive. A run is one swap."""
 
 from __future__ import annotations
 
@@ -18,48 +18,38 @@ from echofall.operators.geolocation import BEAM_SITE_COLUMNS, decode_gates
 from echofall.operators.partitioning import split_by_arrival, task_count
 from echofall.operators.sites import with_site
 from echofall.sources.tables import SCHEMAS, read_table
+from echofall.storage.partitions import BY_DATE_AND_SITE, PartitionedTable, by_month
 from echofall.storage.scratch import materialize, output_folder
-from echofall.storage.store import StoredTable, TableStore, by_day_and_site, by_month
+from echofall.storage.swap import Swap, swapping
 
 # Sweeps are stored under their file name, because their numbers change as a scan's files arrive.
-GATES = StoredTable(
+GATES = PartitionedTable(
     "gates",
     """site_id string, file_name string, file_id bigint, volume_time timestamp_ntz, moment string,
     sweep_time timestamp_ntz, elevation double, ray_idx int, gate_idx int, azimuth double,
     range_km double, height_km double, reflectivity_dbz double, latitude double,
     longitude double""",
-    by_day_and_site("volume_time"),
+    BY_DATE_AND_SITE,
 )
-DONE_DELIVERIES = StoredTable(
+DONE_DELIVERIES = PartitionedTable(
     "deliveries",
     """file_id bigint, site_id string, file_name string, received_at timestamp_ntz,
     volume_time timestamp_ntz, reason string""",
-    f"coalesce(string({by_month('volume_time')}), 'misnamed')",
+    by_month("volume_time"),
 )
-BAD_FILES = StoredTable(
+BAD_FILES = PartitionedTable(
     "quarantine", f"{SCHEMAS['volume_files']}, reason string", by_month("received_at")
 )
 
 
-def upsert_deliveries(deliveries: DataFrame, sites: DataFrame | None, folder: str) -> None:
-    """Convert the deliveries that the gate store has not seen, replacing whole sweeps.
-
-    New sweeps are appended. A superseded one rewrites its day for its own bucket of sites only.
-    """
-    store = TableStore(deliveries.sparkSession, folder)
-    done = store.read(DONE_DELIVERIES, DONE_DELIVERIES.partitions_of(with_scan_name(deliveries)))
-    fresh = materialize(inspect_deliveries(deliveries.join(done, "file_id", "anti")), "inspected")
-    if not store.append(DONE_DELIVERIES, fresh).partitions:
-        return
-    store.append(BAD_FILES, rejected(fresh))
-
+def _store_sweeps(swap: Swap, fresh: DataFrame, done: DataFrame, sites: DataFrame | None) -> None:
+    """Decode the inspected deliveries that are the newest of their name, in place of older ones."""
     rivals = done.where(F.col("reason").isNull()).join(fresh, FILE_KEY, "semi")
     newest = newest_usable(rivals.unionByName(fresh.select(*done.columns)))
     winners = fresh.join(newest, "file_id", "semi")
     outdated = GATES.partitions_of(winners.join(rivals, FILE_KEY, "semi"))
-    if outdated:
-        remaining = store.read(GATES, outdated).join(winners, FILE_KEY, "anti")
-        store.replace(GATES, remaining, outdated, arranged=True)
+    remaining = GATES.read(swap.spark, swap.folder, outdated).join(winners, FILE_KEY, "anti")
+    GATES.replace(swap, outdated, remaining, arranged=True)
 
     order = ["volume_time", *FILE_KEY]
     sweep_files = (
@@ -67,15 +57,30 @@ def upsert_deliveries(deliveries: DataFrame, sites: DataFrame | None, folder: st
         .repartitionByRange(task_count(fresh), *order)
         .sortWithinPartitions(*order)
     )
-    store.append(GATES, decode_gates(sweep_files), arranged=True)
-    store.commit()
+    GATES.append(swap, decode_gates(sweep_files), arranged=True)
+
+
+def upsert_deliveries(deliveries: DataFrame, sites: DataFrame | None, folder: str) -> None:
+    """Convert the deliveries that the gate store has not seen, replacing whole sweeps.
+
+    New sweeps are appended. A superseded one rewrites its day for its own bucket of sites only.
+    """
+    spark = deliveries.sparkSession
+    with swapping(spark, folder) as swap:
+        months = DONE_DELIVERIES.partitions_of(with_scan_name(deliveries))
+        done = DONE_DELIVERIES.read(spark, folder, months)
+        unseen = deliveries.join(done, "file_id", "anti")
+        fresh = materialize(inspect_deliveries(unseen), "inspected")
+        if not fresh.isEmpty():
+            DONE_DELIVERIES.append(swap, fresh)
+            BAD_FILES.append(swap, rejected(fresh))
+            _store_sweeps(swap, fresh, done, sites)
 
 
 def read_current_gates(spark: SparkSession, folder: str) -> DataFrame:
     """The gate store's gates with the ``sweep_number`` that their files have by now."""
-    store = TableStore(spark, folder)
-    numbers = number_sweeps(newest_usable(store.read(DONE_DELIVERIES)))
-    return store.read(GATES).join(numbers.select("file_id", "sweep_number"), "file_id")
+    numbers = number_sweeps(newest_usable(DONE_DELIVERIES.read(spark, folder)))
+    return GATES.read(spark, folder).join(numbers.select("file_id", "sweep_number"), "file_id")
 
 
 def gate_table_upsert(
@@ -87,8 +92,7 @@ def gate_table_upsert(
     for run in split_by_arrival(read_table(spark, data_dir, "volume_files"), runs):
         upsert_deliveries(run, sites, folder)
     return (
-        TableStore(spark, folder)
-        .read(GATES)
+        GATES.read(spark, folder)
         .groupBy(*FILE_KEY, "file_id")
         .agg(
             F.count("*").alias("gates"),

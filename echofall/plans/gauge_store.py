@@ -1,45 +1,49 @@
-"""A table of current gauge readings that absorbs repeats and corrections. A run is one commit."""
+"""A table of current gauge readings that absorbs repeats and corrections. A run is one swap."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echofall.operators.gauges import READING_KEY, is_valid_reading, standing_readings
 from echofall.operators.partitioning import split_by_arrival
 from echofall.sources.tables import SCHEMAS, read_table
-from echofall.storage.scratch import output_folder
-from echofall.storage.store import DerivedTable, StoredTable, TableStore, by_day, by_month
+from echofall.storage.partitions import PartitionedTable, by_day, by_month
+from echofall.storage.scratch import materialize, output_folder
+from echofall.storage.swap import swapping
 
-MESSAGES = StoredTable("messages", SCHEMAS["gauge_readings"], by_day("period_start"))
-READINGS = StoredTable(
+MESSAGES = PartitionedTable("messages", SCHEMAS["gauge_readings"], by_day("period_start"))
+READINGS = PartitionedTable(
     "readings",
     """gauge_id bigint, period_start timestamp_ntz, reading_id bigint, rain_mm double,
     versions bigint""",
     by_day("period_start"),
 )
-BAD_MESSAGES = StoredTable(
+BAD_MESSAGES = PartitionedTable(
     "quarantine", f"{SCHEMAS['gauge_readings']}, reason string", by_month("received_at")
 )
 
 
-def merge_gauge_messages(messages: DataFrame, gauges: DataFrame, folder: str) -> None:
-    """Insert, correct and withdraw stored readings by the messages that have not been seen yet."""
-    store = TableStore(messages.sparkSession, folder)
-    seen = store.read(MESSAGES, MESSAGES.partitions_of(messages))
-    fresh = messages.distinct().join(seen, "reading_id", "anti")
-    summarise = partial(standing_readings, gauges=gauges)
-    added = DerivedTable(MESSAGES, READINGS, READING_KEY, summarise).add(store, fresh)
-    if not added.partitions:
-        return
+def _bad_messages(messages: DataFrame, gauges: DataFrame) -> DataFrame:
     reason = F.when(F.col("is_listed").isNull(), "unknown_gauge")
     reason = reason.when(~is_valid_reading(), "bad_value")
     listed = gauges.select("gauge_id", F.lit(True).alias("is_listed"))
-    checked = added.rows.join(listed, "gauge_id", "left").withColumn("reason", reason)
-    store.append(BAD_MESSAGES, checked.where(F.col("reason").isNotNull()))
-    store.commit()
+    checked = messages.join(listed, "gauge_id", "left").withColumn("reason", reason)
+    return checked.where(F.col("reason").isNotNull())
+
+
+def merge_gauge_messages(messages: DataFrame, gauges: DataFrame, folder: str) -> None:
+    """Insert, correct and withdraw stored readings by the messages that have not been seen yet."""
+    spark = messages.sparkSession
+    with swapping(spark, folder) as swap:
+        seen = MESSAGES.read(spark, folder, MESSAGES.partitions_of(messages))
+        fresh = materialize(messages.distinct().join(seen, "reading_id", "anti"), "messages")
+        if fresh.isEmpty():
+            return
+        MESSAGES.append(swap, fresh)
+        BAD_MESSAGES.append(swap, _bad_messages(fresh, gauges))
+        history = seen.join(fresh, READING_KEY, "semi").unionByName(fresh)
+        READINGS.upsert(swap, standing_readings(history, gauges), READING_KEY, outdated=fresh)
 
 
 def gauge_readings_merge(
@@ -50,4 +54,4 @@ def gauge_readings_merge(
     gauges = read_table(spark, data_dir, "gauges")
     for run in split_by_arrival(read_table(spark, data_dir, "gauge_readings"), runs):
         merge_gauge_messages(run, gauges, folder)
-    return TableStore(spark, folder).read(READINGS)
+    return READINGS.read(spark, folder)

@@ -1,4 +1,4 @@
-"""A stored rainfall table whose volumes can be rerun with new settings. A run is one commit."""
+"""A stored rainfall table whose volumes can be rerun with new settings. A run is one swap."""
 
 from __future__ import annotations
 
@@ -14,11 +14,12 @@ from echofall.operators.surface import RAINFALL_SCHEMA, rain_points, with_altitu
 from echofall.plans.inputs import Archive
 from echofall.plans.rainfall import settings_columns
 from echofall.sources.selection import Tables
+from echofall.storage.partitions import BY_DATE_AND_SITE, PartitionedTable, by_month
 from echofall.storage.scratch import materialize, output_folder
-from echofall.storage.store import StoredTable, TableStore, by_day_and_site, by_month
+from echofall.storage.swap import swapping
 
-RAINFALL = StoredTable("rainfall", RAINFALL_SCHEMA, by_day_and_site("volume_time"))
-VOLUME_SETTINGS = StoredTable(
+RAINFALL = PartitionedTable("rainfall", RAINFALL_SCHEMA, BY_DATE_AND_SITE)
+VOLUME_SETTINGS = PartitionedTable(
     "volume_settings",
     """site_id string, volume_time timestamp_ntz, zr_relation string, min_reflectivity double,
     max_reflectivity double, request_id bigint, requested_at timestamp_ntz""",
@@ -32,26 +33,22 @@ def _days_of(volumes: DataFrame) -> list[date]:
 
 def add_new_volumes(archive: Archive, folder: str) -> None:
     """Store the points and settings of the archive's volumes that the store does not have yet."""
-    store = TableStore(archive.spark, folder)
-    known = store.read(VOLUME_SETTINGS)
-    volumes = materialize(archive.chosen.join(known, VOLUME_KEY, "anti"), "new-volumes")
-    days = _days_of(volumes)
-    if not days:
-        return
     no_request = {
         "request_id": F.lit(None).cast("bigint"),
         "requested_at": F.lit(None).cast("timestamp_ntz"),
     }
-    points = rain_points(archive.on_days(days).gates, volumes, archive.settings)
-    store.append(RAINFALL, with_altitude(archive.at_site(points)))
-    settings = settings_columns(archive.settings) | no_request
-    store.append(VOLUME_SETTINGS, volumes.withColumns(settings))
-    store.commit()
+    with swapping(archive.spark, folder) as swap:
+        known = VOLUME_SETTINGS.read(archive.spark, folder)
+        volumes = materialize(archive.chosen.join(known, VOLUME_KEY, "anti"), "new-volumes")
+        if days := _days_of(volumes):
+            points = rain_points(archive.on_days(days).gates, volumes, archive.settings)
+            RAINFALL.append(swap, with_altitude(archive.at_site(points)))
+            settings = settings_columns(archive.settings) | no_request
+            VOLUME_SETTINGS.append(swap, volumes.withColumns(settings))
 
 
-def apply_reruns(requests: DataFrame, archive: Archive, folder: str) -> None:
-    """Replace all stored points of each volume whose latest request is newer than its settings."""
-    store = TableStore(archive.spark, folder)
+def _reruns_due(requests: DataFrame, settings: DataFrame) -> DataFrame:
+    """Each stored volume's latest request, unless its settings come from one at least as new."""
     recency = F.struct("requested_at", "request_id")
     requests = export_requests.effective_requests(requests)
     latest = (
@@ -59,22 +56,23 @@ def apply_reruns(requests: DataFrame, archive: Archive, folder: str) -> None:
         .agg(F.max_by(F.struct(*requests.drop(*VOLUME_KEY).columns), recency).alias("latest"))
         .select(*VOLUME_KEY, "latest.*")
     )
-    applied = store.read(VOLUME_SETTINGS).select(*VOLUME_KEY, recency.alias("applied"))
-    reruns = materialize(
-        latest.join(applied, VOLUME_KEY).where(recency > F.col("applied")).drop("applied"), "reruns"
-    )
-    days = _days_of(reruns)
-    if not days:
-        return
-    archive = archive.on_days(days)
-    echoes = export_requests.requested_echoes(
-        archive.gates, archive.chosen, archive.table("radar_sites"), reruns
-    ).join(reruns, VOLUME_KEY)
-    volumes = reruns.select(*VOLUME_KEY)
-    points = export_requests.apply_own_settings(echoes)
-    store.upsert(RAINFALL, volumes, points, RAINFALL.partitions_of(reruns))
-    store.upsert(VOLUME_SETTINGS, volumes, reruns, VOLUME_SETTINGS.partitions_of(reruns))
-    store.commit()
+    applied = settings.select(*VOLUME_KEY, recency.alias("applied"))
+    return latest.join(applied, VOLUME_KEY).where(recency > F.col("applied")).drop("applied")
+
+
+def apply_reruns(requests: DataFrame, archive: Archive, folder: str) -> None:
+    """Replace all stored points of each volume whose latest request is newer than its settings."""
+    with swapping(archive.spark, folder) as swap:
+        due = _reruns_due(requests, VOLUME_SETTINGS.read(archive.spark, folder))
+        reruns = materialize(due, "reruns")
+        if days := _days_of(reruns):
+            archive = archive.on_days(days)
+            echoes = export_requests.requested_echoes(
+                archive.gates, archive.chosen, archive.table("radar_sites"), reruns
+            )
+            points = export_requests.apply_own_settings(echoes.join(reruns, VOLUME_KEY))
+            RAINFALL.upsert(swap, points, VOLUME_KEY, outdated=reruns)
+            VOLUME_SETTINGS.upsert(swap, reruns, VOLUME_KEY)
 
 
 def rainfall_reprocess(
@@ -90,13 +88,12 @@ def rainfall_reprocess(
     add_new_volumes(archive, folder)
     apply_reruns(archive.table("rain_requests"), archive, folder)
 
-    store = TableStore(spark, folder)
     classes = (
-        store.read(RAINFALL)
+        RAINFALL.read(spark, folder)
         .groupBy(*VOLUME_KEY, CATEGORY)
         .agg(*rate_summary(), F.min(DBZ).alias("min_dbz"))
     )
-    return classes.join(store.read(VOLUME_SETTINGS), VOLUME_KEY).select(
+    return classes.join(VOLUME_SETTINGS.read(spark, folder), VOLUME_KEY).select(
         *VOLUME_KEY,
         CATEGORY,
         "request_id",

@@ -65,6 +65,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a new, uniquely named folder that is removed again when the block ends."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    file_system, location = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder; fail if the new name is taken."""
     file_system, location = _resolve(spark, target)
@@ -118,10 +130,3 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.write(json.dumps(content, indent=2).encode())
     finally:
         stream.close()
-
-
-def publish_json(spark: SparkSession, folder: str, name: str, content: Any) -> None:
-    """Make a new JSON file appear whole or not at all; fail if the name is taken."""
-    draft = f"{folder}/draft-{uuid.uuid4().hex}"
-    write_json(spark, draft, content)
-    move(spark, draft, f"{folder}/{name}")

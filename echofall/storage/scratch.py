@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,3 +51,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for one block only, as a stream that runs for months needs it.
+
+    The rows are read back in ``spark``, because a stream's own session does not adapt its plans.
+    """
+    with files.passing_folder(spark, shared_folder(spark), f"echofall-{label}") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

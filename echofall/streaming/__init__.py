@@ -1,8 +1,12 @@
 """Live products, built with Structured Streaming.
 
-Rays arrive out of order, twice, or hours late, and all of them have to count. A watermark would
-drop the late ones, and state without a watermark grows for ever. So these products keep their state
-in tables split by hour: a batch reads and rewrites only the hours that it touches.
+Spark removes repeated rays, aggregates and joins in its own checkpointed state, and hands on the
+rows that a batch has changed. These go into plain Parquet tables split by hour, so a batch rewrites
+only the hours that it touches.
+
+Rays arrive out of order, twice, or hours late. By default all of them count, and so the state is
+never cut. A product that runs for years is started with a ``horizon`` instead, beyond which Spark
+forgets its state and ignores late rows.
 
 Each product can be started on any stream with the right columns. The ``stream_*`` jobs replay the
 stored tables through it. The folder ``sql`` states in DuckDB SQL what the products converge to.

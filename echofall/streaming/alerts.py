@@ -1,4 +1,9 @@
-"""One alert per radar and spell of very heavy rain."""
+"""One alert per radar and spell of very heavy rain.
+
+Spark's state sums up each radar's triggering rays by quarter of an hour. The quarters that a batch
+changes are then worked into the stored alerts around them. A session window could not report an
+alert while it is still open, short of writing out all alerts again with every batch.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +12,11 @@ from pyspark.sql import functions as F
 
 from echofall.columns import RAY_KEY
 from echofall.functions.reflectivity import VERY_HEAVY_RATE
-from echofall.functions.times import floor_time, minutes
-from echofall.storage.store import StoredTable, TableStore, by_day, by_hour
-from echofall.streaming.product import LiveProduct
+from echofall.functions.times import as_utc, floor_time, minutes
+from echofall.storage import files
+from echofall.storage.partitions import PartitionedTable, by_day, by_hour
+from echofall.storage.swap import Swap
+from echofall.streaming.product import EVENT_TIME, LiveProduct, first_arrivals, with_event_time
 from echofall.streaming.ray_rain import gate_rates, low_rays
 from echofall.streaming.replay import replay_rays
 
@@ -18,13 +25,12 @@ MAX_PAUSE_MINUTES = 15
 
 _SPELL = """alert_start timestamp_ntz, alert_end timestamp_ntz, rays bigint, gates bigint,
     peak_rate double"""
-TRIGGERS = StoredTable(
-    "triggers",
-    f"site_id string, volume_time timestamp_ntz, sweep_number int, ray_idx int, {_SPELL}",
-    by_hour("alert_start"),
+_QUARTER_KEY = ["site_id", "quarter"]
+QUARTERS = PartitionedTable(
+    "alert_quarters", f"site_id string, quarter timestamp_ntz, {_SPELL}", by_hour("quarter")
 )
 # By their end, so that a batch can skip all alerts that were over before its first ray.
-ALERTS = StoredTable("alerts", f"site_id string, {_SPELL}", by_day("alert_end"))
+ALERTS = PartitionedTable("alerts", f"site_id string, {_SPELL}", by_day("alert_end"))
 
 
 def triggering_rays(rays: DataFrame) -> DataFrame:
@@ -76,31 +82,50 @@ def merge_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
-def _update(store: TableStore, rays: DataFrame) -> None:
-    before = store.as_of_now()
-    added, hours = store.append(TRIGGERS, triggering_rays(rays))
-    if not hours:
-        return
-    fresh = added.distinct().join(before.read(TRIGGERS, hours), RAY_KEY, "anti")
+def _triggered_quarters(rays: DataFrame, horizon: str | None) -> DataFrame:
+    return (
+        first_arrivals(with_event_time(triggering_rays(rays), "alert_start", horizon), RAY_KEY)
+        .groupBy("site_id", F.window(EVENT_TIME, f"{MAX_PAUSE_MINUTES} minutes"))
+        .agg(*_combined())
+        .withColumn("quarter", as_utc("window.start"))
+        .drop("window")
+    )
+
+
+def _alerts_near(swap: Swap, quarters: DataFrame) -> DataFrame:
+    """The stored alerts of each site within the span that its quarters could reach."""
     pause = minutes(MAX_PAUSE_MINUTES)
-    reached = added.groupBy("site_id").agg(
+    reached = quarters.groupBy("site_id").agg(
         (F.min("alert_start") - pause).alias("earliest"),
         (F.max("alert_end") + pause).alias("latest"),
     )
-    first_day = added.agg(F.to_date(F.min("alert_start") - pause).cast("string")).first()[0]
-    nearby = (
-        store.read(ALERTS, [day for day in store.partitions(ALERTS) if day >= first_day])
+    first_day = min(ALERTS.partitions_of(reached.withColumnRenamed("earliest", "alert_end")))
+    names = files.list_names(swap.spark, f"{swap.folder}/{ALERTS.root}", "day=")
+    days = [day for name in names if (day := f"{ALERTS.root}/{name}") >= first_day]
+    return (
+        ALERTS.read(swap.spark, swap.folder, days)
         .join(reached, "site_id")
         .where(F.col("alert_end") >= F.col("earliest"))
         .where(F.col("alert_start") <= F.col("latest"))
         .drop("earliest", "latest")
     )
-    pieces = nearby.unionByName(fresh.select(*nearby.columns))
-    replaced = nearby.select("site_id", "alert_start")
-    store.upsert(ALERTS, replaced, merge_alerts(pieces), ALERTS.partitions_of(pieces))
 
 
-HEAVY_RAIN_ALERTS = LiveProduct(ALERTS, _update)
+def _extend_alerts(swap: Swap, quarters: DataFrame) -> None:
+    """The alerts already hold each quarter as it was stored, so that much is taken off again."""
+    hours = QUARTERS.partitions_of(quarters)
+    if not hours:
+        return
+    counted = QUARTERS.read(swap.spark, swap.folder, hours).join(quarters, _QUARTER_KEY, "semi")
+    taken_off = counted.withColumns({name: -F.col(name) for name in ("rays", "gates")})
+    pieces = _alerts_near(swap, quarters).unionByName(
+        taken_off.unionByName(quarters).drop("quarter")
+    )
+    QUARTERS.upsert(swap, quarters, _QUARTER_KEY)
+    ALERTS.upsert(swap, merge_alerts(pieces), ["site_id", "alert_start"], outdated=pieces)
+
+
+HEAVY_RAIN_ALERTS = LiveProduct(ALERTS, _triggered_quarters, _extend_alerts)
 
 
 def stream_heavy_rain_alerts(

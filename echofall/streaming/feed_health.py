@@ -2,65 +2,49 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echofall.columns import RAY_KEY
-from echofall.functions.times import floor_time, seconds_between
-from echofall.storage.store import DerivedTable, StoredTable, TableStore, by_hour
-from echofall.streaming.product import LiveProduct
+from echofall.functions.times import as_utc, seconds_between
+from echofall.storage.partitions import PartitionedTable, by_hour
+from echofall.streaming.product import EVENT_TIME, LiveProduct, first_arrivals, with_event_time
 from echofall.streaming.replay import replay_rays
 
-WINDOW_MINUTES = 10
+WINDOW = "10 minutes"
 LATE_SECONDS = 600
 
 _WINDOW_KEY = ["site_id", "window_start"]
-_BY_WINDOW_HOUR = by_hour("window_start")
-
-
-def _summarise(arrivals: DataFrame) -> DataFrame:
-    rays = arrivals.groupBy(*RAY_KEY, "window_start").agg(
-        F.sum("messages").alias("messages"), F.max("delay").alias("delay")
-    )
-    return rays.groupBy(*_WINDOW_KEY).agg(
-        F.count("*").alias("rays"),
-        F.sum(F.col("messages") - 1).alias("copies"),
-        F.count_if(F.col("delay") > LATE_SECONDS).alias("late_rays"),
-        F.avg("delay").alias("mean_delay_seconds"),
-        F.max("delay").alias("max_delay_seconds"),
-    )
-
-
-_HEALTH = DerivedTable(
-    ledger=StoredTable(
-        "arrivals",
-        """site_id string, window_start timestamp_ntz, volume_time timestamp_ntz, sweep_number int,
-        ray_idx int, delay double, messages bigint, batch bigint""",
-        _BY_WINDOW_HOUR,
-    ),
-    result=StoredTable(
-        "feed_health",
-        """site_id string, window_start timestamp_ntz, rays bigint, copies bigint, late_rays bigint,
-        mean_delay_seconds double, max_delay_seconds double""",
-        _BY_WINDOW_HOUR,
-    ),
-    key=_WINDOW_KEY,
-    summarise=_summarise,
+_HEALTH = PartitionedTable(
+    "feed_health",
+    """site_id string, window_start timestamp_ntz, rays bigint, copies bigint, late_rays bigint,
+    mean_delay_seconds double, max_delay_seconds double""",
+    by_hour("window_start"),
 )
 
 
-def _update(store: TableStore, rays: DataFrame) -> None:
-    delay = seconds_between("ray_time", "received_at").cast("double")
-    arrivals = (
-        rays.withColumn("window_start", floor_time("received_at", WINDOW_MINUTES))
-        .groupBy(*RAY_KEY, "window_start")
-        .agg(F.max(delay).alias("delay"), F.count("*").alias("messages"))
+def _window_health(rays: DataFrame, horizon: str | None) -> DataFrame:
+    """Every message is counted, and a ray's first one comes once more with the ray's delay."""
+    messages = with_event_time(rays, "received_at", horizon)
+    delay = seconds_between("ray_time", "received_at").cast("double").alias("delay")
+    delays = first_arrivals(messages.select(*RAY_KEY, EVENT_TIME, delay), RAY_KEY)
+    return (
+        delays.unionByName(messages.select("site_id", EVENT_TIME), allowMissingColumns=True)
+        .groupBy("site_id", F.window(EVENT_TIME, WINDOW))
+        .agg(
+            F.count("delay").alias("rays"),
+            (F.count_if(F.isnull("delay")) - F.count("delay")).alias("copies"),
+            F.count_if(F.col("delay") > LATE_SECONDS).alias("late_rays"),
+            F.avg("delay").alias("mean_delay_seconds"),
+            F.max("delay").alias("max_delay_seconds"),
+        )
+        .withColumn("window_start", as_utc("window.start"))
     )
-    # A ledger takes equal facts as one, but here a copy in a later batch has to count.
-    _HEALTH.add(store, arrivals.withColumn("batch", F.lit(store.version).cast("bigint")))
 
 
-FEED_HEALTH = LiveProduct(_HEALTH.result, _update)
+FEED_HEALTH = LiveProduct(_HEALTH, _window_health, partial(_HEALTH.upsert, key=_WINDOW_KEY))
 
 
 def stream_feed_health(

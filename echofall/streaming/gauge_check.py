@@ -1,7 +1,7 @@
 """Checking each gauge message against the radar beam above the gauge, as both streams arrive.
 
-Either side may come first, by days. So both go into one ledger by gauge and hour, and whichever
-arrives brings that gauge's checks of that hour up to date.
+Either side may come first, by days. Spark's stream-stream join keeps both in its state and hands on
+each match of a message and a ray once. The matches are stored, and summed up into the checks.
 """
 
 from __future__ import annotations
@@ -15,25 +15,41 @@ from echofall.columns import RAY_KEY
 from echofall.functions.geometry import great_circle_km, has_position, initial_bearing
 from echofall.functions.numeric import floor_int
 from echofall.functions.reflectivity import code_to_dbz
+from echofall.functions.times import floor_time
 from echofall.operators.gauges import (
     PERIOD_MINUTES,
     PERIODS_PER_HOUR,
     READING_KEY,
     is_valid_reading,
-    join_within_period,
+    is_within_period,
+    period_slots,
 )
 from echofall.operators.geolocation import BEAM_SITE_COLUMNS
 from echofall.operators.sites import with_site
 from echofall.sources.tables import read_table
+from echofall.storage.partitions import PartitionedTable, by_hour
 from echofall.storage.scratch import materialize, output_folder
-from echofall.storage.store import DerivedTable, StoredTable, TableStore, by_hour
-from echofall.streaming.product import LiveProduct
+from echofall.storage.swap import Swap
+from echofall.streaming.product import EVENT_TIME, LiveProduct, first_arrivals, with_event_time
 from echofall.streaming.ray_rain import banded_rate, low_rays
 from echofall.streaming.replay import replay_table
 
 # So close to the radar, a gauge has no meaningful bearing.
 MIN_DISTANCE_KM = 1.0
 
+_MESSAGE = "reading_id bigint, gauge_id bigint, period_start timestamp_ntz"
+_MATCHES = PartitionedTable(
+    "gauge_matches",
+    f"""{_MESSAGE}, rain_mm double, site_id string, volume_time timestamp_ntz, sweep_number int,
+    ray_idx int, rate double""",
+    by_hour("period_start"),
+)
+_CHECKS = PartitionedTable(
+    "gauge_checks",
+    f"{_MESSAGE}, rays bigint, radar_mm double, gauge_mm double",
+    by_hour("period_start"),
+)
+
 
 def sight_lines(gauges: DataFrame, sites: DataFrame | None) -> DataFrame:
     """Each gauge's ``bearing`` and ``distance`` from its own radar, if that is within range."""
@@ -70,78 +86,49 @@ def beams_over_gauges(rays: DataFrame, sights: DataFrame) -> DataFrame:
     )
 
 
-def _check_messages(ledger: DataFrame) -> DataFrame:
-    messages = ledger.where(F.col("message").isNotNull()).select("gauge_id", "hour", "message.*")
-    beams = ledger.where(F.col("beam").isNotNull()).select(
-        "gauge_id", F.col("hour").alias("beam_hour"), "beam.ray_time", "beam.rate"
-    )
+def _matches(
+    messages: DataFrame, sights: DataFrame, rays: DataFrame, horizon: str | None
+) -> DataFrame:
+    def once_per_slot(slotted: DataFrame, key: list[str]) -> DataFrame:
+        return first_arrivals(with_event_time(slotted, "slot", horizon).drop("slot"), key)
+
+    readings = period_slots(messages.where(is_valid_reading()).drop("received_at"))
+    beams = beams_over_gauges(rays, sights)
+    beams = beams.withColumn("slot", floor_time("ray_time", PERIOD_MINUTES))
     return (
-        join_within_period(messages, beams, "ray_time")
-        .where(F.col("hour") == F.col("beam_hour"))
-        .groupBy("reading_id", *READING_KEY, "hour", F.col("rain_mm").alias("gauge_mm"))
-        .agg(F.count("*").alias("rays"), (F.avg("rate") / PERIODS_PER_HOUR).alias("radar_mm"))
+        once_per_slot(readings, ["reading_id"])
+        .join(once_per_slot(beams, ["gauge_id", *RAY_KEY]), ["gauge_id", EVENT_TIME])
+        .where(is_within_period("ray_time"))
     )
 
 
-_CHECKS = DerivedTable(
-    ledger=StoredTable(
-        "arrivals",
-        """gauge_id bigint, hour string,
-        message struct<reading_id: bigint, period_start: timestamp_ntz, rain_mm: double>,
-        beam struct<
-            site_id: string, volume_time: timestamp_ntz, sweep_number: int, ray_idx: int,
-            ray_time: timestamp_ntz, rate: double>""",
-        "hour",
-    ),
-    result=StoredTable(
-        "gauge_checks",
-        """reading_id bigint, gauge_id bigint, period_start timestamp_ntz, rays bigint,
-        radar_mm double, gauge_mm double, hour string""",
-        "hour",
-    ),
-    key=["gauge_id", "hour"],
-    summarise=_check_messages,
-)
-
-
-def _update(store: TableStore, batch: DataFrame, sights: DataFrame) -> None:
-    messages = batch.where(is_valid_reading()).select(
-        "gauge_id",
-        F.expr(by_hour("period_start")).alias("hour"),
-        F.struct("reading_id", "period_start", "rain_mm").alias("message"),
-    )
-    # A ray early in an hour may belong to a period that began in the hour before.
-    starts = ("ray_time", f"ray_time - INTERVAL {PERIOD_MINUTES} MINUTES")
-    hours = F.array(*(F.expr(by_hour(start)) for start in starts))
-    beams = beams_over_gauges(batch.drop("gauge_id"), sights).select(
-        "gauge_id",
-        F.explode(F.array_distinct(hours)).alias("hour"),
-        F.struct(*RAY_KEY, "ray_time", "rate").alias("beam"),
+def _store_checks(swap: Swap, new_matches: DataFrame) -> None:
+    hours = _MATCHES.partitions_of(new_matches)
+    stored = _MATCHES.read(swap.spark, swap.folder, hours)
+    matches = stored.unionByName(new_matches.select(*stored.columns)).distinct()
+    checks = matches.groupBy("reading_id", *READING_KEY, F.col("rain_mm").alias("gauge_mm")).agg(
+        F.count("*").alias("rays"), (F.avg("rate") / PERIODS_PER_HOUR).alias("radar_mm")
     )
-    _CHECKS.add(store, messages.unionByName(beams, allowMissingColumns=True))
+    _MATCHES.replace(swap, hours, matches)
+    _CHECKS.replace(swap, _CHECKS.partitions_of(new_matches), checks)
 
 
-def both_streams(rays: DataFrame, messages: DataFrame) -> DataFrame:
-    """Rays and gauge messages as the one stream that the product reads, under one checkpoint."""
-    return rays.unionByName(messages, allowMissingColumns=True)
-
-
-def gauge_check_product(gauges: DataFrame, sites: DataFrame | None) -> LiveProduct:
-    """The live check for a network of gauges and radars; start it on ``both_streams``."""
+def gauge_check_product(
+    messages: DataFrame, gauges: DataFrame, sites: DataFrame | None
+) -> LiveProduct:
+    """The live check of a stream of gauge messages, to be started on a stream of rays."""
     sights = materialize(sight_lines(gauges, sites), "sight-lines")
-    return LiveProduct(_CHECKS.result, partial(_update, sights=sights))
+    return LiveProduct(_CHECKS, partial(_matches, messages, sights), _store_checks, mode="append")
 
 
 def stream_gauge_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Join the gauge stream with the ray stream to check each message against the beam above it."""
-    folder = f"{output_folder(spark, output_dir)}/{_CHECKS.result.name}"
+    folder = f"{output_folder(spark, output_dir)}/{_CHECKS.name}"
     product = gauge_check_product(
-        read_table(spark, data_dir, "gauges"), read_table(spark, data_dir, "radar_sites")
-    )
-    stream = both_streams(
-        replay_table(spark, data_dir, "ray_feed", folder),
         replay_table(spark, data_dir, "gauge_readings", folder),
+        read_table(spark, data_dir, "gauges"),
+        read_table(spark, data_dir, "radar_sites"),
     )
-    return product.catch_up(stream, folder).drop("hour")
+    return product.catch_up(replay_table(spark, data_dir, "ray_feed", folder), folder)

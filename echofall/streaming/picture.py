@@ -1,40 +1,45 @@
-"""The newest low ray of every radar and bearing, from which a live rain map is drawn."""
+"""The newest low ray of every radar and bearing, from which a live rain map is drawn.
+
+State and table have one row per radar and bearing. Neither grows with time, so no horizon applies,
+and a ray that comes again changes nothing, so none has to be remembered.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echofall.storage.store import StoredTable, TableStore
+from echofall.operators.rays import CODE_COLUMNS
+from echofall.storage.partitions import PartitionedTable
 from echofall.streaming.product import LiveProduct
 from echofall.streaming.ray_rain import gate_rates, low_rays
 from echofall.streaming.replay import replay_rays
 
-# One row per radar and bearing: the table does not grow with time, so it is not split.
-_WHOLE = "all"
-PICTURE = StoredTable(
+_BEARING_KEY = ["site_id", "ray_idx"]
+_PICTURE = PartitionedTable(
     "latest_picture",
     """site_id string, ray_idx int, volume_time timestamp_ntz, sweep_number int,
     ray_time timestamp_ntz, rates array<double>""",
-    f"'{_WHOLE}'",
 )
 
 
-def _newest(rays: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy("site_id", "ray_idx").orderBy(
-        F.desc("ray_time"), F.desc("volume_time"), "sweep_number"
+def _newest_rays(rays: DataFrame, _horizon: str | None) -> DataFrame:
+    recency = F.struct("ray_time", "volume_time", -F.col("sweep_number").cast("bigint"))
+    ray = F.struct("volume_time", "sweep_number", "ray_time", *CODE_COLUMNS)
+    return (
+        low_rays(rays)
+        .where(F.array_size("codes") > 0)
+        .groupBy(*_BEARING_KEY)
+        .agg(F.max_by(ray, recency).alias("newest"))
+        .select(*_BEARING_KEY, "newest.*")
+        .withColumn("rates", gate_rates())
+        .drop(*CODE_COLUMNS)
     )
-    return rays.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
-
-
-def _update(store: TableStore, rays: DataFrame) -> None:
-    stored = store.read(PICTURE)
-    arrived = _newest(low_rays(rays).where(F.array_size("codes") > 0))
-    arrived = arrived.withColumn("rates", gate_rates()).select(*stored.columns)
-    store.replace(PICTURE, _newest(stored.unionByName(arrived)), [_WHOLE])
 
 
-LATEST_PICTURE = LiveProduct(PICTURE, _update)
+LATEST_PICTURE = LiveProduct(_PICTURE, _newest_rays, partial(_PICTURE.upsert, key=_BEARING_KEY))
 
 
 def stream_latest_picture(

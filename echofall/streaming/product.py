@@ -1,52 +1,110 @@
-"""Running a stream into a table store, exactly once."""
+"""Running a stateful stream into a table, so that every row counts exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from echofall.storage.store import StoredTable, TableStore
+from echofall.functions.times import as_instant
+from echofall.storage.partitions import PartitionedTable
+from echofall.storage.scratch import materialized
+from echofall.storage.swap import Swap, swapping
+
+# The time by which Spark expires state. It has to be part of every key that state is kept under.
+EVENT_TIME = "event_time"
+
+# State on disk instead of on the heap, and checkpoints that hold only what a batch has changed.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = Lock()
+
+
+def with_event_time(stream: DataFrame, time: str, horizon: str | None) -> DataFrame:
+    """Add a time column as ``EVENT_TIME``, behind a watermark if there is a ``horizon``."""
+    timed = stream.withColumn(EVENT_TIME, as_instant(time))
+    return timed.withWatermark(EVENT_TIME, horizon) if horizon else timed
+
+
+def first_arrivals(timed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A stream that has an event time, without the rows whose key has come before."""
+    return timed.dropDuplicates([*key, EVENT_TIME])
+
+
+@contextmanager
+def _large_state(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just while a query copies them."""
+    with _STARTING:
+        unset = [name for name in _LARGE_STATE if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _LARGE_STATE[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    folder: str,
+    interval: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Hand a stream's batches to ``handle``: every ``interval``, or else until it has caught up.
 
-    The checkpoint lies in ``folder``, so that it is kept or discarded together with the output.
+    After a stop, the last batch may come again. The checkpoint lies in ``folder``, so that it is
+    kept or discarded together with the output.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
+    with _large_state(stream.sparkSession):
+        return writer.start(outputMode=mode, checkpointLocation=f"{folder}/_checkpoint")
 
 
 @dataclass(frozen=True)
 class LiveProduct:
-    """A result table, and the way one batch of a stream changes the store that holds it."""
+    """A result table, the streaming plan that gives its changes, and the way they are stored.
+
+    ``changes`` takes the stream of rays and the horizon. Storing the same changes twice must leave
+    the tables as storing them once does.
+    """
+
+    table: PartitionedTable
+    changes: Callable[[DataFrame, str | None], DataFrame]
+    store: Callable[[Swap, DataFrame], None]
+    mode: str = "update"
 
-    result: StoredTable
-    update: Callable[[TableStore, DataFrame], object]
+    def start(
+        self, rays: DataFrame, folder: str, interval: str | None = None, horizon: str | None = None
+    ) -> StreamingQuery:
+        """Start the product in a folder, or resume it from the checkpoint there.
 
-    def start(self, stream: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-        """Start the product in a folder, or resume it from the checkpoint there."""
-        store = TableStore(stream.sparkSession, folder)
+        With a ``horizon`` such as ``"7 days"``, state that much older than the newest row is
+        forgotten, and rows that come so late are ignored. Without one, every row counts.
+        """
+        spark = rays.sparkSession
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            # After a stop between our commit and Spark's, the same batch comes again.
-            if batch_id > store.batch_id:
-                self.update(store, batch)
-                store.commit(batch_id)
+        def handle(batch: DataFrame, _: int) -> None:
+            with materialized(spark, batch, "changes") as changes, swapping(spark, folder) as swap:
+                self.store(swap, changes)
 
-        return start_batches(stream, handle, folder, interval)
+        return start_batches(self.changes(rays, horizon), handle, folder, interval, self.mode)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The result as of the last finished batch."""
-        return TableStore(spark, folder).read(self.result)
+        return self.table.read(spark, folder)
 
-    def catch_up(self, stream: DataFrame, folder: str) -> DataFrame:
+    def catch_up(self, rays: DataFrame, folder: str) -> DataFrame:
         """Process all that the stream holds now, and return the result."""
-        self.start(stream, folder).awaitTermination()
-        return self.read(stream.sparkSession, folder)
+        self.start(rays, folder).awaitTermination()
+        return self.read(rays.sparkSession, folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from echofall.columns import RAY_KEY
 from echofall.functions.reflectivity import WET_RATE, code_to_dbz, in_band, rain_rate
 from echofall.operators.surface import reflectivity_only
 from echofall.settings import DEFAULT_RAIN
@@ -12,7 +13,6 @@ from echofall.settings import DEFAULT_RAIN
 # A live ray cannot wait for its volume's lowest sweep to be known, so any this low stands for it.
 MAX_LOW_ELEVATION = 1.0
 
-TALLY_SCHEMA = "points int, wet_points int, rate_sum double, max_rate double"
 TOTALS_SCHEMA = "points bigint, wet_points bigint, mean_rate double, max_rate double"
 
 
@@ -32,17 +32,16 @@ def gate_rates() -> Column:
     return F.transform(F.transform("codes", lambda code: code_to_dbz(code)), banded_rate)
 
 
-def with_tally(rays: DataFrame) -> DataFrame:
-    """Add the columns of ``TALLY_SCHEMA``, which can be summed over any set of rays."""
-    return rays.withColumn("rates", F.array_compact(gate_rates())).withColumns(
-        {
-            "points": F.coalesce(F.array_size("rates"), F.lit(0)),
-            "wet_points": F.coalesce(
-                F.array_size(F.filter("rates", lambda rate: rate >= WET_RATE)), F.lit(0)
-            ),
-            "rate_sum": F.aggregate("rates", F.lit(0.0), lambda total, rate: total + rate),
-            "max_rate": F.array_max("rates"),
-        }
+def tally(rays: DataFrame, *kept: Column | str) -> DataFrame:
+    """Each ray's key and the ``kept`` columns, with a few numbers in the place of its codes."""
+    wet_rates = F.filter("rates", lambda rate: rate >= WET_RATE)
+    return rays.withColumn("rates", F.array_compact(gate_rates())).select(
+        *RAY_KEY,
+        *kept,
+        F.zeroifnull(F.array_size("rates")).alias("points"),
+        F.zeroifnull(F.array_size(wet_rates)).alias("wet_points"),
+        F.aggregate("rates", F.lit(0.0), lambda total, rate: total + rate).alias("rate_sum"),
+        F.array_max("rates").alias("max_rate"),
     )
 
 

@@ -71,5 +71,5 @@ def replay_rays(
     product: LiveProduct, spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
     """Replay the stored ray feed through a product, and return its final result."""
-    folder = f"{output_folder(spark, output_dir)}/{product.result.name}"
+    folder = f"{output_folder(spark, output_dir)}/{product.table.name}"
     return product.catch_up(replay_table(spark, data_dir, "ray_feed", folder), folder)

@@ -2,98 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echofall.columns import SWEEP_KEY, VOLUME_KEY
+from echofall.columns import RAY_KEY, SWEEP_KEY, VOLUME_KEY
 from echofall.functions.times import minutes
 from echofall.operators.surface import reflectivity_only, sweep_angle
-from echofall.storage.store import DerivedTable, StoredTable, TableStore, by_hour
-from echofall.streaming.product import LiveProduct
-from echofall.streaming.ray_rain import TALLY_SCHEMA, TOTALS_SCHEMA, tally_totals, with_tally
+from echofall.storage.partitions import PartitionedTable, by_hour
+from echofall.storage.swap import Swap
+from echofall.streaming.product import EVENT_TIME, LiveProduct, first_arrivals, with_event_time
+from echofall.streaming.ray_rain import TOTALS_SCHEMA, tally, tally_totals
 from echofall.streaming.replay import replay_rays
 
 LATE_AFTER_MINUTES = 10
 
-_BY_VOLUME_HOUR = by_hour("volume_time")
 _SWEEP = "site_id string, volume_time timestamp_ntz, sweep_number int"
+_VOLUME_RAIN = PartitionedTable(
+    "volume_rainfall",
+    f"{_SWEEP}, elevation_angle double, rays bigint, {TOTALS_SCHEMA}",
+    by_hour("volume_time"),
+)
+_SWEEPS = PartitionedTable(
+    "sweep_assembly",
+    f"""{_SWEEP}, rays bigint, expected_rays int, missing_rays array<int>, short_rays bigint,
+    late_rays bigint, completed_at timestamp_ntz""",
+    by_hour("volume_time"),
+)
 
 
-def _rain_of_lowest_sweep(rays: DataFrame) -> DataFrame:
-    sweeps = rays.groupBy(*SWEEP_KEY).agg(
-        F.min("elevation_angle").alias("elevation_angle"),
-        F.count("*").alias("rays"),
-        *tally_totals(),
+def _rain_of_sweeps(rays: DataFrame, horizon: str | None) -> DataFrame:
+    tallies = tally(reflectivity_only(rays), sweep_angle().alias("elevation_angle"))
+    return (
+        first_arrivals(with_event_time(tallies, "volume_time", horizon), RAY_KEY)
+        .groupBy(*SWEEP_KEY, EVENT_TIME)
+        .agg(
+            F.min("elevation_angle").alias("elevation_angle"),
+            F.count("*").alias("rays"),
+            *tally_totals(),
+        )
     )
-    order = ["elevation_angle", "sweep_number"]
-    lowest = F.min(F.struct(*order, *sweeps.drop(*VOLUME_KEY, *order).columns))
-    return sweeps.groupBy(*VOLUME_KEY).agg(lowest.alias("lowest")).select(*VOLUME_KEY, "lowest.*")
-
-
-_VOLUME_RAIN = DerivedTable(
-    ledger=StoredTable(
-        "rays", f"{_SWEEP}, ray_idx int, elevation_angle double, {TALLY_SCHEMA}", _BY_VOLUME_HOUR
-    ),
-    result=StoredTable(
-        "volume_rainfall",
-        f"{_SWEEP}, elevation_angle double, rays bigint, {TOTALS_SCHEMA}",
-        _BY_VOLUME_HOUR,
-    ),
-    key=VOLUME_KEY,
-    summarise=_rain_of_lowest_sweep,
-)
 
 
-def _update_volume_rain(store: TableStore, rays: DataFrame) -> None:
-    _VOLUME_RAIN.add(
-        store, with_tally(reflectivity_only(rays)).withColumn("elevation_angle", sweep_angle())
+def _keep_lowest_sweeps(swap: Swap, changed: DataFrame) -> None:
+    """A sweep's angle can only fall, so only a changed sweep can displace a volume's stored one."""
+    hours = _VOLUME_RAIN.partitions_of(changed)
+    stored = _VOLUME_RAIN.read(swap.spark, swap.folder, hours)
+    lowest_then_fullest = F.struct("elevation_angle", "sweep_number", -F.col("rays"))
+    lowest = (
+        stored.unionByName(changed.select(*stored.columns))
+        .groupBy(*VOLUME_KEY)
+        .agg(F.min_by(F.struct(*stored.columns), lowest_then_fullest).alias("sweep"))
     )
+    _VOLUME_RAIN.replace(swap, hours, lowest.select("sweep.*"))
 
 
-VOLUME_RAINFALL = LiveProduct(_VOLUME_RAIN.result, _update_volume_rain)
+VOLUME_RAINFALL = LiveProduct(_VOLUME_RAIN, _rain_of_sweeps, _keep_lowest_sweeps)
 
 
-def _assemble(rays: DataFrame) -> DataFrame:
-    expected = F.max("num_rays")
-    due = F.when(expected > 0, F.sequence(F.lit(0), expected - 1)).otherwise(F.array())
-    missing = F.array_except(due, F.collect_set("ray_idx"))
-    return rays.groupBy(*SWEEP_KEY).agg(
-        F.count("*").alias("rays"),
-        expected.alias("expected_rays"),
-        missing.alias("missing_rays"),
-        F.count_if("is_short").alias("short_rays"),
-        F.count_if("is_late").alias("late_rays"),
-        F.when(F.array_size(missing) == 0, F.max("received_at")).alias("completed_at"),
-    )
+def _assembled_sweeps(rays: DataFrame, horizon: str | None) -> DataFrame:
+    """A sweep's state holds sets of ray numbers, to which a repeated ray adds nothing."""
 
+    def count_rays(condition: Column) -> Column:
+        return F.array_size(F.collect_set(F.when(condition, F.col("ray_idx")))).cast("bigint")
 
-_SWEEPS = DerivedTable(
-    ledger=StoredTable(
-        "rays",
-        f"""{_SWEEP}, ray_idx int, num_rays int, is_short boolean, is_late boolean,
-        received_at timestamp_ntz""",
-        _BY_VOLUME_HOUR,
-    ),
-    result=StoredTable(
-        "sweep_assembly",
-        f"""{_SWEEP}, rays bigint, expected_rays int, missing_rays array<int>, short_rays bigint,
-        late_rays bigint, completed_at timestamp_ntz""",
-        _BY_VOLUME_HOUR,
-    ),
-    key=SWEEP_KEY,
-    summarise=_assemble,
-)
-
-
-def _update_sweeps(store: TableStore, rays: DataFrame) -> None:
-    flaws = {
-        "is_short": F.col("codes").isNull() | (F.array_size("codes") < F.col("num_gates")),
-        "is_late": F.col("received_at") > F.col("ray_time") + minutes(LATE_AFTER_MINUTES),
-    }
-    _SWEEPS.add(store, rays.withColumns(flaws))
+    is_short = F.col("codes").isNull() | (F.array_size("codes") < F.col("num_gates"))
+    is_late = F.col("received_at") > F.col("ray_time") + minutes(LATE_AFTER_MINUTES)
+    arrived, expected = F.collect_set("ray_idx"), F.max("num_rays")
+    due = F.when(expected > 0, F.sequence(F.lit(0), expected - 1)).otherwise(F.array())
+    missing = F.array_except(due, arrived)
+    return (
+        with_event_time(rays, "volume_time", horizon)
+        .groupBy(*SWEEP_KEY, EVENT_TIME)
+        .agg(
+            F.array_size(arrived).cast("bigint").alias("rays"),
+            expected.alias("expected_rays"),
+            missing.alias("missing_rays"),
+            count_rays(is_short).alias("short_rays"),
+            count_rays(is_late).alias("late_rays"),
+            F.when(F.array_size(missing) == 0, F.max("received_at")).alias("completed_at"),
+        )
+    )
 
 
-SWEEP_ASSEMBLY = LiveProduct(_SWEEPS.result, _update_sweeps)
+SWEEP_ASSEMBLY = LiveProduct(_SWEEPS, _assembled_sweeps, partial(_SWEEPS.upsert, key=SWEEP_KEY))
 
 
 def stream_volume_rainfall(

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echofall.columns import RAY_KEY
-from echofall.functions.times import minutes
+from echofall.functions.times import as_utc, minutes
 from echofall.sources.tables import SCHEMAS
-from echofall.storage.store import DerivedTable, StoredTable, TableStore, by_hour
-from echofall.streaming.product import LiveProduct
-from echofall.streaming.ray_rain import (
-    TALLY_SCHEMA,
-    TOTALS_SCHEMA,
-    low_rays,
-    tally_totals,
-    with_tally,
-)
-from echofall.streaming.replay import replay_rays
+from echofall.storage.partitions import PartitionedTable, by_hour
+from echofall.storage.scratch import output_folder
+from echofall.storage.swap import Swap
+from echofall.streaming.product import EVENT_TIME, LiveProduct, first_arrivals, with_event_time
+from echofall.streaming.ray_rain import TOTALS_SCHEMA, low_rays, tally, tally_totals
+from echofall.streaming.replay import replay_table
 
 WINDOW = "30 minutes"
 SLIDE = "10 minutes"
@@ -25,46 +23,50 @@ SLIDE = "10 minutes"
 # Lateness is measured on each ray itself, so the result does not depend on how batches are cut.
 MAX_DELAY_MINUTES = 30
 
-LATE_RAYS = StoredTable("late_rays", SCHEMAS["ray_feed"], by_hour("ray_time"))
-
 _WINDOW_KEY = ["site_id", "window_start"]
-_BY_WINDOW_HOUR = by_hour("window_start")
-
-_WINDOWS = DerivedTable(
-    ledger=StoredTable(
-        "rays",
-        f"""site_id string, window_start timestamp_ntz, volume_time timestamp_ntz, sweep_number int,
-        ray_idx int, {TALLY_SCHEMA}""",
-        _BY_WINDOW_HOUR,
-    ),
-    result=StoredTable(
-        "rain_windows",
-        f"site_id string, window_start timestamp_ntz, {TOTALS_SCHEMA}",
-        _BY_WINDOW_HOUR,
-    ),
-    key=_WINDOW_KEY,
-    summarise=lambda rays: rays.groupBy(*_WINDOW_KEY).agg(*tally_totals()).where("points > 0"),
+_WINDOWS = PartitionedTable(
+    "rain_windows",
+    f"site_id string, window_start timestamp_ntz, {TOTALS_SCHEMA}",
+    by_hour("window_start"),
 )
+_LATE = PartitionedTable("late_rays", SCHEMAS["ray_feed"], by_hour("ray_time"))
+
+
+def _is_too_late() -> Column:
+    return F.col("received_at") > F.col("ray_time") + minutes(MAX_DELAY_MINUTES)
+
+
+def _rain_of_windows(rays: DataFrame, horizon: str | None) -> DataFrame:
+    tallies = tally(low_rays(rays.where(~_is_too_late())), "ray_time")
+    return (
+        first_arrivals(with_event_time(tallies, "ray_time", horizon), RAY_KEY)
+        .groupBy("site_id", F.window(EVENT_TIME, WINDOW, SLIDE))
+        .agg(*tally_totals())
+        .where(F.col("points") > 0)
+        .withColumn("window_start", as_utc("window.start"))
+    )
+
+
+RAIN_WINDOWS = LiveProduct(_WINDOWS, _rain_of_windows, partial(_WINDOWS.upsert, key=_WINDOW_KEY))
+
 
+def _late_rays(rays: DataFrame, _horizon: str | None) -> DataFrame:
+    return rays.where(_is_too_late())
 
-def _update(store: TableStore, rays: DataFrame) -> None:
-    too_late = F.col("received_at") > F.col("ray_time") + minutes(MAX_DELAY_MINUTES)
-    late = rays.where(too_late)
-    late_hours = LATE_RAYS.partitions_of(late)
-    if late_hours:
-        set_aside = store.read(LATE_RAYS, late_hours)
-        store.append(LATE_RAYS, late.distinct().join(set_aside, RAY_KEY, "anti"))
 
-    timely = with_tally(low_rays(rays.where(~too_late)))
-    windowed = timely.withColumn("window_start", F.window("ray_time", WINDOW, SLIDE)["start"])
-    _WINDOWS.add(store, windowed)
+def _set_aside_once(swap: Swap, late: DataFrame) -> None:
+    _LATE.upsert(swap, late.distinct(), RAY_KEY)
 
 
-RAIN_WINDOWS = LiveProduct(_WINDOWS.result, _update)
+# The rays that ``RAIN_WINDOWS`` leaves out. This product keeps no state, so none is too late for it.
+LATE_RAYS = LiveProduct(_LATE, _late_rays, _set_aside_once)
 
 
 def stream_rain_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep rain statistics per radar over sliding windows, setting aside rays that are too late."""
-    return replay_rays(RAIN_WINDOWS, spark, data_dir, output_dir)
+    folder = output_folder(spark, output_dir)
+    rays = replay_table(spark, data_dir, "ray_feed", f"{folder}/{_WINDOWS.name}")
+    LATE_RAYS.catch_up(rays, f"{folder}/{_LATE.name}")
+    return RAIN_WINDOWS.catch_up(rays, f"{folder}/{_WINDOWS.name}")

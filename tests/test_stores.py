@@ -1,16 +1,16 @@
 """Stored tables stay right through reordered runs, repeats and stops. The inputs are made up."""
 
-from contextlib import contextmanager
 from statistics import fmean
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from echofall.plans import gate_store, gauge_store, rainfall_store
 from echofall.plans.inputs import Archive
 from echofall.sources.tables import read_table
-from echofall.storage import store as store_module
-from echofall.storage.store import StoredTable, TableStore
+from echofall.storage.partitions import PartitionedTable
+from echofall.storage.swap import swapping
 from tests.brute_force import delivered_files, volumes
 from tests.builders import (
     NOON,
@@ -24,58 +24,49 @@ from tests.builders import (
     write_tables,
 )
 from tests.comparison import assert_holds_rows, assert_same_rows, run_statement
+from tests.stops import stopped_at_rename
 
-NUMBERS = StoredTable("numbers", "id bigint", "id div 10")
+NUMBERS = PartitionedTable("numbers", "id bigint", {"tens": "id div 10"})
+TOTAL = PartitionedTable("total", "id bigint")
 
 
-@contextmanager
-def stopped_before_commit():
-    def stop(*_):
-        raise InterruptedError
+def stored(folder, table, *columns):
+    """The rows that a reader finds who knows nothing of this library."""
+    paths = [str(path) for path in (folder / table.root).rglob("*.parquet")]
+    return sorted(duckdb.sql(f"SELECT {', '.join(columns)} FROM read_parquet({paths})").fetchall())
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(TableStore, "commit", stop)
-        yield
 
+@pytest.mark.parametrize("renames_before_the_stop", range(9))
+def test_a_swap_happens_whole_or_not_at_all(spark, tmp_path, renames_before_the_stop):
+    def contents():
+        return [number for table in (NUMBERS, TOTAL) for (number,) in stored(tmp_path, table, "id")]
 
-def stored(spark, folder, table, *columns):
-    return sorted(map(tuple, TableStore(spark, str(folder)).read(table).select(*columns).collect()))
+    with swapping(spark, str(tmp_path)) as swap:
+        NUMBERS.append(swap, spark.range(5, 30, 10))
+        TOTAL.append(swap, spark.range(45, 46))
+    with stopped_at_rename(renames_before_the_stop), swapping(spark, str(tmp_path)) as swap:
+        NUMBERS.replace(swap, NUMBERS.partitions_of(spark.range(20)), spark.range(16, 17))
+        NUMBERS.append(swap, spark.range(26, 40, 10))
+        TOTAL.replace(swap, [TOTAL.root], spark.range(103, 104))
+        assert contents() == [5, 15, 25, 45]
+    with swapping(spark, str(tmp_path)):
+        assert contents() == ([16, 25, 26, 36, 103] if renames_before_the_stop else [5, 15, 25, 45])
 
 
-def test_changes_show_only_once_committed(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    store.append(NUMBERS, spark.range(8, 12))
-    store.commit()
-    store.replace(NUMBERS, spark.range(0), ["0"])
-    assert stored(spark, tmp_path, NUMBERS, "id") == [(8,), (9,), (10,), (11,)]
-    store.commit()
-    assert stored(spark, tmp_path, NUMBERS, "id") == [(10,), (11,)]
-    (unused,) = store.unused_folders(NUMBERS)
-    assert unused.endswith("part=0")
-
-
-def test_the_last_of_any_number_of_commits_is_found(spark, tmp_path):
-    for version in range(10):
-        store = TableStore(spark, str(tmp_path))
-        assert store.version == version
-        store.commit()
+def test_displaced_rows_are_kept_outside_the_table(spark, tmp_path):
+    for start in (8, 11):
+        with swapping(spark, str(tmp_path)) as swap:
+            NUMBERS.upsert(swap, spark.range(start, start + 4), ["id"])
+    assert stored(tmp_path, NUMBERS, "id") == [(number,) for number in range(8, 15)]
+    (displaced,) = tmp_path.glob("_replaced/*/_swap/old")
+    assert stored(displaced, NUMBERS, "id") == [(10,), (11,)]
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
-    first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
-    first.commit()
-    with pytest.raises(FileExistsError):
-        second.commit()
-
-
-def test_a_crowded_partition_is_rewritten_as_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PARTITION", 2)
-    store = TableStore(spark, str(tmp_path))
-    for number in range(3):
-        assert store.append(NUMBERS, spark.range(number, number + 1)).rows.count() == 1
-    store.commit()
-    assert stored(spark, tmp_path, NUMBERS, "id") == [(0,), (1,), (2,)]
-    assert len(store.read(NUMBERS).inputFiles()) == 1
+    with pytest.raises(FileExistsError), swapping(spark, str(tmp_path)) as second:
+        NUMBERS.append(second, spark.range(1))
+        with stopped_at_rename(1), swapping(spark, str(tmp_path)) as first:
+            NUMBERS.append(first, spark.range(1))
 
 
 def test_upserted_gate_table(spark, data_dir, tmp_path):
@@ -86,7 +77,7 @@ def test_upserted_gate_table(spark, data_dir, tmp_path):
         row["mean_dbz"] = fmean(valid) if valid else None
         expected.append({**row, "max_latitude": max(gate["latitude"] for gate in file.gates)})
     assert_holds_rows(gate_store.gate_table_upsert(spark, data_dir, str(tmp_path)), expected)
-    quarantined = stored(spark, tmp_path / "gate_store", gate_store.BAD_FILES, "file_id", "reason")
+    quarantined = stored(tmp_path / "gate_store", gate_store.BAD_FILES, "file_id", "reason")
     assert quarantined == sorted(
         (file.file_id, file.reason) for file in delivered_files(data_dir) if file.reason
     )
@@ -107,15 +98,18 @@ def test_only_a_newer_usable_delivery_replaces_a_sweep(spark, tmp_path):
     assert sweeps() == [(0, 2, 14)]
 
     newer = [delivery(3, sound_file(11)), delivery(4, sound_file(12), "2024050607000000V.vol")]
-    with stopped_before_commit():
+    with stopped_at_rename(0):
         run(*newer)
     assert sweeps() == [(0, 2, 14)]
+    with stopped_at_rename(3):
+        run(*newer)
     run(*newer)
     assert sweeps() == [(0, 4, 12), (1, 3, 11)]
+    assert spark.read.parquet(f"{tmp_path}/gates.parquet").count() == 360 * (12 + 11)
 
-    version = TableStore(spark, str(tmp_path)).version
+    before = set(tmp_path.rglob("*"))
     run(*newer, delivery(9, b"broken"))
-    assert TableStore(spark, str(tmp_path)).version == version
+    assert set(tmp_path.rglob("*")) == before
 
 
 def test_gauge_merge_does_not_depend_on_the_cuts(spark, awkward_dir, tmp_path):
@@ -124,7 +118,7 @@ def test_gauge_merge_does_not_depend_on_the_cuts(spark, awkward_dir, tmp_path):
     for remainders in ((2,), (0, 2), (1,), (0, 1, 2)):
         run = messages.where((F.col("reading_id") % 3).isin(*remainders))
         gauge_store.merge_gauge_messages(run, gauges, str(tmp_path))
-    readings = TableStore(spark, str(tmp_path)).read(gauge_store.READINGS)
+    readings = spark.read.parquet(f"{tmp_path}/readings.parquet").drop("day")
     assert_same_rows(readings, run_statement("gauge_readings_merge", awkward_dir))
 
 
@@ -134,14 +128,16 @@ def test_readings_are_inserted_withdrawn_and_corrected(spark, tmp_path):
     def run(*messages):
         rows = frame(spark, "gauge_readings", list(messages))
         gauge_store.merge_gauge_messages(rows, gauges, str(tmp_path))
-        return stored(spark, tmp_path, gauge_store.READINGS, "reading_id", "rain_mm", "versions")
+        readings = gauge_store.READINGS.read(spark, str(tmp_path))
+        return readings.select("reading_id", "rain_mm", "versions").collect()
 
     assert run(message(1, 0.4, 10), message(2, 1.0, 10, gauge_id=99)) == [(1, 0.4, 1)]
-    with stopped_before_commit():
-        run(message(3, -999.0, 20))
+    for renames in (0, 2):
+        with stopped_at_rename(renames):
+            run(message(3, -999.0, 20))
     assert run(message(3, -999.0, 20), message(3, -999.0, 20)) == []
     assert run(message(3, -999.0, 20), message(4, 0.6, 30)) == [(4, 0.6, 3)]
-    quarantined = stored(spark, tmp_path, gauge_store.BAD_MESSAGES, "reading_id", "reason")
+    quarantined = stored(tmp_path, gauge_store.BAD_MESSAGES, "reading_id", "reason")
     assert quarantined == [(2, "unknown_gauge"), (3, "bad_value")]
 
 
@@ -150,27 +146,29 @@ def test_reruns_replace_whole_volumes_in_any_order(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "in", gates=gates, sweeps=[sweep(), sweep(site_id="b")], radar_sites=[]
     )
-    archive, folder = Archive(spark, data_dir), str(tmp_path / "store")
+    archive, folder = Archive(spark, data_dir), tmp_path / "store"
 
     def rerun(request_id, low):
         request = dict(request_id=request_id, site_id="a", volume_time=NOON, min_reflectivity=low)
         requests = frame(spark, "rain_requests", [{**request, "requested_at": at(request_id)}])
-        rainfall_store.apply_reruns(requests, archive, folder)
+        rainfall_store.apply_reruns(requests, archive, str(folder))
 
     def points():
-        return stored(spark, folder, rainfall_store.RAINFALL, "site_id", "reflectivity_dbz")
+        return stored(folder, rainfall_store.RAINFALL, "site_id", "reflectivity_dbz")
 
-    rainfall_store.add_new_volumes(archive, folder)
-    with stopped_before_commit():
+    rainfall_store.add_new_volumes(archive, str(folder))
+    with stopped_at_rename(0):
         rerun(2, low=-10.0)
     assert points() == [("a", 30.0), ("b", 30.0)]
+    with stopped_at_rename(2):
+        rerun(2, low=-10.0)
     rerun(2, low=-10.0)
     rerun(1, low=50.0)
     assert points() == [("a", -5.0), ("a", 30.0), ("b", 30.0)]
     rerun(3, low=50.0)
     assert points() == [("b", 30.0)]
     columns = "site_id", "zr_relation", "min_reflectivity"
-    settings = stored(spark, folder, rainfall_store.VOLUME_SETTINGS, *columns)
+    settings = stored(folder, rainfall_store.VOLUME_SETTINGS, *columns)
     assert settings == [("a", "marshall_palmer", 50.0), ("b", "tropical", 0.0)]
 
 
@@ -178,7 +176,7 @@ def test_a_replaced_sweep_leaves_other_buckets_of_sites_untouched(spark, tmp_pat
     def files_after(*deliveries):
         rows = frame(spark, "volume_files", list(deliveries))
         gate_store.upsert_deliveries(rows, None, str(tmp_path))
-        gates = TableStore(spark, str(tmp_path)).read(gate_store.GATES)
+        gates = spark.read.parquet(f"{tmp_path}/gates.parquet")
         return dict(gates.select("site_id", "_metadata.file_path").distinct().collect())
 
     before = files_after(*(delivery(n, sound_file(), site_id=site) for n, site in enumerate("ab")))

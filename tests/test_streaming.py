@@ -12,12 +12,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from echofall.sources.tables import read_table
-from echofall.storage.store import TableStore
+from echofall.storage.partitions import PartitionedTable
 from echofall.streaming import alerts, feed_health, gauge_check, ingest, picture, volumes, windows
 from echofall.streaming.replay import replay_table, watch_table
 from tests.brute_force import delivered_files
-from tests.builders import arrow_table, at, dicts, ray, sound_file, table_rows, write_tables
+from tests.builders import (
+    arrow_table,
+    at,
+    dicts,
+    frame,
+    message,
+    ray,
+    sound_file,
+    table_rows,
+    write_tables,
+)
 from tests.comparison import assert_holds_rows, assert_same_rows, run_statement
+from tests.stops import stopped_at_rename
 
 RAY_PRODUCTS = {
     "stream_volume_rainfall": volumes.VOLUME_RAINFALL,
@@ -50,22 +61,22 @@ class Feed:
 
 
 def catch_up_despite_stops(product, stream, folder):
-    """Stop just after the first batch's commit and just before the second's, then finish."""
-    commit, stops = TableStore.commit, {0: "after", 1: "before"}
-
-    def unreliable_commit(store, batch_id):
-        stop = stops.pop(batch_id, None)
-        if stop != "before":
-            commit(store, batch_id)
-        if stop:
-            raise InterruptedError
+    """Stop within the first batch's swap, then once the second's rows are stored, then finish."""
+    with stopped_at_rename(1):
+        product.catch_up(stream, folder)
+    with stopped_at_rename(2, "/_swap"):
+        product.catch_up(stream, folder)
+    columns = product.catch_up(stream, folder).columns
+    return stream.sparkSession.read.parquet(f"{folder}/{product.table.root}").select(*columns)
+
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(TableStore, "commit", unreliable_commit)
-        for _ in range(2):
-            with pytest.raises(StreamingQueryException, match="InterruptedError"):
-                product.catch_up(stream, folder)
-        return product.catch_up(stream, folder)
+def finished_batches(folder):
+    return len(list(folder.glob("_checkpoint/commits/[0-9]*")))
+
+
+def rows_of_state(query):
+    query.awaitTermination()
+    return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
 
 @pytest.mark.parametrize("name", RAY_PRODUCTS)
@@ -80,18 +91,44 @@ def test_shuffled_rays_and_messages_with_restarts(spark, awkward_dir, tmp_path):
     rays, messages = Feed(spark, tmp_path, "ray_feed"), Feed(spark, tmp_path, "gauge_readings")
     rays.send_shuffled(awkward_dir, batches=4)
     messages.send_shuffled(awkward_dir, batches=3)
-    product = gauge_check.gauge_check_product(
-        read_table(spark, awkward_dir, "gauges"), read_table(spark, awkward_dir, "radar_sites")
+    gauges, sites = (read_table(spark, awkward_dir, name) for name in ("gauges", "radar_sites"))
+    product = gauge_check.gauge_check_product(messages.stream, gauges, sites)
+    result = catch_up_despite_stops(product, rays.stream, f"{tmp_path}/out")
+    assert_same_rows(result, run_statement("stream_gauge_check", awkward_dir))
+
+
+@pytest.mark.parametrize("name", [*RAY_PRODUCTS, "stream_gauge_check"])
+def test_a_horizon_stops_the_state_from_growing_and_keeps_old_results(spark, tmp_path, name):
+    rays, messages = Feed(spark, tmp_path, "ray_feed"), Feed(spark, tmp_path, "gauge_readings")
+    due_north = frame(spark, "gauges", [dict(gauge_id=1, site_id="a", lat=23.0, lon=88.3697)])
+    product = RAY_PRODUCTS.get(name) or gauge_check.gauge_check_product(
+        messages.stream, due_north, None
     )
-    stream = gauge_check.both_streams(rays.stream, messages.stream)
-    result = catch_up_despite_stops(product, stream, f"{tmp_path}/out")
-    assert_same_rows(result.drop("hour"), run_statement("stream_gauge_check", awkward_dir))
+
+    def sizes_after(minute):
+        rays.send(ray(0, DOWNPOUR, minute, volume_time=at(minute)))
+        messages.send(message(minute, 1.0, minute, period_start=at(minute)))
+        state = rows_of_state(product.start(rays.stream, f"{tmp_path}/out", horizon="1 day"))
+        return state, product.read(spark, f"{tmp_path}/out").count()
+
+    state, results = sizes_after(0)
+    assert state > 0 and results > 0
+    assert sizes_after(5000) == (state, results * (1 if name == "stream_latest_picture" else 2))
+
+
+def test_a_product_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(spark, tmp_path):
+    rays, before = Feed(spark, tmp_path, "ray_feed"), spark.conf.getAll
+    rays.send(ray(0, DOWNPOUR), ray(1, DOWNPOUR), ray(1, DOWNPOUR))
+    query = volumes.SWEEP_ASSEMBLY.start(rays.stream, f"{tmp_path}/out")
+    assert rows_of_state(query) == 1
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == before
 
 
 def test_a_replay_takes_several_batches_and_is_not_repeated(spark, awkward_dir, tmp_path):
     for _ in range(2):
         picture.stream_latest_picture(spark, awkward_dir, str(tmp_path))
-        assert TableStore(spark, f"{tmp_path}/latest_picture").version == 3
+        assert finished_batches(tmp_path / "latest_picture") == 3
 
 
 def test_a_late_ray_joins_two_alerts_across_months(spark, tmp_path):
@@ -125,9 +162,9 @@ def test_rays_that_come_too_late_are_set_aside_once(spark, tmp_path):
     rays, late = Feed(spark, tmp_path, "ray_feed"), ray(1, DOWNPOUR, received_at=at(30.01))
     rays.send(ray(0, DOWNPOUR, received_at=at(30)), late, late)
     rays.send(late)
-    result = windows.RAIN_WINDOWS.catch_up(rays.stream, f"{tmp_path}/out")
+    result = windows.stream_rain_windows(spark, str(tmp_path), f"{tmp_path}/out")
     assert [row.points for row in result.collect()] == [3, 3, 3]
-    assert_holds_rows(TableStore(spark, f"{tmp_path}/out").read(windows.LATE_RAYS), [late])
+    assert_holds_rows(windows.LATE_RAYS.read(spark, f"{tmp_path}/out/late_rays"), [late])
 
 
 def test_ingested_deliveries_after_a_stop_in_mid_batch(spark, data_dir, tmp_path, monkeypatch):
@@ -202,7 +239,7 @@ def test_a_folder_is_replayed_in_place_in_batches_of_bounded_size(spark, tmp_pat
         rays.send(ray(number, DOWNPOUR))
     stream = replay_table(spark, str(tmp_path), "ray_feed", str(output), bytes_per_batch=100)
     assert picture.LATEST_PICTURE.catch_up(stream, str(output)).count() == 5
-    assert TableStore(spark, str(output)).version == 5
+    assert finished_batches(output) == 5
     assert not (output / "_replay").exists()
 
 
@@ -210,7 +247,7 @@ def test_a_folder_is_replayed_in_place_in_batches_of_bounded_size(spark, tmp_pat
     "name", ["stream_volume_rainfall", "stream_rain_windows", "stream_heavy_rain_alerts"]
 )
 def test_a_batch_opens_only_its_own_hour(spark, tmp_path, monkeypatch, name):
-    rays, read, opened = Feed(spark, tmp_path, "ray_feed"), TableStore.read, set()
+    rays, read, opened = Feed(spark, tmp_path, "ray_feed"), PartitionedTable.read, set()
 
     def noting_read(*arguments):
         rows = read(*arguments)
@@ -220,10 +257,10 @@ def test_a_batch_opens_only_its_own_hour(spark, tmp_path, monkeypatch, name):
     rays.send(*(ray(0, DOWNPOUR, minute, volume_time=at(minute)) for minute in (-3000, -300, 30)))
     RAY_PRODUCTS[name].catch_up(rays.stream, f"{tmp_path}/out")
     rays.send(ray(1, DOWNPOUR, 30, volume_time=at(30)))
-    monkeypatch.setattr(TableStore, "read", noting_read)
+    monkeypatch.setattr(PartitionedTable, "read", noting_read)
     RAY_PRODUCTS[name].start(rays.stream, f"{tmp_path}/out").awaitTermination()
-    days_of_alerts = {"part=2023-06-01"} if name == "stream_heavy_rain_alerts" else set()
-    assert opened == {"part=2023-06-01T12", *days_of_alerts}
+    days_of_alerts = {"day=2023-06-01"} if name == "stream_heavy_rain_alerts" else set()
+    assert opened == {"hour=2023-06-01T12", *days_of_alerts}
 
 
 def test_copies_and_stragglers_correct_their_window_of_feed_health(spark, tmp_path):
