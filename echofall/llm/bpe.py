@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from echofall.functions.arrow import list_bounds
 from echofall.llm.bpe_merges import WORD_TYPE, WordPacker, merge_words, token_ids
-from echofall.llm.bpe_words import SPLIT_PATTERN, WordSplitter
+from echofall.llm.bpe_words import SPLIT_PATTERN, WordSplitter, character_kinds
 from echofall.llm.expressions import let, literal, or_empty
 from echofall.llm.text_arrays import as_lists, byte_lengths, slices
 
@@ -112,8 +112,8 @@ def encode_segments(
     texts = rows.select(F.transform(segments, or_empty).alias("texts"), carried.alias("carried"))
     schema = StructType.fromDDL(f"words array<{WORD_TYPE}>, numbers array<array<array<int>>>")
     schema.add("carried", ArrayType(texts.schema["carried"].dataType))
-    splitter, packer = WordSplitter(vocabulary.pattern), WordPacker(vocabulary.pieces)
-    gather = partial(_blocks, splitter=splitter, packer=packer, size=block_size)
+    splitter = WordSplitter(vocabulary.pattern, character_kinds())
+    gather = partial(_blocks, splitter=splitter, packer=WordPacker(vocabulary.pieces), size=block_size)
 
     def assemble(word_tokens: Column) -> Column:
         def text_tokens(numbers: Column) -> Column:
@@ -140,6 +140,9 @@ def encode(
     A null or empty text has no tokens, and the names of special tokens are ordinary text. Rows are
     independent, so null and repeated ids pass through. ``block_size`` trades memory against merging
     the same word again; it never changes the result.
+
+    Texts and words of any length are encoded whole. A word is passed over once for each distinct
+    token that occurs in it, so an unbroken run of varied letters is slow: about 100 s per megabyte.
     """
     whole_text = F.array("text")
     encoded = encode_segments(documents, whole_text, F.col("doc_id"), vocabulary, block_size)

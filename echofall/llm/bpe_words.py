@@ -21,7 +21,7 @@ _SIGN, _LETTER, _DIGIT, _WHITE = range(4)
 
 
 @cache
-def _character_kinds() -> np.ndarray:
+def character_kinds() -> np.ndarray:
     """The kind of each code point, in the Unicode version that tiktoken matches its patterns by.
 
     The ``regex`` package may know thousands of newer letters and digits, and would cut other words
@@ -46,11 +46,13 @@ class WordSplitter:
     The matches of the usual pattern follow from the kinds of neighbouring characters, so they are
     found for many texts at once, without an object per word. Any other pattern is run text by text,
     by the ``regex`` package.
+
+    The ``character_kinds`` are handed in, because a cached function cannot travel with a task.
     """
 
-    def __init__(self, pattern: str) -> None:
+    def __init__(self, pattern: str, kinds: np.ndarray) -> None:
         self._pattern = regex.compile(pattern)
-        self._kinds = _character_kinds()
+        self._kinds = kinds
 
     def _word_starts(self, codes: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """For each code point, and for the end of the last text, whether a word begins there."""

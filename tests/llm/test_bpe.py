@@ -11,12 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from echofall.llm import bpe
-from echofall.llm.bpe_words import SPLIT_PATTERN, WordSplitter
+from echofall.llm.bpe_words import SPLIT_PATTERN, WordSplitter, character_kinds
 from tests.llm.conftest import library_encoder
 from tests.llm.rows import frame, prose, with_clashing_columns
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
-SPLITTER = WordSplitter(SPLIT_PATTERN)
+SPLITTER = WordSplitter(SPLIT_PATTERN, character_kinds())
 ODD_TEXTS = [
     None,
     "",
