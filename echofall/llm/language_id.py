@@ -21,7 +21,6 @@ from echofall.llm.suffix_automaton import build_parser, count_phrases
 from echofall.llm.text_arrays import byte_lengths, slices
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _LENGTH_BITS = 8
 _LOTS_PER_EXCERPT = 4
@@ -65,14 +64,12 @@ def reference_texts(labelled: DataFrame, excerpts: int, excerpt_length: int) ->
         .groupBy("lang", F.pmod("draw", F.lit(lots)))
         .agg(F.min(F.struct("draw", "excerpt")).alias("first"), F.count("*").alias("rows"))
         .select("lang", "first.*", "rows")
-        .take(MAX_LANGUAGES * lots + 1)
+        .collect()
     )
     counts, texts = Counter(), defaultdict(list)
     for lang, _, text, rows in sorted(offered):
         counts[lang] += rows
         texts[lang].append(text)
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
     return {lang: " ".join(texts[lang][:excerpts]) for lang, _ in counts.most_common()}
 
 
@@ -86,15 +83,21 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, excerpts: int = 800, excerpt_length: int = 80
+        cls,
+        labelled: DataFrame,
+        excerpts: int = 800,
+        excerpt_length: int = 80,
+        total_excerpts: int = 8000,
     ) -> LanguageIdentifier:
-        """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
+        """Learn any number of languages from the rows with a ``lang`` and a letter in ``text``.
 
-        The sample is bounded: per language, ``excerpts`` texts chosen by hash give
-        ``excerpt_length`` characters each. An automaton has at most two states per byte of that,
-        and takes about 15 MB with the defaults; choose fewer excerpts for many languages.
+        The sample is bounded: per language, up to ``excerpts`` texts chosen by hash give
+        ``excerpt_length`` characters each. Many languages share ``total_excerpts`` evenly, with at
+        least one each. In an alphabetic script the automata take about 16 KB per excerpt.
         """
-        texts = reference_texts(labelled, excerpts, excerpt_length)
+        (languages,) = labelled.agg(F.count_distinct("lang")).first()
+        share = max(total_excerpts // max(languages, 1), 1)
+        texts = reference_texts(labelled, min(excerpts, share), excerpt_length)
         references = _letters_only(pa.array(texts.values(), pa.string()))
         references = references.cast(pa.binary()).to_pylist()
         bits = np.log2([len(reference) for reference in references]) + _LENGTH_BITS

@@ -7,9 +7,10 @@ import pyarrow as pa
 
 from echofall.llm.text_arrays import byte_lengths
 
-# Texts are parsed in stretches of this many bytes, thousands side by side. A phrase ends with its
-# stretch, which costs every reference the same.
-STRETCH_BYTES = 512
+# Texts are parsed in stretches of this many bytes, thousands side by side. The state in which a
+# stretch begins is guessed from the bytes just before it, and checked afterwards.
+_STRETCH_BYTES = 512
+_LEAD_IN_BYTES = 64
 
 
 def _transitions(reference: bytes) -> list[dict[int, int]]:
@@ -60,25 +61,58 @@ def build_parser(reference: bytes) -> tuple[np.ndarray, np.ndarray]:
     return columns, np.where(targets > 0, targets, targets[0]).ravel()
 
 
+def _parse_side_by_side(steps: list[np.ndarray], states: np.ndarray, parser: tuple) -> np.ndarray:
+    """Advance the states by one byte each per step, and return how many phrases each has begun."""
+    columns, moves = parser
+    counts = np.zeros_like(states)
+    for next_bytes in steps:
+        move = moves.take(states[: len(next_bytes)] + columns.take(next_bytes))
+        counts[: len(move)] += move & 1
+        states[: len(move)] = move >> 1
+    return counts
+
+
+def _parse_alone(stretch: np.ndarray, state: int, parser: tuple) -> tuple[int, int]:
+    """The state after one stretch, and how many phrases began in it."""
+    columns, moves, count = parser[0], memoryview(parser[1]), 0
+    for column in columns.take(stretch).tolist():
+        move = moves[state + column]
+        state, count = move >> 1, count + (move & 1)
+    return state, count
+
+
 def count_phrases(texts: pa.Array, parsers: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each text and parser, how many longest matches it takes to cover the whole text."""
+    """For each text and parser, how many longest matches it takes to cover the whole text.
+
+    Two greedy parses soon fall into step, so the guess at a stretch's state is nearly always the
+    state in which the stretch before it ends. Where it is not, the stretch is parsed again.
+    """
     content = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
     lengths = byte_lengths(texts)
-    stretches = -(-lengths // STRETCH_BYTES)
+    stretches = -(-lengths // _STRETCH_BYTES)
     rows = np.repeat(np.arange(len(texts)), stretches)
-    offsets = (np.arange(len(rows)) - (np.cumsum(stretches) - stretches)[rows]) * STRETCH_BYTES
-    remaining = lengths[rows] - offsets
-    longest_first = np.argsort(-remaining)
-    starts = ((np.cumsum(lengths) - lengths)[rows] + offsets)[longest_first]
-    unfinished = np.searchsorted(-remaining[longest_first], -np.arange(STRETCH_BYTES))
-    steps = [content[step:].take(starts[:n]) for step, n in enumerate(unfinished) if n]
+    offsets = (np.arange(len(rows)) - (np.cumsum(stretches) - stretches)[rows]) * _STRETCH_BYTES
+    starts = (np.cumsum(lengths) - lengths)[rows] + offsets
+    sizes = np.minimum(lengths[rows] - offsets, _STRETCH_BYTES)
+    longest_first = np.argsort(-sizes)
+    in_text_order, sorted_starts = np.argsort(longest_first), starts[longest_first]
+    unfinished = np.searchsorted(-sizes[longest_first], -np.arange(_STRETCH_BYTES))
+    steps = [content[step:].take(sorted_starts[:n]) for step, n in enumerate(unfinished) if n]
+    later, continues = np.flatnonzero(offsets), np.append(offsets > 0, False)
+    lead_ins = [content.take(starts[later] - back) for back in range(_LEAD_IN_BYTES, 0, -1)]
 
     phrases = np.zeros((len(texts), len(parsers)))
-    for number, (columns, moves) in enumerate(parsers):
-        states, counts = np.zeros((2, len(rows)), np.int32)
-        for next_bytes in steps:
-            move = moves.take(states[: len(next_bytes)] + columns.take(next_bytes))
-            counts[: len(move)] += move & 1
-            states = move >> 1
-        phrases[:, number] = np.bincount(rows[longest_first], counts, len(texts))
+    for number, parser in enumerate(parsers):
+        entries, guesses = np.zeros(len(rows), np.int32), np.zeros(len(later), np.int32)
+        _parse_side_by_side(lead_ins, guesses, parser)
+        entries[later] = guesses
+        states = entries[longest_first]
+        counts = _parse_side_by_side(steps, states, parser)[in_text_order]
+        exits = states[in_text_order]
+        for at in later[guesses != exits[later - 1]].tolist():
+            while continues[at] and entries[at] != exits[at - 1]:
+                entries[at], stretch = exits[at - 1], content[starts[at] :][: sizes[at]]
+                exits[at], counts[at] = _parse_alone(stretch, int(entries[at]), parser)
+                at += 1
+        phrases[:, number] = np.bincount(rows, counts, len(texts))
     return phrases
