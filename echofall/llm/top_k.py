@@ -25,7 +25,7 @@ from echofall.storage.scratch import scratch_folder
 QUERIES_PER_BLOCK = 8192
 
 _BIN_BITS = 9
-_SCORE_BITS = 62
+_SCORE_BITS = 64
 _EXACT_DOUBLE_BITS = 53
 _SCORES_PER_TILE = 400_000
 _RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
@@ -47,6 +47,7 @@ class _Search:
 
     queries: Broadcast
     skip_own_id: bool
+    may_overflow: bool
     floors: np.ndarray
     wanted: np.ndarray
     bits: int
@@ -70,10 +71,15 @@ def _scores(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[np.n
         ids = batch["vec_id"].to_numpy()
         candidates = _matrix(batch["vector"], queries.shape[1], queries.dtype)
         for start in range(0, len(ids), step):
-            scores = (queries @ candidates[start : start + step].T).astype(np.int64)
-            counts = scores >= search.floors[:, None]
-            if search.skip_own_id:
-                counts &= query_ids[:, None] != ids[start : start + step]
+            tile = candidates[start : start + step].T
+            scores = (queries @ tile).astype(np.int64)
+            takes_part = not search.skip_own_id or query_ids[:, None] != ids[start : start + step]
+            if search.may_overflow:
+                # A sum that has wrapped around lies far from its estimate in doubles.
+                has_wrapped = np.abs(queries.astype(float) @ tile - scores) > 2.0**62
+                if (has_wrapped & takes_part).any():
+                    raise OverflowError("A score exceeds 64 bits; quantize with a smaller scale")
+            counts = (scores >= search.floors[:, None]) & takes_part
             numbers, places = np.nonzero(counts)
             yield numbers, ids[start + places], scores[counts]
 
@@ -81,9 +87,9 @@ def _scores(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[np.n
 def _histograms(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((len(search.floors), 2**_BIN_BITS), np.int64)
     for numbers, _, scores in _scores(batches, search):
-        heights = scores - search.floors[numbers]
-        cells = (numbers << _BIN_BITS) + (heights >> search.bin_bits)
-        np.add.at(counts.reshape(-1), cells[heights < 2**search.bits], 1)
+        bins = (scores - search.floors[numbers]).view(np.uint64) >> search.bin_bits
+        cells = (numbers << _BIN_BITS) + bins.view(np.int64)
+        np.add.at(counts.reshape(-1), cells[bins < 2 ** (search.bits - search.bin_bits)], 1)
     # A bin with enough of this task's own scores above it cannot hold the k-th.
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
     numbers, bins = np.nonzero((counts > 0) & (above < search.wanted[:, None]))
@@ -163,16 +169,15 @@ def top_k_search(
 
     Both inputs have ``vec_id`` and an integer ``vector``. Ties go to the smaller id. Rows with a
     null id, vector or component take no part, and a short vector counts as filled up with zeros.
-    Repeated rows are each a query or candidate of their own. Vectors so long that a score might not
-    fit 62 bits are an error.
+    Repeated rows are each a query or candidate of their own. Only a score between a query and one
+    of its candidates that does not fit a ``bigint`` is an error.
     """
     spark = candidates.sparkSession
     queries, query_width, query_length = _usable(queries)
     candidates, candidate_width, candidate_length = _usable(candidates)
     # No inner product exceeds the product of the lengths; the factor covers their rounding.
     bits = math.ceil(query_length * candidate_length * 1.000001).bit_length() + 1
-    if bits > _SCORE_BITS:
-        raise ValueError(f"Scores may need {bits} bits; quantize with a smaller scale")
+    bits, may_overflow = min(bits, _SCORE_BITS), bits > _SCORE_BITS
     dtype = np.float64 if bits <= _EXACT_DOUBLE_BITS else np.int64
 
     numbered, count = number_rows(queries, ["vec_id"], "number")
@@ -183,7 +188,7 @@ def top_k_search(
         vectors = _matrix(block["vector"].combine_chunks(), width, dtype)
         shared = spark.sparkContext.broadcast((block["vec_id"].to_numpy(), vectors))
         floors, wanted = np.full(len(vectors), -(2 ** (bits - 1))), np.full(len(vectors), k)
-        search = _Search(shared, skip_own_id, floors, wanted, bits)
+        search = _Search(shared, skip_own_id, may_overflow, floors, wanted, bits)
         _select(candidates, search, k).write.mode("append").parquet(results)
         shared.destroy()
     return spark.read.schema(_RESULT).parquet(results)

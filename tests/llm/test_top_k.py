@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import PythonException
 
 from echofall.llm.top_k import quantize, top_k_search
 from tests.llm.rows import frame, with_clashing_columns
@@ -46,9 +47,16 @@ def test_no_queries_or_no_candidates(spark):
     assert_like_sorting(spark, [(0, [1])], [(0, [1])], 5, skip_own_id=True)
 
 
-def test_scores_that_could_overflow_are_refused(spark):
+def test_huge_vectors_get_their_neighbours_while_their_scores_fit(spark):
+    huge = [(0, [2**40, 0]), (1, [0, 2**45]), (2, [2**23 - 1, 1]), (3, [-(2**23), -3])]
+    rows = [*huge, *((number, [number, -number]) for number in range(4, 9))]
+    for k in (2, 9):
+        assert_like_sorting(spark, rows, rows, k, skip_own_id=True)
+
+
+def test_scores_that_overflow_are_refused(spark):
     rows = frame(spark, [(0, [2**40])], SCHEMA)
-    with pytest.raises(ValueError, match="smaller scale"):
+    with pytest.raises(PythonException, match="smaller scale"):
         top_k_search(rows, rows, 1)
 
 
