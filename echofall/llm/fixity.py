@@ -12,10 +12,10 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import islice
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -35,6 +35,7 @@ _LEAVES = pa.schema(
         "length": pa.int64(),
         "digest": pa.string(),
         "is_readable": pa.bool_(),
+        "is_verified": pa.bool_(),
         "record_id": pa.string(),
         "target_uri": pa.string(),
     }
@@ -42,18 +43,32 @@ _LEAVES = pa.schema(
 _NODE = ["file_name", "offset"]
 
 
+def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for replica in (row for batch in batches for row in batch.to_pylist()):
+        file_system, root = open_file_system(replica["folder"])
+        entries = file_system.get_file_info(fs.FileSelector(root, recursive=True))
+        names = [entry.path[len(root) + 1 :] for entry in entries if entry.is_file]
+        columns = {name: pa.repeat(value, len(names)) for name, value in replica.items()}
+        yield pa.record_batch({**columns, "file_name": pa.array(names, pa.string())})
+
+
 def list_copies(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """``replica``, ``file_name`` and ``path`` of the WARC files below each replica's folder."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listings = []
-    for replica, folder in folders.items():
-        folder = files.qualified(spark, files.require(spark, folder, f"replica {replica}"))
-        name = F.substr("path", F.lit(len(folder) + 2))
-        listing = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-        listings.append(
-            listing.select(F.lit(replica).alias("replica"), name.alias("file_name"), "path")
-        )
-    return reduce(DataFrame.unionByName, listings)
+    """``replica``, ``file_name`` and ``path`` of the WARC files below each replica's folder.
+
+    Executors list them, empty ones included. Hidden files and folders are passed over.
+    """
+    paths = [
+        files.qualified(spark, files.require(spark, folder, f"replica {replica}"))
+        for replica, folder in folders.items()
+    ]
+    number = F.col("id").cast("int")
+    return (
+        spark.range(len(paths), numPartitions=len(paths))
+        .select(F.lit(list(folders))[number].alias("replica"), F.lit(paths)[number].alias("folder"))
+        .mapInArrow(_list_files, "replica string, folder string, file_name string")
+        .where(F.col("file_name").rlike(r"\.warc(\.gz)?\z") & ~F.col("file_name").rlike("(^|/)[._]"))
+        .select("replica", "file_name", F.concat_ws("/", "folder", "file_name").alias("path"))
+    )
 
 
 def _hash_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,29 +136,55 @@ class MerkleTrees:
         return suspects.join(differing(suspects), _NODE, "left_semi")
 
 
-def _true_records(disputed: DataFrame, replicas: Sequence[str]) -> DataFrame:
-    """The record that belongs at each disputed offset, and the replicas that have it there."""
+def _is_sound() -> Column:
+    """Whether a leaf is a record that its own digest does not contradict."""
+    return F.col("is_readable") & ~F.col("is_verified").eqNullSafe(False)
+
+
+def _true_records(disputed: DataFrame, leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
+    """The record that belongs at each disputed offset, and the replicas that have it there.
+
+    Where the evidence leaves that open, the row is ``undecided`` and names no replica.
+    """
+    flawless = (
+        leaves.groupBy("replica", "file_name")
+        .agg(F.bool_and(_is_sound()).alias("is_flawless"))
+        .groupBy("file_name")
+        .agg(F.collect_list(F.when(F.col("is_flawless"), F.col("replica"))).alias("flawless"))
+    )
     seniority = F.array_position(F.lit(list(replicas)), F.col("replica"))
     versions = (
-        disputed.where("is_readable")
-        .groupBy(*_NODE, "digest", "length", "record_id", "target_uri")
+        disputed.where(_is_sound())
+        .groupBy(*_NODE, "digest", "length", "is_verified", "record_id", "target_uri")
         .agg(
             F.sort_array(F.collect_list("replica")).alias("repair_from"),
             F.min(seniority).alias("seniority"),
         )
+        .join(flawless, "file_name")
     )
     # First a record settles on its offset, then an offset on its record.
-    for rivals in (["file_name", "digest"], _NODE):
-        strongest = Window.partitionBy(rivals).orderBy(-F.size("repair_from"), "seniority")
-        versions = versions.withColumn("rank", F.rank().over(strongest)).where("rank = 1")
-    return versions.drop("rank", "seniority")
+    holders, objectors = F.size("repair_from"), F.size(F.array_except("flawless", "repair_from"))
+    by_record = Window.partitionBy("file_name", "digest").orderBy(-holders, objectors, "seniority")
+    by_offset = Window.partitionBy(_NODE).orderBy(-holders, F.desc_nulls_last("is_verified"))
+    for rivals in (by_record, by_offset):
+        versions = versions.withColumn("rank", F.rank().over(rivals)).where("rank = 1")
+    record = F.struct("digest", "length", "record_id", "target_uri", "repair_from")
+    return (
+        versions.groupBy(_NODE)
+        .agg(
+            F.min_by(record, "seniority").alias("record"),
+            ((F.count("*") > 1) | F.bool_or(objectors > holders)).alias("undecided"),
+        )
+        .select(*_NODE, "record.*", "undecided")
+        .withColumn("repair_from", F.when(~F.col("undecided"), F.col("repair_from")))
+    )
 
 
 def _findings(trees: MerkleTrees, replicas: Sequence[str]) -> DataFrame:
     disputed = materialize(trees.disputed_leaves(len(replicas)), "disputed")
-    # Damage that all replicas share leaves their roots equal, but is still unreadable.
-    found = disputed.where("is_readable").unionByName(trees.leaves.where("not is_readable"))
-    expected = _true_records(disputed, replicas).select(
+    # Damage that all replicas share leaves their roots equal, but still shows in its own leaf.
+    found = disputed.where(_is_sound()).unionByName(trees.leaves.where(~_is_sound()))
+    expected = _true_records(disputed, trees.leaves, replicas).select(
         *_NODE, F.struct("*").alias("expected"), F.explode(F.lit(list(replicas))).alias("replica")
     )
     both = expected.join(
@@ -152,13 +193,15 @@ def _findings(trees: MerkleTrees, replicas: Sequence[str]) -> DataFrame:
     elsewhere = found.groupBy("replica", "file_name", "digest").agg(F.min("offset").alias("now_at"))
     problem = (
         F.when(~F.col("found.is_readable"), "unreadable")
+        .when(~F.col("found.is_verified"), "altered")
+        .when(F.col("expected.undecided"), "disputed")
         .when(F.col("now_at").isNotNull(), "moved")
         .when(F.col("found").isNull(), "missing")
         .when(F.col("expected").isNotNull(), "altered")
     )
     return (
         both.withColumn("digest", F.col("expected.digest"))
-        .where(~F.col("digest").eqNullSafe(F.col("found.digest")))
+        .where(F.col("expected.undecided") | ~F.col("digest").eqNullSafe(F.col("found.digest")))
         .join(elsewhere, ["replica", "file_name", "digest"], "left")
         .where(problem.isNotNull())
         .select(
@@ -178,12 +221,14 @@ class Audit:
     """What an audit found.
 
     ``copies`` has a row for each file in each replica: its ``root`` and its ``status``, which is
-    ``intact``, ``damaged`` or, if the file is absent or empty, ``missing``.
+    ``intact``, ``damaged``, ``disputed`` if that is its only kind of problem, or ``missing`` if the
+    file is absent or empty.
 
     ``findings`` has the ``replica``, ``file_name``, ``offset`` and ``length`` of each ``problem``:
     bytes that are ``unreadable``, or a record that is ``altered``, ``missing`` or ``moved`` to
     another offset. Where any replica has the true record, ``record_id`` and ``target_uri`` name it
-    and ``repair_from`` lists those replicas.
+    and ``repair_from`` lists those replicas. Where it cannot be told which is true, the record is
+    ``disputed`` in every replica, and none is named to repair from.
     """
 
     copies: DataFrame
@@ -195,8 +240,11 @@ def audit_replicas(
 ) -> Audit:
     """Compare the copies of each file, given as rows of ``replica``, ``file_name`` and ``path``.
 
-    Where readable versions of a record differ, the one that most replicas hold is true, and in a
-    tie that of the earliest in ``replicas``. One readable copy outweighs any number of lost ones.
+    A record that fails its own block digest is never true. Of other versions, the one that most
+    replicas hold is true, then one that has a digest; a tie beyond that is disputed. One sound
+    copy outweighs any number of lost or damaged ones. But a record is disputed if more flawless
+    copies lack it than hold it, for it may as well have been added.
+
     Rows with a null or of another replica are ignored, and of several paths for one copy the first
     in order counts.
     """
@@ -206,10 +254,13 @@ def audit_replicas(
     trees = MerkleTrees.build(listed, range_bytes, fanout)
     findings = materialize(_findings(trees, replicas), "findings")
 
-    problems = findings.groupBy("replica", "file_name").agg(F.count("*").alias("problems"))
+    problems = findings.groupBy("replica", "file_name").agg(
+        F.bool_and(F.col("problem") == "disputed").alias("only_disputed")
+    )
     status = (
         F.when(F.col("root").isNull(), "missing")
-        .when(F.col("problems").isNotNull(), "damaged")
+        .when(F.col("only_disputed"), "disputed")
+        .when(~F.col("only_disputed"), "damaged")
         .otherwise("intact")
     )
     verdicts = (

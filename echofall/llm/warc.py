@@ -5,13 +5,16 @@ Files are streamed, so neither a file nor a record has to fit in memory to be sc
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
 import re
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator
 from datetime import datetime
+from itertools import chain
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,7 +42,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _WARC_START, _GZIP_START = b"WARC/1.", b"\x1f\x8b\x08"
 
 _CHUNK_BYTES = 8 << 10
-_HEADER_BYTES = 64 << 10
+_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
 def _record(captured_at: datetime) -> Column:
@@ -88,32 +91,69 @@ def _field(header: bytes, name: bytes) -> str | None:
     return found[1].decode(errors="replace") if found else None
 
 
-def _compressed_record(stream: BinaryIO, offset: int) -> tuple[int, bytes] | None:
-    """The end and header of the record at an offset, if it is a sound gzip member."""
+def _block_length(header: bytes) -> int | None:
+    length = _field(header, b"Content-Length") or ""
+    return int(length) if re.fullmatch(r"[0-9]{1,18} *", length) else None
+
+
+def _matches_own_digest(header: bytes, rest: Iterator[bytes]) -> bool | None:
+    """Whether the block has the digest, in hex or base 32, that the header states; None if none."""
+    algorithm, _, stated = (_field(header, b"WARC-Block-Digest") or "").lower().partition(":")
+    algorithm, remaining = algorithm.replace("-", ""), _block_length(header)
+    if algorithm not in _DIGEST_ALGORITHMS or remaining is None:
+        return None
+    digest = hashlib.new(algorithm)
+    for chunk in rest:
+        digest.update(chunk[:remaining])
+        remaining = max(remaining - len(chunk), 0)
+    in_base_32 = base64.b32encode(digest.digest()).decode().lower().rstrip("=")
+    return stated.rstrip("= ") in (digest.hexdigest(), in_base_32)
+
+
+def _compressed_record(stream: BinaryIO, offset: int) -> tuple[int, bytes, bool | None] | None:
+    """End, header and verdict on the digest of the record at an offset, if it is a gzip member."""
     stream.seek(offset)
     inflater, head = zlib.decompressobj(zlib.MAX_WBITS | 16), b""
-    try:
+
+    def inflate() -> Iterator[bytes]:
         while not inflater.eof and (chunk := stream.read(_CHUNK_BYTES)):
-            head += inflater.decompress(chunk)[: _HEADER_BYTES - len(head)]
+            yield inflater.decompress(chunk)
+
+    try:
+        for chunk in inflate():
+            head += chunk
+            if _BLANK_LINE in head or not _WARC_START.startswith(head[: len(_WARC_START)]):
+                break
+        header, _, rest = head.partition(_BLANK_LINE)
+        is_verified = _matches_own_digest(header, chain([rest], inflate()))
+        deque(inflate(), maxlen=0)
     except zlib.error:
         return None
-    if not inflater.eof or not head.startswith(_WARC_START):
+    if not inflater.eof or not header.startswith(_WARC_START):
         return None
-    return stream.tell() - len(inflater.unused_data), head.partition(_BLANK_LINE)[0]
+    return stream.tell() - len(inflater.unused_data), header, is_verified
 
 
-def _plain_record(stream: BinaryIO, offset: int) -> tuple[int, bytes] | None:
-    """The end and header of the record at an offset, if it ends where its header says."""
+def _plain_record(stream: BinaryIO, offset: int) -> tuple[int, bytes, bool | None] | None:
+    """Like ``_compressed_record`` for a plain record that ends where its header says."""
+    size = stream.seek(0, io.SEEK_END)
     stream.seek(offset)
-    header = stream.read(_HEADER_BYTES).partition(_BLANK_LINE)[0]
-    length = _field(header, b"Content-Length") or ""
-    if not header.startswith(_WARC_START) or not re.fullmatch(r"[0-9]{1,12} *", length):
+    if stream.read(len(_WARC_START)) != _WARC_START:
+        return None
+    header_end = next(_places_of(stream, _BLANK_LINE, offset, size), offset)
+    header, start = b"".join(_chunks(stream, offset, header_end)), header_end + len(_BLANK_LINE)
+    length = _block_length(header)
+    if length is None or (end := start + length + len(_BLANK_LINE)) > size:
         return None
-    end = offset + len(header) + int(length) + 2 * len(_BLANK_LINE)
-    if end > stream.seek(0, io.SEEK_END):
+    if b"".join(_chunks(stream, start + length, end)) != _BLANK_LINE:
         return None
-    stream.seek(end - len(_BLANK_LINE))
-    return (end, header) if stream.read(len(_BLANK_LINE)) == _BLANK_LINE else None
+    return end, header, _matches_own_digest(header, _chunks(stream, start, end))
+
+
+def _chunks(stream: BinaryIO, start: int, end: int) -> Iterator[bytes]:
+    stream.seek(start)
+    for offset in range(start, end, _CHUNK_BYTES):
+        yield stream.read(min(_CHUNK_BYTES, end - offset))
 
 
 def _places_of(stream: BinaryIO, marker: bytes, start: int, end: int) -> Iterator[int]:
@@ -124,10 +164,9 @@ def _places_of(stream: BinaryIO, marker: bytes, start: int, end: int) -> Iterato
 
 
 def _digest(stream: BinaryIO, start: int, end: int) -> str:
-    stream.seek(start)
     digest = hashlib.sha256()
-    for offset in range(start, end, _CHUNK_BYTES):
-        digest.update(stream.read(min(_CHUNK_BYTES, end - offset)))
+    for chunk in _chunks(stream, start, end):
+        digest.update(chunk)
     return digest.hexdigest()
 
 
@@ -135,22 +174,25 @@ def scan_records(stream: BinaryIO, is_compressed: bool) -> Iterator[dict]:
     """Cut a file into its records and the unreadable stretches between them, leaving out no byte.
 
     Each has its ``offset``, ``length`` and the ``digest`` of its stored bytes, ``is_readable``, and
-    the ``record_id`` and ``target_uri`` of its header.
+    the ``record_id`` and ``target_uri`` of its header. ``is_verified`` says whether its block has
+    the digest that the header states, and is None if the header states none.
     """
     read: Callable = _compressed_record if is_compressed else _plain_record
     marker = _GZIP_START if is_compressed else _WARC_START
     offset, size = 0, stream.seek(0, io.SEEK_END)
     while offset < size:
         if record := read(stream, offset):
-            end, header = record
+            end, header, is_verified = record
         else:
             starts = _places_of(stream, marker, offset + 1, size)
-            end, header = next((start for start in starts if read(stream, start)), size), b""
+            end = next((start for start in starts if read(stream, start)), size)
+            header, is_verified = b"", None
         yield {
             "offset": offset,
             "length": end - offset,
             "digest": _digest(stream, offset, end),
             "is_readable": record is not None,
+            "is_verified": is_verified,
             "record_id": _field(header, b"WARC-Record-ID"),
             "target_uri": _field(header, b"WARC-Target-URI"),
         }

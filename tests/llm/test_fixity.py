@@ -1,7 +1,10 @@
 """WARC files hold their pages, and the audit finds exactly the damage that was planted."""
 
+import base64
 import gzip
+import hashlib
 import io
+import random
 from datetime import datetime
 
 import pytest
@@ -117,3 +120,71 @@ def test_a_short_list_of_files_is_still_hashed_by_many_tasks(spark, tmp_path):
         (tmp_path / f"{number}.warc").write_bytes(PLAIN[number])
     listed = list_copies(spark, {"only": str(tmp_path)}).dropDuplicates(["replica", "file_name"])
     assert len(MerkleTrees.build(listed).leaves.inputFiles()) > 1
+
+
+def sealed_record(number, extra_header=""):
+    """A record that states the digest of its block, the way crawlers do."""
+    body = prose(number, 90).encode()
+    digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    fields = f"\r\n{extra_header}WARC-Block-Digest: sha1:{digest}\r\n"
+    return plain_record(number, body).replace(b"\r\n", fields.encode(), 1)
+
+
+SEALED = [sealed_record(number) for number in range(30)]
+
+
+def audit_of(spark, folder, stored):
+    """The statuses by file, and the findings, for the records of each file in each replica."""
+    replicas = "abc"[: max(map(len, stored.values()))]
+    for name, copies in stored.items():
+        for replica, records in zip(replicas, copies):
+            (folder / replica).mkdir(exist_ok=True)
+            (folder / replica / name).write_bytes(b"".join(records))
+    copies = list_copies(spark, {replica: f"{folder}/{replica}" for replica in replicas})
+    result, statuses = audit_replicas(copies, replicas, range_bytes=4096, fanout=8), {}
+    for row in result.copies.sort("replica").collect():
+        statuses.setdefault(row.file_name, []).append(row.status)
+    findings = result.findings.select("file_name", "replica", "offset", "problem", "repair_from")
+    return statuses, sorted(map(tuple, findings.collect()))
+
+
+def test_of_two_copies_only_the_digest_can_tell_the_sound_one(spark, tmp_path):
+    stored = {
+        "sealed.warc": (flipped(SEALED, 0), SEALED),
+        "repacked.warc.gz": ([gzip.compress(flipped(SEALED, 0)[0])], [gzip.compress(SEALED[0])]),
+        "unsealed.warc": (flipped(PLAIN, 0), PLAIN),
+        "empty.warc": ([], []),
+    }
+    statuses, findings = audit_of(spark, tmp_path, stored)
+    assert statuses["sealed.warc"] == statuses["repacked.warc.gz"] == ["damaged", "intact"]
+    assert statuses["unsealed.warc"] == ["disputed"] * 2
+    assert statuses["empty.warc"] == ["missing"] * 2
+    assert findings == [
+        ("repacked.warc.gz", "a", 0, "altered", ["b"]),
+        ("sealed.warc", "a", 0, "altered", ["b"]),
+        *(("unsealed.warc", replica, 0, "disputed", None) for replica in "ab"),
+    ]
+
+
+def test_random_damage_is_what_a_flat_comparison_finds(spark, tmp_path):
+    draw, stored, expected = random.Random(0), {}, []
+    for name in (f"{number}.warc" for number in range(8)):
+        stored[name] = [SEALED] * 3
+        for replica, number in {(draw.randrange(3), draw.randrange(30)) for _ in range(30)}:
+            stored[name][replica] = flipped(stored[name][replica], number)
+        for number, record in enumerate(SEALED):
+            sound = [each for each, copy in zip("abc", stored[name]) if copy[number] == record]
+            finding = sum(map(len, SEALED[:number])), "altered", sound or None
+            expected += [(name, replica, *finding) for replica in "abc" if replica not in sound]
+    stored["longer.warc"] = (SEALED[:1], SEALED[:2], SEALED[:1])
+    expected += [("longer.warc", replica, len(SEALED[0]), "disputed", None) for replica in "abc"]
+    statuses, findings = audit_of(spark, tmp_path, stored)
+    assert findings == sorted(expected)
+    assert statuses["longer.warc"] == ["disputed"] * 3
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_header_of_any_length_is_read_to_its_end(pack):
+    content = pack(sealed_record(7, f"Note: {prose(0, 50_000)}\r\n"))
+    (found,) = scan_records(io.BytesIO(content), is_compressed=pack is gzip.compress)
+    assert (found["record_id"], found["is_verified"], found["length"]) == ("7", True, len(content))
