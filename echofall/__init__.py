@@ -8,11 +8,19 @@ from echofall.settings import (
     DEFAULT_RAIN,
     DEFAULT_SITE,
     OPERATIONAL_RAIN,
+    Publication,
     RainSettings,
     SiteSettings,
 )
 
-__all__ = ["DEFAULT_RAIN", "DEFAULT_SITE", "OPERATIONAL_RAIN", "RainSettings", "SiteSettings"]
+__all__ = [
+    "DEFAULT_RAIN",
+    "DEFAULT_SITE",
+    "OPERATIONAL_RAIN",
+    "Publication",
+    "RainSettings",
+    "SiteSettings",
+]
 __version__ = "0.1.0"
 
 # The few helpers that run in Python workers travel with their tasks, so executors need numpy and

@@ -23,10 +23,12 @@ _COMMANDS = {**FOLDER_JOBS, **JOBS}
 _OPTIONS = {
     "data_dir": ("--data", {"help": "folder of the input tables"}),
     "input_dir": ("--input", {"help": "folder with one subfolder of files per radar"}),
+    "list_path": ("--list", {"help": "text file with the path of a raw file on each line"}),
     "sites_path": ("--sites", {"help": "Parquet table of radar sites"}),
     "volume_date": ("--volume-date", {"type": date.fromisoformat, "help": "only this day"}),
     "levels_km": ("--levels-km", {"type": int, "nargs": "+"}),
     "interval": ("--interval", {"help": 'keep running, with a batch every e.g. "1 minute"'}),
+    "horizon": ("--horizon", {"help": 'ignore files older than the newest by e.g. "30 days"'}),
 }
 
 # The options that fill a ``Selection``, by its fields.
@@ -44,7 +46,8 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 
 def _add_defaulted(command: argparse.ArgumentParser, name: str, default: object) -> None:
     flag = "--" + name.replace("_", "-")
-    command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+    kind = {"action": "store_true"} if default is False else {"type": type(default)}
+    command.add_argument(flag, default=default, help="default: %(default)r", **kind)
 
 
 def build_parser() -> argparse.ArgumentParser:

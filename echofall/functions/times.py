@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,12 +23,6 @@ def floor_time(time: Column | str, step_minutes: int) -> Column:
     return F.window(as_column(time), f"{step_minutes} minutes")["start"]
 
 
-def falls_on(time: Column | str, day: date) -> Column:
-    """Whether a time lies within a day. As a range, this reaches the Parquet scan."""
-    time, start = as_column(time), F.lit(day.isoformat()).cast("timestamp_ntz")
-    return (start <= time) & (time < start + minutes(24 * 60))
-
-
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Exact seconds from ``start`` to ``end``, as a decimal with microseconds."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from echofall.plans import (
     archive,
+    consolidation,
     conversion,
+    file_lists,
     gate_store,
     gauge_store,
     gauges,
@@ -59,6 +61,7 @@ _ALL = (
     rays.stack_sweeps,
     rays.attenuation_correction,
     archive.gate_archive_publish,
+    consolidation.consolidated_archive,
     archive.archive_integrity,
     archive.sweep_quality,
     archive.gate_filter_audit,
@@ -85,9 +88,11 @@ _ALL = (
     maps.catchment_rainfall,
     maps.map_tile_pyramid,
     maps.rain_contours,
+    maps.rain_map_images,
     vertical.column_products,
     vertical.constant_height_slice,
     vertical.vertical_profile,
+    vertical.profile_corrected_rainfall,
     quality.convective_stratiform_rain,
     quality.clutter_map,
     quality.despeckled_rainfall,
@@ -129,6 +134,7 @@ FOLDER_JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         conversion.convert_folder,
+        file_lists.deliver_file_list,
         rainfall.rainfall_from_netcdf,
         ingest.watch_folder,
         retention.thin_archive,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Compact rows grow about a hundredfold when they are expanded, so this much is enough for a task.
@@ -14,6 +14,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks should share work whose size the rows do not show, such as opening files."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def task_count(compact: DataFrame) -> int:
     """How many tasks should expand these rows: at least all cores, at most the shuffle width.
 

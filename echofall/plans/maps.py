@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from echofall.operators import accumulation
 from echofall.operators.catchments import rain_over_catchments
 from echofall.operators.contours import class_outlines
+from echofall.operators.geolocation import has_gates
+from echofall.operators.rendering import draw_sweeps
 from echofall.operators.resampling import tile_pyramid
+from echofall.operators.surface import as_points, of_sweeps
 from echofall.plans.inputs import Archive
 from echofall.settings import OPERATIONAL_RAIN, RainSettings
+from echofall.sinks.images import read_image_classes, write_images
 from echofall.sinks.outlines import write_outlines
 from echofall.sources.selection import Tables
-from echofall.storage.scratch import output_folder
+from echofall.storage.scratch import materialize, output_folder
 
 
 def rain_grid(
@@ -88,3 +92,24 @@ def rain_contours(
     """Trace the intensity classes of each ten-minute mosaic as GeoJSON polygons, for overlays."""
     outlines = class_outlines(Archive(spark, data_dir, settings).mosaic())
     return write_outlines(outlines, f"{output_folder(spark, output_dir)}/contours")
+
+
+def rain_map_images(
+    spark: SparkSession,
+    data_dir: Tables,
+    output_dir: str | None = None,
+    settings: RainSettings = OPERATIONAL_RAIN,
+    size: int = 256,
+) -> DataFrame:
+    """Draw every scan's rain as a PNG map around its radar, coloured by intensity class.
+
+    An image is ``size`` pixels wide and spans the radar's range. Returns, from the written files,
+    the number of pixels of each class in each image, and their mean place.
+    """
+    if size < 1:
+        raise ValueError(f"An image cannot be {size} pixels wide")
+    archive, folder = Archive(spark, data_dir), f"{output_folder(spark, output_dir)}/images"
+    sweeps = materialize(of_sweeps(archive.sweeps, archive.chosen).where(has_gates()), "drawn")
+    points = of_sweeps(as_points(archive.gates, settings), sweeps)
+    write_images(draw_sweeps(sweeps, points, size), folder)
+    return read_image_classes(spark, folder)

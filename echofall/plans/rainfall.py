@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echofall.columns import CATEGORY, SWEEP_KEY
+from echofall.columns import CATEGORY, DBZ, RATE, SWEEP_KEY
 from echofall.operators import export_requests
 from echofall.operators.statistics import rank_classes, volume_report
 from echofall.operators.surface import estimate_rainfall, with_altitude
@@ -22,10 +22,11 @@ from echofall.settings import (
     RainSettings,
     SiteSettings,
 )
-from echofall.sinks import documents
+from echofall.sinks import documents, json_lines
 from echofall.sinks.csv_files import write_rainfall_csv, write_summary_csv
 from echofall.sinks.named_files import in_site_folder
 from echofall.sinks.parquet import write_by_date, write_run_record, write_table
+from echofall.sinks.totals import Totals
 from echofall.sources.netcdf import read_netcdf_volumes
 from echofall.sources.selection import Tables, as_selection
 from echofall.storage.scratch import materialize, output_folder
@@ -60,14 +61,28 @@ def lowest_sweep(spark: SparkSession, data_dir: Tables) -> DataFrame:
     )
 
 
+def _run_totals() -> Totals:
+    ranged = (DBZ, RATE, "altitude", "latitude", "longitude")
+    return Totals(
+        F.count("*").alias("points"),
+        F.avg(RATE).alias(f"mean_{RATE}"),
+        *(F.min(name).alias(f"min_{name}") for name in ranged),
+        *(F.max(name).alias(f"max_{name}") for name in ranged),
+    )
+
+
 def _write_rainfall(archive: Archive, folder: str) -> DataFrame:
-    path = f"{folder}/rainfall.parquet"
-    stored = write_by_date(archive.rainfall(), path)
+    path, totals = f"{folder}/rainfall.parquet", _run_totals()
+    stored = write_by_date(archive.rainfall(), path, totals=totals)
     sites = archive.at_site(archive.sweeps.select("site_id").distinct())
     selection = as_selection(archive.data_dir).conditions()
     if write_table(sites, f"{folder}/rainfall_sites.parquet").isEmpty():
         log.warning("No volume matches the selection %s, so %s is empty", selection, path)
-    facts = {"sweep_selection": SWEEP_RULE, "fallback_site": asdict(DEFAULT_SITE)}
+    facts = {
+        "sweep_selection": SWEEP_RULE,
+        "fallback_site": asdict(DEFAULT_SITE),
+        "totals": totals.values(),
+    }
     write_run_record(archive.spark, path, selection=selection, **asdict(archive.settings), **facts)
     return stored
 
@@ -99,7 +114,7 @@ def rainfall_table(
     """Write the rain rate and intensity class of each valid gate of every volume's lowest sweep.
 
     ``rainfall_sites.parquet`` beside the table has the position, altitude and range of each radar
-    as they were used.
+    as they were used. The table's ``_run.json`` has the settings, point count and value ranges.
     """
     return _write_rainfall(Archive(spark, data_dir, settings), output_folder(spark, output_dir))
 
@@ -178,13 +193,15 @@ def export_json(
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
     format_type: str = DEFAULT_FORMAT,
+    lines: bool = False,
 ) -> str:
-    """Write one document per volume with points, and return the folder that holds them."""
+    """Write one document per volume with points, or JSON ``lines``, and return their folder."""
     format_type = documents.effective_format(format_type)
     archive = Archive(spark, data_dir, settings)
     points = with_altitude(archive.at_site(archive.points()))
     folder = f"{output_folder(spark, output_dir)}/{format_type}"
-    documents.write_documents(points.withColumns(settings_columns(settings)), folder, format_type)
+    write = json_lines.write_lines if lines else documents.write_documents
+    write(points.withColumns(settings_columns(settings)), folder, format_type)
     return folder
 
 
@@ -193,9 +210,14 @@ def records_json_export(
     data_dir: Tables,
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
+    lines: bool = False,
 ) -> DataFrame:
-    """Export each volume's points as a JSON document of records, for web applications."""
-    return documents.read_records(spark, export_json(spark, data_dir, output_dir, settings))
+    """Export each volume's points as a JSON document of records, for web applications.
+
+    With ``lines``, each record is a line of its own instead, which suits readers of large volumes.
+    """
+    folder = export_json(spark, data_dir, output_dir, settings, "records", lines)
+    return (json_lines.read_record_lines if lines else documents.read_records)(spark, folder)
 
 
 def geojson_export(
@@ -203,10 +225,14 @@ def geojson_export(
     data_dir: Tables,
     output_dir: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
+    lines: bool = False,
 ) -> DataFrame:
-    """Export each volume's points as a GeoJSON feature collection, for maps."""
-    folder = export_json(spark, data_dir, output_dir, settings, "geojson")
-    return documents.read_features(spark, folder)
+    """Export each volume's points as a GeoJSON feature collection, for maps.
+
+    With ``lines``, each feature is a line of its own instead, which suits readers of large volumes.
+    """
+    folder = export_json(spark, data_dir, output_dir, settings, "geojson", lines)
+    return (json_lines.read_feature_lines if lines else documents.read_features)(spark, folder)
 
 
 def summary_json_export(

@@ -1,101 +1,94 @@
 """Thinning the aged days of a stored gate table down to the sweeps that rainfall needs.
 
-A run first writes the kept gates and the counts of the others into ``_thinning/`` inside the table,
-where they appear in one step. Only then does it swap the days' folders, so the next run can finish
-what a stopped one left. A table has one writer at a time, and a stopped run must be finished before
-its days are published again.
-
-Nothing is deleted. The full days leave the table for ``_replaced/`` beside it, and their storage is
-free once its owner clears that folder.
+A run is one swap, which exchanges the days and adds the counts of their removed gates to
+``removed_gates.parquet`` beside the table. Nothing is deleted. The full days leave the table for
+``_replaced/`` beside it, and their storage is free once its owner clears that folder.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echofall.columns import REFLECTIVITY_MOMENT, SWEEP_KEY
-from echofall.operators.gate_tables import PUBLISHED, daily_extents
+from echofall.operators.gate_tables import daily_extents
 from echofall.operators.surface import lowest_sweeps, of_sweeps, reflectivity_only
-from echofall.sinks.parquet import GATE_PARTITIONS, read_gate_table, write_gate_table, write_table
+from echofall.sinks import archive as published
+from echofall.sinks.parquet import GATE_PARTITIONS, described, read_gate_table, write_gate_table
 from echofall.sources.tables import read_table
 from echofall.storage import files
+from echofall.storage.catalog import Declaration, register_table
+from echofall.storage.partitions import PartitionedTable
+from echofall.storage.scratch import materialize
+from echofall.storage.swap import Swap, swapping
 
 log = logging.getLogger(__name__)
 
 MAX_AGE_DAYS = 90
 
 _KEY = ["site_id", *GATE_PARTITIONS]
-_REMOVED_SCHEMA = "site_id string, volume_date date, moment string, removed_gates bigint"
+_REMOVED = PartitionedTable(
+    "removed_gates", "site_id string, volume_date date, moment string, removed_gates bigint"
+)
 _DAY = "volume_date="
-_RUNS = "_thinning"
 # The mark lies in a day's own folder, so a day that is published anew is thinned anew.
 _THINNED = "_thinned.json"
 
 
-def _days_due(spark: SparkSession, table: str, cutoff: date) -> list[date]:
-    names = files.list_names(spark, table, _DAY)
+def _days_due(spark: SparkSession, path: str, cutoff: date) -> list[date]:
+    names = files.list_names(spark, path, _DAY)
     days = (date.fromisoformat(name.removeprefix(_DAY)) for name in names)
     aged = (day for day in days if day < cutoff)
-    return [day for day in aged if not files.exists(spark, f"{table}/{_DAY}{day}/{_THINNED}")]
-
-
-def _prepare_run(table: str, sweeps: DataFrame, days: list[date]) -> None:
-    """Store the counts of the gates that go, and what stays of the days that lose any."""
-    spark, volume_date = sweeps.sparkSession, F.col("volume_date")
-    draft = f"{files.make_temporary_folder(spark, table, '_draft')}/run"
-    gates = read_gate_table(spark, table).where(volume_date.isin(days))
+    return [day for day in aged if not files.exists(spark, f"{path}/{_DAY}{day}/{_THINNED}")]
+
+
+def _rewrite_days(swap: Swap, table: str, chosen: DataFrame, days: list[date]) -> None:
+    """Replace days by their gates of the chosen sweeps, in the table's own columns and buckets."""
+    spark, path = swap.spark, f"{swap.folder}/{table}"
+    declared = Declaration.of(spark, path)
+    gates = declared.read(spark, path) if declared else read_gate_table(spark, path)
+    kept = of_sweeps(reflectivity_only(gates.where(F.col("volume_date").isin(days))), chosen)
+    if declared:
+        kept = published.with_file_columns(kept, declared.buckets)
+        kept = kept.hint("rebalance", *published.FILE_COLUMNS)
+        declared.write(kept.select(*map(described, gates.columns)), swap.draft(table))
+    else:
+        write_gate_table(kept.hint("rebalance", *GATE_PARTITIONS), swap.draft(table))
+    swap.retire(f"{table}/{_DAY}{day}" for day in days)
+
+
+def _thin_days(swap: Swap, table: str, sweeps: DataFrame, days: list[date]) -> None:
+    """Count the gates that go, rewrite the days that lose any, and mark all that remain."""
+    spark = swap.spark
     chosen = lowest_sweeps(sweeps).select(*SWEEP_KEY, F.lit(REFLECTIVITY_MOMENT).alias("moment"))
-    removed = (
-        gates.groupBy(*SWEEP_KEY, *GATE_PARTITIONS)
+    removed = materialize(
+        read_gate_table(spark, f"{swap.folder}/{table}")
+        .where(F.col("volume_date").isin(days))
+        .groupBy(*SWEEP_KEY, *GATE_PARTITIONS)
         .count()
         .join(chosen, chosen.columns, "anti")
         .groupBy(*_KEY)
-        .agg(F.sum("count").alias("removed_gates"))
+        .agg(F.sum("count").alias("removed_gates")),
+        "removed-gates",
     )
-    removed = write_table(removed, f"{draft}/removed")
-    changed = [day for (day,) in removed.select(volume_date).distinct().collect()]
-    kept = of_sweeps(reflectivity_only(gates.where(volume_date.isin(changed))), chosen)
-    write_gate_table(kept.hint("rebalance", *GATE_PARTITIONS), f"{draft}/kept")
-    plan = {"checked": list(map(str, days)), "changed": sorted(map(str, changed))}
-    files.write_json(spark, f"{draft}/days.json", plan)
-    files.move(spark, draft, f"{table}/{_RUNS}/run-{uuid.uuid4().hex}")
-
-
-def _swap_days(spark: SparkSession, table: str, name: str) -> None:
-    """Put a prepared run's days into the table. Every step may be repeated."""
-    run, replaced = f"{table}/{_RUNS}/{name}", f"{table.rpartition('/')[0]}/_replaced/{name}"
-    plan = files.read_json(spark, f"{run}/days.json")
-    for day in (_DAY + day for day in plan["changed"]):
-        if not files.exists(spark, f"{replaced}/{day}"):
-            files.move(spark, f"{table}/{day}", f"{replaced}/{day}")
-        if files.exists(spark, f"{run}/kept/{day}"):
-            files.move(spark, f"{run}/kept/{day}", f"{table}/{day}")
-    for day in (_DAY + day for day in plan["checked"]):
-        if files.exists(spark, f"{table}/{day}"):
-            files.write_json(spark, f"{table}/{day}/{_THINNED}", {"run": name})
-    files.write_json(spark, f"{run}/finished.json", {"replaced": replaced})
-    log.info("Thinned %d days, whose full copies are now in %s", len(plan["changed"]), replaced)
-
-
-def _finish_runs(spark: SparkSession, table: str) -> None:
-    for name in files.list_names(spark, f"{table}/{_RUNS}"):
-        if not files.exists(spark, f"{table}/{_RUNS}/{name}/finished.json"):
-            _swap_days(spark, table, name)
-
-
-def _account(spark: SparkSession, table: str, cutoff: date | None) -> DataFrame:
-    runs = files.list_names(spark, f"{table}/{_RUNS}")
-    counts = [f"{table}/{_RUNS}/{name}/removed" for name in runs]
-    removed = spark.read.schema(_REMOVED_SCHEMA).parquet(*counts)
+    _REMOVED.append(swap, removed)
+    changed = [day for (day,) in removed.select("volume_date").distinct().collect()]
+    _rewrite_days(swap, table, chosen, changed)
+    for day in days:
+        drafted = swap.draft(f"{table}/{_DAY}{day}")
+        if day not in changed or files.exists(spark, drafted):
+            files.write_json(spark, f"{drafted}/{_THINNED}", {"lost_gates": day in changed})
+    log.info("Thinning %d days, whose full copies go to %s/_replaced", len(changed), swap.folder)
+
+
+def _account(gates: DataFrame, removed: DataFrame, cutoff: date | None) -> DataFrame:
     totals = ("removed_gates", "sweeps", "gates", "valid_gates")
     is_aged = F.col("volume_date") < cutoff if cutoff else F.lit(False)
     return (
-        daily_extents(read_gate_table(spark, table))
+        daily_extents(gates)
         .unionByName(removed, allowMissingColumns=True)
         .groupBy(*_KEY)
         .agg(
@@ -118,13 +111,14 @@ def thin_gate_table(path: str, sweeps: DataFrame, max_age_days: int = MAX_AGE_DA
     if max_age_days < 0:
         raise ValueError(f"max_age_days must not be negative, but is {max_age_days}")
     spark = sweeps.sparkSession
-    table = files.qualified(spark, files.require(spark, path, "gate table"))
+    folder, _, table = files.qualified(spark, path).rpartition("/")
     (cutoff,) = sweeps.agg(F.date_sub(F.to_date(F.max("volume_time")), max_age_days)).first()
-    _finish_runs(spark, table)
-    if cutoff and (days := _days_due(spark, table, cutoff)):
-        _prepare_run(table, sweeps, days)
-        _finish_runs(spark, table)
-    return _account(spark, table, cutoff)
+    with swapping(spark, folder) as swap:
+        files.require(spark, path, "gate table")
+        if cutoff and (days := _days_due(spark, path, cutoff)):
+            _thin_days(swap, table, sweeps, days)
+    register_table(spark, path)
+    return _account(read_gate_table(spark, path), _REMOVED.read(spark, folder), cutoff)
 
 
 def thin_archive(
@@ -132,7 +126,8 @@ def thin_archive(
 ) -> DataFrame:
     """Thin the aged volumes of a published archive down to their lowest reflectivity sweep.
 
-    The folders are those that ``gate_archive_publish`` was given.
+    The archive lies in ``output_dir``. The sweeps of ``data_dir`` decide what stays, so that folder
+    must list all of the archive's sweeps, as the archive's own does.
     """
-    table = f"{output_dir}/archive/table={PUBLISHED}"
-    return thin_gate_table(table, read_table(spark, data_dir, "sweeps"), max_age_days)
+    sweeps = read_table(spark, data_dir, "sweeps")
+    return thin_gate_table(f"{output_dir}/{published.GATES}", sweeps, max_age_days)

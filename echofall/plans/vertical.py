@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from echofall.operators import vertical
+from echofall.operators.height_profiles import correct_for_height, measure_profiles
 from echofall.plans.inputs import Archive
-from echofall.settings import DEFAULT_RAIN
+from echofall.settings import DEFAULT_RAIN, OPERATIONAL_RAIN, RainSettings
+from echofall.sinks.parquet import write_table
 from echofall.sources.selection import Tables
+from echofall.storage.scratch import output_folder
 
 
 def _echoes(spark: SparkSession, data_dir: Tables) -> DataFrame:
@@ -33,3 +36,19 @@ def vertical_profile(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Show each radar's frequency of reflectivity by height, where the melting layer stands out."""
     archive = Archive(spark, data_dir)
     return vertical.frequency_by_height(archive.gates, archive.sweeps, DEFAULT_RAIN)
+
+
+def profile_corrected_rainfall(
+    spark: SparkSession,
+    data_dir: Tables,
+    output_dir: str | None = None,
+    settings: RainSettings = OPERATIONAL_RAIN,
+) -> DataFrame:
+    """Bring the rain of high points down to ground level, by each radar's profile of the day.
+
+    The measured profiles are stored as ``height_profiles.parquet``.
+    """
+    archive = Archive(spark, data_dir, settings)
+    path = f"{output_folder(spark, output_dir)}/height_profiles.parquet"
+    profiles = write_table(measure_profiles(archive.points(), _echoes(spark, data_dir)), path)
+    return correct_for_height(archive.points(), archive.chosen, profiles, settings.relation)

@@ -50,6 +50,19 @@ class SiteSettings:
     max_range_km: float = 250.0
 
 
+@dataclass(frozen=True)
+class Publication:
+    """How an archive is published: its tables' names in SQL, who made it, and its gates' buckets.
+
+    The prefix may begin with a database. A day has a file per moment and bucket, and a join has a
+    task per bucket. With 0, an archive keeps its buckets, and a new one gets one for each core.
+    """
+
+    table_prefix: str = "radar"
+    institution: str = ""
+    buckets: int = 0
+
+
 DEFAULT_SITE = SiteSettings()
 
 # Live products and export orders start from the wide band; archive products use the monsoon tuning.

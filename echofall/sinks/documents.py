@@ -18,31 +18,49 @@ from echofall.functions.reflectivity import INTENSITY_CLASSES
 from echofall.functions.times import iso_seconds
 from echofall.operators.statistics import heaviest_first
 from echofall.operators.surface import RAINFALL_COLUMNS, RAINFALL_SCHEMA
+from echofall.settings import DEFAULT_FORMAT, JSON_FORMATS
 from echofall.sinks.csv_files import EXPORT_DECIMALS
 from echofall.sinks.named_files import volume_file_name, write_named_files
 from echofall.sinks.parquet import created_now
-from echofall.settings import DEFAULT_FORMAT, JSON_FORMATS
 
 SAMPLE_POINTS = 10
 ELEVATION_DECIMALS = 2
 
 _TITLE = "Weather radar rainfall (lowest elevation)"
 
-_METADATA = """metadata struct<
+# The columns of a point that go into its document's metadata.
+METADATA_COLUMNS = [
+    *SWEEP_KEY,
+    *("lat", "lon", "elevation_angle", "zr_relation", "min_reflectivity", "max_reflectivity"),
+]
+METADATA_SCHEMA = """metadata struct<
     title: string, description: string, request_id: bigint, site_id: string,
     volume_time: timestamp_ntz, radar_location: struct<latitude: double, longitude: double>,
     elevation_angle: double, sweep_number: int, zr_relation: string, min_reflectivity: double,
     max_reflectivity: double, total_points: bigint, created: string>"""
 _RECORD = f"struct<{RAINFALL_SCHEMA}>"
+_FEATURE_PROPERTIES = {
+    DBZ: "double",
+    RATE: "double",
+    "intensity_category": "string",
+    "elevation_angle": "double",
+    "sweep_number": "int",
+    "timestamp": "string",
+}
+
+
+def feature_type(*more_properties: str) -> str:
+    """The type of a point's GeoJSON feature, which may have more properties."""
+    usual = (f"{name}: {kind}" for name, kind in _FEATURE_PROPERTIES.items())
+    return f"""struct<
+        type: string, geometry: struct<type: string, coordinates: array<double>>,
+        properties: struct<{", ".join([*usual, *more_properties])}>>"""
+
+
 DOCUMENT_SCHEMAS = {
-    "records": f"{_METADATA}, data array<{_RECORD}>",
-    "geojson": f"""type string, {_METADATA}, features array<struct<
-        type: string,
-        geometry: struct<type: string, coordinates: array<double>>,
-        properties: struct<
-            reflectivity_dbz: double, rainfall_rate_mm_hr: double, intensity_category: string,
-            elevation_angle: double, sweep_number: int, timestamp: string>>>""",
-    "summary": f"""{_METADATA},
+    "records": f"{METADATA_SCHEMA}, data array<{_RECORD}>",
+    "geojson": f"type string, {METADATA_SCHEMA}, features array<{feature_type()}>",
+    "summary": f"""{METADATA_SCHEMA},
         statistics struct<
             reflectivity: struct<min_dbz: double, max_dbz: double, mean_dbz: double>,
             rainfall: struct<min_mm_hr: double, max_mm_hr: double, mean_mm_hr: double>>,
@@ -102,7 +120,8 @@ def _field(name: str, rounded: Sequence[str] = ()) -> Column:
     return F.col(name)
 
 
-def _metadata(layout: DocumentLayout, total: str = "total") -> Column:
+def metadata(layout: DocumentLayout = ONE_PER_VOLUME, total: str = "total") -> Column:
+    """The metadata of a point's document, given the column with its number of points."""
     description = F.format_string(
         "Surface rain rates from the lowest sweep, by the %s Z-R relation", "zr_relation"
     )
@@ -123,14 +142,14 @@ def _metadata(layout: DocumentLayout, total: str = "total") -> Column:
     ).alias("metadata")
 
 
-def _records(points: DataFrame, layout: DocumentLayout, name: Column) -> DataFrame:
+def record(*more_fields: str) -> Column:
+    """A point as a rounded record."""
     rounded = ("latitude", "longitude", DBZ, RATE)
-    record = F.struct(*(_field(column, rounded) for column in RAINFALL_COLUMNS))
-    head = F.struct(_metadata(layout))
-    return collection_lines(points, layout.key, heaviest_first(), name, head, "data", record)
+    return F.struct(*(_field(column, rounded) for column in (*RAINFALL_COLUMNS, *more_fields)))
 
 
-def _geojson(points: DataFrame, layout: DocumentLayout, name: Column) -> DataFrame:
+def feature(*more_properties: str) -> Column:
+    """A point as a GeoJSON feature."""
     geometry = F.struct(
         F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates")
     )
@@ -140,12 +159,21 @@ def _geojson(points: DataFrame, layout: DocumentLayout, name: Column) -> DataFra
         round_half_even("elevation_angle", ELEVATION_DECIMALS).alias("elevation_angle"),
         "sweep_number",
         iso_seconds("timestamp").alias("timestamp"),
+        *map(_field, more_properties),
     )
-    feature = F.struct(
+    return F.struct(
         F.lit("Feature").alias("type"), geometry.alias("geometry"), properties.alias("properties")
     )
-    head = F.struct(F.lit("FeatureCollection").alias("type"), _metadata(layout))
-    return collection_lines(points, layout.key, heaviest_first(), name, head, "features", feature)
+
+
+def _records(points: DataFrame, layout: DocumentLayout, name: Column) -> DataFrame:
+    head = F.struct(metadata(layout))
+    return collection_lines(points, layout.key, heaviest_first(), name, head, "data", record())
+
+
+def _geojson(points: DataFrame, layout: DocumentLayout, name: Column) -> DataFrame:
+    head = F.struct(F.lit("FeatureCollection").alias("type"), metadata(layout))
+    return collection_lines(points, layout.key, heaviest_first(), name, head, "features", feature())
 
 
 def _summary(points: DataFrame, layout: DocumentLayout, name: Column) -> DataFrame:
@@ -168,12 +196,12 @@ def _summary(points: DataFrame, layout: DocumentLayout, name: Column) -> DataFra
 
     by_class = F.map_from_arrays(F.lit(list(INTENSITY_CLASSES)), "counts")
     head = F.struct(
-        _metadata(layout, total="points"),
+        metadata(layout, total="points"),
         F.struct("reflectivity", "rainfall").alias("statistics"),
         F.map_filter(by_class, lambda _, count: count > 0).alias("intensity_distribution"),
     )
-    record = F.struct(*map(_field, RAINFALL_COLUMNS))
-    return collection_lines(sample, layout.key, heaviest_first(), name, head, "sample_data", record)
+    exact = F.struct(*map(_field, RAINFALL_COLUMNS))
+    return collection_lines(sample, layout.key, heaviest_first(), name, head, "sample_data", exact)
 
 
 _LINE_BUILDERS = {"records": _records, "geojson": _geojson, "summary": _summary}
@@ -222,20 +250,28 @@ def _radar_location() -> list[Column]:
     ]
 
 
+def flat_features(features: DataFrame) -> DataFrame:
+    """Features in plain columns, from their volume, place, properties, geometry and metadata."""
+    return features.select(
+        *VOLUME_KEY,
+        "feature_no",
+        F.col("geometry.coordinates")[0].alias("longitude"),
+        F.col("geometry.coordinates")[1].alias("latitude"),
+        *_FEATURE_PROPERTIES,
+        "metadata.total_points",
+        *_radar_location(),
+    )
+
+
 def read_features(spark: SparkSession, folder: str) -> DataFrame:
     """One row per feature of the ``geojson`` documents, with its place and the radar's location."""
-    return (
+    return flat_features(
         read_documents(spark, folder, DOCUMENT_SCHEMAS["geojson"])
         .select("metadata", F.posexplode("features").alias("position", "feature"))
         .select(
-            "metadata.site_id",
-            "metadata.volume_time",
+            *("metadata", "metadata.site_id", "metadata.volume_time"),
+            *("feature.geometry", "feature.properties.*"),
             (F.col("position") + 1).alias("feature_no"),
-            F.col("feature.geometry.coordinates")[0].alias("longitude"),
-            F.col("feature.geometry.coordinates")[1].alias("latitude"),
-            "feature.properties.*",
-            "metadata.total_points",
-            *_radar_location(),
         )
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from echofall.functions.arrow import split_into_runs
 from echofall.functions.times import compact_time
-from echofall.sources.volume_folder import SITE_FOLDER_PREFIX
+from echofall.sources.file_listing import SITE_FOLDER_PREFIX
 from echofall.storage import files
 from echofall.storage.scratch import is_local
 from echofall.storage.worker_files import open_file_system
@@ -37,6 +37,14 @@ def volume_file_name(ending: str) -> Column:
     return in_site_folder(compact_time("volume_time"), F.lit(ending))
 
 
+def volume_of_file(path: str) -> list[Column]:
+    """The ``site_id`` and ``volume_time`` in a column of paths from ``volume_file_name``."""
+    folder, name = (F.element_at(F.split(path, "/"), place) for place in (-2, -1))
+    site = F.url_decode(F.substr(folder, F.lit(len(SITE_FOLDER_PREFIX) + 1)))
+    time = F.regexp_replace(name, r"(.+)(..)(..)T(..)(..)(.+)\.\w+", "$1-$2-$3 $4:$5:$6")
+    return [site.alias("site_id"), time.cast("timestamp_ntz").alias("volume_time")]
+
+
 def _joined(contents: pa.Array) -> pa.Buffer:
     as_one_list = pa.ListArray.from_arrays([0, len(contents)], contents)
     return pc.binary_join(as_one_list, pa.scalar(b"", contents.type))[0].as_buffer()

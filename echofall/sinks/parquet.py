@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import date, datetime, timezone
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from echofall.columns import DBZ, RATE
+from echofall.sinks.totals import Totals
 from echofall.sources.tables import SCHEMAS
 from echofall.storage import files
 
-DATASET_ATTRIBUTES = {"title": "Weather radar data", "source": "Doppler weather radar"}
+_DATASET_ATTRIBUTES = {"title": "Weather radar data", "source": "Doppler weather radar"}
 
 # Long names and units in the style of the CF conventions; they are stored with the columns.
 COLUMN_ATTRIBUTES = {
@@ -34,6 +35,11 @@ GATE_TABLE_SCHEMA = f"""{SCHEMAS["gates"]},
     elevation double, sweep_time timestamp_ntz, volume_date date, moment string"""
 
 
+def dataset_attributes(institution: str = "") -> dict[str, str]:
+    """The title and source of converted data, and who made it if that is given."""
+    return _DATASET_ATTRIBUTES | ({"institution": institution} if institution else {})
+
+
 def created_now() -> str:
     """The time of the run, for metadata only."""
     return datetime.now(timezone.utc).isoformat(timespec="seconds")
@@ -60,7 +66,9 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_by_date(rows: DataFrame, path: str, *outer_partitions: str) -> DataFrame:
+def write_by_date(
+    rows: DataFrame, path: str, *outer_partitions: str, totals: Totals | None = None
+) -> DataFrame:
     """Like ``write_table``, split by the date of ``volume_time``.
 
     Rebalancing gives a quiet day one file and a stormy day as many as it needs.
@@ -68,53 +76,31 @@ def write_by_date(rows: DataFrame, path: str, *outer_partitions: str) -> DataFra
     partitions = [*outer_partitions, "volume_date"]
     volume_date = F.to_date("volume_time").alias("volume_date")
     dated = rows.select(*map(described, rows.columns), volume_date)
-    _write(dated.hint("rebalance", *partitions), path, partitions)
+    arranged = dated.hint("rebalance", *partitions)
+    _write(totals.over(arranged) if totals else arranged, path, partitions)
     return rows.sparkSession.read.schema(dated.schema).parquet(path).select(*rows.columns)
 
 
-def _gate_table_rows(gates: DataFrame, *extra: str) -> DataFrame:
-    """The gate table's columns, described. Gates carry their date and their sweep's columns."""
-    return gates.select(*map(described, StructType.fromDDL(GATE_TABLE_SCHEMA).names), *extra)
-
-
-def write_gate_table(gates: DataFrame, path: str) -> None:
-    """Write gates that are already grouped by date and moment, in place of an earlier run's."""
-    _write(_gate_table_rows(gates), path, GATE_PARTITIONS)
+def gate_table_rows(
+    gates: DataFrame, *extra: str, attributes: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The gate table's columns, described. Gates carry their date and their sweep's columns.
 
+    The ``attributes`` of the data are stored with the reflectivity, so that every file has them.
+    """
+    rows = gates.select(*map(described, StructType.fromDDL(GATE_TABLE_SCHEMA).names), *extra)
+    return rows.withMetadata(DBZ, {**COLUMN_ATTRIBUTES[DBZ], **attributes}) if attributes else rows
 
-def publish_gate_days(gates: DataFrame, root: str, also_days: Iterable[date] = ()) -> None:
-    """Write gates to the gate table ``<root>/table=<name>`` that their ``table`` column names.
 
-    Every day that has gates, and each of ``also_days``, is replaced as a whole in all the tables.
-    Other days stay as they are, and nothing is touched until the new files are complete.
-    """
-    spark, partitions = gates.sparkSession, ["table", *GATE_PARTITIONS]
-    rows = _gate_table_rows(gates, "table").hint("rebalance", *partitions)
-    if not files.exists(spark, root):
-        rows.write.parquet(root, partitionBy=partitions)
-        return
-
-    draft = f"{files.make_temporary_folder(spark, root, '_draft')}/tables"
-    rows.write.parquet(draft, partitionBy=partitions)
-
-    def day_folders(parent: str) -> list[tuple[str, str]]:
-        return [
-            (table, day)
-            for table in files.list_names(spark, parent, "table=")
-            for day in files.list_names(spark, f"{parent}/{table}", "volume_date=")
-        ]
-
-    written = day_folders(draft)
-    days = {day for _, day in written} | {f"volume_date={day}" for day in also_days}
-    for table, day in day_folders(root):
-        if day in days:
-            files.set_aside(spark, root, f"{table}/{day}")
-    for table, day in written:
-        files.move(spark, f"{draft}/{table}/{day}", f"{root}/{table}/{day}")
+def write_gate_table(
+    gates: DataFrame, path: str, attributes: Mapping[str, str] | None = None
+) -> None:
+    """Write gates that are already grouped by date and moment, in place of an earlier run's."""
+    _write(gate_table_rows(gates, attributes=attributes), path, GATE_PARTITIONS)
 
 
 def read_gate_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored gate table. Filters on ``volume_date`` and ``moment`` skip whole folders."""
     stored = spark.read.schema(GATE_TABLE_SCHEMA).parquet(files.require(spark, path, "gate table"))
     # Spark reads the folder of an empty string back as null.
-    return _gate_table_rows(stored.fillna({"moment": ""}))
+    return gate_table_rows(stored.fillna({"moment": ""}))

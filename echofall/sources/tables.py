@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from echofall.sources.selection import Tables, as_selection
 from echofall.storage import files
+from echofall.storage.catalog import Declaration
 
 SCHEMAS = {
     "radar_sites": "site_id string, lat double, lon double, alt double, max_range_km double",
@@ -52,10 +53,12 @@ def read_table(
     """Read a table with its declared schema.
 
     A caller that needs only one ``moment`` may say so, and is spared the others if the table tells
-    them apart, as a gate table in folders by moment does.
+    them apart, as a gate table in folders by moment does. Published gates keep their buckets.
     """
     selection, schema = as_selection(data_dir), StructType.fromDDL(SCHEMAS[name])
-    rows = spark.read.schema(schema).parquet(table_path(spark, selection.folder, name))
+    path = table_path(spark, selection.folder, name)
+    declared = Declaration.of(spark, path) if name == "gates" else None
+    rows = declared.read(spark, path) if declared else spark.read.schema(schema).parquet(path)
     if moment and "moment" in rows.columns:
         rows = rows.where(rows["moment"] == moment)
     return selection.apply(rows).select(*schema.names)

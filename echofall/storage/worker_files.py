@@ -4,22 +4,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from fnmatch import fnmatchcase
-from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from echofall.storage import files
+NOT_FOUND, UNREADABLE = "not_found", "unreadable"
 
-# The names that Spark's readers pass over: hidden files and folders, and uploads under way.
-_HIDDEN = re.compile(r"/(\.|_[^/=]*(/|$))|\._COPYING_$")
+# A row of Spark holds less than 2 GiB.
+MAX_FILE_BYTES = 2**31 - 2**20
 
-_FOLDERS = pa.schema({"path": pa.string(), "recursive": pa.bool_()})
-_FILES = pa.schema({"path": pa.string(), "modificationTime": pa.timestamp("us", "UTC")})
+_BYTES_PER_BATCH = 16 << 20
+_OPENED = pa.schema({"content": pa.binary(), "read_failure": pa.string(), "error": pa.string()})
 
 
 def open_file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -30,42 +28,54 @@ def open_file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
-def _list_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def split_root(path: str) -> tuple[str, str]:
+    """The scheme and authority of a path, which are empty if it has none, and the rest."""
+    return re.fullmatch(r"([a-z][\w+.-]*:(?=/)(?://[^/]*)?|)(.*)", path, re.DOTALL).groups()
+
+
+class FileSystems:
+    """Like ``open_file_system`` for many paths, with one connection to each bucket or server."""
+
+    def __init__(self) -> None:
+        self._opened: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def resolve(self, path: str) -> tuple[fs.FileSystem, str]:
+        root, rest = split_root(path)
+        if root not in self._opened:
+            self._opened[root] = open_file_system(f"{root}/")
+        file_system, base = self._opened[root]
+        return file_system, base.rstrip("/") + rest
+
+
+def _read(file_system: fs.FileSystem, path: str) -> dict:
+    try:
+        with file_system.open_input_file(path) as file:
+            if file.size() > MAX_FILE_BYTES:
+                raise OSError(f"{path} has {file.size()} bytes, more than a row can hold")
+            return {"content": file.read()}
+    except OSError as error:
+        failure = NOT_FOUND if isinstance(error, FileNotFoundError) else UNREADABLE
+        return {"content": b"", "read_failure": failure, "error": str(error)}
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_systems = FileSystems()
     for batch in batches:
-        file_system, root = open_file_system(batch["folder"][0].as_py())
-        if file_system.get_file_info(root).type == fs.FileType.Directory:
-            entries = file_system.get_file_info(fs.FileSelector(root))
-            paths = [root, *(each.path for each in entries if each.type == fs.FileType.Directory)]
-            yield pa.record_batch([paths, [path != root for path in paths]], schema=_FOLDERS)
-
-
-def _list_empty(
-    batches: Iterator[pa.RecordBatch], folder: str, pattern: str
-) -> Iterator[pa.RecordBatch]:
-    file_system, root = open_file_system(folder)
-    for part in (part for batch in batches for part in batch.to_pylist()):
-        found = [
-            {"path": entry.path, "modificationTime": entry.mtime}
-            for entry in file_system.get_file_info(
-                fs.FileSelector(part["path"], recursive=part["recursive"])
-            )
-            if entry.size == 0
-            and fnmatchcase(entry.base_name, pattern)
-            and not _HIDDEN.search(entry.path.removeprefix(root))
-        ]
-        yield pa.RecordBatch.from_pylist(found, _FILES)
-
-
-def empty_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``path`` and ``modificationTime`` of the files without bytes, which Spark's readers skip.
-
-    The executors list them, subfolder by subfolder.
+        opened, size = [], 0
+        for end, path in enumerate(batch["path"].to_pylist(), 1):
+            opened.append(_read(*file_systems.resolve(path)))
+            size += len(opened[-1]["content"])
+            if size >= _BYTES_PER_BATCH or end == len(batch):
+                listed = batch[end - len(opened) : end]
+                columns = listed.columns + pa.RecordBatch.from_pylist(opened, _OPENED).columns
+                yield pa.record_batch(columns, listed.schema.names + _OPENED.names)
+                opened, size = [], 0
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """Add the ``content`` of the file at each row's ``path``, read by the task that has the row.
+
+    A file that cannot be read fails nothing. Its content is empty, its ``read_failure`` is
+    ``not_found`` or ``unreadable``, and ``error`` says what happened.
     """
-    folder = files.qualified(spark, folder)
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.lit(folder).alias("folder"))
-        .mapInArrow(_list_subfolders, from_arrow_schema(_FOLDERS))
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(partial(_list_empty, folder=folder, pattern=pattern), from_arrow_schema(_FILES))
-    )
+    return files.mapInArrow(_read_files, StructType([*files.schema, *from_arrow_schema(_OPENED)]))

@@ -21,10 +21,13 @@ from echofall.operators.sites import with_site
 from echofall.operators.surface import RAINFALL_COLUMNS, with_altitude, with_rain
 from echofall.settings import OPERATIONAL_RAIN, RainSettings
 from echofall.sinks.parquet import write_run_record, write_table
+from echofall.sources.selection import Tables
 from echofall.sources.tables import read_sites, read_table
-from echofall.sources.volume_folder import empty_deliveries, watch_volume_folder
-from echofall.storage.scratch import output_folder
-from echofall.streaming.product import start_batches
+from echofall.sources.volume_folder import watch_volume_folder
+from echofall.storage.files import exists
+from echofall.storage.scratch import materialized, output_folder
+from echofall.storage.worker_files import with_content
+from echofall.streaming.product import EVENT_TIME, first_arrivals, start_batches, with_event_time
 from echofall.streaming.replay import replay_table
 
 _OUTPUTS = ("points", "quarantine", "outcomes")
@@ -47,38 +50,29 @@ def file_points(files: DataFrame, sites: DataFrame | None, settings: RainSetting
     return points.select("file_id", *(name for name in RAINFALL_COLUMNS if name != "sweep_number"))
 
 
-def _unreported(deliveries: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """The deliveries that no batch before this one has put into quarantine."""
-    reader = deliveries.sparkSession.read.schema("file_id bigint, batch bigint")
-    earlier = reader.parquet(f"{folder}/quarantine").where(F.col("batch") < batch_id)
-    return deliveries.join(earlier, "file_id", "anti")
-
-
 def _ingest_batch(
+    spark: SparkSession,
     batch: DataFrame,
     batch_id: int,
     sites: DataFrame | None,
     folder: str,
     settings: RainSettings,
-    watched: str | None,
 ) -> None:
-    if watched:
-        empty = empty_deliveries(batch.sparkSession, watched)
-        batch = batch.unionByName(_unreported(empty, folder, batch_id))
     outcome = F.coalesce(
         "reason", F.when(F.col("moment") == REFLECTIVITY_MOMENT, "ok").otherwise("not_reflectivity")
     )
-    inspected = inspect_deliveries(batch).withColumn("outcome", outcome).persist()
-    outputs = {
-        "points": file_points(inspected.where(F.col("outcome") == "ok"), sites, settings),
-        "quarantine": rejected(inspected),
-        "outcomes": inspected.select("file_id", *FILE_KEY, "received_at", "outcome"),
-    }
-    try:
+    deliveries = batch if "content" in batch.columns else with_content(batch)
+    judged = inspect_deliveries(deliveries).withColumn("outcome", outcome)
+    with materialized(spark, judged, "inspected") as inspected:
+        if inspected.isEmpty() and not exists(spark, f"{folder}/points/batch={batch_id}"):
+            return
+        outputs = {
+            "points": file_points(inspected.where(F.col("outcome") == "ok"), sites, settings),
+            "quarantine": rejected(inspected),
+            "outcomes": inspected.select("file_id", *FILE_KEY, "received_at", "outcome"),
+        }
         for name, rows in outputs.items():
             write_table(rows, f"{folder}/{name}/batch={batch_id}")
-    finally:
-        inspected.unpersist()
 
 
 def start_ingest(
@@ -87,15 +81,12 @@ def start_ingest(
     folder: str,
     settings: RainSettings = OPERATIONAL_RAIN,
     interval: str | None = None,
-    watched: str | None = None,
 ) -> StreamingQuery:
-    """Start or resume ingesting a stream of deliveries, such as ``watch_volume_folder`` gives.
-
-    If they come from a ``watched`` folder, each batch also quarantines its new empty files.
-    """
+    """Start or resume ingesting a stream of deliveries, each with its ``content`` or ``path``."""
+    spark = deliveries.sparkSession
     for name in _OUTPUTS:
-        write_run_record(deliveries.sparkSession, f"{folder}/{name}", **vars(settings))
-    handle = partial(_ingest_batch, sites=sites, folder=folder, settings=settings, watched=watched)
+        write_run_record(spark, f"{folder}/{name}", **vars(settings))
+    handle = partial(_ingest_batch, spark, sites=sites, folder=folder, settings=settings)
     return start_batches(deliveries, handle, folder, interval)
 
 
@@ -119,16 +110,22 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_folder(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Tables,
     output_dir: str,
     sites_path: str | None = None,
     settings: RainSettings = OPERATIONAL_RAIN,
     interval: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
-    """Ingest the raw files that are new in a folder; with an ``interval``, keep watching it."""
-    folder = f"{output_dir}/ingest"
-    deliveries, sites = watch_volume_folder(spark, input_dir), read_sites(spark, sites_path)
-    start_ingest(deliveries, sites, folder, settings, interval, input_dir).awaitTermination()
+    """Ingest the raw files that are new in a folder; with an ``interval``, keep watching it.
+
+    Each batch lists the folder once, and Spark's state tells which files are new. Only those are
+    opened. With a ``horizon``, files that much older than the newest are ignored and forgotten.
+    """
+    folder, sites = f"{output_dir}/ingest", read_sites(spark, sites_path)
+    listed = with_event_time(watch_volume_folder(spark, input_dir), "received_at", horizon)
+    new_files = first_arrivals(listed, ["file_id"]).drop(EVENT_TIME)
+    start_ingest(new_files, sites, folder, settings, interval).awaitTermination()
     return ingest_report(spark, folder)
 
 

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from echofall.operators.partitioning import estimated_bytes, task_count
 from echofall.sources.tables import SCHEMAS, read_table, table_path
-from echofall.sources.volume_folder import BYTES_PER_BATCH, OF_ANY_AGE
 from echofall.storage import files
 from echofall.storage.scratch import output_folder
 from echofall.streaming.product import LiveProduct
 
+BYTES_PER_BATCH = 8 << 30
 MIN_REPLAY_BATCHES = 3
 _MIN_FILE_BYTES = 256 * 1024
 
+# Spark's file streams ignore files that are a week older than the newest, unless given this option.
+_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 def watch_table(
     spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
@@ -24,7 +27,7 @@ def watch_table(
 
     No file is too old. A batch takes whole files up to ``bytes_per_batch``, and at least one.
     """
-    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, **OF_ANY_AGE)
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, **_OF_ANY_AGE)
     return reader.schema(SCHEMAS[table]).parquet(folder)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import chdir
 
 import pytest
 
@@ -23,21 +24,21 @@ _JVM_OPTIONS = (
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving shows up any dependence on the session's time zone.
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.explainMode": "simple",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
-            "spark.sql.ui.retainedExecutions": "10",
-        },
-    )
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
+        "spark.sql.ui.retainedExecutions": "10",
+    }
+    # Workers that start in another folder cannot import this package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -101,3 +102,15 @@ def with_conf(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def plan_of(capsys, with_conf):
+    """A function that gives the physical plan of a DataFrame as text."""
+    with_conf({"spark.sql.maxMetadataStringLength": 2000})
+
+    def explain(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from echofall import RainSettings
 from echofall.plans import archive, rainfall
 from echofall.sinks.named_files import write_named_files
-from echofall.sinks.parquet import write_table
+from echofall.sinks.parquet import write_by_date, write_table
+from echofall.sinks.totals import Totals
 from tests.builders import INF, NAN, at, dicts, gate, sweep, write_tables
-from tests.comparison import run_statement
+from tests.comparison import assert_same_rows, run_statement
 
 
 def csv_volumes(folder):
@@ -179,10 +180,12 @@ def test_publishing_one_date_again_leaves_the_others_alone(spark, tmp_path):
     output = tmp_path / "out"
 
     archive.gate_archive_publish(spark, data_dir, str(output))
-    stored = spark.read.parquet(f"{output}/archive").select("table", "reflectivity_dbz", "latitude")
-    assert sorted(stored.collect()) == [("gates", None, None), ("quarantine", 5.0, 20.0)]
+    stored = spark.read.parquet(f"{output}/gates.parquet").select("reflectivity_dbz", "latitude")
+    assert stored.collect() == [(None, None)]
+    quarantined = spark.read.parquet(f"{output}/quarantined_gates.parquet")
+    assert quarantined.select("reason", *stored.columns).collect() == [("unlisted_sweep", 5, 20)]
     assert stored.schema["reflectivity_dbz"].metadata["long_name"]
-    first_day = set(output.glob("archive/table=gates/volume_date=2023-06-01/moment=dBZ/*.parquet"))
+    first_day = set(output.glob("gates.parquet/volume_date=2023-06-01/moment=dBZ/*.parquet"))
 
     write_tables(tmp_path / "in", sweeps=[sweep(), sweep(volume_time=later, moment="V")])
     summary = archive.gate_archive_publish(spark, data_dir, str(output), later.date())
@@ -191,8 +194,8 @@ def test_publishing_one_date_again_leaves_the_others_alone(spark, tmp_path):
         (date(2023, 6, 2), "V"),
     ]
     assert first_day and all(path.exists() for path in first_day)
-    assert not list(output.glob("archive/table=quarantine/**/*.parquet"))
-    assert spark.read.parquet(f"{output}/archive_sites.parquet").first().max_range_km == 250
+    assert not list(output.glob("quarantined_gates.parquet/**/*.parquet"))
+    assert spark.read.parquet(f"{output}/radar_sites.parquet").first().max_range_km == 250
 
 
 def test_coarse_copy_follows_its_parameters(spark, tmp_path):
@@ -201,3 +204,58 @@ def test_coarse_copy_follows_its_parameters(spark, tmp_path):
     coarse = archive.coarsen_sweeps(spark, data_dir, max_range_km=30, block_size=3)
     found = [(row.gates, round(row.mean_z, 9)) for row in coarse.sort("gate_block").collect()]
     assert found == [(9, 37), (3, 1000)]
+
+
+def test_a_rerun_with_another_relation_leaves_only_its_own_csvs(spark, tmp_path):
+    tables = dict(gates=[gate(0, 0, 30.0)], sweeps=[sweep()], radar_sites=[])
+    data_dir, output = write_tables(tmp_path / "in", **tables), tmp_path / "out"
+    for relation in ("tropical", "stratiform"):
+        rainfall.rainfall_products(spark, data_dir, str(output), RainSettings(relation=relation))
+    assert sorted(path.name for path in output.glob("*.csv")) == [
+        "radar_rainfall_stratiform_lowest_elevation.csv",
+        "radar_rainfall_stratiform_lowest_elevation_summary.csv",
+    ]
+    assert len(list(output.glob("_replaced/*/radar_rainfall_tropical_*.csv"))) == 2
+
+
+def test_the_run_record_has_the_totals_of_the_table(spark, tmp_path):
+    gates = [gate(0, number, dbz) for number, dbz in enumerate([0.0, 40.0, 61.0, None])]
+    data_dir = write_tables(tmp_path / "in", gates=gates, sweeps=[sweep()], radar_sites=[])
+    rainfall.rainfall_table(spark, data_dir, str(tmp_path))
+    totals = json.loads((tmp_path / "rainfall.parquet" / "_run.json").read_text())["totals"]
+    assert totals["points"] == 2
+    assert (totals["min_reflectivity_dbz"], totals["max_reflectivity_dbz"]) == (0, 40)
+    assert (totals["min_latitude"], totals["max_latitude"]) == (20, 20.02)
+    assert totals["mean_rainfall_rate_mm_hr"] == pytest.approx((10_000 / 300) ** (1 / 1.4) / 2)
+
+
+def test_totals_cost_no_job(spark, tmp_path):
+    rows = spark.range(5).selectExpr("id", "TIMESTAMP_NTZ '2023-06-01' AS volume_time")
+
+    def jobs_to_write(name, totals):
+        spark.sparkContext.setJobGroup(f"{tmp_path}/{name}", name)
+        write_by_date(rows, f"{tmp_path}/{name}", totals=totals)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{tmp_path}/{name}"))
+
+    totals = Totals(F.sum("id").alias("sum"))
+    assert jobs_to_write("observed", totals) == jobs_to_write("plain", None)
+    assert totals.values() == {"sum": 10}
+
+
+@pytest.mark.parametrize("job", [rainfall.records_json_export, rainfall.geojson_export])
+def test_json_lines_hold_what_the_documents_do(spark, awkward_dir, empty_dir, job):
+    assert_same_rows(job(spark, awkward_dir, lines=True), run_statement(job.__name__, awkward_dir))
+    assert job(spark, empty_dir, lines=True).count() == 0
+
+
+def test_the_lines_of_a_full_size_volume_are_read_by_several_tasks(spark, tmp_path):
+    gates = [gate(ray, step, (ray + step) % 120 / 2) for ray in range(360) for step in range(500)]
+    data_dir = write_tables(tmp_path / "in", gates=gates, sweeps=[sweep()], radar_sites=[])
+    lines = rainfall.geojson_export(spark, data_dir, f"{tmp_path}/out", lines=True)
+    assert lines.select(F.spark_partition_id()).distinct().count() > 1
+    assert_same_rows(lines, rainfall.geojson_export(spark, data_dir))
+
+    (path,) = tmp_path.glob("out/geojson/points/*/*.json")
+    first = json.loads(path.read_text().partition("\n")[0])
+    assert (first["type"], first["properties"]["feature_no"]) == ("Feature", 1)
+    assert first["properties"]["reflectivity_dbz"] == 59.5

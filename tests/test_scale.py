@@ -26,17 +26,6 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.fixture
-def plan_of(capsys, with_conf):
-    with_conf({"spark.sql.maxMetadataStringLength": 2000})
-
-    def explain(rows) -> str:
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture(scope="module")
 def many_sweeps_dir(spark, tmp_path_factory):
     """The awkward network with so many more sweeps that they far outweigh gauges and catchments."""
@@ -104,7 +93,7 @@ def test_summary_documents_reduce_their_points_first(spark, sample_dir, plan_of,
 
 
 def test_conversion_shuffles_the_bytes_once(spark, tmp_path, plan_of, with_conf, monkeypatch):
-    def stop(gates, _):
+    def stop(gates, *_):
         raise InterruptedError(plan_of(gates))
 
     with_conf(AS_IF_LARGE)
