@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echofall.llm import bpe
+from echofall.llm.chat import ChatFormat, ChatTemplate
+from echofall.llm.chat_digests import conversation_digests
 from echofall.llm.cross_entropy import cross_entropy_difference
 from echofall.llm.exact_dedup import mark_exact_copies
 from echofall.llm.expressions import broadcast_if_few
+from echofall.llm.fixity import audit_replicas
 from echofall.llm.importance import ResamplingSettings, importance_scores
 from echofall.llm.language_id import LanguageIdentifier
 from echofall.llm.mixing import Mix, MixSettings, plan_mix, repeating_weights
@@ -101,6 +106,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where("vec_id % 50 = 0"), vectors, k=5, skip_own_id=True)
 
 
+def fixity_report(copies: DataFrame, replicas: Sequence[str]) -> DataFrame:
+    """One row per problem that an audit of WARC copies locates, and one per copy that has none."""
+    audit = audit_replicas(copies, replicas)
+    return audit.copies.join(audit.findings, ["replica", "file_name"], "left")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words the training mix takes."""
     return plan_training_mix(read_corpus_table(spark, data_dir, "documents")).report()
@@ -117,6 +128,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
+def formatted_chat_digests(turns: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """Format every conversation and read its turns and its learned text back from the tokens."""
+    chat = ChatFormat(bpe.Vocabulary.load(rank_file), ChatTemplate(learn_end=False))
+    return conversation_digests(chat.assemble(turns), chat)
+
+
 def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document by its likeness to the benchmark texts, and draw a tenth by weight."""
     documents = read_corpus_table(spark, data_dir, "documents")
