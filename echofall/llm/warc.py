@@ -14,13 +14,16 @@ import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
 from datetime import datetime
+from functools import partial
 from itertools import chain
 from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from echofall.functions.arrow import map_values
 from echofall.llm.expressions import or_empty
 from echofall.sinks.named_files import write_named_files
 
@@ -41,6 +44,7 @@ _HEADER = (
 _BLANK_LINE = b"\r\n\r\n"
 _WARC_START, _GZIP_START = b"WARC/1.", b"\x1f\x8b\x08"
 
+_FILE_PARTS = pa.schema({"name": pa.string(), "content": pa.binary(), "is_last": pa.bool_()})
 _CHUNK_BYTES = 8 << 10
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
@@ -53,6 +57,23 @@ def _record(captured_at: datetime) -> Column:
     return F.concat(header.cast("binary"), body, F.lit(_BLANK_LINE))
 
 
+def _pack_files(
+    batches: Iterator[pa.RecordBatch], records_per_file: int, compression: int
+) -> Iterator[pa.RecordBatch]:
+    """A task's records as the parts of its own files, for ``write_named_files``."""
+    task, count = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        parts = []
+        for record in batch["record"]:
+            file, place = divmod(count, records_per_file)
+            name = None if place else f"pages-{task:05d}-{file:04d}.warc.gz"
+            content, count = gzip.compress(record.as_py(), compression, mtime=0), count + 1
+            parts.append({"name": name, "content": content, "is_last": place + 1 == records_per_file})
+        yield pa.RecordBatch.from_pylist(parts, _FILE_PARTS)
+    if count % records_per_file:
+        yield pa.RecordBatch.from_pylist([{"content": b"", "is_last": True}], _FILE_PARTS)
+
+
 def write_warc(
     pages: DataFrame,
     folder: str,
@@ -62,28 +83,14 @@ def write_warc(
 ) -> int:
     """Write rows of ``page_id``, ``url`` and ``html`` as ``.warc.gz`` files; return how many.
 
-    Each record is a gzip member of its own, and the same pages always give the same bytes. A null
-    address or page is empty, line breaks in an address are removed, and repeated rows are all
-    written. ``captured_at`` is in UTC.
+    Each task writes the pages that it has, so nothing is shuffled. Each record is a gzip member of
+    its own, and the same pages in the same order give the same bytes. A null address or page is
+    empty, line breaks in an address are removed, and repeated rows are all written. A page of any
+    length is written whole, and no pages give no files. ``captured_at`` is in UTC.
     """
-
-    def compress(record: bytes) -> bytes:
-        return gzip.compress(record, compression, mtime=0)
-
-    file_count = pages.count() // records_per_file + 1
-    records = pages.select(
-        F.pmod(F.xxhash64("page_id", "url"), F.lit(file_count)).alias("file"),
-        "page_id",
-        map_values(compress, _record(captured_at), "binary").alias("content"),
-    )
-    in_file = Window.partitionBy("file").orderBy("page_id", "content")
-    name = F.format_string("pages-%06d.warc.gz", "file")
-    parts = records.select(
-        F.when(F.row_number().over(in_file) == 1, name).alias("name"),
-        "content",
-        F.lead("file").over(in_file).isNull().alias("is_last"),
-    )
-    return write_named_files(parts, folder)
+    pack = partial(_pack_files, records_per_file=records_per_file, compression=compression)
+    records = pages.select(_record(captured_at).alias("record"))
+    return write_named_files(records.mapInArrow(pack, from_arrow_schema(_FILE_PARTS)), folder)
 
 
 def _field(header: bytes, name: bytes) -> str | None:
