@@ -9,10 +9,12 @@ children of nodes that differ.
 
 from __future__ import annotations
 
+import hashlib
 import io
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,13 +35,15 @@ _LEAVES = pa.schema(
         "file_name": pa.string(),
         "offset": pa.int64(),
         "length": pa.int64(),
-        "digest": pa.string(),
+        "digest": pa.binary(),
+        "range_digest": pa.string(),
         "is_readable": pa.bool_(),
         "is_verified": pa.bool_(),
         "record_id": pa.string(),
         "target_uri": pa.string(),
     }
 )
+_VISIBLE_WARC = r"\A(?!(.*/)?[._]).*\.warc(\.gz)?\z"
 _NODE = ["file_name", "offset"]
 
 
@@ -66,17 +70,26 @@ def list_copies(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
         spark.range(len(paths), numPartitions=len(paths))
         .select(F.lit(list(folders))[number].alias("replica"), F.lit(paths)[number].alias("folder"))
         .mapInArrow(_list_files, "replica string, folder string, file_name string")
-        .where(F.col("file_name").rlike(r"\.warc(\.gz)?\z") & ~F.col("file_name").rlike("(^|/)[._]"))
+        .where(F.col("file_name").rlike(_VISIBLE_WARC))
         .select("replica", "file_name", F.concat_ws("/", "folder", "file_name").alias("path"))
     )
 
 
-def _hash_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_range_digests(records: Iterator[dict], range_bytes: int) -> Iterator[dict]:
+    """A file's records, of which the first in each range carries the digest of all in it."""
+    for _, (first, *others) in groupby(records, lambda record: record["offset"] // range_bytes):
+        children = (record["offset"].to_bytes(8) + record["digest"] for record in (first, *others))
+        yield first | {"range_digest": hashlib.sha256(b"".join(children)).hexdigest()}
+        yield from others
+
+
+def _hash_records(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for copy in batch.to_pylist():
             file_system, path = open_file_system(copy["path"])
             with io.BufferedReader(file_system.open_input_file(path), _READ_AHEAD_BYTES) as stream:
-                leaves = (copy | leaf for leaf in scan_records(stream, path.endswith(".gz")))
+                records = scan_records(stream, path.endswith(".gz"))
+                leaves = (copy | leaf for leaf in _with_range_digests(records, range_bytes))
                 while some := list(islice(leaves, _LEAVES_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(some, _LEAVES)
 
@@ -97,16 +110,26 @@ class MerkleTrees:
 
     @classmethod
     def build(cls, copies: DataFrame, range_bytes: int = 64 << 10, fanout: int = 32) -> MerkleTrees:
-        """Read each copy once, as a stream, and hash it from its records up to its root."""
+        """Read each copy once, as a stream, and hash it from its records up to its root.
+
+        The task that reads a file also hashes its ranges, so the leaves are never shuffled.
+        """
         tasks = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # By replica and name, Spark would reuse the listing's shuffle and merge it into one task.
-        leaves = copies.repartition(tasks, "path")
-        leaves = materialize(leaves.mapInArrow(_hash_records, from_arrow_schema(_LEAVES)), "leaves")
+        spread = copies.repartition(tasks, "path")
+        scan = partial(_hash_records, range_bytes=range_bytes)
+        leaves = materialize(spread.mapInArrow(scan, from_arrow_schema(_LEAVES)), "leaves")
         last_offset = leaves.agg(F.zeroifnull(F.max("offset"))).first()[0]
 
         children = F.sort_array(F.collect_list(F.struct("offset", "digest")))
-        below, span, levels = leaves, range_bytes, {}
-        while not levels or max(levels) <= last_offset:
+        below = leaves.where(F.col("range_digest").isNotNull()).select(
+            "replica",
+            "file_name",
+            _range_start(range_bytes).alias("offset"),
+            F.col("range_digest").alias("digest"),
+        )
+        span, levels = range_bytes * fanout, {range_bytes: below}
+        while max(levels) <= last_offset:
             nodes = below.groupBy("replica", "file_name", _range_start(span).alias("start"))
             nodes = nodes.agg(F.sha2(F.to_json(children), 256).alias("digest"))
             below = levels[span] = materialize(nodes.withColumnRenamed("start", "offset"), "nodes")

@@ -68,7 +68,8 @@ def _pack_files(
             file, place = divmod(count, records_per_file)
             name = None if place else f"pages-{task:05d}-{file:04d}.warc.gz"
             content, count = gzip.compress(record.as_py(), compression, mtime=0), count + 1
-            parts.append({"name": name, "content": content, "is_last": place + 1 == records_per_file})
+            is_last = count % records_per_file == 0
+            parts.append({"name": name, "content": content, "is_last": is_last})
         yield pa.RecordBatch.from_pylist(parts, _FILE_PARTS)
     if count % records_per_file:
         yield pa.RecordBatch.from_pylist([{"content": b"", "is_last": True}], _FILE_PARTS)
@@ -170,11 +171,11 @@ def _places_of(stream: BinaryIO, marker: bytes, start: int, end: int) -> Iterato
             yield offset + found.start()
 
 
-def _digest(stream: BinaryIO, start: int, end: int) -> str:
+def _digest(stream: BinaryIO, start: int, end: int) -> bytes:
     digest = hashlib.sha256()
     for chunk in _chunks(stream, start, end):
         digest.update(chunk)
-    return digest.hexdigest()
+    return digest.digest()
 
 
 def scan_records(stream: BinaryIO, is_compressed: bool) -> Iterator[dict]:
