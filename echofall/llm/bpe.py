@@ -60,9 +60,12 @@ def _rows_up_to(bounds: np.ndarray, limit: int) -> int:
     return max(int(np.searchsorted(bounds[:-1], limit)), 1)
 
 
-def _number_words(texts: pa.Array, splitter: WordSplitter) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _number_words(
+    texts: pa.Array, splitter: WordSplitter, packer: WordPacker
+) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of the texts, numbered by first occurrence, and how many each text has."""
     parts = [splitter.split(texts[part]) for part in slices(texts, _BYTES_PER_SPLIT) or [slice(0)]]
+    parts = list(map(packer.cut_long_words, parts))
     numbered = pa.chunked_array([part.values for part in parts]).dictionary_encode()
     return numbered.combine_chunks(), np.concatenate([part.value_lengths() for part in parts])
 
@@ -73,7 +76,7 @@ def _first_block(
     """The leading rows of a batch as one row: distinct words, texts as word numbers, the rest."""
     texts, first_texts = batch["texts"].flatten(), list_bounds(batch["texts"])
     rows = _rows_up_to(np.append(0, np.cumsum(byte_lengths(texts)))[first_texts], size)
-    words, words_per_text = _number_words(texts[: first_texts[rows]], splitter)
+    words, words_per_text = _number_words(texts[: first_texts[rows]], splitter, packer)
     numbers, first_words = words.indices.to_numpy(), np.append(0, np.cumsum(words_per_text))
     if len(words.dictionary) > DISTINCT_WORDS_PER_BLOCK:
         one_too_many = np.argmax(numbers == DISTINCT_WORDS_PER_BLOCK)
@@ -141,8 +144,8 @@ def encode(
     independent, so null and repeated ids pass through. ``block_size`` trades memory against merging
     the same word again; it never changes the result.
 
-    Texts and words of any length are encoded whole. A word is passed over once for each distinct
-    token that occurs in it, so an unbroken run of varied letters is slow: about 100 s per megabyte.
+    Texts and words of any length are encoded whole. A long word is merged in pieces, cut only where
+    no token spans the gap; one without such a gap is passed over once per distinct token in it.
     """
     whole_text = F.array("text")
     encoded = encode_segments(documents, whole_text, F.col("doc_id"), vocabulary, block_size)

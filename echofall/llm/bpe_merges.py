@@ -2,11 +2,12 @@
 
 A merge can apply to a word only if the bytes of its token occur in it. That holds for a dozen of
 the many thousand merges, so a word comes with the ranks of those, and the fold skips the others.
+A very long word would hold thousands, so it is first cut wherever no token spans the gap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +22,7 @@ from echofall.llm.text_arrays import as_lists, byte_lengths, joined_bytes, slice
 WORD_TYPE = "struct<bytes: array<tinyint>, ranks: array<int>>"
 
 _WORD_BYTES_PER_SEARCH = 64 << 10
+_LONG_WORD_BYTES = 1 << 10
 
 
 class WordPacker:
@@ -36,19 +38,48 @@ class WordPacker:
         self._node_of_byte = np.array([nodes[bytes([byte])] for byte in range(256)])
         self._edges = pd.Index([nodes.get(prefix[:-1], -1) << 8 | prefix[-1] for prefix in nodes])
 
-    def _pack(self, words: pa.Array) -> pa.StructArray:
-        content, lengths = joined_bytes(words), byte_lengths(words)
-        rows = np.append(np.repeat(np.arange(len(words)), lengths), -1)
-        goes_on = rows[:-1] == rows[1:]
+    def _occurrences(
+        self, content: np.ndarray, goes_on: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 2 up, the last byte and the rank of every token within a word."""
         at = np.flatnonzero(goes_on)
-        nodes, found = self._node_of_byte[content[at]], [np.zeros(0, np.int64)]
+        nodes = self._node_of_byte[content[at]]
         while len(at):
             at += 1
             nodes = self._edges.get_indexer(nodes << 8 | content[at])
             is_token = (nodes >= 0) & (nodes < self._token_count)
-            found.append(rows[at[is_token]] << 32 | nodes[is_token])
+            yield at[is_token], nodes[is_token]
             deeper = (nodes >= 0) & goes_on[at]
             at, nodes = at[deeper], nodes[deeper]
+
+    def _free_gaps(self, word: np.ndarray) -> np.ndarray:
+        """The offsets between a word's characters that no token spans, so that no merge can."""
+        is_free, goes_on = word & 0xC0 != 0x80, np.arange(len(word)) < len(word) - 1
+        for gaps, (ends, _) in enumerate(self._occurrences(word, goes_on), 1):
+            for back in range(gaps):
+                is_free[ends - back] = False
+            if not is_free[1:].any():
+                break
+        return np.flatnonzero(is_free[1:]) + 1
+
+    def cut_long_words(self, texts: pa.ListArray) -> pa.ListArray:
+        """Each text's words, with the long ones in pieces that give the same tokens."""
+        bounds = np.append(0, np.cumsum(byte_lengths(texts.values)))
+        long = np.flatnonzero(np.diff(bounds) > _LONG_WORD_BYTES)
+        if not len(long):
+            return texts
+        content = joined_bytes(texts.values)
+        cuts = [bounds[n] + self._free_gaps(content[bounds[n] : bounds[n + 1]]) for n in long]
+        offsets = np.sort(np.concatenate([bounds, *cuts])).astype(np.int32)
+        buffers = pa.py_buffer(offsets), pa.py_buffer(content)
+        pieces = pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
+        return as_lists(pieces, np.diff(np.searchsorted(offsets, bounds[texts.offsets])))
+
+    def _pack(self, words: pa.Array) -> pa.StructArray:
+        content, lengths = joined_bytes(words), byte_lengths(words)
+        rows = np.append(np.repeat(np.arange(len(words)), lengths), -1)
+        occurrences = self._occurrences(content, rows[:-1] == rows[1:])
+        found = [np.zeros(0, np.int64), *(rows[ends] << 32 | ranks for ends, ranks in occurrences)]
         found = sorted_distinct(np.concatenate(found))
         counts = np.bincount(found >> 32, minlength=len(words))
         ranks = as_lists(found.astype(np.int32), counts)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -49,6 +50,11 @@ def test_odd_texts_and_ids_in_many_small_blocks(spark, vocabulary):
     assert_like_library(spark, vocabulary, rows, block_size=100)
 
 
+def test_a_megabyte_of_unbroken_letters(spark, vocabulary):
+    letters = "".join(random.Random(0).choices(string.ascii_lowercase + "é雨", k=1_000_000))
+    assert_like_library(spark, vocabulary, [(0, "before"), (1, f"a {letters} z"), (2, "after")])
+
+
 def test_every_token_of_a_multilingual_vocabulary_is_merged_from_its_bytes(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     vocabulary = bpe.Vocabulary.load(path)

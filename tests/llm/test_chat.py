@@ -7,6 +7,7 @@ import pytest
 
 from echofall.llm.chat import ChatFormat, ChatTemplate
 from echofall.llm.chat_digests import conversation_digests
+from echofall.llm.queries import formatted_chat_digests
 from tests.llm.conftest import library_encoder
 from tests.llm.rows import frame, prose, with_clashing_columns
 
@@ -80,6 +81,7 @@ def test_assembly_shuffles_the_texts_once(spark, vocabulary, with_conf, capsys):
 
 def test_empty_table(spark, vocabulary):
     assert ChatFormat(vocabulary).assemble(frame(spark, [], SCHEMA)).collect() == []
+    assert formatted_chat_digests(frame(spark, [], SCHEMA)).collect() == []
 
 
 def test_markers_that_could_be_confused_are_refused():
