@@ -152,7 +152,9 @@ class MerkleTrees:
         spans = sorted(self.levels, reverse=True)
         suspects = self.levels[spans[0]]
         for span, below in zip(spans, [*map(self.levels.get, spans[1:]), self.leaves]):
+            # Stored, the few differing nodes have a known size, and the level below need not move.
             parents = differing(suspects).withColumnRenamed("offset", "parent")
+            parents = materialize(parents, "differing-nodes")
             children = below.withColumn("parent", _range_start(span))
             suspects = children.join(parents, ["file_name", "parent"], "left_semi").drop("parent")
         suspects = materialize(suspects, "suspects")
