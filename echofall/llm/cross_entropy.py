@@ -284,7 +284,7 @@ def cross_entropy_difference(
 
     Returns ``doc_id``, ``n_tokens``, ``target_loss`` and ``background_loss`` in bits per token, and
     their difference as ``score``. A document's own n-grams are taken out of both models while it is
-    scored, so being in the target earns it nothing.
+    scored, so being in the target earns it nothing. A text of any length counts whole.
 
     Tokens are the words in lower case and ``order - 1`` end marks, at least one; a null or empty
     text has only those. Null in ``in_target`` means no. Repeated rows and null ids are counted and

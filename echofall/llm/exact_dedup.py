@@ -95,7 +95,7 @@ def mark_exact_copies(
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, the digest of the
     normalised text. A null text equals an empty one. Exactly one row of each group is kept: that
     with the smallest or largest id, one of them if that id repeats, and one with a null id only if
-    the group has no other.
+    the group has no other. Texts of any length are compared in full, and no rows give none.
     """
     return _groups(documents, F.lit(0), keep, normalise).drop("row")
 

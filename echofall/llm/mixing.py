@@ -148,7 +148,8 @@ def plan_mix(
 
     A null text has size 0, and null is a source like any other. A source without words or without a
     positive weight is not taken. Rows with the same source and id, null included, are taken
-    together. Equal finish times go in the order of the sources' names.
+    together. Equal finish times go in the order of the sources' names. A text of any length is
+    counted and taken whole, and no rows give an empty mix.
     """
     sizes = documents.select("doc_id", "source", word_count("text").alias("size"))
     sizes = materialize(sizes, "sizes")

@@ -77,8 +77,8 @@ def find_runs(text: Column | str, settings: RunSettings = RunSettings()) -> Colu
     """A text's ``runs``, and the ``collapsed`` text in which each keeps only its first period.
 
     Words are separated by ASCII white space, numbered from 0 and compared exactly. A run has its
-    ``start``, ``length`` and smallest ``period`` in words. Runs may overlap and nest, and are listed
-    by start, then period. The collapsed text joins its words with one space.
+    ``start``, ``length`` and smallest ``period`` in words. Runs may overlap and nest, and are
+    listed by start, then period. The collapsed text joins its words with one space.
 
     A null or empty text has no runs and collapses to the empty text. A text of any length is
     searched whole, in memory that grows with that one text.

@@ -194,7 +194,8 @@ def near_copy_groups(
 
     The component is named by the smallest id that a chain of links reaches, and is null only if all
     those ids are. Texts without words have fingerprint 0 and link like any other. Repeated rows
-    each get their row. ``page_size`` bounds a task's work and never changes the result.
+    each get their row. ``page_size`` bounds a task's work and never changes the result. All the
+    shingles of a text vote, however long it is, and no rows give none.
     """
     prints, components = _components(documents, settings, page_size)
     # Each split looks a fingerprint up once, so a huge group of copies never meets in one task.

@@ -10,6 +10,7 @@ from datetime import datetime
 import pytest
 
 from echofall.llm.fixity import MerkleTrees, audit_replicas, list_copies
+from echofall.llm.queries import fixity_report
 from echofall.llm.tables import SCHEMAS
 from echofall.llm.warc import scan_records, write_warc
 from tests.llm.rows import frame, prose, with_clashing_columns
@@ -141,11 +142,11 @@ def audit_of(spark, folder, stored):
             (folder / replica).mkdir(exist_ok=True)
             (folder / replica / name).write_bytes(b"".join(records))
     copies = list_copies(spark, {replica: f"{folder}/{replica}" for replica in replicas})
-    result, statuses = audit_replicas(copies, replicas, range_bytes=4096, fanout=8), {}
-    for row in result.copies.sort("replica").collect():
-        statuses.setdefault(row.file_name, []).append(row.status)
-    findings = result.findings.select("file_name", "replica", "offset", "problem", "repair_from")
-    return statuses, sorted(map(tuple, findings.collect()))
+    report, statuses = fixity_report(copies, replicas), {}
+    for name, _, status in sorted(set(report.select("file_name", "replica", "status").collect())):
+        statuses.setdefault(name, []).append(status)
+    findings = report.select("file_name", "replica", "offset", "problem", "repair_from")
+    return statuses, sorted(map(tuple, findings.dropna(subset="problem").collect()))
 
 
 def test_of_two_copies_only_the_digest_can_tell_the_sound_one(spark, tmp_path):

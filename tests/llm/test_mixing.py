@@ -1,11 +1,15 @@
-"""Fair queueing against targets worked out by hand."""
+"""Fair queueing against targets worked out by hand, and against a plain scheduler."""
 
+import heapq
 from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
+from echofall.llm import queries
 from echofall.llm.mixing import MixSettings, plan_mix, repeating_weights
+from echofall.llm.tables import read_corpus_table
 from tests.llm.rows import frame, with_clashing_columns
 
 SCHEMA = "doc_id bigint, source string, text string"
@@ -87,3 +91,25 @@ def test_repeated_rows_go_together_and_sources_without_weight_stay_out(spark):
 def test_empty_table(spark):
     documents = frame(spark, [], SCHEMA)
     assert plan_mix(documents, repeating_weights(documents, [1])).report().collect() == []
+
+
+def test_the_job_takes_what_a_priority_queue_would(spark, sample_dir):
+    report = {row.doc_id: row for row in queries.source_mix(spark, sample_dir).collect()}
+    documents = read_corpus_table(spark, sample_dir, "documents")
+    queues = {}
+    for row in documents.sort(F.xxhash64("doc_id", F.lit(queries.MIX.seed))).collect():
+        size = len((row.text or "").encode().split())
+        queues.setdefault(row.source, []).append((row.doc_id, size))
+
+    def offers(source):
+        served, target = 0, report[queues[source][0][0]].target
+        for doc_id, size in queues[source] * 2:
+            if served < target:
+                served += size
+                yield served / target, source, doc_id, size
+
+    taken, budget = Counter(), 1.5 * sum(size for queue in queues.values() for _, size in queue)
+    for _, _, doc_id, size in heapq.merge(*map(offers, queues)):
+        if (budget := budget - size) >= 0:
+            taken[doc_id] += size
+    assert Counter({doc_id: row.taken for doc_id, row in report.items()}) == taken

@@ -1,14 +1,19 @@
 """The corpus jobs on the sample tables, against their SQL or labels that they have not seen."""
 
+import hashlib
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pytest
+import xxhash
 
 from echofall.llm import queries
 from echofall.llm.tables import SCHEMAS
 from echofall.sql_statements import statement
+from tests.builders import table_rows
 from tests.comparison import assert_same_rows
+from tests.llm.conftest import library_encoder
 
 
 @pytest.fixture
@@ -78,3 +83,30 @@ def test_toxicity_of_held_out_documents(ask):
     assert toxic_caught > 0.6
     assert clean_flagged < 0.05
     assert agrees
+
+
+def texts_of(sample_dir):
+    return {row["doc_id"]: row["text"] or "" for row in table_rows(sample_dir, "documents")}
+
+
+def test_token_digests_are_those_of_the_library(spark, sample_dir, vocabulary):
+    encode, expected = library_encoder(vocabulary), []
+    for doc_id, text in texts_of(sample_dir).items():
+        ids = encode(text)
+        digests = (hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), text))
+        expected.append((doc_id, len(ids), *digests))
+    found = queries.bpe_round_trip(spark, sample_dir).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_fingerprints_are_the_majority_bits_in_hexadecimal(spark, sample_dir):
+    def plain_fingerprint(text):
+        words = text.encode().lower().split()
+        shingles = [words[start : start + 3] for start in range(max(len(words) - 2, bool(words)))]
+        digests = b"".join(xxhash.xxh64_digest(b" ".join(shingle), 42) for shingle in shingles)
+        votes = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64).sum(axis=0)
+        return np.packbits(2 * votes > len(shingles)).tobytes().hex()
+
+    found = queries.simhash_groups(spark, sample_dir).select("doc_id", "fingerprint")
+    expected = {doc_id: plain_fingerprint(text) for doc_id, text in texts_of(sample_dir).items()}
+    assert dict(found.collect()) == expected

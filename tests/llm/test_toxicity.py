@@ -90,7 +90,8 @@ def test_the_weights_minimise_the_penalised_loss(classifier):
 
 
 def test_scores_are_the_linear_model_of_the_whole_text(spark, classifier):
-    texts = [None, "", "a", "BLORP!", prose(7, 50), prose(8, 100_000), prose(8, 100_000) + "\nzwick"]
+    book = prose(8, 100_000)
+    texts = [None, "", "a", "BLORP!", prose(7, 50), book, f"{book}\nzwick"]
     weights = dict(zip(classifier.features, classifier.ratios * classifier.coefficients))
     margins = [sum(weights.get(f, 0) for f in plain_features(f" {text or ''} ")) for text in texts]
     found = scores(spark, classifier, texts)
