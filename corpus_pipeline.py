@@ -2,6 +2,9 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return whole rows of their input.
+
+In every stage, an empty table gives an empty table and a text of any length is processed whole.
+Further columns may have any name: they pass through unchanged, until the last stage drops them.
 """
 
 from __future__ import annotations

@@ -62,8 +62,8 @@ class PartitionedTable:
         self, spark: SparkSession, folder: str, partitions: Iterable[str] | None = None
     ) -> DataFrame:
         """The declared columns of the whole table, or of some partitions without listing others."""
-        wanted = (f"{folder}/{path}" for path in ([self.root] if partitions is None else partitions))
-        paths = [path for path in wanted if files.exists(spark, path)]
+        wanted = [self.root] if partitions is None else partitions
+        paths = [path for each in wanted if files.exists(spark, path := f"{folder}/{each}")]
         schema = StructType.fromDDL(self.schema)
         if paths:
             return spark.read.schema(schema).parquet(*paths).select(*schema.names)

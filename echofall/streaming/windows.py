@@ -58,7 +58,7 @@ def _set_aside_once(swap: Swap, late: DataFrame) -> None:
     _LATE.upsert(swap, late.distinct(), RAY_KEY)
 
 
-# The rays that ``RAIN_WINDOWS`` leaves out. This product keeps no state, so none is too late for it.
+# The rays that ``RAIN_WINDOWS`` leaves out. This product keeps no state, so it needs no horizon.
 LATE_RAYS = LiveProduct(_LATE, _late_rays, _set_aside_once)
 
 

@@ -90,4 +90,5 @@ def test_it_says_so_when_no_listed_file_exists(spark, tmp_path, caplog):
     result = deliver_file_list(spark, listed, f"{tmp_path}/out")
     assert [row.outcome for row in result.collect()] == ["not_found"]
     assert "0 files found" in caplog.text
-    assert json.loads((tmp_path / "out/gates.parquet/_run.json").read_text())["status"] == "no_files"
+    record = json.loads((tmp_path / "out/gates.parquet/_run.json").read_text())
+    assert record["status"] == "no_files"

@@ -6,7 +6,7 @@ import pytest
 from pytest import approx
 
 from echofall.jobs import JOBS
-from tests.builders import at, dicts, gate, message, ray, sweep, write_tables
+from tests.builders import INF, NAN, at, dicts, gate, message, ray, sweep, write_tables
 
 # A gauge right below gate 0 of ray 0.
 GAUGE = dict(gauge_id=1, site_id="a", lat=20.0, lon=80.0)
@@ -146,3 +146,186 @@ def test_a_column_of_three_echoes(run):
         sweeps=[sweep(sweep_number=n, elevation=n + 1.0) for n in range(3)],
         gates=[gate(0, 1, dbz, sweep_number=n, height_km=km) for n, (km, dbz) in enumerate(echoes)],
     ) == [(3, 35, 1, 3, approx(0.9199, abs=1e-4))]
+
+
+def rain(rates):
+    """Like ``scans``, from rain rates in mm/h."""
+    return scans({minute: dbz_of(rate) if rate else None for minute, rate in rates.items()})
+
+
+def test_sweeps_of_two_shapes_on_shared_axes(run):
+    # The range axis is 0, 1/2 and 1; code 84 is 10 dBZ.
+    rays = [ray(2, [84, 86, 88]), ray(0, [90, 92, 94], sweep_number=1, num_rays=2, num_gates=2)]
+    assert run("stack_sweeps", "sweep_number azimuth reflectivity", ray_feed=rays) == [
+        (0, 0, [None, None, None]),
+        (0, 180, [10, 11, 12]),
+        (1, 0, [13, None, 14]),
+        (1, 180, [None, None, None]),
+    ]
+
+
+def test_each_way_in_which_a_sweep_can_miss_its_shape(run):
+    stored = {0: [0, 1], 2: [0], 3: [0, 2], 4: [0]}
+    assert run(
+        "archive_integrity",
+        "sweep_number problem expected_gates stored_gates",
+        sweeps=[sweep(sweep_number=n, num_rays=1, num_gates=2) for n in range(4)],
+        gates=[gate(0, step, None, sweep_number=n) for n in stored for step in stored[n]],
+    ) == [
+        (1, "no_gates", 2, 0),
+        (2, "incomplete", 2, 1),
+        (3, "out_of_shape", 2, 2),
+        (4, "unlisted", None, 1),
+    ]
+
+
+def test_every_gate_falls_to_the_first_rule_that_applies(run):
+    gates = [gate(0, n, dbz) for n, dbz in enumerate([None, NAN, -INF, -10.5, -10.0, 0.0, 60.0])]
+    gates += [gate(1, n, dbz, latitude=None) for n, dbz in enumerate([60.5, 5.0])]
+    gates.append(gate(0, 0, 5.0, sweep_number=1))
+    assert run("gate_filter_audit", "outcome share", sweeps=[sweep()], gates=gates) == [
+        *[("above_band", 0.1), ("below_band", 0.1), ("infinite", 0.1), ("kept_dry", 0.2)],
+        *[("kept_rain", 0.1), ("no_data", 0.2), ("no_position", 0.1), ("other_sweep", 0.1)],
+    ]
+
+
+def test_a_steep_beam_in_both_height_models(run):
+    # At 45 degrees, each step of 0.02 degrees north rises 2,220 m, but only 100 m by the table.
+    assert run(
+        "height_model_gap",
+        "ring points mean_altitude mean_beam_altitude points_off",
+        radar_sites=[dict(site_id="a", lat=20.0, lon=80.0, alt=10.0)],
+        sweeps=[sweep(elevation=45.0)],
+        gates=[gate(0, step, 30.0) for step in range(4)],
+    ) == [(0, 3, approx(2230), approx(110), 2), (1, 1, approx(6670), approx(310), 1)]
+
+
+def test_only_more_than_one_and_a_half_intervals_is_a_gap(run):
+    tables = scans(dict.fromkeys([0, 10, 20, 35, 51]))
+    found = run("scan_availability", "gap_start gap_end gap_seconds usual_seconds", **tables)
+    assert found == [(at(35), at(51), 960, 600)]
+
+
+def test_the_running_depth_starts_anew_with_the_month(run):
+    tables = rain({-1440: 6, 0: 12, 10: 0, 20: 18, 1440: 24})
+    assert run("daily_rain_map", "depth_mm slots wet_slots month_to_date_mm", **tables) == [
+        (approx(1), 1, 1, approx(1)),
+        (approx(4), 1, 1, approx(9)),
+        (approx(5), 3, 2, approx(5)),
+    ]
+
+
+def test_peak_depths_and_events_of_four_showers(run):
+    # They bring 3, 2, 4 and 1 mm.
+    tables = rain({0: 18, 20: 12, 50: 24, 90: 6})
+    peaks = run("peak_rain_depths", "duration_minutes max_depth_mm", **tables)
+    assert peaks == [(10, approx(4)), (30, approx(5)), (60, approx(9)), (180, approx(10))]
+    columns = "event_start event_end depth_mm peak_rate minutes_since_previous"
+    assert run("rain_events", columns, **tables) == [
+        (at(0), at(60), approx(9), approx(24), None),
+        (at(90), at(100), approx(1), approx(6), 30),
+    ]
+
+
+def test_levels_between_two_echoes(run):
+    echoes = [(1.0, 20.0), (5.0, 30.0)]
+    assert run(
+        "constant_height_slice",
+        "level_km z_linear",
+        sweeps=[sweep(sweep_number=n) for n in range(2)],
+        gates=[gate(0, 1, dbz, sweep_number=n, height_km=km) for n, (km, dbz) in enumerate(echoes)],
+    ) == [(2, approx(325)), (4, approx(775))]
+
+
+def test_rain_across_north_stays_while_a_speck_and_a_mast_go(run):
+    tables = scans({10 * n: 40.0 for n in range(5)})
+    tables["gates"] += [gate(*place, 20.0) for place in ((7, 4), (0, 4), (0, 5), (3, 3))]
+    found = run("despeckled_rainfall", "volume_time verdict points", **tables)
+    assert found[:3] == [(at(0), "clutter", 1), (at(0), "kept", 3), (at(0), "speck", 1)]
+
+
+def test_a_reading_meets_the_scans_of_its_own_ten_minutes(run):
+    assert run(
+        "radar_gauge_pairs",
+        "volumes gauge_mm radar_mm mean_dbz",
+        gauges=[GAUGE],
+        gauge_readings=readings([2.5]),
+        **rain({-1: 60, 0: 24, 9: 0, 10: 60}),
+    ) == [(2, 2.5, approx(2), approx(dbz_of(24)))]
+
+
+def test_scores_of_a_hit_a_miss_and_a_false_alarm(run):
+    # The radar has 3, 0 and 3 mm against the gauge's 2, 1 and 0.
+    assert run(
+        "gauge_verification",
+        "bias mae_mm rmse_mm correlation hits misses false_alarms",
+        gauges=[GAUGE],
+        gauge_readings=readings([2.0, 1.0, 0.0]),
+        **rain({0: 18, 10: 0, 20: 18}),
+    ) == [(approx(2), approx(5 / 3), approx((11 / 3) ** 0.5), approx(0, abs=1e-9), 1, 1, 1)]
+
+
+def test_the_bias_applies_from_the_fifth_pair_on(run):
+    found = run(
+        "bias_adjusted_rainfall",
+        "pairs factor adjusted_rate adjusted_category",
+        gauges=[GAUGE],
+        gauge_readings=readings([2.0] * 6),
+        **rain({10 * n: 6 for n in range(6)}),
+    )
+    assert found[4:] == [(4, 1, approx(6), "Moderate"), (5, approx(2), approx(12), "Heavy")]
+
+
+def test_a_gauge_pulls_down_the_cells_up_to_two_away(run):
+    # The gauge has 6 mm/h where the radar has 10.
+    rates = enumerate([10, 3, 9, 9])
+    assert run(
+        "gauge_corrected_map",
+        "cell_x gauges corrected_rate",
+        gauges=[GAUGE],
+        gauge_readings=readings([1.0]),
+        sweeps=[sweep()],
+        gates=[gate(0, n, dbz_of(rate), latitude=20.0, longitude=80 + n / 4) for n, rate in rates],
+    ) == [(320, 1, approx(6)), (321, 1, 0), (322, 1, approx(5)), (323, 0, approx(9))]
+
+
+def test_a_shower_is_forecast_to_keep_moving_east(run):
+    cells = [(0, 0, 9), (30, 1, 8), (30, 2, 0.05), (60, 2, 7)]
+    found = run(
+        "advection_nowcast",
+        "valid_time cell_x forecast_rate persistence_rate observed_rate",
+        sweeps=[sweep(volume_time=at(minute)) for minute in (0, 30, 60)],
+        gates=[
+            gate(0, x, dbz_of(rate), volume_time=at(minute), longitude=80 + x / 4)
+            for minute, x, rate in cells
+        ],
+    )
+    assert found == [
+        (at(30), 320, approx(9), approx(9), None),
+        (at(60), 322, approx(8), approx(0.05), approx(7)),
+        (at(90), 323, approx(7), None, None),
+    ]
+
+
+def test_a_full_run_reports_a_wet_and_an_empty_volume(run):
+    assert run(
+        "rainfall_full_run",
+        "total_points csv_rows median_rate main_category main_percent radar_altitude defaults_used",
+        radar_sites=[dict(site_id="a", lat=20.0, lon=80.0, alt=NAN, max_range_km=99.0)],
+        sweeps=[sweep(), sweep(volume_time=at(10))],
+        gates=[gate(0, n, dbz_of(rate)) for n, rate in enumerate([1, 3, 5, 9])],
+    ) == [(0, 0, None, None, None, 30, ["alt"]), (4, 4, approx(4), "Moderate", 75, 30, ["alt"])]
+
+
+def test_the_latest_scan_the_busiest_day_and_the_busiest_radar(run):
+    volumes = [("a", at(0)), ("b", at(0)), ("b", at(-1440)), ("c", at(720))]
+    keys = [dict(site_id=site, volume_time=time) for site, time in volumes]
+    assert run(
+        "selected_rainfall",
+        "selection site_id volume_time",
+        sweeps=[sweep(**key) for key in keys],
+        gates=[gate(0, 0, 30.0, **key) for key in keys],
+    ) == [
+        *[("day", "a", at(0)), ("day", "b", at(0))],
+        *[("radar", "b", at(-1440)), ("radar", "b", at(0)), ("scan", "c", at(720))],
+    ]
