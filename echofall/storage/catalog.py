@@ -20,6 +20,8 @@ from echofall.storage import files
 
 DECLARATION_FILE = "_table.json"
 
+# The property by which an entry is known to be one that may be replaced.
+_OWN_MARK = ("declared_by", "echofall")
 _REGISTERING = Lock()
 
 
@@ -84,18 +86,19 @@ class Declaration:
             return spark.table(name)
 
     def register(self, spark: SparkSession, path: str) -> None:
-        """Make the table known by its name, in the place of an external table of that name."""
-        name, catalog = f"IDENTIFIER({_quoted(self.name)})", spark.catalog
+        """Make the table known by its name, which only an entry made here gives way to."""
+        name = f"IDENTIFIER({_quoted(self.name)})"
         with _REGISTERING:
-            if catalog.tableExists(self.name):
-                if catalog.getTable(self.name).tableType != "EXTERNAL":
+            if spark.catalog.tableExists(self.name):
+                if _OWN_MARK not in spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
                     raise ValueError(f"{self.name} is the name of another table or view")
                 spark.sql(f"DROP TABLE {name}")
             self._create(spark, path)
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
     def _create(self, spark: SparkSession, path: str) -> None:
-        properties = (f"{_quoted(key)} = {_quoted(text)}" for key, text in self.properties.items())
+        pairs = (*self.properties.items(), _OWN_MARK)
+        properties = (f"{_quoted(key)} = {_quoted(text)}" for key, text in pairs)
         clauses = [
             f"CREATE TABLE IDENTIFIER({_quoted(self.name)}) ({self.columns}) USING parquet",
             f"LOCATION {_quoted(files.qualified(spark, path))}",

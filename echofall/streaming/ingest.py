@@ -120,7 +120,8 @@ def watch_folder(
     """Ingest the raw files that are new in a folder; with an ``interval``, keep watching it.
 
     Each batch lists the folder once, and Spark's state tells which files are new. Only those are
-    opened. With a ``horizon``, files that much older than the newest are ignored and forgotten.
+    opened. A file that is written again is a new delivery, so move files in once they are whole.
+    With a ``horizon``, files that much older than the newest are ignored and forgotten.
     """
     folder, sites = f"{output_dir}/ingest", read_sites(spark, sites_path)
     listed = with_event_time(watch_volume_folder(spark, input_dir), "received_at", horizon)
