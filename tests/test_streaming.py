@@ -5,6 +5,8 @@ The rays, messages and files built here are made up.
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from statistics import fmean
 
 import pyarrow.parquet as pq
@@ -41,6 +43,12 @@ RAY_PRODUCTS = {
 DOWNPOUR = [180, 180, 180]
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(with_conf):
+    """Every partition of state is a database that each batch has to open and commit."""
+    with_conf({"spark.sql.shuffle.partitions": 3})
+
+
 class Feed:
     """A folder that a collector fills, read as a stream of one file per batch."""
 
@@ -227,6 +235,30 @@ def test_watching_a_folder_misses_neither_old_nor_empty_files(spark, tmp_path):
     assert outcomes_after(30, sound_file(), modified=1e9 - 864_000) == ["no_marker", "ok", "ok"]
 
 
+def test_a_watch_with_an_interval_takes_files_as_they_come(spark, tmp_path):
+    (tmp_path / "in" / "north").mkdir(parents=True)
+    folders = str(tmp_path / "in"), str(tmp_path / "out")
+
+    def deliver(number):
+        (tmp_path / "upload").write_bytes(sound_file())
+        (tmp_path / "upload").rename(tmp_path / "in" / "north" / f"202405060{number}000000dBZ.vol")
+        deadline = time.monotonic() + 120
+        while len(list(tmp_path.glob("out/ingest/outcomes/*/_SUCCESS"))) < number:
+            assert time.monotonic() < deadline and not watching.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        watching = pool.submit(ingest.watch_folder, spark, *folders, interval="1 second")
+        try:
+            deliver(1)
+            deliver(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    report = ingest.ingest_report(spark, f"{tmp_path}/out/ingest")
+    assert [row.outcome for row in report.collect()] == ["ok", "ok"]
+
+
 def test_a_replay_goes_on_with_the_rows_that_its_table_gained(spark, tmp_path):
     for count in (1, 2):
         data_dir = write_tables(tmp_path / "in", ray_feed=[ray(n, DOWNPOUR) for n in range(count)])
