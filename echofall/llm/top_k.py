@@ -1,9 +1,12 @@
 """Exact top-k search by inner product, selecting with histograms instead of sorting scores.
 
-Queries are taken in blocks of bounded size, and the candidates stay where they are. Each pass
-scores everything and counts, per query, the scores inside the interval known to hold its k-th
-highest. The merged histogram narrows that interval, until it is one value. A last pass keeps the
-scores from there up.
+Queries and candidates are stored once, as tiles of bounded size, and each task reads some tiles of
+both. A pass scores everything and counts, per query, the scores inside the interval known to hold
+its k-th highest. The merged histogram narrows that interval, until it is one value. A last pass
+keeps the scores from there up.
+
+All queries share each pass, so the number of passes depends only on how many bits a score can have.
+No vector, interval or histogram reaches the driver, and candidates are never shuffled.
 """
 
 from __future__ import annotations
@@ -12,23 +15,28 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from echofall.operators.ordering import number_rows
-from echofall.storage.scratch import scratch_folder
+from echofall.llm.text_arrays import as_lists
+from echofall.storage.scratch import materialize
 
-QUERIES_PER_BLOCK = 8192
+VECTORS_PER_TILE = 4096
 
+_COMPONENTS_PER_TILE = 1 << 20
 _BIN_BITS = 9
 _SCORE_BITS = 64
 _EXACT_DOUBLE_BITS = 53
-_SCORES_PER_TILE = 400_000
-_RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
+_SCORES_PER_STEP = 400_000
+
+_TILES = "ids array<bigint>, components binary, item_type string, longest double"
+_INTERVALS = "array<struct<number: bigint, floor: bigint, wanted: bigint>>"
+_HISTOGRAMS = "tile bigint, number bigint, floor bigint, wanted bigint, count bigint"
+_FINALISTS = "tile bigint, number bigint, vec_id bigint, score bigint, query_id bigint"
 
 
 def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
@@ -41,121 +49,162 @@ def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
     return embeddings.where(is_sound).select("vec_id", vector.alias("vector"))
 
 
+def _usable(vectors: DataFrame) -> DataFrame:
+    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
+
+
+def _as_tile(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The vectors as one matrix of the narrowest integers that hold them."""
+    widths = rows["vector"].value_lengths().to_numpy()
+    matrix = np.zeros((len(widths), widths.max()), np.int64)
+    matrix[np.arange(widths.max()) < widths[:, None]] = rows["vector"].flatten()
+    item_type = np.min_scalar_type(int(min(matrix.min(initial=0), ~matrix.max(initial=0))))
+    return pa.record_batch(
+        {
+            "ids": as_lists(rows["vec_id"], [len(widths)]),
+            "components": [matrix.astype(item_type).tobytes()],
+            "item_type": [item_type.str],
+            "longest": [np.linalg.norm(matrix, axis=1).max()],
+        }
+    )
+
+
+def _cut_tiles(batches: Iterator[pa.RecordBatch], tile_size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        width = batch["vector"].value_lengths().to_numpy().max(initial=1)
+        step = min(max(_COMPONENTS_PER_TILE // width, 1), tile_size)
+        for start in range(0, batch.num_rows, step):
+            yield _as_tile(batch[start : start + step])
+
+
+def _stored_tiles(vectors: DataFrame, name: str, tile_size: int) -> tuple[DataFrame, float]:
+    """The vectors' tiles in a column of that name, and the greatest length of a vector."""
+    tiles = materialize(vectors.mapInArrow(partial(_cut_tiles, tile_size=tile_size), _TILES), name)
+    longest = tiles.agg(F.max("longest")).first()[0]
+    return tiles.select(F.struct("ids", "components", "item_type").alias(name)), longest or 0.0
+
+
 @dataclass(frozen=True)
 class _Search:
-    """A block of queries; each wants so many more scores from ``2 ** bits`` above its floor."""
+    """A pass, in which each query's k-th score is less than ``2 ** bits`` above its floor."""
 
-    queries: Broadcast
     skip_own_id: bool
-    may_overflow: bool
-    floors: np.ndarray
-    wanted: np.ndarray
+    score_bits: int
     bits: int
 
     @property
     def bin_bits(self) -> int:
         return max(self.bits - _BIN_BITS, 0)
 
-
-def _matrix(vectors: pa.Array, width: int, dtype: type) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), dtype)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
-    return matrix
-
-
-def _scores(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[np.ndarray]:
-    """Query number, candidate id and score, for the scores at or above the query's floor."""
-    query_ids, queries = search.queries.value
-    step = max(_SCORES_PER_TILE // len(queries), 1)
-    for batch in batches:
-        ids = batch["vec_id"].to_numpy()
-        candidates = _matrix(batch["vector"], queries.shape[1], queries.dtype)
-        for start in range(0, len(ids), step):
-            tile = candidates[start : start + step].T
-            scores = (queries @ tile).astype(np.int64)
-            takes_part = not search.skip_own_id or query_ids[:, None] != ids[start : start + step]
-            if search.may_overflow:
+    def open(self, tile: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+        """A tile's ids and its matrix, in doubles if these multiply exactly."""
+        ids = tile["ids"].values.to_numpy()
+        components = np.frombuffer(tile["components"].as_py(), tile["item_type"].as_py())
+        dtype = np.float64 if self.score_bits <= _EXACT_DOUBLE_BITS else np.int64
+        return ids, components.astype(dtype).reshape(len(ids), -1)
+
+
+class _Queries:
+    """The queries of a tile that have candidates. Each wants so many scores from its interval."""
+
+    def __init__(self, pair: pa.StructScalar, search: _Search) -> None:
+        self.tile, self._search = pair["tile"], search
+        intervals = pair["intervals"].values.flatten()
+        self.numbers, self.floors, self.wanted = (field.to_numpy() for field in intervals)
+        self.ids, self._matrix = (part[self.numbers] for part in search.open(pair["queries"]))
+
+    def scores(self, candidates: pa.StructScalar) -> Iterator[tuple[np.ndarray, ...]]:
+        """Query's place, candidate's id and score, for the scores at or above the query's floor."""
+        all_ids, matrix = self._search.open(candidates)
+        width = min(self._matrix.shape[1], matrix.shape[1])
+        queries, step = self._matrix[:, :width], max(_SCORES_PER_STEP // len(self.ids), 1)
+        for start in range(0, len(all_ids), step):
+            ids, others = all_ids[start : start + step], matrix[start : start + step, :width].T
+            scores = (queries @ others).astype(np.int64)
+            takes_part = not self._search.skip_own_id or self.ids[:, None] != ids
+            if self._search.score_bits > _SCORE_BITS:
                 # A sum that has wrapped around lies far from its estimate in doubles.
-                has_wrapped = np.abs(queries.astype(float) @ tile - scores) > 2.0**62
+                has_wrapped = np.abs(queries.astype(float) @ others - scores) > 2.0**62
                 if (has_wrapped & takes_part).any():
                     raise OverflowError("A score exceeds 64 bits; quantize with a smaller scale")
-            counts = (scores >= search.floors[:, None]) & takes_part
-            numbers, places = np.nonzero(counts)
-            yield numbers, ids[start + places], scores[counts]
+            counts = (scores >= self.floors[:, None]) & takes_part
+            places, columns = np.nonzero(counts)
+            yield places, ids[columns], scores[counts]
+
+
+def _scored_tiles(
+    batches: Iterator[pa.RecordBatch], search: _Search
+) -> Iterator[tuple[_Queries, Iterator[tuple[np.ndarray, ...]]]]:
+    """Each tile of queries, with its scores against the tiles of candidates that it meets next."""
+    pairs = (pair for batch in batches for pair in batch.to_struct_array())
+    for _, run in groupby(pairs, lambda pair: pair["tile"].as_py()):
+        first = next(run)
+        queries = _Queries(first, search)
+        scores = (queries.scores(pair["candidates"]) for pair in chain([first], run))
+        yield queries, chain.from_iterable(scores)
 
 
 def _histograms(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((len(search.floors), 2**_BIN_BITS), np.int64)
-    for numbers, _, scores in _scores(batches, search):
-        bins = (scores - search.floors[numbers]).view(np.uint64) >> search.bin_bits
-        cells = (numbers << _BIN_BITS) + bins.view(np.int64)
-        np.add.at(counts.reshape(-1), cells[bins < 2 ** (search.bits - search.bin_bits)], 1)
-    # A bin with enough of this task's own scores above it cannot hold the k-th.
-    above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-    numbers, bins = np.nonzero((counts > 0) & (above < search.wanted[:, None]))
-    yield pa.record_batch({"number": numbers, "bin": bins, "count": counts[numbers, bins]})
-
-
-def _narrow(candidates: DataFrame, search: _Search) -> _Search:
-    """Move each query into the bin of its k-th score, or of its lowest if it has fewer."""
-    higher = Window.partitionBy("number").orderBy("bin").rowsBetween(1, Window.unboundedFollowing)
-    merged = (
-        candidates.mapInArrow(
-            partial(_histograms, search=search), "number bigint, bin bigint, count bigint"
+    for queries, found in _scored_tiles(batches, search):
+        counts = np.zeros((len(queries.ids), 2**_BIN_BITS), np.int64)
+        for places, _, scores in found:
+            bins = (scores - queries.floors[places]).view(np.uint64) >> search.bin_bits
+            cells = (places << _BIN_BITS) + bins.view(np.int64)
+            np.add.at(counts.reshape(-1), cells[bins < 2 ** (search.bits - search.bin_bits)], 1)
+        # A bin with enough of this task's own scores above it cannot hold the k-th.
+        above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
+        places, bins = np.nonzero((counts > 0) & (above < queries.wanted[:, None]))
+        yield pa.record_batch(
+            {
+                "tile": pa.repeat(queries.tile, len(places)),
+                "number": queries.numbers[places],
+                "floor": queries.floors[places] + (bins << search.bin_bits),
+                "wanted": queries.wanted[places],
+                "count": counts[places, bins],
+            }
         )
-        .groupBy("number", "bin")
+
+
+def _narrowed_intervals(pairs: DataFrame, search: _Search) -> DataFrame:
+    """Move each query into the bin of its k-th score, or of its lowest if it has fewer."""
+    higher = Window.partitionBy("tile", "number").orderBy(F.desc("floor"))
+    above = F.sum("count").over(higher) - F.col("count")
+    return (
+        pairs.mapInArrow(partial(_histograms, search=search), _HISTOGRAMS)
+        .groupBy("tile", "number", "floor", "wanted")
         .agg(F.sum("count").alias("count"))
-        .select("number", "bin", F.zeroifnull(F.sum("count").over(higher)).alias("above"))
+        .withColumn("wanted", F.col("wanted") - above)
+        .where("wanted > 0")
+        .groupBy("tile", "number")
+        .agg(F.min("floor").alias("floor"), F.min("wanted").alias("wanted"))
+        .groupBy("tile")
+        .agg(F.collect_list(F.struct("number", "floor", "wanted")).alias("intervals"))
     )
-    # At most k rows per query.
-    top = merged.where(F.col("above") < int(search.wanted.max())).toArrow()
-    numbers, bins, above = (column.to_numpy() for column in top.columns)
-    floors, wanted = search.floors.copy(), search.wanted.copy()
-    is_open = above < wanted[numbers]
-    np.minimum.at(wanted, numbers[is_open], (wanted[numbers] - above)[is_open])
-    chosen = search.wanted[numbers] - above == wanted[numbers]
-    floors[numbers[chosen]] += bins[chosen] << search.bin_bits
-    return replace(search, floors=floors, wanted=wanted, bits=search.bin_bits)
 
 
 def _finalists(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
     """All scores above the k-th, and of those equal to it the task's few smallest ids."""
-    query_ids, _ = search.queries.value
-    ties = np.zeros((3, 0), np.int64)
-
-    def as_batch(hits: np.ndarray) -> pa.RecordBatch:
-        names = ["number", "vec_id", "score", "query_id"]
-        return pa.record_batch([*hits, query_ids[hits[0]]], names)
-
-    for hits in map(np.stack, _scores(batches, search)):
-        is_tie = hits[2] == search.floors[hits[0]]
-        yield as_batch(hits[:, ~is_tie])
-        ties = np.hstack([ties, hits[:, is_tie]])
-        ties = ties[:, np.lexsort((ties[1], ties[0]))]
-        place = np.arange(ties.shape[1]) - np.searchsorted(ties[0], ties[0])
-        ties = ties[:, place < search.wanted[ties[0]]]
-    yield as_batch(ties)
-
-
-def _select(candidates: DataFrame, search: _Search, k: int) -> DataFrame:
-    while search.bits:
-        search = _narrow(candidates, search)
-    finalists = candidates.mapInArrow(
-        partial(_finalists, search=search),
-        "number bigint, vec_id bigint, score bigint, query_id bigint",
-    )
-    rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("score"), "vec_id"))
-    ranked = finalists.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
-
-
-def _usable(vectors: DataFrame) -> tuple[DataFrame, int, float]:
-    """The rows that take part, their most components and their greatest length."""
-    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    rows = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    width, longest = rows.agg(F.max(F.size("vector")), F.sqrt(F.max(squares))).first()
-    return rows, width or 0, longest or 0.0
+    for queries, found in _scored_tiles(batches, search):
+        winners = ties = np.zeros((3, 0), np.int64)
+        for hits in map(np.stack, found):
+            is_tie = hits[2] == queries.floors[hits[0]]
+            winners = np.hstack([winners, hits[:, ~is_tie]])
+            if is_tie.any():
+                ties = np.hstack([ties, hits[:, is_tie]])
+                ties = ties[:, np.lexsort((ties[1], ties[0]))]
+                place = np.arange(ties.shape[1]) - np.searchsorted(ties[0], ties[0])
+                ties = ties[:, place < queries.wanted[ties[0]]]
+        places, ids, scores = np.hstack([winners, ties])
+        yield pa.record_batch(
+            {
+                "tile": pa.repeat(queries.tile, len(places)),
+                "number": queries.numbers[places],
+                "vec_id": ids,
+                "score": scores,
+                "query_id": queries.ids[places],
+            }
+        )
 
 
 def top_k_search(
@@ -163,32 +212,37 @@ def top_k_search(
     candidates: DataFrame,
     k: int,
     skip_own_id: bool = False,
-    block_size: int = QUERIES_PER_BLOCK,
+    block_size: int = VECTORS_PER_TILE,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: ``query_id, rank, vec_id, score``.
 
     Both inputs have ``vec_id`` and an integer ``vector``. Ties go to the smaller id. Rows with a
     null id, vector or component take no part, and a short vector counts as filled up with zeros.
     Repeated rows are each a query or candidate of their own. Only a score between a query and one
-    of its candidates that does not fit a ``bigint`` is an error.
+    of its candidates that does not fit a ``bigint`` is an error. ``block_size``, the most vectors
+    in a tile, never changes the result.
     """
-    spark = candidates.sparkSession
-    queries, query_width, query_length = _usable(queries)
-    candidates, candidate_width, candidate_length = _usable(candidates)
+    # Queries are often a thin selection of a table, and would make many nearly empty tiles.
+    gathered = _usable(queries).hint("rebalance")
+    query_tiles, query_length = _stored_tiles(gathered, "queries", block_size)
+    candidate_tiles, candidate_length = _stored_tiles(_usable(candidates), "candidates", block_size)
+    # With this hint, each task reads its tiles of both sides from storage; none is broadcast.
+    candidate_tiles = candidate_tiles.hint("shuffle_replicate_nl")
     # No inner product exceeds the product of the lengths; the factor covers their rounding.
     bits = math.ceil(query_length * candidate_length * 1.000001).bit_length() + 1
-    bits, may_overflow = min(bits, _SCORE_BITS), bits > _SCORE_BITS
-    dtype = np.float64 if bits <= _EXACT_DOUBLE_BITS else np.int64
-
-    numbered, count = number_rows(queries, ["vec_id"], "number")
-    results = scratch_folder(spark, "top-k")
-    for start in range(0, count, block_size):
-        block = numbered.where(F.col("number").between(start + 1, start + block_size)).toArrow()
-        width = max(query_width, candidate_width)
-        vectors = _matrix(block["vector"].combine_chunks(), width, dtype)
-        shared = spark.sparkContext.broadcast((block["vec_id"].to_numpy(), vectors))
-        floors, wanted = np.full(len(vectors), -(2 ** (bits - 1))), np.full(len(vectors), k)
-        search = _Search(shared, skip_own_id, may_overflow, floors, wanted, bits)
-        _select(candidates, search, k).write.mode("append").parquet(results)
-        shared.destroy()
-    return spark.read.schema(_RESULT).parquet(results)
+    search = _Search(skip_own_id, bits, min(bits, _SCORE_BITS))
+
+    lowest = F.lit(-(2 ** (search.bits - 1)))
+    widest = F.transform("queries.ids", lambda _, number: F.struct(number, lowest, F.lit(k)))
+    at_first = {"tile": F.monotonically_increasing_id(), "intervals": widest.cast(_INTERVALS)}
+    open_tiles = materialize(query_tiles.withColumns(at_first), "intervals")
+    while search.bits:
+        intervals = _narrowed_intervals(open_tiles.crossJoin(candidate_tiles), search)
+        open_tiles = materialize(open_tiles.drop("intervals").join(intervals, "tile"), "intervals")
+        search = replace(search, bits=search.bin_bits)
+
+    pairs = open_tiles.crossJoin(candidate_tiles)
+    finalists = pairs.mapInArrow(partial(_finalists, search=search), _FINALISTS)
+    best_first = Window.partitionBy("tile", "number").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(best_first).alias("rank")
+    return finalists.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)

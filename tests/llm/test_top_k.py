@@ -54,6 +54,21 @@ def test_huge_vectors_get_their_neighbours_while_their_scores_fit(spark):
         assert_like_sorting(spark, rows, rows, k, skip_own_id=True)
 
 
+def test_more_queries_take_no_more_jobs_and_no_tile_is_broadcast(spark, with_conf, plan_of):
+    with_conf({"spark.sql.adaptive.enabled": False})
+    draw = random.Random(1)
+    rows = frame(spark, [(number, draw.sample([-7, 0, 2, 9], 4)) for number in range(64)], SCHEMA)
+    jobs, context = [], spark.sparkContext
+    for queries in (4, 64):
+        context.setLocalProperty("spark.jobGroup.id", f"search-{queries}")
+        found = top_k_search(rows.where(rows.vec_id < queries), rows, 3, block_size=4)
+        assert len(found.collect()) == 3 * queries
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"search-{queries}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+    assert "Broadcast" not in plan_of(found)
+
+
 def test_scores_that_overflow_are_refused(spark):
     rows = frame(spark, [(0, [2**40])], SCHEMA)
     with pytest.raises(PythonException, match="smaller scale"):
