@@ -5,9 +5,9 @@ smoothing and vocabulary are counted, one over the target documents and one over
 
 The counts are exact, grow with the corpus and are never gathered in one place. Documents are packed
 into blocks, and n-grams are dealt into shards. Each block sends its distinct n-grams and their
-counts to their shards, which add them up and answer with the totals. However common an n-gram is,
-its shard hears of it once per block. The vocabulary is spread in the same way: each block sends its
-distinct words to their shards, which answer with a token for each that the target has often enough.
+counts along a ``Route`` to their shards, which add them up and answer with the totals. However
+common an n-gram is, a task hears of it once per sender. The vocabulary is spread in the same way:
+each block sends its distinct words to their shards, which answer with a token for each.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echofall.llm.blobs import pack_numbers, pack_words, unpack_numbers, unpack_words
+from echofall.llm.tallies import ANSWERS, FAN_OUT, QUESTIONS, Route
 from echofall.llm.text_arrays import as_lists, byte_lengths, hashes, slices, split_words
 from echofall.storage.scratch import materialize
 
@@ -37,11 +38,7 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _BYTES_PER_WORD = 8
 
 _BLOCKS = """doc_ids array<bigint>, in_target array<boolean>, lengths array<int>, numbers binary,
-    words binary, word_counts binary, word_bytes bigint"""
-_WORD_QUESTIONS = "block bigint, shard int, words binary, counts binary"
-_WORD_ANSWERS = "block bigint, shard int, known_words bigint, tokens binary"
-_QUESTIONS = "block bigint, shard int, size bigint, counts binary"
-_ANSWERS = "block bigint, shard int, totals binary"
+    word_numbers binary, words binary, word_counts binary, word_bytes bigint"""
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -59,25 +56,60 @@ class NgramSettings:
     min_count: int = 2
 
 
+class _WordKeys:
+    """Words as the keys of a route."""
+
+    def hashes(self, words: pa.Array) -> np.ndarray:
+        return hashes(words)
+
+    def pack(self, words: pa.Array, order: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        return pack_words(words.take(order), sizes)
+
+    def merge(self, blobs: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+        numbered = unpack_words(blobs).flatten().dictionary_encode()
+        return numbered.dictionary, numbered.indices.to_numpy()
+
+
 @dataclass(frozen=True)
-class _Model:
-    """The few numbers about both models that every task needs."""
+class _NgramKeys:
+    """N-grams as the keys of a route: each is a column of numbers that hold its tokens."""
 
-    settings: NgramSettings
-    token_kinds: int
+    order: int
     token_bits: int
-    target_tokens: int
-    background_tokens: int
-    shards: int
 
     @property
     def tokens_per_number(self) -> int:
         return 63 // self.token_bits
 
     @property
-    def key_width(self) -> int:
+    def width(self) -> int:
         """How many 64-bit numbers it takes to hold the tokens of the longest n-gram."""
-        return (self.settings.order - 1) // self.tokens_per_number + 1
+        return (self.order - 1) // self.tokens_per_number + 1
+
+    def hashes(self, keys: np.ndarray) -> np.ndarray:
+        mixed = 0
+        for part in keys:
+            mixed = (mixed + part.astype(np.uint64)) * _GOLDEN_RATIO
+        return mixed
+
+    def pack(self, keys: np.ndarray, order: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        return pack_numbers(keys[:, order], sizes, as_steps=True)
+
+    def merge(self, blobs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        return _distinct(unpack_numbers(blobs, self.width, as_steps=True))
+
+
+@dataclass(frozen=True)
+class _Model:
+    """The few numbers about both models that every task needs."""
+
+    settings: NgramSettings
+    token_kinds: int
+    target_tokens: int
+    background_tokens: int
+    keys: _NgramKeys
+    word_route: Route
+    ngram_route: Route
 
 
 def _pack(
@@ -86,6 +118,7 @@ def _pack(
     """One row per block, with its distinct words and how often its target rows have each.
 
     ``numbers`` holds its documents one after another: a word's place from 1, or 0 for an end mark.
+    The ``words`` are stored in the order of their hashes, and ``word_numbers`` are their places.
     """
     for batch in batches:
         for part in slices(batch["text"], block_size):
@@ -96,71 +129,61 @@ def _pack(
             numbers[np.arange(len(rows)) + rows * end_marks] = places + 1
             in_target = documents["in_target"].to_numpy(zero_copy_only=False)[rows]
             counts = np.bincount(places[in_target], minlength=len(words))
+            by_hash = np.argsort(hashes(words))
             yield pa.record_batch(
                 {
                     "doc_ids": as_lists(documents["doc_id"], [len(lengths)]),
                     "in_target": as_lists(documents["in_target"], [len(lengths)]),
                     "lengths": as_lists(lengths.astype(np.int32), [len(lengths)]),
                     "numbers": pack_numbers([numbers], [len(numbers)]),
-                    "words": pack_words(words, [len(words)]),
-                    "word_counts": pack_numbers([counts], [len(words)]),
+                    "word_numbers": pack_numbers([by_hash + 1], [len(words)]),
+                    "words": pack_words(words.take(by_hash), [len(words)]),
+                    "word_counts": pack_numbers([counts[by_hash]], [len(words)]),
                     "word_bytes": byte_lengths(words).sum(keepdims=True),
                 }
             )
 
 
-def _ask_words(batches: Iterator[pa.RecordBatch], shard_count: int) -> Iterator[pa.RecordBatch]:
+def _ask_words(batches: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
             words = unpack_words(batch["words"][row : row + 1]).flatten()
-            (counts,) = unpack_numbers(batch["word_counts"][row : row + 1], 1)
-            homes = (hashes(words) % shard_count).astype(np.int32)
-            by_shard = np.argsort(homes, kind="stable")
-            shards, sizes = np.unique(homes, return_counts=True)
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(batch["block"][row], len(shards)),
-                    "shard": shards,
-                    "words": pack_words(words.take(by_shard), sizes),
-                    "counts": pack_numbers([by_shard + 1, counts[by_shard]], sizes, as_steps=True),
-                }
-            )
+            counts = unpack_numbers(batch["word_counts"][row : row + 1], 1)
+            yield from route.ask(batch["block"][row].as_py(), words, counts).to_batches()
 
 
-def _answer_words(questions: pa.Table, shard_count: int, min_count: int) -> pa.Table:
-    """For each block, its numbers of the shard's known words, and their tokens."""
-    words = unpack_words(questions["words"])
-    numbers, counts = unpack_numbers(questions["counts"], 2, as_steps=True)
-    places = words.flatten().dictionary_encode().indices.to_numpy()
-    is_known = np.bincount(places, counts) >= max(min_count, 1)
+def _answer_words(questions: pa.Table, route: Route, min_count: int) -> pa.Table:
+    """The tokens of a shard's words, and beside each answer how many words the shard knows."""
+    tally, shard = route.tally(questions), questions["receiver"][0].as_py()
+    is_known = tally.sums >= max(min_count, 1)
     # The shards take turns in the numbering, so none needs to know how many words another has.
-    tokens = (np.cumsum(is_known) - 1) * shard_count + questions["shard"][0].as_py() + _FIRST_WORD
-    kept = is_known[places]
-    sizes = np.bincount(words.value_parent_indices().to_numpy()[kept], minlength=len(words))
-    return pa.table(
-        {
-            "block": questions["block"],
-            "shard": questions["shard"],
-            "known_words": np.full(len(words), is_known.sum()),
-            "tokens": pack_numbers([numbers[kept], tokens[places[kept]]], sizes, as_steps=True),
-        }
-    )
-
-
-def _vocabulary(blocks: DataFrame, min_count: int, shard_size: int) -> tuple[DataFrame, int, int]:
-    """Each block's tokens, how many kinds of token there are, and how many bits one takes."""
-    word_bytes = blocks.agg(F.zeroifnull(F.sum("word_bytes"))).first()[0]
-    shards = word_bytes // (shard_size * _BYTES_PER_WORD) + 1
-    words = blocks.where("word_bytes > 0").select("block", "words", "word_counts")
-    questions = words.mapInArrow(partial(_ask_words, shard_count=shards), _WORD_QUESTIONS)
-    answers = questions.groupBy("shard").applyInArrow(
-        lambda asked: _answer_words(asked, shards, min_count), _WORD_ANSWERS
-    )
-    answers = materialize(answers, "words")
-    sizes = answers.groupBy("shard").agg(F.max("known_words").alias("size"))
-    known, most = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
-    last_token = most * shards + _FIRST_WORD - 1
-    return answers.select("block", "tokens"), known + _FIRST_WORD - 1, last_token.bit_length()
+    tokens = (np.cumsum(is_known) - 1) * route.shards + shard + _FIRST_WORD
+    answers = tally.answer(np.where(is_known, tokens, _RARE))
+    return answers.append_column("known_words", pa.repeat(int(is_known.sum()), len(answers)))
+
+
+class _Vocabulary:
+    """The ``answers`` with each block's tokens, how many ``kinds`` there are and their ``bits``."""
+
+    def __init__(self, blocks: DataFrame, min_count: int, shard_size: int, fan_out: int) -> None:
+        word_bytes = blocks.agg(F.zeroifnull(F.sum("word_bytes"))).first()[0]
+        shards = word_bytes // (shard_size * _BYTES_PER_WORD) + 1
+        self.route = Route(_WordKeys(), 1, shards, fan_out)
+        words = blocks.where("word_bytes > 0").select("block", "words", "word_counts")
+        questions = words.mapInArrow(partial(_ask_words, route=self.route), QUESTIONS)
+        self.answers = self.route.round_trip(questions, partial(self._number_words, min_count))
+
+    def _number_words(self, min_count: int, questions: DataFrame) -> DataFrame:
+        route = self.route
+        answers = questions.groupBy("receiver").applyInArrow(
+            lambda asked: _answer_words(asked, route, min_count), f"{ANSWERS}, known_words bigint"
+        )
+        answers = materialize(answers, "words")
+        sizes = answers.groupBy("receiver").agg(F.max("known_words").alias("size"))
+        known, most = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
+        self.kinds = known + _FIRST_WORD - 1
+        self.bits = (most * route.shards + _FIRST_WORD - 1).bit_length()
+        return answers.drop("known_words")
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,9 +199,9 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class _Ngrams:
     """The n-grams of one block.
 
-    The columns of ``keys`` are the distinct ones, ordered by their ``shards``. For each length,
-    ``places`` tells which key ends at each token. A document is read as a ring: its end marks are
-    also the context of its first word, so every n-gram is a context exactly as often as it occurs.
+    The columns of ``keys`` are the distinct ones. For each length, ``places`` tells which key ends
+    at each token. A document is read as a ring: its end marks are also the context of its first
+    word, so every n-gram is a context exactly as often as it occurs.
     """
 
     def __init__(self, block: pa.Table, vocabulary: pa.Table, model: _Model) -> None:
@@ -187,9 +210,8 @@ class _Ngrams:
             for name in ("lengths", "in_target")
         )
         (numbers,) = unpack_numbers(block["numbers"], 1)
-        known, their_tokens = unpack_numbers(vocabulary["tokens"], 2, as_steps=True)
-        tokens = np.full(numbers.max() + 1, _RARE, np.int64)
-        tokens[0], tokens[known] = _END, their_tokens
+        tokens = np.full(numbers.max() + 1, _END, np.int64)
+        tokens[unpack_numbers(block["word_numbers"], 1)] = model.word_route.read_by_hash(vocabulary)
         tokens = tokens[numbers]
 
         ends = np.cumsum(self.lengths)
@@ -198,62 +220,48 @@ class _Ngrams:
         self.previous = np.arange(len(tokens)) - 1
         self.previous[ends - self.lengths] = ends - 1
 
-        keys, distinct, places = np.zeros((model.key_width, len(tokens)), np.int64), [], []
+        keys, distinct, places = np.zeros((model.keys.width, len(tokens)), np.int64), [], []
         for distance in range(model.settings.order):
-            part, slot = divmod(distance, model.tokens_per_number)
-            keys[part] |= tokens << slot * model.token_bits
+            part, slot = divmod(distance, model.keys.tokens_per_number)
+            keys[part] |= tokens << slot * model.keys.token_bits
             tokens = tokens[self.previous]
             found, numbers = _distinct(keys)
             places.append(numbers + sum(shorter.shape[1] for shorter in distinct))
             distinct.append(found)
-        keys, mixed = np.concatenate(distinct, axis=1), 0
-        for part in keys:
-            mixed = (mixed + part.view(np.uint64)) * _GOLDEN_RATIO
-        shards = ((mixed >> 32) % model.shards).astype(np.int32)
-        by_shard = np.argsort(shards, kind="stable")
-        moved_to = np.empty_like(by_shard)
-        moved_to[by_shard] = np.arange(len(shards))
-        self.keys, self.shards = keys[:, by_shard], shards[by_shard]
-        self.places = [moved_to[numbers] for numbers in places]
+        self.keys, self.places = np.concatenate(distinct, axis=1), places
+        self.size = self.keys.shape[1]
 
     def counts(self, chosen: np.ndarray | slice) -> np.ndarray:
         """How often each key ends at one of the chosen tokens."""
-        counts = (np.bincount(places[chosen], minlength=len(self.shards)) for places in self.places)
+        counts = (np.bincount(places[chosen], minlength=self.size) for places in self.places)
         return sum(counts).astype(np.int32)
 
     def own_counts(self, places: np.ndarray) -> np.ndarray:
         """For each token, how often the n-gram that ends there occurs in its own document."""
-        _, numbers = np.unique(self.rows * len(self.shards) + places, return_inverse=True)
+        _, numbers = np.unique(self.rows * self.size + places, return_inverse=True)
         return np.bincount(numbers)[numbers]
 
 
 def _ask(block: pa.Table, vocabulary: pa.Table, model: _Model) -> pa.Table:
     ngrams = _Ngrams(block, vocabulary, model)
-    shards, sizes = np.unique(ngrams.shards, return_counts=True)
-    columns = [*ngrams.keys, ngrams.counts(ngrams.in_target), ngrams.counts(slice(None))]
-    return pa.table(
-        {
-            "block": pa.repeat(block["block"][0], len(shards)),
-            "shard": shards,
-            "size": sizes,
-            "counts": pack_numbers(columns, sizes, as_steps=True),
-        }
-    )
+    counts = np.stack([ngrams.counts(ngrams.in_target), ngrams.counts(slice(None))])
+    return model.ngram_route.ask(block["block"][0].as_py(), ngrams.keys, counts)
+
 
+def _totals(questions: DataFrame, route: Route) -> DataFrame:
+    def answer(asked: pa.Table) -> pa.Table:
+        tally = route.tally(asked)
+        return tally.answer(tally.sums)
 
-def _answer(questions: pa.Table, model: _Model) -> pa.Table:
-    columns = unpack_numbers(questions["counts"], model.key_width + 2, as_steps=True)
-    _, numbers = _distinct(columns[:-2])
-    totals = [np.bincount(numbers, counts).astype(np.int64)[numbers] for counts in columns[-2:]]
-    answers = pack_numbers(totals, questions["size"].to_numpy())
-    return questions.select(["block", "shard"]).append_column("totals", answers)
+    return questions.groupBy("receiver").applyInArrow(answer, ANSWERS)
 
 
 def _losses(block: pa.Table, answers: pa.Table, model: _Model) -> pa.Table:
-    """``answers`` has rows with the ``tokens`` of words and rows with the ``totals`` of n-grams."""
-    ngrams, prior = _Ngrams(block, answers, model), model.settings.prior
+    """``answers`` has rows ``about_words`` with their tokens, and others with n-grams' totals."""
+    about_words, prior = answers["about_words"], model.settings.prior
+    ngrams = _Ngrams(block, answers.filter(about_words), model)
     own_counts = [ngrams.own_counts(places) for places in ngrams.places]
-    target, background = unpack_numbers(answers.sort_by("shard")["totals"], 2)
+    target, background = model.ngram_route.read(ngrams.keys, answers.filter(pc.invert(about_words)))
 
     def mean_loss(totals: np.ndarray, size: int, was_counted: np.ndarray | bool) -> np.ndarray:
         chance, contexts = 1 / model.token_kinds, size - ngrams.lengths[ngrams.rows] * was_counted
@@ -279,6 +287,7 @@ def cross_entropy_difference(
     settings: NgramSettings = NgramSettings(),
     block_size: int = BYTES_PER_BLOCK,
     shard_size: int = TOKENS_PER_SHARD,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Score each row of ``doc_id`` and ``text``; the lower, the more it is like the target rows.
 
@@ -289,25 +298,29 @@ def cross_entropy_difference(
     Tokens are the words in lower case and ``order - 1`` end marks, at least one; a null or empty
     text has only those. Null in ``in_target`` means no. Repeated rows and null ids are counted and
     scored like any other. Without target rows, the target model finds all tokens equally likely.
-    The sizes of blocks and shards bound a task's memory and never change the result.
+    The sizes of blocks and shards bound a task's memory, and the fan-out bounds its messages. None
+    of them changes the result.
     """
     rows = documents.select(
         F.col("doc_id").cast("bigint"), "text", in_target.eqNullSafe(True).alias("in_target")
     )
     pack = partial(_pack, end_marks=max(settings.order - 1, 1), block_size=block_size)
-    blocks = rows.mapInArrow(pack, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    blocks = materialize(blocks, "blocks")
-    vocabulary, kinds, bits = _vocabulary(blocks, settings.min_count, shard_size)
+    # XXH64 maps 64-bit numbers one to one, so this scatters the ids and keeps them distinct.
+    block = F.xxhash64(F.monotonically_increasing_id())
+    blocks = materialize(rows.mapInArrow(pack, _BLOCKS).withColumn("block", block), "blocks")
+    words = _Vocabulary(blocks, settings.min_count, shard_size, fan_out)
     sizes = blocks.select(F.inline(F.arrays_zip("in_target", "lengths")))
     tokens = dict(sizes.groupBy("in_target").sum("lengths").collect())
-    total = sum(tokens.values())
-    model = _Model(settings, kinds, bits, tokens.get(True, 0), total, total // shard_size + 1)
-
-    texts = blocks.select("block", "doc_ids", "in_target", "lengths", "numbers").groupBy("block")
-    questions = texts.cogroup(vocabulary.groupBy("block"))
-    questions = questions.applyInArrow(lambda block, words: _ask(block, words, model), _QUESTIONS)
-    answers = questions.groupBy("shard").applyInArrow(lambda asked: _answer(asked, model), _ANSWERS)
-    answers = answers.unionByName(vocabulary, allowMissingColumns=True)
-    losses = texts.cogroup(answers.groupBy("block"))
-    losses = losses.applyInArrow(lambda block, totals: _losses(block, totals, model), _LOSSES)
+    total, keys = sum(tokens.values()), _NgramKeys(settings.order, words.bits)
+    route = Route(keys, 2, total // shard_size + 1, fan_out)
+    model = _Model(settings, words.kinds, tokens.get(True, 0), total, keys, words.route, route)
+
+    texts = blocks.drop("words", "word_counts", "word_bytes").groupBy("block")
+    questions = texts.cogroup(words.answers.groupBy("sender"))
+    questions = questions.applyInArrow(lambda block, known: _ask(block, known, model), QUESTIONS)
+    totals = route.round_trip(questions, partial(_totals, route=route))
+    answers = totals.withColumn("about_words", F.lit(False))
+    answers = answers.unionByName(words.answers.withColumn("about_words", F.lit(True)))
+    losses = texts.cogroup(answers.groupBy("sender"))
+    losses = losses.applyInArrow(lambda block, told: _losses(block, told, model), _LOSSES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
