@@ -1,9 +1,10 @@
 """Chat formatting against assembling each conversation by hand, and as an exact round trip."""
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from echofall.llm.chat import ChatFormat, ChatTemplate
 from echofall.llm.chat_digests import conversation_digests
@@ -73,6 +74,18 @@ def test_only_a_conversation_in_one_part_is_whole(spark, vocabulary):
     assert sorted(part.conv_id for part in parts if part.is_whole) == [1, 5]
 
 
+@pytest.mark.parametrize(("conv_id", "turn"), [(1, None), (None, 3)])
+def test_turns_with_one_number_are_shared_among_tasks(spark, vocabulary, with_conf, conv_id, turn):
+    with_conf({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    texts = sorted([*(prose(seed, 2) for seed in range(100)), *["again"] * 200])
+    turns = frame(spark, [(conv_id, turn, "user", text) for text in texts[::-1]], SCHEMA)
+    chat = ChatFormat(vocabulary)
+    parts = chat.assemble(turns, turns_per_part=10)
+    parts = sorted(parts.select("part", chat.text("ids"), F.spark_partition_id()).collect())
+    assert "".join(text for _, text, _ in parts) == "".join(f"[INST]{t}[/INST]" for t in texts)
+    assert max(Counter(task for *_, task in parts).values()) < len(parts) / 2 == 15
+
+
 def test_assembly_shuffles_the_texts_once(spark, vocabulary, with_conf, capsys):
     with_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
     ChatFormat(vocabulary).assemble(frame(spark, TURNS, SCHEMA)).explain()
