@@ -15,25 +15,28 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from echofall.functions.arrow import map_values
 from echofall.llm.bands import BITS, Bands
 from echofall.llm.expressions import or_empty
 from echofall.llm.gray_index import first_linked
-from echofall.llm.text_arrays import as_lists
+from echofall.llm.span_hashes import span_hashes
+from echofall.llm.text_arrays import as_lists, byte_lengths, joined_bytes, slices, words_in_order
 from echofall.operators.components import connected_components
 from echofall.storage.scratch import materialize
 
 FINGERPRINTS_PER_PAGE = 10_000
 
-_SHINGLES_PER_VOTE = 50_000
+_BYTES_PER_SLICE = 1 << 18
+_SHINGLES_PER_VOTE = 15_000
+# For each value of a byte, 1 for each bit that is set and -1 for the others.
+_VOTES_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(256, 8) * 2.0 - 1
 _NULL_ID = 2**63 - 1
 
 _NODE = "struct<doc_id: bigint, text_hash: bigint>"
@@ -56,6 +59,38 @@ class SimHashSettings:
     blocks: int | None = None
 
 
+def _shingle_hashes(
+    texts: pa.Array, settings: SimHashSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row and hash of every shingle of the texts, a bounded number at a time.
+
+    With one space after each word, a shingle is just a span of the bytes.
+    """
+    rows, words = words_in_order(pc.ascii_lower(texts))
+    nothing, space = pa.array(["", " "], words.type)
+    content = joined_bytes(pc.binary_join_element_wise(words, nothing, space))
+    bounds = np.append(0, np.cumsum(byte_lengths(words) + 1))
+    sizes = np.bincount(rows, minlength=len(texts))
+    lengths = np.minimum(sizes, settings.shingle_words)
+    first_words = np.flatnonzero(np.arange(len(rows)) <= (np.cumsum(sizes) - lengths)[rows])
+    for done in range(0, len(first_words), _SHINGLES_PER_VOTE):
+        some = first_words[done : done + _SHINGLES_PER_VOTE]
+        owners, begin = rows[some], bounds[some[0]]
+        starts, ends = bounds[some] - begin, bounds[some + lengths[owners]] - 1 - begin
+        yield owners, span_hashes(content[begin : begin + ends[-1]], starts, ends, settings.seed)
+
+
+def _fingerprints(texts: pa.Array, settings: SimHashSettings) -> np.ndarray:
+    """The bits are voted on a byte at a time, by counting how often a text has each byte value."""
+    balance = np.zeros((len(texts), BITS // 8, 8))
+    for rows, hashes in _shingle_hashes(texts, settings):
+        cells, voters = (rows - rows[0]) * 256, balance[rows[0] : rows[-1] + 1]
+        for place, byte in enumerate(hashes.astype(">u8").view(np.uint8).reshape(len(rows), -1).T):
+            counts = np.bincount(cells + byte, minlength=len(voters) * 256)
+            voters[:, place] += counts.reshape(-1, 256) @ _VOTES_OF_BYTE
+    return np.packbits(balance > 0).view(">i8").astype(np.int64)
+
+
 def fingerprint(text: Column | str, settings: SimHashSettings = SimHashSettings()) -> Column:
     """The bits that are set in the XXH64 of more than half of a text's shingles, as a bigint.
 
@@ -63,18 +98,12 @@ def fingerprint(text: Column | str, settings: SimHashSettings = SimHashSettings(
     with too few words is one shingle, and a text that is null or has no words gives 0.
     """
 
-    def simhash(content: bytes) -> int:
-        words = content.lower().split()
-        length = min(settings.shingle_words, len(words))
-        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(length))))
-        digests = map(xxhash.xxh64_digest, shingles, repeat(settings.seed))
-        balance = np.zeros(BITS, np.int64)
-        while joined := b"".join(islice(digests, _SHINGLES_PER_VOTE)):
-            bits = np.unpackbits(np.frombuffer(joined, np.uint8)).reshape(-1, BITS)
-            balance += 2 * bits.sum(axis=0, dtype=np.uint16).astype(np.int64) - len(bits)
-        return int.from_bytes(np.packbits(balance > 0).tobytes(), signed=True)
-
-    return map_values(simhash, or_empty(text).cast("binary"), "bigint")
+    def simhash(texts: pa.Array) -> pa.Array:
+        parts = (texts[part] for part in slices(texts, _BYTES_PER_SLICE))
+        return pa.array(np.concatenate([_fingerprints(part, settings) for part in parts]))
+
+    # Without this mark, the optimiser would read the text once for each use of the fingerprint.
+    return F.arrow_udf(simhash, "bigint").asNondeterministic()(or_empty(text))
 
 
 def _gray_rank(code: Column) -> Column:

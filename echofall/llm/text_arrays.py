@@ -34,13 +34,18 @@ def slices(texts: pa.Array, size: int = BYTES_PER_SLICE) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)])]
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """For every word in order, its text's row and its number; then the distinct words by number."""
+def words_in_order(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Every word of the texts, with its text's row."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))
     words = pieces.flatten()
     is_word = byte_lengths(words) > 0
-    numbered = words.filter(is_word).dictionary_encode()
-    rows = np.repeat(np.arange(len(texts)), pieces.value_lengths())[is_word]
+    return np.repeat(np.arange(len(texts)), pieces.value_lengths())[is_word], words.filter(is_word)
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For every word in order, its text's row and its number; then the distinct words by number."""
+    rows, words = words_in_order(texts)
+    numbered = words.dictionary_encode()
     return rows, numbered.indices.to_numpy(), numbered.dictionary
 
 
