@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echofall.llm import bpe
@@ -24,7 +24,6 @@ from echofall.storage.scratch import materialize
 
 TURNS_PER_PART = 512
 
-_PART_KEY = ["conv_id", "stretch", "piece"]
 _TURN_ORDER = ["turn", "role", "text"]
 
 # The opening and closing marker of each usual role.
@@ -87,32 +86,36 @@ def _loss_mask(ids: Column | str, opening: int, closing: int, learn_end: bool) -
     return F.arrow_udf(loss_mask, "array<boolean>")(ids)
 
 
-def _with_pieces(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add the ``piece`` of its stretch that each turn falls in; pieces ascend with the turns.
+def _first_stretches(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each conversation's first ``stretch``, and whether one part holds it all. Reads no text."""
+    fits = (F.min("stretch") == F.max("stretch")) & (F.count("*") <= turns_per_part)
+    return rows.groupBy("conv_id").agg(F.min("stretch").alias("stretch"), fits.alias("fits"))
+
+
+def _with_places(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add a ``place`` that counts up within a stretch, and whether the conversation ``fits``.
 
     Only null or repeated turn numbers can crowd a stretch beyond one part. Such rows are sorted in
-    ranges, by many tasks, even if they are all copies of one row. Any other stretch is one piece,
-    which bears the stretch's number.
+    ranges, by many tasks, even if they are all copies of one row.
     """
-    sizes = rows.groupBy(F.col("conv_id").alias("crowded_id"), F.col("stretch").alias("crowded"))
-    crowded = materialize(sizes.count().where(F.col("count") > turns_per_part), "crowded")
+    key = ["conv_id", "stretch"]
+
+    def by_window(few: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(*_TURN_ORDER)) - 1
+        first_stretches = _first_stretches(rows, turns_per_part)
+        return few.withColumn("place", place).join(first_stretches, key, "left")
+
+    sizes = rows.groupBy(*key).count().toDF("crowded_id", "crowded", "size")
+    crowded = materialize(sizes.where(F.col("size") > turns_per_part), "crowded")
     if crowded.isEmpty():
-        return rows.withColumn("piece", F.col("stretch"))
+        return by_window(rows)
     crowded = broadcast_if_few(crowded)
     is_in = F.expr("conv_id <=> crowded_id AND stretch = crowded")
     many = materialize(rows.join(crowded, is_in, "semi"), "crowded-turns")
-    order = ["conv_id", "stretch", *_TURN_ORDER, "repeat"]
-    many, _ = number_rows(many.withColumn("repeat", F.col("_metadata.row_index")), order, "place")
-    piece = F.floor((F.col("place") - 1) / turns_per_part).alias("piece")
-    others = rows.join(crowded, is_in, "anti").withColumn("piece", F.col("stretch"))
-    return others.unionByName(many.select(*rows.columns, piece))
-
-
-def _whole_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """The key of each conversation's first part, and whether it ``fits`` there. Reads no text."""
-    fits = (F.min("stretch") == F.max("stretch")) & (F.count("*") <= turns_per_part)
-    first = (F.min(name).alias(name) for name in ("stretch", "piece"))
-    return rows.groupBy("conv_id").agg(*first, fits.alias("fits"))
+    many = many.withColumn("repeat", F.col("_metadata.row_index"))
+    many, _ = number_rows(many, [*key, *_TURN_ORDER, "repeat"], "number")
+    many = many.select(*rows.columns, (F.col("number") - 1).alias("place"))
+    return by_window(rows.join(crowded, is_in, "anti")).unionByName(many, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -126,14 +129,14 @@ class ChatFormat:
         """The token id of a control string."""
         return len(self.vocabulary.pieces) + self.template.controls.index(control)
 
-    def _segments(self, turn: Column) -> Column:
+    def _segments(self) -> Column:
         """A turn's texts, each with the reserved ids ``before`` and ``after`` it."""
         template = self.template
 
         def segment(before: list[str], text: str, after: str) -> Column:
             return F.struct(
                 literal(list(map(self.reserved_id, before)), "array<int>").alias("before"),
-                template.escape(turn[text]).alias("text"),
+                template.escape(F.col(text)).alias("text"),
                 F.array(F.lit(self.reserved_id(after))).alias("after"),
             )
 
@@ -141,7 +144,7 @@ class ChatFormat:
         segments = F.array(segment([opening], "role", says), segment([], "text", closing))
         for role, (opening, closing) in template.markers.items():
             marked = F.array(segment([opening], "text", closing))
-            segments = F.when(turn["role"] == role, marked).otherwise(segments)
+            segments = F.when(F.col("role") == role, marked).otherwise(segments)
         return segments
 
     def assemble(self, turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -163,14 +166,14 @@ class ChatFormat:
             or_empty("role").alias("role"),
             or_empty("text").alias("text"),
         )
-        rows = _with_pieces(rows, turns_per_part)
-        sorted_turns = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
-        # The join and the grouping share one shuffle of the texts.
+        sorted_turns = F.sort_array(F.collect_list(F.struct("place", "segments")))
+        piece = F.floor(F.col("place") / turns_per_part).alias("piece")
+        # Unless a stretch is crowded, its window, join and grouping share one shuffle of the texts.
         parts = (
-            rows.repartition(*_PART_KEY)
-            .join(_whole_parts(rows, turns_per_part), _PART_KEY, "left")
-            .groupBy(*_PART_KEY, F.col("fits").eqNullSafe(True).alias("is_whole"))
-            .agg(F.flatten(F.transform(sorted_turns, self._segments)).alias("segments"))
+            _with_places(rows, turns_per_part)
+            .withColumn("segments", self._segments())
+            .groupBy("conv_id", "stretch", piece, F.col("fits").eqNullSafe(True).alias("is_whole"))
+            .agg(F.flatten(sorted_turns["segments"]).alias("segments"))
         )
         part = F.struct("stretch", "piece").alias("part")
         markers = (F.col("segments")[side].alias(side) for side in ("before", "after"))
