@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echofall.columns import CELL_KEY, DBZ, SWEEP_KEY
+from echofall.columns import CELL_KEY, DBZ, SWEEP_KEY, VOLUME_KEY
 from echofall.functions.geometry import map_cell
+from echofall.functions.reflectivity import in_band
 from echofall.operators.components import connected_components
 from echofall.operators.surface import as_points, subtotals
 from echofall.settings import RainSettings
@@ -30,7 +31,23 @@ def overlap_differences(gates: DataFrame, chosen: DataFrame) -> DataFrame:
         chosen,
         [*SWEEP_KEY, *map_cell()],
         F.avg(DBZ).alias("dbz"),
-    ).drop("sweep_number")
+    )
+    return _differences(values.drop("sweep_number"))
+
+
+def echo_sums() -> list[Column]:
+    """The aggregates of located gates that ``compare_sites`` adds up."""
+    comparable = F.when(in_band(DBZ, COMPARABLE_ECHOES), F.col(DBZ))
+    return [F.count(comparable).alias("echoes"), F.sum(comparable).alias("dbz_sum")]
+
+
+def compare_sites(sums: DataFrame) -> DataFrame:
+    """Like ``overlap_differences``, from ``echo_sums`` over parts of each volume's cells."""
+    dbz = (F.sum("dbz_sum") / F.sum("echoes")).alias("dbz")
+    return _differences(sums.where(F.col("echoes") > 0).groupBy(*VOLUME_KEY, *CELL_KEY).agg(dbz))
+
+
+def _differences(values: DataFrame) -> DataFrame:
     first, second = (
         values.withColumnsRenamed({"site_id": f"site_{side}", "dbz": f"dbz_{side}"})
         for side in "ab"

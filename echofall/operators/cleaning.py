@@ -7,10 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echofall.columns import CELL_KEY, RATE, RAY_KEY, VOLUME_KEY
+from echofall.columns import CELL_KEY, RAY_KEY, VOLUME_KEY
 from echofall.functions.geometry import map_cell
 from echofall.functions.reflectivity import linear_z
-from echofall.operators.echoes import SITE_GATE_KEY
+from echofall.operators.calibration import echo_sums
+from echofall.operators.echoes import SITE_GATE_KEY, rain_sums
 from echofall.operators.resampling import latest_per_slot
 from echofall.operators.surface import as_surface, subtotals
 from echofall.settings import ZR_RELATIONS, RainSettings
@@ -19,9 +20,8 @@ _VERDICTS = ("kept", "clutter", "interference", "blocked")
 
 
 class Faults(NamedTuple):
-    """Each site's faulty gates and bearings, each sweep's lit rays, and each site's offset."""
+    """Each sweep's lit rays, and each site's blocked bearings and offset."""
 
-    clutter_gates: DataFrame
     interference_rays: DataFrame
     blocked_bearings: DataFrame
     offsets: DataFrame
@@ -31,22 +31,20 @@ def _flagged(rows: DataFrame, listed: DataFrame, key: list[str], flag: str) -> D
     return rows.join(listed.select(*key, F.lit(True).alias(flag)), key, "left")
 
 
-def _judged_stretches(
-    gates: DataFrame, chosen: DataFrame, faults: Faults, settings: RainSettings
+def ray_stretches(
+    gates: DataFrame, chosen: DataFrame, clutter_gates: DataFrame, settings: RainSettings
 ) -> DataFrame:
-    """The ``gates``, ``rate_sum`` and ``verdict`` of each ray's stretch through a cell.
+    """Sums over each ray's stretch through a map cell, with its ``clutter`` gates summed apart.
 
-    Only the clutter map meets single gates, and its size is set by the network. The lit rays grow
-    with the archive, so they are joined to the sums.
+    Blockage, calibration and the cleaned map all follow from these. Only the clutter map meets
+    single gates, and its size is set by the network.
     """
-    surface = _flagged(as_surface(gates, settings), faults.clutter_gates, SITE_GATE_KEY, "clutter")
-    stretches = subtotals(
-        surface,
-        chosen,
-        [*RAY_KEY, "clutter", *map_cell()],
-        F.count("*").alias("gates"),
-        F.sum(RATE).alias("rate_sum"),
-    )
+    surface = _flagged(as_surface(gates, settings), clutter_gates, SITE_GATE_KEY, "clutter")
+    key = [*RAY_KEY, "clutter", *map_cell()]
+    return subtotals(surface, chosen, key, *rain_sums(), *echo_sums())
+
+
+def _with_verdict(stretches: DataFrame, faults: Faults) -> DataFrame:
     stretches = _flagged(stretches, faults.interference_rays, RAY_KEY, "interference")
     stretches = _flagged(stretches, faults.blocked_bearings, ["site_id", "ray_idx"], "blocked")
     kept, *reasons = _VERDICTS
@@ -54,10 +52,8 @@ def _judged_stretches(
     return stretches.withColumn("verdict", verdict)
 
 
-def clean_mosaic(
-    gates: DataFrame, chosen: DataFrame, faults: Faults, settings: RainSettings
-) -> DataFrame:
-    """Per slot and cell of the mosaic: its gates by verdict, and its rate before and after.
+def clean_mosaic(stretches: DataFrame, faults: Faults, settings: RainSettings) -> DataFrame:
+    """Per slot and cell of ``ray_stretches``: its gates by verdict, and its rate before and after.
 
     A gate goes as clutter, interference or blocked, whichever applies first. It is then unobserved
     and not dry, so a cell that keeps no gate has a null ``clean_rate``. The band applies to the
@@ -69,7 +65,7 @@ def clean_mosaic(
 
     counts = {f"{verdict}_gates": total(verdict, "gates") for verdict in _VERDICTS}
     grid = (
-        _judged_stretches(gates, chosen, faults, settings)
+        _with_verdict(stretches, faults)
         .groupBy(*VOLUME_KEY, *CELL_KEY)
         .agg(
             *(count.alias(name) for name, count in counts.items()),

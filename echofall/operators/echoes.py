@@ -171,18 +171,22 @@ def lit_rays(gates: DataFrame, sweeps: DataFrame) -> DataFrame:
     )
 
 
+def rain_sums() -> list[Column]:
+    """The aggregates of surface gates that ``compare_bearings`` adds up."""
+    return [F.count("*").alias("gates"), F.sum(RATE).alias("rate_sum")]
+
+
 def rain_by_bearing(gates: DataFrame, chosen: DataFrame, settings: RainSettings) -> DataFrame:
     """Each ray's long-term mean rate against its site's median; far less suggests blockage."""
+    surface = as_surface(gates, settings)
+    return compare_bearings(subtotals(surface, chosen, ["site_id", "ray_idx"], *rain_sums()))
+
+
+def compare_bearings(sums: DataFrame) -> DataFrame:
+    """Like ``rain_by_bearing``, from ``rain_sums`` over rays or parts of rays."""
     ratio = F.try_divide("mean_rate", "site_median")
-    rays = subtotals(
-        as_surface(gates, settings),
-        chosen,
-        ["site_id", "ray_idx"],
-        F.count("*").alias("gates"),
-        F.sum(RATE).alias("rate_sum"),
-    )
     return (
-        rays.groupBy("site_id", "ray_idx")
+        sums.groupBy("site_id", "ray_idx")
         .agg(F.sum("gates").alias("gates"), (F.sum("rate_sum") / F.sum("gates")).alias("mean_rate"))
         .withColumn("site_median", F.median("mean_rate").over(Window.partitionBy("site_id")))
         .withColumns({"ratio": ratio, "blocked": F.coalesce(ratio < BLOCKED_RATIO, F.lit(False))})

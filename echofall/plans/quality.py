@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from echofall.columns import VOLUME_KEY
 from echofall.operators import calibration, echoes
-from echofall.operators.cleaning import Faults, clean_mosaic
+from echofall.operators.cleaning import Faults, clean_mosaic, ray_stretches
 from echofall.operators.gap_filling import fill_holes
 from echofall.operators.statistics import rate_summary
 from echofall.operators.surface import RAINFALL_COLUMNS, with_rain
@@ -16,7 +16,7 @@ from echofall.plans.inputs import Archive
 from echofall.settings import OPERATIONAL_RAIN, RainSettings
 from echofall.sinks.parquet import write_by_date, write_run_record, write_table
 from echofall.sources.selection import Tables
-from echofall.storage.scratch import output_folder
+from echofall.storage.scratch import materialize, output_folder
 
 
 def convective_stratiform_rain(spark: SparkSession, data_dir: Tables) -> DataFrame:
@@ -93,20 +93,23 @@ def quality_controlled_map(
     """Find clutter, interference, blockage and calibration offsets, and publish the cleaned mosaic.
 
     Each kind of fault is found in the uncorrected gates, so none affects another. The findings are
-    stored as they were used, under ``faults/`` beside ``clean_map.parquet``.
+    stored as they were used, under ``faults/`` beside ``clean_map.parquet``. The gates are read
+    three times: for clutter, for interference, and for the sums from which all else follows.
     """
     archive, folder = Archive(spark, data_dir, settings), output_folder(spark, output_dir)
-    found = {
-        "clutter_gates": clutter_map(spark, data_dir).where("is_clutter"),
-        "interference_rays": interference_rays(spark, data_dir),
-        "blocked_bearings": blocked_sectors(spark, data_dir, settings).where("blocked"),
-        "offsets": network_calibration(spark, data_dir),
-    }
-    stored = {
-        name: write_table(rows, f"{folder}/faults/{name}.parquet") for name, rows in found.items()
-    }
+
+    def stored(name: str, found: DataFrame) -> DataFrame:
+        return write_table(found, f"{folder}/faults/{name}.parquet")
+
+    clutter = stored("clutter_gates", clutter_map(spark, data_dir).where("is_clutter"))
+    stretches = ray_stretches(archive.gates, archive.chosen, clutter, settings)
+    stretches = materialize(stretches, "ray-stretches")
+    faults = Faults(
+        stored("interference_rays", interference_rays(spark, data_dir)),
+        stored("blocked_bearings", echoes.compare_bearings(stretches).where("blocked")),
+        stored("offsets", calibration.solve_offsets(calibration.compare_sites(stretches))),
+    )
     path = f"{folder}/clean_map.parquet"
-    cleaned = clean_mosaic(archive.gates, archive.chosen, Faults(**stored), settings)
-    published = write_table(cleaned, path)
+    published = write_table(clean_mosaic(stretches, faults, settings), path)
     write_run_record(spark, path, **asdict(settings))
     return published

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from echofall.columns import CELL_KEY, DBZ, RAY_KEY
-from echofall.operators.cleaning import Faults, clean_mosaic
+from echofall.operators.cleaning import Faults, clean_mosaic, ray_stretches
 from echofall.operators.echoes import SITE_GATE_KEY
-from echofall.plans.quality import network_calibration, quality_controlled_map
+from echofall.plans.quality import blocked_sectors, network_calibration, quality_controlled_map
 from echofall.settings import OPERATIONAL_RAIN
 from tests.builders import frame, gate, sweep
 from tests.comparison import assert_holds_rows, assert_same_rows, run_statement
@@ -46,6 +47,8 @@ def test_every_fault_is_applied_and_stored(spark, data_dir, tmp_path):
     cleaned = quality_controlled_map(spark, data_dir, str(tmp_path))
     offsets = spark.read.parquet(f"{tmp_path}/faults/offsets.parquet")
     assert_same_rows(offsets, network_calibration(spark, data_dir))
+    blocked = spark.read.parquet(f"{tmp_path}/faults/blocked_bearings.parquet")
+    assert_same_rows(blocked, blocked_sectors(spark, data_dir).where("blocked"))
     by_site = dict(offsets.select("site_id", "offset_db").collect())
     expected = cleaned_gate_by_gate(data_dir, by_site)
     assert any(cell["clutter_gates"] or cell["blocked_gates"] for cell in expected)
@@ -56,12 +59,26 @@ def test_a_gate_goes_for_its_first_fault_and_the_band_ignores_the_offset(spark):
     faulty = [gate(0, 0, 50.0), gate(0, 1, 50.0), gate(1, 0, 50.0), gate(1, 20, 50.0)]
     gates = frame(spark, "gates", [*faulty, gate(2, 0, 1.0), gate(2, 1, 61.0), gate(2, 2, None)])
     faults = Faults(
-        clutter_gates=frame(spark, "gates", faulty[:1]),
         interference_rays=frame(spark, "gates", faulty[:1]),
         blocked_bearings=frame(spark, "gates", faulty[1:3]),
         offsets=spark.sql("SELECT 'a' AS site_id, 3d AS offset_db"),
     )
-    cleaned = clean_mosaic(gates, frame(spark, "sweeps", [sweep()]), faults, OPERATIONAL_RAIN)
+    sweeps, clutter = frame(spark, "sweeps", [sweep()]), frame(spark, "gates", faulty[:1])
+    stretches = ray_stretches(gates, sweeps, clutter, OPERATIONAL_RAIN)
+    cleaned = clean_mosaic(stretches, faults, OPERATIONAL_RAIN)
     near, far = ((*row[3:7], row["clean_rate"]) for row in sorted(cleaned.collect()))
     assert near == pytest.approx((3, 1, 1, 1, (10**-0.2 / 300) ** (1 / 1.4) / 3))
     assert far == (0, 0, 0, 1, None)
+
+
+def test_only_three_tables_are_made_from_the_gates(spark, awkward_dir, monkeypatch):
+    write, from_gates = DataFrameWriter.parquet, []
+
+    def noting_write(writer, path, *arguments):
+        if any("/gates.parquet" in name for name in writer._df.inputFiles()):
+            from_gates.append(path)
+        write(writer, path, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    quality_controlled_map(spark, awkward_dir)
+    assert len(from_gates) == 3
