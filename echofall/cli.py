@@ -29,6 +29,7 @@ _OPTIONS = {
     "levels_km": ("--levels-km", {"type": int, "nargs": "+"}),
     "interval": ("--interval", {"help": 'keep running, with a batch every e.g. "1 minute"'}),
     "horizon": ("--horizon", {"help": 'ignore files older than the newest by e.g. "30 days"'}),
+    "recent_days": ("--recent-days", {"type": int, "help": "list only the newest day folders"}),
 }
 
 # The options that fill a ``Selection``, by its fields.

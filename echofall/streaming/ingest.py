@@ -36,7 +36,8 @@ _OUTPUTS = ("points", "quarantine", "outcomes")
 def file_points(files: DataFrame, sites: DataFrame | None, settings: RainSettings) -> DataFrame:
     """The rainfall points of inspected reflectivity files, each with its ``file_id``.
 
-    They have no sweep number, because that depends on files that may still come.
+    They have no sweep number, because that depends on files that may still come. Files are decoded
+    by the tasks that hold them.
     """
     sweep_files = with_site(files, sites).withColumns(
         {
@@ -45,7 +46,7 @@ def file_points(files: DataFrame, sites: DataFrame | None, settings: RainSetting
             "timestamp": F.col("sweep_time"),
         }
     )
-    gates = decode_gates(sweep_files.repartition(task_count(files), "file_id"))
+    gates = decode_gates(sweep_files)
     points = with_altitude(with_rain(gates.where(in_band(DBZ, settings)), settings))
     return points.select("file_id", *(name for name in RAINFALL_COLUMNS if name != "sweep_number"))
 
@@ -61,13 +62,18 @@ def _ingest_batch(
     outcome = F.coalesce(
         "reason", F.when(F.col("moment") == REFLECTIVITY_MOMENT, "ok").otherwise("not_reflectivity")
     )
-    deliveries = batch if "content" in batch.columns else with_content(batch)
+    is_from_table = "content" in batch.columns
+    deliveries = batch if is_from_table else with_content(batch)
     judged = inspect_deliveries(deliveries).withColumn("outcome", outcome)
     with materialized(spark, judged, "inspected") as inspected:
         if inspected.isEmpty() and not exists(spark, f"{folder}/points/batch={batch_id}"):
             return
+        sound = inspected.where(F.col("outcome") == "ok")
+        # Listed files were spread over the tasks as paths. A table's may all lie in one row group.
+        if is_from_table:
+            sound = sound.repartition(task_count(sound), "file_id")
         outputs = {
-            "points": file_points(inspected.where(F.col("outcome") == "ok"), sites, settings),
+            "points": file_points(sound, sites, settings),
             "quarantine": rejected(inspected),
             "outcomes": inspected.select("file_id", *FILE_KEY, "received_at", "outcome"),
         }
@@ -116,15 +122,20 @@ def watch_folder(
     settings: RainSettings = OPERATIONAL_RAIN,
     interval: str | None = None,
     horizon: str | None = None,
+    recent_days: int = 0,
 ) -> DataFrame:
     """Ingest the raw files that are new in a folder; with an ``interval``, keep watching it.
 
     Each batch lists the folder once, and Spark's state tells which files are new. Only those are
     opened. A file that is written again is a new delivery, so move files in once they are whole.
     With a ``horizon``, files that much older than the newest are ignored and forgotten.
+
+    With ``recent_days``, only that many of each radar's newest day folders are listed, along with
+    all files outside dated folders. After a longer pause, run once without it to catch up.
     """
     folder, sites = f"{output_dir}/ingest", read_sites(spark, sites_path)
-    listed = with_event_time(watch_volume_folder(spark, input_dir), "received_at", horizon)
+    listing = watch_volume_folder(spark, input_dir, recent_days)
+    listed = with_event_time(listing, "received_at", horizon)
     new_files = first_arrivals(listed, ["file_id"]).drop(EVENT_TIME)
     start_ingest(new_files, sites, folder, settings, interval).awaitTermination()
     return ingest_report(spark, folder)
