@@ -10,6 +10,7 @@ Spark counts the n-grams and fits the weights. The driver sees only the model, w
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ from echofall.llm.expressions import or_empty
 from echofall.llm.text_arrays import as_lists, joined_bytes, slices, sorted_distinct
 from echofall.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _FEATURE_BITS = 22
 _FEATURE_COUNT = 1 << _FEATURE_BITS
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -44,6 +47,10 @@ class ToxicitySettings:
     ``shortest`` to ``longest`` characters, it uses up to ``max_features`` whose chi-square against
     the label reaches ``min_evidence``. By chance, about one n-gram in 20 million reaches 30.
     ``penalty`` is the weight of the squared coefficients in the loss.
+
+    An n-gram whose log-count ratio is within ``min_ratio`` of zero is left out. Scaled by that
+    ratio it could hardly move a score, yet Spark's solver, which divides each feature by its
+    spread, would see so steep a penalty on it that all the other weights stall.
     """
 
     max_examples: int = 20_000
@@ -51,7 +58,9 @@ class ToxicitySettings:
     longest: int = 5
     max_features: int = 20_000
     min_evidence: float = 30.0
+    min_ratio: float = 0.25
     penalty: float = 1e-3
+    max_iterations: int = 300
 
 
 def _prepared(text: Column | str) -> Column:
@@ -130,7 +139,7 @@ def _telling_ngrams(
         (clean + toxic) * (texts - clean - toxic) * clean_texts * toxic_texts,
     )
     chosen = (
-        counts.where(chi_square >= settings.min_evidence)
+        counts.where((chi_square >= settings.min_evidence) & (F.abs(ratio) >= settings.min_ratio))
         .orderBy(chi_square.desc(), "feature")
         .limit(settings.max_features)
         .select("feature", ratio.alias("ratio"))
@@ -166,8 +175,12 @@ def _fit_weights(
         scalingVec=Vectors.dense(ratios), inputCol="indicators", outputCol="features"
     )
     # Standardising would undo the scaling, through which the ratios steer the penalty.
-    regression = LogisticRegression(regParam=settings.penalty, standardization=False, tol=1e-4)
+    regression = LogisticRegression(
+        regParam=settings.penalty, standardization=False, tol=1e-4, maxIter=settings.max_iterations
+    )
     model = regression.fit(scaling.transform(indicators.transform(listed)))
+    if model.summary.totalIterations >= settings.max_iterations:
+        log.warning("The toxicity fit had not converged after %d steps", settings.max_iterations)
     return model.coefficients.toArray(), model.intercept
 
 

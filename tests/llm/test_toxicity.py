@@ -80,13 +80,29 @@ def test_ratios_are_those_of_the_distinct_labelled_texts(classifier):
     assert plain_features(" blorp ") <= set(classifier.features)
 
 
-def test_the_weights_minimise_the_penalised_loss(classifier):
+def steepest_slope(classifier):
     has = [np.isin(classifier.features, [*plain_features(f" {text} ")]) for _, text in DOCUMENTS]
     inputs = np.array(has) * classifier.ratios
     chances = 1 / (1 + np.exp(-inputs @ classifier.coefficients - classifier.bias))
     errors = (chances - [label for _, label in VERDICTS]) / len(VERDICTS)
     gradient = inputs.T @ errors + SETTINGS.penalty * classifier.coefficients
-    assert np.abs([*gradient, errors.sum()]).max() < 1e-3
+    return np.abs([*gradient, errors.sum()]).max()
+
+
+def test_the_weights_minimise_the_penalised_loss(classifier):
+    assert steepest_slope(classifier) < 1e-3
+
+
+def test_ngrams_that_are_as_common_in_both_classes_do_not_stall_the_fit(spark, caplog):
+    of_all_ngrams = fit(spark, DOCUMENTS, VERDICTS, replace(SETTINGS, min_evidence=0))
+    assert steepest_slope(of_all_ngrams) < 1e-3
+    assert "not converged" not in caplog.text
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, caplog):
+    stalling = replace(SETTINGS, min_evidence=0, min_ratio=0, max_iterations=100)
+    assert steepest_slope(fit(spark, DOCUMENTS, VERDICTS, stalling)) > 1e-3
+    assert "not converged" in caplog.text
 
 
 def test_scores_are_the_linear_model_of_the_whole_text(spark, classifier):
