@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from echofall.llm.expressions import let
 from echofall.llm.lyndon import runs_in
 from echofall.llm.text_arrays import as_lists, slices, split_words
 
@@ -108,3 +109,16 @@ def periodic_runs(documents: DataFrame, settings: RunSettings = RunSettings()) -
     """
     found = documents.select("doc_id", find_runs("text", settings).alias("found"))
     return found.select("doc_id", "found.*")
+
+
+def collapse_loops(documents: DataFrame, settings: RunSettings = RunSettings()) -> DataFrame:
+    """All rows and columns, with the collapsed form in the place of each looping ``text``.
+
+    A text without a run stays exactly as it is, with its white space, and so does a null.
+    """
+    text = documents["text"]
+
+    def cleaned(found: Column) -> Column:
+        return F.when(F.size(found["runs"]) > 0, found["collapsed"]).otherwise(text)
+
+    return documents.withColumn("text", let(find_runs(text, settings), cleaned))

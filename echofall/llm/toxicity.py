@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -22,11 +22,12 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echofall.llm.expressions import or_empty
 from echofall.llm.text_arrays import as_lists, joined_bytes, slices, sorted_distinct
+from echofall.storage import files
 from echofall.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,7 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = ord(" ")
 # Hashing a window at a time keeps the working arrays in the processor's cache.
 _WINDOW_CHARACTERS = 1 << 16
+_MODEL_ARRAYS = ("features", "ratios", "coefficients")
 
 
 @dataclass(frozen=True)
@@ -217,6 +219,23 @@ class ToxicityClassifier:
             coefficients, bias = _fit_weights(examples, features, ratios, settings)
         return cls(features, ratios, coefficients, bias, settings)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file, so that later batches are scored on the same scale."""
+        arrays = {name: getattr(self, name).tolist() for name in _MODEL_ARRAYS}
+        model = {**arrays, "bias": self.bias, "settings": asdict(self.settings)}
+        with files.replacing(spark, path) as target:
+            files.write_json(spark, target, model)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityClassifier:
+        """The model that ``save`` wrote, which gives exactly the scores that it gave then."""
+        model = files.read_json(spark, path)
+        if model is None:
+            raise FileNotFoundError(f"There is no complete toxicity model at {path}")
+        features, ratios, coefficients = (np.array(model[name]) for name in _MODEL_ARRAYS)
+        settings = ToxicitySettings(**model["settings"])
+        return cls(features.astype(np.int64), ratios, coefficients, model["bias"], settings)
+
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic, from all of it, however long it is.
 

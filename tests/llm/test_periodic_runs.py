@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from echofall.llm import queries
 from echofall.llm.lyndon import lyndon_array, runs_in
-from echofall.llm.periodic_runs import RunSettings, periodic_runs
+from echofall.llm.periodic_runs import RunSettings, collapse_loops, periodic_runs
 from echofall.llm.tables import read_corpus_table
 from tests.builders import table_rows
 from tests.llm.rows import frame, prose, with_clashing_columns
@@ -149,3 +149,14 @@ def test_digests_of_the_sample_and_of_tied_runs(spark, sample_dir):
     documents = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
     expected = [plain_digests(doc_id, words_of(text)) for doc_id, text in documents + tied]
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_collapsing_changes_only_the_texts_that_loop(spark):
+    untouched = [(1, " two\n\tlines "), (2, None), (3, ""), (4, "no " * 23)]
+    looping = [(None, "so\n" + "on and " * 12 + "off")] * 2
+    rows = with_clashing_columns(frame(spark, untouched + looping))
+    cleaned = collapse_loops(rows)
+    assert cleaned.columns == rows.columns
+    found = Counter(map(tuple, cleaned.select("doc_id", "text").collect()))
+    assert found == Counter(untouched + [(None, "so on and off")] * 2)
+    assert collapse_loops(frame(spark, [])).isEmpty()

@@ -105,6 +105,16 @@ def test_a_fit_that_runs_out_of_steps_says_so(spark, caplog):
     assert "not converged" in caplog.text
 
 
+def test_a_saved_model_scores_as_before(spark, classifier, tmp_path):
+    path, texts = f"{tmp_path}/model.json", [None, "blorp", prose(7, 50)]
+    with pytest.raises(FileNotFoundError):
+        ToxicityClassifier.load(spark, path)
+    for saved in (fit(spark, [], []), classifier):
+        saved.save(spark, path)
+        loaded = ToxicityClassifier.load(spark, path)
+        assert scores(spark, loaded, texts) == scores(spark, saved, texts)
+
+
 def test_scores_are_the_linear_model_of_the_whole_text(spark, classifier):
     book = prose(8, 100_000)
     texts = [None, "", "a", "BLORP!", prose(7, 50), book, f"{book}\nzwick"]
