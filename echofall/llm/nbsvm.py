@@ -7,10 +7,13 @@ itself: long and short examples then compare, and a large family cannot drown a
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 _MAX_EPOCHS = 30
 _TOLERANCE = 0.1
 _NEWTON_STEPS = 50
@@ -54,6 +57,8 @@ def fit_hinge(
                 bias, duals[row], violation = bias + change, dual, max(violation, abs(gradient))
         if violation < _TOLERANCE:
             break
+    else:
+        log.warning("The hinge fit has not converged: its steepest slope was still %.2f", violation)
     return weights, bias
 
 
