@@ -4,6 +4,7 @@ import gzip
 
 import pytest
 
+from echofall.operators import partitioning
 from echofall.plans import conversion
 from echofall.plans.rainfall import rainfall_from_netcdf
 from tests.builders import delivery, sound_file, write_tables
@@ -47,3 +48,20 @@ def test_compressed_netcdf_gives_the_same_rain(spark, scans_dir, tmp_path, compr
     assert csv_points(packed, ".csv.gz", gzip.open) == csv_points(plain, ".csv") != []
     (unreadable,) = spark.read.parquet(f"{packed}/unreadable.parquet").collect()
     assert unreadable.path.endswith(f"cut.nc.{ending}")
+
+
+def test_both_stages_store_their_output_compactly(spark, scans_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "tasks_for_gates", lambda *_: 1)
+    statistics = conversion.volumes_to_rainfall(spark, scans_dir, str(tmp_path)).collect()
+    assert bytes_of(tmp_path / "gates.parquet", "*.parquet") < 3 * SCANS * 360 * 11
+    packed = csv_points(tmp_path, ".csv.gz", gzip.open)
+    assert len(packed) == sum(row.points for row in statistics) > 0
+
+    conversion.volumes_to_rainfall(spark, scans_dir, str(tmp_path), csv_compression="none")
+    assert csv_points(tmp_path, ".csv") == packed
+
+
+def test_tasks_grow_with_the_gates_beyond_the_shuffle_width(spark):
+    sweeps = spark.range(100_000).selectExpr("360 AS num_rays", "500 AS num_gates")
+    tasks = partitioning.tasks_for_sweeps(sweeps)
+    assert tasks * partitioning.GATES_PER_TASK == 100_000 * 360 * 500
