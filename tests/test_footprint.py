@@ -5,8 +5,9 @@ import gzip
 import pytest
 
 from echofall.operators import partitioning
-from echofall.plans import conversion
+from echofall.plans import conversion, file_lists
 from echofall.plans.rainfall import rainfall_from_netcdf
+from echofall.sinks import csv_files
 from tests.builders import delivery, sound_file, write_tables
 from tests.comparison import assert_same_rows
 
@@ -65,3 +66,17 @@ def test_tasks_grow_with_the_gates_beyond_the_shuffle_width(spark):
     sweeps = spark.range(100_000).selectExpr("360 AS num_rays", "500 AS num_gates")
     tasks = partitioning.tasks_for_sweeps(sweeps)
     assert tasks * partitioning.GATES_PER_TASK == 100_000 * 360 * 500
+
+
+def test_named_csvs_shuffle_nothing_but_bundles(spark, tmp_path, plan_of, with_conf, monkeypatch):
+    def stop(lines, *_):
+        raise InterruptedError(plan_of(lines))
+
+    with_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(csv_files, "write_named_files", stop)
+    (path := tmp_path / "2024050607000000dBZ.vol").write_bytes(sound_file())
+    listed = spark.createDataFrame([(str(path),)], "path string")
+    with pytest.raises(InterruptedError) as stopped:
+        file_lists.deliver_files(listed, f"{tmp_path}/out")
+    after_shuffle, before_shuffle = str(stopped.value).split("gates.parquet")[0].split("Exchange")
+    assert "Generate inline" in after_shuffle and "MapInArrow" in before_shuffle
