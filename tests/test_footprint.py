@@ -3,9 +3,10 @@
 import gzip
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from echofall.operators import partitioning
-from echofall.plans import conversion, file_lists
+from echofall.plans import consolidation, conversion, file_lists
 from echofall.plans.rainfall import rainfall_from_netcdf
 from echofall.sinks import csv_files
 from tests.builders import delivery, sound_file, write_tables
@@ -22,6 +23,25 @@ def scans_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("scans"), volume_files=scans, radar_sites=[])
 
 
+@pytest.fixture
+def dated_writes(plan_of, monkeypatch):
+    """Of each table of gates or points that is written by date: its plan above the gates' scan."""
+    plans, partition_by = [], DataFrameWriter.partitionBy
+
+    def noting(writer, *columns):
+        if "volume_date" in columns and "gate_idx" in writer._df.columns:
+            plans.append(plan_of(writer._df).partition("gates.parquet")[0])
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noting)
+    return plans
+
+
+def shuffles_only_bundles(plan):
+    after_unbundling, unbundling, before = plan.partition("Generate inline")
+    return bool(unbundling) and "Exchange" not in after_unbundling and "MapInArrow" in before
+
+
 def bytes_of(folder, pattern):
     return sum(path.stat().st_size for path in folder.rglob(pattern))
 
@@ -80,3 +100,9 @@ def test_named_csvs_shuffle_nothing_but_bundles(spark, tmp_path, plan_of, with_c
         file_lists.deliver_files(listed, f"{tmp_path}/out")
     after_shuffle, before_shuffle = str(stopped.value).split("gates.parquet")[0].split("Exchange")
     assert "Generate inline" in after_shuffle and "MapInArrow" in before_shuffle
+
+
+def test_consolidation_shuffles_neither_gates_nor_points(spark, awkward_dir, dated_writes):
+    consolidation.consolidated_archive(spark, awkward_dir)
+    gates, points = dated_writes
+    assert shuffles_only_bundles(gates) and "Exchange" not in points
