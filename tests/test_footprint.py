@@ -1,14 +1,19 @@
 """What jobs cost in disk, memory and tasks, as far as small inputs can show it."""
 
 import gzip
+import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from echofall.operators import partitioning
 from echofall.plans import consolidation, conversion, file_lists
 from echofall.plans.rainfall import rainfall_from_netcdf
 from echofall.sinks import csv_files
+from echofall.sinks.netcdf import _encode_volumes
+from echofall.sources import netcdf
 from tests.builders import delivery, sound_file, write_tables
 from tests.comparison import assert_same_rows
 
@@ -106,3 +111,23 @@ def test_consolidation_shuffles_neither_gates_nor_points(spark, awkward_dir, dat
     consolidation.consolidated_archive(spark, awkward_dir)
     gates, points = dated_writes
     assert shuffles_only_bundles(gates) and "Exchange" not in points
+
+
+def test_python_gets_few_netcdf_files_at_a_time(spark, tmp_path, with_conf, monkeypatch):
+    def batch_size(values: pa.Array) -> pa.Array:
+        return pa.array([{"files": len(values)}] * len(values))
+
+    counting = F.arrow_udf(batch_size, "struct<files: bigint>")
+    monkeypatch.setattr(netcdf, "map_values", lambda _, files, __: counting(files))
+    with_conf({"spark.sql.files.openCostInBytes": 0})
+    for number in range(count := 4 * spark.sparkContext.defaultParallelism):
+        (tmp_path / f"{number}.nc").write_bytes(bytes(1_100_000))
+    sizes = [row.files for row in netcdf.describe_netcdf_volumes(spark, str(tmp_path)).collect()]
+    assert len(sizes) == count and max(sizes) <= 2
+
+
+def test_a_volume_that_is_cut_off_is_not_encoded():
+    first = json.dumps({"name": "a.nc", "volume_gates": 4})
+    gates = pa.record_batch({"sweep": [first, None], "latitude": [1.0, 2.0]})
+    with pytest.raises(EOFError, match="a.nc"):
+        next(_encode_volumes(iter([gates]), {}))
