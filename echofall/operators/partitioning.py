@@ -7,12 +7,19 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echofall.session import session_with
+
 # Compact rows grow about a hundredfold when they are expanded, so this much is enough for a task.
 _COMPACT_BYTES_PER_TASK = 1 << 20
 
 # A task can sort or aggregate so many gates within a few hundred MB.
 GATES_PER_TASK = 1_500_000
 
+# Shuffled sums take ten to twenty times their compressed size in a task's hash tables.
+_SHUFFLED_BYTES_PER_TASK = 8 << 20
+_MIN_SPLIT_BYTES, _MAX_SPLIT_BYTES = 64 << 10, 32 << 20
+_FILES_PER_SPLIT = 32
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size: close for a scan, and far too high for a join."""
@@ -48,6 +55,24 @@ def tasks_for_sweeps(sweeps: DataFrame) -> int:
     return tasks_for_gates(sweeps.sparkSession, gates or 0)
 
 
+def session_for_gates(gates: DataFrame) -> SparkSession:
+    """A copy of the stored gates' session, in which more gates make more tasks, not larger ones.
+
+    Spark sizes its tasks by compressed bytes, and a gate takes so few that a usual split holds tens
+    of millions. Sums by ray or by map cell over that many take gigabytes.
+    """
+    spark = gates.sparkSession
+    tasks = tasks_for_gates(spark, gates.count())
+    split = min(max(estimated_bytes(gates) // tasks, _MIN_SPLIT_BYTES), _MAX_SPLIT_BYTES)
+    conf = {
+        "spark.sql.files.maxPartitionBytes": split,
+        "spark.sql.files.openCostInBytes": split // _FILES_PER_SPLIT,
+        "spark.sql.shuffle.partitions": max(tasks, shuffle_width(spark)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLED_BYTES_PER_TASK,
+    }
+    return session_with(spark, conf)
+
+
 def split_by_arrival(rows: DataFrame, runs: int) -> list[DataFrame]:
     """Cut a backlog by ``received_at`` into runs of about equal size, oldest first."""
     arrival = F.col("received_at")

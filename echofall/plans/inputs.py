@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from echofall.columns import REFLECTIVITY_MOMENT
+from echofall.operators.partitioning import session_for_gates
 from echofall.operators.resampling import grid_volumes, merge_radars
 from echofall.operators.sites import with_site
 from echofall.operators.surface import estimate_rainfall, lowest_sweeps, rain_points
@@ -21,7 +22,7 @@ from echofall.storage.catalog import Declaration
 
 @dataclass(frozen=True)
 class Archive:
-    """The tables in a folder, seen through one set of rain settings. Nothing here runs a job."""
+    """The tables in a folder, seen through one set of rain settings. All tables are lazy."""
 
     spark: SparkSession
     data_dir: Tables
@@ -34,6 +35,10 @@ class Archive:
         """The part of the archive that lies on one or more of its days."""
         return replace(self, data_dir=replace(as_selection(self.data_dir), days=days))
 
+    def in_bounded_tasks(self) -> Archive:
+        """The archive in a session of its own whose tasks are sized by a count of its gates."""
+        return replace(self, spark=session_for_gates(self.gates))
+
     @cached_property
     def is_published(self) -> bool:
         """Whether the gates lie by date and bucket, and so meet their sweeps without moving."""

@@ -96,20 +96,21 @@ def quality_controlled_map(
     stored as they were used, under ``faults/`` beside ``clean_map.parquet``. The gates are read
     three times: for clutter, for interference, and for the sums from which all else follows.
     """
-    archive, folder = Archive(spark, data_dir, settings), output_folder(spark, output_dir)
+    archive = Archive(spark, data_dir, settings).in_bounded_tasks()
+    folder = output_folder(spark, output_dir)
 
     def stored(name: str, found: DataFrame) -> DataFrame:
         return write_table(found, f"{folder}/faults/{name}.parquet")
 
-    clutter = stored("clutter_gates", clutter_map(spark, data_dir).where("is_clutter"))
+    clutter = stored("clutter_gates", clutter_map(archive.spark, data_dir).where("is_clutter"))
     stretches = ray_stretches(archive.gates, archive.chosen, clutter, settings)
     stretches = materialize(stretches, "ray-stretches")
     faults = Faults(
-        stored("interference_rays", interference_rays(spark, data_dir)),
+        stored("interference_rays", interference_rays(archive.spark, data_dir)),
         stored("blocked_bearings", echoes.compare_bearings(stretches).where("blocked")),
         stored("offsets", calibration.solve_offsets(calibration.compare_sites(stretches))),
     )
     path = f"{folder}/clean_map.parquet"
     published = write_table(clean_mosaic(stretches, faults, settings), path)
     write_run_record(spark, path, **asdict(settings))
-    return published
+    return spark.read.schema(published.schema).parquet(path)

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from echofall.operators import partitioning
-from echofall.plans import consolidation, conversion, file_lists
+from echofall.plans import consolidation, conversion, file_lists, quality
 from echofall.plans.rainfall import rainfall_from_netcdf
 from echofall.sinks import csv_files
 from echofall.sinks.netcdf import _encode_volumes
 from echofall.sources import netcdf
+from echofall.sources.tables import read_table
 from tests.builders import delivery, sound_file, write_tables
 from tests.comparison import assert_same_rows
 
@@ -42,6 +43,23 @@ def dated_writes(plan_of, monkeypatch):
     return plans
 
 
+@pytest.fixture
+def tasks_at(monkeypatch):
+    """A function that stops a job at a step, and gives the shuffle width of the step's input."""
+    monkeypatch.setattr(partitioning, "GATES_PER_TASK", 5_000)
+
+    def stop(rows, *_):
+        raise InterruptedError(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def run(module, step, job, *arguments):
+        monkeypatch.setattr(module, step, stop)
+        with pytest.raises(InterruptedError) as stopped:
+            job(*arguments)
+        return int(str(stopped.value))
+
+    return run
+
+
 def shuffles_only_bundles(plan):
     after_unbundling, unbundling, before = plan.partition("Generate inline")
     return bool(unbundling) and "Exchange" not in after_unbundling and "MapInArrow" in before
@@ -131,3 +149,12 @@ def test_a_volume_that_is_cut_off_is_not_encoded():
     gates = pa.record_batch({"sweep": [first, None], "latitude": [1.0, 2.0]})
     with pytest.raises(EOFError, match="a.nc"):
         next(_encode_volumes(iter([gates]), {}))
+
+
+def test_the_cleaned_map_takes_more_tasks_for_more_gates(spark, sample_dir, tasks_at):
+    settings, gates = spark.conf.getAll, read_table(spark, sample_dir, "gates")
+    tasks = tasks_at(quality, "ray_stretches", quality.quality_controlled_map, spark, sample_dir)
+    assert tasks >= gates.count() / 5_000 > 8
+    scanned = read_table(partitioning.session_for_gates(gates), sample_dir, "gates")
+    assert scanned.rdd.getNumPartitions() > gates.rdd.getNumPartitions()
+    assert spark.conf.getAll == settings
