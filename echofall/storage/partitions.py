@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from echofall.operators.partitioning import shuffle_width
 from echofall.storage import files
 from echofall.storage.swap import Swap
 
@@ -80,10 +81,18 @@ class PartitionedTable:
     def replace(
         self, swap: Swap, partitions: Sequence[str], rows: DataFrame, arranged: bool = False
     ) -> None:
-        """Put rows in the place of the partitions they fall into; one that gets none is emptied."""
-        if partitions:
-            swap.retire(partitions)
-            self.append(swap, rows, arranged)
+        """Put rows in the place of the partitions they fall into; one that gets none is emptied.
+
+        A file takes its time however small it is. So many partitions are dealt out to many tasks,
+        where rebalancing, which goes by bytes alone, would leave all small ones to a single task.
+        """
+        if not partitions:
+            return
+        swap.retire(partitions)
+        if not arranged and len(partitions) > swap.spark.sparkContext.defaultParallelism:
+            tasks = min(len(partitions), shuffle_width(swap.spark))
+            rows, arranged = rows.repartition(tasks, *map(F.expr, self.partition_by.values())), True
+        self.append(swap, rows, arranged)
 
     def upsert(
         self, swap: Swap, rows: DataFrame, key: Sequence[str], outdated: DataFrame | None = None

@@ -15,7 +15,8 @@ from echofall.sinks import csv_files
 from echofall.sinks.netcdf import _encode_volumes
 from echofall.sources import netcdf
 from echofall.sources.tables import read_table
-from tests.builders import delivery, sound_file, write_tables
+from echofall.streaming import feed_health
+from tests.builders import at, delivery, ray, sound_file, write_tables
 from tests.comparison import assert_same_rows
 
 SCANS = 12
@@ -65,6 +66,18 @@ def shuffles_only_bundles(plan):
     return bool(unbundling) and "Exchange" not in after_unbundling and "MapInArrow" in before
 
 
+def hourly_feed(spark, folder, delay):
+    """A feed in one file with a ray for each of many hours, and the number of these."""
+    minutes = range(0, 60 * 5 * spark.sparkContext.defaultParallelism, 60)
+    rays = [ray(0, [150], m, volume_time=at(m), received_at=at(m + delay)) for m in minutes]
+    write_tables(folder / "ray_feed.parquet", ray_feed=rays)
+    return str(folder), len(rays)
+
+
+def writing_tasks(table):
+    return len({path.name.split("-")[1] for path in table.glob("hour=*/*.parquet")})
+
+
 def bytes_of(folder, pattern):
     return sum(path.stat().st_size for path in folder.rglob(pattern))
 
@@ -158,3 +171,10 @@ def test_the_cleaned_map_takes_more_tasks_for_more_gates(spark, sample_dir, task
     scanned = read_table(partitioning.session_for_gates(gates), sample_dir, "gates")
     assert scanned.rdd.getNumPartitions() > gates.rdd.getNumPartitions()
     assert spark.conf.getAll == settings
+
+
+def test_feed_health_writes_many_hours_in_many_tasks(spark, tmp_path):
+    feed, hours = hourly_feed(spark, tmp_path / "in", delay=1)
+    assert feed_health.stream_feed_health(spark, feed, str(tmp_path)).count() == hours
+    table = tmp_path / "feed_health" / "feed_health.parquet"
+    assert len(list(table.glob("hour=*/*.parquet"))) == hours and writing_tasks(table) > 2
