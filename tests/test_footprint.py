@@ -15,7 +15,7 @@ from echofall.sinks import csv_files
 from echofall.sinks.netcdf import _encode_volumes
 from echofall.sources import netcdf
 from echofall.sources.tables import read_table
-from echofall.streaming import feed_health
+from echofall.streaming import feed_health, windows
 from tests.builders import at, delivery, ray, sound_file, write_tables
 from tests.comparison import assert_same_rows
 
@@ -178,3 +178,10 @@ def test_feed_health_writes_many_hours_in_many_tasks(spark, tmp_path):
     assert feed_health.stream_feed_health(spark, feed, str(tmp_path)).count() == hours
     table = tmp_path / "feed_health" / "feed_health.parquet"
     assert len(list(table.glob("hour=*/*.parquet"))) == hours and writing_tasks(table) > 2
+
+
+@pytest.mark.parametrize("table, delay", [("rain_windows", 1), ("late_rays", 45)])
+def test_rain_windows_write_many_hours_in_many_tasks(spark, tmp_path, table, delay):
+    feed, _ = hourly_feed(spark, tmp_path / "in", delay)
+    windows.stream_rain_windows(spark, feed, str(tmp_path))
+    assert writing_tasks(tmp_path / table / f"{table}.parquet") > 2
