@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from echofall.operators import partitioning
-from echofall.plans import consolidation, conversion, file_lists, quality
+from echofall.plans import archive, consolidation, conversion, file_lists, quality
 from echofall.plans.rainfall import rainfall_from_netcdf
 from echofall.sinks import csv_files
 from echofall.sinks.netcdf import _encode_volumes
@@ -185,3 +185,10 @@ def test_rain_windows_write_many_hours_in_many_tasks(spark, tmp_path, table, del
     feed, _ = hourly_feed(spark, tmp_path / "in", delay)
     windows.stream_rain_windows(spark, feed, str(tmp_path))
     assert writing_tasks(tmp_path / table / f"{table}.parquet") > 2
+
+
+def test_publishing_joins_and_shuffles_no_single_gate(spark, awkward_dir, dated_writes, with_conf):
+    with_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    archive.gate_archive_publish(spark, awkward_dir)
+    (gates,) = dated_writes
+    assert shuffles_only_bundles(gates)
