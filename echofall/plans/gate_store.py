@@ -15,8 +15,9 @@ from echofall.operators.deliveries import (
     with_scan_name,
 )
 from echofall.operators.geolocation import BEAM_SITE_COLUMNS, decode_gates
-from echofall.operators.partitioning import split_by_arrival, task_count
+from echofall.operators.partitioning import split_by_arrival, tasks_for_sweeps
 from echofall.operators.sites import with_site
+from echofall.sinks.parquet import GATE_FILE_OPTIONS
 from echofall.sources.tables import SCHEMAS, read_table
 from echofall.storage.partitions import BY_DATE_AND_SITE, PartitionedTable, by_month
 from echofall.storage.scratch import materialize, output_folder
@@ -30,6 +31,7 @@ GATES = PartitionedTable(
     range_km double, height_km double, reflectivity_dbz double, latitude double,
     longitude double""",
     BY_DATE_AND_SITE,
+    GATE_FILE_OPTIONS,
 )
 DONE_DELIVERIES = PartitionedTable(
     "deliveries",
@@ -51,10 +53,11 @@ def _store_sweeps(swap: Swap, fresh: DataFrame, done: DataFrame, sites: DataFram
     remaining = GATES.read(swap.spark, swap.folder, outdated).join(winners, FILE_KEY, "anti")
     GATES.replace(swap, outdated, remaining, arranged=True)
 
-    order = ["volume_time", *FILE_KEY]
+    # Files in the order of the table's folders give gates that the writer finds sorted already.
+    order = [*map(F.expr, GATES.partition_by.values()), "site_id", "moment", "file_name"]
     sweep_files = (
         with_site(winners, sites, BEAM_SITE_COLUMNS)
-        .repartitionByRange(task_count(fresh), *order)
+        .repartitionByRange(tasks_for_sweeps(fresh), *order)
         .sortWithinPartitions(*order)
     )
     GATES.append(swap, decode_gates(sweep_files), arranged=True)

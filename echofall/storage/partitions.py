@@ -48,6 +48,7 @@ class PartitionedTable:
     name: str
     schema: str
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    file_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def root(self) -> str:
@@ -76,7 +77,8 @@ class PartitionedTable:
         levels = [F.expr(by).alias(name) for name, by in self.partition_by.items()]
         rows = rows.select(*StructType.fromDDL(self.schema).names, *levels)
         rows = rows if arranged else rows.hint("rebalance", *self.partition_by)
-        rows.write.parquet(swap.draft(self.root), "append", list(self.partition_by))
+        writer = rows.write.options(**self.file_options)
+        writer.parquet(swap.draft(self.root), "append", list(self.partition_by))
 
     def replace(
         self, swap: Swap, partitions: Sequence[str], rows: DataFrame, arranged: bool = False

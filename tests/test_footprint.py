@@ -9,14 +9,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from echofall.operators import partitioning
-from echofall.plans import archive, consolidation, conversion, file_lists, quality
+from echofall.plans import archive, consolidation, conversion, file_lists, gate_store, quality
 from echofall.plans.rainfall import rainfall_from_netcdf
 from echofall.sinks import csv_files
 from echofall.sinks.netcdf import _encode_volumes
 from echofall.sources import netcdf
 from echofall.sources.tables import read_table
 from echofall.streaming import feed_health, windows
-from tests.builders import at, delivery, ray, sound_file, write_tables
+from tests.builders import at, delivery, frame, ray, sound_file, write_tables
 from tests.comparison import assert_same_rows
 
 SCANS = 12
@@ -192,3 +192,19 @@ def test_publishing_joins_and_shuffles_no_single_gate(spark, awkward_dir, dated_
     archive.gate_archive_publish(spark, awkward_dir)
     (gates,) = dated_writes
     assert shuffles_only_bundles(gates)
+
+
+def test_the_gate_store_gets_its_gates_folder_by_folder(spark, tmp_path, monkeypatch):
+    def stop(files):
+        folders = files.selectExpr(*gate_store.GATES.partition_by.values())
+        raise InterruptedError(folders.collect())
+
+    monkeypatch.setattr(gate_store, "decode_gates", stop)
+    scans = [
+        delivery(n, sound_file(), f"20240506{n:02}000000dBZ.vol", site_id="ab"[n % 2])
+        for n in range(SCANS)
+    ]
+    with pytest.raises(InterruptedError) as stopped:
+        gate_store.upsert_deliveries(frame(spark, "volume_files", scans), None, str(tmp_path))
+    (folders,) = stopped.value.args
+    assert len(set(folders)) == 2 and folders == sorted(folders)
