@@ -5,15 +5,19 @@ from __future__ import annotations
 import math
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echofall.functions.arrow import map_values
 from echofall.operators.rendering import PIXEL_CLASSES
-from echofall.sinks.named_files import volume_file_name, volume_of_file, write_named_files
+from echofall.session import session_with
+from echofall.sinks.named_files import volume_file_name, volume_of_file, write_encoded_files
 from echofall.storage import files
+from echofall.storage.scratch import materialize
 
 # Red, green, blue and opacity of each class, from transparent through blue and green to red.
 COLOURS = dict(
@@ -23,6 +27,11 @@ COLOURS = dict(
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # A byte per pixel that points into a palette; the standard compression and filters; no interlacing.
 _PIXEL_FORMAT = bytes([8, 3, 0, 0, 0])
+# With so few colours, zlib's higher levels spend most of their time comparing equal runs.
+_ZLIB_LEVEL = 3
+
+# An image has a few KB. At Spark's usual cost of opening a file, every 32 would get their own task.
+_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": 64 << 10}
 
 
 def _encode(pixels: bytes) -> bytes:
@@ -34,7 +43,7 @@ def _encode(pixels: bytes) -> bytes:
         b"IHDR" + struct.pack(">II", size, size) + _PIXEL_FORMAT,
         b"PLTE" + b"".join(colour[:3] for colour in palette),
         b"tRNS" + bytes(colour[3] for colour in palette),
-        b"IDAT" + zlib.compress(rows.tobytes()),
+        b"IDAT" + zlib.compress(rows.tobytes(), _ZLIB_LEVEL),
         b"IEND",
     ]
     return _SIGNATURE + b"".join(
@@ -42,6 +51,23 @@ def _encode(pixels: bytes) -> bytes:
     )
 
 
+def _encode_images(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        contents = pa.array((_encode(pixels.as_py()) for pixels in batch["pixels"]), pa.binary())
+        is_last = pa.repeat(True, len(batch))
+        yield pa.record_batch({"name": batch["name"], "content": contents, "is_last": is_last})
+
+
+def _class_totals(pixels: np.ndarray) -> list[list[int]]:
+    """By class: its pixels, and the sums of their x and of their y, added up run by run."""
+    begins_run = np.ones(pixels.shape, bool)
+    begins_run[:, 1:] = pixels[:, 1:] != pixels[:, :-1]
+    starts = np.flatnonzero(begins_run)
+    lengths, (y, x) = np.diff(starts, append=pixels.size), np.divmod(starts, pixels.shape[1])
+    sums = (lengths, lengths * (2 * x + lengths - 1) // 2, lengths * y)
+    return [np.bincount(pixels[y, x], weights).astype(np.int64).tolist() for weights in sums]
+
+
 def _measure_classes(content: bytes) -> list[dict]:
     """The size and centre of each class in a file that ``_encode`` wrote."""
     chunks, offset = {}, len(_SIGNATURE)
@@ -50,8 +76,7 @@ def _measure_classes(content: bytes) -> list[dict]:
         chunks[kind], offset = content[offset + 8 : offset + 8 + length], offset + 12 + length
     width, height = struct.unpack_from(">II", chunks[b"IHDR"])
     rows = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, 1 + width)
-    pixels, (y, x) = rows[:, 1:].ravel(), np.indices((height, width)).reshape(2, -1)
-    totals = (np.bincount(pixels, weights).tolist() for weights in (None, x, y))
+    totals = _class_totals(rows[:, 1:])
     return [
         {"category": name, "pixels": count, "mean_x": x_sum / count, "mean_y": y_sum / count}
         for name, count, x_sum, y_sum in zip(PIXEL_CLASSES, *totals)
@@ -61,19 +86,17 @@ def _measure_classes(content: bytes) -> list[dict]:
 
 def write_images(drawn: DataFrame, folder: str) -> None:
     """Write the rows of ``draw_sweeps`` as a PNG file each, and ``legend.json`` beside them."""
-    parts = drawn.select(
-        volume_file_name(".png").alias("name"),
-        map_values(_encode, "pixels", "binary").alias("content"),
-        F.lit(True).alias("is_last"),
-    )
-    write_named_files(parts, folder)
+    named = drawn.select(volume_file_name(".png").alias("name"), "pixels")
+    write_encoded_files(named, _encode_images, folder)
     legend = {name: f"#{colour}" for name, colour in COLOURS.items()}
     files.write_json(drawn.sparkSession, f"{folder}/legend.json", legend)
 
 
 def read_image_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Per written image and ``category`` in it, the number of ``pixels`` and their mean place."""
-    images = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.png")
+    reader = session_with(spark, _MANY_FILES_PER_TASK).read
+    images = reader.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.png")
     measures = "array<struct<category: string, pixels: bigint, mean_x: double, mean_y: double>>"
     measured = images.withColumn("classes", map_values(_measure_classes, "content", measures))
-    return measured.select(*volume_of_file("path"), F.inline("classes"))
+    classes = measured.select(*volume_of_file("path"), F.inline("classes"))
+    return materialize(classes, "image-classes", spark)

@@ -3,6 +3,7 @@
 import gzip
 import json
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from echofall.operators import partitioning
 from echofall.plans import archive, consolidation, conversion, file_lists, gate_store, quality
 from echofall.plans.rainfall import rainfall_from_netcdf
-from echofall.sinks import csv_files
+from echofall.sinks import csv_files, images
 from echofall.sinks.netcdf import _encode_volumes
 from echofall.sources import netcdf
 from echofall.sources.tables import read_table
@@ -208,3 +209,18 @@ def test_the_gate_store_gets_its_gates_folder_by_folder(spark, tmp_path, monkeyp
         gate_store.upsert_deliveries(frame(spark, "volume_files", scans), None, str(tmp_path))
     (folders,) = stopped.value.args
     assert len(set(folders)) == 2 and folders == sorted(folders)
+
+
+def test_many_small_images_are_measured_by_few_tasks(spark, tmp_path):
+    pixels = np.random.default_rng(0).integers(0, 3, (16, 16), np.uint8)
+    cores = spark.sparkContext.defaultParallelism
+    (site := tmp_path / "site_id=a").mkdir()
+    for minute in range(100 * cores):
+        (site / f"{at(minute):%Y%m%dT%H%M%S}.png").write_bytes(images._encode(pixels.tobytes()))
+    classes = images.read_image_classes(spark, str(tmp_path))
+    assert classes.rdd.getNumPartitions() <= cores + 1 and len(classes.inputFiles()) <= cores + 1
+
+    found = classes.groupBy("category", "pixels", "mean_x", "mean_y").count().collect()
+    places = {images.PIXEL_CLASSES[value]: np.nonzero(pixels == value) for value in range(3)}
+    expected = {(name, x.size, x.mean(), y.mean(), 100 * cores) for name, (y, x) in places.items()}
+    assert set(map(tuple, found)) == expected
