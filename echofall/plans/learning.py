@@ -50,8 +50,8 @@ def learned_nowcast(
     Without training cases of both outcomes, the forecast is that nothing changes.
     """
     folder = f"{output_folder(spark, output_dir)}/nowcast"
-    grid = materialize(Archive(spark, data_dir).grid(), "grid")
-    cases = nowcast.split_in_time(materialize(nowcast.forecast_cases(grid), "nowcast-cases"))
+    grid = materialize(Archive(spark, data_dir).in_bounded_tasks().grid(), "grid")
+    cases = nowcast.split_in_time(materialize(nowcast.forecast_cases(grid), "nowcast-cases", spark))
 
     trained = nowcast.train(cases, f"{folder}/model")
     if trained:

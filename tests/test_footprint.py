@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from echofall.models import nowcast
 from echofall.operators import partitioning
 from echofall.plans import archive, consolidation, conversion, file_lists, gate_store, quality
+from echofall.plans.learning import learned_nowcast
 from echofall.plans.rainfall import rainfall_from_netcdf
 from echofall.sinks import csv_files, images
 from echofall.sinks.netcdf import _encode_volumes
@@ -224,3 +226,8 @@ def test_many_small_images_are_measured_by_few_tasks(spark, tmp_path):
     places = {images.PIXEL_CLASSES[value]: np.nonzero(pixels == value) for value in range(3)}
     expected = {(name, x.size, x.mean(), y.mean(), 100 * cores) for name, (y, x) in places.items()}
     assert set(map(tuple, found)) == expected
+
+
+def test_the_learned_nowcast_takes_more_tasks_for_more_gates(spark, sample_dir, tasks_at):
+    tasks = tasks_at(nowcast, "forecast_cases", learned_nowcast, spark, sample_dir)
+    assert tasks >= read_table(spark, sample_dir, "gates").count() / 5_000 > 8
