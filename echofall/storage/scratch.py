@@ -43,7 +43,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
-    """Compute rows once into a scratch table and read them from there, in ``spark`` if that is given.
+    """Compute rows once into a scratch table and read them from there, in ``spark`` if given.
 
     This cuts the lineage, and gives Spark the true size when it decides whether to broadcast.
     """
