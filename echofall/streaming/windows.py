@@ -68,5 +68,11 @@ def stream_rain_windows(
     """Keep rain statistics per radar over sliding windows, setting aside rays that are too late."""
     folder = output_folder(spark, output_dir)
     rays = replay_table(spark, data_dir, "ray_feed", f"{folder}/{_WINDOWS.name}")
-    LATE_RAYS.catch_up(rays, f"{folder}/{_LATE.name}")
-    return RAIN_WINDOWS.catch_up(rays, f"{folder}/{_WINDOWS.name}")
+    # Side by side, one product keeps the cores busy while the other commits a batch.
+    setting_aside = LATE_RAYS.start(rays, f"{folder}/{_LATE.name}")
+    try:
+        statistics = RAIN_WINDOWS.catch_up(rays, f"{folder}/{_WINDOWS.name}")
+        setting_aside.awaitTermination()
+    finally:
+        setting_aside.stop()
+    return statistics

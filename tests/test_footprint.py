@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from threading import Barrier
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,15 @@ from echofall.sinks import csv_files, images
 from echofall.sinks.netcdf import _encode_volumes
 from echofall.sources import netcdf
 from echofall.sources.tables import read_table
+from echofall.storage import files
+from echofall.storage.partitions import PartitionedTable
+from echofall.storage.swap import swapping
 from echofall.streaming import feed_health, windows
 from tests.builders import at, delivery, frame, ray, sound_file, write_tables
 from tests.comparison import assert_same_rows
 
 SCANS = 12
+HOURLY = PartitionedTable("hourly", "id bigint", {"hour": "id"})
 
 
 @pytest.fixture(scope="module")
@@ -190,6 +195,52 @@ def test_rain_windows_write_many_hours_in_many_tasks(spark, tmp_path, table, del
     assert writing_tasks(tmp_path / table / f"{table}.parquet") > 2
 
 
+def test_rain_windows_and_late_rays_are_stored_side_by_side(spark, tmp_path, monkeypatch):
+    both_storing, replace = Barrier(2, timeout=120), PartitionedTable.replace
+
+    def replace_together(*arguments):
+        both_storing.wait()
+        replace(*arguments)
+
+    monkeypatch.setattr(PartitionedTable, "replace", replace_together)
+    rays = [ray(0, [150]), ray(1, [150], received_at=at(45))]
+    write_tables(tmp_path / "ray_feed.parquet", ray_feed=rays)
+    assert windows.stream_rain_windows(spark, str(tmp_path), f"{tmp_path}/out").count() == 3
+    assert windows.LATE_RAYS.read(spark, f"{tmp_path}/out/late_rays").count() == 1
+
+
+def test_more_partitions_take_no_more_lookups(spark, tmp_path, monkeypatch):
+    asked, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *path: asked.append(path) or exists(*path))
+
+    def lookups(hours):
+        folder = f"{tmp_path}/{hours}"
+        asked.clear()
+        for start in (0, hours // 2):
+            with swapping(spark, folder) as swap:
+                HOURLY.upsert(swap, spark.range(start, start + hours), ["id"])
+        stored = sorted(row.id for row in HOURLY.read(spark, folder).collect())
+        assert stored == list(range(start + hours))
+        return len(asked)
+
+    assert lookups(60) == lookups(20)
+
+
+def test_many_partitions_are_listed_by_few_tasks(spark, tmp_path):
+    context, settings = spark.sparkContext, spark.conf.getAll
+    for hour in range(40 * context.defaultParallelism):
+        (tmp_path / HOURLY.root / f"hour={hour}").mkdir(parents=True)
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        HOURLY.read(spark, str(tmp_path)).count()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    (listing,) = tracker.getJobInfo(min(tracker.getJobIdsForGroup(str(tmp_path)))).stageIds
+    assert tracker.getStageInfo(listing).numTasks == context.defaultParallelism
+    assert spark.conf.getAll == settings
+
+
 def test_publishing_joins_and_shuffles_no_single_gate(spark, awkward_dir, dated_writes, with_conf):
     with_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
     archive.gate_archive_publish(spark, awkward_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from echofall.plans import gate_store, gauge_store, rainfall_store
 from echofall.plans.inputs import Archive
 from echofall.sources.tables import read_table
+from echofall.storage import files
 from echofall.storage.partitions import PartitionedTable
 from echofall.storage.swap import swapping
 from tests.brute_force import delivered_files, volumes
@@ -53,6 +54,35 @@ def test_a_swap_happens_whole_or_not_at_all(spark, tmp_path, renames_before_the_
         assert contents() == ([16, 25, 26, 36, 103] if renames_before_the_stop else [5, 15, 25, 45])
 
 
+@pytest.mark.parametrize("renames_before_the_stop", [6, 20])
+def test_a_swap_of_many_partitions_is_finished_later(spark, tmp_path, renames_before_the_stop):
+    with swapping(spark, str(tmp_path)) as swap:
+        NUMBERS.append(swap, spark.range(0, 150, 10))
+    with stopped_at_rename(renames_before_the_stop), swapping(spark, str(tmp_path)) as swap:
+        NUMBERS.upsert(swap, spark.range(30, 180, 5), ["id"])
+    with swapping(spark, str(tmp_path)):
+        assert stored(tmp_path, NUMBERS, "id") == [(n,) for n in (0, 10, 20, *range(30, 180, 5))]
+
+
+def test_a_table_may_be_retired_together_with_its_partitions(spark, tmp_path):
+    with swapping(spark, str(tmp_path)) as swap:
+        NUMBERS.append(swap, spark.range(20))
+    with swapping(spark, str(tmp_path)) as swap:
+        swap.retire([NUMBERS.root])
+        NUMBERS.replace(swap, NUMBERS.partitions_of(spark.range(1)), spark.range(1))
+    assert stored(tmp_path, NUMBERS, "id") == [(0,)]
+
+
+def test_odd_names_are_listed_as_they_are(spark, tmp_path):
+    assert files.list_names(spark, str(tmp_path)) == []
+    names = ["a, b", "line\nbreak", "50%25", "#1", "why?", "back\\slash", " padded "]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert files.list_names(spark, str(tmp_path)) == sorted(names)
+    absent = [f"absent-{number}" for number in range(20)]
+    assert files.existing(spark, str(tmp_path), [*names[1:], *absent]) == set(names[1:])
+
+
 def test_displaced_rows_are_kept_outside_the_table(spark, tmp_path):
     for start in (8, 11):
         with swapping(spark, str(tmp_path)) as swap:

@@ -175,6 +175,18 @@ def test_rays_that_come_too_late_are_set_aside_once(spark, tmp_path):
     assert_holds_rows(windows.LATE_RAYS.read(spark, f"{tmp_path}/out/late_rays"), [late])
 
 
+@pytest.mark.parametrize("table", ["rain_windows", "late_rays"])
+def test_a_stop_in_either_table_ends_both_streams_and_loses_nothing(spark, tmp_path, table):
+    rays, late = Feed(spark, tmp_path, "ray_feed"), ray(1, DOWNPOUR, received_at=at(45))
+    rays.send(ray(0, DOWNPOUR), late)
+    with stopped_at_rename(0, f"/new/{table}.parquet"):
+        windows.stream_rain_windows(spark, str(tmp_path), f"{tmp_path}/out")
+    assert not spark.streams.active
+    result = windows.stream_rain_windows(spark, str(tmp_path), f"{tmp_path}/out")
+    assert [row.points for row in result.collect()] == [3, 3, 3]
+    assert_holds_rows(windows.LATE_RAYS.read(spark, f"{tmp_path}/out/late_rays"), [late])
+
+
 def test_ingested_deliveries_after_a_stop_in_mid_batch(spark, data_dir, tmp_path, monkeypatch):
     write_table = ingest.write_table
 
